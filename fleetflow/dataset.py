@@ -1,0 +1,62 @@
+"""A folder of input tables, and the first steps that most queries take from it."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetflow.defaults import HISTORY_WINDOW
+from fleetflow.functions.clock import TimeWindow
+from fleetflow.operators.allocation import allocate_nearest
+from fleetflow.operators.balance import zone_balance
+from fleetflow.operators.boroughs import match_boroughs
+from fleetflow.operators.flows import forecast_flows
+from fleetflow.operators.trips import clean_trips, picked_up_within, with_zone_ids
+from fleetflow.sources.schemas import INPUT_SCHEMAS
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """Inputs kept side by side as ``<folder>/<table>.parquet``, each a file or a folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        """An input table under its declared schema."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+
+    def clean_trips(self) -> DataFrame:
+        """All usable trips, with their zones still as text."""
+        return clean_trips(self.read("raw_trips"))
+
+    def trips(self) -> DataFrame:
+        """All usable trips, with numeric zones."""
+        return with_zone_ids(self.clean_trips())
+
+    def history(self, window: TimeWindow = HISTORY_WINDOW) -> DataFrame:
+        """The trips picked up within the history window."""
+        return picked_up_within(self.trips(), window)
+
+    def routes(self) -> DataFrame:
+        return self.read("zone_routes")
+
+    def orders(self) -> DataFrame:
+        """The orders that earlier planning left, under this library's column names."""
+        renames = {"fcst_period": "period", "zone_id": "zone"}
+        return self.read("stored_orders").withColumnsRenamed(renames)
+
+    def borough_matches(self) -> DataFrame:
+        return match_boroughs(self.read("raw_zones"), self.read("boroughs"))
+
+    def forecast_flows(self) -> DataFrame:
+        return forecast_flows(self.read("route_forecast"), self.routes())
+
+    def forecast_balance(self) -> DataFrame:
+        return zone_balance(self.forecast_flows())
+
+    def forecast_draws(self) -> DataFrame:
+        """Nearest-donor draws for every deficit of the forecast."""
+        return allocate_nearest(self.forecast_balance(), self.routes())

@@ -1,0 +1,25 @@
+"""Arithmetic that Spark's operators do not spell directly."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Whole-number division, truncated toward zero."""
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """False for NaN and the infinities. Spark orders NaN above infinity."""
+    return F.abs(value) < float("inf")
+
+
+def positive_part(value: ColumnOrName) -> Column:
+    """The value where it is above zero; zero otherwise, for null too."""
+    return F.greatest(as_column(value), F.lit(0))

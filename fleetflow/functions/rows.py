@@ -1,0 +1,25 @@
+"""Expressions that turn one row into several."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fleetflow.functions.numbers import ColumnOrName, as_column
+
+
+def one_row_each(*variants: Mapping[str, ColumnOrName]) -> Column:
+    """Give one output row per variant, each a mapping of the same names to their values.
+
+    This reads the input once, where a union of projections would scan it once per variant.
+    """
+    structs = [
+        F.struct(*(as_column(value).alias(name) for name, value in variant.items()))
+        for variant in variants
+    ]
+    return F.inline(F.array(*structs))
+
+
+def numbered_copies(count: Column | int) -> Column:
+    """Repeat the row ``count`` times, which must be positive, numbering the copies from 0."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1, F.lit(1)))

@@ -1,0 +1,27 @@
+"""Matching the hand-typed borough names of zones to the borough list."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetflow.functions.zones import is_zone
+
+
+def match_boroughs(raw_zones: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """``(zone, borough_id)`` for names that are equal but for case, accents and trailing spaces.
+
+    A zone without a match gives no row; repeated zones and ambiguous names give several.
+    """
+    name = F.collate(F.rtrim("borough"), "UNICODE_CI_AI").alias("name")
+    zones = raw_zones.select(F.col("zone_id").alias("zone"), name)
+    return zones.join(boroughs.select("borough_id", name), "name").drop("name")
+
+
+def with_borough(rows: DataFrame, matches: DataFrame, zone: str, borough: str) -> DataFrame:
+    """Add the column ``borough``: the lowest borough id matched to ``zone``, or null."""
+    lookup = (
+        matches.where(is_zone("zone"))
+        .groupBy(F.col("zone").alias(zone))
+        .agg(F.min("borough_id").alias(borough))
+    )
+    # The lookup has at most one row for each of the thousand zone ids.
+    return rows.join(F.broadcast(lookup), zone, "left")

@@ -1,0 +1,158 @@
+"""Core queries over a folder of input tables. None of them stores anything."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetflow.dataset import Dataset
+from fleetflow.defaults import PLAN_PERIODS, REPORT_ZONE
+from fleetflow.functions.clock import PeriodRange
+from fleetflow.operators import allocation, balance, flows, quality, reports, routes
+from fleetflow.operators.stock_allocation import depleting_draws
+from fleetflow.session import checkpointed
+
+# Rounded means rank donors the same way whatever the order in which distances were summed.
+RANKING_DECIMALS = 8
+
+
+def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the trip source as its files declare them, and how often each is null."""
+    return quality.describe_columns(spark.read.parquet(Dataset(spark, data_dir).path("raw_trips")))
+
+
+def preview_clean_trips(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame:
+    """Any few cleaned trips, to check the selection before a full load."""
+    return Dataset(spark, data_dir).clean_trips().limit(rows)
+
+
+def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean duration of every route in whole minutes, over all trips."""
+    return routes.route_durations(Dataset(spark, data_dir).trips())
+
+
+def reconcile_uploaded_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded route distances beside those measured from trips."""
+    data = Dataset(spark, data_dir)
+    return routes.compare_with_uploads(data.trips(), data.read("route_uploads"))
+
+
+def zone_borough_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone with the id of the borough that its typed borough name stands for."""
+    return Dataset(spark, data_dir).borough_matches()
+
+
+def hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed trips per pickup hour, drop-off hour and route."""
+    return flows.hourly_flows(Dataset(spark, data_dir).history())
+
+
+def observed_zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed pickups, drop-offs, surplus and deficit of every zone and hour, 0 where absent."""
+    observed = balance.zone_balance(flows.trip_flows(Dataset(spark, data_dir).history()))
+    return observed.drop("period_ts").fillna(0, ["demand", "supply", "surplus", "deficit"])
+
+
+def observed_deployment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatch schedule that would have balanced every observed hour, from trips alone."""
+    data = Dataset(spark, data_dir)
+    observed = balance.zone_balance(flows.trip_flows(data.history()))
+    distances = routes.route_distances(data.trips()).withColumn(
+        "avg_distance", F.round("avg_distance", RANKING_DECIMALS)
+    )
+    return reports.schedule(allocation.allocate_nearest(observed, distances), distances)
+
+
+def validate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast rows that planning would skip or be misled by, each with its reason."""
+    data = Dataset(spark, data_dir)
+    return quality.forecast_problems(data.read("route_forecast"), data.routes())
+
+
+def forecast_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable forecast row with its two zones and its expected arrival."""
+    return Dataset(spark, data_dir).forecast_flows()
+
+
+def zero_filled_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast departures and arrivals, including the one-sided hours that planning ignores."""
+    return balance.zero_filled(Dataset(spark, data_dir).forecast_balance())
+
+
+def deficit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All forecast deficits, numbered in the order in which they are served."""
+    return balance.queue_deficits(Dataset(spark, data_dir).forecast_balance())
+
+
+def rank_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every forecast deficit, the zones that could send vehicles, nearest first."""
+    data = Dataset(spark, data_dir)
+    candidates = allocation.donor_candidates(data.forecast_balance(), data.routes())
+    return allocation.rank_donors(candidates)
+
+
+def allocate_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast deficit filled from the nearest zones with vehicles to spare."""
+    return Dataset(spark, data_dir).forecast_draws().select(*reports.ORDER_KEY, "needed", "qty")
+
+
+def allocate_depleting_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-donor orders that use up each donor's stock, so no vehicle is promised twice."""
+    data = Dataset(spark, data_dir)
+    candidates = allocation.donor_candidates(data.forecast_balance(), data.routes())
+    return depleting_draws(candidates).select(*reports.ORDER_COLUMNS)
+
+
+def unmet_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast deficits that all zones within reach together cannot fill."""
+    data = Dataset(spark, data_dir)
+    return allocation.unmet_deficits(data.forecast_balance(), data.routes())
+
+
+def donor_overcommitment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones whose spare vehicles the plan promises to several recipients at once."""
+    return allocation.overcommitted_donors(Dataset(spark, data_dir).forecast_draws())
+
+
+def rebalancing_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the plan costs per hour, and how many vehicles its schedule does not show."""
+    data = Dataset(spark, data_dir)
+    return reports.rebalancing_cost(data.forecast_draws(), data.routes())
+
+
+def zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone-hour's forecast demand beside its deficit, surplus and incoming orders."""
+    data = Dataset(spark, data_dir)
+    forecast = data.forecast_balance()
+    return reports.zone_status(forecast, allocation.allocate_nearest(forecast, data.routes()))
+
+
+def replan_order_changes(
+    spark: SparkSession, data_dir: str, periods: PeriodRange = PLAN_PERIODS
+) -> DataFrame:
+    """The stored orders that a new plan for ``periods`` would add, cancel or resize."""
+    data = Dataset(spark, data_dir)
+    return reports.order_changes(
+        data.orders().where(periods.contains()), data.forecast_draws().where(periods.contains())
+    )
+
+
+def zone_balance_series(
+    spark: SparkSession, data_dir: str, zone: int = REPORT_ZONE, periods: PeriodRange = PLAN_PERIODS
+) -> DataFrame:
+    """Chart data for one zone over the whole forecast, with deployment planned for ``periods``."""
+    data = Dataset(spark, data_dir)
+    needed = periods.contains() | (F.col("zone") == zone)
+    # The three uses filter differently, so each would otherwise scan the forecast for itself.
+    forecast = checkpointed(data.forecast_balance().where(needed))
+    draws = allocation.allocate_nearest(forecast.where(periods.contains()), data.routes())
+    return reports.for_zone(reports.balance_series(forecast, draws), zone, ["period"])
+
+
+def deployment_schedule(
+    spark: SparkSession, data_dir: str, zone: int = REPORT_ZONE, periods: PeriodRange = PLAN_PERIODS
+) -> DataFrame:
+    """Which zones send ``zone`` how many vehicles in each hour, and how far away they are."""
+    data = Dataset(spark, data_dir)
+    # Recipient and donors filter differently, so each would otherwise scan the forecast.
+    forecast = checkpointed(data.forecast_balance().where(periods.contains()))
+    draws = allocation.allocate_nearest(forecast, data.routes())
+    return reports.for_zone(reports.schedule(draws, data.routes()), zone, reports.SCHEDULE_ORDER)
