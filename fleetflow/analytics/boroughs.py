@@ -1,0 +1,37 @@
+"""Trips summed up to boroughs. Zones without a borough form a group of their own, with null."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetflow.functions.clock import month_of
+from fleetflow.operators.boroughs import with_borough
+
+
+def daily_borough_flows(trips: DataFrame, matches: DataFrame) -> DataFrame:
+    """Trips and mean distance per pickup day, pickup borough and drop-off borough."""
+    located = with_borough(trips, matches, "pu_zone", "pu_borough")
+    return (
+        with_borough(located, matches, "do_zone", "do_borough")
+        .groupBy(F.to_date("pickup_ts").alias("day"), "pu_borough", "do_borough")
+        .agg(F.count("*").alias("trips"), F.avg("distance").alias("avg_distance"))
+    )
+
+
+def monthly_demand_rollup(trips: DataFrame, matches: DataFrame) -> DataFrame:
+    """Monthly pickups per zone, per borough and for the city, each as a share of the city's."""
+    month, zone = month_of("pickup_ts").alias("month"), F.col("pu_zone").alias("zone")
+    by_zone = trips.groupBy(month, zone).agg(F.count("*").alias("demand"))
+    levels = ["month", "borough_id", "zone"]
+    scope = (
+        F.when(F.grouping("borough_id") == 1, "city")
+        .when(F.grouping("zone") == 1, "borough")
+        .otherwise("zone")
+    )
+    city_demand = F.max("demand").over(Window.partitionBy("month"))
+    return (
+        with_borough(by_zone, matches, "zone", "borough_id")
+        .groupingSets([levels, levels[:2], levels[:1]], *levels)
+        .agg(scope.alias("scope"), F.sum("demand").alias("demand"))
+        .select("month", "scope", "borough_id", "zone", "demand")
+        .withColumn("share", F.col("demand") / city_demand)
+    )

@@ -1,0 +1,113 @@
+"""Analytical reports over a folder of input tables."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetflow.analytics import backtests, boroughs, fleet_size, patterns, sketches
+from fleetflow.dataset import Dataset
+from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY
+from fleetflow.functions.clock import TimeWindow
+from fleetflow.operators.balance import zone_balance, zone_totals
+from fleetflow.operators.flows import route_demand, trip_flows, zone_demand
+
+
+def zone_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless hourly series of pickups per zone, so that quiet hours count too."""
+    return patterns.gapless_demand(zone_demand(trip_flows(Dataset(spark, data_dir).history())))
+
+
+def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's typical week: pickups and drop-offs by weekday and hour."""
+    return patterns.weekly_profile(zone_totals(trip_flows(Dataset(spark, data_dir).history())))
+
+
+def top_routes_per_zone(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The busiest destinations from each zone in each month."""
+    return patterns.top_destinations(Dataset(spark, data_dir).history(), count)
+
+
+def route_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both directions of every zone pair: planning ranks by one, the schedule shows the other."""
+    return patterns.direction_comparison(Dataset(spark, data_dir).trips())
+
+
+def deficit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of consecutive hours in which a zone stayed short of vehicles."""
+    return patterns.deficit_runs(zone_balance(trip_flows(Dataset(spark, data_dir).history())))
+
+
+def demand_surges(
+    spark: SparkSession, data_dir: str, min_demand: int = 5, factor: float = 3
+) -> DataFrame:
+    """The zone-hours whose pickups far exceed those of the same hour in the weeks before."""
+    pickups = zone_demand(trip_flows(Dataset(spark, data_dir).trips()))
+    return patterns.surges(pickups, min_demand, factor)
+
+
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily origin-destination table between boroughs."""
+    data = Dataset(spark, data_dir)
+    return boroughs.daily_borough_flows(data.history(), data.borough_matches())
+
+
+def borough_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pickups per zone, with borough and city subtotals."""
+    data = Dataset(spark, data_dir)
+    return boroughs.monthly_demand_rollup(data.history(), data.borough_matches())
+
+
+def zone_vehicle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles that each zone needs at midnight to get through the day unaided."""
+    return fleet_size.needed_stock(Dataset(spark, data_dir).history())
+
+
+def vehicles_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most vehicles carrying passengers at once, hour by hour."""
+    return fleet_size.peak_in_transit(Dataset(spark, data_dir).clean_trips())
+
+
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, first_day: date = PLAN_DAY, days: int = 7
+) -> DataFrame:
+    """How far the forecast was from the trips that followed, per day and pickup zone."""
+    data = Dataset(spark, data_dir)
+    window = TimeWindow.of_days(first_day, days)
+    return backtests.forecast_errors(data.trips(), data.read("route_forecast"), window)
+
+
+def order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored orders would have eased the shortages that really occurred."""
+    data = Dataset(spark, data_dir)
+    return backtests.order_effects(zone_totals(trip_flows(data.trips())), data.orders())
+
+
+def arrival_hour_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often real trips miss the arrival hour that planning projects for their route."""
+    data = Dataset(spark, data_dir)
+    return backtests.arrival_hour_outcomes(data.trips(), data.routes())
+
+
+def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of "the same hour last week" on every whole day that has a week of history."""
+    pickups = route_demand(trip_flows(Dataset(spark, data_dir).history()))
+    first_day = HISTORY_WINDOW.start.date() + timedelta(weeks=1)
+    last_day = HISTORY_WINDOW.end.date() - timedelta(days=1)
+    return backtests.last_week_errors(pickups, first_day, last_day)
+
+
+def approx_route_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow travel times per route, which broken clocks do not spoil."""
+    return sketches.duration_quantiles(Dataset(spark, data_dir).trips())
+
+
+def approx_active_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many routes and route-hours carry trips, per month and overall."""
+    return sketches.active_routes(Dataset(spark, data_dir).history())
+
+
+def approx_busiest_routes(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002
+) -> DataFrame:
+    """The routes that carry a large share of all trips."""
+    return sketches.busiest_routes(Dataset(spark, data_dir).trips(), min_share)

@@ -1,0 +1,53 @@
+"""Summaries that each task can condense to a small, mergeable state before any shuffle."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetflow.functions.clock import hour_start, month_of, seconds_between
+from fleetflow.functions.zones import route_key
+from fleetflow.operators.trips import ZONE_COLUMNS
+
+# A quantile's rank is off by at most one in this many trips.
+QUANTILE_ACCURACY = 500
+# 2^14 registers give distinct counts with a standard error of about 0.8%.
+HLL_PRECISION = 14
+ALL_MONTHS = 0
+
+
+def duration_quantiles(trips: DataFrame) -> DataFrame:
+    """Per route, the approximate median and 90th percentile of its durations in seconds."""
+    seconds = seconds_between("pickup_ts", "dropoff_ts")
+    quantiles = F.percentile_approx(seconds, [0.5, 0.9], QUANTILE_ACCURACY)
+    return trips.groupBy(*ZONE_COLUMNS).agg(
+        F.count("*").alias("trips"),
+        quantiles[0].alias("p50_seconds"),
+        quantiles[1].alias("p90_seconds"),
+    )
+
+
+def active_routes(trips: DataFrame) -> DataFrame:
+    """Estimated distinct routes and route-hours per month, and overall as month 0.
+
+    The overall figures come from merging the monthly sketches, so trips are read once.
+    """
+    counted = {"routes": F.col("route_key"), "route_hours": F.xxhash64("route_key", "hour")}
+    sketches = (F.hll_sketch_agg(item, HLL_PRECISION).alias(name) for name, item in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    return (
+        trips.select(route_key().alias("route_key"), hour_start("pickup_ts").alias("hour"))
+        .groupBy(month_of("hour").alias("month"))
+        .agg(F.count("*").alias("trips"), *sketches)
+        .withColumn("month", F.explode(F.array("month", F.lit(ALL_MONTHS))))
+        .groupBy("month")
+        .agg(F.sum("trips").alias("trips"), *estimates)
+    )
+
+
+def busiest_routes(trips: DataFrame, min_share: float) -> DataFrame:
+    """The routes that carry at least ``min_share`` of all trips.
+
+    Routes are so limited in number that a counter for each is as small as a sketch, and exact.
+    """
+    counts = trips.groupBy(route_key().alias("route_key")).agg(F.count("*").alias("trips"))
+    with_total = counts.withColumn("total_trips", counts.agg(F.sum("trips")).scalar())
+    return with_total.where(F.col("trips") / F.col("total_trips") >= min_share)

@@ -1,0 +1,57 @@
+"""Grouping zones by their daily rhythm of pickups."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetflow.functions.clock import HOURS_PER_DAY
+from fleetflow.session import checkpointed
+
+_SEEDS = range(20)
+
+
+def daily_profiles(trips: DataFrame) -> DataFrame:
+    """``(zone, pickups, profile)``, the profile being the 24 shares of pickups by hour of day."""
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
+        lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)) / F.col("pickups"),
+    )
+    return (
+        trips.groupBy(F.col("pu_zone").alias("zone"), F.hour("pickup_ts").alias("hour"))
+        .count()
+        .groupBy("zone")
+        .agg(F.sum("count").alias("pickups"), by_hour.alias("by_hour"))
+        .select("zone", "pickups", shares.alias("profile"))
+    )
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
+    """``(zone, pickups, cluster, centre_distance)`` by k-means, run until no zone changes sides.
+
+    All clusters are used, as far as there are distinct profiles to fill them.
+    """
+    shares = _assigned(checkpointed(profiles), clusters).select(
+        "zone", "pickups", "cluster", F.posexplode("profile").alias("hour", "share")
+    )
+    centre = F.avg("share").over(Window.partitionBy("cluster", "hour"))
+    return (
+        shares.withColumn("offset", F.col("share") - centre)
+        .groupBy("zone", "pickups", "cluster")
+        .agg(F.sqrt(F.sum(F.pow("offset", 2))).alias("centre_distance"))
+    )
+
+
+def _assigned(profiles: DataFrame, clusters: int) -> DataFrame:
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, tol=1e-9, maxIter=500)
+    # An unlucky start can leave a cluster empty; another seed then starts elsewhere.
+    for seed in _SEEDS:
+        model = kmeans.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes):
+            return model.transform(points)
+    raise RuntimeError(f"No start filled all {clusters} clusters")

@@ -1,0 +1,102 @@
+"""Scoring and training over a folder of input tables. Models are saved in a scratch warehouse."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetflow.dataset import Dataset
+from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY
+from fleetflow.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, midnight
+from fleetflow.models import training
+from fleetflow.models.demand import BY_ROUTE, BY_ZONE, AdditiveModel
+from fleetflow.models.forecasting import predict_routes, rounded_forecast
+from fleetflow.models.profiles import cluster_profiles, daily_profiles
+from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.models.scoring import answer_requests, score_lines
+from fleetflow.models.selection import select_model
+from fleetflow.operators.flows import route_demand, trip_flows, zone_demand
+from fleetflow.operators.trips import ZONE_COLUMNS
+from fleetflow.sources import layout
+from fleetflow.sources.warehouse import Warehouse
+
+FIRST_FORECAST_HOUR = midnight(PLAN_DAY)
+LAST_DAY = HISTORY_WINDOW.end - timedelta(days=1)
+LAST_WEEK = HISTORY_WINDOW.end - timedelta(weeks=1)
+
+
+def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input line with the saved model's prediction, or with what is wrong with it."""
+    data = Dataset(spark, data_dir)
+    model = AdditiveModel(data.read("saved_model"))
+    return score_lines(data.read("score_inputs"), model).drop("inputs")
+
+
+def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its list of predictions, or with an error if any line of it is bad."""
+    return answer_requests(score_demand(spark, data_dir))
+
+
+def forecast_route_demand(
+    spark: SparkSession,
+    data_dir: str,
+    first_hour: datetime = FIRST_FORECAST_HOUR,
+    hours: int = HOURS_PER_DAY,
+) -> DataFrame:
+    """Store the saved model's forecast for every route that has ever had a trip."""
+    data = Dataset(spark, data_dir)
+    routes = data.trips().select(*ZONE_COLUMNS).distinct()
+    predictions = predict_routes(AdditiveModel(data.read("saved_model")), routes, first_hour, hours)
+    stored = Warehouse.scratch(spark).store(layout.FORECAST, rounded_forecast(predictions))
+    return stored.toDF(*(name.removeprefix("fcst_") for name in stored.columns))
+
+
+def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn hourly pickups per route, and predict the history's last day without having seen it."""
+    history = route_demand(trip_flows(Dataset(spark, data_dir).history()))
+    store = _scratch_store(spark, ROUTE_DEMAND_MODEL)
+    evaluation = training.train_demand(store, history, BY_ROUTE, LAST_DAY, HOURS_PER_DAY)
+    return evaluation.predictions.drop("zone")
+
+
+def train_zone_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn hourly pickups per zone, and predict the history's last week without having seen it."""
+    history = zone_demand(trip_flows(Dataset(spark, data_dir).history()))
+    store = _scratch_store(spark, "zone_demand")
+    return training.train_demand(store, history, BY_ZONE, LAST_WEEK, HOURS_PER_WEEK).predictions
+
+
+def select_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare route demand models on the history's last weeks, and save the best for scoring."""
+    history = route_demand(trip_flows(Dataset(spark, data_dir).history()))
+    return select_model(_scratch_store(spark, ROUTE_DEMAND_MODEL), history, HISTORY_WINDOW.end)
+
+
+def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn travel times, and predict those of all trips from the history's last week on."""
+    trips = Dataset(spark, data_dir).trips()
+    evaluation = training.train_durations(_scratch_store(spark, "duration"), trips, LAST_WEEK)
+    names = {"actual": "actual_minutes", "prediction": "predicted_minutes"}
+    return evaluation.predictions.withColumnsRenamed(names)
+
+
+def predict_deficit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how likely each zone is to run short, and predict the history's last week."""
+    trips, store = Dataset(spark, data_dir).trips(), _scratch_store(spark, "shortage")
+    start = HISTORY_WINDOW.start
+    evaluation = training.train_shortage(store, trips, start, LAST_WEEK, HOURS_PER_WEEK)
+    return evaluation.predictions.select(
+        "period",
+        "zone",
+        F.col("actual").cast("boolean").alias("is_short"),
+        F.col("prediction").alias("risk"),
+    )
+
+
+def cluster_zone_profiles(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+    """Zones grouped by their daily rhythm of pickups, so that similar ones can share a forecast."""
+    return cluster_profiles(daily_profiles(Dataset(spark, data_dir).history()), clusters)
+
+
+def _scratch_store(spark: SparkSession, name: str) -> ModelStore:
+    return ModelStore(Warehouse.scratch(spark), name)

@@ -1,0 +1,36 @@
+"""Weight tables: rows of ``(feature, feature_value, weight)`` whose matches add up to a score."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_weight_sum(
+    rows: DataFrame, weights: DataFrame, features: Mapping[str, Column], name: str
+) -> DataFrame:
+    """Add the column ``name``: the sum of each feature's weight, an absent weight being 0.
+
+    Every lookup joins the whole table on the same two columns, so Spark reads it once and reuses
+    one broadcast for all features. A table beyond the broadcast threshold is shuffled instead.
+    """
+    columns, total = rows.columns, F.lit(0.0)
+    for feature, value in features.items():
+        key, key_value, weight = (f"{feature}_{part}" for part in ("feature", "value", "weight"))
+        lookup = weights.select("feature", "feature_value", "weight").toDF(key, key_value, weight)
+        # A bare literal would become a filter, and with it a separate scan for each feature.
+        wanted = F.when(value.isNotNull(), feature)
+        rows = rows.join(lookup, [F.col(key) == wanted, F.col(key_value) == value], "left")
+        total += F.zeroifnull(weight)
+    return rows.select(*columns, total.alias(name))
+
+
+def weight_rows(rows: DataFrame, feature: str, value: Column, weight: Column) -> DataFrame:
+    """One feature's part of a weight table: the aggregate ``weight`` for each ``value``."""
+    weights = rows.groupBy(value.cast("long").alias("feature_value")).agg(weight.alias("weight"))
+    return weights.select(F.lit(feature).alias("feature"), "*")
+
+
+def intercept(present: str) -> Column:
+    """The value of a feature that applies alike to all rows in which ``present`` is not null."""
+    return F.when(F.isnotnull(present), 0)

@@ -1,0 +1,27 @@
+"""The links of the zone graph."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetflow.functions.rows import one_row_each
+from fleetflow.functions.zones import UNKNOWN_ZONE
+from fleetflow.session import checkpointed
+
+
+def observed_links(trips: DataFrame) -> DataFrame:
+    """``(from_zone, to_zone, trips, distance)`` between known zones, self-loops included.
+
+    This is the only pass over the trips. The result is checkpointed, since graph algorithms read
+    it many times, and has fewer than a million rows, since there are fewer than a thousand zones.
+    """
+    links = trips.groupBy(
+        F.col("pu_zone").alias("from_zone"), F.col("do_zone").alias("to_zone")
+    ).agg(F.count("*").alias("trips"), F.avg("distance").alias("distance"))
+    known = (F.col("from_zone") != UNKNOWN_ZONE) & (F.col("to_zone") != UNKNOWN_ZONE)
+    return checkpointed(links).where(known)
+
+
+def trip_ends(links: DataFrame) -> DataFrame:
+    """``(zone, ends)``: every linked zone, and how many trips start plus how many end there."""
+    ends = links.select("trips", one_row_each({"zone": "from_zone"}, {"zone": "to_zone"}))
+    return ends.groupBy("zone").agg(F.sum("trips").alias("ends"))

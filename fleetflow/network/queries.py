@@ -1,0 +1,29 @@
+"""Graph queries over the trips in a folder of input tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetflow.dataset import Dataset
+from fleetflow.network.districts import find_districts
+from fleetflow.network.links import observed_links
+from fleetflow.network.paths import circulation_groups, shortest_paths
+from fleetflow.network.steady_state import steady_state
+
+
+def shortest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances over chains of observed routes, for zone pairs with or without a direct route."""
+    return shortest_paths(observed_links(Dataset(spark, data_dir).trips()))
+
+
+def reachable_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of zones between which vehicles circulate; those without an exit strand them."""
+    return circulation_groups(observed_links(Dataset(spark, data_dir).trips()))
+
+
+def fleet_steady_state(spark: SparkSession, data_dir: str, follow: float = 0.85) -> DataFrame:
+    """The share of the fleet that gathers in each zone in the long run."""
+    return steady_state(observed_links(Dataset(spark, data_dir).trips()), follow)
+
+
+def service_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatch districts whose zones trade trips mostly among themselves."""
+    return find_districts(observed_links(Dataset(spark, data_dir).trips()))

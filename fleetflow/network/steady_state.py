@@ -1,0 +1,61 @@
+"""Where a fleet ends up when its vehicles mostly follow their passengers."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetflow.network.links import trip_ends
+from fleetflow.session import checkpointed
+
+_TOLERANCE = 1e-12
+
+
+def steady_state(links: DataFrame, follow: float) -> DataFrame:
+    """``(zone, fleet_share)``: the PageRank of the zones, weighted by trips.
+
+    With probability ``follow`` a vehicle takes one of the trips that leave its zone. Otherwise,
+    and wherever none leaves, it goes to any zone. The shares are then proportional to the ``x``
+    for which ``x - follow * (x moved along the links) = 1`` in every zone.
+
+    Spark moves a vector along the links; the solver sees only vectors of one number per zone.
+    """
+    spark = links.sparkSession
+    zones = np.sort(trip_ends(links).toArrow()["zone"].to_numpy())
+    chance = F.col("trips") / F.sum("trips").over(Window.partitionBy("from_zone"))
+    transitions = checkpointed(links.select("from_zone", "to_zone", chance.alias("chance")))
+
+    def less_followers(vehicles: np.ndarray) -> np.ndarray:
+        present = spark.createDataFrame(pa.table({"from_zone": zones, "vehicles": vehicles}))
+        arrivals = (
+            transitions.join(F.broadcast(present), "from_zone")
+            .groupBy("to_zone")
+            .agg(F.sum(F.col("vehicles") * F.col("chance")).alias("vehicles"))
+            .toArrow()
+        )
+        moved = np.zeros(len(zones))
+        moved[np.searchsorted(zones, arrivals["to_zone"])] = arrivals["vehicles"]
+        return vehicles - follow * moved
+
+    weights = _solve(less_followers, np.ones(len(zones))) if len(zones) else np.zeros(0)
+    return spark.createDataFrame(pa.table({"zone": zones, "fleet_share": weights / weights.sum()}))
+
+
+def _solve(operator: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The ``x`` with ``operator(x) = target``, by the minimal residual method (GMRES).
+
+    Each call of the operator is a Spark job. Combining all earlier results needs about twenty of
+    them, where simply repeating the step would need up to 170 for the same precision.
+    """
+    directions = (target / np.linalg.norm(target))[:, None]
+    images = np.empty((len(target), 0))
+    while True:
+        images = np.column_stack([images, operator(directions[:, -1])])
+        mix = np.linalg.lstsq(images, target)[0]
+        close = np.linalg.norm(images @ mix - target) <= _TOLERANCE * np.linalg.norm(target)
+        if close or len(mix) == len(target):
+            return directions @ mix
+        orthogonal = np.linalg.qr(np.column_stack([directions, images[:, -1]])).Q
+        directions = np.column_stack([directions, orthogonal[:, -1]])

@@ -1,0 +1,125 @@
+"""Jobs run from a folder of input tables into a scratch warehouse, returning what they stored."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetflow.dataset import Dataset
+from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY, PLAN_PERIODS
+from fleetflow.functions.clock import PeriodRange
+from fleetflow.operators import balance, reports
+from fleetflow.operators.flows import route_demand, route_supply, trip_flows
+from fleetflow.plans import deployment, history, maintenance
+from fleetflow.plans.daily import run_daily
+from fleetflow.session import scratch_folder
+from fleetflow.sources import layout
+from fleetflow.sources.exports import read_csv
+from fleetflow.sources.warehouse import Warehouse
+
+
+def build_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mean trip distance of every ordered zone pair under its route key."""
+    trips = Dataset(spark, data_dir).clean_trips()
+    return history.store_route_distances(Warehouse.scratch(spark), trips)
+
+
+def route_distances_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean route distances that refuse unusable zone ids instead of merging them into zone 0."""
+    trips = Dataset(spark, data_dir).clean_trips()
+    return history.strict_route_distances(Warehouse.scratch(spark), trips)
+
+
+def quarantine_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store kept and rejected trips apart, and report the quality of each monthly delivery."""
+    raw = Dataset(spark, data_dir).read("raw_trips")
+    return history.quarantine_trips(Warehouse.scratch(spark), raw)
+
+
+def publish_history_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven history views for SQL users, and count each by its name."""
+    data = Dataset(spark, data_dir)
+    return history.publish_history_views(data.clean_trips(), data.borough_matches(), HISTORY_WINDOW)
+
+
+def hourly_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store observed pickups per hour and route, which demand models learn from."""
+    flows = trip_flows(Dataset(spark, data_dir).history())
+    return Warehouse.scratch(spark).store(layout.ROUTE_DEMAND, route_demand(flows))
+
+
+def hourly_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store observed drop-offs per hour and route."""
+    flows = trip_flows(Dataset(spark, data_dir).history())
+    return Warehouse.scratch(spark).store(layout.ROUTE_SUPPLY, route_supply(flows))
+
+
+def route_pair_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the oversupply of each inbound route against each outbound route of its zone-hour."""
+    flows = trip_flows(Dataset(spark, data_dir).history())
+    pairs = balance.route_pair_surplus(route_supply(flows), route_demand(flows))
+    return Warehouse.scratch(spark).store(layout.PAIR_SURPLUS, pairs)
+
+
+def route_pair_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the undersupply of each inbound route against each outbound route of its zone-hour."""
+    flows = trip_flows(Dataset(spark, data_dir).history())
+    pairs = balance.route_pair_deficit(route_supply(flows), route_demand(flows))
+    return Warehouse.scratch(spark).store(layout.PAIR_DEFICIT, pairs)
+
+
+def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset a warehouse that holds earlier orders to empty planning tables and fresh views."""
+    data = Dataset(spark, data_dir)
+    return deployment.setup_planning(_with_orders(data), data.read("route_forecast"), data.routes())
+
+
+def refresh_balance_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the stored demand, surplus and deficit of every zone-hour from the forecast."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    deployment.refresh_snapshots(warehouse, data.read("route_forecast"), data.routes())
+    return deployment.stored_balance(warehouse)
+
+
+def plan_deployment(
+    spark: SparkSession, data_dir: str, periods: PeriodRange = PLAN_PERIODS
+) -> DataFrame:
+    """Replace the stored orders of ``periods`` by a plan for the forecast; return all orders."""
+    data = Dataset(spark, data_dir)
+    forecast = data.read("route_forecast")
+    return deployment.plan_deployment(_with_orders(data), forecast, data.routes(), periods)
+
+
+def allocate_least_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders that fill the most deficit with the least empty driving, and total them."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    return deployment.plan_least_distance(warehouse, data.read("route_forecast"), data.routes())
+
+
+def export_schedule_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dispatch schedule of all zones and forecast hours as CSV, and read it back."""
+    data = Dataset(spark, data_dir)
+    schedule = reports.schedule(data.forecast_draws(), data.routes())
+    return deployment.export_schedule(schedule, scratch_folder(spark))
+
+
+def merge_uploaded_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the uploaded distances into a stored copy of the route table."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    routes = warehouse.table(layout.ROUTES)
+    routes.overwrite(data.routes())
+    maintenance.merge_uploads(warehouse, data.read("route_uploads"))
+    return routes.read()
+
+
+def trips_to_deployment(spark: SparkSession, data_dir: str, day: date = PLAN_DAY) -> DataFrame:
+    """Run everything from raw trips to the orders for ``day``; return the exported schedule."""
+    data = Dataset(spark, data_dir)
+    exported = run_daily(_with_orders(data), data.path("raw_trips"), day, HISTORY_WINDOW.start)
+    return read_csv(spark, exported.schedule, deployment.SCHEDULE_SCHEMA)
+
+
+def _with_orders(data: Dataset) -> Warehouse:
+    """A scratch warehouse that takes over the orders left by earlier planning."""
+    warehouse = Warehouse.scratch(data.spark)
+    warehouse.table(layout.ORDERS).overwrite(data.orders())
+    return warehouse

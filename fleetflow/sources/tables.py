@@ -7,7 +7,7 @@ learn whether the change was made. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Container, Mapping
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +55,12 @@ class StoredTable:
         """The rows as they are now; later changes do not affect the result."""
         return self._scan(_folders(self.versions.latest()))
 
+    def read_listed_periods(self, listed: DataFrame) -> DataFrame:
+        """The rows of the periods in ``listed``, reading only the months that hold them."""
+        months, stored = self._months_of(listed), _folders(self.versions.latest())
+        rows = self._scan({month: stored[month] for month in months & stored.keys()})
+        return rows.join(listed, self.spec.period, "semi")
+
     def marks(self) -> Marks:
         return _marks(self.versions.latest())
 
@@ -75,15 +81,20 @@ class StoredTable:
         """Leave the table empty, with its declared columns."""
         self.overwrite(self._scan({}))
 
-    def rewrite_months_of(
-        self, touched: DataFrame, edit: Callable[[DataFrame], DataFrame], marks: Marks | None = None
+    def add(
+        self, increments: DataFrame, measures: Sequence[str], marks: Marks | None = None
     ) -> None:
-        """Replace the stored rows of the months found in ``touched`` by what ``edit`` makes of them.
+        """Add to the ``measures`` of rows that agree in all other columns, and insert new rows.
 
-        Other months are neither read nor written.
+        ``increments`` is read twice, so checkpoint it if it is costly to compute.
         """
-        months = {row[0] for row in touched.select(self._month()).distinct().collect()}
-        self._rewrite(months, edit, marks)
+        key = [name for name in self._schema.names if name not in measures]
+
+        def summed(old: DataFrame) -> DataFrame:
+            both = old.unionByName(self._conformed(increments))
+            return both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
+
+        self._rewrite(self._months_of(increments), summed, marks)
 
     def replace_periods(
         self, periods: PeriodRange, rows: DataFrame, marks: Marks | None = None
@@ -102,6 +113,16 @@ class StoredTable:
             range(first, last + 1), lambda old: old.where(~within).unionByName(new_rows), marks
         )
 
+    def replace_listed_periods(
+        self, listed: DataFrame, rows: DataFrame, marks: Marks | None = None
+    ) -> None:
+        """Remove all stored rows of the periods in ``listed`` and add ``rows``, which lie in them."""
+
+        def replaced(old: DataFrame) -> DataFrame:
+            return old.join(listed, self.spec.period, "anti").unionByName(self._conformed(rows))
+
+        self._rewrite(self._months_of(listed), replaced, marks)
+
     def register(self) -> None:
         """Point the catalog entry at the current files."""
         self._register(_folders(self.versions.latest()))
@@ -163,6 +184,9 @@ class StoredTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
 
+    def _months_of(self, rows: DataFrame) -> set[int]:
+        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+
     def _month(self) -> Column:
         month = quotient(self.spec.period, _PERIODS_PER_MONTH)
         return F.least(F.greatest(month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))

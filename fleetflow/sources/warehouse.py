@@ -45,3 +45,10 @@ class Warehouse:
         table = self.table(spec)
         table.overwrite(rows)
         return self.spark.table(table.name)
+
+    def append_only(self, table: str, schema: str) -> str:
+        """Register a plain folder that files are only ever added to, and return its path."""
+        folder = self.path_of(table)
+        files.make_folder(self.spark, folder)
+        catalog.register_folder(self.spark, self.name_of(table), folder, schema, replace=True)
+        return folder

@@ -1,0 +1,56 @@
+"""Reading arriving files in batches, and applying each batch to stored tables exactly once.
+
+Trips arrive months late and some clocks run years ahead, so no watermark could be right. Counts
+are therefore kept in month-partitioned tables and not in Spark's state store, where they would
+grow without bound. A batch's number is published together with its change; a batch that Spark
+replays after a stop finds its number and is skipped.
+
+Every job takes ``every``: an interval such as ``"5 minutes"`` keeps it running, and ``None`` makes
+it work off the files that are there and stop. Either way it resumes where it left off.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from fleetflow.sources.tables import Marks
+from fleetflow.sources.warehouse import Warehouse
+
+FILES_PER_BATCH = 1_000
+
+
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that appear in ``folder``, which may be a wildcard pattern."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def start(
+    writer: DataStreamWriter, warehouse: Warehouse, job: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream whose progress is kept beside the tables that it feeds."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        writer.queryName(warehouse.name_of(job))
+        .option("checkpointLocation", warehouse.path_of(f"_streams/{job}"))
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_updates(
+    stream: DataFrame,
+    update: Callable[[DataFrame, Marks], None],
+    warehouse: Warehouse,
+    job: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Call ``update`` with each batch and the marks that identify it."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        update(batch, {f"stream {job}": str(number)})
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(handle), warehouse, job, every)

@@ -1,0 +1,28 @@
+"""Keeping the stored orders in step with a forecast that arrives piece by piece."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetflow.operators.allocation import allocate_nearest
+from fleetflow.operators.balance import with_imbalance
+from fleetflow.operators.flows import forecast_flows
+from fleetflow.sources import layout
+from fleetflow.sources.warehouse import Warehouse
+from fleetflow.streaming.totals import start_following_totals
+
+
+def start_replanning(
+    forecast: DataFrame, routes: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Replan every hour that newly arrived forecast rows depart from or arrive in.
+
+    An hour is planned from its stored zone totals, so earlier forecast files are never reread.
+    """
+    return start_following_totals(
+        forecast_flows(forecast, routes),
+        layout.LIVE_FORECAST_TOTALS,
+        lambda totals: allocate_nearest(with_imbalance(totals), routes),
+        layout.ORDERS,
+        warehouse,
+        every,
+    )

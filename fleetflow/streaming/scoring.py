@@ -1,0 +1,49 @@
+"""Scoring input lines as they arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetflow.models.demand import DemandModel
+from fleetflow.models.scoring import LINE_KEY, score_lines
+from fleetflow.session import checkpointed
+from fleetflow.sources.schemas import SCORE_INPUTS
+from fleetflow.sources.tables import Marks
+from fleetflow.sources.warehouse import Warehouse
+from fleetflow.streaming.batches import start_updates
+
+PREDICTIONS = "live_predictions"
+REJECTED_LINES = "live_rejected_lines"
+
+_SCHEMAS = {
+    PREDICTIONS: "request_id bigint, row_no int, prediction double",
+    REJECTED_LINES: f"{SCORE_INPUTS}, error string",
+}
+
+
+def start_scoring(
+    lines: DataFrame, model: DemandModel, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append predictions to one table, and invalid lines with their error to another.
+
+    The model is loaded once, at the start. Only lines that are not stored yet are appended, which
+    deals with late retries and with batches replayed after a stop alike.
+    """
+    model = model.pinned()
+    folders = {name: warehouse.append_only(name, schema) for name, schema in _SCHEMAS.items()}
+
+    def score(batch: DataFrame, _: Marks) -> None:
+        is_invalid = F.isnotnull("error")
+        narrow = score_lines(batch, model).withColumn("inputs", F.when(is_invalid, F.col("inputs")))
+        scored = checkpointed(narrow.distinct())
+        first, last = scored.agg(F.min("request_id"), F.max("request_id")).first()
+        for name, belongs in ((PREDICTIONS, ~is_invalid), (REJECTED_LINES, is_invalid)):
+            stored = warehouse.spark.read.schema(_SCHEMAS[name]).parquet(folders[name])
+            # Narrowing the table to the batch's lines first keeps it out of the anti join.
+            nearby = stored.where(F.col("request_id").between(first, last))
+            answered = nearby.join(scored, LINE_KEY, "semi")
+            new = scored.where(belongs).join(answered, LINE_KEY, "anti").select(*stored.columns)
+            new.sortWithinPartitions(*LINE_KEY).write.parquet(folders[name], mode="append")
+            warehouse.spark.catalog.refreshTable(warehouse.name_of(name))
+
+    return start_updates(lines, score, warehouse, PREDICTIONS, every)

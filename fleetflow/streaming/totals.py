@@ -1,0 +1,40 @@
+"""Tables that follow from running zone totals, such as imbalances and orders."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetflow.operators.balance import zone_totals
+from fleetflow.session import checkpointed
+from fleetflow.sources.tables import Marks, TableSpec
+from fleetflow.sources.warehouse import Warehouse
+from fleetflow.streaming.batches import start_updates
+
+
+def start_following_totals(
+    flows: DataFrame,
+    totals_spec: TableSpec,
+    derive: Callable[[DataFrame], DataFrame],
+    derived_spec: TableSpec,
+    warehouse: Warehouse,
+    every: str | None,
+) -> StreamingQuery:
+    """Add a stream of flows to stored zone totals, and keep ``derive(totals)`` stored as well.
+
+    ``derive`` must treat each period on its own. After a batch it runs only on the periods in
+    which that batch's flows depart or arrive, and its result replaces all their stored rows.
+    The two tables are marked separately, so a stop between them is repaired by the replay.
+    """
+    totals, derived = warehouse.table(totals_spec), warehouse.table(derived_spec)
+
+    def update(batch: DataFrame, marks: Marks) -> None:
+        if derived.is_done(marks):
+            return
+        increments = checkpointed(zone_totals(batch))
+        if not totals.is_done(marks):
+            totals.add(increments, ["demand", "supply"], marks)
+        touched = increments.select("period").distinct()
+        derived.replace_listed_periods(touched, derive(totals.read_listed_periods(touched)), marks)
+
+    return start_updates(flows, update, warehouse, derived_spec.name, every)

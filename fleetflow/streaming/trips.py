@@ -1,0 +1,119 @@
+"""Jobs that take a stream of raw trips."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetflow.functions.clock import period_of
+from fleetflow.functions.zones import route_key
+from fleetflow.operators.balance import with_imbalance
+from fleetflow.operators.flows import hourly_flows, trip_flows
+from fleetflow.operators.trips import clean_trips, with_zone_ids
+from fleetflow.session import checkpointed
+from fleetflow.sources import layout, schemas
+from fleetflow.sources.tables import Marks, TableSpec
+from fleetflow.sources.warehouse import Warehouse
+from fleetflow.streaming.batches import start, start_updates
+from fleetflow.streaming.totals import start_following_totals
+
+LIVE_TRIPS = "live_trips"
+
+
+def start_trip_ingest(
+    raw: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append the usable trips to the table ``live_trips``, each exactly once."""
+    folder = warehouse.append_only(LIVE_TRIPS, schemas.TRIPS)
+    writer = clean_trips(raw).writeStream.format("parquet").option("path", folder)
+    return start(writer, warehouse, LIVE_TRIPS, every)
+
+
+def start_flow_counts(
+    raw: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep trips counted per pickup hour, drop-off hour and route."""
+    return _start_counting(raw, hourly_flows, layout.LIVE_FLOWS, warehouse, every)
+
+
+def start_sliding_demand(
+    raw: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep each zone's pickups counted over hour-long windows that start every quarter hour."""
+    return _start_counting(raw, sliding_demand, layout.LIVE_SLIDING_DEMAND, warehouse, every)
+
+
+def start_zone_imbalance(
+    raw: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep a table of the zone-hours that are out of balance; one that evens out is withdrawn."""
+
+    def out_of_balance(totals: DataFrame) -> DataFrame:
+        uneven = totals.where(F.col("demand") != F.col("supply"))
+        return with_imbalance(uneven).fillna(0, ["surplus", "deficit"])
+
+    return start_following_totals(
+        trip_flows(_trips(raw)),
+        layout.LIVE_ZONE_TOTALS,
+        out_of_balance,
+        layout.LIVE_IMBALANCE,
+        warehouse,
+        every,
+    )
+
+
+def start_route_statistics(
+    raw: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep every route's trip count, mean distance and latest pickup current.
+
+    Routes are limited in number, so Spark's state store holds the running figures. Each batch
+    brings the full figures of the routes it changed, which makes a replayed upsert harmless.
+    """
+    table = warehouse.table(layout.LIVE_ROUTES)
+    statistics = (
+        _trips(raw)
+        .groupBy(route_key().alias("route_key"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.avg("distance").alias("avg_distance"),
+            F.max("pickup_ts").alias("last_pickup"),
+        )
+    )
+
+    def upsert(batch: DataFrame, marks: Marks) -> None:
+        changed = checkpointed(batch)
+        table.overwrite(table.read().join(changed, "route_key", "anti").unionByName(changed), marks)
+
+    return start_updates(statistics, upsert, warehouse, table.spec.name, every)
+
+
+def sliding_demand(trips: DataFrame) -> DataFrame:
+    """Pickups per zone in each of the four hour-long windows that hold them."""
+    window_start = F.window("pickup_ts", "60 minutes", "15 minutes")["start"]
+    return (
+        trips.groupBy(window_start.alias("window_start"), F.col("pu_zone").alias("zone"))
+        .agg(F.count("*").alias("demand"))
+        .withColumn("period", period_of("window_start"))
+    )
+
+
+def _start_counting(
+    raw: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    spec: TableSpec,
+    warehouse: Warehouse,
+    every: str | None,
+) -> StreamingQuery:
+    table = warehouse.table(spec)
+
+    def add(trips: DataFrame, marks: Marks) -> None:
+        if not table.is_done(marks):
+            table.add(checkpointed(count(trips)), ["demand"], marks)
+
+    return start_updates(_trips(raw), add, warehouse, spec.name, every)
+
+
+def _trips(raw: DataFrame) -> DataFrame:
+    return with_zone_ids(clean_trips(raw))
