@@ -1,3 +1 @@
 """Trip-demand analytics and fleet rebalancing on Apache Spark."""
-
-__version__ = "0.1.0"

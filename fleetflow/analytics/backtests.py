@@ -9,7 +9,7 @@ from fleetflow.functions.clock import HOURS_PER_WEEK, TimeWindow, add_hours, hou
 from fleetflow.functions.numbers import positive_part
 from fleetflow.functions.rows import one_row_each
 from fleetflow.functions.zones import is_route_key, pickup_zone, route_key
-from fleetflow.operators.flows import forecast_hour
+from fleetflow.operators.flows import forecast_departures, forecast_of_days
 from fleetflow.operators.trips import ZONE_COLUMNS, picked_up_within
 
 
@@ -17,22 +17,20 @@ def forecast_errors(trips: DataFrame, forecast: DataFrame, window: TimeWindow) -
     """Forecast against actual pickups per day and zone, with errors taken per route and hour."""
     actual = picked_up_within(trips, window).select(
         route_key().alias("route_key"),
-        hour_start("pickup_ts").alias("period_ts"),
+        hour_start("pickup_ts").alias("pu_ts"),
         F.lit(0).alias("forecast"),
         F.lit(1).alias("actual"),
     )
-    expected = forecast.select(
-        "route_key",
-        forecast_hour().alias("period_ts"),
-        F.col("demand").alias("forecast"),
-        F.lit(0).alias("actual"),
-    ).where(is_route_key() & window.contains("period_ts") & F.isnotnull("forecast"))
+    departures = forecast_departures(forecast_of_days(forecast, window))
+    expected = departures.where(is_route_key() & window.contains("pu_ts")).select(
+        "route_key", "pu_ts", F.col("demand").alias("forecast"), F.lit(0).alias("actual")
+    )
     totals = [F.sum("forecast").alias("forecast"), F.sum("actual").alias("actual")]
     return (
         actual.unionByName(expected)
-        .groupBy("route_key", "period_ts")
+        .groupBy("route_key", "pu_ts")
         .agg(*totals)
-        .groupBy(F.to_date("period_ts").alias("day"), pickup_zone().alias("zone"))
+        .groupBy(F.to_date("pu_ts").alias("day"), pickup_zone().alias("zone"))
         .agg(*totals, F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("abs_error"))
         .withColumn("relative_error", F.try_divide("abs_error", "actual"))
     )

@@ -1,6 +1,6 @@
 """How many vehicles the observed trips tie up, from running counts of pickups and drop-offs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import add_hours, hour_start, period_of
@@ -20,7 +20,8 @@ def needed_stock(trips: DataFrame) -> DataFrame:
             {"zone": "do_zone", **_event("dropoff_ts", change=-1)},
         )
     )
-    return _peaks(events, {"zone": F.col("zone"), "day": F.to_date("ts")}).select(
+    minutes = _minutes(events, "zone").withColumn("day", F.to_date("minute"))
+    return _condense(minutes, ["day", "zone"], order="minute").select(
         "zone",
         "day",
         "pickups",
@@ -49,8 +50,9 @@ def peak_in_transit(trips: DataFrame) -> DataFrame:
         )
         .dropna()
     )
+    minutes = _minutes(events).withColumn("period", period_of("minute"))
     return (
-        _peaks(events, {"period": period_of("ts")})
+        _condense(minutes, ["period"], order="minute")
         .where(F.col("pickups") > 0)
         .select("period", "pickups", F.col("peak").alias("peak_vehicles"), "peak_at")
     )
@@ -60,22 +62,22 @@ def _event(ts: ColumnOrName, change: int, pickups: int = 0) -> dict[str, ColumnO
     return {"ts": ts, "change": F.lit(change), "pickups": F.lit(pickups)}
 
 
-def _peaks(events: DataFrame, key: dict[str, Column]) -> DataFrame:
-    """Per key, the highest running sum of ``change`` at an instant with a pickup, and its time.
+def _minutes(events: DataFrame, *key: str) -> DataFrame:
+    """Per minute, the highest running sum of ``change`` at an instant with a pickup.
 
-    Instants are condensed to minutes and minutes to the whole key. So the events of a very busy
-    zone or hour are sorted by many tasks, a minute at a time.
+    Going through minutes lets many tasks share the sorting of a very busy zone or hour.
     """
     instants = (
-        events.withColumns(key)
-        .groupBy(*key, "ts")
+        events.groupBy("ts", *key)
         .agg(F.sum("change").alias("change"), F.sum("pickups").alias("pickups"))
-        .withColumn("peak", F.when(F.col("pickups") > 0, F.col("change")))
-        .withColumn("peak_at", F.col("ts"))
-        .withColumn("minute", F.window("ts", "1 minute")["start"])
+        .select(
+            "*",
+            F.window("ts", "1 minute")["start"].alias("minute"),
+            F.when(F.col("pickups") > 0, F.col("change")).alias("peak"),
+            F.col("ts").alias("peak_at"),
+        )
     )
-    minutes = _condense(instants, [*key, "minute"], order="ts")
-    return _condense(minutes, list(key), order="minute")
+    return _condense(instants, ["minute", *key], order="ts")
 
 
 def _condense(stretches: DataFrame, key: list[str], order: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The analytical reports restated in DuckDB's SQL, as a cross-check for tests."""
 
-from fleetflow.operators.sql import BOROUGH_STEPS, FORECAST_STEPS, TRIP_STEPS
+from fleetflow.operators.sql import BOROUGH_STEPS, FORECAST_STEPS, IS_PLAUSIBLE, TRIP_STEPS
 
 _EVENT_STEPS = f"""{TRIP_STEPS},
 events AS (
@@ -94,9 +94,7 @@ SELECT zone, ts::DATE AS day, sum(pickup)::BIGINT AS pickups, sum(dropoff)::BIGI
 FROM running GROUP BY ALL"""
 
 PEAK_IN_TRANSIT_SQL = f"""WITH {TRIP_STEPS},
-plausible AS (
-    SELECT * FROM trips WHERE dropoff_ts > pickup_ts AND dropoff_ts <= pickup_ts + INTERVAL 3 HOUR
-),
+plausible AS (SELECT * FROM trips WHERE {IS_PLAUSIBLE}),
 running AS (
     SELECT *, sum(change) OVER (ORDER BY ts) AS under_way
     FROM (SELECT pickup_ts AS ts, 1 AS change, pu_period AS period FROM plausible

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetflow.defaults import HISTORY_WINDOW
-from fleetflow.functions.clock import TimeWindow
+from fleetflow.functions.clock import PeriodRange, TimeWindow
 from fleetflow.operators.allocation import allocate_nearest
 from fleetflow.operators.balance import zone_balance
 from fleetflow.operators.boroughs import match_boroughs
-from fleetflow.operators.flows import forecast_flows
+from fleetflow.operators.flows import forecast_flows, forecast_reaching
 from fleetflow.operators.trips import clean_trips, picked_up_within, with_zone_ids
 from fleetflow.sources.schemas import INPUT_SCHEMAS
 
@@ -54,9 +54,14 @@ class Dataset:
     def forecast_flows(self) -> DataFrame:
         return forecast_flows(self.read("route_forecast"), self.routes())
 
-    def forecast_balance(self) -> DataFrame:
-        return zone_balance(self.forecast_flows())
-
-    def forecast_draws(self) -> DataFrame:
-        """Nearest-donor draws for every deficit of the forecast."""
-        return allocate_nearest(self.forecast_balance(), self.routes())
+    def forecast_balance(self, periods: PeriodRange | None = None) -> DataFrame:
+        """The balance of all hours, or of ``periods`` from only the days that bear on them."""
+        if periods is None:
+            return zone_balance(self.forecast_flows())
+        routes, hours = self.routes(), periods.hours()
+        forecast = forecast_reaching(self.read("route_forecast"), routes, hours)
+        return zone_balance(forecast_flows(forecast, routes)).where(hours.contains("period_ts"))
+
+    def forecast_draws(self, periods: PeriodRange | None = None) -> DataFrame:
+        """Nearest-donor draws for every deficit of the forecast, or for those of ``periods``."""
+        return allocate_nearest(self.forecast_balance(periods), self.routes())

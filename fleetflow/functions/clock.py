@@ -7,6 +7,7 @@ are not consecutive, so they are compared and never added to.
 zone and shift times around a daylight-saving change.
 """
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from typing import Self
@@ -14,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetflow.functions.numbers import ColumnOrName, as_column
+from fleetflow.functions.numbers import ColumnOrName, as_column, quotient
 
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
@@ -24,6 +25,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time())
 
 
+def shifted(moment: datetime, by: timedelta) -> datetime:
+    """``moment + by``, stopping at the ends of the calendar."""
+    return moment + min(max(by, datetime.min - moment), datetime.max - moment)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A literal time that no time zone applies to."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -35,7 +41,7 @@ def hour_start(ts: ColumnOrName) -> Column:
     As a tumbling window this is plain arithmetic, several times cheaper than calendar functions.
     It drops rows with a null time, and one ``select`` or ``groupBy`` can floor only one column.
     """
-    return F.window(ts, "1 hour")["start"]
+    return _never_null(F.window(ts, "1 hour")["start"], wall_clock(datetime.min))
 
 
 def hour_number(ts: ColumnOrName) -> Column:
@@ -44,8 +50,9 @@ def hour_number(ts: ColumnOrName) -> Column:
 
 
 def period_of(ts: ColumnOrName) -> Column:
-    """The hour as yyyyMMddHH."""
-    return month_of(ts).cast("long") * 10_000 + F.day(ts) * 100 + F.hour(ts)
+    """The hour as yyyyMMddHH, of a time that is not null."""
+    period = month_of(ts).cast("long") * 10_000 + F.day(ts) * 100 + F.hour(ts)
+    return _never_null(period, F.lit(0))
 
 
 def month_of(ts: ColumnOrName) -> Column:
@@ -68,10 +75,26 @@ def calendar_fields(ts: ColumnOrName) -> list[Column]:
     ]
 
 
+def is_real_hour(*fields: ColumnOrName) -> Column:
+    """Whether a year, month, day and hour name an hour of the years 1 to 9999. Never null.
+
+    Spark's ``try_`` functions answer this by catching an exception, which is very slow per row.
+    """
+    year, month, day, hour = map(as_column, fields)
+    in_range = year.between(1, 9999) & month.between(1, 12) & hour.between(0, 23)
+    days_in_month = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(in_range, day.between(1, days_in_month)).eqNullSafe(True)
+
+
+def is_real_period(period: ColumnOrName) -> Column:
+    """Whether a number is the yyyyMMddHH of an hour that exists. Never null."""
+    month, day, hour = (quotient(period, unit) % 100 for unit in (10_000, 100, 1))
+    return is_real_hour(quotient(period, 1_000_000), month, day, hour)
+
+
 def hour_from_fields(year: str, month: str, day: str, hour: str) -> Column:
-    """The hour that four columns name; null unless it exists in the years 1 to 9999."""
-    start = F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0))
-    return F.when(F.col(year).between(1, 9999) & F.col(hour).between(0, 23), start)
+    """The start of the hour that four columns name. Filter by :func:`is_real_hour` first."""
+    return F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0))
 
 
 def add_minutes(ts: ColumnOrName, minutes: ColumnOrName) -> Column:
@@ -102,8 +125,12 @@ class TimeWindow:
     @classmethod
     def of_days(cls, first: date, days: int) -> Self:
         """Every instant of ``days`` whole days."""
-        start = midnight(first)
-        return cls(start, start + timedelta(days=days) - timedelta.resolution)
+        return cls.of_hours(midnight(first), days * HOURS_PER_DAY)
+
+    @classmethod
+    def of_hours(cls, start: datetime, hours: int) -> Self:
+        """Every instant of ``hours`` whole hours."""
+        return cls(start, shifted(start, timedelta(hours=hours) - timedelta.resolution))
 
     def contains(self, ts: ColumnOrName) -> Column:
         return as_column(ts).between(wall_clock(self.start), wall_clock(self.end))
@@ -119,8 +146,35 @@ class PeriodRange:
     @classmethod
     def of_day(cls, day: date) -> Self:
         """The periods of a day, up to the "hour 24" that hand-entered orders can carry."""
-        first = day.year * 1_000_000 + day.month * 10_000 + day.day * 100
+        first = _period(midnight(day))
         return cls(first, first + HOURS_PER_DAY)
 
     def contains(self, period: ColumnOrName = "period") -> Column:
         return as_column(period).between(self.first, self.last)
+
+    def hours(self) -> TimeWindow:
+        """The real hours in the range. Filtering on times spares computing each row's period."""
+        hour = timedelta(hours=1)
+        calendar = range((datetime.max - datetime.min) // hour + 1)
+
+        def period(number: int) -> int:
+            return _period(datetime.min + number * hour)
+
+        first = bisect_left(calendar, self.first, key=period)
+        beyond = bisect_right(calendar, self.last, key=period)
+        if first >= beyond:
+            return TimeWindow(datetime.max, datetime.min)
+        return TimeWindow.of_hours(datetime.min + first * hour, beyond - first)
+
+
+def _period(moment: datetime) -> int:
+    return moment.year * 1_000_000 + moment.month * 10_000 + moment.day * 100 + moment.hour
+
+
+def _never_null(value: Column, unused_default: Column) -> Column:
+    """Tell the optimizer that ``value`` is not null.
+
+    Otherwise every join on it infers a null test, which is pushed below the aggregations and
+    repeats the whole calculation for each scanned row.
+    """
+    return F.coalesce(value, unused_default)

@@ -1,13 +1,20 @@
-"""Expressions that turn one row into several."""
+"""Helpers for whole rows: testing, multiplying and stacking them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.numbers import ColumnOrName, as_column
 
 
+def none_null(*names: str) -> Column:
+    """True if all the named columns have a value. Unlike ``dropna``, it reaches the file scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def one_row_each(*variants: Mapping[str, ColumnOrName]) -> Column:
     """Give one output row per variant, each a mapping of the same names to their values.
 
@@ -23,3 +30,8 @@ def one_row_each(*variants: Mapping[str, ColumnOrName]) -> Column:
 def numbered_copies(count: Column | int) -> Column:
     """Repeat the row ``count`` times, which must be positive, numbering the copies from 0."""
     return F.explode(F.sequence(F.lit(0), F.lit(count) - 1, F.lit(1)))
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several DataFrames with the same columns."""
+    return reduce(DataFrame.unionByName, frames)

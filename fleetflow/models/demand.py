@@ -5,7 +5,8 @@ route, and predict rows with the same series columns and ``month``, ``weekday``
 
 A history has no rows for hours without trips. Those hours still count as zero demand, because all
 rates divide by the hours that passed and not by the rows present. So fitting is a few aggregations,
-and the mostly empty grid of all routes and hours is never built.
+and the mostly empty grid of all routes and hours is never built. The fitted tables have at most a
+row per route or per zone and hour of the week, about a million in all, so they can be broadcast.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import HOURS_PER_WEEK
+from fleetflow.functions.rows import stacked
 from fleetflow.models.base import (
     RECENT_WEEKS,
     Model,
@@ -27,7 +29,6 @@ from fleetflow.models.base import (
 )
 from fleetflow.models.weights import intercept, weight_rows, with_weight_sum
 from fleetflow.session import checkpointed
-from fleetflow.sources.catalog import stacked
 
 BY_ZONE = ("zone",)
 BY_ROUTE = ("zone", "route_key")
@@ -42,7 +43,7 @@ _RHYTHM_GROUPS = (
     ["zone", "weekend", "hour"],
     _SLOT,
 )
-# An hour is a one-off event beyond this multiple of, plus this margin over, its runner-up week.
+# An hour is a one-off event beyond this multiple of, plus this margin over, its runner-up day.
 _EVENT_FACTOR, _EVENT_MARGIN = 2, 5
 
 
@@ -69,7 +70,7 @@ class AdditiveModel(Model):
             weight_rows(recent, "hour", F.col("hour"), trips / (cells / 24)),
             weight_rows(recent, "weekday", F.col("weekday"), trips / (cells / 7)),
         ]
-        return cls(stacked(parts))
+        return cls(F.broadcast(checkpointed(stacked(parts))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         features = {
@@ -133,8 +134,8 @@ class SeasonalModel(Model):
         series = [name for name in self.levels.columns if name != "level"]
         prediction = F.zeroifnull(F.col("level") * F.col("factor"))
         return (
-            rows.join(self.levels, series, "left")
-            .join(self.rhythm, _SLOT, "left")
+            rows.join(F.broadcast(self.levels), series, "left")
+            .join(F.broadcast(self.rhythm), _SLOT, "left")
             .select(*rows.columns, prediction.alias("prediction"))
         )
 
@@ -143,18 +144,22 @@ DemandModel = AdditiveModel | SeasonalModel
 
 
 def _without_events(past: DataFrame) -> DataFrame:
-    """Scale down zone-hours that dwarf the same hour of every other week; they will not recur."""
-    zone_hour = Window.partitionBy(*_SLOT, "week")
-    slot = Window.partitionBy(*_SLOT)
-    is_top_week = F.col("week") == F.max_by("week", "zone_trips").over(slot)
-    runner_up = F.zeroifnull(F.max(F.when(~F.col("is_top_week"), F.col("zone_trips"))).over(slot))
-    ceiling = _EVENT_FACTOR * F.col("runner_up") + _EVENT_MARGIN
+    """Scale down a zone-hour that dwarfs the same hour of every other day; it will not recur.
+
+    A single week of history is too short to tell an event from the rhythm, and is left alone.
+    """
+    same_hour = Window.partitionBy("zone", "hour")
+    zone_trips = F.sum("demand").over(Window.partitionBy("zone", "hour", "period_ts"))
+    is_peak = F.col("period_ts") == F.max_by("period_ts", "zone_trips").over(same_hour)
+    runner_up = F.max(F.when(F.col("is_peak"), 0).otherwise(F.col("zone_trips"))).over(same_hour)
+    has_earlier_weeks = past.agg(F.max("week") > 0).scalar()
+    damping = F.when(has_earlier_weeks, F.try_divide("ceiling", "zone_trips"))
     return (
-        past.repartition(*_SLOT)
-        .withColumn("zone_trips", F.sum("demand").over(zone_hour))
-        .withColumn("is_top_week", is_top_week)
-        .withColumn("runner_up", runner_up)
-        .withColumn("demand", F.col("demand") * F.least(F.try_divide(ceiling, "zone_trips"), F.lit(1)))
+        past.repartition("zone", "hour")
+        .withColumn("zone_trips", zone_trips)
+        .withColumn("is_peak", is_peak)
+        .withColumn("ceiling", _EVENT_FACTOR * runner_up + _EVENT_MARGIN)
+        .withColumn("demand", F.col("demand") * F.least(damping, F.lit(1)))
     )
 
 
@@ -169,7 +174,8 @@ def _weekly_rhythm(cells: DataFrame, week_start: datetime, prior_trips: float) -
         .repartition("hour")
     )
     for group in _RHYTHM_GROUPS:
-        seen, due = (F.sum(name).over(Window.partitionBy(group)) for name in ("observed", "expected"))
+        peers = Window.partitionBy(group)
+        seen, due = F.sum("observed").over(peers), F.sum("expected").over(peers)
         correction = (seen + prior_trips) / (due + prior_trips)
         slots = slots.withColumn("expected", F.col("expected") * correction)
     zone_mean = F.avg("expected").over(Window.partitionBy("zone"))

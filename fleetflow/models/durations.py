@@ -7,17 +7,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import HOURS_PER_DAY, minutes_between
+from fleetflow.functions.rows import stacked
 from fleetflow.functions.zones import route_key
 from fleetflow.models.base import Model, is_weekend, with_time_features
 from fleetflow.models.weights import intercept, weight_rows, with_weight_sum
 from fleetflow.operators.trips import ZONE_COLUMNS
 from fleetflow.session import checkpointed
-from fleetflow.sources.catalog import stacked
 
 # For each feature, the number of trips at which half of an observed effect is believed.
 _PRIOR_TRIPS = {"base": 0, "origin": 10, "destination": 10, "pair": 0.3, "route": 3, "slot": 10}
 
 
+def duration_cells(trips: DataFrame) -> DataFrame:
+    """All that fitting needs of trips with a positive duration: sums per route and time slot."""
+    minutes = minutes_between("pickup_ts", "dropoff_ts")
+    return (
+        _with_slot(trips)
+        .groupBy(*ZONE_COLUMNS, "slot")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(minutes).alias("minutes"),
+            F.sum(F.log(minutes)).alias("log_minutes"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class DurationModel(Model):
     """Minutes for rows of ``(pu_zone, do_zone, pickup_ts)``, as a product of effects.
@@ -28,18 +42,12 @@ class DurationModel(Model):
     weights: DataFrame
 
     @classmethod
-    def fit(cls, trips: DataFrame) -> Self:
-        """Fit to trips of positive duration, on the logarithm so that outliers weigh little.
+    def fit(cls, cells: DataFrame) -> Self:
+        """Fit to checkpointed :func:`duration_cells`, on the logarithm so outliers weigh little.
 
-        Trips are read once. From general to specific, each feature then explains what the
-        earlier ones left over.
+        From general to specific, each feature explains what the earlier ones left over.
         """
-        log_minutes = F.log(minutes_between("pickup_ts", "dropoff_ts"))
-        cells = checkpointed(
-            _with_slot(trips)
-            .groupBy(*ZONE_COLUMNS, "slot")
-            .agg(F.count("*").alias("trips"), F.sum(log_minutes).alias("unexplained"))
-        )
+        cells = cells.withColumnRenamed("log_minutes", "unexplained")
         parts = []
         for feature, value in _features().items():
             effect = F.sum("unexplained") / (F.sum("trips") + _PRIOR_TRIPS[feature])

@@ -21,7 +21,7 @@ def predict_routes(
 ) -> DataFrame:
     """The model's prediction for each ``(pu_zone, do_zone)`` row of ``routes`` in each hour."""
     series = routes.select(F.col("pu_zone").alias("zone"), route_key().alias("route_key"))
-    return model.predict(hour_grid(spread(series, "route_key"), first_hour, hours))
+    return model.predict(hour_grid(spread(series), first_hour, hours))
 
 
 def rounded_forecast(predictions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from fleetflow.models.demand import BY_ROUTE, BY_ZONE, AdditiveModel
 from fleetflow.models.forecasting import predict_routes, rounded_forecast
 from fleetflow.models.profiles import cluster_profiles, daily_profiles
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
-from fleetflow.models.scoring import answer_requests, score_lines
+from fleetflow.models.scoring import answer_requests, parse_lines, score_lines
 from fleetflow.models.selection import select_model
 from fleetflow.operators.flows import route_demand, trip_flows, zone_demand
 from fleetflow.operators.trips import ZONE_COLUMNS
@@ -25,6 +25,12 @@ LAST_DAY = HISTORY_WINDOW.end - timedelta(days=1)
 LAST_WEEK = HISTORY_WINDOW.end - timedelta(weeks=1)
 
 
+def validate_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input lines that cannot be scored, each with what is wrong with it. Needs no model."""
+    lines = Dataset(spark, data_dir).read("score_inputs")
+    return parse_lines(lines).where(F.isnotnull("error")).select(*lines.columns, "error")
+
+
 def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input line with the saved model's prediction, or with what is wrong with it."""
     data = Dataset(spark, data_dir)

@@ -26,7 +26,7 @@ LINE_FIELDS = (
     "observed",
 )
 _INTEGER = r"\A-?[0-9]{1,18}\z"
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+_TIME = r"\A(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])T([01]\d|2[0-3]):[0-5]\d\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

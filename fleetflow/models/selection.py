@@ -1,19 +1,17 @@
 """Choosing a route demand model by how it would have done in the most recent weeks."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from fleetflow.functions.clock import HOURS_PER_WEEK
 from fleetflow.models.demand import BY_ROUTE, AdditiveModel, DemandModel, SeasonalModel
 from fleetflow.models.registry import ModelStore
 from fleetflow.models.training import demand_holdout, mean_loss
-from fleetflow.session import checkpointed
+from fleetflow.session import checkpointed, concurrently
 
 Fit = Callable[[DataFrame, datetime], DemandModel]
 
@@ -23,7 +21,6 @@ CANDIDATES: dict[str, Fit] = {
     "seasonal_responsive": partial(SeasonalModel.fit, half_life_weeks=2, prior_trips=5),
     "seasonal_steady": partial(SeasonalModel.fit, half_life_weeks=8, prior_trips=40),
 }
-CONCURRENT_FITS = 4
 
 _TRIALS = (
     "candidate string, holdout_start date, mean_squared_error double, "
@@ -48,7 +45,6 @@ def select_model(
     cutoffs = [end - timedelta(weeks=back) for back in range(weeks, 0, -1)]
     trials = list(product(candidates, cutoffs))
 
-    @inheritable_thread_target(history.sparkSession)
     def run(trial: tuple[str, datetime]) -> tuple[float, float]:
         name, cutoff = trial
         holdout = demand_holdout(history, BY_ROUTE, cutoff, HOURS_PER_WEEK)
@@ -56,13 +52,12 @@ def select_model(
         losses = predictions.agg(mean_loss("prediction", 2), mean_loss("baseline", 2)).first()
         return tuple(loss or 0.0 for loss in losses)
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        losses = dict(zip(trials, pool.map(run, trials), strict=True))
+    losses = dict(zip(trials, concurrently(history.sparkSession, run, trials), strict=True))
     best = min(candidates, key=lambda name: sum(losses[name, cutoff][0] for cutoff in cutoffs))
     model = candidates[best](history, end)
-    version = store.save(model, candidate=best, trained_until=end.isoformat())
+    saved = {best: store.save(model, candidate=best, trained_until=end.isoformat())}
     rows = [
-        (name, cutoff.date(), *losses[name, cutoff], name == best, version if name == best else None)
+        (name, cutoff.date(), *losses[name, cutoff], name == best, saved.get(name))
         for name, cutoff in trials
     ]
     return history.sparkSession.createDataFrame(rows, _TRIALS)

@@ -10,8 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import HOURS_PER_WEEK
-from fleetflow.models.base import RECENT_HOURS, Model, hour_grid, is_weekend, weeks_before
-from fleetflow.session import checkpointed
+from fleetflow.models.base import (
+    RECENT_HOURS,
+    RECENT_WEEKS,
+    Model,
+    hour_grid,
+    is_weekend,
+    weeks_before,
+)
+from fleetflow.session import checkpointed, spread
 
 _SLOT = ["zone", "weekday", "hour"]
 _RATES = ("city_rate", "zone_rate", "daily_rate", "weekly_rate")
@@ -41,9 +48,11 @@ class ShortageModel(Model):
         well they carry over to a week they have not seen.
         """
         start = cutoff - timedelta(hours=RECENT_HOURS)
+        # Four weeks of a thousand zones at most.
+        recent = F.broadcast(totals.where(weeks_before(cutoff).between(0, RECENT_WEEKS - 1)))
         hours = (
-            hour_grid(zones, start, RECENT_HOURS + HOURS_PER_WEEK)
-            .join(totals, ["zone", "period_ts"], "left")
+            hour_grid(spread(zones, "zone"), start, RECENT_HOURS + HOURS_PER_WEEK)
+            .join(recent, ["zone", "period_ts"], "left")
             .withColumn("week", weeks_before(cutoff))
             .withColumn("label", F.when(F.col("week") >= 0, is_short().cast("double")))
         )
@@ -86,8 +95,7 @@ def _with_rates(hours: DataFrame) -> DataFrame:
         return short_hours / (F.sum("all_hours").over(peers) + _PRIOR_HOURS)
 
     return (
-        hours.repartition("zone")
-        .withColumns({"weekend": is_weekend(), **other_weeks})
+        hours.withColumns({"weekend": is_weekend(), **other_weeks})
         .withColumn("zone_rate", rate(F.lit(0.25), "zone"))
         .withColumn("daily_rate", rate(F.col("zone_rate"), "zone", "weekend", "hour"))
         .withColumn("weekly_rate", rate(F.col("daily_rate"), *_SLOT))

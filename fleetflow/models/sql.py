@@ -23,7 +23,8 @@ entries AS (
     FROM score_inputs
 ),
 judged AS (
-    SELECT *, CASE WHEN len(inputs) IS DISTINCT FROM 10 THEN 'length' ELSE 'entry_' || list_position(
+    SELECT *,
+        CASE WHEN len(inputs) IS DISTINCT FROM 10 THEN 'length' ELSE 'entry_' || list_position(
         [coalesce(CASE WHEN n = 4 THEN strftime(ts, '%Y-%m-%dT%H:%M') = inputs[4] AND year(ts) > 0
                        ELSE regexp_full_match(inputs[n], '-?[0-9]{{1,18}}') END, false)
          FOR n IN range(1, 11)], false) END AS error
@@ -34,6 +35,9 @@ scored AS (
     FROM judged
 )"""
 
+INVALID_LINES_SQL = f"""WITH {SCORING_STEPS}
+SELECT request_id, row_no, inputs, error FROM judged WHERE error IS NOT NULL"""
+
 SCORED_LINES_SQL = f"WITH {SCORING_STEPS} SELECT * FROM scored"
 
 REQUEST_ANSWERS_SQL = f"""WITH {SCORING_STEPS}

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetflow.functions.clock import TimeWindow, minutes_between, period_of, wall_clock
 from fleetflow.models.base import RECENT_HOURS, RECENT_WEEKS, Model, hour_grid, weeks_before
 from fleetflow.models.demand import SeasonalModel
-from fleetflow.models.durations import DurationModel
+from fleetflow.models.durations import DurationModel, duration_cells
 from fleetflow.models.registry import ModelStore
 from fleetflow.models.shortage import ShortageModel, is_short
 from fleetflow.operators.balance import zone_totals
@@ -44,10 +44,10 @@ def demand_holdout(
     recent = F.sum(F.when(week < RECENT_WEEKS, F.col("demand")).otherwise(0))
     known = history.where(week >= 0).groupBy(*series).agg((recent / RECENT_HOURS).alias("baseline"))
     key = [*series, "period_ts"]
-    actual = history.where(_next_hours(cutoff, hours).contains("period_ts")).select(
+    actual = history.where(TimeWindow.of_hours(cutoff, hours).contains("period_ts")).select(
         *key, F.col("demand").alias("actual")
     )
-    grid = hour_grid(spread(known, *series), cutoff, hours)
+    grid = hour_grid(spread(known), cutoff, hours)
     return grid.join(actual, key, "left").fillna(0, ["actual"])
 
 
@@ -58,18 +58,20 @@ def train_demand(
     history = checkpointed(history.select(*series, "period_ts", "demand"))
     model = _saved_and_reloaded(store, SeasonalModel.fit(history, cutoff, series), cutoff)
     predictions = model.predict(demand_holdout(history, series, cutoff, hours))
-    return _evaluated(store, predictions, [period_of("period_ts").alias("period"), *series], power=2)
+    shown = [period_of("period_ts").alias("period"), *series]
+    return _evaluated(store, predictions, shown, power=2)
 
 
 def train_durations(store: ModelStore, trips: DataFrame, cutoff: datetime) -> Evaluation:
     """Train a :class:`DurationModel` and compare its absolute error with that of one mean."""
-    trips = trips.where(has_plausible_duration()).withColumn(
-        "actual", minutes_between("pickup_ts", "dropoff_ts")
-    )
+    plausible = trips.where(has_plausible_duration())
     is_earlier = F.col("pickup_ts") < wall_clock(cutoff)
-    model = _saved_and_reloaded(store, DurationModel.fit(trips.where(is_earlier)), cutoff)
-    mean_minutes = trips.where(is_earlier).agg(F.avg("actual")).scalar()
-    predictions = model.predict(trips.where(~is_earlier)).withColumn("baseline", mean_minutes)
+    cells = checkpointed(duration_cells(plausible.where(is_earlier)))
+    model = _saved_and_reloaded(store, DurationModel.fit(cells), cutoff)
+    mean_minutes = cells.agg(F.sum("minutes") / F.sum("trips")).scalar()
+    predictions = model.predict(plausible.where(~is_earlier)).withColumns(
+        {"actual": minutes_between("pickup_ts", "dropoff_ts"), "baseline": mean_minutes}
+    )
     return _evaluated(store, predictions, ["pickup_ts", *ZONE_COLUMNS], power=1)
 
 
@@ -94,7 +96,7 @@ def train_shortage(
     )
     model = _saved_and_reloaded(store, ShortageModel.fit(past, zones, cutoff), cutoff)
 
-    holdout = _next_hours(cutoff, hours)
+    holdout = TimeWindow.of_hours(cutoff, hours)
     during = trips.where(holdout.contains("pickup_ts") | holdout.contains("dropoff_ts"))
     short_share = zones.agg(F.avg("lately_short") / RECENT_HOURS).scalar()
     outcomes = (
@@ -111,10 +113,6 @@ def mean_loss(estimate: str, power: int) -> Column:
     return F.avg(F.pow(F.abs(F.col(estimate) - F.col("actual")), power))
 
 
-def _next_hours(start: datetime, hours: int) -> TimeWindow:
-    return TimeWindow(start, start + timedelta(hours=hours) - timedelta.resolution)
-
-
 def _saved_and_reloaded(store: ModelStore, model: Model, cutoff: datetime) -> Model:
     return store.load(store.save(model, trained_until=cutoff.isoformat()))
 

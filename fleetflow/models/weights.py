@@ -5,23 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetflow.session import broadcast_if_small
+
 
 def with_weight_sum(
     rows: DataFrame, weights: DataFrame, features: Mapping[str, Column], name: str
 ) -> DataFrame:
     """Add the column ``name``: the sum of each feature's weight, an absent weight being 0.
 
-    Every lookup joins the whole table on the same two columns, so Spark reads it once and reuses
-    one broadcast for all features. A table beyond the broadcast threshold is shuffled instead.
+    The weights are gathered by value into one lookup that serves all features, so Spark reads and
+    broadcasts the table once.
     """
+    of_feature = (F.max(F.when(F.col("feature") == one, F.col("weight"))) for one in features)
+    lookup = broadcast_if_small(weights).groupBy("feature_value").agg(F.array(*of_feature))
     columns, total = rows.columns, F.lit(0.0)
-    for feature, value in features.items():
-        key, key_value, weight = (f"{feature}_{part}" for part in ("feature", "value", "weight"))
-        lookup = weights.select("feature", "feature_value", "weight").toDF(key, key_value, weight)
-        # A bare literal would become a filter, and with it a separate scan for each feature.
-        wanted = F.when(value.isNotNull(), feature)
-        rows = rows.join(lookup, [F.col(key) == wanted, F.col(key_value) == value], "left")
-        total += F.zeroifnull(weight)
+    for position, (feature, value) in enumerate(features.items()):
+        key, found = f"{feature}_value", f"{feature}_weights"
+        rows = rows.join(lookup.toDF(key, found), F.col(key) == value, "left")
+        total += F.zeroifnull(F.col(found)[position])
     return rows.select(*columns, total.alias(name))
 
 

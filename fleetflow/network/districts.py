@@ -21,7 +21,7 @@ MIN_GAIN = 5e-6
 
 
 class _Move(NamedTuple):
-    """Moving ``zones`` to ``target``, or to a new district, puts ``trips`` more inside districts."""
+    """Moving ``zones`` to ``target``, or to a new district, keeps ``trips`` more within one."""
 
     zones: frozenset[int]
     source: int
@@ -102,10 +102,14 @@ def find_districts(links: DataFrame) -> DataFrame:
 def _proposals(ties: DataFrame, division: _Division) -> list[_Move]:
     moves = []
     for zone, source, own_trips, best in _best_partners(ties, division).collect():
-        zones = division.members(source) if zone is None else frozenset([zone])
+        if zone is None:
+            # Moving the smaller district leaves the larger one free to receive others as well.
+            smaller, larger = sorted((source, best.target), key=division.district_ends.get)
+            moves.append(_Move(division.members(smaller), smaller, larger, best.trips))
+            continue
+        moves.append(_Move(frozenset([zone]), source, None, -own_trips))
         if best:
-            moves.append(_Move(zones, source, best.target, best.trips - own_trips))
-        moves.append(_Move(zones, source, None, -own_trips))
+            moves.append(_Move(frozenset([zone]), source, best.target, best.trips - own_trips))
     return moves
 
 

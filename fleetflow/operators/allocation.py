@@ -10,25 +10,19 @@ The work here grows with hours and routes, never with the number of trips or for
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetflow.operators.balance import ZONE_HOUR, deficits, surpluses
+from fleetflow.operators.balance import ZONE_HOUR
 from fleetflow.operators.routes import zone_links
-
-DONOR_HOUR = ["period", "from_zone"]
-
-
-def donors(balance: DataFrame) -> DataFrame:
-    """``(period, from_zone, surplus)``."""
-    return surpluses(balance).withColumnRenamed("zone", "from_zone")
+from fleetflow.session import spread
 
 
 def donor_candidates(balance: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each deficit, the surplus zones of its hour that have a route into it."""
-    return (
-        deficits(balance)
-        .join(zone_links(routes, origin="from_zone", destination="zone"), "zone")
-        .join(donors(balance), DONOR_HOUR)
-        .select(*ZONE_HOUR, "from_zone", "deficit", "surplus", "avg_distance")
-    )
+    """For each deficit, the surplus zones of its hour that have a route into it.
+
+    Each deficit walks its inbound routes and looks their origins up among the hour's donors. The
+    balance is shuffled once, by period; the far more numerous candidates then stay where they are,
+    also for ranking and allocation.
+    """
+    return _with_inbound_donors(_deficits_and_donors(balance).where(F.size("donors") > 0), routes)
 
 
 def rank_donors(candidates: DataFrame) -> DataFrame:
@@ -58,15 +52,10 @@ def allocate_nearest(balance: DataFrame, routes: DataFrame) -> DataFrame:
 
 def unmet_deficits(balance: DataFrame, routes: DataFrame) -> DataFrame:
     """The deficits that exceed all surplus within reach, which orders alone do not show."""
-    within_reach = (
-        donor_candidates(balance, routes)
-        .groupBy(*ZONE_HOUR)
-        .agg(F.count("*").alias("donors"), F.sum("surplus").alias("reachable"))
-    )
     return (
-        deficits(balance)
-        .join(within_reach, ZONE_HOUR, "left")
-        .fillna(0, ["donors", "reachable"])
+        _with_inbound_donors(_deficits_and_donors(balance), routes, how="left")
+        .groupBy(*ZONE_HOUR, "deficit")
+        .agg(F.count("surplus").alias("donors"), F.zeroifnull(F.sum("surplus")).alias("reachable"))
         .withColumn("unmet", F.col("deficit") - F.col("reachable"))
         .where(F.col("unmet") > 0)
     )
@@ -75,12 +64,39 @@ def unmet_deficits(balance: DataFrame, routes: DataFrame) -> DataFrame:
 def overcommitted_donors(draws: DataFrame) -> DataFrame:
     """The donors whose draws in one hour add up to more than they have."""
     return (
-        draws.groupBy(*DONOR_HOUR, "surplus")
+        draws.groupBy("period", "from_zone", "surplus")
         .agg(F.count("*").alias("recipients"), F.sum("qty").alias("promised"))
         .withColumn("excess", F.col("promised") - F.col("surplus"))
         .where(F.col("excess") > 0)
     )
 
 
+def _deficits_and_donors(balance: DataFrame) -> DataFrame:
+    """Each deficit with two parallel lists, of at most one entry per zone: the donors of its hour
+    and their surpluses."""
+    hour = Window.partitionBy("period")
+    donor = F.when(F.isnotnull("surplus"), F.col("zone"))
+    uneven = balance.where(F.isnotnull("surplus") | F.isnotnull("deficit"))
+    return (
+        spread(uneven, "period")
+        .select(
+            *ZONE_HOUR,
+            "deficit",
+            F.collect_list(donor).over(hour).alias("donors"),
+            F.collect_list("surplus").over(hour).alias("surpluses"),
+        )
+        .where(F.isnotnull("deficit"))
+    )
+
+
+def _with_inbound_donors(deficits: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
+    inbound = zone_links(routes, origin="from_zone", destination="to_zone")
+    place = F.array_position("donors", F.col("from_zone")).cast("int")
+    surplus = F.get("surpluses", place - 1).alias("surplus")
+    return deficits.join(inbound, (F.col("to_zone") == F.col("zone")) & (place > 0), how).select(
+        *ZONE_HOUR, "from_zone", "deficit", surplus, "avg_distance"
+    )
+
+
 def _nearest_first() -> WindowSpec:
     return Window.partitionBy(*ZONE_HOUR).orderBy(F.asc_nulls_first("avg_distance"), "from_zone")

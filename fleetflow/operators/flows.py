@@ -5,18 +5,27 @@ at one time and reach another later. Single trips, hourly counts and forecast ro
 so the same totals and the same planning apply to each.
 """
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from operator import gt, lt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import (
+    TimeWindow,
     add_minutes,
     calendar_fields,
     hour_from_fields,
     hour_start,
+    is_real_hour,
     period_of,
+    shifted,
 )
+from fleetflow.functions.rows import none_null
 from fleetflow.functions.zones import pickup_zone, route_key
 from fleetflow.operators.trips import ZONE_COLUMNS
+from fleetflow.session import broadcast_if_small
 
 FORECAST_HOUR_COLUMNS = ("fcst_year", "fcst_month", "fcst_day", "fcst_hour")
 
@@ -47,9 +56,11 @@ def hourly_flows(trips: DataFrame) -> DataFrame:
     return _with_periods(counts.withColumn("route_key", route_key()))
 
 
-def forecast_hour() -> Column:
-    """The start of a forecast row's pickup hour; null if there is no such hour."""
-    return hour_from_fields(*FORECAST_HOUR_COLUMNS)
+def forecast_departures(forecast: DataFrame) -> DataFrame:
+    """``(route_key, pu_ts, demand)`` of the forecast rows with no null and a real hour."""
+    usable = none_null("route_key", "demand") & is_real_hour(*FORECAST_HOUR_COLUMNS)
+    pickup_hour = hour_from_fields(*FORECAST_HOUR_COLUMNS)
+    return forecast.where(usable).select("route_key", pickup_hour.alias("pu_ts"), "demand")
 
 
 def forecast_flows(forecast: DataFrame, routes: DataFrame) -> DataFrame:
@@ -58,11 +69,30 @@ def forecast_flows(forecast: DataFrame, routes: DataFrame) -> DataFrame:
     The vehicles leave at the start of the hour and arrive after the route's mean minutes. On a
     route without minutes they never arrive, and ``do_ts`` is null.
     """
-    departures = forecast.select("route_key", "demand", forecast_hour().alias("pu_ts")).dropna()
-    flows = departures.join(routes, "route_key")
+    flows = forecast_departures(forecast).join(broadcast_if_small(routes), "route_key")
     return _with_periods(flows.withColumn("do_ts", add_minutes("pu_ts", "avg_minutes")))
 
 
+def forecast_of_days(forecast: DataFrame, window: TimeWindow) -> DataFrame:
+    """The forecast rows dated within the days of ``window``, by a filter that reaches the scan."""
+    year, month, day = map(F.col, FORECAST_HOUR_COLUMNS[:3])
+
+    def on_or(beyond: Callable[[Column, int], Column], bound: datetime) -> Column:
+        by_day = beyond(day, bound.day) | (day == bound.day)
+        by_month = beyond(month, bound.month) | ((month == bound.month) & by_day)
+        return beyond(year, bound.year) | ((year == bound.year) & by_month)
+
+    return forecast.where(on_or(gt, window.start) & on_or(lt, window.end))
+
+
+def forecast_reaching(forecast: DataFrame, routes: DataFrame, window: TimeWindow) -> DataFrame:
+    """The days of the forecast whose flows can depart or arrive within ``window``."""
+    extremes = routes.agg(F.min("avg_minutes"), F.max("avg_minutes")).first()
+    lags = [timedelta(minutes=minutes or 0) for minutes in (0, *extremes)]
+    departures = TimeWindow(shifted(window.start, -max(lags)), shifted(window.end, -min(lags)))
+    return forecast_of_days(forecast, departures)
+
+
 def route_demand(flows: DataFrame) -> DataFrame:
     """Observed pickups per hour and route, with the calendar fields that models learn from."""
     return _hourly_totals(flows, "pu_ts", *ZONE_COLUMNS).select(
@@ -120,7 +150,7 @@ def _hourly_totals(flows: DataFrame, ts: str, *keys: str) -> DataFrame:
 def _with_periods(flows: DataFrame) -> DataFrame:
     return flows.select(
         period_of("pu_ts").alias("pu_period"),
-        period_of("do_ts").alias("do_period"),
+        F.when(F.isnotnull("do_ts"), period_of("do_ts")).alias("do_period"),
         *ZONE_COLUMNS,
         "pu_ts",
         "do_ts",

@@ -1,15 +1,16 @@
 """Profiles of unfamiliar inputs and lists of their faulty rows."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.rows import one_row_each
+from fleetflow.functions.clock import is_real_hour, is_real_period, minutes_between
+from fleetflow.functions.rows import none_null, one_row_each
 from fleetflow.functions.zones import dropoff_zone, is_route_key, pickup_zone
-from fleetflow.operators.flows import FORECAST_HOUR_COLUMNS, forecast_hour
-from fleetflow.operators.trips import cleaning_status
+from fleetflow.operators.flows import FORECAST_HOUR_COLUMNS
+from fleetflow.operators.reports import ORDER_COLUMNS, ORDER_KEY
+from fleetflow.operators.routes import with_route, zone_links
+from fleetflow.operators.trips import cleaning_status, has_plausible_duration
+from fleetflow.session import broadcast_if_small
 
 DELIVERY_COLUMNS = ("pu_year", "pu_month")
 
@@ -48,6 +49,21 @@ def delivery_contents(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(raw: DataFrame) -> DataFrame:
+    """Rows by the number of months from their pickup to their delivery, and their share of all.
+
+    It shows how far back stored counts must be restated. A negative delay is a wrong clock.
+    """
+    years_late = F.col("pu_year").cast("long") - F.year("pickup_ts")
+    months_late = 12 * years_late + F.col("pu_month") - F.month("pickup_ts")
+    counts = (
+        raw.where(F.isnotnull("pickup_ts"))
+        .groupBy(months_late.alias("months_late"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    return counts.withColumn("share", F.col("row_count") / counts.agg(F.sum("row_count")).scalar())
+
+
 def delivery_quality(raw: DataFrame) -> DataFrame:
     """Per delivery and cleaning status: rows, exact repeats and trips that run backwards."""
     copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
@@ -63,8 +79,8 @@ def forecast_problems(forecast: DataFrame, routes: DataFrame) -> DataFrame:
     """The forecast rows that planning would skip or be misled by, each with its first problem."""
     known_routes = routes.select("route_key", F.isnotnull("avg_minutes").alias("has_minutes"))
     problem = (
-        F.when(_any_null(forecast.columns), "null_field")
-        .when(forecast_hour().isNull(), "bad_hour")
+        F.when(~none_null(*forecast.columns), "null_field")
+        .when(~is_real_hour(*FORECAST_HOUR_COLUMNS), "bad_hour")
         .when(~is_route_key(), "bad_key")
         .when(F.isnull("has_minutes"), "unknown_route")
         .when(~F.col("has_minutes"), "no_duration")
@@ -73,7 +89,7 @@ def forecast_problems(forecast: DataFrame, routes: DataFrame) -> DataFrame:
     )
     return (
         _flag_repeats(forecast, ["route_key", *FORECAST_HOUR_COLUMNS])
-        .join(known_routes, "route_key", "left")
+        .join(broadcast_if_small(known_routes), "route_key", "left")
         .select(
             *forecast.columns,
             F.when(is_route_key(), pickup_zone()).alias("pu_zone"),
@@ -84,8 +100,37 @@ def forecast_problems(forecast: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _any_null(names: list[str]) -> Column:
-    return reduce(or_, map(F.isnull, names))
+def order_problems(orders: DataFrame, routes: DataFrame) -> DataFrame:
+    """The orders that no dispatcher could carry out as written, each with its first problem."""
+    links = zone_links(routes, origin="from_zone", destination="zone")
+    problem = (
+        F.when(~none_null(*ORDER_COLUMNS), "null_field")
+        .when(~is_real_period("period"), "bad_hour")
+        .when(F.col("qty") <= 0, "no_vehicles")
+        .when(F.col("zone") == F.col("from_zone"), "same_zone")
+        .when(F.isnull("has_route"), "no_route")
+        .when(F.col("is_repeated"), "repeated")
+    )
+    return (
+        _flag_repeats(orders, ORDER_KEY)
+        .join(links.withColumn("has_route", F.lit(True)), ["zone", "from_zone"], "left")
+        .select(*ORDER_COLUMNS, problem.alias("problem"))
+        .where(F.isnotnull("problem"))
+    )
+
+
+def outlying_trips(trips: DataFrame, routes: DataFrame, factor: float) -> DataFrame:
+    """The clean trips that distort route means, beside what is usual on their route.
+
+    They have an implausible duration, or exceed ``factor`` times the usual distance or minutes.
+    """
+    minutes = minutes_between("pickup_ts", "dropoff_ts")
+    problem = (
+        F.when(~has_plausible_duration(), "broken_clock")
+        .when(F.col("distance") > factor * F.col("avg_distance"), "too_far")
+        .when(minutes > factor * F.col("avg_minutes").cast("double"), "too_slow")
+    )
+    return with_route(trips, routes).withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
 def _flag_repeats(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from fleetflow.dataset import Dataset
 from fleetflow.defaults import PLAN_PERIODS, REPORT_ZONE
 from fleetflow.functions.clock import PeriodRange
 from fleetflow.operators import allocation, balance, flows, quality, reports, routes
-from fleetflow.operators.stock_allocation import depleting_draws
+from fleetflow.operators.stock_allocation import depleting_draws, policy_comparison
 from fleetflow.session import checkpointed
 
 # Rounded means rank donors the same way whatever the order in which distances were summed.
@@ -24,6 +24,22 @@ def preview_clean_trips(spark: SparkSession, data_dir: str, rows: int = 1000) ->
     return Dataset(spark, data_dir).clean_trips().limit(rows)
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their pickup trips are delivered."""
+    return quality.delivery_delays(Dataset(spark, data_dir).read("raw_trips"))
+
+
+def outlier_trips(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """The trips that cleaning keeps although they are far off what is usual on their route."""
+    data = Dataset(spark, data_dir)
+    return quality.outlying_trips(data.trips(), data.routes(), factor)
+
+
+def planning_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A route table for planning, with distances and minutes measured from trips."""
+    return routes.planning_routes(Dataset(spark, data_dir).trips())
+
+
 def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean duration of every route in whole minutes, over all trips."""
     return routes.route_durations(Dataset(spark, data_dir).trips())
@@ -55,7 +71,8 @@ def observed_deployment_schedule(spark: SparkSession, data_dir: str) -> DataFram
     """The dispatch schedule that would have balanced every observed hour, from trips alone."""
     data = Dataset(spark, data_dir)
     observed = balance.zone_balance(flows.trip_flows(data.history()))
-    distances = routes.route_distances(data.trips()).withColumn(
+    # Routes measured from trips number at most a million, whatever Spark's estimate says.
+    distances = F.broadcast(routes.route_distances(data.trips())).withColumn(
         "avg_distance", F.round("avg_distance", RANKING_DECIMALS)
     )
     return reports.schedule(allocation.allocate_nearest(observed, distances), distances)
@@ -72,6 +89,26 @@ def forecast_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).forecast_flows()
 
 
+def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast departures per zone and hour."""
+    return flows.zone_demand(Dataset(spark, data_dir).forecast_flows()).drop("period_ts")
+
+
+def hourly_zone_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast arrivals per zone and hour."""
+    return flows.zone_supply(Dataset(spark, data_dir).forecast_flows()).drop("period_ts")
+
+
+def zone_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone-hours that the forecast leaves with vehicles to spare."""
+    return balance.surpluses(Dataset(spark, data_dir).forecast_balance())
+
+
+def zone_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone-hours that the forecast leaves short of vehicles."""
+    return balance.deficits(Dataset(spark, data_dir).forecast_balance())
+
+
 def zero_filled_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast departures and arrivals, including the one-sided hours that planning ignores."""
     return balance.zero_filled(Dataset(spark, data_dir).forecast_balance())
@@ -101,6 +138,12 @@ def allocate_depleting_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return depleting_draws(candidates).select(*reports.ORDER_COLUMNS)
 
 
+def compare_allocation_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three allocation policies move and cost per day, on routes of known length."""
+    data = Dataset(spark, data_dir)
+    return policy_comparison(allocation.donor_candidates(data.forecast_balance(), data.routes()))
+
+
 def unmet_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast deficits that all zones within reach together cannot fill."""
     data = Dataset(spark, data_dir)
@@ -125,14 +168,19 @@ def zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_status(forecast, allocation.allocate_nearest(forecast, data.routes()))
 
 
+def validate_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders that cannot be carried out as written, each with its reason."""
+    data = Dataset(spark, data_dir)
+    return quality.order_problems(data.orders(), data.routes())
+
+
 def replan_order_changes(
     spark: SparkSession, data_dir: str, periods: PeriodRange = PLAN_PERIODS
 ) -> DataFrame:
     """The stored orders that a new plan for ``periods`` would add, cancel or resize."""
     data = Dataset(spark, data_dir)
-    return reports.order_changes(
-        data.orders().where(periods.contains()), data.forecast_draws().where(periods.contains())
-    )
+    standing = data.orders().where(periods.contains())
+    return reports.order_changes(standing, data.forecast_draws(periods))
 
 
 def zone_balance_series(
@@ -140,8 +188,8 @@ def zone_balance_series(
 ) -> DataFrame:
     """Chart data for one zone over the whole forecast, with deployment planned for ``periods``."""
     data = Dataset(spark, data_dir)
-    needed = periods.contains() | (F.col("zone") == zone)
-    # The three uses filter differently, so each would otherwise scan the forecast for itself.
+    needed = periods.hours().contains("period_ts") | (F.col("zone") == zone)
+    # Its two uses filter differently, so each would otherwise scan the forecast for itself.
     forecast = checkpointed(data.forecast_balance().where(needed))
     draws = allocation.allocate_nearest(forecast.where(periods.contains()), data.routes())
     return reports.for_zone(reports.balance_series(forecast, draws), zone, ["period"])
@@ -152,7 +200,5 @@ def deployment_schedule(
 ) -> DataFrame:
     """Which zones send ``zone`` how many vehicles in each hour, and how far away they are."""
     data = Dataset(spark, data_dir)
-    # Recipient and donors filter differently, so each would otherwise scan the forecast.
-    forecast = checkpointed(data.forecast_balance().where(periods.contains()))
-    draws = allocation.allocate_nearest(forecast, data.routes())
-    return reports.for_zone(reports.schedule(draws, data.routes()), zone, reports.SCHEDULE_ORDER)
+    schedule = reports.schedule(data.forecast_draws(periods), data.routes())
+    return reports.for_zone(schedule, zone, reports.SCHEDULE_ORDER)

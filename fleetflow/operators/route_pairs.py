@@ -1,0 +1,64 @@
+"""Observed imbalance between the individual routes into and out of a zone.
+
+The reports have a row per inbound and outbound route of a zone-hour whose trip counts differ. They
+do not name the routes, so routes with equal counts are interchangeable. Only the distinct counts
+are compared, and rows are repeated at the very end, after the last shuffle.
+
+These rows do not add up to a zone's balance; planning uses :mod:`fleetflow.operators.balance`.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetflow.functions.clock import hour_start, period_of
+from fleetflow.functions.rows import numbered_copies, one_row_each
+from fleetflow.operators.balance import ZONE_HOUR
+from fleetflow.operators.flows import observed_flag
+
+
+def route_loads(flows: DataFrame) -> DataFrame:
+    """Per zone-hour, the histograms ``inbound`` and ``outbound`` of ``(trips, routes)``.
+
+    A histogram has at most one entry per route of the zone, so never more than a thousand.
+    """
+    ends = one_row_each(
+        {"ts": "pu_ts", "zone": "pu_zone", "other": "do_zone", "is_inbound": F.lit(False)},
+        {"ts": "do_ts", "zone": "do_zone", "other": "pu_zone", "is_inbound": F.lit(True)},
+    )
+    entry = F.struct("trips", "routes")
+    return (
+        flows.select("demand", ends)
+        .groupBy(hour_start("ts").alias("period_ts"), "zone", "other", "is_inbound")
+        .agg(F.sum("demand").alias("trips"))
+        .repartition("period_ts", "zone")
+        .groupBy("period_ts", "zone", "is_inbound", "trips")
+        .agg(F.count("*").alias("routes"))
+        .groupBy("period_ts", "zone")
+        .agg(
+            F.collect_list(F.when(F.col("is_inbound"), entry)).alias("inbound"),
+            F.collect_list(F.when(~F.col("is_inbound"), entry)).alias("outbound"),
+        )
+        .select(period_of("period_ts").alias("period"), "zone", "inbound", "outbound")
+    )
+
+
+def pair_surplus(loads: DataFrame) -> DataFrame:
+    """How far each inbound route of a zone-hour exceeds each of its smaller outbound routes."""
+    return _excess(loads, "inbound", "outbound", "surplus")
+
+
+def pair_deficit(loads: DataFrame) -> DataFrame:
+    """How far each outbound route of a zone-hour exceeds each of its smaller inbound routes."""
+    return _excess(loads, "outbound", "inbound", "deficit")
+
+
+def _excess(loads: DataFrame, larger_side: str, smaller_side: str, name: str) -> DataFrame:
+    excess = F.col("larger.trips") - F.col("smaller.trips")
+    pairs = F.col("larger.routes") * F.col("smaller.routes")
+    return (
+        loads.withColumn("larger", F.explode(larger_side))
+        .withColumn("smaller", F.explode(smaller_side))
+        .where(excess > 0)
+        .select(*ZONE_HOUR, excess.alias(name), numbered_copies(pairs))
+        .select(*ZONE_HOUR, name, observed_flag())
+    )

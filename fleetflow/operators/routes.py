@@ -10,6 +10,7 @@ from fleetflow.functions.clock import seconds_between
 from fleetflow.functions.numbers import quotient
 from fleetflow.functions.zones import is_zone, route_key
 from fleetflow.operators.trips import ZONE_COLUMNS, has_plausible_duration, is_usable_distance
+from fleetflow.session import broadcast_if_small
 
 
 def route_distances(trips: DataFrame) -> DataFrame:
@@ -47,11 +48,19 @@ def zone_links(routes: DataFrame, origin: str, destination: str) -> DataFrame:
     least. So a join on the pair never doubles an order.
     """
     all_known = F.count("avg_distance") == F.count("*")
-    return routes.groupBy(F.col("pu_zone").alias(origin), F.col("do_zone").alias(destination)).agg(
-        F.when(all_known, F.min("avg_distance")).alias("avg_distance")
+    return (
+        broadcast_if_small(routes)
+        .groupBy(F.col("pu_zone").alias(origin), F.col("do_zone").alias(destination))
+        .agg(F.when(all_known, F.min("avg_distance")).alias("avg_distance"))
     )
 
 
+def with_route(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add each trip's ``route_key`` and its route's measures, which are null for an unknown one."""
+    measures = broadcast_if_small(routes.drop(*ZONE_COLUMNS))
+    return trips.withColumn("route_key", route_key()).join(measures, "route_key", "left")
+
+
 def compare_with_uploads(trips: DataFrame, uploads: DataFrame) -> DataFrame:
     """Measured and uploaded mean distance of every zone pair that either side knows."""
     observed = trips.select(*ZONE_COLUMNS, F.col("distance").alias("observed"))

@@ -123,6 +123,25 @@ SELECT (cid + 1)::INT AS ordinal, column_name,
     row_count, row_count - filled AS null_count
 FROM filled JOIN pragma_table_info('raw_trips') ON name = column_name"""
 
+DELIVERY_DELAYS_SQL = """
+SELECT date_diff('month', pickup_ts, make_date(pu_year, pu_month, 1)) AS months_late,
+    count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share
+FROM raw_trips WHERE pickup_ts IS NOT NULL GROUP BY 1"""
+
+IS_PLAUSIBLE = "dropoff_ts > pickup_ts AND dropoff_ts <= pickup_ts + INTERVAL 3 HOUR"
+
+OUTLYING_TRIPS_SQL = f"""WITH {TRIP_STEPS}
+SELECT route_key, pickup_ts, dropoff_ts, distance, t.pu_zone, t.do_zone, avg_distance, avg_minutes,
+    CASE WHEN NOT ({IS_PLAUSIBLE}) THEN 'broken_clock'
+         WHEN distance > 5 * avg_distance THEN 'too_far'
+         WHEN dropoff_ts > pickup_ts + to_minutes(5 * avg_minutes) THEN 'too_slow' END AS problem
+FROM trips t LEFT JOIN zone_routes USING (route_key) WHERE problem IS NOT NULL"""
+
+PLANNING_ROUTES_SQL = f"""WITH {TRIP_STEPS}
+SELECT route_key, pu_zone, do_zone, avg(distance) AS avg_distance,
+    floor(avg(seconds) FILTER ({IS_PLAUSIBLE}) / 60)::INT AS avg_minutes
+FROM trips GROUP BY ALL"""
+
 ROUTE_DURATIONS_SQL = f"""WITH {TRIP_STEPS}
 SELECT pu_zone, do_zone, count(*) AS trips, (sum(seconds) // (60 * count(*)))::BIGINT AS avg_minutes
 FROM trips GROUP BY ALL"""
@@ -182,6 +201,16 @@ SELECT pu_period, do_period, pu_zone, do_zone, pu_ts, do_ts, fcst_year AS year,
     fcst_month AS month, fcst_day AS day, fcst_hour AS hour, route_key, demand
 FROM planned"""
 
+ZONE_DEMAND_SQL = f"WITH {FORECAST_STEPS} SELECT * FROM departures"
+
+ZONE_SUPPLY_SQL = f"WITH {FORECAST_STEPS} SELECT * FROM arrivals"
+
+ZONE_SURPLUS_SQL = f"""WITH {FORECAST_STEPS}
+SELECT period, zone, surplus FROM balance WHERE surplus > 0"""
+
+ZONE_DEFICIT_SQL = f"""WITH {FORECAST_STEPS}
+SELECT period, zone, deficit FROM balance WHERE deficit > 0"""
+
 ZERO_FILLED_BALANCE_SQL = f"""WITH {FORECAST_STEPS}
 SELECT period, zone, coalesce(b.demand, 0) AS demand, coalesce(b.supply, 0) AS supply,
     coalesce(b.supply, 0) - coalesce(b.demand, 0) AS net,
@@ -219,6 +248,19 @@ SELECT period, zone, demand, coalesce(b.deficit, 0) AS deficit, coalesce(b.surpl
     from_zone, coalesce(qty, 0) AS qty
 FROM balance b LEFT JOIN draws USING (period, zone) WHERE demand IS NOT NULL"""
 
+ORDER_PROBLEMS_SQL = """
+SELECT fcst_period AS period, zone_id AS zone, from_zone, qty,
+    CASE WHEN list_count([fcst_period, zone_id, from_zone, qty]) < 4 THEN 'null_field'
+         WHEN strftime(try_strptime(fcst_period::TEXT, '%Y%m%d%H'), '%Y%m%d%H')::BIGINT
+            IS DISTINCT FROM fcst_period THEN 'bad_hour'
+         WHEN qty <= 0 THEN 'no_vehicles'
+         WHEN zone_id = from_zone THEN 'same_zone'
+         WHEN route_key IS NULL THEN 'no_route'
+         WHEN count(*) OVER (PARTITION BY fcst_period, zone_id, from_zone) > 1 THEN 'repeated'
+    END AS problem
+FROM stored_orders LEFT JOIN zone_routes ON pu_zone = from_zone AND do_zone = zone_id
+QUALIFY problem IS NOT NULL"""
+
 ORDER_CHANGES_SQL = f"""WITH {FORECAST_STEPS},
 standing AS (
     SELECT fcst_period AS period, zone_id AS zone, from_zone, sum(qty)::BIGINT AS qty

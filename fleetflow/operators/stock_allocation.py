@@ -10,12 +10,12 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.numbers import is_finite
-from fleetflow.operators.allocation import rank_donors
-from fleetflow.session import spread
+from fleetflow.functions.numbers import is_finite, quotient
+from fleetflow.functions.rows import stacked
+from fleetflow.operators.allocation import nearest_draws, rank_donors
 
 # The solvers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,8 +26,7 @@ _NO_PREDECESSOR = -1
 
 def depleting_draws(candidates: DataFrame) -> DataFrame:
     """Serve each hour's deficits in zone order, nearest donor first, from what is still left."""
-    ranked = rank_donors(spread(candidates, "period"))
-    return ranked.groupBy("period").applyInArrow(_deplete_hour, _MOVES)
+    return rank_donors(candidates).groupBy("period").applyInArrow(_deplete_hour, _MOVES)
 
 
 def least_distance_moves(candidates: DataFrame) -> DataFrame:
@@ -35,18 +34,38 @@ def least_distance_moves(candidates: DataFrame) -> DataFrame:
 
     Only routes with a finite distance of zero or more are used.
     """
-    usable = candidates.where((F.col("avg_distance") >= 0) & is_finite("avg_distance"))
-    return spread(usable, "period").groupBy("period").applyInArrow(_optimize_hour, _MOVES)
+    return _measurable(candidates).groupBy("period").applyInArrow(_optimize_hour, _MOVES)
 
 
-def plan_totals(moves: DataFrame) -> DataFrame:
-    """``(period, vehicles, empty_distance)`` of a plan; an unknown distance counts as zero."""
-    return moves.groupBy("period").agg(
+def plan_totals(moves: DataFrame, *keys: Column | str) -> DataFrame:
+    """``vehicles`` and ``empty_distance`` of a plan by ``keys``; a null distance counts as 0."""
+    return moves.groupBy(*keys).agg(
         F.sum("qty").alias("vehicles"),
         F.sum(F.col("qty") * F.zeroifnull("avg_distance")).alias("empty_distance"),
     )
 
 
+def policy_comparison(candidates: DataFrame) -> DataFrame:
+    """Per day (yyyyMMdd) and policy: the vehicles ordered and the empty distance they drive.
+
+    What ``nearest`` orders beyond the other two are vehicles that it promises more than once.
+    """
+    policies = {
+        "nearest": nearest_draws,
+        "depleting": depleting_draws,
+        "least_distance": least_distance_moves,
+    }
+    day = quotient("period", 100).alias("day")
+    return stacked(
+        plan_totals(plan(_measurable(candidates)), day, F.lit(name).alias("policy"))
+        for name, plan in policies.items()
+    )
+
+
+def _measurable(candidates: DataFrame) -> DataFrame:
+    return candidates.where((F.col("avg_distance") >= 0) & is_finite("avg_distance"))
+
+
 def _deplete_hour(candidates: pa.Table) -> pa.Table:
     candidates = candidates.sort_by([("zone", "ascending"), ("donor_rank", "ascending")])
     donor, stock = _amount_per_zone(candidates, "from_zone", "surplus")

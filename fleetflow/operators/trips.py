@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import TimeWindow
 from fleetflow.functions.numbers import ColumnOrName, as_column, is_finite
+from fleetflow.functions.rows import none_null
 from fleetflow.functions.zones import lenient_zone, strict_zone
 
 TRIP_COLUMNS = ("pickup_ts", "dropoff_ts", "distance", "pu_zone", "do_zone")
@@ -22,10 +23,8 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 
     Values are not altered. Repeats, outliers and trips that end before they start all stay.
     """
-    trips = raw.select(*TRIP_COLUMNS).where(is_usable_distance("distance"))
-    for name in ("pickup_ts", "dropoff_ts", *ZONE_COLUMNS):
-        trips = trips.where(F.col(name).isNotNull())
-    return trips
+    usable = none_null(*TRIP_COLUMNS) & is_usable_distance("distance")
+    return raw.where(usable).select(*TRIP_COLUMNS)
 
 
 def cleaning_status() -> Column:

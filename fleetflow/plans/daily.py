@@ -25,16 +25,16 @@ class DailyReports(NamedTuple):
 
 
 def run_daily(
-    warehouse: Warehouse, source: str, day: date, history_start: datetime, attempt: str = "first"
+    warehouse: Warehouse, source: str, day: date, history_start: datetime, run_id: str = "daily"
 ) -> DailyReports:
     """Load the history before ``day``, train on it, then forecast, plan and report on ``day``.
 
     Every step publishes its result together with the run's identity. So the same call finishes a
-    run that stopped and does nothing after one that succeeded. Another ``attempt`` starts over,
+    run that stopped and does nothing after one that succeeded. Another ``run_id`` starts over,
     for instance after a late delivery.
     """
     start = midnight(day)
-    run_id = f"{attempt} run for {day} from {source} since {history_start}"
+    run_id = f"{run_id} for {day} from {source} since {history_start}"
     window = TimeWindow(history_start, start - timedelta.resolution)
     build_history(warehouse, source, window, run_id)
     routes = warehouse.table(layout.ROUTES).read()
@@ -52,7 +52,9 @@ def run_daily(
     return _export_reports(warehouse, routes, day, run_id)
 
 
-def _export_reports(warehouse: Warehouse, routes: DataFrame, day: date, run_id: str) -> DailyReports:
+def _export_reports(
+    warehouse: Warehouse, routes: DataFrame, day: date, run_id: str
+) -> DailyReports:
     versions = warehouse.versioned(f"reports/{day}")
     latest = versions.latest()
     is_done = latest.record.get("run_id") == run_id

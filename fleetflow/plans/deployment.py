@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import PeriodRange
+from fleetflow.functions.rows import stacked
 from fleetflow.operators import balance
 from fleetflow.operators.allocation import allocate_nearest, donor_candidates
 from fleetflow.operators.balance import ZONE_HOUR
 from fleetflow.operators.flows import forecast_flows, zone_demand, zone_supply
 from fleetflow.operators.reports import SCHEDULE_ORDER
 from fleetflow.operators.stock_allocation import least_distance_moves, plan_totals
-from fleetflow.session import checkpointed
+from fleetflow.session import checkpointed, concurrently
 from fleetflow.sources import layout
-from fleetflow.sources.catalog import measure, publish_view, stacked
+from fleetflow.sources.catalog import measure, publish_view
 from fleetflow.sources.exports import read_csv, write_csv
+from fleetflow.sources.tables import TableSpec
 from fleetflow.sources.warehouse import Warehouse
 
 SNAPSHOTS = {
@@ -65,8 +67,11 @@ def refresh_snapshots(warehouse: Warehouse, forecast: DataFrame, routes: DataFra
     The forecast is read once for all three.
     """
     current = checkpointed(balance.zone_balance(forecast_flows(forecast, routes)))
-    for spec, part_of in SNAPSHOTS.items():
-        warehouse.table(spec).overwrite(part_of(current))
+
+    def reload(spec: TableSpec) -> None:
+        warehouse.table(spec).overwrite(SNAPSHOTS[spec](current))
+
+    concurrently(warehouse.spark, reload, SNAPSHOTS)
     return current
 
 
@@ -115,7 +120,7 @@ def plan_least_distance(warehouse: Warehouse, forecast: DataFrame, routes: DataF
     current = balance.zone_balance(forecast_flows(forecast, routes))
     moves = checkpointed(least_distance_moves(donor_candidates(current, routes)))
     warehouse.table(layout.ORDERS).overwrite(moves)
-    return plan_totals(moves)
+    return plan_totals(moves, "period")
 
 
 def export_schedule(schedule: DataFrame, folder: str) -> DataFrame:

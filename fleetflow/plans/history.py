@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import TimeWindow
-from fleetflow.operators.balance import route_pair_deficit, route_pair_surplus
+from fleetflow.functions.rows import stacked
 from fleetflow.operators.flows import hourly_flows, route_demand, route_supply
 from fleetflow.operators.quality import delivery_quality
+from fleetflow.operators.route_pairs import pair_deficit, pair_surplus, route_loads
 from fleetflow.operators.routes import planning_routes, route_distances
 from fleetflow.operators.trips import (
     KEPT,
@@ -24,7 +25,7 @@ from fleetflow.operators.trips import (
 )
 from fleetflow.session import checkpointed
 from fleetflow.sources import layout
-from fleetflow.sources.catalog import measure, publish_view, stacked
+from fleetflow.sources.catalog import measure, publish_view
 from fleetflow.sources.deliveries import read_raw_trips
 from fleetflow.sources.tables import TableSpec
 from fleetflow.sources.warehouse import Warehouse
@@ -91,10 +92,11 @@ def build_history(
     trips = with_zone_ids(clean)
     stored(layout.ROUTES, lambda: planning_routes(trips))
     flows = cache(lambda: checkpointed(hourly_flows(picked_up_within(trips, window))))
-    demand = stored(layout.ROUTE_DEMAND, lambda: route_demand(flows()))
-    supply = stored(layout.ROUTE_SUPPLY, lambda: route_supply(flows()))
-    stored(layout.PAIR_SURPLUS, lambda: route_pair_surplus(supply, demand))
-    stored(layout.PAIR_DEFICIT, lambda: route_pair_deficit(supply, demand))
+    stored(layout.ROUTE_DEMAND, lambda: route_demand(flows()))
+    stored(layout.ROUTE_SUPPLY, lambda: route_supply(flows()))
+    loads = cache(lambda: checkpointed(route_loads(flows())))
+    stored(layout.PAIR_SURPLUS, lambda: pair_surplus(loads()))
+    stored(layout.PAIR_DEFICIT, lambda: pair_deficit(loads()))
     return reused
 
 
@@ -120,10 +122,11 @@ def publish_history_views(
         return publish_view(rows, name)
 
     flows = view("flows", hourly_flows(picked_up_within(with_zone_ids(trips), window)))
-    demand = view("route_demand", route_demand(flows))
-    supply = view("route_supply", route_supply(flows))
-    view("pair_surplus", route_pair_surplus(supply, demand))
-    view("pair_deficit", route_pair_deficit(supply, demand))
+    view("route_demand", route_demand(flows))
+    view("route_supply", route_supply(flows))
+    loads = route_loads(flows)
+    view("pair_surplus", pair_surplus(loads))
+    view("pair_deficit", pair_deficit(loads))
     view("route_distances", route_distances(with_strict_zone_ids(trips)))
     view("zone_lookup", borough_matches)
     counts = stacked(measure(trips.sparkSession, name) for name in names)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import PeriodRange
+from fleetflow.functions.rows import stacked
 from fleetflow.operators.flows import route_demand, trip_flows, zone_demand
 from fleetflow.operators.routes import is_usable_upload, uploaded_distances, with_distances
-from fleetflow.operators.trips import clean_trips, with_zone_ids
+from fleetflow.operators.trips import clean_trips, picked_up_within, with_zone_ids
 from fleetflow.session import checkpointed
 from fleetflow.sources import catalog, layout, schemas
 from fleetflow.sources.deliveries import Delivery, list_deliveries, read_deliveries
@@ -57,7 +58,7 @@ def store_zone_pickups(warehouse: Warehouse, raw: DataFrame) -> None:
 def restate_zone_pickups(warehouse: Warehouse, raw: DataFrame, periods: PeriodRange) -> DataFrame:
     """Recount ``periods`` from ``raw``, keep all other stored periods and return the table."""
     table = warehouse.table(layout.ZONE_PICKUPS)
-    table.replace_periods(periods, zone_demand(_flows(raw)))
+    table.replace_periods(periods, zone_demand(_flows(picked_up_within(raw, periods.hours()))))
     return table.read()
 
 
@@ -93,7 +94,7 @@ def register_demand_folders(
     for table, folder in folders.items():
         catalog.register_folder(spark, warehouse.name_of(table), folder, replace=replace)
     totals = (catalog.measure(spark, warehouse.name_of(table), "demand") for table in folders)
-    return catalog.stacked(totals).toDF("table_name", "row_count", "total_demand")
+    return stacked(totals).toDF("table_name", "row_count", "total_demand")
 
 
 def _flows(raw: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetflow.dataset import Dataset
 from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY, PLAN_PERIODS
 from fleetflow.functions.clock import PeriodRange
-from fleetflow.operators import balance, reports
+from fleetflow.operators import reports
 from fleetflow.operators.flows import route_demand, route_supply, trip_flows
+from fleetflow.operators.route_pairs import pair_deficit, pair_surplus, route_loads
 from fleetflow.plans import deployment, history, maintenance
 from fleetflow.plans.daily import run_daily
 from fleetflow.session import scratch_folder
@@ -55,16 +56,14 @@ def hourly_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_pair_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the oversupply of each inbound route against each outbound route of its zone-hour."""
-    flows = trip_flows(Dataset(spark, data_dir).history())
-    pairs = balance.route_pair_surplus(route_supply(flows), route_demand(flows))
-    return Warehouse.scratch(spark).store(layout.PAIR_SURPLUS, pairs)
+    loads = route_loads(trip_flows(Dataset(spark, data_dir).history()))
+    return Warehouse.scratch(spark).store(layout.PAIR_SURPLUS, pair_surplus(loads))
 
 
 def route_pair_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the undersupply of each inbound route against each outbound route of its zone-hour."""
-    flows = trip_flows(Dataset(spark, data_dir).history())
-    pairs = balance.route_pair_deficit(route_supply(flows), route_demand(flows))
-    return Warehouse.scratch(spark).store(layout.PAIR_DEFICIT, pairs)
+    loads = route_loads(trip_flows(Dataset(spark, data_dir).history()))
+    return Warehouse.scratch(spark).store(layout.PAIR_DEFICIT, pair_deficit(loads))
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

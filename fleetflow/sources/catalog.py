@@ -1,7 +1,6 @@
 """Giving folders and queries names that SQL users can select from."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,9 @@ def register_folder(
         f"CREATE TABLE IF NOT EXISTS {_quoted(name)} {columns} USING parquet "
         f"LOCATION {_text(files.qualified(spark, folder))}"
     )
+    inferred = [] if schema else spark.catalog.listColumns(_quoted(name))
+    if any(column.isPartition for column in inferred):
+        spark.catalog.recoverPartitions(_quoted(name))
 
 
 def register_partitions(
@@ -78,11 +80,6 @@ def measure(spark: SparkSession, name: str, total_of: str | None = None) -> Data
     return counts.select(F.lit(name.rpartition(".")[2]).alias("name"), "*")
 
 
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 

@@ -52,3 +52,5 @@ LIVE_SLIDING_DEMAND = TableSpec(
     period="period",
 )
 LIVE_FORECAST_TOTALS = TableSpec("live_forecast_totals", LIVE_ZONE_TOTALS.schema, period="period")
+
+ALL_TABLES = [value for value in list(globals().values()) if isinstance(value, TableSpec)]

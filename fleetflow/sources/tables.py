@@ -116,7 +116,7 @@ class StoredTable:
     def replace_listed_periods(
         self, listed: DataFrame, rows: DataFrame, marks: Marks | None = None
     ) -> None:
-        """Remove all stored rows of the periods in ``listed`` and add ``rows``, which lie in them."""
+        """Replace all stored rows of the periods in ``listed`` by ``rows``, which lie in them."""
 
         def replaced(old: DataFrame) -> DataFrame:
             return old.join(listed, self.spec.period, "anti").unionByName(self._conformed(rows))

@@ -52,3 +52,8 @@ class Warehouse:
         files.make_folder(self.spark, folder)
         catalog.register_folder(self.spark, self.name_of(table), folder, schema, replace=True)
         return folder
+
+    def read(self, table: str) -> DataFrame:
+        """A registered table by its name, with any files added since this session last read it."""
+        self.spark.catalog.refreshTable(self.name_of(table))
+        return self.spark.table(self.name_of(table))

@@ -53,4 +53,5 @@ def start_updates(
     def handle(batch: DataFrame, number: int) -> None:
         update(batch, {f"stream {job}": str(number)})
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(handle), warehouse, job, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return start(writer, warehouse, job, every)

@@ -44,6 +44,5 @@ def start_scoring(
             answered = nearby.join(scored, LINE_KEY, "semi")
             new = scored.where(belongs).join(answered, LINE_KEY, "anti").select(*stored.columns)
             new.sortWithinPartitions(*LINE_KEY).write.parquet(folders[name], mode="append")
-            warehouse.spark.catalog.refreshTable(warehouse.name_of(name))
 
     return start_updates(lines, score, warehouse, PREDICTIONS, every)

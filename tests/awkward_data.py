@@ -72,7 +72,8 @@ def _raw_trips(rng: random.Random) -> list[tuple]:
     for _ in range(1500):
         offset = rng.choice([0, 900, 3600, 7200, rng.randrange(14_400), rng.uniform(0, 14_400)])
         pickup = at(rng.choice(BUSY_TIMES)) + timedelta(seconds=offset)
-        minutes = rng.choice([0, 15, 60, 180, 180.001, -0.01, -95, 1440, *(rng.uniform(1, 90),) * 9])
+        odd_minutes = [0, 15, 60, 180, 180.001, -0.01, -95, 1440]
+        minutes = rng.choice(odd_minutes + [rng.uniform(1, 90)] * 9)
         distance = rng.choice([0.0, -1.0, NAN, INF, 5000.0, *(rng.randrange(1, 40) / 4,) * 25])
         trips.append(trip(pickup.isoformat(), zone(), zone(), minutes, distance))
     trips += [trip("2019-06-15 23:10", "161", "7")] * 700
@@ -117,7 +118,9 @@ def _uploads(rng: random.Random) -> list[tuple]:
 def _orders(rng: random.Random) -> list[tuple]:
     periods = [2019062923, 2019070100, 2019070108, 2019070124, 2019070125, 2019070305, 2019070800]
     periods += [-5, 7, 2**62]
-    rows = [(rng.choice(periods), *rng.choices(ZONES, k=2), rng.randrange(-1, 6)) for _ in range(200)]
+    rows = [
+        (rng.choice(periods), *rng.choices(ZONES, k=2), rng.randrange(-1, 6)) for _ in range(200)
+    ]
     return _with_nulls(rng, rows + rows[:20])
 
 

@@ -1,10 +1,12 @@
 import uuid
+from itertools import count
 
 import pytest
 
+from fleetflow.sources.versions import VersionedFolder
 from fleetflow.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_tables, write_tables
-from tests.support import data_folder, local_session
+from tests.support import Stopped, data_folder, local_session
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +38,25 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make one publication of a table fail, as if the application were lost at that moment.
+
+    The files are written by then. With ``after``, the new version is published as well.
+    """
+
+    def arrange(table: str, skip: int = 0, after: bool = False) -> None:
+        publish, calls = VersionedFolder.publish, count()
+
+        def stopping(folder, *args, **options):
+            if not folder.location.endswith(f"/{table}") or next(calls) != skip:
+                return publish(folder, *args, **options)
+            if after:
+                publish(folder, *args, **options)
+            raise Stopped(table)
+
+        monkeypatch.setattr(VersionedFolder, "publish", stopping)
+
+    return arrange

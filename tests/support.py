@@ -19,6 +19,10 @@ ZONED_TRIPS = schemas.TRIPS.replace("string", "bigint")
 ORDERS = "period bigint, zone bigint, from_zone bigint, qty bigint"
 
 
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -47,6 +51,11 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_deliveries(raw: DataFrame, folder: Path) -> str:
+    raw.write.parquet(str(folder), mode="append", partitionBy=["pu_year", "pu_month"])
+    return str(folder)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

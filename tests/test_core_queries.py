@@ -1,12 +1,17 @@
 """The core queries agree with their SQL on ordinary, awkward and empty tables."""
 
+from collections import Counter
+
 import pytest
 
 from fleetflow.operators import queries, sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of, run_sql
 
 CASES = {
     queries.describe_trips: sql.TRIP_COLUMN_PROFILE_SQL,
+    queries.delivery_lateness: sql.DELIVERY_DELAYS_SQL,
+    queries.outlier_trips: sql.OUTLYING_TRIPS_SQL,
+    queries.planning_routes: sql.PLANNING_ROUTES_SQL,
     queries.route_durations: sql.ROUTE_DURATIONS_SQL,
     queries.reconcile_uploaded_routes: sql.UPLOAD_COMPARISON_SQL,
     queries.zone_borough_lookup: sql.ZONE_BOROUGHS_SQL,
@@ -15,6 +20,10 @@ CASES = {
     queries.observed_deployment_schedule: sql.OBSERVED_SCHEDULE_SQL,
     queries.validate_forecast: sql.FORECAST_PROBLEMS_SQL,
     queries.forecast_flows: sql.FORECAST_FLOWS_SQL,
+    queries.hourly_zone_demand: sql.ZONE_DEMAND_SQL,
+    queries.hourly_zone_supply: sql.ZONE_SUPPLY_SQL,
+    queries.zone_surplus: sql.ZONE_SURPLUS_SQL,
+    queries.zone_deficit: sql.ZONE_DEFICIT_SQL,
     queries.zero_filled_balance: sql.ZERO_FILLED_BALANCE_SQL,
     queries.deficit_queue: sql.DEFICIT_QUEUE_SQL,
     queries.rank_donors: sql.DONOR_RANKS_SQL,
@@ -23,6 +32,7 @@ CASES = {
     queries.donor_overcommitment: sql.DONOR_OVERCOMMITMENT_SQL,
     queries.rebalancing_distance: sql.REBALANCING_COST_SQL,
     queries.zone_status: sql.ZONE_STATUS_SQL,
+    queries.validate_stored_orders: sql.ORDER_PROBLEMS_SQL,
     queries.replan_order_changes: sql.ORDER_CHANGES_SQL,
     queries.zone_balance_series: sql.ZONE_BALANCE_SERIES_SQL,
     queries.deployment_schedule: sql.ZONE_SCHEDULE_SQL,
@@ -32,3 +42,10 @@ CASES = {
 @pytest.mark.parametrize("query", CASES)
 def test_query_agrees_with_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, CASES[query])
+
+
+def test_the_preview_shows_up_to_a_thousand_of_the_clean_trips(spark, data_dir):
+    clean = run_sql(data_dir, sql.CLEAN_TRIPS_SQL).to_pylist()
+    shown = rows_of(queries.preview_clean_trips(spark, data_dir))
+    assert len(shown) == min(1000, len(clean))
+    assert Counter(shown) <= Counter(tuple(row.values()) for row in clean)
