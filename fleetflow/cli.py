@@ -157,8 +157,7 @@ def _register(spark, args):
 @_command("unused-folders", "warehouse", "database")
 def _unused_folders(spark, args):
     """List the superseded and half-written folders of all tables."""
-    tables = map(_warehouse(spark, args).table, layout.ALL_TABLES)
-    return "\n".join(folder for table in tables for folder in table.unused_folders())
+    return "\n".join(_warehouse(spark, args).unused_folders())
 
 
 @_command("stream-trips", "warehouse", "database", "inbox", "keep", "every")

@@ -29,6 +29,10 @@ def is_zone(zone: ColumnOrName) -> Column:
     return as_column(zone).between(0, ZONE_LIMIT - 1)
 
 
+def are_known_zones(origin: str, destination: str) -> Column:
+    return (F.col(origin) != UNKNOWN_ZONE) & (F.col(destination) != UNKNOWN_ZONE)
+
+
 def route_key(pu_zone: ColumnOrName = "pu_zone", do_zone: ColumnOrName = "do_zone") -> Column:
     return ROUTE_KEY_BASE + ZONE_LIMIT * as_column(pu_zone) + as_column(do_zone)
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import iso_weekday
+from fleetflow.functions.numbers import quotient
 from fleetflow.models.demand import DemandModel
 
 LINE_KEY = ["request_id", "row_no"]
@@ -25,6 +26,7 @@ LINE_FIELDS = (
     "demand",
     "observed",
 )
+_BLOCK_LINES = 1_024
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _TIME = r"\A(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])T([01]\d|2[0-3]):[0-5]\d\z"
 
@@ -51,26 +53,30 @@ def score_lines(lines: DataFrame, model: DemandModel) -> DataFrame:
 def answer_requests(scored: DataFrame) -> DataFrame:
     """One answer per request: its predictions in line order, or else its first error.
 
-    Retries are collapsed before the shuffle, and only a number per line is gathered. An answer is
-    one row, so a request of many millions of lines is better served by :func:`score_lines`.
+    Lines are deduplicated and ordered in blocks, which spreads a very long request over many
+    tasks. Only the blocks' finished lists of numbers meet in the answer's row.
     """
-    is_bad = F.isnotnull("error")
-    first_bad = F.min(F.when(is_bad, F.struct("row_no", "error")))
-    in_order = F.sort_array(F.collect_list(F.when(~is_bad, F.struct("row_no", "prediction"))))
-    message = F.format_string("line %d is invalid: %s", "first_bad.row_no", "first_bad.error")
-    return (
-        scored.select(*LINE_KEY, "prediction", "error")
-        .distinct()
-        .groupBy("request_id")
-        .agg(F.count("*").alias("line_count"), first_bad.alias("first_bad"), in_order.alias("good"))
-        .select(
-            "request_id",
-            "line_count",
-            F.when(F.isnull("first_bad"), F.col("good.prediction")).alias("predictions"),
-            F.col("first_bad.row_no").alias("first_bad_row"),
-            F.when(F.isnotnull("first_bad"), message).alias("error"),
-        )
+    distinct_lines = F.sort_array(F.collect_set(F.struct("row_no", "prediction", "error")))
+    first_bad = F.get(F.filter("lines", lambda line: line["error"].isNotNull()), 0)
+    blocks = (
+        scored.groupBy("request_id", quotient("row_no", _BLOCK_LINES).alias("block"))
+        .agg(distinct_lines.alias("lines"))
+        .withColumn("bad", first_bad)
+        .withColumn("predictions", F.when(F.isnull("bad"), F.col("lines.prediction")))
     )
+    # One null block makes the flattened list null.
+    in_order = F.sort_array(F.collect_list(F.struct("block", "predictions")))["predictions"]
+    bad = F.min("bad")
+    return blocks.groupBy("request_id").agg(
+        F.sum(F.size("lines")).alias("line_count"),
+        F.flatten(in_order).alias("predictions"),
+        bad["row_no"].alias("first_bad_row"),
+        _complaint(bad["row_no"], bad["error"]).alias("error"),
+    )
+
+
+def _complaint(row_no: Column, error: Column) -> Column:
+    return F.when(error.isNotNull(), F.format_string("line %d is invalid: %s", row_no, error))
 
 
 def _parsed(name: str, entry: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.rows import one_row_each
-from fleetflow.functions.zones import UNKNOWN_ZONE
+from fleetflow.functions.zones import are_known_zones
 from fleetflow.session import checkpointed
 
 
@@ -17,8 +17,7 @@ def observed_links(trips: DataFrame) -> DataFrame:
     links = trips.groupBy(
         F.col("pu_zone").alias("from_zone"), F.col("do_zone").alias("to_zone")
     ).agg(F.count("*").alias("trips"), F.avg("distance").alias("distance"))
-    known = (F.col("from_zone") != UNKNOWN_ZONE) & (F.col("to_zone") != UNKNOWN_ZONE)
-    return checkpointed(links).where(known)
+    return checkpointed(links).where(are_known_zones("from_zone", "to_zone"))
 
 
 def trip_ends(links: DataFrame) -> DataFrame:

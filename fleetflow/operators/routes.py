@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import seconds_between
 from fleetflow.functions.numbers import quotient
-from fleetflow.functions.zones import is_zone, route_key
+from fleetflow.functions.zones import is_zone, route_key, strict_zone
 from fleetflow.operators.trips import ZONE_COLUMNS, has_plausible_duration, is_usable_distance
 from fleetflow.session import broadcast_if_small
 
@@ -19,6 +19,41 @@ def route_distances(trips: DataFrame) -> DataFrame:
     return means.select(route_key().alias("route_key"), "*")
 
 
+def checked_routes(clean: DataFrame) -> DataFrame:
+    """Trips and mean distance per route under strict zone ids, from trips whose zones are text.
+
+    An unusable id is null, and its text is kept in ``pu_refused`` or ``do_refused``. One scan thus
+    serves both :func:`accepted_routes` and :func:`refused_zone_texts`.
+    """
+    ids = clean.select(
+        "distance",
+        F.col("pu_zone").alias("pu_text"),
+        F.col("do_zone").alias("do_text"),
+        *(strict_zone(name).alias(name) for name in ZONE_COLUMNS),
+    )
+    return ids.groupBy(
+        *ZONE_COLUMNS,
+        F.when(F.isnull("pu_zone"), F.col("pu_text")).alias("pu_refused"),
+        F.when(F.isnull("do_zone"), F.col("do_text")).alias("do_refused"),
+    ).agg(F.count("*").alias("trips"), F.avg("distance").alias("avg_distance"))
+
+
+def accepted_routes(checked: DataFrame) -> DataFrame:
+    """Like :func:`route_distances`, over the trips with two usable zone ids."""
+    routes = checked.select(route_key().alias("route_key"), *ZONE_COLUMNS, "avg_distance")
+    return routes.where(F.isnotnull("route_key"))
+
+
+def refused_zone_texts(checked: DataFrame) -> DataFrame:
+    """``(zone_text, trips)``: each unusable zone text and the number of trips that carry it."""
+    texts = F.array_distinct(F.array_compact(F.array("pu_refused", "do_refused")))
+    return (
+        checked.select(F.explode(texts).alias("zone_text"), "trips")
+        .groupBy("zone_text")
+        .agg(F.sum("trips").alias("trips"))
+    )
+
+
 def route_durations(trips: DataFrame) -> DataFrame:
     """``(pu_zone, do_zone, trips, avg_minutes)``: the mean of all durations, in whole minutes."""
     return trips.groupBy(*ZONE_COLUMNS).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetflow.functions.clock import TimeWindow
 from fleetflow.functions.numbers import ColumnOrName, as_column, is_finite
 from fleetflow.functions.rows import none_null
-from fleetflow.functions.zones import lenient_zone, strict_zone
+from fleetflow.functions.zones import lenient_zone
 
 TRIP_COLUMNS = ("pickup_ts", "dropoff_ts", "distance", "pu_zone", "do_zone")
 ZONE_COLUMNS = ("pu_zone", "do_zone")
@@ -44,23 +44,6 @@ def with_zone_ids(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: lenient_zone(name) for name in ZONE_COLUMNS})
 
 
-def with_strict_zone_ids(trips: DataFrame) -> DataFrame:
-    """Replace the zone texts by numbers, dropping trips with an unusable text at either end."""
-    parsed = trips.withColumns({name: strict_zone(name) for name in ZONE_COLUMNS})
-    return parsed.dropna(subset=list(ZONE_COLUMNS))
-
-
-def refused_zone_texts(trips: DataFrame) -> DataFrame:
-    """``(zone_text, trips)``: each unusable zone text and the number of trips that carry it."""
-    refused = F.array(*(F.when(strict_zone(name).isNull(), F.col(name)) for name in ZONE_COLUMNS))
-    return (
-        trips.select(F.explode(F.array_distinct(refused)).alias("zone_text"))
-        .dropna()
-        .groupBy("zone_text")
-        .agg(F.count("*").alias("trips"))
-    )
-
-
 def picked_up_within(trips: DataFrame, window: TimeWindow) -> DataFrame:
     return trips.where(window.contains("pickup_ts"))
 

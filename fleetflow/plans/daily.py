@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from fleetflow.functions.clock import HOURS_PER_DAY, PeriodRange, TimeWindow, midnight
+from fleetflow.functions.zones import are_known_zones
 from fleetflow.models.demand import SeasonalModel
 from fleetflow.models.forecasting import apportioned_forecast, predict_routes
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
@@ -37,7 +38,8 @@ def run_daily(
     run_id = f"{run_id} for {day} from {source} since {history_start}"
     window = TimeWindow(history_start, start - timedelta.resolution)
     build_history(warehouse, source, window, run_id)
-    routes = warehouse.table(layout.ROUTES).read()
+    # No vehicle can be sent to or from the zone that stands for unreadable ids.
+    routes = warehouse.table(layout.ROUTES).read().where(are_known_zones("pu_zone", "do_zone"))
 
     models = ModelStore(warehouse, ROUTE_DEMAND_MODEL)
     forecast, marks = warehouse.table(layout.FORECAST), {"forecast": run_id}

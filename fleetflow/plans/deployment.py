@@ -20,7 +20,7 @@ from fleetflow.session import checkpointed, concurrently
 from fleetflow.sources import layout
 from fleetflow.sources.catalog import measure, publish_view
 from fleetflow.sources.exports import read_csv, write_csv
-from fleetflow.sources.tables import TableSpec
+from fleetflow.sources.tables import StoredTable, TableSpec
 from fleetflow.sources.warehouse import Warehouse
 
 SNAPSHOTS = {
@@ -39,8 +39,7 @@ def setup_planning(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame)
     Returns ``(object_name, kind, row_count)`` for all nine.
     """
     tables = [warehouse.table(spec) for spec in (*SNAPSHOTS, layout.ORDERS)]
-    for table in tables:
-        table.clear()
+    concurrently(warehouse.spark, StoredTable.clear, tables)
     kinds = dict.fromkeys((table.name for table in tables), "table")
 
     def view(name: str, rows: DataFrame) -> DataFrame:

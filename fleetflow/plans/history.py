@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import TimeWindow
 from fleetflow.functions.rows import stacked
+from fleetflow.operators import routes
 from fleetflow.operators.flows import hourly_flows, route_demand, route_supply
 from fleetflow.operators.quality import delivery_quality
 from fleetflow.operators.route_pairs import pair_deficit, pair_surplus, route_loads
-from fleetflow.operators.routes import planning_routes, route_distances
 from fleetflow.operators.trips import (
     KEPT,
     clean_trips,
     cleaning_status,
     picked_up_within,
-    refused_zone_texts,
-    with_strict_zone_ids,
     with_zone_ids,
 )
 from fleetflow.session import checkpointed
@@ -51,14 +49,15 @@ def ingest_trips(warehouse: Warehouse, source: str) -> DataFrame:
 
 def store_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Store the mean distance of every route of the clean ``trips``."""
-    distances = route_distances(with_zone_ids(trips))
+    distances = routes.route_distances(with_zone_ids(trips))
     return _store_and_count(warehouse, layout.ROUTE_DISTANCES, distances)
 
 
 def strict_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Mean distances over trips with two usable zone ids; the refused texts go to a table."""
-    _store_and_count(warehouse, layout.REFUSED_ZONES, refused_zone_texts(trips))
-    return route_distances(with_strict_zone_ids(trips))
+    checked = checkpointed(routes.checked_routes(trips))
+    _store_and_count(warehouse, layout.REFUSED_ZONES, routes.refused_zone_texts(checked))
+    return routes.accepted_routes(checked)
 
 
 def quarantine_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def build_history(
 
     clean = stored(layout.TRIPS, lambda: clean_trips(read_raw_trips(warehouse.spark, source)))
     trips = with_zone_ids(clean)
-    stored(layout.ROUTES, lambda: planning_routes(trips))
+    stored(layout.ROUTES, lambda: routes.planning_routes(trips))
     flows = cache(lambda: checkpointed(hourly_flows(picked_up_within(trips, window))))
     stored(layout.ROUTE_DEMAND, lambda: route_demand(flows()))
     stored(layout.ROUTE_SUPPLY, lambda: route_supply(flows()))
@@ -127,7 +126,7 @@ def publish_history_views(
     loads = route_loads(flows)
     view("pair_surplus", pair_surplus(loads))
     view("pair_deficit", pair_deficit(loads))
-    view("route_distances", route_distances(with_strict_zone_ids(trips)))
+    view("route_distances", routes.accepted_routes(routes.checked_routes(trips)))
     view("zone_lookup", borough_matches)
     counts = stacked(measure(trips.sparkSession, name) for name in names)
     return counts.select(F.col("name").alias("view_name"), "row_count")

@@ -29,7 +29,8 @@ def list_deliveries(spark: SparkSession, source: str) -> list[Delivery]:
 
 def read_deliveries(spark: SparkSession, source: str, deliveries: Sequence[Delivery]) -> DataFrame:
     """The rows of some deliveries. Other folders are not even listed."""
-    return _read_folders(spark, source, [_FOLDER.format(*delivery) for delivery in deliveries])
+    folders = [f"{source}/{_FOLDER.format(*delivery)}" for delivery in deliveries]
+    return _read_folders(spark, source, folders)
 
 
 def read_raw_trips(spark: SparkSession, source: str) -> DataFrame:
@@ -37,11 +38,11 @@ def read_raw_trips(spark: SparkSession, source: str) -> DataFrame:
 
     A source without such folders is read as a flat table that holds the keys itself.
     """
-    if files.last_matching(spark, f"{source}/{_ANY_FOLDER}") is None:
+    folders = files.matching(spark, f"{source}/{_ANY_FOLDER}")
+    if not folders:
         return spark.read.schema(RAW_TRIPS).parquet(source)
-    return _read_folders(spark, source, [_ANY_FOLDER])
+    return _read_folders(spark, source, folders)
 
 
 def _read_folders(spark: SparkSession, source: str, folders: list[str]) -> DataFrame:
-    reader = spark.read.schema(RAW_TRIPS).option("basePath", source)
-    return reader.parquet(*(f"{source}/{folder}" for folder in folders))
+    return spark.read.schema(RAW_TRIPS).option("basePath", source).parquet(*folders)

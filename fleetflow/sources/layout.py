@@ -3,54 +3,60 @@
 from fleetflow.sources import schemas
 from fleetflow.sources.tables import TableSpec
 
+ALL_TABLES: list[TableSpec] = []
+
+
+def _table(name: str, schema: str, period: str | None = None) -> TableSpec:
+    ALL_TABLES.append(TableSpec(name, schema, period))
+    return ALL_TABLES[-1]
+
+
 _ZONE_HOUR = "period bigint, zone bigint"
 _ROUTE_HOUR = f"{_ZONE_HOUR}, route_key bigint, period_ts timestamp_ntz"
 _CALENDAR = "year int, month int, day int, hour int"
 
 # Observed history
-TRIPS = TableSpec("trips", schemas.TRIPS)
-QUARANTINE = TableSpec("quarantined_trips", f"{schemas.RAW_TRIPS}, status string")
-ROUTES = TableSpec("routes", schemas.ZONE_ROUTES)
-ROUTE_DISTANCES = TableSpec("route_distances", schemas.ROUTE_DISTANCES)
-REFUSED_ZONES = TableSpec("refused_zones", "zone_text string, trips bigint")
-ROUTE_DEMAND = TableSpec("route_demand", f"{_ROUTE_HOUR}, {_CALENDAR}, demand bigint, observed int")
-ROUTE_SUPPLY = TableSpec("route_supply", f"{_ROUTE_HOUR}, supply bigint, observed int")
-PAIR_SURPLUS = TableSpec("pair_surplus", f"{_ZONE_HOUR}, surplus bigint, observed int")
-PAIR_DEFICIT = TableSpec("pair_deficit", f"{_ZONE_HOUR}, deficit bigint, observed int")
+TRIPS = _table("trips", schemas.TRIPS)
+QUARANTINE = _table("quarantined_trips", f"{schemas.RAW_TRIPS}, status string")
+ROUTES = _table("routes", schemas.ZONE_ROUTES)
+ROUTE_DISTANCES = _table("route_distances", schemas.ROUTE_DISTANCES)
+REFUSED_ZONES = _table("refused_zones", "zone_text string, trips bigint")
+ROUTE_DEMAND = _table("route_demand", f"{_ROUTE_HOUR}, {_CALENDAR}, demand bigint, observed int")
+ROUTE_SUPPLY = _table("route_supply", f"{_ROUTE_HOUR}, supply bigint, observed int")
+PAIR_SURPLUS = _table("pair_surplus", f"{_ZONE_HOUR}, surplus bigint, observed int")
+PAIR_DEFICIT = _table("pair_deficit", f"{_ZONE_HOUR}, deficit bigint, observed int")
 
 # History that is updated in parts as deliveries and late trips arrive
-ROUTE_PICKUPS = TableSpec(
+ROUTE_PICKUPS = _table(
     "route_pickups", "period bigint, route_key bigint, demand bigint", period="period"
 )
-ZONE_PICKUPS = TableSpec("zone_pickups", f"{_ZONE_HOUR}, demand bigint", period="period")
+ZONE_PICKUPS = _table("zone_pickups", f"{_ZONE_HOUR}, demand bigint", period="period")
 
 # Planning
-FORECAST = TableSpec("route_forecast", schemas.ROUTE_FORECAST)
-ZONE_DEMAND = TableSpec("zone_demand", f"{_ZONE_HOUR}, demand bigint")
-SURPLUS = TableSpec("surplus", f"{_ZONE_HOUR}, surplus bigint")
-DEFICIT = TableSpec("deficit", f"{_ZONE_HOUR}, deficit bigint")
-ORDERS = TableSpec("deploy_orders", f"{_ZONE_HOUR}, from_zone bigint, qty bigint", period="period")
+FORECAST = _table("route_forecast", schemas.ROUTE_FORECAST)
+ZONE_DEMAND = _table("zone_demand", f"{_ZONE_HOUR}, demand bigint")
+SURPLUS = _table("surplus", f"{_ZONE_HOUR}, surplus bigint")
+DEFICIT = _table("deficit", f"{_ZONE_HOUR}, deficit bigint")
+ORDERS = _table("deploy_orders", f"{_ZONE_HOUR}, from_zone bigint, qty bigint", period="period")
 
 # Kept current by streams
-LIVE_FLOWS = TableSpec(
+LIVE_FLOWS = _table(
     "live_flows",
     "pu_period bigint, do_period bigint, route_key bigint, demand bigint",
     period="pu_period",
 )
-LIVE_ZONE_TOTALS = TableSpec(
+LIVE_ZONE_TOTALS = _table(
     "live_zone_totals", f"{_ZONE_HOUR}, demand bigint, supply bigint", period="period"
 )
-LIVE_IMBALANCE = TableSpec(
+LIVE_IMBALANCE = _table(
     "live_imbalance", f"{LIVE_ZONE_TOTALS.schema}, surplus bigint, deficit bigint", period="period"
 )
-LIVE_ROUTES = TableSpec(
+LIVE_ROUTES = _table(
     "live_routes", "route_key bigint, trips bigint, avg_distance double, last_pickup timestamp_ntz"
 )
-LIVE_SLIDING_DEMAND = TableSpec(
+LIVE_SLIDING_DEMAND = _table(
     "live_sliding_demand",
     f"{_ZONE_HOUR}, window_start timestamp_ntz, demand bigint",
     period="period",
 )
-LIVE_FORECAST_TOTALS = TableSpec("live_forecast_totals", LIVE_ZONE_TOTALS.schema, period="period")
-
-ALL_TABLES = [value for value in list(globals().values()) if isinstance(value, TableSpec)]
+LIVE_FORECAST_TOTALS = _table("live_forecast_totals", LIVE_ZONE_TOTALS.schema, period="period")

@@ -178,6 +178,8 @@ class StoredTable:
             )
 
     def _scan(self, folders: dict[int, str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self._schema).limit(0)
         paths = map(self.versions.path, folders.values())
         return self.spark.read.schema(self._schema).parquet(*paths)
 

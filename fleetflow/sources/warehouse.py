@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetflow.session import scratch_folder
-from fleetflow.sources import catalog, files
+from fleetflow.sources import catalog, files, layout
 from fleetflow.sources.tables import StoredTable, TableSpec
 from fleetflow.sources.versions import VersionedFolder
 
@@ -40,6 +40,16 @@ class Warehouse:
     def versioned(self, folder: str) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path_of(folder))
 
+    def register_tables(self) -> None:
+        """Name all stored tables again, for a session whose catalog does not outlive it."""
+        for table in map(self.table, layout.ALL_TABLES):
+            if table.exists():
+                table.register()
+
+    def unused_folders(self) -> list[str]:
+        """The superseded and half-written folders of all tables."""
+        return [path for spec in layout.ALL_TABLES for path in self.table(spec).unused_folders()]
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and read it back through its name."""
         table = self.table(spec)

@@ -11,7 +11,7 @@ from fleetflow.functions.zones import route_key
 from fleetflow.operators.balance import with_imbalance
 from fleetflow.operators.flows import hourly_flows, trip_flows
 from fleetflow.operators.trips import clean_trips, with_zone_ids
-from fleetflow.session import checkpointed
+from fleetflow.session import checkpointed, shuffle_partitions
 from fleetflow.sources import layout, schemas
 from fleetflow.sources.tables import Marks, TableSpec
 from fleetflow.sources.warehouse import Warehouse
@@ -19,6 +19,8 @@ from fleetflow.streaming.batches import start, start_updates
 from fleetflow.streaming.totals import start_following_totals
 
 LIVE_TRIPS = "live_trips"
+# Every state partition commits files in every batch, and a million routes need only a few.
+_ROUTE_STATE_PARTITIONS = 8
 
 
 def start_trip_ingest(
@@ -86,7 +88,8 @@ def start_route_statistics(
         changed = checkpointed(batch)
         table.overwrite(table.read().join(changed, "route_key", "anti").unionByName(changed), marks)
 
-    return start_updates(statistics, upsert, warehouse, table.spec.name, every)
+    with shuffle_partitions(raw.sparkSession, _ROUTE_STATE_PARTITIONS):
+        return start_updates(statistics, upsert, warehouse, table.spec.name, every)
 
 
 def sliding_demand(trips: DataFrame) -> DataFrame:

@@ -199,6 +199,7 @@ def test_the_daily_run_resumes_and_reports_its_orders(spark, warehouse, city_dir
     schedule = read_csv(spark, exported.schedule, deployment.SCHEDULE_SCHEMA)
     planned = rows_of(orders.read().where(on_the_day))
     assert set() < set(rows_of(schedule, *orders.read().columns)) <= set(planned)
+    assert all(zone and from_zone for _, zone, from_zone, _ in planned)
     series = spark.read.csv(exported.balance_series, header=True)
     assert series.agg(F.sum("deployed")).first()[0] == sum(qty for *_, qty in planned)
     forecast_trips = warehouse.table(layout.FORECAST).read().agg(F.sum("demand")).first()[0]

@@ -12,6 +12,7 @@ from fleetflow.models.base import hour_grid
 from fleetflow.models.demand import AdditiveModel, SeasonalModel
 from fleetflow.models.profiles import cluster_profiles, daily_profiles
 from fleetflow.models.registry import ModelStore
+from fleetflow.models.scoring import answer_requests
 from fleetflow.models.selection import CANDIDATES, select_model
 from fleetflow.operators.sql import TRIP_STEPS
 from fleetflow.sources.schemas import MODEL_WEIGHTS, RAW_TRIPS
@@ -43,6 +44,17 @@ def test_scoring_agrees_with_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, CASES[query])
 
 
+def test_a_long_request_is_answered_in_line_order_unless_any_line_is_bad(spark):
+    numbers = range(-1500, 3000)
+    lines = [(request, n, n / 2, None) for request in (1, 2) for n in reversed(numbers)]
+    lines += [(2, 9000, None, "length"), (2, 5000, None, "entry_4")]
+    scored = frame(spark, "request_id long, row_no int, prediction double, error string", lines * 2)
+    assert rows_of(answer_requests(scored)) == [
+        (1, 4500, [n / 2 for n in numbers], None, None),
+        (2, 4502, None, 5000, "line 5000 is invalid: entry_4"),
+    ]
+
+
 def commuter_history(days=42):
     """One route with 100 trips at 08:00 of every day before ``MONDAY``, and none at other hours."""
     mornings = (MONDAY - timedelta(days=back + 1, hours=-8) for back in range(days))

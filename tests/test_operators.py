@@ -27,7 +27,7 @@ def test_the_history_window_ends_exactly_at_midnight(spark):
 
 def test_a_refused_zone_text_counts_once_per_trip(spark):
     rows = [trip(NOON, *zones) for zones in (("N/A", "N/A"), ("1", "N/A"), ("", "2"), ("1", "2"))]
-    refused = trips.refused_zone_texts(frame(spark, schemas.TRIPS, rows))
+    refused = routes.refused_zone_texts(routes.checked_routes(frame(spark, schemas.TRIPS, rows)))
     assert rows_of(refused) == [("", 1), ("N/A", 2)]
 
 

@@ -139,3 +139,11 @@ def test_a_managed_table_is_not_dropped(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="not an external table"):
         catalog.register_folder(spark, name, str(tmp_path), "id bigint", replace=True)
     assert spark.table(name).count() == 3
+
+
+def test_a_new_catalog_gets_all_names_back_from_the_folders(spark, warehouse, orders):
+    reopened = Warehouse(spark, warehouse.location, f"{warehouse.database}_again")
+    reopened.register_tables()
+    names = [table.name for table in spark.catalog.listTables(reopened.database) if table.namespace]
+    assert names == [layout.ORDERS.name]
+    assert content(reopened.table(layout.ORDERS)) == content(orders)
