@@ -22,7 +22,7 @@ entries AS (
         try_strptime(inputs[4], '%Y-%m-%dT%H:%M') AS ts
     FROM score_inputs
 ),
-judged AS (
+checked AS (
     SELECT *,
         CASE WHEN len(inputs) IS DISTINCT FROM 10 THEN 'length' ELSE 'entry_' || list_position(
         [coalesce(CASE WHEN n = 4 THEN strftime(ts, '%Y-%m-%dT%H:%M') = inputs[4] AND year(ts) > 0
@@ -32,11 +32,11 @@ judged AS (
 ),
 scored AS (
     SELECT request_id, row_no, CASE WHEN error IS NULL THEN {_PREDICTION} END AS prediction, error
-    FROM judged
+    FROM checked
 )"""
 
 INVALID_LINES_SQL = f"""WITH {SCORING_STEPS}
-SELECT request_id, row_no, inputs, error FROM judged WHERE error IS NOT NULL"""
+SELECT request_id, row_no, inputs, error FROM checked WHERE error IS NOT NULL"""
 
 SCORED_LINES_SQL = f"WITH {SCORING_STEPS} SELECT * FROM scored"
 

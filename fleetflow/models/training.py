@@ -1,4 +1,4 @@
-"""Training jobs: fit before a cutoff, save, reload, and judge the model on what came after."""
+"""Training jobs: fit before a cutoff, save, reload, and test the model on what came after."""
 
 import logging
 from collections.abc import Sequence

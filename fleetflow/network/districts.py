@@ -114,8 +114,11 @@ def _proposals(ties: DataFrame, division: _Division) -> list[_Move]:
 
 
 def _best_partners(ties: DataFrame, division: _Division) -> DataFrame:
-    """For each zone, and each district as a whole (null ``zone``): its trips with the rest of its
-    own district, and the other district that draws it most beyond what its size would suggest."""
+    """One row per zone, and one per district as a whole with a null ``zone``.
+
+    ``own_trips`` are its trips with the rest of its own district. ``best`` is the other district
+    with which it trades the most trips beyond what their sizes would suggest.
+    """
     labels = F.broadcast(division.to_frame(ties.sparkSession))
     whole_district = F.lit(None).cast("long")
     is_own = F.col("source") == F.col("target")

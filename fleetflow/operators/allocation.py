@@ -72,8 +72,10 @@ def overcommitted_donors(draws: DataFrame) -> DataFrame:
 
 
 def _deficits_and_donors(balance: DataFrame) -> DataFrame:
-    """Each deficit with two parallel lists, of at most one entry per zone: the donors of its hour
-    and their surpluses."""
+    """Each deficit with the ``donors`` of its hour and, in the same order, their ``surpluses``.
+
+    The lists have at most one entry per zone, however busy the hour is.
+    """
     hour = Window.partitionBy("period")
     donor = F.when(F.isnotnull("surplus"), F.col("zone"))
     uneven = balance.where(F.isnotnull("surplus") | F.isnotnull("deficit"))

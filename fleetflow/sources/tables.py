@@ -65,8 +65,10 @@ class StoredTable:
         return _marks(self.versions.latest())
 
     def is_done(self, marks: Marks) -> bool:
-        """Whether a change with these marks was published. If so, the catalog is brought in line,
-        since the job that made the change may have stopped before it got there."""
+        """Whether a change with these marks was published.
+
+        If so, the catalog is brought in line, since the job may have stopped just before that.
+        """
         done = marks.items() <= self.marks().items()
         if done:
             self.register()

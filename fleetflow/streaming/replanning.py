@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetflow.operators.allocation import allocate_nearest
 from fleetflow.operators.balance import with_imbalance
 from fleetflow.operators.flows import forecast_flows
+from fleetflow.session import checkpointed
 from fleetflow.sources import layout
 from fleetflow.sources.warehouse import Warehouse
 from fleetflow.streaming.totals import start_following_totals
@@ -18,11 +19,12 @@ def start_replanning(
 
     An hour is planned from its stored zone totals, so earlier forecast files are never reread.
     """
+
+    def plan(totals: DataFrame) -> DataFrame:
+        # Without the cut, allocation would inherit the few partitions that suffice for the totals.
+        return allocate_nearest(with_imbalance(checkpointed(totals)), routes)
+
+    flows = forecast_flows(forecast, routes)
     return start_following_totals(
-        forecast_flows(forecast, routes),
-        layout.LIVE_FORECAST_TOTALS,
-        lambda totals: allocate_nearest(with_imbalance(totals), routes),
-        layout.ORDERS,
-        warehouse,
-        every,
+        flows, layout.LIVE_FORECAST_TOTALS, plan, layout.ORDERS, warehouse, every
     )

@@ -1,5 +1,6 @@
 """The command line, and the session settings that jobs rely on."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from fleetflow.dataset import Dataset
 from fleetflow.operators.sql import NEAREST_DRAWS_SQL, ON_PLAN_DAY, ROUTE_DURATIONS_SQL
 from fleetflow.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from fleetflow.sources import layout
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_deliveries
 
 
 def run(command, **options):
@@ -21,19 +22,44 @@ def test_a_named_query_is_written_as_parquet(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), awkward_dir, ROUTE_DURATIONS_SQL)
 
 
-def test_plan_stores_the_orders_of_its_range(spark, warehouse, awkward_dir):
-    data = Dataset(spark, awkward_dir)
-    run(
-        "plan",
-        warehouse=warehouse.location,
-        database=warehouse.database,
-        forecast=data.path("route_forecast"),
-        routes=data.path("zone_routes"),
-        first=2019070100,
-        last=2019070124,
-    )
+@pytest.fixture
+def data(spark, awkward_dir):
+    return Dataset(spark, awkward_dir)
+
+
+@pytest.fixture
+def job(warehouse):
+    return partial(run, warehouse=warehouse.location, database=warehouse.database)
+
+
+def test_planning_by_range_and_by_day_store_the_same_orders(job, warehouse, data, capsys):
+    inputs = {"forecast": data.path("route_forecast"), "routes": data.path("zone_routes")}
     draws = f"SELECT * EXCLUDE needed FROM ({NEAREST_DRAWS_SQL}) WHERE {ON_PLAN_DAY}"
-    assert_matches_sql(warehouse.table(layout.ORDERS).read(), awkward_dir, draws)
+
+    job("plan", first=2019070100, last=2019070124, **inputs)
+    assert_matches_sql(warehouse.table(layout.ORDERS).read(), data.folder, draws)
+    job("plan-days", day="2019-07-01", days=1, run_id="first", **inputs)
+    assert_matches_sql(warehouse.table(layout.ORDERS).read(), data.folder, draws)
+
+    capsys.readouterr()
+    job("unused-folders")
+    assert len(capsys.readouterr().out.split()) == 4
+
+
+def test_merging_restating_and_streaming_count_the_same_trips(job, warehouse, data, tmp_path):
+    source = write_deliveries(data.read("raw_trips"), tmp_path / "source")
+    job("merge-deliveries", source=source)
+    job("restate", source=source, first=0, last=9999123124)
+    job("stream-trips", inbox=source, keep="flows")
+
+    trips = data.trips().count()
+    for spec in (layout.ROUTE_PICKUPS, layout.ZONE_PICKUPS, layout.LIVE_FLOWS):
+        assert warehouse.read(spec.name).groupBy().sum("demand").first()[0] == trips
+
+
+def test_a_folder_is_registered_under_the_given_name(job, warehouse, data):
+    job("register", table="borough_list", folder=data.path("boroughs"))
+    assert warehouse.read("borough_list").count() == data.read("boroughs").count()
 
 
 def test_missing_options_are_named(capsys):
