@@ -1,26 +1,21 @@
 """What all models share: parameters kept as tables, and prediction by joining them."""
 
+import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, fields, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.functions.clock import (
-    HOURS_PER_WEEK,
-    add_hours,
-    hour_number,
-    iso_weekday,
-    wall_clock,
-)
-from fleetflow.functions.rows import numbered_copies
+from fleetflow.functions.clock import HOURS_PER_WEEK, hour_number, iso_weekday, wall_clock
 from fleetflow.session import checkpointed
 
 RECENT_WEEKS = 4
 RECENT_HOURS = RECENT_WEEKS * HOURS_PER_WEEK
 _SATURDAY = 6
+_CALENDAR = "array<struct<period_ts timestamp_ntz, month int, weekday int, hour int>>"
 
 
 @dataclass(frozen=True)
@@ -55,9 +50,13 @@ def with_time_features(rows: DataFrame, ts: str = "period_ts") -> DataFrame:
 
 def hour_grid(series: DataFrame, first_hour: datetime, hours: int) -> DataFrame:
     """Repeat each row for consecutive hours, given as ``period_ts`` and its time features."""
-    offsets = series.withColumn("offset", numbered_copies(hours))
-    grid = offsets.withColumn("period_ts", add_hours(wall_clock(first_hour), "offset"))
-    return with_time_features(grid.drop("offset"))
+    starts = (first_hour + timedelta(hours=offset) for offset in range(hours))
+    calendar = [
+        {"period_ts": str(ts), "month": ts.month, "weekday": ts.isoweekday(), "hour": ts.hour}
+        for ts in starts
+    ]
+    # As one constant, the calendar is worked out once instead of once per series.
+    return series.select("*", F.inline(F.from_json(F.lit(json.dumps(calendar)), _CALENDAR)))
 
 
 def weeks_before(cutoff: datetime) -> Column:
