@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fleetflow.defaults import HISTORY_WINDOW
+from fleetflow.defaults import HISTORY_WINDOW, REPORT_ZONE
 from fleetflow.functions.clock import PeriodRange, TimeWindow
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.models.scoring import score_with_version
 from fleetflow.models.selection import select_model
 from fleetflow.plans import deployment, history, maintenance
-from fleetflow.plans.daily import run_daily
+from fleetflow.plans.daily import plan_from_model, run_daily
+from fleetflow.plans.publishing import publish_warehouse
 from fleetflow.queries import all_queries
 from fleetflow.session import build_session
 from fleetflow.sources import catalog, exports, layout, schemas
-from fleetflow.sources.deliveries import read_raw_trips
+from fleetflow.sources.deliveries import read_checked, read_raw_trips
 from fleetflow.sources.jdbc import Database
 from fleetflow.sources.warehouse import Warehouse
 from fleetflow.streaming import trips as trip_streams
@@ -47,7 +50,15 @@ _OPTIONS = {
     "database": {"help": "catalog database of the stored tables", "default": "fleet"},
     "source": {"help": "raw trips, in year and month folders"},
     "forecast": {"help": "Parquet forecast per route and hour"},
-    "routes": {"help": "Parquet route table with distances and minutes"},
+    "routes": {"help": "Parquet route table; without it, the stored one", "default": None},
+    "stock": {"help": "Parquet vehicles per stand at the start of each day"},
+    "lines": {"help": "Parquet input lines of scoring requests"},
+    "version": {"help": "model version; without it, the latest", "type": int, "default": None},
+    "zone": {"help": "the zone to report on", "type": int, "default": REPORT_ZONE},
+    "source-name": {"help": "name under which the source's trips are stored"},
+    "pattern": {"help": "the source's Parquet folders, with wildcards"},
+    "map": {"help": "a column's name there, as distance=Miles", "action": "append", "default": []},
+    "load": {"help": "folder of input tables to load", "default": None},
     "uploads": {"help": "folder of uploaded route distances"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "start": {"help": "first pickup time", "type": _time, "default": HISTORY_WINDOW.start},
@@ -87,11 +98,37 @@ def _daily(spark, args):
     return run_daily(_warehouse(spark, args), args.source, args.day, args.start, args.run_id)
 
 
-@_command("history", "warehouse", "database", "source", "start", "end", "run-id")
+@_command("ingest", "warehouse", "database", "source")
+def _ingest(spark, args):
+    """Store the usable trips of new and changed deliveries."""
+    history.ingest_trips(_warehouse(spark, args), args.source)
+
+
+@_command("ingest-source", "warehouse", "database", "source-name", "pattern", "map")
+def _ingest_source(spark, args):
+    """Store the usable trips of a source with other column names or folders."""
+    columns = dict(pair.split("=", 1) for pair in args.map)
+    history.ingest_source(_warehouse(spark, args), args.source_name, args.pattern, columns)
+
+
+@_command("publish", "warehouse", "database", "load", "start", "end")
+def _publish(spark, args):
+    """Publish the history and forecast views in the catalog, and optionally load their tables."""
+    window = TimeWindow(args.start, args.end)
+    publish_warehouse(spark, args.database, args.warehouse, args.load, window)
+
+
+@_command("update-history", "warehouse", "database", "source", "start", "end")
+def _update_history(spark, args):
+    """Update trips, routes, route demand and route supply from the deliveries that changed."""
+    history.update_history(_warehouse(spark, args), args.source, TimeWindow(args.start, args.end))
+
+
+@_command("history", "warehouse", "database", "source", "start", "end")
 def _history(spark, args):
-    """Load the six history tables."""
+    """Load or update all six history tables."""
     warehouse, window = _warehouse(spark, args), TimeWindow(args.start, args.end)
-    reused = history.build_history(warehouse, args.source, window, args.run_id)
+    reused = history.build_history(warehouse, args.source, window)
     return history.history_summary(warehouse, reused)
 
 
@@ -125,6 +162,39 @@ def _plan_days(spark, args):
     return deployment.plan_days(_warehouse(spark, args), *inputs, days, args.run_id)
 
 
+@_command("plan-from-model", "warehouse", "database", "day", "version")
+def _plan_from_model(spark, args):
+    """Replace a day's orders by a plan from a stored model version, without training."""
+    return plan_from_model(_warehouse(spark, args), args.day, args.version)
+
+
+@_command("plan-carry-over", "warehouse", "database", "forecast", "routes", "stock")
+def _plan_carry_over(spark, args):
+    """Replace all orders by a plan that starts each day from the vehicles at its stands."""
+    stock, inputs = spark.read.parquet(args.stock), _planning_inputs(spark, args)
+    return deployment.plan_carry_over(_warehouse(spark, args), *inputs, stock)
+
+
+@_command("report", "warehouse", "database", "zone", "to")
+def _report(spark, args):
+    """Write one zone's chart data and schedule as CSV, from the stored orders and snapshots."""
+    series, schedule = deployment.stored_reports(_warehouse(spark, args), args.zone)
+    series.write.csv(f"{args.to}/balance_series", header=True)
+    schedule.write.csv(f"{args.to}/schedule", header=True)
+
+
+@_command("score", "warehouse", "database", "lines", "version")
+def _score(spark, args):
+    """Store the predictions of a stored model version for a table of input lines."""
+    return score_with_version(_warehouse(spark, args), spark.read.parquet(args.lines), args.version)
+
+
+@_command("load-routes", "warehouse", "database", "folder")
+def _load_routes(spark, args):
+    """Replace the stored routes by a Parquet route table, keeping accepted uploads."""
+    maintenance.store_routes(_warehouse(spark, args), spark.read.parquet(args.folder))
+
+
 @_command("merge-deliveries", "warehouse", "database", "source")
 def _merge_deliveries(spark, args):
     """Add all new monthly deliveries to the stored route pickups."""
@@ -171,7 +241,7 @@ def _stream_trips(spark, args):
 def _stream_orders(spark, args):
     """Replan as forecast files arrive."""
     forecast = read_arrivals(spark, args.inbox, schemas.ROUTE_FORECAST)
-    routes = spark.read.schema(schemas.ZONE_ROUTES).parquet(args.routes)
+    routes = _routes(spark, args)
     start_replanning(forecast, routes, _warehouse(spark, args), args.every).awaitTermination()
 
 
@@ -231,10 +301,15 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _planning_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    return (
-        spark.read.schema(schemas.ROUTE_FORECAST).parquet(args.forecast),
-        spark.read.schema(schemas.ZONE_ROUTES).parquet(args.routes),
-    )
+    schema = StructType.fromDDL(schemas.ROUTE_FORECAST)
+    return read_checked(spark.read, [args.forecast], schema, schema.names), _routes(spark, args)
+
+
+def _routes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.routes is None:
+        return deployment.stored_routes(_warehouse(spark, args))
+    schema = StructType.fromDDL(schemas.ZONE_ROUTES)
+    return read_checked(spark.read, [args.routes], schema, schema.names)
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetflow.functions.clock import HOURS_PER_WEEK, hour_number, iso_weekday, wall_clock
 from fleetflow.session import checkpointed
 
+# The span of the simple baselines that models are compared with. Models learn from all history.
 RECENT_WEEKS = 4
 RECENT_HOURS = RECENT_WEEKS * HOURS_PER_WEEK
 _SATURDAY = 6

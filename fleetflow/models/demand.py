@@ -7,6 +7,9 @@ A history has no rows for hours without trips. Those hours still count as zero d
 rates divide by the hours that passed and not by the rows present. So fitting is a few aggregations,
 and the mostly empty grid of all routes and hours is never built. The fitted tables have at most a
 row per route or per zone and hour of the week, about a million in all, so they can be broadcast.
+
+All of the history counts, with weights that fade week by week from its last hour. The hours between
+that one and the cutoff are taken as not yet delivered, so a stale history still gives a forecast.
 """
 
 from collections.abc import Sequence
@@ -14,20 +17,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.clock import HOURS_PER_WEEK
-from fleetflow.functions.rows import stacked
-from fleetflow.models.base import (
-    RECENT_WEEKS,
-    Model,
-    hour_grid,
-    is_weekend,
-    weeks_before,
-    with_time_features,
-)
-from fleetflow.models.weights import intercept, weight_rows, with_weight_sum
+from fleetflow.functions.clock import HOURS_PER_WEEK, hour_number, wall_clock
+from fleetflow.functions.rows import one_row_each
+from fleetflow.models.base import Model, hour_grid, is_weekend, with_time_features
+from fleetflow.models.weights import intercept, with_weight_sum
 from fleetflow.session import checkpointed
 
 BY_ZONE = ("zone",)
@@ -43,8 +39,6 @@ _RHYTHM_GROUPS = (
     ["zone", "weekend", "hour"],
     _SLOT,
 )
-# An hour is a one-off event beyond this multiple of, plus this margin over, its runner-up day.
-_EVENT_FACTOR, _EVENT_MARGIN = 2, 5
 
 
 @dataclass(frozen=True)
@@ -54,23 +48,37 @@ class AdditiveModel(Model):
     weights: DataFrame
 
     @classmethod
-    def fit(cls, history: DataFrame, cutoff: datetime, weeks: int = RECENT_WEEKS) -> Self:
-        """Least squares over all route-hours of the last ``weeks`` weeks.
+    def fit(cls, history: DataFrame, cutoff: datetime, half_life_weeks: float = 2) -> Self:
+        """Least squares over all route-hours, with weights that halve every ``half_life_weeks``.
 
         On a complete grid that is each route's mean plus the mean deviation of the hour and of
         the weekday. Their common offset is folded into the base weight.
         """
-        recent = with_time_features(history.where(weeks_before(cutoff).between(0, weeks - 1)))
-        hours = weeks * HOURS_PER_WEEK
-        cells = hours * max(recent.select("route_key").distinct().count(), 1)
-        trips = F.sum("demand")
-        parts = [
-            weight_rows(recent, "base", intercept("zone"), -2 * trips / cells),
-            weight_rows(recent, "route", F.col("route_key"), trips / hours),
-            weight_rows(recent, "hour", F.col("hour"), trips / (cells / 24)),
-            weight_rows(recent, "weekday", F.col("weekday"), trips / (cells / 7)),
-        ]
-        return cls(F.broadcast(checkpointed(stacked(parts))))
+        past, span = _aged(history, cutoff)
+        # Each feature with the hours of a week that one of its values covers.
+        features = {
+            "base": (F.lit(0), HOURS_PER_WEEK),
+            "route": (F.col("route_key"), HOURS_PER_WEEK),
+            "hour": (F.col("hour"), 7),
+            "weekday": (F.col("weekday"), 24),
+        }
+        variants = (
+            {"feature": F.lit(name), "feature_value": value.cast("long"), "hours": F.lit(hours)}
+            for name, (value, hours) in features.items()
+        )
+        means = checkpointed(
+            past.select(_typical(span, half_life_weeks).alias("trips"), one_row_each(*variants))
+            .groupBy("feature", "feature_value")
+            .agg(F.sum(F.col("trips") / F.col("hours")).alias("mean"))
+        )
+        is_route = F.col("feature") == "route"
+        routes = max(means.where(is_route).count(), 1)
+        weight = (
+            F.when(is_route, F.col("mean"))
+            .when(F.col("feature") == "base", -2 * F.col("mean") / routes)
+            .otherwise(F.col("mean") / routes)
+        )
+        return cls(F.broadcast(means.select("feature", "feature_value", weight.alias("weight"))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         features = {
@@ -103,32 +111,28 @@ class SeasonalModel(Model):
         series: Sequence[str] = BY_ROUTE,
         half_life_weeks: float = 4,
         prior_trips: float = 20,
+        volume_half_life_weeks: float = 1,
     ) -> Self:
-        """Fit to the hours before ``cutoff``.
+        """Fit to all hours before ``cutoff``.
 
-        The city's volume comes from the last four weeks. How it divides among series and hours is
-        steadier, and is learned from all weeks with weights that halve every ``half_life_weeks``.
+        For the city's volume, a week's weight halves every ``volume_half_life_weeks``. How that
+        divides among series and hours is steadier, and there it halves every ``half_life_weeks``.
         A group departs from the rhythm above it as far as its trips outweigh ``prior_trips``.
         """
-        past = history.withColumn("week", weeks_before(cutoff)).where(F.col("week") >= 0)
-        weight = F.pow(0.5, F.col("week") / half_life_weeks)
+        past, span = _aged(history, cutoff)
         cells = checkpointed(
-            _without_events(with_time_features(past))
-            .groupBy(*series, "weekday", "hour")
-            .agg(
-                F.sum(F.col("demand") * weight).alias("weighted"),
-                F.sum(F.when(F.col("week") < RECENT_WEEKS, F.col("demand"))).alias("recent"),
-                F.max("week").alias("oldest"),
+            past.groupBy(*series, "weekday", "hour").agg(
+                F.sum(_typical(span, half_life_weeks)).alias("weighted"),
+                F.sum(_typical(span, volume_half_life_weeks)).alias("volume"),
             )
         )
-        weighted, recent, oldest = cells.agg(
-            F.sum("weighted"), F.sum("recent"), F.max("oldest")
-        ).first()
-        to_hourly = 0.0
-        if recent:
-            to_hourly = recent / (min(oldest + 1, RECENT_WEEKS) * HOURS_PER_WEEK) / weighted
+        weighted, volume = cells.agg(F.sum("weighted"), F.sum("volume")).first()
+        to_hourly = volume / weighted / HOURS_PER_WEEK if weighted else 0.0
         levels = cells.groupBy(*series).agg((F.sum("weighted") * to_hourly).alias("level"))
-        return cls(levels, _weekly_rhythm(cells, cutoff, prior_trips))
+        # The cells hold one mean week, which rests on the trips of this many weeks.
+        decay = 0.5 ** (1 / half_life_weeks)
+        weeks = (1 - decay ** (span / HOURS_PER_WEEK)) / (1 - decay)
+        return cls(levels, _weekly_rhythm(cells, cutoff, prior_trips / weeks))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         series = [name for name in self.levels.columns if name != "level"]
@@ -143,24 +147,24 @@ class SeasonalModel(Model):
 DemandModel = AdditiveModel | SeasonalModel
 
 
-def _without_events(past: DataFrame) -> DataFrame:
-    """Scale down a zone-hour that dwarfs the same hour of every other day; it will not recur.
+def _aged(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, int]:
+    """The rows before ``cutoff`` with their ``age`` in hours from the last, and the hours spanned."""
+    past = with_time_features(history.where(F.col("period_ts") < wall_clock(cutoff)))
+    first, last = past.agg(hour_number(F.min("period_ts")), hour_number(F.max("period_ts"))).first()
+    span = HOURS_PER_WEEK if last is None else max(last - first + 1, HOURS_PER_WEEK)
+    return past.withColumn("age", (last or 0) - hour_number("period_ts")), span
+
 
-    A single week of history is too short to tell an event from the rhythm, and is left alone.
+def _typical(span: int, half_life_weeks: float) -> Column:
+    """What a row adds to the weighted mean of its hour of the week.
+
+    Each hour of the week is averaged over the weeks in which the history covers it, so a history
+    that is not a whole number of weeks long favours none of them.
     """
-    same_hour = Window.partitionBy("zone", "hour")
-    zone_trips = F.sum("demand").over(Window.partitionBy("zone", "hour", "period_ts"))
-    is_peak = F.col("period_ts") == F.max_by("period_ts", "zone_trips").over(same_hour)
-    runner_up = F.max(F.when(F.col("is_peak"), 0).otherwise(F.col("zone_trips"))).over(same_hour)
-    has_earlier_weeks = past.agg(F.max("week") > 0).scalar()
-    damping = F.when(has_earlier_weeks, F.try_divide("ceiling", "zone_trips"))
-    return (
-        past.repartition("zone", "hour")
-        .withColumn("zone_trips", zone_trips)
-        .withColumn("is_peak", is_peak)
-        .withColumn("ceiling", _EVENT_FACTOR * runner_up + _EVENT_MARGIN)
-        .withColumn("demand", F.col("demand") * F.least(damping, F.lit(1)))
-    )
+    decay = 0.5 ** (1 / half_life_weeks)
+    week, offset = F.floor(F.col("age") / HOURS_PER_WEEK), F.col("age") % HOURS_PER_WEEK
+    weeks_covered = F.ceil((span - offset) / HOURS_PER_WEEK)
+    return F.col("demand") * F.pow(decay, week) * (1 - decay) / (1 - F.pow(decay, weeks_covered))
 
 
 def _weekly_rhythm(cells: DataFrame, week_start: datetime, prior_trips: float) -> DataFrame:

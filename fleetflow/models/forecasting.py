@@ -1,8 +1,8 @@
-"""Turning a demand model into the forecast of whole trips that planning reads."""
+"""Turning a demand model into the forecast that planning reads."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import calendar_fields
@@ -13,14 +13,13 @@ from fleetflow.models.demand import DemandModel
 from fleetflow.operators.flows import FORECAST_HOUR_COLUMNS
 from fleetflow.session import spread
 
-_PHASES = 1024
-
 
 def predict_routes(
     model: DemandModel, routes: DataFrame, first_hour: datetime, hours: int
 ) -> DataFrame:
     """The model's prediction for each ``(pu_zone, do_zone)`` row of ``routes`` in each hour."""
-    series = routes.select(F.col("pu_zone").alias("zone"), route_key().alias("route_key"))
+    key = F.col("route_key") if "route_key" in routes.columns else route_key()
+    series = routes.select(F.col("pu_zone").alias("zone"), key.alias("route_key"))
     return model.predict(hour_grid(spread(series), first_hour, hours))
 
 
@@ -29,21 +28,12 @@ def rounded_forecast(predictions: DataFrame) -> DataFrame:
     return _forecast(predictions, positive_part(F.floor(F.col("prediction") + 0.5)))
 
 
-def apportioned_forecast(predictions: DataFrame) -> DataFrame:
-    """Round so that each zone-hour keeps its total to within one trip.
+def fractional_forecast(predictions: DataFrame) -> DataFrame:
+    """Keep the predictions as they are, except that a negative one becomes 0.
 
-    Most routes expect far less than half a trip per hour, so rounding each alone would erase most
-    of a quiet zone's demand. Here the running total is rounded instead. It starts at a phase
-    hashed from the zone-hour, so that the odd trip goes to every route in due proportion.
+    Most routes expect far less than half a trip per hour, so planning rounds only zone balances.
     """
-    phase = F.pmod(F.xxhash64("zone", "period_ts"), F.lit(_PHASES)) / _PHASES
-    by_route = Window.partitionBy("zone", "period_ts").orderBy("route_key")
-
-    def whole_trips(last_row: int) -> Column:
-        frame = by_route.rowsBetween(Window.unboundedPreceding, last_row)
-        return F.floor(phase + F.coalesce(F.sum(positive_part("prediction")).over(frame), F.lit(0)))
-
-    return _forecast(predictions, whole_trips(0) - whole_trips(-1))
+    return _forecast(predictions, positive_part("prediction"))
 
 
 def _forecast(predictions: DataFrame, demand: Column) -> DataFrame:

@@ -29,8 +29,12 @@ class ModelStore:
         record = {"kind": type(model).__name__, "folder": subfolder, "notes": notes}
         return self._versions.publish(record, after=latest).number
 
+    def latest_number(self) -> int:
+        """The newest version that was written completely; 0 if there is none."""
+        return self._versions.latest().number
+
     def load(self, number: int | None = None) -> Model:
-        """A given version, or the latest."""
+        """A given version, or the latest. An unknown or half-written one is a ``LookupError``."""
         version = self._versions.latest() if number is None else self._versions.get(number)
         if not version.record:
             raise LookupError(f"No model has been saved in {self._versions.location}")

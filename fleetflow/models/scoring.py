@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from fleetflow.functions.clock import iso_weekday
 from fleetflow.functions.numbers import quotient
 from fleetflow.models.demand import DemandModel
+from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.sources import layout
+from fleetflow.sources.warehouse import Warehouse
 
 LINE_KEY = ["request_id", "row_no"]
 
@@ -50,6 +53,27 @@ def score_lines(lines: DataFrame, model: DemandModel) -> DataFrame:
     return model.predict(features).select(*lines.columns, prediction.alias("prediction"), "error")
 
 
+def score_with_version(
+    warehouse: Warehouse, lines: DataFrame, version: int | None = None
+) -> DataFrame:
+    """Score the valid lines, once each, with a stored version of the demand model or its latest.
+
+    Stores and returns ``(request_id, row_no, prediction, model_version)``. The stored predictions
+    of other versions stay, so that versions can be compared.
+    """
+    models = ModelStore(warehouse, ROUTE_DEMAND_MODEL)
+    version = models.latest_number() if version is None else version
+    predictions = (
+        score_lines(lines, models.load(version))
+        .where(F.isnull("error"))
+        .select(*LINE_KEY, "prediction", F.lit(version).alias("model_version"))
+        .distinct()
+    )
+    table = warehouse.table(layout.PREDICTIONS)
+    table.replace_partitions([str(version)], predictions)
+    return table.read([str(version)])
+
+
 def answer_requests(scored: DataFrame) -> DataFrame:
     """One answer per request: its predictions in line order, or else its first error.
 

@@ -1,11 +1,13 @@
 """Choosing a route demand model by how it would have done in the most recent weeks."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import HOURS_PER_WEEK
 from fleetflow.models.demand import BY_ROUTE, AdditiveModel, DemandModel, SeasonalModel
@@ -16,8 +18,8 @@ from fleetflow.session import checkpointed, concurrently
 Fit = Callable[[DataFrame, datetime], DemandModel]
 
 CANDIDATES: dict[str, Fit] = {
-    "additive_2_weeks": partial(AdditiveModel.fit, weeks=2),
-    "additive_4_weeks": partial(AdditiveModel.fit, weeks=4),
+    "additive_responsive": partial(AdditiveModel.fit, half_life_weeks=1),
+    "additive_steady": partial(AdditiveModel.fit, half_life_weeks=2),
     "seasonal_responsive": partial(SeasonalModel.fit, half_life_weeks=2, prior_trips=5),
     "seasonal_steady": partial(SeasonalModel.fit, half_life_weeks=8, prior_trips=40),
 }
@@ -45,14 +47,21 @@ def select_model(
     cutoffs = [end - timedelta(weeks=back) for back in range(weeks, 0, -1)]
     trials = list(product(candidates, cutoffs))
 
-    def run(trial: tuple[str, datetime]) -> tuple[float, float]:
-        name, cutoff = trial
-        holdout = demand_holdout(history, BY_ROUTE, cutoff, HOURS_PER_WEEK)
-        predictions = candidates[name](history, cutoff).predict(holdout)
-        losses = predictions.agg(mean_loss("prediction", 2), mean_loss("baseline", 2)).first()
-        return tuple(loss or 0.0 for loss in losses)
+    spark = history.sparkSession
+    fitted = concurrently(spark, lambda trial: candidates[trial[0]](history, trial[1]), trials)
+    models = dict(zip(trials, fitted, strict=True))
 
-    losses = dict(zip(trials, concurrently(history.sparkSession, run, trials), strict=True))
+    def score_week(cutoff: datetime) -> dict[tuple[str, datetime], tuple[float, float]]:
+        """The grid of all routes and hours is the costly part, so all candidates share one."""
+        grid = demand_holdout(history, BY_ROUTE, cutoff, HOURS_PER_WEEK)
+        columns = [f"prediction_{number}" for number in range(len(candidates))]
+        for name, column in zip(candidates, columns):
+            grid = models[name, cutoff].predict(grid).withColumnRenamed("prediction", column)
+        means = grid.agg(*(F.zeroifnull(mean_loss(column, 2)) for column in ["baseline", *columns]))
+        baseline, *errors = means.first()
+        return {(name, cutoff): (error, baseline) for name, error in zip(candidates, errors)}
+
+    losses = ChainMap(*concurrently(spark, score_week, cutoffs))
     best = min(candidates, key=lambda name: sum(losses[name, cutoff][0] for cutoff in cutoffs))
     model = candidates[best](history, end)
     saved = {best: store.save(model, candidate=best, trained_until=end.isoformat())}
@@ -60,4 +69,19 @@ def select_model(
         (name, cutoff.date(), *losses[name, cutoff], name == best, saved.get(name))
         for name, cutoff in trials
     ]
-    return history.sparkSession.createDataFrame(rows, _TRIALS)
+    return spark.createDataFrame(rows, _TRIALS)
+
+
+def refit_selected(store: ModelStore, history: DataFrame, end: datetime, **notes: str) -> int:
+    """Fit the store's current choice again up to ``end``, and save it as the next version.
+
+    That is the candidate which the latest version records, or else its kind of model with default
+    settings. An empty store starts with a seasonal model.
+    """
+    candidate = store.notes().get("candidate")
+    if candidate in CANDIDATES:
+        fit = CANDIDATES[candidate]
+    else:
+        candidate, fit = None, store.load().fit if store.latest_number() else SeasonalModel.fit
+    model = fit(history, end)
+    return store.save(model, candidate=candidate, trained_until=end.isoformat(), **notes)

@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import HOURS_PER_WEEK
-from fleetflow.models.base import (
-    RECENT_HOURS,
-    RECENT_WEEKS,
-    Model,
-    hour_grid,
-    is_weekend,
-    weeks_before,
-)
+from fleetflow.models.base import Model, hour_grid, is_weekend, weeks_before, with_time_features
 from fleetflow.session import checkpointed, spread
 
 _SLOT = ["zone", "weekday", "hour"]
@@ -32,7 +25,7 @@ def is_short() -> Column:
 
 @dataclass(frozen=True)
 class ShortageModel(Model):
-    """A logistic regression over how often a zone and an hour have lately been short.
+    """A logistic regression over how often a zone and an hour have been short.
 
     ``rates`` holds those frequencies for each ``(zone, weekday, hour)``.
     """
@@ -41,22 +34,49 @@ class ShortageModel(Model):
     classifier: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, totals: DataFrame, zones: DataFrame, cutoff: datetime) -> Self:
-        """Fit to all hours of ``zones`` in the four weeks of zone ``totals`` before ``cutoff``.
-
-        Each week is described by rates from the other weeks only. The regression thus learns how
-        well they carry over to a week they have not seen.
+    def fit(
+        cls,
+        totals: DataFrame,
+        zones: DataFrame,
+        cutoff: datetime,
+        half_life_weeks: float = 2,
+        example_weeks: int = 4,
+    ) -> Self:
+        """Fit to the hours of ``zones`` in the zone ``totals`` before ``cutoff``.
+
+        The frequencies cover all weeks, with weights that halve every ``half_life_weeks``. The
+        regression has only five coefficients, and its labelled rows are bounded: all hours of the
+        last ``example_weeks`` weeks of the history. Each is described by frequencies from the other
+        weeks only, so the regression learns how well they carry over to a week they have not seen.
         """
-        start = cutoff - timedelta(hours=RECENT_HOURS)
-        # Four weeks of a thousand zones at most.
-        recent = F.broadcast(totals.where(weeks_before(cutoff).between(0, RECENT_WEEKS - 1)))
+        week = weeks_before(cutoff)
+        past = totals.where(week >= 0)
+        newest, oldest = past.agg(F.zeroifnull(F.min(week)), F.zeroifnull(F.max(week))).first()
+        end = cutoff - timedelta(weeks=newest)
+        decay = 0.5 ** (1 / half_life_weeks)
+        weight = F.pow(decay, weeks_before(end))
+        all_weight = (1 - decay ** (oldest - newest + 1)) / (1 - decay)
+        example_weeks = min(example_weeks, oldest - newest + 1)
+
+        # One row per hour of the week for a thousand zones at most.
+        slots = (
+            with_time_features(past.where(is_short()))
+            .withColumn("week", weeks_before(end))
+            .groupBy(*_SLOT)
+            .agg(
+                F.sum(weight).alias("short_weight"),
+                F.collect_list(F.when(F.col("week") < example_weeks, F.col("week"))).alias("short"),
+            )
+        )
+        start = end - timedelta(weeks=example_weeks)
+        was_short = F.array_contains("short", F.col("week")).eqNullSafe(True)
         hours = (
-            hour_grid(spread(zones, "zone"), start, RECENT_HOURS + HOURS_PER_WEEK)
-            .join(recent, ["zone", "period_ts"], "left")
-            .withColumn("week", weeks_before(cutoff))
-            .withColumn("label", F.when(F.col("week") >= 0, is_short().cast("double")))
+            hour_grid(spread(zones, "zone"), start, (example_weeks + 1) * HOURS_PER_WEEK)
+            .join(F.broadcast(slots), _SLOT, "left")
+            .withColumns({"week": weeks_before(end), "weight": weight})
+            .withColumn("label", F.when(F.col("week") >= 0, was_short.cast("double")))
         )
-        described = checkpointed(_with_rates(hours).select(*_SLOT, *_RATES, "label"))
+        described = checkpointed(_with_rates(hours, all_weight).select(*_SLOT, *_RATES, "label"))
         # One neutral example of each outcome keeps the fit finite when only one outcome occurs.
         neutral = totals.sparkSession.range(2, numPartitions=1).select(
             *(F.lit(0.5).alias(name) for name in _RATES), F.col("id").cast("double").alias("label")
@@ -82,11 +102,11 @@ class ShortageModel(Model):
         return cls(spark.read.parquet(f"{folder}/rates"), classifier)
 
 
-def _with_rates(hours: DataFrame) -> DataFrame:
-    slot = Window.partitionBy(*_SLOT)
+def _with_rates(hours: DataFrame, all_weight: float) -> DataFrame:
+    own_weight = F.when(F.isnotnull("label"), F.col("weight"))
     other_weeks = {
-        "short_hours": F.sum("label").over(slot) - F.zeroifnull("label"),
-        "all_hours": F.count("label").over(slot) - F.isnotnull("label").cast("int"),
+        "short_hours": F.zeroifnull("short_weight") - F.zeroifnull(own_weight * F.col("label")),
+        "all_hours": all_weight - F.zeroifnull(own_weight),
     }
 
     def rate(prior: Column, *group: str) -> Column:

@@ -2,7 +2,7 @@
 
 from fleetflow.operators.sql import TRIP_STEPS
 
-_PREDICTION = " + ".join(
+WEIGHT_SUM = " + ".join(
     f"coalesce((SELECT weight FROM saved_model "
     f"WHERE feature = '{feature}' AND feature_value = {value}), 0)"
     for feature, value in [
@@ -31,7 +31,7 @@ checked AS (
     FROM entries
 ),
 scored AS (
-    SELECT request_id, row_no, CASE WHEN error IS NULL THEN {_PREDICTION} END AS prediction, error
+    SELECT request_id, row_no, CASE WHEN error IS NULL THEN {WEIGHT_SUM} END AS prediction, error
     FROM checked
 )"""
 
@@ -53,5 +53,5 @@ route_hours AS (
         unnest(range(24))::INT AS hour
     FROM route_means
 )
-SELECT route_key, year, month, day, hour, greatest(round({_PREDICTION}), 0)::BIGINT AS demand
+SELECT route_key, year, month, day, hour, greatest(round({WEIGHT_SUM}), 0)::BIGINT AS demand
 FROM route_hours"""

@@ -94,7 +94,8 @@ def train_shortage(
         )
         .where("has_pickup")
     )
-    model = _saved_and_reloaded(store, ShortageModel.fit(past, zones, cutoff), cutoff)
+    training_hours = past.where(F.col("period_ts") >= wall_clock(start))
+    model = _saved_and_reloaded(store, ShortageModel.fit(training_hours, zones, cutoff), cutoff)
 
     holdout = TimeWindow.of_hours(cutoff, hours)
     during = trips.where(holdout.contains("pickup_ts") | holdout.contains("dropoff_ts"))

@@ -5,12 +5,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetflow.functions.numbers import quotient
 from fleetflow.functions.rows import one_row_each
 from fleetflow.functions.zones import ZONE_LIMIT
 from fleetflow.network.links import trip_ends
 from fleetflow.session import checkpointed, spread
 
 _PAIR = ["from_zone", "to_zone"]
+_WORD_BITS = 64
 _MAX_DOUBLINGS = math.ceil(math.log2(ZONE_LIMIT))
 # A path that is shorter by less than this share differs only in the order of its additions.
 _ROUNDING = 1e-13
@@ -35,23 +37,53 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     return paths.drop("improved")
 
 
+def reachable_pairs(links: DataFrame) -> DataFrame:
+    """``(from_zone, to_zone)`` for every chain of links, and each linked zone with itself.
+
+    What a zone reaches is kept as a bitmap. Each pass merges into it the bitmaps of those zones, 64
+    zones to an operation, and so doubles the number of links covered. Passing single labels along
+    the links would instead take as many passes as the longest chain has zones.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("to_zone") % _WORD_BITS)
+    reach = checkpointed(
+        links.select(*_PAIR)
+        .union(trip_ends(links).select("zone", "zone"))
+        .groupBy("from_zone", quotient("to_zone", _WORD_BITS).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+    known = None
+    while True:
+        pairs = (
+            reach.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+            .where(F.getbit("bits", "place") == 1)
+            .select("from_zone", (F.col("word") * _WORD_BITS + F.col("place")).alias("to_zone"))
+        )
+        previous, known = known, pairs.count()
+        if known == previous:
+            return pairs
+        # A thousand zones have sixteen words each.
+        reach = checkpointed(
+            pairs.join(F.broadcast(reach.withColumnRenamed("from_zone", "to_zone")), "to_zone")
+            .groupBy("from_zone", "word")
+            .agg(F.bit_or("bits").alias("bits"))
+        )
+
+
 def circulation_groups(links: DataFrame) -> DataFrame:
     """``(zone, group_id, group_size, has_exit)``: groups of zones that all reach one another.
 
     A group has an exit exactly when its zones reach a zone that does not reach them back.
     """
     yes, no = F.lit(True), F.lit(False)
-    reachable = shortest_paths(links.withColumn("distance", F.lit(0.0))).select(
+    reachable = reachable_pairs(links).select(
         one_row_each(
             {"zone": "from_zone", "other": "to_zone", "out": yes, "back": no},
             {"zone": "to_zone", "other": "from_zone", "out": no, "back": yes},
         )
     )
-    itself = trip_ends(links).select("zone", "zone", yes, yes)
     mutual = F.col("out") & F.col("back")
     return (
-        reachable.union(itself)
-        .groupBy("zone", "other")
+        reachable.groupBy("zone", "other")
         .agg(F.bool_or("out").alias("out"), F.bool_or("back").alias("back"))
         .groupBy("zone")
         .agg(

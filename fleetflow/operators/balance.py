@@ -5,6 +5,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fleetflow.functions.clock import hour_start, period_of
 from fleetflow.functions.numbers import quotient
@@ -12,6 +13,8 @@ from fleetflow.functions.rows import one_row_each
 from fleetflow.session import checkpointed
 
 ZONE_HOUR = ["period", "zone"]
+# Sums of doubles are trusted to this many decimals; beyond, they depend on the order of addition.
+_EXACT_DECIMALS = 6
 
 
 def zone_totals(flows: DataFrame) -> DataFrame:
@@ -44,8 +47,18 @@ def with_imbalance(totals: DataFrame) -> DataFrame:
 
 
 def zone_balance(flows: DataFrame) -> DataFrame:
-    """:func:`zone_totals` with each zone-hour's surplus and deficit."""
-    return with_imbalance(zone_totals(flows))
+    """:func:`zone_totals` with each zone-hour's surplus and deficit, in whole vehicles.
+
+    Fractional flows are summed as they are, and only the whole part of a zone-hour's difference
+    counts. Rounding route by route would order vehicles for nothing but rounding noise.
+    """
+    totals = zone_totals(flows)
+    if isinstance(totals.schema["demand"].dataType, IntegralType):
+        return with_imbalance(totals)
+    net = F.round(F.col("supply") - F.col("demand"), _EXACT_DECIMALS).cast("long")
+    return totals.withColumns(
+        {"surplus": F.when(net > 0, net), "deficit": F.when(net < 0, -net)}
+    ).withColumns({side: F.round(side).cast("long") for side in ("demand", "supply")})
 
 
 def demands(balance: DataFrame) -> DataFrame:

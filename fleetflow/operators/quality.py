@@ -10,7 +10,7 @@ from fleetflow.operators.flows import FORECAST_HOUR_COLUMNS
 from fleetflow.operators.reports import ORDER_COLUMNS, ORDER_KEY
 from fleetflow.operators.routes import with_route, zone_links
 from fleetflow.operators.trips import cleaning_status, has_plausible_duration
-from fleetflow.session import broadcast_if_small
+from fleetflow.session import broadcast_if_small, checkpointed
 
 DELIVERY_COLUMNS = ("pu_year", "pu_month")
 
@@ -134,8 +134,15 @@ def outlying_trips(trips: DataFrame, routes: DataFrame, factor: float) -> DataFr
 
 
 def _flag_repeats(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``is_repeated``. Unlike a window, the count and the join can both split a hot key."""
-    repeated = (
-        rows.groupBy(*key).agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
+    """Add ``is_repeated`` to rows whose key has no null.
+
+    The repeats are stored before the join: Spark splits a hot key only between plain shuffles,
+    not against an aggregation that has already grouped its side by that key.
+    """
+    repeated = checkpointed(
+        rows.where(none_null(*key))
+        .groupBy(*key)
+        .agg((F.count("*") > 1).alias("is_repeated"))
+        .where(F.col("is_repeated"))
     )
     return rows.join(repeated, key, "left")

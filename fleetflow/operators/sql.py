@@ -54,7 +54,7 @@ matches AS (
 zone_boroughs AS (SELECT zone, min(borough_id) AS borough_id FROM matches GROUP BY zone)"""
 
 
-def _draw_steps(balance: str, routes: str) -> str:
+def draw_steps(balance: str, routes: str) -> str:
     return f"""
 candidates AS (
     SELECT short.period, short.zone, spare.zone AS from_zone, short.deficit, spare.surplus,
@@ -107,7 +107,7 @@ balance AS (
         CASE WHEN supply > demand THEN supply - demand END AS surplus,
         CASE WHEN demand > supply THEN demand - supply END AS deficit
     FROM departures FULL JOIN arrivals USING (period, zone)
-),{_draw_steps("balance", "zone_routes")}"""
+),{draw_steps("balance", "zone_routes")}"""
 
 ON_PLAN_DAY = "period BETWEEN 2019070100 AND 2019070124"
 
@@ -173,7 +173,7 @@ FROM observed"""
 
 OBSERVED_SCHEDULE_SQL = f"""WITH {TRIP_STEPS},
 rounded_means AS (SELECT * REPLACE (round(avg_distance, 8) AS avg_distance) FROM route_means),
-{_draw_steps("observed", "rounded_means")}
+{draw_steps("observed", "rounded_means")}
 SELECT * FROM schedule"""
 
 FORECAST_PROBLEMS_SQL = f"""WITH {FORECAST_STEPS},

@@ -2,10 +2,12 @@
 
 Recipients then compete for donors, which no window can express. Hours stay independent, though,
 so Spark builds each hour's candidates and solves the hours in parallel. An hour has at most one
-candidate per route, however many forecast rows fall into it.
+candidate per route, however many forecast rows fall into it. Where vehicles carry over from hour to
+hour, the same holds for days.
 """
 
 import sys
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,14 @@ from pyspark.sql import functions as F
 from fleetflow.functions.numbers import is_finite, quotient
 from fleetflow.functions.rows import stacked
 from fleetflow.operators.allocation import nearest_draws, rank_donors
+from fleetflow.operators.routes import zone_links
+from fleetflow.session import spread
 
 # The solvers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MOVES = "period bigint, zone bigint, from_zone bigint, avg_distance double, qty bigint"
+_CARRIED_DRAWS = ["period", "zone", "from_zone", "qty", "remaining"]
 _NO_PREDECESSOR = -1
 
 
@@ -37,6 +42,36 @@ def least_distance_moves(candidates: DataFrame) -> DataFrame:
     return _measurable(candidates).groupBy("period").applyInArrow(_optimize_hour, _MOVES)
 
 
+def carry_over_draws(totals: DataFrame, stock: DataFrame, routes: DataFrame) -> DataFrame:
+    """Plan each day hour by hour from zone ``totals``, starting from the vehicles at its stands.
+
+    In each hour, zones gain their arrivals and lose their departures. Those left short draw in zone
+    order on their nearest donors, and what is still missing is given up. Everything else carries
+    into the next hour, but not the next day. ``remaining`` is what the donor has after a draw.
+    Repeated ``stock`` rows count once, and those without a positive count not at all.
+    """
+    opening = (
+        stock.where((F.col("vehicles") > 0) & F.isnotnull("stock_day") & F.isnotnull("zone_id"))
+        .distinct()
+        .groupBy(F.col("stock_day").alias("day"), F.col("zone_id").alias("zone"))
+        .agg(F.sum("vehicles").alias("vehicles"))
+    )
+    net = F.zeroifnull("supply") - F.zeroifnull("demand")
+    traffic = totals.groupBy(quotient("period", 100).alias("day"), "zone").agg(
+        F.collect_list(F.struct("period", net.alias("net"))).alias("hours")
+    )
+    nearest_first = F.sort_array(F.collect_list(F.struct("avg_distance", "from_zone")))
+    donors = (
+        zone_links(routes, origin="from_zone", destination="zone")
+        .groupBy("zone")
+        .agg(nearest_first["from_zone"].alias("donors"))
+    )
+    # A day is one row per zone, however many stands and forecast rows it has.
+    zone_days = spread(traffic.join(opening, ["day", "zone"], "full"), "day")
+    schema = ", ".join(f"{name} bigint" for name in _CARRIED_DRAWS)
+    return zone_days.join(donors, "zone", "left").groupBy("day").applyInArrow(_plan_day, schema)
+
+
 def plan_totals(moves: DataFrame, *keys: Column | str) -> DataFrame:
     """``vehicles`` and ``empty_distance`` of a plan by ``keys``; a null distance counts as 0."""
     return moves.groupBy(*keys).agg(
@@ -79,6 +114,34 @@ def _deplete_hour(candidates: pa.Table) -> pa.Table:
     return _moves(candidates, np.concatenate(taken))
 
 
+def _plan_day(zone_days: pa.Table) -> pa.Table:
+    zone_days = zone_days.sort_by("zone")
+    zones = zone_days["zone"].to_pylist()
+    balance = dict(zip(zones, zone_days["vehicles"].fill_null(0).to_pylist()))
+    donors = dict(zip(zones, zone_days["donors"]))
+    changes = defaultdict(dict)
+    for zone, hours in zip(zones, zone_days["hours"].to_pylist()):
+        for hour in hours or []:
+            changes[hour["period"]][zone] = hour["net"]
+
+    draws = []
+    for period, nets in sorted(changes.items()):
+        for zone, net in nets.items():
+            balance[zone] += net
+        for zone in (zone for zone in nets if balance[zone] < 0):
+            for donor in donors[zone].values.to_numpy().tolist() if donors[zone].is_valid else []:
+                qty = min(-balance[zone], balance.get(donor, 0))
+                if qty > 0:
+                    balance[donor] -= qty
+                    balance[zone] += qty
+                    draws.append((period, zone, donor, qty, balance[donor]))
+                if not balance[zone]:
+                    break
+            balance[zone] = 0
+    columns = np.array(draws, np.int64).reshape(-1, len(_CARRIED_DRAWS)).T
+    return pa.table(list(columns), names=_CARRIED_DRAWS)
+
+
 def _optimize_hour(candidates: pa.Table) -> pa.Table:
     donor, stock = _amount_per_zone(candidates, "from_zone", "surplus")
     recipient, needs = _amount_per_zone(candidates, "zone", "deficit")

@@ -18,13 +18,14 @@ def is_usable_distance(distance: ColumnOrName) -> Column:
     return (as_column(distance) > 0) & is_finite(distance)
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, *carried: str) -> DataFrame:
     """Keep the five trip columns of rows with both times, both zones and a usable distance.
 
     Values are not altered. Repeats, outliers and trips that end before they start all stay.
+    The columns named in ``carried`` are kept as well.
     """
     usable = none_null(*TRIP_COLUMNS) & is_usable_distance("distance")
-    return raw.where(usable).select(*TRIP_COLUMNS)
+    return raw.where(usable).select(*TRIP_COLUMNS, *carried)
 
 
 def cleaning_status() -> Column:

@@ -1,18 +1,24 @@
 """The whole daily run: from raw trips to the next day's orders and reports."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fleetflow.functions.clock import HOURS_PER_DAY, PeriodRange, TimeWindow, midnight
 from fleetflow.functions.zones import are_known_zones
-from fleetflow.models.demand import SeasonalModel
-from fleetflow.models.forecasting import apportioned_forecast, predict_routes
+from fleetflow.models.forecasting import fractional_forecast, predict_routes
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.models.selection import refit_selected
 from fleetflow.operators import reports
-from fleetflow.plans.deployment import export_schedule, plan_days, stored_balance
-from fleetflow.plans.history import build_history
+from fleetflow.plans.deployment import (
+    export_schedule,
+    plan_days,
+    plan_deployment,
+    stored_balance,
+    stored_routes,
+)
+from fleetflow.plans.history import update_history
 from fleetflow.sources import layout
 from fleetflow.sources.exports import write_csv
 from fleetflow.sources.warehouse import Warehouse
@@ -28,32 +34,45 @@ class DailyReports(NamedTuple):
 def run_daily(
     warehouse: Warehouse, source: str, day: date, history_start: datetime, run_id: str = "daily"
 ) -> DailyReports:
-    """Load the history before ``day``, train on it, then forecast, plan and report on ``day``.
+    """Update the history, refit the selected model, then forecast, plan and report on ``day``.
 
-    Every step publishes its result together with the run's identity. So the same call finishes a
-    run that stopped and does nothing after one that succeeded. Another ``run_id`` starts over,
-    for instance after a late delivery.
+    Only new and changed deliveries are read. Every later step publishes its result together with
+    the run's identity. So the same call finishes a run that stopped and plans nothing after one
+    that succeeded. Another ``run_id`` plans the day again, for instance after a late delivery.
     """
-    start = midnight(day)
     run_id = f"{run_id} for {day} from {source} since {history_start}"
-    window = TimeWindow(history_start, start - timedelta.resolution)
-    build_history(warehouse, source, window, run_id)
-    # No vehicle can be sent to or from the zone that stands for unreadable ids.
-    routes = warehouse.table(layout.ROUTES).read().where(are_known_zones("pu_zone", "do_zone"))
+    # The stored history has no end, so it is the same for all days. The model stops at ``day``.
+    update_history(warehouse, source, TimeWindow(history_start, datetime.max))
+    routes = stored_routes(warehouse)
 
     models = ModelStore(warehouse, ROUTE_DEMAND_MODEL)
-    forecast, marks = warehouse.table(layout.FORECAST), {"forecast": run_id}
+    forecast, marks = warehouse.table(layout.MODEL_FORECAST), {"forecast": run_id}
     if not forecast.is_done(marks):
         if models.notes().get("run_id") != run_id:
             history = warehouse.table(layout.ROUTE_DEMAND).read()
-            models.save(SeasonalModel.fit(history, start), run_id=run_id)
-        predictions = predict_routes(models.load(), routes, start, HOURS_PER_DAY)
-        forecast.overwrite(apportioned_forecast(predictions), marks)
+            refit_selected(models, history, midnight(day), run_id=run_id)
+        predictions = predict_routes(models.load(), routes, midnight(day), HOURS_PER_DAY)
+        forecast.overwrite(fractional_forecast(predictions), marks)
 
-    plan_days(warehouse, forecast.read(), routes, [day], run_id)
+    # A trip with one unreadable zone counts at its known end, but no vehicle can be sent to or
+    # from the zone that stands for such ids.
+    drivable = routes.where(are_known_zones("pu_zone", "do_zone"))
+    plan_days(warehouse, forecast.read(), routes, [day], run_id, drivable)
     return _export_reports(warehouse, routes, day, run_id)
 
 
+def plan_from_model(warehouse: Warehouse, day: date, version: int | None = None) -> DataFrame:
+    """Replace and return the orders of ``day``, from a stored model version or the latest.
+
+    Nothing is trained. The forecast covers all stored routes and is stored unrounded.
+    """
+    model = ModelStore(warehouse, ROUTE_DEMAND_MODEL).load(version)
+    routes, periods = stored_routes(warehouse), PeriodRange.of_day(day)
+    predictions = predict_routes(model, routes, midnight(day), HOURS_PER_DAY)
+    forecast = warehouse.store(layout.MODEL_FORECAST, fractional_forecast(predictions))
+    return plan_deployment(warehouse, forecast, routes, periods).where(periods.contains())
+
+
 def _export_reports(
     warehouse: Warehouse, routes: DataFrame, day: date, run_id: str
 ) -> DailyReports:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import PeriodRange
 from fleetflow.functions.rows import stacked
-from fleetflow.operators import balance
+from fleetflow.operators import balance, reports
 from fleetflow.operators.allocation import allocate_nearest, donor_candidates
 from fleetflow.operators.balance import ZONE_HOUR
-from fleetflow.operators.flows import forecast_flows, zone_demand, zone_supply
+from fleetflow.operators.flows import forecast_flows
 from fleetflow.operators.reports import SCHEDULE_ORDER
-from fleetflow.operators.stock_allocation import least_distance_moves, plan_totals
+from fleetflow.operators.stock_allocation import carry_over_draws, least_distance_moves, plan_totals
 from fleetflow.session import checkpointed, concurrently
 from fleetflow.sources import layout
 from fleetflow.sources.catalog import measure, publish_view
@@ -36,7 +36,8 @@ SCHEDULE_SCHEMA = (
 def setup_planning(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame) -> DataFrame:
     """Start afresh: four empty planning tables, and five stacked views over the forecast.
 
-    Returns ``(object_name, kind, row_count)`` for all nine.
+    Returns ``(object_name, kind, row_count)`` for all nine. The views last for this session. The
+    zone totals are computed once, for all four views that rest on them.
     """
     tables = [warehouse.table(spec) for spec in (*SNAPSHOTS, layout.ORDERS)]
     concurrently(warehouse.spark, StoredTable.clear, tables)
@@ -47,11 +48,11 @@ def setup_planning(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame)
         return publish_view(rows, name)
 
     flows = view("v_flows", forecast_flows(forecast, routes))
-    demand = view("v_demand", zone_demand(flows).drop("period_ts"))
-    supply = view("v_supply", zone_supply(flows).drop("period_ts"))
-    two_sided = balance.with_imbalance(demand.join(supply, ZONE_HOUR))
-    view("v_surplus", balance.surpluses(two_sided))
-    view("v_deficit", balance.deficits(two_sided))
+    totals = checkpointed(balance.zone_balance(flows))
+    view("v_demand", balance.demands(totals))
+    view("v_supply", totals.where(F.isnotnull("supply")).select(*ZONE_HOUR, "supply"))
+    view("v_surplus", balance.surpluses(totals))
+    view("v_deficit", balance.deficits(totals))
     return stacked(
         measure(warehouse.spark, name).select(
             F.col("name").alias("object_name"), F.lit(kind).alias("kind"), "row_count"
@@ -80,6 +81,37 @@ def stored_balance(warehouse: Warehouse) -> DataFrame:
     return demand.join(surplus, ZONE_HOUR, "left").join(deficit, ZONE_HOUR, "left")
 
 
+def stored_routes(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's route table. Planning without one would cancel all orders, so that fails."""
+    table = warehouse.table(layout.ROUTES)
+    if not table.exists():
+        raise LookupError(f"{table.name} has not been loaded")
+    table.register()
+    return warehouse.spark.table(table.name)
+
+
+def stored_reports(warehouse: Warehouse, zone: int) -> tuple[DataFrame, DataFrame]:
+    """One zone's chart data and dispatch schedule, in reading order, from stored tables alone.
+
+    Nothing is planned again, so they show the orders as they stand, hand-made changes included.
+    The schedule has each order that answers a deficit, once per stored route back to its donor.
+    """
+    current = stored_balance(warehouse).where(F.col("zone") == zone)
+    orders = warehouse.table(layout.ORDERS).read().where(F.col("zone") == zone)
+    routes_back = (
+        stored_routes(warehouse)
+        .where(F.col("pu_zone") == zone)
+        .select(F.col("do_zone").alias("from_zone"), "avg_distance")
+    )
+    schedule = (
+        reports.with_deficit(orders, current)
+        .join(routes_back, "from_zone")
+        .select("period", "deficit", "qty", "from_zone", "avg_distance")
+        .orderBy(*SCHEDULE_ORDER)
+    )
+    return reports.balance_series(current, orders).drop("zone").orderBy("period"), schedule
+
+
 def plan_deployment(
     warehouse: Warehouse, forecast: DataFrame, routes: DataFrame, periods: PeriodRange
 ) -> DataFrame:
@@ -95,12 +127,18 @@ def plan_deployment(
 
 
 def plan_days(
-    warehouse: Warehouse, forecast: DataFrame, routes: DataFrame, days: Iterable[date], run_id: str
+    warehouse: Warehouse,
+    forecast: DataFrame,
+    routes: DataFrame,
+    days: Iterable[date],
+    run_id: str,
+    drivable: DataFrame | None = None,
 ) -> list[date]:
     """Replace the stored orders one day at a time; return the days that had to be planned.
 
     Each day's orders are published together with ``run_id``. Repeating it after a stop skips the
-    finished days, and a day that was cut short has left no trace in the table.
+    finished days, and a day that was cut short has left no trace in the table. Orders follow
+    the ``drivable`` routes, by default all of them; the forecast always counts in full.
     """
     orders = warehouse.table(layout.ORDERS)
     marks = {day: {f"plan {day}": run_id} for day in days}
@@ -108,7 +146,8 @@ def plan_days(
     if pending:
         is_pending = reduce(or_, (periods.contains() for periods in pending.values()))
         current = refresh_snapshots(warehouse, forecast, routes)
-        draws = checkpointed(allocate_nearest(current.where(is_pending), routes))
+        drivable = routes if drivable is None else drivable
+        draws = checkpointed(allocate_nearest(current.where(is_pending), drivable))
         for day, periods in pending.items():
             orders.replace_periods(periods, draws, marks[day])
     return list(pending)
@@ -122,6 +161,16 @@ def plan_least_distance(warehouse: Warehouse, forecast: DataFrame, routes: DataF
     return plan_totals(moves, "period")
 
 
+def plan_carry_over(
+    warehouse: Warehouse, forecast: DataFrame, routes: DataFrame, stock: DataFrame
+) -> DataFrame:
+    """Plan all days from their opening ``stock``, store the draws as the orders and return them."""
+    totals = balance.zone_totals(forecast_flows(forecast, routes))
+    draws = checkpointed(carry_over_draws(totals, stock, routes))
+    warehouse.table(layout.ORDERS).overwrite(draws)
+    return draws
+
+
 def export_schedule(schedule: DataFrame, folder: str) -> DataFrame:
     """Write a schedule to a new folder of CSV files, zone by zone, and read it back."""
     write_csv(schedule, folder, ["zone", *SCHEDULE_ORDER])

@@ -1,30 +1,41 @@
-"""Loading observed history: from raw deliveries to the tables that models and reports read."""
+"""Loading observed history: from raw deliveries to the tables that models and reports read.
+
+Trips are stored by delivery, together with a fingerprint of the files they came from. Each table
+built on them records the version that it reflects. A load therefore reads only the deliveries that
+differ and rewrites only the months that they change, and one that stopped is finished by the next.
+"""
 
 import logging
-import uuid
-from collections.abc import Callable, Collection
-from functools import cache
+import re
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetflow.functions.clock import TimeWindow
+from fleetflow.functions.clock import TimeWindow, seconds_between
+from fleetflow.functions.numbers import quotient
 from fleetflow.functions.rows import stacked
+from fleetflow.functions.zones import dropoff_zone, pickup_zone, route_key
 from fleetflow.operators import routes
 from fleetflow.operators.flows import hourly_flows, route_demand, route_supply
 from fleetflow.operators.quality import delivery_quality
 from fleetflow.operators.route_pairs import pair_deficit, pair_surplus, route_loads
 from fleetflow.operators.trips import (
     KEPT,
+    TRIP_COLUMNS,
+    ZONE_COLUMNS,
     clean_trips,
     cleaning_status,
+    has_plausible_duration,
     picked_up_within,
     with_zone_ids,
 )
+from fleetflow.plans.maintenance import store_routes
 from fleetflow.session import checkpointed
 from fleetflow.sources import layout
-from fleetflow.sources.catalog import measure, publish_view
-from fleetflow.sources.deliveries import read_raw_trips
+from fleetflow.sources.catalog import measure, publish_lasting_view, publish_view
+from fleetflow.sources.deliveries import delivery_fingerprints, read_checked, read_deliveries
 from fleetflow.sources.tables import TableSpec
 from fleetflow.sources.warehouse import Warehouse
 
@@ -42,61 +53,155 @@ HISTORY_TABLES = {
 
 
 def ingest_trips(warehouse: Warehouse, source: str) -> DataFrame:
-    """Store the usable trips of all deliveries under ``source``. Needs no shuffle."""
-    trips = clean_trips(read_raw_trips(warehouse.spark, source))
-    return _store_and_count(warehouse, layout.TRIPS, trips)
-
+    """Make the stored trips the usable ones of all deliveries under ``source``, and return them.
 
-def store_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Store the mean distance of every route of the clean ``trips``."""
-    distances = routes.route_distances(with_zone_ids(trips))
-    return _store_and_count(warehouse, layout.ROUTE_DISTANCES, distances)
+    Only new and changed deliveries are read, without a shuffle; those that are gone are removed.
+    If a file lacks a trip column, the load fails and nothing changes.
+    """
+    table = warehouse.table(layout.TRIPS)
+    offered, known = delivery_fingerprints(warehouse.spark, source), table.marks()
+    marks = dict.fromkeys(known, "withdrawn") | {str(one): files for one, files in offered.items()}
+    if not table.is_done(marks):
+        changed = [name for name, files in marks.items() if known.get(name) != files]
+        raw = read_deliveries(warehouse.spark, source, [d for d in offered if str(d) in changed])
+        table.replace_partitions(changed, clean_trips(raw, "delivery"), marks)
+    stored = table.read().select(*TRIP_COLUMNS)
+    log.info("Stored %d rows in %s", stored.count(), table.name)
+    return stored
 
 
-def strict_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Mean distances over trips with two usable zone ids; the refused texts go to a table."""
-    checked = checkpointed(routes.checked_routes(trips))
-    _store_and_count(warehouse, layout.REFUSED_ZONES, routes.refused_zone_texts(checked))
-    return routes.accepted_routes(checked)
+def ingest_source(
+    warehouse: Warehouse, name: str, pattern: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Replace the rows of the source ``name`` in the table of all sources, and return that table.
 
+    ``pattern`` matches the source's Parquet folders, as in ``/data/meters/yr=*/mo=*``. ``columns``
+    gives the source's name, in any case, for each trip column that it calls otherwise. Numeric
+    zones become text. If a file lacks one of the columns, the load fails and nothing changes.
+    """
+    if not re.fullmatch(r"[A-Za-z][\w-]*", name, re.ASCII):
+        raise ValueError(f"A source's name must be a plain word, not {name!r}")
+    if unknown := sorted(columns.keys() - set(TRIP_COLUMNS)):
+        raise ValueError(f"Trips have no columns {unknown}")
+    spark = warehouse.spark
+    found = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(pattern).schema
+    by_name = {field.name.lower(): field for field in found}
+    fields = []
+    for theirs in (columns.get(ours, ours) for ours in TRIP_COLUMNS):
+        if theirs.lower() not in by_name:
+            raise ValueError(f"{pattern} lacks the column {theirs}")
+        fields.append(by_name[theirs.lower()])
 
-def quarantine_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Store the usable trips, and the rest unchanged with a reason; report on each delivery."""
-    rejected = raw.withColumn("status", cleaning_status()).where(F.col("status") != KEPT)
-    warehouse.store(layout.TRIPS, clean_trips(raw))
-    warehouse.store(layout.QUARANTINE, rejected)
-    return delivery_quality(raw)
+    schema = StructType(fields)
+    reader = spark.read.option("recursiveFileLookup", True)
+    raw = read_checked(reader, [pattern], schema, schema.names).toDF(*TRIP_COLUMNS)
+    table = warehouse.table(layout.SOURCE_TRIPS)
+    table.replace_partitions([name], clean_trips(raw).withColumn("source", F.lit(name)))
+    stored = table.read()
+    log.info("Stored %d rows in %s", stored.count(), table.name)
+    return stored
 
 
-def build_history(
-    warehouse: Warehouse, source: str, window: TimeWindow, run_id: str | None = None
-) -> set[str]:
-    """Store and register the six history tables; return the names of those that were reused.
+def update_history(warehouse: Warehouse, source: str, window: TimeWindow) -> None:
+    """Bring trips, routes, route demand and route supply in line with ``source``.
 
-    A new ``run_id``, or none, replaces all six. Repeating the ``run_id`` of a run that stopped
-    finishes it: the tables that it completed from the same source and window are kept.
+    The result is that of a full rebuild. Demand and supply cover the pickups within ``window``.
     """
-    marks = {"history": f"{run_id or uuid.uuid4()}: {source}, {window.start} to {window.end}"}
-    reused = set()
+    ingest_trips(warehouse, source)
+    _update_routes(warehouse)
+    _update_hourly_counts(warehouse, window)
+
+
+def build_history(warehouse: Warehouse, source: str, window: TimeWindow) -> set[str]:
+    """Update and register all six history tables; return the names of those that were current."""
+    tables = [warehouse.table(spec) for spec in HISTORY_TABLES]
+    before = {table: table.versions.latest().number for table in tables}
+    update_history(warehouse, source, window)
+    _update_route_pairs(warehouse)
+    return {table.spec.name for table in tables if table.versions.latest().number == before[table]}
+
+
+def _update_routes(warehouse: Warehouse) -> None:
+    """Sums are kept per delivery and never subtracted, so no rounding error builds up in a mean."""
+    trips, totals = warehouse.table(layout.TRIPS), warehouse.table(layout.ROUTE_TOTALS)
+    marks = {"trips": str(trips.versions.latest().number)}
+    if not totals.is_done(marks):
+        changed = trips.changed_since(int(totals.marks().get("trips", 0)))
+        seconds = F.when(has_plausible_duration(), seconds_between("pickup_ts", "dropoff_ts"))
+        sums = (
+            with_zone_ids(trips.read(changed))
+            .groupBy("delivery", *ZONE_COLUMNS)
+            .agg(
+                F.count("*").alias("trips"),
+                F.sum("distance").alias("distance"),
+                F.count(seconds).alias("timed_trips"),
+                F.sum(seconds).alias("seconds"),
+            )
+        )
+        totals.replace_partitions(changed, sums.hint("rebalance", "delivery"), marks)
+
+    if not warehouse.table(layout.ROUTES).is_done(marks):
+        minutes = quotient(F.sum("seconds"), 60 * F.nullifzero(F.sum("timed_trips")))
+        means = (
+            totals.read()
+            .groupBy(*ZONE_COLUMNS)
+            .agg(
+                (F.sum("distance") / F.sum("trips")).alias("avg_distance"),
+                minutes.alias("avg_minutes"),
+            )
+        )
+        store_routes(warehouse, means.withColumn("route_key", route_key()), marks)
+
 
-    def stored(spec: TableSpec, build: Callable[[], DataFrame]) -> DataFrame:
+def _update_hourly_counts(warehouse: Warehouse, window: TimeWindow) -> None:
+    """Count the changed deliveries as they are now, less what they contributed before."""
+    trips = warehouse.table(layout.TRIPS)
+    version = trips.versions.latest().number
+    marks = {"trips": str(version), "window": f"{window.start} to {window.end}"}
+    flow_changes = {}
+    for spec, count, measure_name in (
+        (layout.ROUTE_DEMAND, route_demand, "demand"),
+        (layout.ROUTE_SUPPLY, route_supply, "supply"),
+    ):
         table = warehouse.table(spec)
         if table.is_done(marks):
-            reused.add(spec.name)
+            continue
+        known = table.marks()
+        since = int(known["trips"]) if known.get("window") == marks["window"] else 0
+        if since not in flow_changes:
+            changed = trips.changed_since(since)
+            old, new = (
+                hourly_flows(with_zone_ids(picked_up_within(trips.read(changed, number), window)))
+                for number in (since, version)
+            )
+            taken_back = old.withColumn("demand", -F.col("demand"))
+            flows = new.unionByName(taken_back).select("pu_ts", "do_ts", *ZONE_COLUMNS, "demand")
+            flow_changes[since] = checkpointed(flows)
+        has_trips = F.col(measure_name) != 0
+        changes = count(flow_changes[since]).where(has_trips)
+        if since:
+            table.add(checkpointed(changes), [measure_name], marks, keep=has_trips)
         else:
-            table.overwrite(build(), marks)
-        return table.read()
+            table.overwrite(changes, marks)
 
-    clean = stored(layout.TRIPS, lambda: clean_trips(read_raw_trips(warehouse.spark, source)))
-    trips = with_zone_ids(clean)
-    stored(layout.ROUTES, lambda: routes.planning_routes(trips))
-    flows = cache(lambda: checkpointed(hourly_flows(picked_up_within(trips, window))))
-    stored(layout.ROUTE_DEMAND, lambda: route_demand(flows()))
-    stored(layout.ROUTE_SUPPLY, lambda: route_supply(flows()))
-    loads = cache(lambda: checkpointed(route_loads(flows())))
-    stored(layout.PAIR_SURPLUS, lambda: pair_surplus(loads()))
-    stored(layout.PAIR_DEFICIT, lambda: pair_deficit(loads()))
-    return reused
+
+def _update_route_pairs(warehouse: Warehouse) -> None:
+    """Compare inbound and outbound routes again in the months in which either has changed."""
+    demand, supply = warehouse.table(layout.ROUTE_DEMAND), warehouse.table(layout.ROUTE_SUPPLY)
+    marks = {side.spec.name: str(side.versions.latest().number) for side in (demand, supply)}
+    for spec, compare in ((layout.PAIR_SURPLUS, pair_surplus), (layout.PAIR_DEFICIT, pair_deficit)):
+        table = warehouse.table(spec)
+        if table.is_done(marks):
+            continue
+        months = set()
+        for side in (demand, supply):
+            months |= side.changed_since(int(table.marks().get(side.spec.name, 0)))
+        outbound = demand.read(months).withColumnRenamed("period_ts", "pu_ts")
+        inbound = supply.read(months).withColumnsRenamed({"period_ts": "do_ts", "supply": "demand"})
+        flow_ends = outbound.unionByName(inbound, allowMissingColumns=True).withColumns(
+            {"pu_zone": pickup_zone(), "do_zone": dropoff_zone()}
+        )
+        table.replace_partitions(months, compare(route_loads(flow_ends)), marks)
 
 
 def history_summary(warehouse: Warehouse, reused: Collection[str] | None = None) -> DataFrame:
@@ -110,17 +215,57 @@ def history_summary(warehouse: Warehouse, reused: Collection[str] | None = None)
     return summary.withColumn("reused", F.col("table_name").isin(list(reused)))
 
 
+def store_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
+    """Store the mean distance of every route of the clean ``trips``."""
+    distances = routes.route_distances(with_zone_ids(trips))
+    return _store_and_count(warehouse, layout.ROUTE_DISTANCES, distances)
+
+
+def strict_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
+    """Mean distances over trips with two usable zone ids; the refused texts go to a table."""
+    checked = checkpointed(routes.checked_routes(trips))
+    _store_and_count(warehouse, layout.REFUSED_ZONES, routes.refused_zone_texts(checked))
+    return routes.accepted_routes(checked)
+
+
+def quarantine_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Store usable and rejected trips apart, then store and return a report on each delivery.
+
+    One scan of ``raw`` fills a folder per status, which SQL users find as ``kept_trips`` and
+    ``quarantined_trips``. Rejected rows are unchanged. Notes can be long, so kept rows lose theirs,
+    and repeats are recognised by the note's SHA-256 beside the other nine columns.
+    """
+    screened = warehouse.table(layout.SCREENED_TRIPS)
+    screened.overwrite(
+        raw.withColumn("status", cleaning_status())
+        .withColumn("note_digest", F.sha2("meter_note", 256))
+        .withColumn("meter_note", F.when(F.col("status") != KEPT, F.col("meter_note")))
+    )
+    for view, columns, comparison in (
+        ("kept_trips", ", ".join(TRIP_COLUMNS), "="),
+        ("quarantined_trips", "* EXCEPT (note_digest)", "<>"),
+    ):
+        query = f"SELECT {columns} FROM $db.{screened.spec.name} WHERE status {comparison} '{KEPT}'"
+        publish_lasting_view(warehouse.spark, warehouse.database, view, query)
+    report = delivery_quality(screened.read().drop("meter_note", "status"))
+    return warehouse.store(layout.DELIVERY_QUALITY, report)
+
+
 def publish_history_views(
     trips: DataFrame, borough_matches: DataFrame, window: TimeWindow
 ) -> DataFrame:
-    """Publish seven views over the clean ``trips`` and return ``(view_name, row_count)``."""
+    """Publish seven views over the clean ``trips`` and return ``(view_name, row_count)``.
+
+    They last for this session. The flows are computed once, for all five views that rest on them.
+    """
     names = []
 
     def view(name: str, rows: DataFrame) -> DataFrame:
         names.append(name)
         return publish_view(rows, name)
 
-    flows = view("flows", hourly_flows(picked_up_within(with_zone_ids(trips), window)))
+    in_window = picked_up_within(with_zone_ids(trips), window)
+    flows = view("flows", checkpointed(hourly_flows(in_window)))
     view("route_demand", route_demand(flows))
     view("route_supply", route_supply(flows))
     loads = route_loads(flows)

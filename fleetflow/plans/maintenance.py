@@ -14,7 +14,8 @@ from fleetflow.operators.routes import is_usable_upload, uploaded_distances, wit
 from fleetflow.operators.trips import clean_trips, picked_up_within, with_zone_ids
 from fleetflow.session import checkpointed
 from fleetflow.sources import catalog, layout, schemas
-from fleetflow.sources.deliveries import Delivery, list_deliveries, read_deliveries
+from fleetflow.sources.deliveries import Delivery, delivery_fingerprints, read_deliveries
+from fleetflow.sources.tables import Marks
 from fleetflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,17 +38,21 @@ def merge_deliveries(
 
     By default all deliveries under ``source`` are offered. One that was merged before is skipped
     without being read. Late trips add to the counts of the earlier months they belong to.
+
+    Counts cannot be taken back here, so a delivery whose files have changed since its merge is
+    refused. ``update_history`` handles such corrections.
     """
     table = warehouse.table(layout.ROUTE_PICKUPS)
-    offered = list_deliveries(warehouse.spark, source) if deliveries is None else deliveries
-    labels = {f"delivery {delivery.year}-{delivery.month:02d}": delivery for delivery in offered}
-    merged = table.marks()
-    new = {label: delivery for label, delivery in labels.items() if label not in merged}
+    present, merged = delivery_fingerprints(warehouse.spark, source), table.marks()
+    offered = sorted(present if deliveries is None else present.keys() & set(deliveries))
+    if changed := [str(d) for d in offered if merged.get(str(d), present[d]) != present[d]]:
+        raise ValueError(f"The files of the deliveries {changed} have changed since their merge")
+    new = [delivery for delivery in offered if str(delivery) not in merged]
     if new:
-        raw = read_deliveries(warehouse.spark, source, list(new.values()))
+        raw = read_deliveries(warehouse.spark, source, new)
         pickups = route_demand(_flows(raw)).select("period", "route_key", "demand")
-        table.add(checkpointed(pickups), ["demand"], dict.fromkeys(new, "merged"))
-    return list(new.values())
+        table.add(checkpointed(pickups), ["demand"], {str(one): present[one] for one in new})
+    return new
 
 
 def store_zone_pickups(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -69,11 +74,28 @@ def import_uploads(warehouse: Warehouse, folder: str) -> DataFrame:
     return warehouse.spark.table(name)
 
 
-def merge_uploads(warehouse: Warehouse, uploads: DataFrame) -> MergeCounts:
-    """Upsert the usable uploaded distances into the stored routes. Repeating it is harmless."""
-    table = warehouse.table(layout.ROUTES)
-    merged = checkpointed(with_distances(table.read(), uploaded_distances(uploads)))
-    table.overwrite(merged)
+def store_routes(warehouse: Warehouse, routes: DataFrame, marks: Marks | None = None) -> None:
+    """Replace the stored routes. The uploads that were accepted so far still override them."""
+    accepted = warehouse.table(layout.ACCEPTED_UPLOADS).read()
+    warehouse.table(layout.ROUTES).overwrite(with_distances(routes, accepted), marks)
+
+
+def merge_uploads(
+    warehouse: Warehouse, uploads: DataFrame, decimals: int | None = 8
+) -> MergeCounts:
+    """Upsert the usable uploaded distances into the stored routes. Repeating it is harmless.
+
+    They are also kept in a table of their own, so that they survive every reload of the routes.
+    Means are rounded to ``decimals``, lest the order of an addition decide which donor is nearest.
+    """
+    distances = uploaded_distances(uploads)
+    if decimals is not None:
+        distances = distances.withColumn("avg_distance", F.round("avg_distance", decimals))
+    distances = checkpointed(distances)
+    accepted, table = warehouse.table(layout.ACCEPTED_UPLOADS), warehouse.table(layout.ROUTES)
+    accepted.overwrite(accepted.read().join(distances, "route_key", "anti").unionByName(distances))
+    merged = checkpointed(with_distances(table.read(), distances))
+    table.overwrite(merged, table.marks())
     refused = uploads.where(~is_usable_upload()).select(F.lit("refused").alias("change"))
     changes = merged.select("change").union(refused)
     tallies = (F.count_if(F.col("change") == change) for change in MergeCounts._fields)

@@ -3,14 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetflow.dataset import Dataset
-from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY, PLAN_PERIODS
+from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY, PLAN_PERIODS, REPORT_ZONE
 from fleetflow.functions.clock import PeriodRange
 from fleetflow.operators import reports
+from fleetflow.operators.allocation import allocate_nearest
 from fleetflow.operators.flows import route_demand, route_supply, trip_flows
 from fleetflow.operators.route_pairs import pair_deficit, pair_surplus, route_loads
-from fleetflow.plans import deployment, history, maintenance
+from fleetflow.plans import deployment, history, maintenance, publishing
 from fleetflow.plans.daily import run_daily
 from fleetflow.session import scratch_folder
 from fleetflow.sources import layout
@@ -106,10 +108,49 @@ def merge_uploaded_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     routes = warehouse.table(layout.ROUTES)
     routes.overwrite(data.routes())
-    maintenance.merge_uploads(warehouse, data.read("route_uploads"))
+    maintenance.merge_uploads(warehouse, data.read("route_uploads"), decimals=None)
     return routes.read()
 
 
+def plan_with_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan each day from the vehicles at its stands, keeping unused ones for the next hour."""
+    data = Dataset(spark, data_dir)
+    forecast, stock = data.read("route_forecast"), data.read("opening_stock")
+    return deployment.plan_carry_over(Warehouse.scratch(spark), forecast, data.routes(), stock)
+
+
+def plan_from_stored_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the whole forecast on stored routes, whose merged uploads have survived a reload."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    maintenance.store_routes(warehouse, data.routes())
+    maintenance.merge_uploads(warehouse, data.read("route_uploads"))
+    maintenance.store_routes(warehouse, data.routes())
+    routes = deployment.stored_routes(warehouse)
+    balance = deployment.refresh_snapshots(warehouse, data.read("route_forecast"), routes)
+    return warehouse.store(layout.ORDERS, allocate_nearest(balance, routes))
+
+
+def report_stored_plan(spark: SparkSession, data_dir: str, zone: int = REPORT_ZONE) -> DataFrame:
+    """One zone's ``series`` and ``schedule`` reports on the orders as they are stored."""
+    data = Dataset(spark, data_dir)
+    warehouse = _with_orders(data)
+    maintenance.store_routes(warehouse, data.routes())
+    deployment.refresh_snapshots(warehouse, data.read("route_forecast"), data.routes())
+    series, schedule = deployment.stored_reports(warehouse, zone)
+    return (
+        series.select(F.lit("series").alias("report"), "*")
+        .withColumnRenamed("deployed", "qty")
+        .unionByName(schedule.withColumn("report", F.lit("schedule")), allowMissingColumns=True)
+    )
+
+
+def publish_lasting_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and load a warehouse, and read its zone traffic from another session."""
+    place = Warehouse.scratch(spark)
+    publishing.publish_warehouse(spark, place.database, place.location, data_dir)
+    return publishing.zone_traffic(spark.newSession(), place.database)
+
+
 def trips_to_deployment(spark: SparkSession, data_dir: str, day: date = PLAN_DAY) -> DataFrame:
     """Run everything from raw trips to the orders for ``day``; return the exported schedule."""
     data = Dataset(spark, data_dir)

@@ -79,9 +79,9 @@ PLANNED_ORDERS_SQL = replanned_orders_sql(ON_PLAN_DAY)
 
 FULL_SCHEDULE_SQL = f"WITH {FORECAST_STEPS} SELECT * FROM schedule"
 
-MERGED_ROUTES_SQL = """
+_MERGED_ROUTES = """
 WITH uploaded AS (
-    SELECT route_key, pu_zone, do_zone, avg(avg_distance) AS distance FROM route_uploads
+    SELECT route_key, pu_zone, do_zone, {mean} AS distance FROM route_uploads
     WHERE pu_zone BETWEEN 0 AND 999 AND do_zone BETWEEN 0 AND 999
       AND route_key = 1000000 + 1000 * pu_zone::HUGEINT + do_zone
       AND isfinite(avg_distance) AND avg_distance > 0
@@ -90,3 +90,32 @@ WITH uploaded AS (
 SELECT r.* REPLACE (coalesce(distance, avg_distance) AS avg_distance)
 FROM zone_routes r LEFT JOIN uploaded USING (route_key)
 UNION ALL SELECT *, NULL FROM uploaded ANTI JOIN zone_routes USING (route_key)"""
+
+MERGED_ROUTES_SQL = _MERGED_ROUTES.format(mean="avg(avg_distance)")
+
+ORDERS_ON_MERGED_ROUTES_SQL = f"""
+WITH merged_routes AS ({_MERGED_ROUTES.format(mean="round(avg(avg_distance), 8)")}),
+{FORECAST_STEPS.replace("zone_routes", "merged_routes")}
+SELECT period, zone, from_zone, qty FROM draws"""
+
+
+def stored_plan_reports_sql(zone: int) -> str:
+    """Both reports on the stored orders of one zone."""
+    return f"""WITH {FORECAST_STEPS},
+own AS (SELECT fcst_period AS period, from_zone, qty FROM stored_orders WHERE zone_id = {zone})
+SELECT 'series' AS report, period, demand, coalesce(deficit, 0) AS deficit,
+    coalesce(surplus, 0) AS surplus,
+    (SELECT coalesce(sum(qty), 0) FROM own WHERE own.period = balance.period)::BIGINT AS qty,
+    NULL::BIGINT AS from_zone, NULL::DOUBLE AS avg_distance
+FROM balance WHERE zone = {zone} AND demand IS NOT NULL
+UNION ALL SELECT 'schedule', period, NULL, deficit, NULL, qty, from_zone, avg_distance
+FROM own JOIN balance USING (period) JOIN zone_routes ON pu_zone = zone AND do_zone = from_zone
+WHERE zone = {zone} AND deficit > 0"""
+
+
+STORED_PLAN_REPORTS_SQL = stored_plan_reports_sql(161)
+
+ZONE_TRAFFIC_SQL = f"""WITH {TRIP_STEPS}, {FORECAST_STEPS}
+SELECT 1 AS observed, period, zone, coalesce(demand, 0) AS demand, coalesce(supply, 0) AS supply
+FROM observed
+UNION ALL SELECT 0, period, zone, coalesce(demand, 0), coalesce(supply, 0) FROM balance"""

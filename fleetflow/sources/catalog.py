@@ -1,6 +1,7 @@
 """Giving folders and queries names that SQL users can select from."""
 
 from collections.abc import Mapping
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,25 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_folder(
-    spark: SparkSession, name: str, folder: str, schema: str | None = None, replace: bool = False
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: str | None = None,
+    replace: bool = False,
+    nested: bool = False,
 ) -> None:
     """Name a Parquet folder in place, under ``schema`` or else the schema of its files.
 
     A name that is taken stays as it is, unless ``replace`` is set. The table is external:
-    replacing or dropping it leaves its files.
+    replacing or dropping it leaves its files. With ``nested``, it takes in the files of all present
+    and future subfolders.
     """
     if replace:
         unregister(spark, name)
     columns = f"({schema})" if schema else ""
+    options = "OPTIONS (recursiveFileLookup true)" if nested else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} {columns} USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} {columns} USING parquet {options} "
         f"LOCATION {_text(files.qualified(spark, folder))}"
     )
     inferred = [] if schema else spark.catalog.listColumns(_quoted(name))
@@ -33,21 +41,21 @@ def register_folder(
 
 
 def register_partitions(
-    spark: SparkSession, name: str, root: str, schema: str, key: str, folders: Mapping[int, str]
+    spark: SparkSession, name: str, root: str, schema: str, key: str, folders: Mapping[str, str]
 ) -> None:
-    """Name a table with one folder per value of the integer ``key``, replacing an earlier entry.
+    """Name a table with one folder per value of the column ``key``, replacing an earlier entry.
 
     The entry is completed under another name first, so no reader finds it without partitions.
     """
     draft = f"{name}__draft"
     unregister(spark, draft)
     spark.sql(
-        f"CREATE TABLE {_quoted(draft)} ({schema}, {key} int) USING parquet "
+        f"CREATE TABLE {_quoted(draft)} ({schema}) USING parquet "
         f"PARTITIONED BY ({key}) LOCATION {_text(root)}"
     )
     if folders:
         partitions = " ".join(
-            f"PARTITION ({key} = {value}) LOCATION {_text(folder)}"
+            f"PARTITION ({key} = {_text(value)}) LOCATION {_text(folder)}"
             for value, folder in folders.items()
         )
         spark.sql(f"ALTER TABLE {_quoted(draft)} ADD {partitions}")
@@ -70,6 +78,12 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def publish_lasting_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Create or replace a view in the catalog. In ``query``, ``$db`` stands for the database."""
+    text = Template(query).substitute(db=_quoted(database))
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {text}")
+
+
 def measure(spark: SparkSession, name: str, total_of: str | None = None) -> DataFrame:
     """``(name, row_count, total)`` of a table or view, queried by its name in SQL.
 

@@ -1,15 +1,28 @@
 """Raw trips as they are delivered: one folder ``pu_year=<year>/pu_month=<month>`` per month."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
+from fleetflow.operators.trips import TRIP_COLUMNS
 from fleetflow.sources import files
 from fleetflow.sources.schemas import RAW_TRIPS
 
-_FOLDER = "pu_year={}/pu_month={}"
-_ANY_FOLDER = _FOLDER.format("*", "*")
+# For each type, a value that no real row holds, as a SQL literal.
+_ABSENT = {
+    "string": "'absent column 6f1c29d4b7e8'",
+    "array<string>": "array('absent column 6f1c29d4b7e8')",
+    "int": "-2147483641",
+    "bigint": "-9223372036854775801L",
+    "float": "-3.1415927E37F",
+    "double": "-3.141592653589793E307D",
+    "timestamp": "TIMESTAMP '1601-02-03 04:05:06.070809Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1601-02-03 04:05:06.070809'",
+}
 
 
 class Delivery(NamedTuple):
@@ -18,31 +31,92 @@ class Delivery(NamedTuple):
     year: int
     month: int
 
+    def __str__(self) -> str:
+        return str(self.year * 100 + self.month)
+
+
+# A source without year and month folders is delivered as a whole.
+WHOLE_SOURCE = Delivery(0, 0)
+
 
 def list_deliveries(spark: SparkSession, source: str) -> list[Delivery]:
     """The deliveries under ``source``, oldest first, from the folder names alone."""
-    return sorted(
-        Delivery(*(int(part.partition("=")[2]) for part in folder.split("/")[-2:]))
-        for folder in files.matching(spark, f"{source}/{_ANY_FOLDER}")
+    return sorted(set(_delivery_folders(spark, source).values()))
+
+
+def delivery_fingerprints(spark: SparkSession, source: str) -> dict[Delivery, str]:
+    """A digest of the names, sizes and times of each delivery's files. No file is opened."""
+    reader = spark.read.format("binaryFile")
+    if folders := _delivery_folders(spark, source):
+        reader = reader.option("basePath", source)
+    listing = reader.load(list(folders) or source)
+    if "pu_month" not in listing.columns:
+        listing = listing.withColumns({"pu_year": F.lit(0), "pu_month": F.lit(0)})
+    name = F.substring_index("path", "/", -1)
+    digests = listing.groupBy("pu_year", "pu_month").agg(
+        F.count("*"), F.hex(F.bit_xor(F.xxhash64(name, "length", "modificationTime")))
     )
+    return {
+        Delivery(year, month): f"{count} files, {digest}"
+        for year, month, count, digest in digests.collect()
+    }
 
 
 def read_deliveries(spark: SparkSession, source: str, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The rows of some deliveries. Other folders are not even listed."""
-    folders = [f"{source}/{_FOLDER.format(*delivery)}" for delivery in deliveries]
-    return _read_folders(spark, source, folders)
+    """The rows of some deliveries, each with its ``delivery`` as yyyyMM. No other is listed."""
+    if WHOLE_SOURCE in deliveries:
+        return read_raw_trips(spark, source).withColumn("delivery", F.lit(0))
+    folders = [path for path, one in _delivery_folders(spark, source).items() if one in deliveries]
+    reader = spark.read.option("basePath", source) if folders else spark.read
+    raw = read_checked(reader, folders, StructType.fromDDL(RAW_TRIPS), TRIP_COLUMNS)
+    return raw.withColumn("delivery", F.col("pu_year") * 100 + F.col("pu_month"))
 
 
 def read_raw_trips(spark: SparkSession, source: str) -> DataFrame:
     """The rows of all deliveries, with the folder keys as columns.
 
-    A source without such folders is read as a flat table that holds the keys itself.
+    A source without such folders is read as a flat table that holds the keys itself. Reading fails
+    at a file that lacks one of the five trip columns.
     """
-    folders = files.matching(spark, f"{source}/{_ANY_FOLDER}")
-    if not folders:
-        return spark.read.schema(RAW_TRIPS).parquet(source)
-    return _read_folders(spark, source, folders)
+    folders = list(_delivery_folders(spark, source))
+    reader = spark.read.option("basePath", source) if folders else spark.read
+    return read_checked(reader, folders or [source], StructType.fromDDL(RAW_TRIPS), TRIP_COLUMNS)
+
+
+def read_checked(
+    reader: DataFrameReader | DataStreamReader,
+    paths: Sequence[str],
+    schema: StructType,
+    required: Collection[str],
+) -> DataFrame:
+    """Read Parquet so that a row of a file without a ``required`` column fails the job.
+
+    Spark fills an absent column with nulls, and cleaning would then drop the whole file in silence.
+    Here such a column gets a telltale default instead, which the same scan tests for. The error
+    names the file and the column.
+    """
+    fields, absent_column = [], F.lit(None).cast("string")
+    for field in schema:
+        metadata = {}
+        if field.name in required:
+            kind = field.dataType.simpleString()
+            if kind not in _ABSENT:
+                raise ValueError(f"The column {field.name} has the unsupported type {kind}")
+            metadata = {"EXISTS_DEFAULT": _ABSENT[kind]}
+            is_absent = F.col(f"`{field.name}`") == F.expr(_ABSENT[kind])
+            absent_column = F.when(is_absent, field.name).otherwise(absent_column)
+        fields.append(StructField(field.name, field.dataType, metadata=metadata))
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks the column "), absent_column)
+    return (
+        reader.schema(StructType(fields))
+        .parquet(*paths)
+        .where(F.assert_true(absent_column.isNull(), complaint).isNull())
+        .select(*(F.col(f"`{name}`").alias(name, metadata={}) for name in schema.names))
+    )
 
 
-def _read_folders(spark: SparkSession, source: str, folders: list[str]) -> DataFrame:
-    return spark.read.schema(RAW_TRIPS).option("basePath", source).parquet(*folders)
+def _delivery_folders(spark: SparkSession, source: str) -> dict[str, Delivery]:
+    return {
+        folder: Delivery(*(int(part.partition("=")[2]) for part in folder.split("/")[-2:]))
+        for folder in files.matching(spark, f"{source}/pu_year=*/pu_month=*")
+    }

@@ -19,10 +19,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The last path in name order that matches a wildcard pattern."""
-    found = _glob(spark, pattern)
-    return found[-1].getPath().toString() if found else None
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

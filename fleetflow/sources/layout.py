@@ -6,57 +6,84 @@ from fleetflow.sources.tables import TableSpec
 ALL_TABLES: list[TableSpec] = []
 
 
-def _table(name: str, schema: str, period: str | None = None) -> TableSpec:
-    ALL_TABLES.append(TableSpec(name, schema, period))
+def _table(name: str, schema: str, **partitioning) -> TableSpec:
+    ALL_TABLES.append(TableSpec(name, schema, **partitioning))
     return ALL_TABLES[-1]
 
 
 _ZONE_HOUR = "period bigint, zone bigint"
 _ROUTE_HOUR = f"{_ZONE_HOUR}, route_key bigint, period_ts timestamp_ntz"
 _CALENDAR = "year int, month int, day int, hour int"
+_BY_MONTH = {"period": "period"}
+_BY_DAY = {"period": "period", "by_day": True}
 
 # Observed history
-TRIPS = _table("trips", schemas.TRIPS)
-QUARANTINE = _table("quarantined_trips", f"{schemas.RAW_TRIPS}, status string")
-ROUTES = _table("routes", schemas.ZONE_ROUTES)
-ROUTE_DISTANCES = _table("route_distances", schemas.ROUTE_DISTANCES)
+TRIPS = _table("trips", f"{schemas.TRIPS}, delivery int", key="delivery")
+SOURCE_TRIPS = _table("source_trips", f"source string, {schemas.TRIPS}", key="source")
+ROUTE_DEMAND = _table(
+    "route_demand", f"{_ROUTE_HOUR}, {_CALENDAR}, demand bigint, observed int", **_BY_MONTH
+)
+ROUTE_SUPPLY = _table("route_supply", f"{_ROUTE_HOUR}, supply bigint, observed int", **_BY_MONTH)
+PAIR_SURPLUS = _table("pair_surplus", f"{_ZONE_HOUR}, surplus bigint, observed int", **_BY_MONTH)
+PAIR_DEFICIT = _table("pair_deficit", f"{_ZONE_HOUR}, deficit bigint, observed int", **_BY_MONTH)
+ROUTE_PICKUPS = _table(
+    "route_pickups", "period bigint, route_key bigint, demand bigint", **_BY_MONTH
+)
+ZONE_PICKUPS = _table("zone_pickups", f"{_ZONE_HOUR}, demand bigint", **_BY_MONTH)
+
+# Data quality
+SCREENED_TRIPS = _table(
+    "screened_trips", f"{schemas.RAW_TRIPS}, note_digest string, status string", key="status"
+)
+DELIVERY_QUALITY = _table(
+    "delivery_quality",
+    "pu_year int, pu_month int, status string, row_count bigint, repeated bigint, backwards bigint",
+)
 REFUSED_ZONES = _table("refused_zones", "zone_text string, trips bigint")
-ROUTE_DEMAND = _table("route_demand", f"{_ROUTE_HOUR}, {_CALENDAR}, demand bigint, observed int")
-ROUTE_SUPPLY = _table("route_supply", f"{_ROUTE_HOUR}, supply bigint, observed int")
-PAIR_SURPLUS = _table("pair_surplus", f"{_ZONE_HOUR}, surplus bigint, observed int")
-PAIR_DEFICIT = _table("pair_deficit", f"{_ZONE_HOUR}, deficit bigint, observed int")
 
-# History that is updated in parts as deliveries and late trips arrive
-ROUTE_PICKUPS = _table(
-    "route_pickups", "period bigint, route_key bigint, demand bigint", period="period"
+# Routes and zones
+ROUTES = _table("routes", schemas.ZONE_ROUTES)
+ROUTE_DISTANCES = _table("route_distances", schemas.ROUTE_DISTANCES)
+ROUTE_TOTALS = _table(
+    "route_totals",
+    "pu_zone bigint, do_zone bigint, trips bigint, distance double, timed_trips bigint, "
+    "seconds bigint, delivery int",
+    key="delivery",
 )
-ZONE_PICKUPS = _table("zone_pickups", f"{_ZONE_HOUR}, demand bigint", period="period")
+ACCEPTED_UPLOADS = _table("accepted_uploads", schemas.ROUTE_DISTANCES)
+ZONES = _table("zones", schemas.INPUT_SCHEMAS["raw_zones"])
+BOROUGHS = _table("boroughs", schemas.INPUT_SCHEMAS["boroughs"])
 
-# Planning
+# Planning and scoring
 FORECAST = _table("route_forecast", schemas.ROUTE_FORECAST)
+MODEL_FORECAST = _table("model_forecast", FORECAST.schema.replace("demand bigint", "demand double"))
 ZONE_DEMAND = _table("zone_demand", f"{_ZONE_HOUR}, demand bigint")
 SURPLUS = _table("surplus", f"{_ZONE_HOUR}, surplus bigint")
 DEFICIT = _table("deficit", f"{_ZONE_HOUR}, deficit bigint")
-ORDERS = _table("deploy_orders", f"{_ZONE_HOUR}, from_zone bigint, qty bigint", period="period")
+ORDERS = _table("deploy_orders", f"{_ZONE_HOUR}, from_zone bigint, qty bigint", **_BY_DAY)
+PREDICTIONS = _table(
+    "predictions",
+    "request_id bigint, row_no int, prediction double, model_version int",
+    key="model_version",
+)
 
 # Kept current by streams
 LIVE_FLOWS = _table(
     "live_flows",
     "pu_period bigint, do_period bigint, route_key bigint, demand bigint",
     period="pu_period",
+    by_day=True,
 )
 LIVE_ZONE_TOTALS = _table(
-    "live_zone_totals", f"{_ZONE_HOUR}, demand bigint, supply bigint", period="period"
+    "live_zone_totals", f"{_ZONE_HOUR}, demand bigint, supply bigint", **_BY_DAY
 )
 LIVE_IMBALANCE = _table(
-    "live_imbalance", f"{LIVE_ZONE_TOTALS.schema}, surplus bigint, deficit bigint", period="period"
+    "live_imbalance", f"{LIVE_ZONE_TOTALS.schema}, surplus bigint, deficit bigint", **_BY_DAY
 )
 LIVE_ROUTES = _table(
     "live_routes", "route_key bigint, trips bigint, avg_distance double, last_pickup timestamp_ntz"
 )
 LIVE_SLIDING_DEMAND = _table(
-    "live_sliding_demand",
-    f"{_ZONE_HOUR}, window_start timestamp_ntz, demand bigint",
-    period="period",
+    "live_sliding_demand", f"{_ZONE_HOUR}, window_start timestamp_ntz, demand bigint", **_BY_DAY
 )
-LIVE_FORECAST_TOTALS = _table("live_forecast_totals", LIVE_ZONE_TOTALS.schema, period="period")
+LIVE_FORECAST_TOTALS = _table("live_forecast_totals", LIVE_ZONE_TOTALS.schema, **_BY_DAY)

@@ -5,6 +5,8 @@ TRIPS = (
     "pu_zone string, do_zone string"
 )
 RAW_TRIPS = f"{TRIPS}, passengers int, fare double, meter_note string, pu_year int, pu_month int"
+# What a file of raw trips may lack. Every other input needs all of its columns.
+OPTIONAL_COLUMNS = ("passengers", "fare", "meter_note", "pu_year", "pu_month")
 ROUTE_DISTANCES = "route_key bigint, pu_zone bigint, do_zone bigint, avg_distance double"
 ZONE_ROUTES = f"{ROUTE_DISTANCES}, avg_minutes int"
 ROUTE_FORECAST = (
@@ -23,4 +25,5 @@ INPUT_SCHEMAS = {
     "saved_model": MODEL_WEIGHTS,
     "raw_zones": "zone_id bigint, borough string, zone_name string",
     "boroughs": "borough_id bigint, borough string",
+    "opening_stock": "stand_id bigint, stock_day bigint, zone_id bigint, vehicles bigint",
 }

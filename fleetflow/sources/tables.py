@@ -1,13 +1,14 @@
-"""Named Parquet tables that can be replaced whole, by period range or by merging in new rows.
+"""Named Parquet tables that can be replaced whole, in parts or by merging in new rows.
 
-Plain Parquet has no update or delete. Each change here writes the affected months to a new folder
-and then points the table at it, so it happens entirely or not at all. A change can carry *marks*,
-such as a batch number, which are published together with it. A restarted job asks for its marks to
-learn whether the change was made. A table has one writer at a time.
+Plain Parquet has no update or delete. Each change here writes the affected partitions to a new
+folder and then points the table at it, so it happens entirely or not at all. A change can carry
+*marks*, such as a batch number, which are published together with it. A restarted job asks for its
+marks to learn whether the change was made. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Container, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,26 +17,44 @@ from pyspark.sql.types import StructType
 
 from fleetflow.functions.clock import PeriodRange
 from fleetflow.functions.numbers import quotient
+from fleetflow.functions.rows import stacked
 from fleetflow.sources import catalog, files
 from fleetflow.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 Marks = Mapping[str, str]
+# The subfolder of each partition, by the partition's value as it stands in the folder's name.
+Folders = dict[str, str]
 
-MONTH_COLUMN = "period_month"
-_PERIODS_PER_MONTH = 10_000
-# Null periods and those outside the years 0 to 9999 go to the first or the last partition.
+WHOLE_MONTH_BYTES = 4 * 1024**2
+_PERIODS_PER_DAY, _PERIODS_PER_MONTH = 100, 10_000
+# Null periods and those outside the years 0 to 9999 go to the first or the last month.
 _FIRST_MONTH, _LAST_MONTH = 0, 999_999
+_ONLY_PARTITION = "0"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns. With ``period``, it is partitioned by that column's month."""
+    """A table's name and columns, and how it is partitioned.
+
+    With ``key``, that is by the values of this column. With ``period``, it is by this column's
+    month, as ``period_month``. A table that changes often adds ``by_day``: its partitions are then
+    ``period_day``, which is yyyyMM00 until a month outgrows ``WHOLE_MONTH_BYTES`` and yyyyMMdd from
+    then on. So a late row rewrites little, and thin years still make few files.
+    """
 
     name: str
     schema: str
     period: str | None = None
+    by_day: bool = False
+    key: str | None = None
+
+    @property
+    def partition_column(self) -> str | None:
+        if self.period:
+            return "period_day" if self.by_day else "period_month"
+        return self.key
 
 
 class StoredTable:
@@ -51,15 +70,22 @@ class StoredTable:
     def exists(self) -> bool:
         return self.versions.latest().number > 0
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later changes do not affect the result."""
-        return self._scan(_folders(self.versions.latest()))
+    def read(
+        self, partitions: Collection[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """All or some partitions, now or at ``version``. Later changes do not affect the result."""
+        stored = _folders(self.versions.latest() if version is None else self.versions.get(version))
+        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
+        return self._scan([stored[partition] for partition in sorted(wanted)])
 
     def read_listed_periods(self, listed: DataFrame) -> DataFrame:
-        """The rows of the periods in ``listed``, reading only the months that hold them."""
-        months, stored = self._months_of(listed), _folders(self.versions.latest())
-        rows = self._scan({month: stored[month] for month in months & stored.keys()})
-        return rows.join(listed, self.spec.period, "semi")
+        """The rows of the periods in ``listed``, reading only the partitions that hold them."""
+        return self.read(self._partitions_of(listed)).join(listed, self.spec.period, "semi")
+
+    def changed_since(self, version: int) -> set[str]:
+        """The partitions that were added, replaced or removed after ``version``."""
+        then, now = _folders(self.versions.get(version)), _folders(self.versions.latest())
+        return {partition for partition, _ in then.items() ^ now.items()}
 
     def marks(self) -> Marks:
         return _marks(self.versions.latest())
@@ -69,7 +95,7 @@ class StoredTable:
 
         If so, the catalog is brought in line, since the job may have stopped just before that.
         """
-        done = marks.items() <= self.marks().items()
+        done = self.exists() and marks.items() <= self.marks().items()
         if done:
             self.register()
         return done
@@ -81,22 +107,40 @@ class StoredTable:
 
     def clear(self) -> None:
         """Leave the table empty, with its declared columns."""
-        self.overwrite(self._scan({}))
+        self.overwrite(self._scan([]))
 
     def add(
-        self, increments: DataFrame, measures: Sequence[str], marks: Marks | None = None
+        self,
+        increments: DataFrame,
+        measures: Sequence[str],
+        marks: Marks | None = None,
+        keep: Column | None = None,
     ) -> None:
         """Add to the ``measures`` of rows that agree in all other columns, and insert new rows.
 
-        ``increments`` is read twice, so checkpoint it if it is costly to compute.
+        Only the periods of ``increments`` are regrouped, and of those rows only the ones that meet
+        ``keep`` stay. ``increments`` is read several times, so checkpoint it if it is costly.
         """
         key = [name for name in self._schema.names if name not in measures]
+        periods = increments.select(self.spec.period).distinct()
 
         def summed(old: DataFrame) -> DataFrame:
-            both = old.unionByName(self._conformed(increments))
-            return both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
+            sums = (
+                old.join(periods, self.spec.period, "semi")
+                .unionByName(self._conformed(increments))
+                .groupBy(*key)
+                .agg(*(F.sum(name).alias(name) for name in measures))
+                .where(F.lit(True) if keep is None else keep)
+            )
+            return old.join(periods, self.spec.period, "anti").unionByName(sums)
 
-        self._rewrite(self._months_of(increments), summed, marks)
+        self._rewrite(self._partitions_of(increments), summed, marks)
+
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, marks: Marks | None = None
+    ) -> None:
+        """Replace all stored rows of ``partitions`` by ``rows``, which lie in them."""
+        self._rewrite(partitions, lambda _: rows, marks)
 
     def replace_periods(
         self, periods: PeriodRange, rows: DataFrame, marks: Marks | None = None
@@ -111,9 +155,14 @@ class StoredTable:
             min(max(period // _PERIODS_PER_MONTH, _FIRST_MONTH), _LAST_MONTH)
             for period in (periods.first, periods.last)
         )
-        self._rewrite(
-            range(first, last + 1), lambda old: old.where(~within).unionByName(new_rows), marks
-        )
+        days = range(periods.first // _PERIODS_PER_DAY, periods.last // _PERIODS_PER_DAY + 1)
+
+        def overlaps(partition: str) -> bool:
+            month, day = divmod(int(partition), 100 if self.spec.by_day else 1)
+            return int(partition) in days if day else first <= month <= last
+
+        affected = list(filter(overlaps, _folders(self.versions.latest())))
+        self._rewrite(affected, lambda old: old.where(~within).unionByName(new_rows), marks)
 
     def replace_listed_periods(
         self, listed: DataFrame, rows: DataFrame, marks: Marks | None = None
@@ -123,7 +172,7 @@ class StoredTable:
         def replaced(old: DataFrame) -> DataFrame:
             return old.join(listed, self.spec.period, "anti").unionByName(self._conformed(rows))
 
-        self._rewrite(self._months_of(listed), replaced, marks)
+        self._rewrite(self._partitions_of(listed), replaced, marks)
 
     def register(self) -> None:
         """Point the catalog entry at the current files."""
@@ -131,73 +180,101 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, for a retention job to remove between writes."""
-        pattern = f"data-*/{MONTH_COLUMN}=*" if self.spec.period else "data-*"
+        column = self.spec.partition_column
+        pattern = f"data-*/{column}=*" if column else "data-*"
         in_use = set(map(self.versions.path, _folders(self.versions.latest()).values()))
         found = files.matching(self.spark, self.versions.path(pattern))
         return [folder for folder in found if folder not in in_use]
 
     def _rewrite(
-        self, months: Container[int], edit: Callable[[DataFrame], DataFrame], marks: Marks | None
+        self,
+        partitions: Collection[str],
+        edit: Callable[[DataFrame], DataFrame],
+        marks: Marks | None,
     ) -> None:
         base = self.versions.latest()
         stored = _folders(base)
-        affected = {month: folder for month, folder in stored.items() if month in months}
-        kept = {month: folder for month, folder in stored.items() if month not in months}
-        written = self._write(edit(self._scan(affected)))
-        if strays := [month for month in written if month not in months]:
-            raise ValueError(f"A change to {self.name} strays into the months {strays}")
+        affected = {name: folder for name, folder in stored.items() if name in partitions}
+        kept = {name: folder for name, folder in stored.items() if name not in partitions}
+        split_months = self._split_months(stored)
+        if self.spec.by_day:
+            split_months |= {
+                int(name) // 100
+                for name, folder in affected.items()
+                if files.size(self.spark, self.versions.path(folder)) > WHOLE_MONTH_BYTES
+            }
+        written = self._write(edit(self._scan(list(affected.values()))), split_months)
+        if strays := sorted(written.keys() & kept.keys()):
+            raise ValueError(f"A change to {self.name} strays into the partitions {strays}")
         self._publish(base, kept | written, {**_marks(base), **(marks or {})})
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        """Write to a fresh subfolder and return the folder of each month that it holds."""
-        subfolder = self.versions.new_subfolder()
+    def _write(self, rows: DataFrame, split_months: Collection[int] = ()) -> Folders:
+        """Write to a fresh subfolder and return the folder of each partition that it holds."""
+        subfolder, column = self.versions.new_subfolder(), self.spec.partition_column
         path = self.versions.path(subfolder)
         rows = self._conformed(rows)
-        if not self.spec.period:
-            rows.write.parquet(path, compression="snappy")
-            return {_FIRST_MONTH: subfolder}
-        # Rebalancing gives small months one file each and splits a large month over many tasks.
-        by_month = rows.withColumn(MONTH_COLUMN, self._month()).hint("rebalance", MONTH_COLUMN)
-        by_month.write.parquet(path, partitionBy=MONTH_COLUMN, compression="snappy")
-        found = files.matching(self.spark, f"{path}/{MONTH_COLUMN}=*")
-        months = (int(folder.rpartition("=")[2]) for folder in found)
-        return {month: f"{subfolder}/{MONTH_COLUMN}={month}" for month in months}
-
-    def _publish(self, base: Version, folders: dict[int, str], marks: Marks) -> None:
+        if self.spec.period:
+            # Rebalancing gives small partitions one file each and splits large ones over tasks.
+            rows = rows.withColumn(column, self._partition(split_months)).hint("rebalance", column)
+        rows.write.parquet(path, partitionBy=column, compression="snappy")
+        if not column:
+            return {_ONLY_PARTITION: subfolder}
+        found = files.matching(self.spark, f"{path}/{column}=*")
+        names = (folder.rpartition("=")[2] for folder in found)
+        return {name: f"{subfolder}/{column}={name}" for name in names}
+
+    def _publish(self, base: Version, folders: Folders, marks: Marks) -> None:
         version = self.versions.publish({"folders": folders, "marks": dict(marks)}, after=base)
         self._register(folders)
         log.info("Published version %d of %s", version.number, self.name)
 
-    def _register(self, folders: dict[int, str]) -> None:
-        paths = {month: self.versions.path(folder) for month, folder in folders.items()}
-        if self.spec.period:
-            catalog.register_partitions(
-                self.spark, self.name, self.versions.location, self.spec.schema, MONTH_COLUMN, paths
-            )
+    def _register(self, folders: Folders) -> None:
+        paths = {name: self.versions.path(folder) for name, folder in folders.items()}
+        column, schema = self.spec.partition_column, self.spec.schema
+        if column:
+            schema += f", {column} int" if self.spec.period else ""
+            root = self.versions.location
+            catalog.register_partitions(self.spark, self.name, root, schema, column, paths)
         else:
-            catalog.register_folder(
-                self.spark, self.name, paths[_FIRST_MONTH], self.spec.schema, replace=True
-            )
+            folder = paths[_ONLY_PARTITION]
+            catalog.register_folder(self.spark, self.name, folder, schema, replace=True)
 
-    def _scan(self, folders: dict[int, str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
-        paths = map(self.versions.path, folders.values())
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        paths = list(map(self.versions.path, folders))
+        if not self.spec.key:
+            return self.spark.read.schema(self._schema).parquet(*paths)
+        # The key stands only in folder names, which Spark reads relative to one base at a time.
+        by_base = defaultdict(list)
+        for path in paths:
+            by_base[path.rpartition("/")[0]].append(path)
+        return stacked(
+            self.spark.read.schema(self._schema).option("basePath", base).parquet(*own_paths)
+            for base, own_paths in by_base.items()
+        ).select(*self._schema.names)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
 
-    def _months_of(self, rows: DataFrame) -> set[int]:
-        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        partition = self._partition(self._split_months(_folders(self.versions.latest())))
+        return {str(value) for (value,) in rows.select(partition).distinct().collect()}
+
+    def _split_months(self, stored: Folders) -> set[int]:
+        return {int(name) // 100 for name in stored if self.spec.by_day and int(name) % 100}
 
-    def _month(self) -> Column:
-        month = quotient(self.spec.period, _PERIODS_PER_MONTH)
-        return F.least(F.greatest(month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))
+    def _partition(self, split_months: Collection[int]) -> Column:
+        true_month = quotient(self.spec.period, _PERIODS_PER_MONTH)
+        month = F.least(F.greatest(true_month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))
+        if not self.spec.by_day:
+            return month
+        is_split = true_month.isin(list(split_months)) & (month > _FIRST_MONTH)
+        return F.when(is_split, quotient(self.spec.period, _PERIODS_PER_DAY)).otherwise(month * 100)
 
 
-def _folders(version: Version) -> dict[int, str]:
-    return {int(month): folder for month, folder in version.record.get("folders", {}).items()}
+def _folders(version: Version) -> Folders:
+    return version.record.get("folders", {})
 
 
 def _marks(version: Version) -> Marks:

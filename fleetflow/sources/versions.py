@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -37,13 +38,17 @@ class VersionedFolder:
         return f"data-{uuid.uuid4().hex}"
 
     def latest(self) -> Version:
-        newest = files.last_matching(self.spark, self.path("_versions/*.json"))
-        if newest is None:
-            return Version()
-        return self.get(int(newest.rpartition("/")[2].removesuffix(".json")))
+        """Numbers have no gaps, so a few probes find the last one without listing them all."""
+        beyond = 1
+        while not self._is_absent(beyond):
+            beyond *= 2
+        first_absent = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._is_absent)
+        return self._read(first_absent - 1)
 
     def get(self, number: int) -> Version:
-        return Version(number, json.loads(files.read_text(self.spark, self._record_path(number))))
+        if number and self._is_absent(number):
+            raise LookupError(f"{self.location} has no complete version {number}")
+        return self._read(number)
 
     def publish(self, record: dict[str, Any], after: Version) -> Version:
         """Make ``record`` the successor of ``after``. Fails if another writer did so first."""
@@ -51,5 +56,13 @@ class VersionedFolder:
         files.create_text(self.spark, self._record_path(number), json.dumps(record, indent=2))
         return Version(number, record)
 
+    def _read(self, number: int) -> Version:
+        if not number:
+            return Version()
+        return Version(number, json.loads(files.read_text(self.spark, self._record_path(number))))
+
+    def _is_absent(self, number: int) -> bool:
+        return not files.exists(self.spark, self._record_path(number))
+
     def _record_path(self, number: int) -> str:
         return self.path(f"_versions/{number:010d}.json")

@@ -4,6 +4,7 @@ import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetflow.session import scratch_folder
 from fleetflow.sources import catalog, files, layout
@@ -54,13 +55,14 @@ class Warehouse:
         """Make ``rows`` the table's whole content and read it back through its name."""
         table = self.table(spec)
         table.overwrite(rows)
-        return self.spark.table(table.name)
+        return self.spark.table(table.name).select(*StructType.fromDDL(spec.schema).names)
 
-    def append_only(self, table: str, schema: str) -> str:
+    def append_only(self, table: str, schema: str, nested: bool = False) -> str:
         """Register a plain folder that files are only ever added to, and return its path."""
         folder = self.path_of(table)
         files.make_folder(self.spark, folder)
-        catalog.register_folder(self.spark, self.name_of(table), folder, schema, replace=True)
+        name = self.name_of(table)
+        catalog.register_folder(self.spark, name, folder, schema, replace=True, nested=nested)
         return folder
 
     def read(self, table: str) -> DataFrame:

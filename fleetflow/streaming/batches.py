@@ -1,7 +1,7 @@
 """Reading arriving files in batches, and applying each batch to stored tables exactly once.
 
 Trips arrive months late and some clocks run years ahead, so no watermark could be right. Counts
-are therefore kept in month-partitioned tables and not in Spark's state store, where they would
+are therefore kept in tables partitioned by date and not in Spark's state store, where they would
 grow without bound. A batch's number is published together with its change; a batch that Spark
 replays after a stop finds its number and is skipped.
 
@@ -13,19 +13,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from fleetflow.sources.deliveries import read_checked
+from fleetflow.sources.schemas import OPTIONAL_COLUMNS
 from fleetflow.sources.tables import Marks
 from fleetflow.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1_000
+# By default Spark ignores a file a week older than the newest, and a moved file keeps its age.
+_ANY_AGE = "365000d"
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that appear in ``folder``, which may be a wildcard pattern."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that appear in ``folder``, which may be a wildcard pattern.
+
+    No file is too old to be read. One that lacks a needed column stops the stream before its batch
+    is stored; replace the file and start the stream again.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    columns = StructType.fromDDL(schema)
+    return read_checked(reader, [folder], columns, set(columns.names) - set(OPTIONAL_COLUMNS))
 
 
 def start(

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetflow.functions.numbers import quotient
 from fleetflow.models.demand import DemandModel
 from fleetflow.models.scoring import LINE_KEY, score_lines
 from fleetflow.session import checkpointed
+from fleetflow.sources import files
 from fleetflow.sources.schemas import SCORE_INPUTS
 from fleetflow.sources.tables import Marks
 from fleetflow.sources.warehouse import Warehouse
@@ -14,6 +16,9 @@ from fleetflow.streaming.batches import start_updates
 
 PREDICTIONS = "live_predictions"
 REJECTED_LINES = "live_rejected_lines"
+# Consecutive request ids share a folder. The folders' numbers wrap around, which bounds them.
+REQUESTS_PER_BLOCK = 100_000
+BLOCKS = 4096
 
 _SCHEMAS = {
     PREDICTIONS: "request_id bigint, row_no int, prediction double",
@@ -27,22 +32,31 @@ def start_scoring(
     """Append predictions to one table, and invalid lines with their error to another.
 
     The model is loaded once, at the start. Only lines that are not stored yet are appended, which
-    deals with late retries and with batches replayed after a stop alike.
+    deals with late retries and with batches replayed after a stop alike. Lines are stored by block
+    of request ids, and a batch looks only into the blocks of its own requests.
     """
     model = model.pinned()
-    folders = {name: warehouse.append_only(name, schema) for name, schema in _SCHEMAS.items()}
+    spark = warehouse.spark
+    folders = {name: warehouse.append_only(name, _SCHEMAS[name], nested=True) for name in _SCHEMAS}
 
     def score(batch: DataFrame, _: Marks) -> None:
         is_invalid = F.isnotnull("error")
         narrow = score_lines(batch, model).withColumn("inputs", F.when(is_invalid, F.col("inputs")))
-        scored = checkpointed(narrow.distinct())
-        first, last = scored.agg(F.min("request_id"), F.max("request_id")).first()
+        block = F.pmod(quotient("request_id", REQUESTS_PER_BLOCK), F.lit(BLOCKS))
+        scored = checkpointed(narrow.distinct().withColumn("block", block))
+        blocks = {f"block={number}" for (number,) in scored.select("block").distinct().collect()}
         for name, belongs in ((PREDICTIONS, ~is_invalid), (REJECTED_LINES, is_invalid)):
-            stored = warehouse.spark.read.schema(_SCHEMAS[name]).parquet(folders[name])
-            # Narrowing the table to the batch's lines first keeps it out of the anti join.
-            nearby = stored.where(F.col("request_id").between(first, last))
-            answered = nearby.join(scored, LINE_KEY, "semi")
-            new = scored.where(belongs).join(answered, LINE_KEY, "anti").select(*stored.columns)
-            new.sortWithinPartitions(*LINE_KEY).write.parquet(folders[name], mode="append")
+            found = files.matching(spark, f"{folders[name]}/block=*")
+            needed = [folder for folder in found if folder.rpartition("/")[2] in blocks]
+            stored = spark.read.schema(_SCHEMAS[name]).parquet(*needed)
+            # Narrowing the blocks to the batch's lines first keeps them out of the anti join.
+            answered = stored.join(scored, LINE_KEY, "semi")
+            (
+                scored.where(belongs)
+                .join(answered, LINE_KEY, "anti")
+                .select(*stored.columns, "block")
+                .sortWithinPartitions("block", *LINE_KEY)
+                .write.parquet(folders[name], mode="append", partitionBy="block")
+            )
 
     return start_updates(lines, score, warehouse, PREDICTIONS, every)

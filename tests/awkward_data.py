@@ -42,6 +42,7 @@ def write_awkward_tables(folder: Path) -> str:
         route_uploads=_uploads(rng),
         stored_orders=_orders(rng),
         score_inputs=_score_inputs(rng),
+        opening_stock=_stock(rng),
         saved_model=[
             *(("base", 0, 0.25), ("base", 1, 64.0), ("zone", 161, 1.5), ("zone", -7, 8.0)),
             *(("route", key(161, 7), 2.25), ("month", 7, -0.5), ("weekday", 1, 0.75)),
@@ -124,6 +125,15 @@ def _orders(rng: random.Random) -> list[tuple]:
     return _with_nulls(rng, rows + rows[:20])
 
 
+def _stock(rng: random.Random) -> list[tuple]:
+    days = [20190630, 20190701, 20190701, 20190702, 20190931, 20191231]
+    rows = [
+        (2**40 + rng.randrange(20), rng.choice(days), rng.choice([*ZONES, 5]), rng.randrange(-2, 9))
+        for _ in range(80)
+    ]
+    return _with_nulls(rng, rows + rows[:20])
+
+
 def _score_inputs(rng: random.Random) -> list[tuple]:
     lines = [None, [], GOOD_LINE[:9], [*GOOD_LINE, "1"]] + [GOOD_LINE] * 300
     for position in range(10):

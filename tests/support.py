@@ -24,6 +24,8 @@ class Stopped(Exception):
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -56,6 +58,13 @@ def write_deliveries(raw: DataFrame, folder: Path) -> str:
     return str(folder)
 
 
+def corrupt_unnoticed(file: Path) -> None:
+    """Fill a file with made-up bytes that fail any read, keeping its size and time."""
+    status = file.stat()
+    file.write_bytes(b"x" * status.st_size)
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from fleetflow.dataset import Dataset
 from fleetflow.operators import allocation, queries, reports, stock_allocation
 from fleetflow.operators.balance import with_imbalance
-from fleetflow.operators.sql import DONOR_RANKS_SQL
+from fleetflow.operators.sql import DONOR_RANKS_SQL, FORECAST_STEPS
+from fleetflow.plans.deployment import plan_carry_over
 from fleetflow.plans.queries import allocate_least_distance
 from fleetflow.sources.schemas import ZONE_ROUTES
 from tests.support import frame, route, rows_of, run_sql
@@ -186,3 +188,32 @@ def test_the_best_feasible_plan_moves_between_the_other_two(spark, data_dir):
     compared = queries.compare_allocation_policies(spark, data_dir)
     moved = compared.groupBy("day").pivot("policy", ["depleting", "least_distance", "nearest"])
     assert all(low <= best <= high for _, low, best, high in moved.sum("vehicles").collect())
+
+
+def test_carried_over_draws_equal_walking_through_each_day(spark, warehouse, data_dir):
+    def rows(statement):
+        return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+
+    days, hours, donors = defaultdict(Counter), defaultdict(Counter), defaultdict(list)
+    for _, day, zone, vehicles in rows("SELECT DISTINCT * FROM opening_stock WHERE vehicles > 0"):
+        days[day][zone] += vehicles
+    for period, zone, demand, supply, *_ in rows(f"WITH {FORECAST_STEPS} FROM balance"):
+        hours[period][zone] = (supply or 0) - (demand or 0)
+    for _, donor, zone, *_ in rows("FROM zone_routes ORDER BY avg_distance NULLS FIRST, pu_zone"):
+        donors[zone].append(donor)
+    expected = []
+    for period in sorted(hours):
+        standing = days[period // 100]
+        standing.update(hours[period])
+        for zone in sorted(zone for zone in standing if standing[zone] < 0):
+            for donor in donors[zone]:
+                if (qty := min(-standing[zone], standing[donor])) > 0:
+                    standing.update({zone: qty, donor: -qty})
+                    expected.append((period, zone, donor, qty, standing[donor]))
+            standing[zone] = 0
+
+    data = Dataset(spark, data_dir)
+    inputs = data.read("route_forecast"), data.routes(), data.read("opening_stock")
+    assert rows_of(plan_carry_over(warehouse, *inputs)) == sorted(expected)
+    stored = warehouse.read("deploy_orders").drop("period_day")
+    assert rows_of(stored) == sorted(draw[:4] for draw in expected)

@@ -7,10 +7,11 @@ import pytest
 
 from fleetflow.cli import main
 from fleetflow.dataset import Dataset
+from fleetflow.operators.queries import deployment_schedule, zone_balance_series
 from fleetflow.operators.sql import NEAREST_DRAWS_SQL, ON_PLAN_DAY, ROUTE_DURATIONS_SQL
 from fleetflow.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from fleetflow.sources import layout
-from tests.support import assert_matches_sql, write_deliveries
+from tests.support import assert_matches_sql, rows_of, write_deliveries
 
 
 def run(command, **options):
@@ -46,6 +47,19 @@ def test_planning_by_range_and_by_day_store_the_same_orders(job, warehouse, data
     assert len(capsys.readouterr().out.split()) == 4
 
 
+def test_any_zone_is_reported_from_a_plan_on_stored_routes(spark, job, data, tmp_path):
+    job("load-routes", folder=data.path("zone_routes"))
+    job("plan", forecast=data.path("route_forecast"), first=2019070100, last=2019070124)
+    job("report", zone=7, to=tmp_path / "out")
+
+    for name, query in (("balance_series", zone_balance_series), ("schedule", deployment_schedule)):
+        expected = query(spark, data.folder, zone=7)
+        written = spark.read.csv(f"{tmp_path}/out/{name}", expected.schema, header=True)
+        rows = rows_of(written.drop("avg_distance"))
+        assert rows and rows == rows_of(expected.drop("avg_distance"))
+        assert rows != rows_of(query(spark, data.folder).drop("avg_distance"))
+
+
 def test_merging_restating_and_streaming_count_the_same_trips(job, warehouse, data, tmp_path):
     source = write_deliveries(data.read("raw_trips"), tmp_path / "source")
     job("merge-deliveries", source=source)
@@ -64,7 +78,7 @@ def test_a_folder_is_registered_under_the_given_name(job, warehouse, data):
 
 def test_missing_options_are_named(capsys):
     with pytest.raises(SystemExit):
-        run("history", source="trips")
+        run("daily", source="trips", day="2019-07-01")
     assert "--warehouse, --run-id" in capsys.readouterr().err
 
 

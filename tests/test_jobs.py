@@ -21,6 +21,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     at,
+    corrupt_unnoticed,
     delivered,
     frame,
     key,
@@ -44,6 +45,9 @@ CASES = {
     queries.plan_deployment: sql.PLANNED_ORDERS_SQL,
     queries.export_schedule_csv: sql.FULL_SCHEDULE_SQL,
     queries.merge_uploaded_routes: sql.MERGED_ROUTES_SQL,
+    queries.plan_from_stored_routes: sql.ORDERS_ON_MERGED_ROUTES_SQL,
+    queries.report_stored_plan: sql.STORED_PLAN_REPORTS_SQL,
+    queries.publish_lasting_warehouse: sql.ZONE_TRAFFIC_SQL,
 }
 MAY_TRIP, JUNE_TRIP = trip("2019-05-31 23:10", "1", "2"), trip("2019-06-01 08:10", "1", "2")
 
@@ -76,7 +80,8 @@ def test_folder_keys_come_back_as_columns(spark, tmp_path):
 def test_quarantine_and_kept_trips_add_up_to_the_source(warehouse, data):
     raw = data.read("raw_trips")
     history.quarantine_trips(warehouse, raw)
-    kept, rejected = (warehouse.table(spec).read() for spec in (layout.TRIPS, layout.QUARANTINE))
+    kept, rejected = warehouse.read("kept_trips"), warehouse.read("quarantined_trips")
+    assert warehouse.read("delivery_quality").agg(F.sum("row_count")).first()[0] == raw.count()
     assert kept.count() + rejected.count() == raw.count()
     assert rejected.drop("status").exceptAll(raw).isEmpty()
 
@@ -84,11 +89,11 @@ def test_quarantine_and_kept_trips_add_up_to_the_source(warehouse, data):
 def test_a_history_load_resumes_where_it_stopped(spark, warehouse, source, awkward_dir, stop_at):
     stop_at(layout.ROUTE_SUPPLY.name)
     with pytest.raises(Stopped):
-        history.build_history(warehouse, source, HISTORY_WINDOW, "night")
+        history.build_history(warehouse, source, HISTORY_WINDOW)
     assert not spark.catalog.tableExists(warehouse.name_of("route_supply"))
     trip_files = warehouse.table(layout.TRIPS).read().inputFiles()
 
-    reused = history.build_history(warehouse, source, HISTORY_WINDOW, "night")
+    reused = history.build_history(warehouse, source, HISTORY_WINDOW)
 
     assert reused == {"trips", "routes", "route_demand"}
     assert warehouse.table(layout.TRIPS).read().inputFiles() == trip_files
@@ -98,13 +103,13 @@ def test_a_history_load_resumes_where_it_stopped(spark, warehouse, source, awkwa
         "pair_surplus": sql.PAIR_SURPLUS_SQL,
         "pair_deficit": sql.PAIR_DEFICIT_SQL,
     }.items():
-        assert_matches_sql(spark.table(warehouse.name_of(table)), awkward_dir, statement)
+        assert_matches_sql(warehouse.read(table).drop("period_month"), awkward_dir, statement)
 
 
-def test_a_history_load_with_another_window_reuses_nothing(warehouse, source):
-    history.build_history(warehouse, source, HISTORY_WINDOW, "night")
+def test_a_history_load_with_another_window_recounts_the_hours(warehouse, source):
+    history.build_history(warehouse, source, HISTORY_WINDOW)
     one_day = TimeWindow.of_days(date(2019, 6, 1), 1)
-    assert history.build_history(warehouse, source, one_day, "night") == set()
+    assert history.build_history(warehouse, source, one_day) == {"trips", "routes"}
 
     totals = dict(rows_of(history.history_summary(warehouse), "table_name", "total"))
     trips = warehouse.table(layout.TRIPS).read().where(one_day.contains("pickup_ts"))
@@ -149,8 +154,7 @@ def test_a_delivery_is_merged_once_and_earlier_ones_are_not_read(spark, warehous
     may = frame(spark, schemas.RAW_TRIPS, [delivered(MAY_TRIP, 2019, 5)])
     source = write_deliveries(may, tmp_path / "source")
     assert maintenance.merge_deliveries(warehouse, source) == [Delivery(2019, 5)]
-    # A deliberately corrupt file, made up to fail any later read of that delivery.
-    Path(source, "pu_year=2019/pu_month=5/broken.parquet").write_text("not Parquet")
+    corrupt_unnoticed(next(Path(source).rglob("*.parquet")))
     june = frame(spark, schemas.RAW_TRIPS, [delivered(MAY_TRIP), delivered(JUNE_TRIP)])
     write_deliveries(june, Path(source))
 
@@ -159,6 +163,10 @@ def test_a_delivery_is_merged_once_and_earlier_ones_are_not_read(spark, warehous
     stored = warehouse.table(layout.ROUTE_PICKUPS).read()
     assert rows_of(stored) == [(2019053123, key(1, 2), 2), (2019060108, key(1, 2), 1)]
 
+    write_deliveries(june, Path(source))
+    with pytest.raises(ValueError, match="201906.* have changed"):
+        maintenance.merge_deliveries(warehouse, source)
+
 
 def test_restating_changes_only_its_range(spark, warehouse):
     raw = frame(spark, schemas.RAW_TRIPS, [delivered(MAY_TRIP), delivered(JUNE_TRIP)])
@@ -185,14 +193,14 @@ def test_the_daily_run_resumes_and_reports_its_orders(spark, warehouse, city_dir
     data, orders = Dataset(spark, city_dir), warehouse.table(layout.ORDERS)
     orders.overwrite(data.orders())
     arguments = warehouse, data.path("raw_trips"), PLAN_DAY, HISTORY_WINDOW.start, "night"
-    stop_at(layout.FORECAST.name)
+    stop_at(layout.MODEL_FORECAST.name)
     with pytest.raises(Stopped):
         run_daily(*arguments)
 
     exported = run_daily(*arguments)
 
     assert run_daily(*arguments) == exported
-    for written_once in ("trips", "models/route_demand", "route_forecast", "deficit"):
+    for written_once in ("trips", "models/route_demand", "model_forecast", "deficit"):
         assert warehouse.versioned(written_once).latest().number == 1
     on_the_day = PLAN_PERIODS.contains().eqNullSafe(True)
     assert rows_of(orders.read().where(~on_the_day)) == rows_of(data.orders().where(~on_the_day))
@@ -202,5 +210,5 @@ def test_the_daily_run_resumes_and_reports_its_orders(spark, warehouse, city_dir
     assert all(zone and from_zone for _, zone, from_zone, _ in planned)
     series = spark.read.csv(exported.balance_series, header=True)
     assert series.agg(F.sum("deployed")).first()[0] == sum(qty for *_, qty in planned)
-    forecast_trips = warehouse.table(layout.FORECAST).read().agg(F.sum("demand")).first()[0]
+    forecast_trips = warehouse.table(layout.MODEL_FORECAST).read().agg(F.sum("demand")).first()[0]
     assert forecast_trips == pytest.approx(data.history(PLAN_PERIODS.hours()).count(), rel=0.2)

@@ -1,23 +1,26 @@
 """Scoring against SQL, and trained models against held-out trips."""
 
+import logging
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fleetflow.dataset import Dataset
 from fleetflow.models import forecasting, queries, sql
 from fleetflow.models.base import hour_grid
-from fleetflow.models.demand import AdditiveModel, SeasonalModel
+from fleetflow.models.demand import BY_ZONE, AdditiveModel, SeasonalModel
 from fleetflow.models.profiles import cluster_profiles, daily_profiles
-from fleetflow.models.registry import ModelStore
-from fleetflow.models.scoring import answer_requests
-from fleetflow.models.selection import CANDIDATES, select_model
+from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.models.scoring import answer_requests, score_with_version
+from fleetflow.models.selection import CANDIDATES, refit_selected, select_model
+from fleetflow.models.training import train_demand
 from fleetflow.operators.sql import TRIP_STEPS
-from fleetflow.sources.schemas import MODEL_WEIGHTS, RAW_TRIPS
+from fleetflow.sources.schemas import MODEL_WEIGHTS, RAW_TRIPS, SCORE_INPUTS
+from tests.awkward_data import GOOD_LINE
 from tests.support import (
     ZONED_TRIPS,
+    Stopped,
     assert_matches_sql,
     data_folder,
     delivered,
@@ -73,15 +76,31 @@ def test_hours_without_a_row_are_learned_as_zero(spark, kind):
     assert predictions == pytest.approx({hour: 100 * (hour == 8) for hour in range(24)}, abs=5)
 
 
-def test_a_one_off_event_does_not_enter_the_weekly_rhythm(spark):
-    concert = (1, key(1, 2), MONDAY - timedelta(days=7, hours=-22), 50_000)
-    model = SeasonalModel.fit(frame(spark, HISTORY, [*commuter_history(), concert]), MONDAY)
-    predictions = next_day(spark, model)
-    assert predictions[22] < 5
-    assert predictions[8] == pytest.approx(100, abs=5)
+@pytest.mark.parametrize("days", [7, 8, 13, 14])
+def test_a_weekly_peak_is_learned_from_any_length_of_history(spark, warehouse, caplog, days):
+    caplog.set_level(logging.INFO, "fleetflow")
+    mornings = [MONDAY + timedelta(days=day, hours=8) for day in range(-days, 7)]
+    rows = [(1, key(1, 2), morning, 3000 if morning.weekday() == 0 else 10) for morning in mornings]
+    store = ModelStore(warehouse, "demand")
+    evaluation = train_demand(store, frame(spark, HISTORY, rows), BY_ZONE, MONDAY, 168)
+    assert evaluation.loss < 0.05 * evaluation.baseline_loss
+    assert f"{evaluation.loss}, against {evaluation.baseline_loss}" in caplog.text
+
+
+@pytest.mark.parametrize("kind", [AdditiveModel, SeasonalModel])
+def test_a_stale_history_still_gives_its_forecast(spark, kind):
+    model = kind.fit(frame(spark, HISTORY, commuter_history(days=240)[40:]), MONDAY)
+    assert next_day(spark, model)[8] == pytest.approx(100, abs=5)
+
+
+@pytest.mark.parametrize("kind", [AdditiveModel, SeasonalModel])
+def test_trips_of_months_ago_still_count(spark, kind):
+    old = (1, key(1, 2), MONDAY - timedelta(weeks=10, hours=-15), 5000)
+    model = kind.fit(frame(spark, HISTORY, [*commuter_history(days=70), old]), MONDAY)
+    assert next_day(spark, model)[15] > 5
 
 
-def test_a_single_week_of_history_is_not_mistaken_for_events(spark):
+def test_a_single_week_of_history_gives_its_volume(spark):
     model = SeasonalModel.fit(frame(spark, HISTORY, commuter_history(days=7)), MONDAY)
     assert sum(next_day(spark, model).values()) == pytest.approx(100, abs=5)
 
@@ -198,16 +217,32 @@ def test_rounding_is_half_up_and_never_negative(spark):
     assert rows_of(forecast, "route_key", "demand") == [(1, 0), (2, 1), (3, 2)]
 
 
-def test_apportioning_keeps_zone_totals_and_favours_no_route(spark):
-    quiet = [(1, key(1, zone), 0.1) for zone in range(30)]
-    series = frame(spark, "zone long, route_key long, prediction double", quiet)
-    grid = hour_grid(series, MONDAY, 1000)
-    forecast = forecasting.apportioned_forecast(grid)
+def test_stored_versions_score_side_by_side_and_others_are_refused(spark, warehouse, stop_at):
+    store = ModelStore(warehouse, ROUTE_DEMAND_MODEL)
+    stop_at(ROUTE_DEMAND_MODEL, skip=2)
+    with pytest.raises(Stopped):
+        for base in (1.5, 2.5, 3.5):
+            store.save(AdditiveModel(frame(spark, MODEL_WEIGHTS, [("base", 0, base)])))
+    lines = frame(spark, SCORE_INPUTS, [(9, 1, GOOD_LINE), (9, 1, GOOD_LINE), (9, 2, [])])
+
+    assert rows_of(score_with_version(warehouse, lines, 1)) == [(9, 1, 1.5, 1)]
+    assert rows_of(score_with_version(warehouse, lines)) == [(9, 1, 2.5, 2)]
+    assert rows_of(warehouse.read("predictions")) == [(9, 1, 1.5, 1), (9, 1, 2.5, 2)]
+    for version in (0, 3, 99):
+        with pytest.raises(LookupError):
+            score_with_version(warehouse, lines, version)
+
 
-    hourly = forecast.groupBy("fcst_month", "fcst_day", "fcst_hour").agg(F.sum("demand").alias("n"))
-    assert set(rows_of(hourly, "n")) == {(3,)}
-    by_route = rows_of(forecast.groupBy("route_key").sum("demand"))
-    assert all(70 <= trips <= 130 for _, trips in by_route)
+@pytest.mark.parametrize(
+    ("notes", "fit"),
+    [({}, AdditiveModel.fit), ({"candidate": "seasonal_steady"}, CANDIDATES["seasonal_steady"])],
+)
+def test_refitting_keeps_the_selected_candidate_or_else_the_kind(spark, warehouse, notes, fit):
+    store = ModelStore(warehouse, "demand")
+    store.save(AdditiveModel(frame(spark, MODEL_WEIGHTS, [])), **notes)
+    history = frame(spark, HISTORY, commuter_history())
+    assert refit_selected(store, history, MONDAY) == 2
+    assert next_day(spark, store.load()) == pytest.approx(next_day(spark, fit(history, MONDAY)))
 
 
 def test_saved_versions_stay_loadable(spark, warehouse):

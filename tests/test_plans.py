@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetflow import session
 from fleetflow.analytics import queries as analytics
 from fleetflow.models import queries as models
+from fleetflow.operators import quality
 from fleetflow.operators import queries as core
 from fleetflow.operators.sql import NEAREST_DRAWS_SQL
+from fleetflow.plans import queries as jobs
 from fleetflow.queries import all_queries
-from tests.support import assert_matches_sql
+from fleetflow.sources.schemas import ROUTE_FORECAST, ZONE_ROUTES
+from tests.support import ORDERS, assert_matches_sql, frame, key, route
 
 REPORTS = [
     query
@@ -72,3 +76,40 @@ def test_a_route_table_beyond_the_size_limit_is_shuffled_instead(spark, awkward_
     draws = core.allocate_nearest(cautious, awkward_dir)
     assert "Broadcast" not in executed_plan(draws)
     assert_matches_sql(draws, awkward_dir, NEAREST_DRAWS_SQL)
+
+
+@pytest.mark.parametrize(
+    ("validate", "schema", "row"),
+    [
+        (quality.forecast_problems, ROUTE_FORECAST, (key(1, 2), 2019, 7, 1, 8, 5)),
+        (quality.order_problems, ORDERS, (2019070108, 2, 1, 5)),
+    ],
+    ids=["forecast", "orders"],
+)
+def test_validators_spread_a_hot_key_over_tasks(spark, validate, schema, row):
+    eager = spark.newSession()
+    eager.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    eager.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    eager.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    names = frame(eager, schema, []).columns
+    # The choice between equal values keeps Spark from folding the key into a constant.
+    values = (F.element_at(F.lit([value] * 2), (F.col("id") % 2 + 1).cast("int")) for value in row)
+    copies = eager.range(100_000, numPartitions=8).select(*values).toDF(*names)
+
+    problems = validate(copies, frame(eager, ZONE_ROUTES, [route(1, 2, 1.0)]))
+    found = problems.withColumn("task", F.spark_partition_id()).toArrow()
+    assert found["problem"].to_pylist() == ["repeated"] * 100_000
+    assert len(found["task"].unique()) >= 4
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "scans"),
+    [
+        (jobs.publish_history_views, "pickup_ts", 1),
+        (jobs.setup_warehouse, "fcst_year", 1),
+        (jobs.quarantine_raw_trips, "pickup_ts", 0),
+    ],
+)
+def test_counts_do_not_scan_the_source_once_each(spark, awkward_dir, query, column, scans):
+    plan = executed_plan(query(spark, awkward_dir))
+    assert len(re.findall(rf"FileScan parquet \[[^\]]*{column}", plan)) == scans

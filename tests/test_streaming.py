@@ -1,5 +1,8 @@
 """Streams give the batch result, whatever the batches and wherever they are stopped."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,24 +13,41 @@ from fleetflow.models.demand import AdditiveModel
 from fleetflow.models.sql import SCORED_LINES_SQL
 from fleetflow.operators.flows import hourly_flows
 from fleetflow.operators.sql import CLEAN_TRIPS_SQL, NEAREST_DRAWS_SQL
-from fleetflow.sources import layout
+from fleetflow.sources import layout, tables
 from fleetflow.sources.schemas import INPUT_SCHEMAS, RAW_TRIPS
 from fleetflow.streaming import scoring, trips
 from fleetflow.streaming.batches import read_arrivals
 from fleetflow.streaming.replanning import start_replanning
-from tests.support import arrow_table, assert_matches_sql, at, delivered, key, rows_of, trip
+from tests.awkward_data import GOOD_LINE
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    corrupt_unnoticed,
+    delivered,
+    key,
+    rows_of,
+    trip,
+)
 
 
 class Inbox:
-    """A folder in which files of one input table arrive, each to become one batch."""
+    """A folder in which files of one input table arrive, each to become one batch.
+
+    Every delivery is dated a year before the last, as moved or copied files can be.
+    """
 
     def __init__(self, spark, folder, table):
         self.spark, self.folder, self.table = spark, folder / "inbox", table
         self.folder.mkdir()
+        self.modified = time.time()
 
     def deliver(self, *parts):
         for part in parts:
-            pq.write_table(part, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+            file = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+            pq.write_table(part, file)
+            os.utime(file, (self.modified, self.modified))
+        self.modified -= 365 * 86_400
 
     def deliver_trips(self, *rows):
         self.deliver(arrow_table(RAW_TRIPS, [delivered(row) for row in rows]))
@@ -106,6 +126,7 @@ def test_route_means_weigh_trips_and_not_batches(warehouse, inbox, stop_at):
 
 def test_each_pickup_counts_in_four_sliding_windows(warehouse, inbox):
     inbox.deliver_trips(trip("2019-03-10 03:00", "1", "2"))
+    inbox.catch_up(trips.start_sliding_demand, warehouse)
     inbox.deliver_trips(trip("2019-03-10 02:59:59", "1", "2"))
     inbox.catch_up(trips.start_sliding_demand, warehouse)
 
@@ -116,10 +137,12 @@ def test_each_pickup_counts_in_four_sliding_windows(warehouse, inbox):
 
 def test_replanning_survives_a_stop_between_its_tables(spark, warehouse, data, tmp_path, stop_at):
     inbox = Inbox(spark, tmp_path, "route_forecast")
-    inbox.deliver(*thirds(data, "route_forecast"))
+    *early, late = thirds(data, "route_forecast")
+    inbox.deliver(*early)
     stop_at(layout.ORDERS.name, skip=1)
     with pytest.raises(StreamingQueryException):
         inbox.catch_up(start_replanning, data.routes(), warehouse)
+    inbox.deliver(late)
     inbox.catch_up(start_replanning, data.routes(), warehouse)
 
     all_draws = f"SELECT * EXCLUDE needed FROM ({NEAREST_DRAWS_SQL})"
@@ -138,3 +161,42 @@ def test_retried_lines_are_answered_once_and_bad_lines_set_aside(spark, warehous
     each_line_once = f"SELECT DISTINCT * FROM ({SCORED_LINES_SQL})"
     assert_matches_sql(stored.drop("inputs"), data.folder, each_line_once)
     assert rejected.where(F.isnull("inputs")).count() == 1
+
+
+@pytest.mark.parametrize("start", [trips.start_trip_ingest, trips.start_flow_counts])
+def test_a_file_without_a_trip_column_stops_the_stream(warehouse, inbox, start):
+    rows = arrow_table(RAW_TRIPS, [delivered(trip("2019-06-01 08:00", "1", "2"))])
+    inbox.deliver(rows.drop_columns("do_zone"))
+    with pytest.raises(StreamingQueryException, match="lacks the column do_zone"):
+        inbox.catch_up(start, warehouse)
+    assert not warehouse.table(layout.LIVE_FLOWS).exists()
+
+
+def test_a_late_trip_rewrites_only_its_day_of_a_large_month(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(tables, "WHOLE_MONTH_BYTES", 0)
+    days = [trip(f"2019-06-0{day} 08:00", "1", "2") for day in (1, 2, 3)]
+    inbox.deliver_trips(*days)
+    inbox.deliver_trips(*days)
+    inbox.catch_up(trips.start_flow_counts, warehouse)
+    table = warehouse.table(layout.LIVE_FLOWS)
+    version = table.versions.latest().number
+
+    inbox.deliver_trips(days[1])
+    inbox.catch_up(trips.start_flow_counts, warehouse)
+    assert table.changed_since(version) == {"20190602"}
+    assert [demand for *_, demand in rows_of(table.read())] == [2, 3, 2]
+
+
+def test_an_old_retry_reads_only_its_own_block_of_predictions(spark, warehouse, data, tmp_path):
+    inbox, model = Inbox(spark, tmp_path, "score_inputs"), AdditiveModel(data.read("saved_model"))
+    folder = tmp_path / "warehouse" / scoring.PREDICTIONS
+
+    def ask(*blocks):
+        lines = [(block * scoring.REQUESTS_PER_BLOCK, 1, GOOD_LINE) for block in blocks]
+        inbox.deliver(arrow_table(INPUT_SCHEMAS["score_inputs"], lines))
+        inbox.catch_up(scoring.start_scoring, model, warehouse)
+
+    ask(0, 1)
+    corrupt_unnoticed(next(folder.glob("block=1/*.parquet")))
+    ask(0, 2)
+    assert [pq.read_table(folder / f"block={block}").num_rows for block in (0, 2)] == [1, 1]

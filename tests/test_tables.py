@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetflow.functions.clock import PeriodRange
-from fleetflow.sources import catalog, layout
+from fleetflow.sources import catalog, layout, tables
 from fleetflow.sources.warehouse import Warehouse
 from tests.support import ORDERS, Stopped, frame, rows_of
 
@@ -46,7 +46,24 @@ def test_months_outside_the_range_keep_their_files(spark, orders):
     orders.replace_periods(FIRST_OF_JULY, frame(spark, ORDERS, []))
     (replaced,) = before - set(orders.read().inputFiles())
     (unused,) = orders.unused_folders()
-    assert Path(replaced).parent == Path(unused) and unused.endswith("=201907")
+    assert Path(replaced).parent == Path(unused) and unused.endswith("=20190700")
+
+
+def test_a_large_month_is_split_into_days_and_keeps_its_rows(spark, orders, monkeypatch):
+    monkeypatch.setattr(tables, "WHOLE_MONTH_BYTES", 0)
+    orders.replace_periods(PeriodRange(0, 2019070100), frame(spark, ORDERS, [JUNE, (7, 1, 2, 3)]))
+    before = set(orders.read().inputFiles())
+    orders.replace_periods(FIRST_OF_JULY, frame(spark, ORDERS, []))
+    (replaced,) = before - set(orders.read().inputFiles())
+    assert Path(replaced).parent.name == "period_day=20190701"
+    assert content(orders) == [NO_PERIOD, (7, 1, 2, 3), JUNE, JULY_2]
+
+
+def test_the_latest_of_many_versions_is_found(warehouse):
+    folder = warehouse.versioned("report")
+    for number in range(1, 20):
+        folder.publish({"number": number}, after=folder.latest())
+        assert folder.latest().number == folder.latest().record["number"] == number
 
 
 def test_a_change_that_stops_leaves_no_trace(spark, orders, stop_at):
