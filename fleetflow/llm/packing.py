@@ -9,6 +9,7 @@ window and not on the corpus; each piece finds its place in it by its rank among
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ ID_BYTES = 4
 LENGTH_CLASSES = 256
 DEPTH = 3
 RANKING_LANES = 1024
-TEXTS_PER_STEP = 4096
+PIECES_PER_BATCH = 1024
 
 # A layout is the lengths that share a sequence, with the number of such sequences.
 Layout = tuple[tuple[int, ...], int]
@@ -57,19 +58,20 @@ def cut_into_pieces(
     """
     encoder = WordCachingEncoder(documents.sparkSession, tokenizer_path)
 
+    def pieces_of(texts: pa.Array) -> Iterator[tuple]:
+        for row, text_ids in enumerate(encoder.encode(texts)):
+            ids = np.append(text_ids, end_id).astype("<u4")
+            for start in range(0, len(ids), window):
+                piece = ids[start : start + window]
+                yield row, start, len(piece), piece.tobytes(), len(ids)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_PER_STEP):
-                step = batch.slice(first, TEXTS_PER_STEP)
-                pieces = []
-                for row, text_ids in enumerate(encoder.encode(step["text"])):
-                    ids = np.append(text_ids, end_id).astype("<u4")
-                    for start in range(0, len(ids), window):
-                        piece = ids[start : start + window]
-                        pieces.append((row, start, len(piece), piece.tobytes(), len(ids)))
-                rows, *columns = map(pa.array, zip(*pieces))
+            pieces = pieces_of(batch["text"])
+            while some := list(islice(pieces, PIECES_PER_BATCH)):
+                rows, *columns = map(pa.array, zip(*some))
                 yield pa.record_batch(
-                    [step["doc_id"].take(rows), *columns],
+                    [batch["doc_id"].take(rows), *columns],
                     names=["doc_id", "start", "length", "ids", "doc_tokens"],
                 )
 

@@ -2,6 +2,8 @@
 
 import os
 from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,7 +13,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_BYTES = 48 * 1024**2
+REMEMBERED_BYTES = 24 * 1024**2
+STEP_BYTES = 3 * 1024**2
 WORD_ENDINGS = ".,\n"
 # The first UTF-8 bytes of all white space beyond ASCII.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -61,9 +64,17 @@ class WordCachingEncoder:
     def decode(self, ids: np.ndarray) -> str:
         return self._shared.value.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text; a null text has none."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null text has none.
+
+        Encoding takes many times the texts' memory, so it goes about ``STEP_BYTES`` at a time.
+        """
         texts = texts.cast(pa.large_string()).fill_null("")
+        steps = pc.binary_length(texts).to_numpy().cumsum() // STEP_BYTES
+        for first, beyond in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, len(texts)]):
+            yield from self._encode_step(texts[first:beyond])
+
+    def _encode_step(self, texts: pa.Array) -> list[np.ndarray]:
         if not pc.sum(pc.binary_length(texts)).as_py():
             return [np.empty(0, np.uint32)] * len(texts)
         _, offsets, content = texts.buffers()
