@@ -35,6 +35,7 @@ MARKERS = (BEGIN, *sum(ROLE_MARKERS.values(), ()), *OTHER_ROLE_MARKERS)
 PART_TOKENS = 2**18
 BATCH_TOKENS = 2**19
 BATCH_SUMMARIES = 10_000
+TIE_BREAK_CHARS = 24
 
 PARTS = pa.schema(
     {
@@ -125,9 +126,9 @@ def format_conversations(
     task holds a long conversation whole: after the turn that reaches ``part_tokens`` it continues
     in the next part. A conversation's parts follow each other within one partition.
 
-    A null role or text is empty. A null turn number comes last; equal numbers are ordered by role
-    and text, and repeated rows are turns of their own. Rows with a null ``conv_id`` form one
-    conversation. Other columns are ignored.
+    A null role or text is empty. A null turn number comes last; equal numbers are ordered by
+    role, by how the text begins and by its ids. Repeated rows are turns of their own. Rows with a
+    null ``conv_id`` form one conversation. Other columns are ignored; no rows give no rows.
     """
 
     @F.arrow_udf("binary")
@@ -153,10 +154,16 @@ def format_conversations(
 
     return (
         turns.select(
-            F.col("conv_id").cast("long"), "turn", "role", encode("role", "text").alias("ids")
+            F.col("conv_id").cast("long"),
+            "turn",
+            "role",
+            F.substring("text", 1, TIE_BREAK_CHARS).alias("tie_break"),
+            encode("role", "text").alias("ids"),
         )
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"))
+        .sortWithinPartitions(
+            "conv_id", *map(F.asc_nulls_last, ["turn", "role", "tie_break"]), "ids"
+        )
         .mapInArrow(assemble, from_arrow_schema(PARTS))
     )
 
@@ -204,16 +211,11 @@ def _splice(
 ) -> Iterator[np.ndarray]:
     """The ids of one conversation, in parts that end with a turn."""
     held, length = [[template.ids[BEGIN]]], 1
-    for _, tied in groupby(turns, itemgetter("turn", "role")):
-        encoded = [np.frombuffer(turn["ids"], template.id_type) for turn in tied]
-        if len(encoded) > 1:
-            # Texts are not shuffled beside their ids, so the rare ties are decoded to order them.
-            encoded.sort(key=lambda ids: next(template.parse(template.render(ids))))
-        for ids in encoded:
-            held.append(ids)
-            length += len(ids)
-            if length >= part_tokens:
-                yield np.concatenate(held).astype(np.int32)
-                held, length = [], 0
+    for turn in turns:
+        held.append(np.frombuffer(turn["ids"], template.id_type))
+        length += len(held[-1])
+        if length >= part_tokens:
+            yield np.concatenate(held).astype(np.int32)
+            held, length = [], 0
     if held:
         yield np.concatenate(held).astype(np.int32)

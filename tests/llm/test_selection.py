@@ -110,7 +110,8 @@ def test_unweighted_sources_empty_sources_and_repeated_rows(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 20), (2, "b", 40), (3, "c", 0)]
     sizes = frame(spark, SIZES, rows).withColumn("threshold", F.lit("mine"))
     thresholds = mixing.find_thresholds(sizes, F.when(F.col("source") != "b", 1))
-    assert rows_of(mixing.apply_thresholds(sizes, thresholds), "doc_id", "repeats", "threshold") == [
+    mix = mixing.apply_thresholds(sizes, thresholds)
+    assert rows_of(mix, "doc_id", "repeats", "threshold") == [
         (doc_id, repeats, "mine") for doc_id, repeats in [(None, 2), (1, 2), (1, 2), (2, 0), (3, 0)]
     ]
 
