@@ -11,6 +11,7 @@ Any other role is written out, as in ``[ROLE]tool[SAYS]42[/ROLE]``.
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -127,8 +128,8 @@ def format_conversations(
     in the next part. A conversation's parts follow each other within one partition.
 
     A null role or text is empty. A null turn number comes last; equal numbers are ordered by
-    role, by how the text begins and by its ids. Repeated rows are turns of their own. Rows with a
-    null ``conv_id`` form one conversation. Other columns are ignored; no rows give no rows.
+    role and text. Repeated rows are turns of their own. Rows with a null ``conv_id`` form one
+    conversation. Other columns are ignored; no rows give no rows.
     """
 
     @F.arrow_udf("binary")
@@ -161,9 +162,7 @@ def format_conversations(
             encode("role", "text").alias("ids"),
         )
         .repartition("conv_id")
-        .sortWithinPartitions(
-            "conv_id", *map(F.asc_nulls_last, ["turn", "role", "tie_break"]), "ids"
-        )
+        .sortWithinPartitions("conv_id", *map(F.asc_nulls_last, ["turn", "role", "tie_break"]))
         .mapInArrow(assemble, from_arrow_schema(PARTS))
     )
 
@@ -211,11 +210,17 @@ def _splice(
 ) -> Iterator[np.ndarray]:
     """The ids of one conversation, in parts that end with a turn."""
     held, length = [[template.ids[BEGIN]]], 1
-    for turn in turns:
-        held.append(np.frombuffer(turn["ids"], template.id_type))
-        length += len(held[-1])
-        if length >= part_tokens:
-            yield np.concatenate(held).astype(np.int32)
-            held, length = [], 0
+    for _, tied in groupby(turns, itemgetter("turn", "role", "tie_break")):
+        repeats = Counter(turn["ids"] for turn in tied)
+        distinct = [np.frombuffer(ids, template.id_type) for ids in repeats]
+        if len(distinct) > 1:
+            # Whole texts are not shuffled, so the few ties that Spark leaves are decoded here.
+            distinct.sort(key=lambda ids: next(template.parse(template.render(ids))))
+        for ids in (ids for ids in distinct for _ in range(repeats[ids.tobytes()])):
+            held.append(ids)
+            length += len(ids)
+            if length >= part_tokens:
+                yield np.concatenate(held).astype(np.int32)
+                held, length = [], 0
     if held:
         yield np.concatenate(held).astype(np.int32)

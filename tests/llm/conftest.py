@@ -66,6 +66,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
         (2, 1, "assistant", very_long),
         (3, 5, "system", ""),
         (3, 5, "system", ""),
+        *((4, 0, "user", f"{original} {end}") for end in ("z", "the", "z", "aardvark", "")),
         (None, 0, "user", "no conversation"),
     ]
     return {
