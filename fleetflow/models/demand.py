@@ -148,7 +148,7 @@ DemandModel = AdditiveModel | SeasonalModel
 
 
 def _aged(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, int]:
-    """The rows before ``cutoff`` with their ``age`` in hours from the last, and the hours spanned."""
+    """The rows before ``cutoff``, each with its ``age`` in hours, and the hours that they span."""
     past = with_time_features(history.where(F.col("period_ts") < wall_clock(cutoff)))
     first, last = past.agg(hour_number(F.min("period_ts")), hour_number(F.max("period_ts"))).first()
     span = HOURS_PER_WEEK if last is None else max(last - first + 1, HOURS_PER_WEEK)

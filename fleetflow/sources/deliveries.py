@@ -80,7 +80,8 @@ def read_raw_trips(spark: SparkSession, source: str) -> DataFrame:
     """
     folders = list(_delivery_folders(spark, source))
     reader = spark.read.option("basePath", source) if folders else spark.read
-    return read_checked(reader, folders or [source], StructType.fromDDL(RAW_TRIPS), TRIP_COLUMNS)
+    schema = StructType.fromDDL(RAW_TRIPS)
+    return read_checked(reader, folders or [source], schema, TRIP_COLUMNS, every_row=False)
 
 
 def read_checked(
@@ -88,12 +89,14 @@ def read_checked(
     paths: Sequence[str],
     schema: StructType,
     required: Collection[str],
+    every_row: bool = True,
 ) -> DataFrame:
     """Read Parquet so that a row of a file without a ``required`` column fails the job.
 
     Spark fills an absent column with nulls, and cleaning would then drop the whole file in silence.
     Here such a column gets a telltale default instead, which the same scan tests for. The error
-    names the file and the column.
+    names the file and the column. Without ``every_row``, later filters reach the scan, and the
+    rows that they skip are not tested.
     """
     fields, absent_column = [], F.lit(None).cast("string")
     for field in schema:
@@ -106,7 +109,9 @@ def read_checked(
             is_absent = F.col(f"`{field.name}`") == F.expr(_ABSENT[kind])
             absent_column = F.when(is_absent, field.name).otherwise(absent_column)
         fields.append(StructField(field.name, field.dataType, metadata=metadata))
-    complaint = F.concat("_metadata.file_path", F.lit(" lacks the column "), absent_column)
+    # Spark moves no filter past ``input_file_name``, which it takes for non-deterministic.
+    file = F.input_file_name() if every_row else F.col("_metadata.file_path")
+    complaint = F.concat(file, F.lit(" lacks the column "), absent_column)
     return (
         reader.schema(StructType(fields))
         .parquet(*paths)

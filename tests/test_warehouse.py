@@ -88,7 +88,8 @@ def test_a_file_without_a_trip_column_is_refused(warehouse, tmp_path, caplog):
     history.ingest_trips(warehouse, f"{tmp_path}/source")
     assert f"Stored 2 rows in {warehouse.name_of('trips')}" in caplog.text
 
-    deliver(tmp_path / "source", 5, MAY, name="short", without=["distance"])
+    # Cleaning would drop this row for its null zone alone.
+    deliver(tmp_path / "source", 5, (*MAY[:4], None), name="short", without=["distance"])
     with pytest.raises(SparkRuntimeException, match="short.parquet lacks the column distance"):
         history.ingest_trips(warehouse, f"{tmp_path}/source")
     assert warehouse.read("trips").count() == 2
