@@ -158,7 +158,7 @@ def format_conversations(
             F.col("conv_id").cast("long"),
             "turn",
             "role",
-            F.substring("text", 1, TIE_BREAK_CHARS).alias("tie_break"),
+            F.substring(F.coalesce("text", F.lit("")), 1, TIE_BREAK_CHARS).alias("tie_break"),
             encode("role", "text").alias("ids"),
         )
         .repartition("conv_id")

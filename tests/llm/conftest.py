@@ -67,6 +67,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
         (3, 5, "system", ""),
         (3, 5, "system", ""),
         *((4, 0, "user", f"{original} {end}") for end in ("z", "the", "z", "aardvark", "")),
+        (4, 0, "user", None),
         (None, 0, "user", "no conversation"),
     ]
     return {

@@ -112,10 +112,12 @@ def test_least_squares_meets_the_optimality_conditions():
 @pytest.mark.parametrize("part_tokens", [chat.PART_TOKENS, 5])
 def test_conversations_survive_the_round_trip(spark, corpus, template, part_tokens):
     path = f"{corpus}/conversations.parquet"
-    in_order = pq.read_table(path).sort_by([(c, "ascending") for c in ("turn", "role", "text")])
+    table = pq.read_table(path)
+    table = table.append_column("said", table["text"].fill_null(""))
+    in_order = table.sort_by([(name, "ascending") for name in ("turn", "role", "said")])
     conversations = defaultdict(list)
     for row in in_order.to_pylist():
-        conversations[row["conv_id"]].append((row["role"] or "", row["text"] or ""))
+        conversations[row["conv_id"]].append((row["role"] or "", row["said"]))
     expected = {}
     for conv_id, turns in conversations.items():
         spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
