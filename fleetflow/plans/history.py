@@ -201,7 +201,9 @@ def _update_route_pairs(warehouse: Warehouse) -> None:
         flow_ends = outbound.unionByName(inbound, allowMissingColumns=True).withColumns(
             {"pu_zone": pickup_zone(), "do_zone": dropoff_zone()}
         )
-        table.replace_partitions(months, compare(route_loads(flow_ends)), marks)
+        # Grouping by time before the pairs are spelled out keeps them from being shuffled.
+        loads = route_loads(flow_ends).repartitionByRange("period", "zone")
+        table.replace_partitions(months, compare(loads), marks)
 
 
 def history_summary(warehouse: Warehouse, reused: Collection[str] | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs run from a folder of input tables into a scratch warehouse, returning what they stored."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ from fleetflow.sources import layout
 from fleetflow.sources.exports import read_csv
 from fleetflow.sources.warehouse import Warehouse
 
+# Stored once and never updated, these need no folder per month and no sort for it.
+_WHOLE_PAIR_SURPLUS = replace(layout.PAIR_SURPLUS, period=None)
+_WHOLE_PAIR_DEFICIT = replace(layout.PAIR_DEFICIT, period=None)
+
 
 def build_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mean trip distance of every ordered zone pair under its route key."""
@@ -59,13 +64,13 @@ def hourly_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_pair_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the oversupply of each inbound route against each outbound route of its zone-hour."""
     loads = route_loads(trip_flows(Dataset(spark, data_dir).history()))
-    return Warehouse.scratch(spark).store(layout.PAIR_SURPLUS, pair_surplus(loads))
+    return Warehouse.scratch(spark).store(_WHOLE_PAIR_SURPLUS, pair_surplus(loads))
 
 
 def route_pair_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the undersupply of each inbound route against each outbound route of its zone-hour."""
     loads = route_loads(trip_flows(Dataset(spark, data_dir).history()))
-    return Warehouse.scratch(spark).store(layout.PAIR_DEFICIT, pair_deficit(loads))
+    return Warehouse.scratch(spark).store(_WHOLE_PAIR_DEFICIT, pair_deficit(loads))
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,12 @@ ROUTE_DEMAND = _table(
     "route_demand", f"{_ROUTE_HOUR}, {_CALENDAR}, demand bigint, observed int", **_BY_MONTH
 )
 ROUTE_SUPPLY = _table("route_supply", f"{_ROUTE_HOUR}, supply bigint, observed int", **_BY_MONTH)
-PAIR_SURPLUS = _table("pair_surplus", f"{_ZONE_HOUR}, surplus bigint, observed int", **_BY_MONTH)
-PAIR_DEFICIT = _table("pair_deficit", f"{_ZONE_HOUR}, deficit bigint, observed int", **_BY_MONTH)
+PAIR_SURPLUS = _table(
+    "pair_surplus", f"{_ZONE_HOUR}, surplus bigint, observed int", rebalanced=False, **_BY_MONTH
+)
+PAIR_DEFICIT = _table(
+    "pair_deficit", f"{_ZONE_HOUR}, deficit bigint, observed int", rebalanced=False, **_BY_MONTH
+)
 ROUTE_PICKUPS = _table(
     "route_pickups", "period bigint, route_key bigint, demand bigint", **_BY_MONTH
 )

@@ -49,6 +49,8 @@ class TableSpec:
     period: str | None = None
     by_day: bool = False
     key: str | None = None
+    # Unset for rows that are far too many to shuffle; their writer then groups them beforehand.
+    rebalanced: bool = True
 
     @property
     def partition_column(self) -> str | None:
@@ -214,8 +216,9 @@ class StoredTable:
         path = self.versions.path(subfolder)
         rows = self._conformed(rows)
         if self.spec.period:
+            rows = rows.withColumn(column, self._partition(split_months))
             # Rebalancing gives small partitions one file each and splits large ones over tasks.
-            rows = rows.withColumn(column, self._partition(split_months)).hint("rebalance", column)
+            rows = rows.hint("rebalance", column) if self.spec.rebalanced else rows
         rows.write.parquet(path, partitionBy=column, compression="snappy")
         if not column:
             return {_ONLY_PARTITION: subfolder}
