@@ -91,6 +91,23 @@ class AdditiveModel(Model):
         }
         return with_weight_sum(rows, self.weights, features, "prediction")
 
+    def sum_of_squares(self, routes: DataFrame, hours: DataFrame) -> float:
+        """The summed squared prediction for all ``routes`` in all ``hours``, without that grid.
+
+        A prediction is a part for the route plus a part for the hour, so the square multiplies out.
+        """
+        is_route, part = F.isnotnull("route_key"), F.col("prediction")
+        parts = self.predict(routes.unionByName(hours, allowMissingColumns=True))
+        moments = parts.agg(
+            *(
+                F.zeroifnull(F.sum(F.when(side, part**power)))
+                for side in (is_route, ~is_route)
+                for power in (0, 1, 2)
+            )
+        ).first()
+        route_count, route_sum, route_squares, hour_count, hour_sum, hour_squares = moments
+        return hour_count * route_squares + 2 * route_sum * hour_sum + route_count * hour_squares
+
 
 @dataclass(frozen=True)
 class SeasonalModel(Model):
@@ -143,6 +160,17 @@ class SeasonalModel(Model):
             .select(*rows.columns, prediction.alias("prediction"))
         )
 
+    def sum_of_squares(self, routes: DataFrame, hours: DataFrame) -> float:
+        """The summed squared prediction for all ``routes`` in all ``hours``, without that grid."""
+        series = [name for name in self.levels.columns if name != "level"]
+        zones = (
+            self.rhythm.join(hours, ["weekday", "hour"])
+            .groupBy("zone")
+            .agg(F.sum(F.col("factor") ** 2).alias("factors"))
+        )
+        both = routes.join(F.broadcast(self.levels), series).join(F.broadcast(zones), "zone")
+        return both.agg(F.zeroifnull(F.sum(F.col("level") ** 2 * F.col("factors")))).first()[0]
+
 
 DemandModel = AdditiveModel | SeasonalModel
 

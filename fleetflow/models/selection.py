@@ -1,18 +1,23 @@
 """Choosing a route demand model by how it would have done in the most recent weeks."""
 
-from collections import ChainMap
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import HOURS_PER_WEEK
+from fleetflow.models.base import (
+    RECENT_HOURS,
+    RECENT_WEEKS,
+    hour_grid,
+    weeks_before,
+    with_time_features,
+)
 from fleetflow.models.demand import BY_ROUTE, AdditiveModel, DemandModel, SeasonalModel
 from fleetflow.models.registry import ModelStore
-from fleetflow.models.training import demand_holdout, mean_loss
 from fleetflow.session import checkpointed, concurrently
 
 Fit = Callable[[DataFrame, datetime], DemandModel]
@@ -42,26 +47,40 @@ def select_model(
     A trial fits on everything before its week. The candidate with the least error over all weeks
     is fitted once more up to ``end`` and becomes the store's next version. Returns one row per
     trial, with the error of the recent mean beside the candidate's.
+
+    Errors cover all routes in all hours, but that mostly empty grid is never built. In an hour
+    without trips the error is the prediction itself, and a model can sum those squares directly.
     """
     history = checkpointed(history.select(*BY_ROUTE, "period_ts", "demand"))
     cutoffs = [end - timedelta(weeks=back) for back in range(weeks, 0, -1)]
     trials = list(product(candidates, cutoffs))
-
     spark = history.sparkSession
-    fitted = concurrently(spark, lambda trial: candidates[trial[0]](history, trial[1]), trials)
-    models = dict(zip(trials, fitted, strict=True))
-
-    def score_week(cutoff: datetime) -> dict[tuple[str, datetime], tuple[float, float]]:
-        """The grid of all routes and hours is the costly part, so all candidates share one."""
-        grid = demand_holdout(history, BY_ROUTE, cutoff, HOURS_PER_WEEK)
-        columns = [f"prediction_{number}" for number in range(len(candidates))]
-        for name, column in zip(candidates, columns):
-            grid = models[name, cutoff].predict(grid).withColumnRenamed("prediction", column)
-        means = grid.agg(*(F.zeroifnull(mean_loss(column, 2)) for column in ["baseline", *columns]))
-        baseline, *errors = means.first()
-        return {(name, cutoff): (error, baseline) for name, error in zip(candidates, errors)}
-
-    losses = ChainMap(*concurrently(spark, score_week, cutoffs))
+
+    def hold_out(cutoff: datetime) -> tuple[DataFrame, DataFrame, int, float]:
+        """The known routes, their hours with trips, the grid's size and the baseline's error."""
+        week = weeks_before(cutoff)
+        recent = F.sum(F.when(week < RECENT_WEEKS, F.col("demand")).otherwise(0))
+        routes = checkpointed(
+            history.where(week >= 0).groupBy(*BY_ROUTE).agg((recent / RECENT_HOURS).alias("mean"))
+        )
+        held_out = with_time_features(history.where(week == -1))
+        busy_hours = checkpointed(held_out.join(routes, list(BY_ROUTE)))
+        count, squares = routes.agg(F.count("*"), F.zeroifnull(F.sum(F.col("mean") ** 2))).first()
+        error = HOURS_PER_WEEK * squares + busy_hours.agg(_error_beyond_square("mean")).first()[0]
+        return routes, busy_hours, max(count * HOURS_PER_WEEK, 1), error
+
+    holdouts = dict(zip(cutoffs, concurrently(spark, hold_out, cutoffs), strict=True))
+
+    def run(trial: tuple[str, datetime]) -> tuple[float, float]:
+        name, cutoff = trial
+        routes, busy_hours, cells, baseline_error = holdouts[cutoff]
+        model = candidates[name](history, cutoff).pinned()
+        hours = hour_grid(spark.range(1, numPartitions=1), cutoff, HOURS_PER_WEEK)
+        error = model.sum_of_squares(routes, hours)
+        error += model.predict(busy_hours).agg(_error_beyond_square("prediction")).first()[0]
+        return error / cells, baseline_error / cells
+
+    losses = dict(zip(trials, concurrently(spark, run, trials), strict=True))
     best = min(candidates, key=lambda name: sum(losses[name, cutoff][0] for cutoff in cutoffs))
     model = candidates[best](history, end)
     saved = {best: store.save(model, candidate=best, trained_until=end.isoformat())}
@@ -72,6 +91,11 @@ def select_model(
     return spark.createDataFrame(rows, _TRIALS)
 
 
+def _error_beyond_square(estimate: str) -> Column:
+    """What the hours with trips add to the squared error that they would have without any."""
+    return F.zeroifnull(F.sum((F.col(estimate) - F.col("demand")) ** 2 - F.col(estimate) ** 2))
+
+
 def refit_selected(store: ModelStore, history: DataFrame, end: datetime, **notes: str) -> int:
     """Fit the store's current choice again up to ``end``, and save it as the next version.
 

@@ -9,12 +9,12 @@ import pytest
 from fleetflow.dataset import Dataset
 from fleetflow.models import forecasting, queries, sql
 from fleetflow.models.base import hour_grid
-from fleetflow.models.demand import BY_ZONE, AdditiveModel, SeasonalModel
+from fleetflow.models.demand import BY_ROUTE, BY_ZONE, AdditiveModel, SeasonalModel
 from fleetflow.models.profiles import cluster_profiles, daily_profiles
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
 from fleetflow.models.scoring import answer_requests, score_with_version
 from fleetflow.models.selection import CANDIDATES, refit_selected, select_model
-from fleetflow.models.training import train_demand
+from fleetflow.models.training import demand_holdout, mean_loss, train_demand
 from fleetflow.operators.sql import TRIP_STEPS
 from fleetflow.sources.schemas import MODEL_WEIGHTS, RAW_TRIPS, SCORE_INPUTS
 from tests.awkward_data import GOOD_LINE
@@ -271,6 +271,13 @@ def test_selection_saves_the_candidate_with_the_least_error(spark, warehouse):
     ]
     assert next_day(spark, store.load())[8] == pytest.approx(100, abs=10)
 
+    cutoff = MONDAY - timedelta(weeks=1)
+    grid = demand_holdout(history, BY_ROUTE, cutoff, 168)
+    for trial in trials.where(trials.holdout_start == cutoff.date()).collect():
+        predictions = candidates[trial.candidate](history, cutoff).predict(grid)
+        losses = predictions.agg(mean_loss("prediction", 2), mean_loss("baseline", 2)).first()
+        assert trial[2:4] == pytest.approx(tuple(losses))
+
 
 def test_the_selected_model_beats_the_recent_mean_in_every_week(spark, city_dir):
     trials = queries.select_demand_model(spark, city_dir).collect()
