@@ -43,7 +43,7 @@ def group_identical_texts(documents: DataFrame, table_bytes: int = TABLE_BYTES)
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. A null text
     counts as empty. Repeated rows each count and each get the same answer. A row with a null id
     counts in its group and is never kept. Other columns are ignored. A task holds about
-    ``table_bytes`` of text, or one text if that is longer.
+    ``table_bytes`` of text, or one text if that is longer. No rows give no rows.
     """
     spark = documents.sparkSession
     spill_folder = scratch_folder(spark)

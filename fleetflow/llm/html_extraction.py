@@ -79,7 +79,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text has one line per block, with references decoded and white space collapsed. Null or
     empty HTML gives an empty text. A page without a neighbour, also for want of a URL, is cleaned
-    by its markup alone. Repeated rows each get the same text. Other columns are ignored.
+    by its markup alone. Repeated rows each get the same text. Other columns are ignored, and no
+    rows give no rows. A page of any length or depth is read whole.
     """
     parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
         _parse_pages,

@@ -53,7 +53,8 @@ def keep_bitmaps(
 
     Returns ``doc_id``, ``n_lines``, ``n_dropped`` and ``keep_runs``: the bitmap's runs of ones as
     (``start`` from 0, ``length``). A null or empty text is one blank line. Rows that share an id
-    are taken for copies of one document. Rows with a null id and other columns are ignored.
+    are taken for copies of one document. Rows with a null id and other columns are ignored, and no
+    rows give no rows. Texts and lines of any length count whole.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     key = F.translate(F.btrim("line", F.lit(WHITE_SPACE)), UPPER_CASE, UPPER_CASE.lower())

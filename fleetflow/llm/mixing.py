@@ -81,7 +81,8 @@ def find_thresholds(
     of a larger budget holds all of a smaller one.
 
     Null is a source like any other. Rows with the same id, or a null one, share a draw and so are
-    taken or left together.
+    taken or left together. A document is never cut, however long. Other columns are ignored, and
+    no rows give no thresholds.
     """
     sources = (
         sizes.groupBy("source")

@@ -88,7 +88,8 @@ def group_similar_texts(
     64-bit shingle hashes. A pair right at the threshold is missed with ``MISS_PROBABILITY``.
 
     A text without words, or a null one, has an empty set and no links. Repeated rows each get the
-    same answer. Rows with a null id and other columns are ignored.
+    same answer. Rows with a null id and other columns are ignored, and no rows give no rows. A text
+    of any length counts whole.
     """
     min_matches = match_threshold(coordinates, min_percent / 100)
     texts = documents.where(F.col("doc_id").isNotNull()).select(

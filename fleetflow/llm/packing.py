@@ -54,7 +54,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit) and
     ``doc_tokens``. A null or empty text gives one piece that holds ``end_id``. Every row is a
-    document of its own, also where it repeats or its id is null. Other columns are ignored.
+    document of its own, also where it repeats or its id is null. Other columns are ignored, and no
+    rows give no pieces.
     """
     encoder = WordCachingEncoder(documents.sparkSession, tokenizer_path)
 

@@ -65,7 +65,10 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def text_statistics(text: Column) -> Column:
-    """The transformed ``STATISTICS`` of each whole text. A null text counts as empty."""
+    """The transformed ``STATISTICS`` of each whole text, however long.
+
+    A null text counts as empty, and an empty one shows no sign of poor quality.
+    """
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:

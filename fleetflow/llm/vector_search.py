@@ -83,7 +83,7 @@ def search(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. Rows
     with the query's own id are no matches. A repeated query id is answered once, for the greatest
-    of its vectors.
+    of its vectors. An empty index or no queries give no rows.
     """
     index = checkpointed(index)
     queries = checkpointed(queries.groupBy("vec_id").agg(F.max("levels").alias("levels")))

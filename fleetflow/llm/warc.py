@@ -113,7 +113,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a
     response, and the others are revisits that refer to it and hold no payload. Null HTML is an
     empty payload and a null URL becomes ``about:blank``. A page with a null id is a response, and a
-    repeated row is written again. Other columns are ignored. ``folder`` must not exist yet.
+    repeated row is written again. Other columns are ignored. Payloads of any length are written
+    whole, and no rows give an empty archive. ``folder`` must not exist yet.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select(
