@@ -28,6 +28,7 @@ from fleetflow.session import checkpointed
 
 BY_ZONE = ("zone",)
 BY_ROUTE = ("zone", "route_key")
+VOLUME_HALF_LIFE_WEEKS = 1
 
 _SLOT = ["zone", "weekday", "hour"]
 # The weekly rhythm is refined along these groups, from the whole city down to one zone's slot.
@@ -66,8 +67,9 @@ class AdditiveModel(Model):
             {"feature": F.lit(name), "feature_value": value.cast("long"), "hours": F.lit(hours)}
             for name, (value, hours) in features.items()
         )
+        trips = faded_demand(F.col("age"), span, half_life_weeks)
         means = checkpointed(
-            past.select(_typical(span, half_life_weeks).alias("trips"), one_row_each(*variants))
+            past.select(trips.alias("trips"), one_row_each(*variants))
             .groupBy("feature", "feature_value")
             .agg(F.sum(F.col("trips") / F.col("hours")).alias("mean"))
         )
@@ -91,23 +93,6 @@ class AdditiveModel(Model):
         }
         return with_weight_sum(rows, self.weights, features, "prediction")
 
-    def sum_of_squares(self, routes: DataFrame, hours: DataFrame) -> float:
-        """The summed squared prediction for all ``routes`` in all ``hours``, without that grid.
-
-        A prediction is a part for the route plus a part for the hour, so the square multiplies out.
-        """
-        is_route, part = F.isnotnull("route_key"), F.col("prediction")
-        parts = self.predict(routes.unionByName(hours, allowMissingColumns=True))
-        moments = parts.agg(
-            *(
-                F.zeroifnull(F.sum(F.when(side, part**power)))
-                for side in (is_route, ~is_route)
-                for power in (0, 1, 2)
-            )
-        ).first()
-        route_count, route_sum, route_squares, hour_count, hour_sum, hour_squares = moments
-        return hour_count * route_squares + 2 * route_sum * hour_sum + route_count * hour_squares
-
 
 @dataclass(frozen=True)
 class SeasonalModel(Model):
@@ -128,7 +113,7 @@ class SeasonalModel(Model):
         series: Sequence[str] = BY_ROUTE,
         half_life_weeks: float = 4,
         prior_trips: float = 20,
-        volume_half_life_weeks: float = 1,
+        volume_half_life_weeks: float = VOLUME_HALF_LIFE_WEEKS,
     ) -> Self:
         """Fit to all hours before ``cutoff``.
 
@@ -139,17 +124,24 @@ class SeasonalModel(Model):
         past, span = _aged(history, cutoff)
         cells = checkpointed(
             past.groupBy(*series, "weekday", "hour").agg(
-                F.sum(_typical(span, half_life_weeks)).alias("weighted"),
-                F.sum(_typical(span, volume_half_life_weeks)).alias("volume"),
+                F.sum(faded_demand(F.col("age"), span, half_life_weeks)).alias("weighted"),
+                F.sum(faded_demand(F.col("age"), span, volume_half_life_weeks)).alias("volume"),
             )
         )
         weighted, volume = cells.agg(F.sum("weighted"), F.sum("volume")).first()
         to_hourly = volume / weighted / HOURS_PER_WEEK if weighted else 0.0
         levels = cells.groupBy(*series).agg((F.sum("weighted") * to_hourly).alias("level"))
-        # The cells hold one mean week, which rests on the trips of this many weeks.
-        decay = 0.5 ** (1 / half_life_weeks)
-        weeks = (1 - decay ** (span / HOURS_PER_WEEK)) / (1 - decay)
-        return cls(levels, _weekly_rhythm(cells, cutoff, prior_trips / weeks))
+
+        observed = cells.groupBy(*_SLOT).agg(F.sum("weighted").alias("observed"))
+        flat = cells.groupBy("zone").agg((F.sum("weighted") / HOURS_PER_WEEK).alias("expected"))
+        slots = (
+            hour_grid(flat, cutoff, HOURS_PER_WEEK)
+            .join(observed, _SLOT, "left")
+            .fillna(0, ["observed"])
+            .repartition("hour")
+        )
+        weekly_prior = F.lit(prior_trips / effective_weeks(span, half_life_weeks))
+        return cls(levels, with_weekly_rhythm(slots, weekly_prior).select(*_SLOT, "factor"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         series = [name for name in self.levels.columns if name != "level"]
@@ -160,55 +152,47 @@ class SeasonalModel(Model):
             .select(*rows.columns, prediction.alias("prediction"))
         )
 
-    def sum_of_squares(self, routes: DataFrame, hours: DataFrame) -> float:
-        """The summed squared prediction for all ``routes`` in all ``hours``, without that grid."""
-        series = [name for name in self.levels.columns if name != "level"]
-        zones = (
-            self.rhythm.join(hours, ["weekday", "hour"])
-            .groupBy("zone")
-            .agg(F.sum(F.col("factor") ** 2).alias("factors"))
-        )
-        both = routes.join(F.broadcast(self.levels), series).join(F.broadcast(zones), "zone")
-        return both.agg(F.zeroifnull(F.sum(F.col("level") ** 2 * F.col("factors")))).first()[0]
-
 
 DemandModel = AdditiveModel | SeasonalModel
 
 
-def _aged(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, int]:
-    """The rows before ``cutoff``, each with its ``age`` in hours, and the hours that they span."""
-    past = with_time_features(history.where(F.col("period_ts") < wall_clock(cutoff)))
-    first, last = past.agg(hour_number(F.min("period_ts")), hour_number(F.max("period_ts"))).first()
-    span = HOURS_PER_WEEK if last is None else max(last - first + 1, HOURS_PER_WEEK)
-    return past.withColumn("age", (last or 0) - hour_number("period_ts")), span
-
-
-def _typical(span: int, half_life_weeks: float) -> Column:
-    """What a row adds to the weighted mean of its hour of the week.
+def faded_demand(age: Column, span: int, half_life_weeks: float) -> Column:
+    """What a row ``age`` hours old adds to the weighted mean of its hour of the week.
 
     Each hour of the week is averaged over the weeks in which the history covers it, so a history
     that is not a whole number of weeks long favours none of them.
     """
     decay = 0.5 ** (1 / half_life_weeks)
-    week, offset = F.floor(F.col("age") / HOURS_PER_WEEK), F.col("age") % HOURS_PER_WEEK
+    week, offset = F.floor(age / HOURS_PER_WEEK), age % HOURS_PER_WEEK
     weeks_covered = F.ceil((span - offset) / HOURS_PER_WEEK)
     return F.col("demand") * F.pow(decay, week) * (1 - decay) / (1 - F.pow(decay, weeks_covered))
 
 
-def _weekly_rhythm(cells: DataFrame, week_start: datetime, prior_trips: float) -> DataFrame:
-    """Factors for all 168 hours of every zone that average 1, shrunk toward the city's rhythm."""
-    observed = cells.groupBy(*_SLOT).agg(F.sum("weighted").alias("observed"))
-    flat = cells.groupBy("zone").agg((F.sum("weighted") / HOURS_PER_WEEK).alias("expected"))
-    slots = (
-        hour_grid(flat, week_start, HOURS_PER_WEEK)
-        .join(observed, _SLOT, "left")
-        .withColumns({"weekend": is_weekend(), "observed": F.zeroifnull("observed")})
-        .repartition("hour")
-    )
+def effective_weeks(span: int, half_life_weeks: float) -> float:
+    """On how many weeks of trips the weighted mean of ``span`` hours rests."""
+    decay = 0.5 ** (1 / half_life_weeks)
+    return (1 - decay ** (span / HOURS_PER_WEEK)) / (1 - decay)
+
+
+def with_weekly_rhythm(slots: DataFrame, weekly_prior: Column, *keys: str) -> DataFrame:
+    """Add a ``factor`` that averages 1 over each zone's 168 slots, shrunk toward the city's rhythm.
+
+    A slot has its ``observed`` trips and those ``expected`` without any rhythm. Rows that differ
+    in ``keys`` belong to separate fits.
+    """
+    rhythm = slots.withColumns({"weekend": is_weekend(), "fitted": F.col("expected")})
     for group in _RHYTHM_GROUPS:
-        peers = Window.partitionBy(group)
-        seen, due = F.sum("observed").over(peers), F.sum("expected").over(peers)
-        correction = (seen + prior_trips) / (due + prior_trips)
-        slots = slots.withColumn("expected", F.col("expected") * correction)
-    zone_mean = F.avg("expected").over(Window.partitionBy("zone"))
-    return slots.select(*_SLOT, F.try_divide("expected", zone_mean).alias("factor"))
+        peers = Window.partitionBy(*keys, *group)
+        seen, due = F.sum("observed").over(peers), F.sum("fitted").over(peers)
+        correction = (seen + weekly_prior) / (due + weekly_prior)
+        rhythm = rhythm.withColumn("fitted", F.col("fitted") * correction)
+    zone_mean = F.avg("fitted").over(Window.partitionBy(*keys, "zone"))
+    return rhythm.select(*slots.columns, F.try_divide("fitted", zone_mean).alias("factor"))
+
+
+def _aged(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, int]:
+    """The rows before ``cutoff``, each with its ``age`` in hours, and the hours that they span."""
+    past = with_time_features(history.where(F.col("period_ts") < wall_clock(cutoff)))
+    first, last = past.agg(hour_number(F.min("period_ts")), hour_number(F.max("period_ts"))).first()
+    span = HOURS_PER_WEEK if last is None else max(last - first + 1, HOURS_PER_WEEK)
+    return past.withColumn("age", (last or 0) - hour_number("period_ts")), span

@@ -1,32 +1,46 @@
 """Choosing a route demand model by how it would have done in the most recent weeks."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import partial
 from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.clock import HOURS_PER_WEEK
-from fleetflow.models.base import (
-    RECENT_HOURS,
-    RECENT_WEEKS,
-    hour_grid,
-    weeks_before,
-    with_time_features,
+from fleetflow.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number, wall_clock
+from fleetflow.models.base import RECENT_HOURS, hour_grid, weeks_before, with_time_features
+from fleetflow.models.demand import (
+    BY_ROUTE,
+    VOLUME_HALF_LIFE_WEEKS,
+    AdditiveModel,
+    DemandModel,
+    SeasonalModel,
+    effective_weeks,
+    faded_demand,
+    with_weekly_rhythm,
 )
-from fleetflow.models.demand import BY_ROUTE, AdditiveModel, DemandModel, SeasonalModel
 from fleetflow.models.registry import ModelStore
-from fleetflow.session import checkpointed, concurrently
+from fleetflow.session import checkpointed, spread
 
-Fit = Callable[[DataFrame, datetime], DemandModel]
 
-CANDIDATES: dict[str, Fit] = {
-    "additive_responsive": partial(AdditiveModel.fit, half_life_weeks=1),
-    "additive_steady": partial(AdditiveModel.fit, half_life_weeks=2),
-    "seasonal_responsive": partial(SeasonalModel.fit, half_life_weeks=2, prior_trips=5),
-    "seasonal_steady": partial(SeasonalModel.fit, half_life_weeks=8, prior_trips=40),
+class Candidate(NamedTuple):
+    """The settings of a seasonal model or, without ``prior_trips``, of an additive one."""
+
+    half_life_weeks: float
+    prior_trips: float | None = None
+
+    def fit(self, history: DataFrame, cutoff: datetime) -> DemandModel:
+        if self.prior_trips is None:
+            return AdditiveModel.fit(history, cutoff, self.half_life_weeks)
+        return SeasonalModel.fit(history, cutoff, BY_ROUTE, self.half_life_weeks, self.prior_trips)
+
+
+CANDIDATES = {
+    "additive_responsive": Candidate(half_life_weeks=1),
+    "additive_steady": Candidate(half_life_weeks=2),
+    "seasonal_responsive": Candidate(half_life_weeks=2, prior_trips=5),
+    "seasonal_steady": Candidate(half_life_weeks=8, prior_trips=40),
 }
 
 _TRIALS = (
@@ -40,60 +54,31 @@ def select_model(
     history: DataFrame,
     end: datetime,
     weeks: int = 3,
-    candidates: Mapping[str, Fit] = CANDIDATES,
+    candidates: Mapping[str, Candidate] = CANDIDATES,
 ) -> DataFrame:
     """Try each candidate on each of the last ``weeks`` weeks before ``end``, and save the best.
 
     A trial fits on everything before its week. The candidate with the least error over all weeks
     is fitted once more up to ``end`` and becomes the store's next version. Returns one row per
-    trial, with the error of the recent mean beside the candidate's.
-
-    Errors cover all routes in all hours, but that mostly empty grid is never built. In an hour
-    without trips the error is the prediction itself, and a model can sum those squares directly.
+    trial, with the error of the recent mean beside the candidate's. Both are 0 for a week that has
+    no history before it.
     """
     history = checkpointed(history.select(*BY_ROUTE, "period_ts", "demand"))
     cutoffs = [end - timedelta(weeks=back) for back in range(weeks, 0, -1)]
     trials = list(product(candidates, cutoffs))
-    spark = history.sparkSession
-
-    def hold_out(cutoff: datetime) -> tuple[DataFrame, DataFrame, int, float]:
-        """The known routes, their hours with trips, the grid's size and the baseline's error."""
-        week = weeks_before(cutoff)
-        recent = F.sum(F.when(week < RECENT_WEEKS, F.col("demand")).otherwise(0))
-        routes = checkpointed(
-            history.where(week >= 0).groupBy(*BY_ROUTE).agg((recent / RECENT_HOURS).alias("mean"))
-        )
-        held_out = with_time_features(history.where(week == -1))
-        busy_hours = checkpointed(held_out.join(routes, list(BY_ROUTE)))
-        count, squares = routes.agg(F.count("*"), F.zeroifnull(F.sum(F.col("mean") ** 2))).first()
-        error = HOURS_PER_WEEK * squares + busy_hours.agg(_error_beyond_square("mean")).first()[0]
-        return routes, busy_hours, max(count * HOURS_PER_WEEK, 1), error
-
-    holdouts = dict(zip(cutoffs, concurrently(spark, hold_out, cutoffs), strict=True))
-
-    def run(trial: tuple[str, datetime]) -> tuple[float, float]:
-        name, cutoff = trial
-        routes, busy_hours, cells, baseline_error = holdouts[cutoff]
-        model = candidates[name](history, cutoff).pinned()
-        hours = hour_grid(spark.range(1, numPartitions=1), cutoff, HOURS_PER_WEEK)
-        error = model.sum_of_squares(routes, hours)
-        error += model.predict(busy_hours).agg(_error_beyond_square("prediction")).first()[0]
-        return error / cells, baseline_error / cells
-
-    losses = dict(zip(trials, concurrently(spark, run, trials), strict=True))
+    slots = _slot_sums(history, [(candidates[name], cutoff) for name, cutoff in trials])
+    losses = dict.fromkeys(trials, (0.0, 0.0))
+    for number, error, baseline_error in _trial_errors(slots, end).collect():
+        losses[trials[number]] = error, baseline_error
+
     best = min(candidates, key=lambda name: sum(losses[name, cutoff][0] for cutoff in cutoffs))
-    model = candidates[best](history, end)
+    model = candidates[best].fit(history, end)
     saved = {best: store.save(model, candidate=best, trained_until=end.isoformat())}
     rows = [
         (name, cutoff.date(), *losses[name, cutoff], name == best, saved.get(name))
         for name, cutoff in trials
     ]
-    return spark.createDataFrame(rows, _TRIALS)
-
-
-def _error_beyond_square(estimate: str) -> Column:
-    """What the hours with trips add to the squared error that they would have without any."""
-    return F.zeroifnull(F.sum((F.col(estimate) - F.col("demand")) ** 2 - F.col(estimate) ** 2))
+    return history.sparkSession.createDataFrame(rows, _TRIALS)
 
 
 def refit_selected(store: ModelStore, history: DataFrame, end: datetime, **notes: str) -> int:
@@ -104,8 +89,122 @@ def refit_selected(store: ModelStore, history: DataFrame, end: datetime, **notes
     """
     candidate = store.notes().get("candidate")
     if candidate in CANDIDATES:
-        fit = CANDIDATES[candidate]
+        fit = CANDIDATES[candidate].fit
     else:
         candidate, fit = None, store.load().fit if store.latest_number() else SeasonalModel.fit
     model = fit(history, end)
     return store.save(model, candidate=candidate, trained_until=end.isoformat(), **notes)
+
+
+def _slot_sums(history: DataFrame, trials: Sequence[tuple[Candidate, datetime]]) -> DataFrame:
+    """All that fitting and testing need of the routes, per trial, zone and hour of the week.
+
+    One aggregation of the history serves every trial. A held-out week has each hour of the week
+    once, so a route's ``actual`` trips lie in the same cell as the past that predicts them.
+    """
+    hour, demand = hour_number("period_ts"), F.col("demand")
+    last_hours = (F.max(F.when(weeks_before(cutoff) >= 0, hour)) for _, cutoff in trials)
+    first, *lasts = (found or 0 for found in history.agg(F.min(hour), *last_hours).first())
+
+    route = Window.partitionBy(*BY_ROUTE)
+    sums, of_trials = [], []
+    for number, ((candidate, cutoff), last) in enumerate(zip(trials, lasts, strict=True)):
+        half_life, prior_trips = candidate
+        age, span = last - F.col("hour_no"), max(last - first + 1, HOURS_PER_WEEK)
+        hours_ahead = F.col("hour_no") - hour_number(wall_clock(cutoff))
+        measures = {
+            "weighted": F.when(hours_ahead < 0, faded_demand(age, span, half_life)),
+            "volume": F.when(hours_ahead < 0, faded_demand(age, span, VOLUME_HALF_LIFE_WEEKS)),
+            "recent": F.when(hours_ahead.between(-RECENT_HOURS, -1), demand).otherwise(0),
+            "actual": F.when(hours_ahead.between(0, HOURS_PER_WEEK - 1), demand).otherwise(0),
+        }
+        sums += [F.sum(value).alias(f"{name}_{number}") for name, value in measures.items()]
+        weekly_prior = F.lit(prior_trips).cast("double") / effective_weeks(span, half_life)
+        of_trials.append(
+            F.struct(
+                F.lit(number).alias("trial"),
+                weekly_prior.alias("weekly_prior"),
+                F.col(f"weighted_{number}").alias("weighted"),
+                F.col(f"volume_{number}").alias("volume"),
+                F.col(f"actual_{number}").alias("actual"),
+                (F.sum(f"weighted_{number}").over(route) / HOURS_PER_WEEK).alias("level"),
+                (F.sum(f"recent_{number}").over(route) / RECENT_HOURS).alias("mean"),
+            )
+        )
+    cells = (
+        with_time_features(history.withColumn("hour_no", hour))
+        .groupBy(*BY_ROUTE, "weekday", "hour")
+        .agg(*sums)
+    )
+
+    # What holds for a route as a whole is shared out over its cells, so that it is counted once.
+    level, mean, share, actual = map(F.col, ("level", "mean", "share", "actual"))
+    baseline_error = HOURS_PER_WEEK * share * mean**2 - 2 * mean * actual + actual**2
+    # A zone has at most 168 cells for each of a thousand routes, however busy it is.
+    return checkpointed(
+        spread(cells, "zone")
+        .withColumns({"share": 1 / F.count("*").over(route), "trials": F.array(*of_trials)})
+        .select("zone", "weekday", "hour", "share", F.inline("trials"))
+        .where(level.isNotNull())
+        .groupBy("trial", "weekly_prior", "zone", "weekday", "hour")
+        .agg(
+            F.sum(share).alias("routes"),
+            F.sum(share * level**2).alias("level_squares"),
+            F.sum("weighted").alias("observed"),
+            F.sum("volume").alias("volume"),
+            F.sum(actual).alias("actual"),
+            F.sum(level * actual).alias("level_by_actual"),
+            F.sum(actual**2).alias("actual_squares"),
+            F.sum(baseline_error).alias("baseline_error"),
+        )
+    )
+
+
+def _trial_errors(slots: DataFrame, week_start: datetime) -> DataFrame:
+    """Each trial's mean squared error and the baseline's, over all known routes in all hours.
+
+    Both kinds of model predict ``level * scale + offset``, where only the level depends on the
+    route. The square multiplies out into sums over a zone's routes, so the mostly empty grid of
+    routes and hours is never built.
+    """
+    zones = slots.groupBy("trial", "weekly_prior", "zone").agg(
+        F.sum("routes").alias("routes"),
+        F.sum("level_squares").alias("level_squares"),
+        (F.sum("observed") / HOURS_PER_WEEK).alias("expected"),
+    )
+    by_slot = slots.drop("weekly_prior", "routes", "level_squares")
+    grid = (
+        hour_grid(zones, week_start, HOURS_PER_WEEK)
+        .join(by_slot, ["trial", "zone", "weekday", "hour"], "left")
+        .fillna(0, ["observed", "actual", "level_by_actual", "actual_squares"])
+    )
+
+    # A trial has at most 168 slots for each of a thousand zones, however long the history is.
+    trial, observed = Window.partitionBy("trial"), F.sum("observed")
+    time_effects = (
+        observed.over(Window.partitionBy("trial", "hour")) / 7
+        + observed.over(Window.partitionBy("trial", "weekday")) / HOURS_PER_DAY
+        - 2 * observed.over(trial) / HOURS_PER_WEEK
+    )
+    all_routes = F.sum("routes").over(trial) / HOURS_PER_WEEK
+    growth = F.zeroifnull(F.try_divide(F.sum("volume").over(trial), observed.over(trial)))
+    is_additive = F.col("weekly_prior").isNull()
+    fitted = with_weekly_rhythm(spread(grid, "trial"), F.col("weekly_prior"), "trial").withColumns(
+        {
+            "scale": F.when(is_additive, 1.0).otherwise(F.zeroifnull("factor") * growth),
+            "offset": F.when(is_additive, time_effects / all_routes).otherwise(0.0),
+        }
+    )
+
+    scale, offset = F.col("scale"), F.col("offset")
+    squared_error = (
+        scale**2 * F.col("level_squares")
+        + 2 * scale * offset * F.col("expected")
+        + offset**2 * F.col("routes")
+        - 2 * (scale * F.col("level_by_actual") + offset * F.col("actual"))
+        + F.col("actual_squares")
+    )
+    return fitted.groupBy("trial").agg(
+        (F.sum(squared_error) / F.sum("routes")).alias("error"),
+        (F.sum("baseline_error") / F.sum("routes")).alias("baseline_error"),
+    )

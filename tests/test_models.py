@@ -13,7 +13,7 @@ from fleetflow.models.demand import BY_ROUTE, BY_ZONE, AdditiveModel, SeasonalMo
 from fleetflow.models.profiles import cluster_profiles, daily_profiles
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
 from fleetflow.models.scoring import answer_requests, score_with_version
-from fleetflow.models.selection import CANDIDATES, refit_selected, select_model
+from fleetflow.models.selection import CANDIDATES, Candidate, refit_selected, select_model
 from fleetflow.models.training import demand_holdout, mean_loss, train_demand
 from fleetflow.operators.sql import TRIP_STEPS
 from fleetflow.sources.schemas import MODEL_WEIGHTS, RAW_TRIPS, SCORE_INPUTS
@@ -261,7 +261,7 @@ def test_selection_saves_the_candidate_with_the_least_error(spark, warehouse):
     evening = [(2, key(2, 1), ts + timedelta(hours=10), 40) for _, _, ts, _ in commuter_history()]
     history = frame(spark, HISTORY, commuter_history() + evening)
     store = ModelStore(warehouse, "demand")
-    candidates = {"additive": AdditiveModel.fit, "seasonal": SeasonalModel.fit}
+    candidates = {"additive": Candidate(2), "seasonal": Candidate(4, prior_trips=20)}
 
     trials = select_model(store, history, MONDAY, weeks=2, candidates=candidates)
 
@@ -274,7 +274,7 @@ def test_selection_saves_the_candidate_with_the_least_error(spark, warehouse):
     cutoff = MONDAY - timedelta(weeks=1)
     grid = demand_holdout(history, BY_ROUTE, cutoff, 168)
     for trial in trials.where(trials.holdout_start == cutoff.date()).collect():
-        predictions = candidates[trial.candidate](history, cutoff).predict(grid)
+        predictions = candidates[trial.candidate].fit(history, cutoff).predict(grid)
         losses = predictions.agg(mean_loss("prediction", 2), mean_loss("baseline", 2)).first()
         assert trial[2:4] == pytest.approx(tuple(losses))
 
