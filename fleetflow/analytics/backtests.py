@@ -1,21 +1,38 @@
 """Forecasts, orders and planning rules held against what really happened."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY
 from fleetflow.functions.clock import HOURS_PER_WEEK, TimeWindow, add_hours, hour_number, hour_start
-from fleetflow.functions.numbers import positive_part
-from fleetflow.functions.rows import one_row_each
+from fleetflow.functions.columns import one_row_each, positive_part
 from fleetflow.functions.zones import is_route_key, pickup_zone, route_key
-from fleetflow.operators.flows import forecast_departures, forecast_of_days
-from fleetflow.operators.trips import ZONE_COLUMNS, picked_up_within
+from fleetflow.operators.balance import zone_totals
+from fleetflow.operators.flows import (
+    forecast_departures,
+    forecast_of_days,
+    route_demand,
+    trip_flows,
+)
+from fleetflow.operators.trips import ZONE_COLUMNS, clean_trips, with_zone_ids
+from fleetflow.sources.schemas import RAW_TRIPS, ROUTE_FORECAST, STORED_ORDERS, ZONE_ROUTES
 
 
-def forecast_errors(trips: DataFrame, forecast: DataFrame, window: TimeWindow) -> DataFrame:
-    """Forecast against actual pickups per day and zone, with errors taken per route and hour."""
-    actual = picked_up_within(trips, window).select(
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, first_day: date = PLAN_DAY, days: int = 7
+) -> DataFrame:
+    """How far the forecast was from the trips that followed, per day and pickup zone.
+
+    Errors are taken per route and hour before they are summed.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    window = TimeWindow.of_days(first_day, days)
+
+    actual = trips.where(window.contains("pickup_ts")).select(
         route_key().alias("route_key"),
         hour_start("pickup_ts").alias("pu_ts"),
         F.lit(0).alias("forecast"),
@@ -36,10 +53,18 @@ def forecast_errors(trips: DataFrame, forecast: DataFrame, window: TimeWindow) -
     )
 
 
-def order_effects(zone_totals: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per period with orders: the observed shortage, and what it would have been with them."""
+def order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored orders would have eased the shortages that really occurred.
+
+    Gives, per period with orders, the observed shortage and what it would have been with them.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    orders = spark.read.schema(STORED_ORDERS).parquet(f"{data_dir}/stored_orders.parquet")
+    orders = orders.withColumnsRenamed({"fcst_period": "period", "zone_id": "zone"})
+
     none, qty = F.lit(None).cast("long"), F.col("qty")
-    gaps = zone_totals.select(
+    gaps = zone_totals(trip_flows(trips)).select(
         "period", "zone", (F.zeroifnull("demand") - F.zeroifnull("supply")).alias("gap")
     )
     shifts = orders.dropna().select(
@@ -64,8 +89,12 @@ def order_effects(zone_totals: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def arrival_hour_outcomes(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per route, the trips that ended before, within and after the hour that planning projects."""
+def arrival_hour_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often real trips miss the arrival hour that planning projects for their route."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+
     hours_later = hour_number("dropoff_ts") - hour_number("pickup_ts")
     projected = (
         routes.where(F.isnotnull("avg_minutes"))
@@ -87,13 +116,19 @@ def arrival_hour_outcomes(trips: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def last_week_errors(route_demand: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Daily errors of predicting every route-hour by the same hour one week earlier."""
+def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of "the same hour last week" on every whole day that has a week of history."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    pickups = route_demand(trip_flows(trips))
+    first_day = HISTORY_WINDOW.start.date() + timedelta(weeks=1)
+    last_day = HISTORY_WINDOW.end.date() - timedelta(days=1)
+
     zero, next_week = F.lit(0).cast("long"), add_hours("period_ts", F.lit(HOURS_PER_WEEK))
     totals = [F.sum("actual").alias("actual"), F.sum("predicted").alias("predicted")]
     error = F.col("actual") - F.col("predicted")
     return (
-        route_demand.select(
+        pickups.select(
             "route_key",
             one_row_each(
                 {"ts": "period_ts", "actual": "demand", "predicted": zero},

@@ -1,19 +1,28 @@
 """How many vehicles the observed trips tie up, from running counts of pickups and drop-offs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import add_hours, hour_start, period_of
-from fleetflow.functions.numbers import ColumnOrName, positive_part
-from fleetflow.functions.rows import one_row_each
-from fleetflow.operators.trips import LONGEST_PLAUSIBLE_HOURS, has_plausible_duration
+from fleetflow.functions.columns import ColumnOrName, one_row_each, positive_part
+from fleetflow.operators.trips import (
+    LONGEST_PLAUSIBLE_HOURS,
+    clean_trips,
+    has_plausible_duration,
+    with_zone_ids,
+)
+from fleetflow.sources.schemas import RAW_TRIPS
 
 
-def needed_stock(trips: DataFrame) -> DataFrame:
-    """Per zone and day, the vehicles needed at midnight to serve all pickups without rebalancing.
+def zone_vehicle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles that each zone needs at midnight to get through the day unaided.
 
     That is the most by which pickups ever lead drop-offs; ``lowest_at`` is when they first do.
     """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+
     events = trips.select(
         one_row_each(
             {"zone": "pu_zone", **_event("pickup_ts", change=1, pickups=1)},
@@ -31,12 +40,16 @@ def needed_stock(trips: DataFrame) -> DataFrame:
     )
 
 
-def peak_in_transit(trips: DataFrame) -> DataFrame:
-    """Per hour with a pickup, the most plausible trips under way citywide at any of its pickups.
+def vehicles_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most vehicles carrying passengers at once, hour by hour.
 
-    A trip enters the count again at the start of each later hour that it reaches. That makes the
-    hours independent, so there is no running sum over all of history.
+    Only trips of a plausible duration count. A trip enters the count again at the start of each
+    later hour that it reaches. That makes the hours independent, so there is no running sum over
+    all of history.
     """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = clean_trips(raw)
+
     hours_on = (add_hours("first_hour", F.lit(n + 1)) for n in range(LONGEST_PLAUSIBLE_HOURS))
     events = (
         trips.where(has_plausible_duration())

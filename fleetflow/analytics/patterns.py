@@ -1,35 +1,56 @@
-"""When and where demand occurs.
+"""When and where demand occurs: by zone, by borough and by route.
 
-Every function reduces trips to counts first. Windows run only over those counts, where a
-partition is bounded by the zones or the hours of the history, however busy a zone is.
+Every report reduces trips to counts or to small, mergeable sketches before any shuffle. Windows run
+only over those, where a partition is bounded by the zones or the hours of the history, however busy
+a zone is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import (
     HOURS_PER_WEEK,
     add_hours,
     hour_number,
+    hour_start,
     iso_weekday,
     month_of,
     period_of,
+    seconds_between,
 )
-from fleetflow.functions.rows import numbered_copies
+from fleetflow.functions.columns import numbered_copies
+from fleetflow.functions.zones import is_zone, route_key
+from fleetflow.operators.balance import zone_balance, zone_totals
+from fleetflow.operators.flows import trip_flows, zone_demand
+from fleetflow.operators.routes import match_boroughs
+from fleetflow.operators.trips import ZONE_COLUMNS, clean_trips, with_zone_ids
 from fleetflow.session import spread
+from fleetflow.sources.schemas import BOROUGHS, RAW_TRIPS, RAW_ZONES
 
 SURGE_WEEKS = 4
 
+# A quantile's rank is off by at most one in this many trips.
+QUANTILE_ACCURACY = 500
+# 2^14 registers give distinct counts with a standard error of about 0.8%.
+HLL_PRECISION = 14
+ALL_MONTHS = 0
 
-def gapless_demand(zone_demand: DataFrame) -> DataFrame:
-    """Each zone's hourly demand from its first pickup to its last, with 0 for the quiet hours.
 
-    Every observed hour generates the empty hours up to the next one, so no calendar is joined.
+def zone_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless hourly series of pickups per zone, so that quiet hours count too.
+
+    It runs from the zone's first pickup to its last. Every observed hour generates the empty hours
+    up to the next one, so no calendar is joined.
     """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    pickups = zone_demand(trip_flows(trips))
+
     in_time = Window.partitionBy("zone").orderBy("hour_no")
     hours_to_next = F.coalesce(F.lead("hour_no").over(in_time) - F.col("hour_no"), F.lit(1))
     return (
-        spread(zone_demand, "zone")
+        spread(pickups, "zone")
         .withColumn("hour_no", hour_number("period_ts"))
         .withColumn("hours", hours_to_next)
         .withColumn("offset", numbered_copies(F.col("hours")))
@@ -43,20 +64,30 @@ def gapless_demand(zone_demand: DataFrame) -> DataFrame:
     )
 
 
-def weekly_profile(zone_totals: DataFrame) -> DataFrame:
-    """Pickups and drop-offs per zone, weekday and hour, and each slot's share of the pickups."""
+def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's typical week: pickups and drop-offs by weekday and hour."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    totals = zone_totals(trip_flows(trips))
+
     slot = [iso_weekday("period_ts").alias("weekday"), F.hour("period_ts").alias("hour")]
     zone_pickups = F.sum("pickups").over(Window.partitionBy("zone"))
     return (
-        zone_totals.groupBy("zone", *slot)
+        totals.groupBy("zone", *slot)
         .agg(F.sum("demand").alias("pickups"), F.sum("supply").alias("dropoffs"))
         .fillna(0, ["pickups", "dropoffs"])
         .withColumn("pickup_share", F.try_divide("pickups", zone_pickups))
     )
 
 
-def top_destinations(trips: DataFrame, count: int) -> DataFrame:
-    """The busiest drop-off zones of each pickup zone and month; ties go to the lower zone."""
+def top_routes_per_zone(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The busiest destinations from each zone in each month.
+
+    Ties go to the lower zone.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+
     origin = Window.partitionBy("month", "pu_zone")
     rank = F.row_number().over(origin.orderBy(F.desc("trips"), "do_zone"))
     share = F.col("trips") / F.sum("trips").over(origin)
@@ -69,8 +100,11 @@ def top_destinations(trips: DataFrame, count: int) -> DataFrame:
     )
 
 
-def direction_comparison(trips: DataFrame) -> DataFrame:
-    """Trips and mean distance in both directions of each pair of different zones."""
+def route_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both directions of every zone pair: planning ranks by one, the schedule shows the other."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+
     upward = F.col("pu_zone") < F.col("do_zone")
     return (
         trips.groupBy("pu_zone", "do_zone")
@@ -90,8 +124,12 @@ def direction_comparison(trips: DataFrame) -> DataFrame:
     )
 
 
-def deficit_runs(balance: DataFrame) -> DataFrame:
-    """The maximal runs of consecutive hours in which a zone has a deficit."""
+def deficit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of consecutive hours in which a zone stayed short of vehicles."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    balance = zone_balance(trip_flows(trips))
+
     # Within a run, hour numbers and row numbers rise together, so their difference names it.
     row_number = F.row_number().over(Window.partitionBy("zone").orderBy("period"))
     return (
@@ -109,11 +147,18 @@ def deficit_runs(balance: DataFrame) -> DataFrame:
     )
 
 
-def surges(zone_demand: DataFrame, min_demand: int, factor: float) -> DataFrame:
-    """Zone-hours above ``factor`` times the mean of the same hour in the four weeks before.
+def demand_surges(
+    spark: SparkSession, data_dir: str, min_demand: int = 5, factor: float = 3
+) -> DataFrame:
+    """The zone-hours whose pickups far exceed those of the same hour in the weeks before.
 
-    An earlier hour without pickups counts as 0.
+    A surge is above ``factor`` times the mean of the four weeks before, in which an hour without
+    pickups counts as 0.
     """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    pickups = zone_demand(trip_flows(trips))
+
     same_hour_earlier = (
         Window.partitionBy("zone", F.pmod("hour_no", F.lit(HOURS_PER_WEEK)))
         .orderBy("hour_no")
@@ -121,7 +166,120 @@ def surges(zone_demand: DataFrame, min_demand: int, factor: float) -> DataFrame:
     )
     usual = F.coalesce(F.sum("demand").over(same_hour_earlier), F.lit(0)) / SURGE_WEEKS
     return (
-        zone_demand.withColumn("hour_no", hour_number("period_ts"))
+        pickups.withColumn("hour_no", hour_number("period_ts"))
         .select("period", "zone", "demand", usual.alias("usual"))
         .where((F.col("demand") >= min_demand) & (F.col("demand") > factor * F.col("usual")))
     )
+
+
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily origin-destination table between boroughs.
+
+    A zone under several boroughs counts for the lowest id. Zones without one form a group of their
+    own, with null.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    zones = spark.read.schema(RAW_ZONES).parquet(f"{data_dir}/raw_zones.parquet")
+    boroughs = spark.read.schema(BOROUGHS).parquet(f"{data_dir}/boroughs.parquet")
+    # The lookup has at most one row for each of the thousand zone ids.
+    lookup = F.broadcast(
+        match_boroughs(zones, boroughs)
+        .where(is_zone("zone"))
+        .groupBy("zone")
+        .agg(F.min("borough_id").alias("borough_id"))
+    )
+
+    return (
+        trips.join(lookup.toDF("pu_zone", "pu_borough"), "pu_zone", "left")
+        .join(lookup.toDF("do_zone", "do_borough"), "do_zone", "left")
+        .groupBy(F.to_date("pickup_ts").alias("day"), "pu_borough", "do_borough")
+        .agg(F.count("*").alias("trips"), F.avg("distance").alias("avg_distance"))
+    )
+
+
+def borough_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pickups per zone, with borough and city subtotals.
+
+    A zone under several boroughs counts for the lowest id. Zones without one form a group of their
+    own, with null.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    zones = spark.read.schema(RAW_ZONES).parquet(f"{data_dir}/raw_zones.parquet")
+    boroughs = spark.read.schema(BOROUGHS).parquet(f"{data_dir}/boroughs.parquet")
+    # The lookup has at most one row for each of the thousand zone ids.
+    lookup = F.broadcast(
+        match_boroughs(zones, boroughs)
+        .where(is_zone("zone"))
+        .groupBy("zone")
+        .agg(F.min("borough_id").alias("borough_id"))
+    )
+
+    month, zone = month_of("pickup_ts").alias("month"), F.col("pu_zone").alias("zone")
+    by_zone = trips.groupBy(month, zone).agg(F.count("*").alias("demand"))
+    levels = ["month", "borough_id", "zone"]
+    scope = (
+        F.when(F.grouping("borough_id") == 1, "city")
+        .when(F.grouping("zone") == 1, "borough")
+        .otherwise("zone")
+    )
+    city_demand = F.max("demand").over(Window.partitionBy("month"))
+    return (
+        by_zone.join(lookup, "zone", "left")
+        .groupingSets([levels, levels[:2], levels[:1]], *levels)
+        .agg(scope.alias("scope"), F.sum("demand").alias("demand"))
+        .select("month", "scope", "borough_id", "zone", "demand")
+        .withColumn("share", F.col("demand") / city_demand)
+    )
+
+
+def approx_route_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow travel times per route, which broken clocks do not spoil."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+
+    seconds = seconds_between("pickup_ts", "dropoff_ts")
+    quantiles = F.percentile_approx(seconds, [0.5, 0.9], QUANTILE_ACCURACY)
+    return trips.groupBy(*ZONE_COLUMNS).agg(
+        F.count("*").alias("trips"),
+        quantiles[0].alias("p50_seconds"),
+        quantiles[1].alias("p90_seconds"),
+    )
+
+
+def approx_active_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many routes and route-hours carry trips, per month and overall.
+
+    The overall figures, given as month 0, come from merging the monthly sketches, so trips are read
+    once.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+
+    counted = {"routes": F.col("route_key"), "route_hours": F.xxhash64("route_key", "hour")}
+    sketches = (F.hll_sketch_agg(item, HLL_PRECISION).alias(name) for name, item in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    return (
+        trips.select(route_key().alias("route_key"), hour_start("pickup_ts").alias("hour"))
+        .groupBy(month_of("hour").alias("month"))
+        .agg(F.count("*").alias("trips"), *sketches)
+        .withColumn("month", F.explode(F.array("month", F.lit(ALL_MONTHS))))
+        .groupBy("month")
+        .agg(F.sum("trips").alias("trips"), *estimates)
+    )
+
+
+def approx_busiest_routes(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002
+) -> DataFrame:
+    """The routes that carry a large share of all trips.
+
+    Routes are so limited in number that a counter for each is as small as a sketch, and exact.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+
+    counts = trips.groupBy(route_key().alias("route_key")).agg(F.count("*").alias("trips"))
+    with_total = counts.withColumn("total_trips", counts.agg(F.sum("trips")).scalar())
+    return with_total.where(F.col("trips") / F.col("total_trips") >= min_share)

@@ -3,7 +3,7 @@
 import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +17,33 @@ from fleetflow.models.selection import select_model
 from fleetflow.plans import deployment, history, maintenance
 from fleetflow.plans.daily import plan_from_model, run_daily
 from fleetflow.plans.publishing import publish_warehouse
-from fleetflow.queries import all_queries
+from fleetflow.queries import QUERIES
 from fleetflow.session import build_session
 from fleetflow.sources import catalog, exports, layout, schemas
 from fleetflow.sources.deliveries import read_checked, read_raw_trips
 from fleetflow.sources.jdbc import Database
 from fleetflow.sources.warehouse import Warehouse
-from fleetflow.streaming import trips as trip_streams
-from fleetflow.streaming.batches import read_arrivals
-from fleetflow.streaming.replanning import start_replanning
-from fleetflow.streaming.scoring import start_scoring
-
-Job = Callable[[SparkSession, argparse.Namespace], object]
+from fleetflow.streaming.jobs import (
+    read_arrivals,
+    start_flow_counts,
+    start_replanning,
+    start_route_statistics,
+    start_scoring,
+    start_sliding_demand,
+    start_trip_ingest,
+    start_zone_imbalance,
+)
 
 SHOWN_ROWS = 50
 # Credentials come from the environment, which keeps them out of process lists and shell history.
 CREDENTIAL_VARIABLES = {"user": "FLEETFLOW_DB_USER", "password": "FLEETFLOW_DB_PASSWORD"}
 
 _TRIP_STREAMS = {
-    "trips": trip_streams.start_trip_ingest,
-    "flows": trip_streams.start_flow_counts,
-    "imbalance": trip_streams.start_zone_imbalance,
-    "routes": trip_streams.start_route_statistics,
-    "sliding-demand": trip_streams.start_sliding_demand,
+    "trips": start_trip_ingest,
+    "flows": start_flow_counts,
+    "imbalance": start_zone_imbalance,
+    "routes": start_route_statistics,
+    "sliding-demand": start_sliding_demand,
 }
 
 _time = datetime.fromisoformat
@@ -76,244 +80,235 @@ _OPTIONS = {
     "replace": {"help": "repoint a name that is taken", "action": "store_true", "default": False},
     "to": {"help": "new table or folder to write"},
     "split-by": {"help": "integer columns by which to divide the reading", "nargs": "+"},
-    "name": {"help": "the query", "choices": all_queries(), "metavar": "NAME"},
+    "name": {"help": "the query", "choices": QUERIES, "metavar": "NAME"},
     "data": {"help": "folder of input tables"},
     "output": {"help": "new Parquet folder for the result; without it, show rows", "default": None},
 }
 
-_COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
-
-
-def _command(name: str, *options: str) -> Callable[[Job], Job]:
-    def register(job: Job) -> Job:
-        _COMMANDS[name] = job, options
-        return job
-
-    return register
-
-
-@_command("daily", "warehouse", "database", "source", "start", "day", "run-id")
-def _daily(spark, args):
-    """Go from raw trips to a day's orders and reports."""
-    return run_daily(_warehouse(spark, args), args.source, args.day, args.start, args.run_id)
-
-
-@_command("ingest", "warehouse", "database", "source")
-def _ingest(spark, args):
-    """Store the usable trips of new and changed deliveries."""
-    history.ingest_trips(_warehouse(spark, args), args.source)
-
-
-@_command("ingest-source", "warehouse", "database", "source-name", "pattern", "map")
-def _ingest_source(spark, args):
-    """Store the usable trips of a source with other column names or folders."""
-    columns = dict(pair.split("=", 1) for pair in args.map)
-    history.ingest_source(_warehouse(spark, args), args.source_name, args.pattern, columns)
-
-
-@_command("publish", "warehouse", "database", "load", "start", "end")
-def _publish(spark, args):
-    """Publish the history and forecast views in the catalog, and optionally load their tables."""
-    window = TimeWindow(args.start, args.end)
-    publish_warehouse(spark, args.database, args.warehouse, args.load, window)
-
-
-@_command("update-history", "warehouse", "database", "source", "start", "end")
-def _update_history(spark, args):
-    """Update trips, routes, route demand and route supply from the deliveries that changed."""
-    history.update_history(_warehouse(spark, args), args.source, TimeWindow(args.start, args.end))
-
-
-@_command("history", "warehouse", "database", "source", "start", "end")
-def _history(spark, args):
-    """Load or update all six history tables."""
-    warehouse, window = _warehouse(spark, args), TimeWindow(args.start, args.end)
-    reused = history.build_history(warehouse, args.source, window)
-    return history.history_summary(warehouse, reused)
-
-
-@_command("quarantine", "warehouse", "database", "source")
-def _quarantine(spark, args):
-    """Store kept and rejected trips apart, and report on each delivery."""
-    return history.quarantine_trips(_warehouse(spark, args), read_raw_trips(spark, args.source))
-
-
-@_command("select-model", "warehouse", "database", "end")
-def _select_model(spark, args):
-    """Compare demand models on the stored history and save the best."""
-    warehouse = _warehouse(spark, args)
-    demand = warehouse.table(layout.ROUTE_DEMAND).read()
-    return select_model(ModelStore(warehouse, ROUTE_DEMAND_MODEL), demand, args.end)
-
-
-@_command("plan", "warehouse", "database", "forecast", "routes", "first", "last")
-def _plan(spark, args):
-    """Replace the stored orders of a period range."""
-    periods, inputs = PeriodRange(args.first, args.last), _planning_inputs(spark, args)
-    orders = deployment.plan_deployment(_warehouse(spark, args), *inputs, periods)
-    return orders.where(periods.contains())
-
-
-@_command("plan-days", "warehouse", "database", "forecast", "routes", "day", "days", "run-id")
-def _plan_days(spark, args):
-    """Replace the stored orders day by day."""
-    days = [args.day + timedelta(days=offset) for offset in range(args.days)]
-    inputs = _planning_inputs(spark, args)
-    return deployment.plan_days(_warehouse(spark, args), *inputs, days, args.run_id)
-
-
-@_command("plan-from-model", "warehouse", "database", "day", "version")
-def _plan_from_model(spark, args):
-    """Replace a day's orders by a plan from a stored model version, without training."""
-    return plan_from_model(_warehouse(spark, args), args.day, args.version)
-
-
-@_command("plan-carry-over", "warehouse", "database", "forecast", "routes", "stock")
-def _plan_carry_over(spark, args):
-    """Replace all orders by a plan that starts each day from the vehicles at its stands."""
-    stock, inputs = spark.read.parquet(args.stock), _planning_inputs(spark, args)
-    return deployment.plan_carry_over(_warehouse(spark, args), *inputs, stock)
-
-
-@_command("report", "warehouse", "database", "zone", "to")
-def _report(spark, args):
-    """Write one zone's chart data and schedule as CSV, from the stored orders and snapshots."""
-    series, schedule = deployment.stored_reports(_warehouse(spark, args), args.zone)
-    series.write.csv(f"{args.to}/balance_series", header=True)
-    schedule.write.csv(f"{args.to}/schedule", header=True)
-
-
-@_command("score", "warehouse", "database", "lines", "version")
-def _score(spark, args):
-    """Store the predictions of a stored model version for a table of input lines."""
-    return score_with_version(_warehouse(spark, args), spark.read.parquet(args.lines), args.version)
-
-
-@_command("load-routes", "warehouse", "database", "folder")
-def _load_routes(spark, args):
-    """Replace the stored routes by a Parquet route table, keeping accepted uploads."""
-    maintenance.store_routes(_warehouse(spark, args), spark.read.parquet(args.folder))
-
-
-@_command("merge-deliveries", "warehouse", "database", "source")
-def _merge_deliveries(spark, args):
-    """Add all new monthly deliveries to the stored route pickups."""
-    return maintenance.merge_deliveries(_warehouse(spark, args), args.source)
-
-
-@_command("restate", "warehouse", "database", "source", "first", "last")
-def _restate(spark, args):
-    """Recount the stored zone pickups of a period range."""
-    raw, periods = read_raw_trips(spark, args.source), PeriodRange(args.first, args.last)
-    pickups = maintenance.restate_zone_pickups(_warehouse(spark, args), raw, periods)
-    return pickups.where(periods.contains())
-
-
-@_command("merge-uploads", "warehouse", "database", "uploads")
-def _merge_uploads(spark, args):
-    """Upsert uploaded distances into the stored routes."""
-    warehouse = _warehouse(spark, args)
-    return maintenance.merge_uploads(warehouse, maintenance.import_uploads(warehouse, args.uploads))
-
-
-@_command("register", "warehouse", "database", "table", "folder", "replace")
-def _register(spark, args):
-    """Name an existing Parquet folder as a table."""
-    name = _warehouse(spark, args).name_of(args.table)
-    catalog.register_folder(spark, name, args.folder, replace=args.replace)
-    return spark.table(name)
-
-
-@_command("unused-folders", "warehouse", "database")
-def _unused_folders(spark, args):
-    """List the superseded and half-written folders of all tables."""
-    return "\n".join(_warehouse(spark, args).unused_folders())
-
-
-@_command("stream-trips", "warehouse", "database", "inbox", "keep", "every")
-def _stream_trips(spark, args):
-    """Keep a table current from arriving trip files."""
-    raw = read_arrivals(spark, args.inbox, schemas.RAW_TRIPS)
-    _TRIP_STREAMS[args.keep](raw, _warehouse(spark, args), args.every).awaitTermination()
-
-
-@_command("stream-orders", "warehouse", "database", "inbox", "routes", "every")
-def _stream_orders(spark, args):
-    """Replan as forecast files arrive."""
-    forecast = read_arrivals(spark, args.inbox, schemas.ROUTE_FORECAST)
-    routes = _routes(spark, args)
-    start_replanning(forecast, routes, _warehouse(spark, args), args.every).awaitTermination()
-
-
-@_command("stream-scores", "warehouse", "database", "inbox", "every")
-def _stream_scores(spark, args):
-    """Score arriving input lines with the warehouse's latest demand model."""
-    warehouse = _warehouse(spark, args)
-    lines = read_arrivals(spark, args.inbox, schemas.SCORE_INPUTS)
-    model = ModelStore(warehouse, ROUTE_DEMAND_MODEL).load()
-    start_scoring(lines, model, warehouse, args.every).awaitTermination()
-
-
-@_command("export-table", "url", "table", "to", "split-by")
-def _export_table(spark, args):
-    """Export a database table to gzip Parquet and audit the files."""
-    exports.export_table(_database(spark, args), args.table, args.to, args.split_by)
-
-
-@_command("backup-table", "url", "table", "to", "split-by")
-def _backup_table(spark, args):
-    """Copy a database table to a new one and verify the copy."""
-    exports.backup_table(_database(spark, args), args.table, args.to, args.split_by)
-
-
-@_command("query", "name", "data", "output")
-def _query(spark, args):
-    """Run a named query over a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data)
-    return result.write.parquet(args.output) if args.output else result
+# Each command with what it does and the options that it takes.
+_COMMANDS = {
+    "daily": (
+        "Go from raw trips to a day's orders and reports.",
+        ["warehouse", "database", "source", "start", "day", "run-id"],
+    ),
+    "ingest": (
+        "Store the usable trips of new and changed deliveries.",
+        ["warehouse", "database", "source"],
+    ),
+    "ingest-source": (
+        "Store the usable trips of a source with other column names or folders.",
+        ["warehouse", "database", "source-name", "pattern", "map"],
+    ),
+    "publish": (
+        "Publish the history and forecast views in the catalog, and optionally load their tables.",
+        ["warehouse", "database", "load", "start", "end"],
+    ),
+    "update-history": (
+        "Update trips, routes, route demand and route supply from the deliveries that changed.",
+        ["warehouse", "database", "source", "start", "end"],
+    ),
+    "history": (
+        "Load or update all six history tables.",
+        ["warehouse", "database", "source", "start", "end"],
+    ),
+    "quarantine": (
+        "Store kept and rejected trips apart, and report on each delivery.",
+        ["warehouse", "database", "source"],
+    ),
+    "select-model": (
+        "Compare demand models on the stored history and save the best.",
+        ["warehouse", "database", "end"],
+    ),
+    "plan": (
+        "Replace the stored orders of a period range.",
+        ["warehouse", "database", "forecast", "routes", "first", "last"],
+    ),
+    "plan-days": (
+        "Replace the stored orders day by day.",
+        ["warehouse", "database", "forecast", "routes", "day", "days", "run-id"],
+    ),
+    "plan-from-model": (
+        "Replace a day's orders by a plan from a stored model version, without training.",
+        ["warehouse", "database", "day", "version"],
+    ),
+    "plan-carry-over": (
+        "Replace all orders by a plan that starts each day from the vehicles at its stands.",
+        ["warehouse", "database", "forecast", "routes", "stock"],
+    ),
+    "report": (
+        "Write one zone's chart data and schedule as CSV, from the stored orders and snapshots.",
+        ["warehouse", "database", "zone", "to"],
+    ),
+    "score": (
+        "Store the predictions of a stored model version for a table of input lines.",
+        ["warehouse", "database", "lines", "version"],
+    ),
+    "load-routes": (
+        "Replace the stored routes by a Parquet route table, keeping accepted uploads.",
+        ["warehouse", "database", "folder"],
+    ),
+    "merge-deliveries": (
+        "Add all new monthly deliveries to the stored route pickups.",
+        ["warehouse", "database", "source"],
+    ),
+    "restate": (
+        "Recount the stored zone pickups of a period range.",
+        ["warehouse", "database", "source", "first", "last"],
+    ),
+    "merge-uploads": (
+        "Upsert uploaded distances into the stored routes.",
+        ["warehouse", "database", "uploads"],
+    ),
+    "register": (
+        "Name an existing Parquet folder as a table.",
+        ["warehouse", "database", "table", "folder", "replace"],
+    ),
+    "unused-folders": (
+        "List the superseded and half-written folders of all tables.",
+        ["warehouse", "database"],
+    ),
+    "stream-trips": (
+        "Keep a table current from arriving trip files.",
+        ["warehouse", "database", "inbox", "keep", "every"],
+    ),
+    "stream-orders": (
+        "Replan as forecast files arrive.",
+        ["warehouse", "database", "inbox", "routes", "every"],
+    ),
+    "stream-scores": (
+        "Score arriving input lines with the warehouse's latest demand model.",
+        ["warehouse", "database", "inbox", "every"],
+    ),
+    "export-table": (
+        "Export a database table to gzip Parquet and audit the files.",
+        ["url", "table", "to", "split-by"],
+    ),
+    "backup-table": (
+        "Copy a database table to a new one and verify the copy.",
+        ["url", "table", "to", "split-by"],
+    ),
+    "query": (
+        "Run a named query over a folder of input tables.",
+        ["name", "data", "output"],
+    ),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    parser = argparse.ArgumentParser(prog="fleetflow", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (purpose, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        for option in options:
+            settings = _OPTIONS[option]
+            command.add_argument(f"--{option}", required="default" not in settings, **settings)
+    args = parser.parse_args(arguments)
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetflow").setLevel(logging.INFO)
-    result = args.job(build_session(), args)
+    result = run_command(build_session(), args)
     if isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=False)
     elif result is not None:
         print(result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fleetflow", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (job, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for option in options:
-            settings = _OPTIONS[option]
-            command.add_argument(f"--{option}", required="default" not in settings, **settings)
-    return parser
-
-
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database)
-
-
-def _planning_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+def run_command(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Run the job that ``args`` name, and return what there is to show of it."""
+    if "warehouse" in args:
+        warehouse = Warehouse(spark, args.warehouse, args.database)
+    if "url" in args:
+        variables = CREDENTIAL_VARIABLES.items()
+        credentials = {key: os.environ[name] for key, name in variables if name in os.environ}
+        database = Database(spark, args.url, credentials)
+
+    match args.command:
+        case "daily":
+            return run_daily(warehouse, args.source, args.day, args.start, args.run_id)
+        case "ingest":
+            history.ingest_trips(warehouse, args.source)
+        case "ingest-source":
+            columns = dict(pair.split("=", 1) for pair in args.map)
+            history.ingest_source(warehouse, args.source_name, args.pattern, columns)
+        case "publish":
+            window = TimeWindow(args.start, args.end)
+            publish_warehouse(spark, args.database, args.warehouse, args.load, window)
+        case "update-history":
+            history.update_history(warehouse, args.source, TimeWindow(args.start, args.end))
+        case "history":
+            window = TimeWindow(args.start, args.end)
+            reused = history.build_history(warehouse, args.source, window)
+            return history.history_summary(warehouse, reused)
+        case "quarantine":
+            return history.quarantine_trips(warehouse, read_raw_trips(spark, args.source))
+        case "select-model":
+            demand = warehouse.table(layout.ROUTE_DEMAND).read()
+            return select_model(ModelStore(warehouse, ROUTE_DEMAND_MODEL), demand, args.end)
+        case "plan":
+            periods, inputs = PeriodRange(args.first, args.last), _planning_inputs(warehouse, args)
+            orders = deployment.plan_periods(warehouse, *inputs, periods)
+            return orders.where(periods.contains())
+        case "plan-days":
+            days = [args.day + timedelta(days=offset) for offset in range(args.days)]
+            inputs = _planning_inputs(warehouse, args)
+            return deployment.plan_days(warehouse, *inputs, days, args.run_id)
+        case "plan-from-model":
+            return plan_from_model(warehouse, args.day, args.version)
+        case "plan-carry-over":
+            stock, inputs = spark.read.parquet(args.stock), _planning_inputs(warehouse, args)
+            return deployment.plan_carry_over(warehouse, *inputs, stock)
+        case "report":
+            series, schedule = deployment.stored_reports(warehouse, args.zone)
+            series.write.csv(f"{args.to}/balance_series", header=True)
+            schedule.write.csv(f"{args.to}/schedule", header=True)
+        case "score":
+            return score_with_version(warehouse, spark.read.parquet(args.lines), args.version)
+        case "load-routes":
+            maintenance.store_routes(warehouse, spark.read.parquet(args.folder))
+        case "merge-deliveries":
+            return maintenance.merge_deliveries(warehouse, args.source)
+        case "restate":
+            raw, periods = read_raw_trips(spark, args.source), PeriodRange(args.first, args.last)
+            pickups = maintenance.restate_zone_pickups(warehouse, raw, periods)
+            return pickups.where(periods.contains())
+        case "merge-uploads":
+            uploads = maintenance.import_uploads(warehouse, args.uploads)
+            return maintenance.merge_uploads(warehouse, uploads)
+        case "register":
+            name = warehouse.name_of(args.table)
+            catalog.register_folder(spark, name, args.folder, replace=args.replace)
+            return spark.table(name)
+        case "unused-folders":
+            return "\n".join(warehouse.unused_folders())
+        case "stream-trips":
+            raw = read_arrivals(spark, args.inbox, schemas.RAW_TRIPS)
+            _TRIP_STREAMS[args.keep](raw, warehouse, args.every).awaitTermination()
+        case "stream-orders":
+            forecast = read_arrivals(spark, args.inbox, schemas.ROUTE_FORECAST)
+            routes = _routes(warehouse, args)
+            start_replanning(forecast, routes, warehouse, args.every).awaitTermination()
+        case "stream-scores":
+            lines = read_arrivals(spark, args.inbox, schemas.SCORE_INPUTS)
+            model = ModelStore(warehouse, ROUTE_DEMAND_MODEL).load()
+            start_scoring(lines, model, warehouse, args.every).awaitTermination()
+        case "export-table":
+            exports.export_table(database, args.table, args.to, args.split_by)
+        case "backup-table":
+            exports.backup_table(database, args.table, args.to, args.split_by)
+        case "query":
+            result = QUERIES[args.name](spark, args.data)
+            return result.write.parquet(args.output) if args.output else result
+    return None
+
+
+def _planning_inputs(warehouse: Warehouse, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     schema = StructType.fromDDL(schemas.ROUTE_FORECAST)
-    return read_checked(spark.read, [args.forecast], schema, schema.names), _routes(spark, args)
+    forecast = read_checked(warehouse.spark.read, [args.forecast], schema, schema.names)
+    return forecast, _routes(warehouse, args)
 
 
-def _routes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _routes(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.routes is None:
-        return deployment.stored_routes(_warehouse(spark, args))
+        return deployment.stored_routes(warehouse)
     schema = StructType.fromDDL(schemas.ZONE_ROUTES)
-    return read_checked(spark.read, [args.routes], schema, schema.names)
-
-
-def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
-    credentials = {
-        key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ
-    }
-    return Database(spark, args.url, credentials)
+    return read_checked(warehouse.spark.read, [args.routes], schema, schema.names)

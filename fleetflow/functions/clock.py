@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetflow.functions.numbers import ColumnOrName, as_column, quotient
+from fleetflow.functions.columns import ColumnOrName, as_column, quotient
 
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168

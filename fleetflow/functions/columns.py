@@ -1,13 +1,32 @@
-"""Helpers for whole rows: testing, multiplying and stacking them."""
+"""Arithmetic and row generators that Spark's functions do not spell directly."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetflow.functions.numbers import ColumnOrName, as_column
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Whole-number division, truncated toward zero."""
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """False for NaN and the infinities. Spark orders NaN above infinity."""
+    return F.abs(value) < float("inf")
+
+
+def positive_part(value: ColumnOrName) -> Column:
+    """The value where it is above zero; zero otherwise, for null too."""
+    return F.greatest(as_column(value), F.lit(0))
 
 
 def none_null(*names: str) -> Column:
@@ -30,8 +49,3 @@ def one_row_each(*variants: Mapping[str, ColumnOrName]) -> Column:
 def numbered_copies(count: Column | int) -> Column:
     """Repeat the row ``count`` times, which must be positive, numbering the copies from 0."""
     return F.explode(F.sequence(F.lit(0), F.lit(count) - 1, F.lit(1)))
-
-
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetflow.functions.numbers import ColumnOrName, as_column, quotient
+from fleetflow.functions.columns import ColumnOrName, as_column, quotient
 
 # Zone ids run from 0 to 999, and a route's key is 1000000 + 1000 * pickup zone + drop-off zone.
 # So trips never yield more than a thousand zones or a million routes, whatever their number.

@@ -1,16 +1,28 @@
-"""What all models share: parameters kept as tables, and prediction by joining them."""
+"""What all models share: parameters kept as tables, and prediction by joining them.
+
+A *weight table* has rows of ``(feature, feature_value, weight)`` whose matches add up to a score.
+"""
 
 import json
-from abc import ABC, abstractmethod
-from dataclasses import dataclass, fields, replace
-from datetime import datetime, timedelta
+from abc import ABC
+from abc import abstractmethod
+from dataclasses import dataclass
+from dataclasses import fields
+from dataclasses import replace
+from datetime import datetime
+from datetime import timedelta
 from typing import Self
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
+from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-
-from fleetflow.functions.clock import HOURS_PER_WEEK, hour_number, iso_weekday, wall_clock
+from fleetflow.functions.clock import HOURS_PER_WEEK
+from fleetflow.functions.clock import hour_number
+from fleetflow.functions.clock import iso_weekday
+from fleetflow.functions.clock import wall_clock
 from fleetflow.session import checkpointed
+from collections.abc import Mapping
+from fleetflow.session import broadcast_if_small
 
 # The span of the simple baselines that models are compared with. Models learn from all history.
 RECENT_WEEKS = 4
@@ -68,3 +80,32 @@ def weeks_before(cutoff: datetime) -> Column:
 
 def is_weekend() -> Column:
     return F.col("weekday") >= _SATURDAY
+
+
+def with_weight_sum(
+    rows: DataFrame, weights: DataFrame, features: Mapping[str, Column], name: str
+) -> DataFrame:
+    """Add the column ``name``: the sum of each feature's weight, an absent weight being 0.
+
+    The weights are gathered by value into one lookup that serves all features, so Spark reads and
+    broadcasts the table once.
+    """
+    of_feature = (F.max(F.when(F.col("feature") == one, F.col("weight"))) for one in features)
+    lookup = broadcast_if_small(weights).groupBy("feature_value").agg(F.array(*of_feature))
+    columns, total = rows.columns, F.lit(0.0)
+    for position, (feature, value) in enumerate(features.items()):
+        key, found = f"{feature}_value", f"{feature}_weights"
+        rows = rows.join(lookup.toDF(key, found), F.col(key) == value, "left")
+        total += F.zeroifnull(F.col(found)[position])
+    return rows.select(*columns, total.alias(name))
+
+
+def weight_rows(rows: DataFrame, feature: str, value: Column, weight: Column) -> DataFrame:
+    """One feature's part of a weight table: the aggregate ``weight`` for each ``value``."""
+    weights = rows.groupBy(value.cast("long").alias("feature_value")).agg(weight.alias("weight"))
+    return weights.select(F.lit(feature).alias("feature"), "*")
+
+
+def intercept(present: str) -> Column:
+    """The value of a feature that applies alike to all rows in which ``present`` is not null."""
+    return F.when(F.isnotnull(present), 0)

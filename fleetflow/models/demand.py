@@ -21,9 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import HOURS_PER_WEEK, hour_number, wall_clock
-from fleetflow.functions.rows import one_row_each
-from fleetflow.models.base import Model, hour_grid, is_weekend, with_time_features
-from fleetflow.models.weights import intercept, with_weight_sum
+from fleetflow.functions.columns import one_row_each
+from fleetflow.models.base import (
+    Model,
+    hour_grid,
+    intercept,
+    is_weekend,
+    with_time_features,
+    with_weight_sum,
+)
 from fleetflow.session import checkpointed
 
 BY_ZONE = ("zone",)

@@ -1,16 +1,22 @@
 """A model of travel time by route and time of departure."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import HOURS_PER_DAY, minutes_between
-from fleetflow.functions.rows import stacked
 from fleetflow.functions.zones import route_key
-from fleetflow.models.base import Model, is_weekend, with_time_features
-from fleetflow.models.weights import intercept, weight_rows, with_weight_sum
+from fleetflow.models.base import (
+    Model,
+    intercept,
+    is_weekend,
+    weight_rows,
+    with_time_features,
+    with_weight_sum,
+)
 from fleetflow.operators.trips import ZONE_COLUMNS
 from fleetflow.session import checkpointed
 
@@ -58,7 +64,7 @@ class DurationModel(Model):
                 .withColumn("unexplained", F.col("unexplained") - F.col("trips") * F.col("weight"))
                 .select(*cells.columns)
             )
-        return cls(stacked(parts))
+        return cls(reduce(DataFrame.unionByName, parts))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         scored = with_weight_sum(_with_slot(rows), self.weights, _features(), "log_minutes")

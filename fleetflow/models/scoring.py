@@ -1,18 +1,28 @@
-"""Scoring the input lines of requests with a demand model.
+"""Applying a demand model: to the input lines of requests, and to routes as a forecast.
 
 A line is ``(request_id, row_no, inputs)``, where ``inputs`` lists ten unnamed entries as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.functions.clock import iso_weekday
-from fleetflow.functions.numbers import quotient
-from fleetflow.models.demand import DemandModel
+from fleetflow.defaults import PLAN_DAY
+from fleetflow.functions.clock import HOURS_PER_DAY, calendar_fields, iso_weekday, midnight
+from fleetflow.functions.columns import positive_part, quotient
+from fleetflow.functions.zones import route_key
+from fleetflow.models.base import hour_grid
+from fleetflow.models.demand import AdditiveModel, DemandModel
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.operators.flows import FORECAST_HOUR_COLUMNS
+from fleetflow.operators.trips import ZONE_COLUMNS, clean_trips, with_zone_ids
+from fleetflow.session import spread
 from fleetflow.sources import layout
+from fleetflow.sources.schemas import MODEL_WEIGHTS, RAW_TRIPS, SCORE_INPUTS
 from fleetflow.sources.warehouse import Warehouse
 
+FIRST_FORECAST_HOUR = midnight(PLAN_DAY)
 LINE_KEY = ["request_id", "row_no"]
 
 # The entries of a line, in order. They mirror the stored route demand; "demand" only holds the
@@ -99,6 +109,43 @@ def answer_requests(scored: DataFrame) -> DataFrame:
     )
 
 
+def validate_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input lines that cannot be scored, each with what is wrong with it. Needs no model."""
+    lines = spark.read.schema(SCORE_INPUTS).parquet(f"{data_dir}/score_inputs.parquet")
+    return parse_lines(lines).where(F.isnotnull("error")).select(*lines.columns, "error")
+
+
+def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input line with the saved model's prediction, or with what is wrong with it."""
+    lines = spark.read.schema(SCORE_INPUTS).parquet(f"{data_dir}/score_inputs.parquet")
+    weights = spark.read.schema(MODEL_WEIGHTS).parquet(f"{data_dir}/saved_model.parquet")
+    return score_lines(lines, AdditiveModel(weights)).drop("inputs")
+
+
+def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its list of predictions, or with an error if any line of it is bad."""
+    lines = spark.read.schema(SCORE_INPUTS).parquet(f"{data_dir}/score_inputs.parquet")
+    weights = spark.read.schema(MODEL_WEIGHTS).parquet(f"{data_dir}/saved_model.parquet")
+    return answer_requests(score_lines(lines, AdditiveModel(weights)))
+
+
+def forecast_route_demand(
+    spark: SparkSession,
+    data_dir: str,
+    first_hour: datetime = FIRST_FORECAST_HOUR,
+    hours: int = HOURS_PER_DAY,
+) -> DataFrame:
+    """Store the saved model's forecast for every route that has ever had a trip."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    weights = spark.read.schema(MODEL_WEIGHTS).parquet(f"{data_dir}/saved_model.parquet")
+
+    routes = trips.select(*ZONE_COLUMNS).distinct()
+    predictions = predict_routes(AdditiveModel(weights), routes, first_hour, hours)
+    stored = Warehouse.scratch(spark).store(layout.FORECAST, rounded_forecast(predictions))
+    return stored.toDF(*(name.removeprefix("fcst_") for name in stored.columns))
+
+
 def _complaint(row_no: Column, error: Column) -> Column:
     return F.when(error.isNotNull(), F.format_string("line %d is invalid: %s", row_no, error))
 
@@ -106,3 +153,30 @@ def _complaint(row_no: Column, error: Column) -> Column:
 def _parsed(name: str, entry: Column) -> Column:
     pattern, data_type = (_TIME, "timestamp_ntz") if name == "period_ts" else (_INTEGER, "long")
     return F.when(entry.rlike(pattern), entry.try_cast(data_type))
+
+
+def predict_routes(
+    model: DemandModel, routes: DataFrame, first_hour: datetime, hours: int
+) -> DataFrame:
+    """The model's prediction for each ``(pu_zone, do_zone)`` row of ``routes`` in each hour."""
+    key = F.col("route_key") if "route_key" in routes.columns else route_key()
+    series = routes.select(F.col("pu_zone").alias("zone"), key.alias("route_key"))
+    return model.predict(hour_grid(spread(series), first_hour, hours))
+
+
+def rounded_forecast(predictions: DataFrame) -> DataFrame:
+    """Round each prediction on its own, halves up; a negative one becomes 0."""
+    return _forecast(predictions, positive_part(F.floor(F.col("prediction") + 0.5)))
+
+
+def fractional_forecast(predictions: DataFrame) -> DataFrame:
+    """Keep the predictions as they are, except that a negative one becomes 0.
+
+    Most routes expect far less than half a trip per hour, so planning rounds only zone balances.
+    """
+    return _forecast(predictions, positive_part("prediction"))
+
+
+def _forecast(predictions: DataFrame, demand: Column) -> DataFrame:
+    rows = predictions.select("route_key", *calendar_fields("period_ts"), demand)
+    return rows.toDF("route_key", *FORECAST_HOUR_COLUMNS, "demand")

@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number, wall_clock
 from fleetflow.models.base import RECENT_HOURS, hour_grid, weeks_before, with_time_features
 from fleetflow.models.demand import (
@@ -20,8 +21,12 @@ from fleetflow.models.demand import (
     faded_demand,
     with_weekly_rhythm,
 )
-from fleetflow.models.registry import ModelStore
+from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.operators.flows import route_demand, trip_flows
+from fleetflow.operators.trips import clean_trips, with_zone_ids
 from fleetflow.session import checkpointed, spread
+from fleetflow.sources.schemas import RAW_TRIPS
+from fleetflow.sources.warehouse import Warehouse
 
 
 class Candidate(NamedTuple):
@@ -96,6 +101,14 @@ def refit_selected(store: ModelStore, history: DataFrame, end: datetime, **notes
     return store.save(model, candidate=candidate, trained_until=end.isoformat(), **notes)
 
 
+def select_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare route demand models on the history's last weeks, and save the best for scoring."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    store = ModelStore(Warehouse.scratch(spark), ROUTE_DEMAND_MODEL)
+    return select_model(store, route_demand(trip_flows(trips)), HISTORY_WINDOW.end)
+
+
 def _slot_sums(history: DataFrame, trials: Sequence[tuple[Candidate, datetime]]) -> DataFrame:
     """All that fitting and testing need of the routes, per trial, zone and hour of the week.
 

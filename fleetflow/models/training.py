@@ -1,26 +1,50 @@
-"""Training jobs: fit before a cutoff, save, reload, and test the model on what came after."""
+"""Training jobs: fit before a cutoff, save, reload, and test the model on what came after.
+
+Zones are also clustered here by their daily rhythm of pickups, which needs no holdout.
+"""
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.clock import TimeWindow, minutes_between, period_of, wall_clock
+from fleetflow.defaults import HISTORY_WINDOW
+from fleetflow.functions.clock import (
+    HOURS_PER_DAY,
+    HOURS_PER_WEEK,
+    TimeWindow,
+    minutes_between,
+    period_of,
+    wall_clock,
+)
 from fleetflow.models.base import RECENT_HOURS, RECENT_WEEKS, Model, hour_grid, weeks_before
-from fleetflow.models.demand import SeasonalModel
+from fleetflow.models.demand import BY_ROUTE, BY_ZONE, SeasonalModel
 from fleetflow.models.durations import DurationModel, duration_cells
-from fleetflow.models.registry import ModelStore
+from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
 from fleetflow.models.shortage import ShortageModel, is_short
 from fleetflow.operators.balance import zone_totals
-from fleetflow.operators.flows import trip_flows
-from fleetflow.operators.trips import ZONE_COLUMNS, has_plausible_duration
+from fleetflow.operators.flows import route_demand, trip_flows, zone_demand
+from fleetflow.operators.trips import (
+    ZONE_COLUMNS,
+    clean_trips,
+    has_plausible_duration,
+    with_zone_ids,
+)
 from fleetflow.session import checkpointed, spread
+from fleetflow.sources.schemas import RAW_TRIPS
+from fleetflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LAST_DAY = HISTORY_WINDOW.end - timedelta(days=1)
+LAST_WEEK = HISTORY_WINDOW.end - timedelta(weeks=1)
+_SEEDS = range(20)
+
 
 class Evaluation(NamedTuple):
     """Held-out rows with ``actual`` and ``prediction``, and the mean loss of model and baseline.
@@ -92,7 +116,7 @@ def train_shortage(
             F.bool_or(has_pickup).alias("has_pickup"),
             F.count_if(is_short() & (weeks_before(cutoff) < RECENT_WEEKS)).alias("lately_short"),
         )
-        .where("has_pickup")
+        .where(F.col("has_pickup"))
     )
     training_hours = past.where(F.col("period_ts") >= wall_clock(start))
     model = _saved_and_reloaded(store, ShortageModel.fit(training_hours, zones, cutoff), cutoff)
@@ -114,6 +138,54 @@ def mean_loss(estimate: str, power: int) -> Column:
     return F.avg(F.pow(F.abs(F.col(estimate) - F.col("actual")), power))
 
 
+def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn hourly pickups per route, and predict the history's last day without having seen it."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    history = route_demand(trip_flows(trips))
+    store = ModelStore(Warehouse.scratch(spark), ROUTE_DEMAND_MODEL)
+    return train_demand(store, history, BY_ROUTE, LAST_DAY, HOURS_PER_DAY).predictions.drop("zone")
+
+
+def train_zone_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn hourly pickups per zone, and predict the history's last week without having seen it."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    history = zone_demand(trip_flows(trips))
+    store = ModelStore(Warehouse.scratch(spark), "zone_demand")
+    return train_demand(store, history, BY_ZONE, LAST_WEEK, HOURS_PER_WEEK).predictions
+
+
+def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn travel times, and predict those of all trips from the history's last week on."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    store = ModelStore(Warehouse.scratch(spark), "duration")
+    names = {"actual": "actual_minutes", "prediction": "predicted_minutes"}
+    return train_durations(store, trips, LAST_WEEK).predictions.withColumnsRenamed(names)
+
+
+def predict_deficit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how likely each zone is to run short, and predict the history's last week."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    store = ModelStore(Warehouse.scratch(spark), "shortage")
+    evaluation = train_shortage(store, trips, HISTORY_WINDOW.start, LAST_WEEK, HOURS_PER_WEEK)
+    return evaluation.predictions.select(
+        "period",
+        "zone",
+        F.col("actual").cast("boolean").alias("is_short"),
+        F.col("prediction").alias("risk"),
+    )
+
+
+def cluster_zone_profiles(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+    """Zones grouped by their daily rhythm of pickups, so that similar ones can share a forecast."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    return cluster_profiles(daily_profiles(trips), clusters)
+
+
 def _saved_and_reloaded(store: ModelStore, model: Model, cutoff: datetime) -> Model:
     return store.load(store.save(model, trained_until=cutoff.isoformat()))
 
@@ -125,3 +197,49 @@ def _evaluated(
     losses = kept.agg(mean_loss("prediction", power), mean_loss("baseline", power)).first()
     log.info("Holdout loss of model %s: %s, against %s for the baseline", store.name, *losses)
     return Evaluation(kept.drop("baseline"), *losses)
+
+
+def daily_profiles(trips: DataFrame) -> DataFrame:
+    """``(zone, pickups, profile)``, the profile being the 24 shares of pickups by hour of day."""
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
+        lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)) / F.col("pickups"),
+    )
+    return (
+        trips.groupBy(F.col("pu_zone").alias("zone"), F.hour("pickup_ts").alias("hour"))
+        .count()
+        .groupBy("zone")
+        .agg(F.sum("count").alias("pickups"), by_hour.alias("by_hour"))
+        .select("zone", "pickups", shares.alias("profile"))
+    )
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
+    """``(zone, pickups, cluster, centre_distance)`` by k-means, run until no zone changes sides.
+
+    All clusters are used, as far as there are distinct profiles to fill them.
+    """
+    shares = _assigned(checkpointed(profiles), clusters).select(
+        "zone", "pickups", "cluster", F.posexplode("profile").alias("hour", "share")
+    )
+    centre = F.avg("share").over(Window.partitionBy("cluster", "hour"))
+    return (
+        shares.withColumn("offset", F.col("share") - centre)
+        .groupBy("zone", "pickups", "cluster")
+        .agg(F.sqrt(F.sum(F.pow("offset", 2))).alias("centre_distance"))
+    )
+
+
+def _assigned(profiles: DataFrame, clusters: int) -> DataFrame:
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, tol=1e-9, maxIter=500)
+    # An unlucky start can leave a cluster empty; another seed then starts elsewhere.
+    for seed in _SEEDS:
+        model = kmeans.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes):
+            return model.transform(points)
+    raise RuntimeError(f"No start filled all {clusters} clusters")

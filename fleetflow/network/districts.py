@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.rows import one_row_each
+from fleetflow.functions.columns import one_row_each
 from fleetflow.functions.zones import ZONE_LIMIT
-from fleetflow.network.links import trip_ends
+from fleetflow.network.paths import observed_links, trip_ends
+from fleetflow.operators.trips import clean_trips, with_zone_ids
+from fleetflow.sources.schemas import RAW_TRIPS
 
 MIN_GAIN = 5e-6
 
@@ -80,11 +82,15 @@ class _Division:
         return spark.createDataFrame(pa.table(columns), schema)
 
 
-def find_districts(links: DataFrame) -> DataFrame:
-    """``(zone, district)``, with each district named by its lowest zone.
+def service_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatch districts whose zones trade trips mostly among themselves.
 
-    In the result, no move of one zone and no merger of two districts gains more than ``MIN_GAIN``.
+    Returns ``(zone, district)``, with each district named by its lowest zone. No move of one zone
+    and no merger of two districts gains more than ``MIN_GAIN``.
     """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    links = observed_links(with_zone_ids(clean_trips(raw)))
+
     division = _Division(dict(trip_ends(links).collect()))
     ties = links.where(F.col("from_zone") != F.col("to_zone")).select(
         "trips",
@@ -96,7 +102,7 @@ def find_districts(links: DataFrame) -> DataFrame:
     while improving:
         improving = division.improve(_proposals(ties, division))
     lowest_zone = F.min("zone").over(Window.partitionBy("district"))
-    return division.to_frame(links.sparkSession).select("zone", lowest_zone.alias("district"))
+    return division.to_frame(spark).select("zone", lowest_zone.alias("district"))
 
 
 def _proposals(ties: DataFrame, division: _Division) -> list[_Move]:

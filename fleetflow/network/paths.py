@@ -1,15 +1,21 @@
-"""Chains of links: how far zones are from one another, and which can be reached at all."""
+"""Chains of links between zones: how far they lead, and where vehicles end up along them.
+
+Trips are read once and reduced to links. All further passes work on those.
+"""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.numbers import quotient
-from fleetflow.functions.rows import one_row_each
-from fleetflow.functions.zones import ZONE_LIMIT
-from fleetflow.network.links import trip_ends
+from fleetflow.functions.columns import one_row_each, quotient
+from fleetflow.functions.zones import ZONE_LIMIT, are_known_zones
+from fleetflow.operators.trips import clean_trips, with_zone_ids
 from fleetflow.session import checkpointed, spread
+from fleetflow.sources.schemas import RAW_TRIPS
 
 _PAIR = ["from_zone", "to_zone"]
 _WORD_BITS = 64
@@ -17,24 +23,25 @@ _MAX_DOUBLINGS = math.ceil(math.log2(ZONE_LIMIT))
 # A path that is shorter by less than this share differs only in the order of its additions.
 _ROUNDING = 1e-13
 
+_TOLERANCE = 1e-12
 
-def shortest_paths(links: DataFrame) -> DataFrame:
-    """``(from_zone, to_zone, path_distance, direct_distance)`` for all connected, different zones.
 
-    Each pass joins paths end to end and so doubles the number of links covered. Ten passes
-    suffice for any graph of zones; they stop as soon as one finds nothing shorter.
+def observed_links(trips: DataFrame) -> DataFrame:
+    """``(from_zone, to_zone, trips, distance)`` between known zones, self-loops included.
+
+    This is the only pass over the trips. The result is checkpointed, since graph algorithms read
+    it many times, and has fewer than a million rows, since there are fewer than a thousand zones.
     """
-    paths = links.where(F.col("from_zone") != F.col("to_zone")).select(
-        *_PAIR,
-        F.col("distance").alias("path_distance"),
-        F.col("distance").alias("direct_distance"),
-        F.lit(True).alias("improved"),
-    )
-    for _ in range(_MAX_DOUBLINGS):
-        paths = checkpointed(_doubled(paths))
-        if paths.where("improved").isEmpty():
-            break
-    return paths.drop("improved")
+    links = trips.groupBy(
+        F.col("pu_zone").alias("from_zone"), F.col("do_zone").alias("to_zone")
+    ).agg(F.count("*").alias("trips"), F.avg("distance").alias("distance"))
+    return checkpointed(links).where(are_known_zones("from_zone", "to_zone"))
+
+
+def trip_ends(links: DataFrame) -> DataFrame:
+    """``(zone, ends)``: every linked zone, and how many trips start plus how many end there."""
+    ends = links.select("trips", one_row_each({"zone": "from_zone"}, {"zone": "to_zone"}))
+    return ends.groupBy("zone").agg(F.sum("trips").alias("ends"))
 
 
 def reachable_pairs(links: DataFrame) -> DataFrame:
@@ -69,11 +76,38 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
         )
 
 
-def circulation_groups(links: DataFrame) -> DataFrame:
-    """``(zone, group_id, group_size, has_exit)``: groups of zones that all reach one another.
+def shortest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances over chains of observed routes, for zone pairs with or without a direct route.
 
-    A group has an exit exactly when its zones reach a zone that does not reach them back.
+    Returns ``(from_zone, to_zone, path_distance, direct_distance)`` for all connected, different
+    zones. Each pass joins paths end to end and so doubles the number of links covered. Ten passes
+    suffice for any graph of zones; they stop as soon as one finds nothing shorter.
     """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    links = observed_links(with_zone_ids(clean_trips(raw)))
+
+    paths = links.where(F.col("from_zone") != F.col("to_zone")).select(
+        *_PAIR,
+        F.col("distance").alias("path_distance"),
+        F.col("distance").alias("direct_distance"),
+        F.lit(True).alias("improved"),
+    )
+    for _ in range(_MAX_DOUBLINGS):
+        paths = checkpointed(_doubled(paths))
+        if paths.where(F.col("improved")).isEmpty():
+            break
+    return paths.drop("improved")
+
+
+def reachable_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of zones between which vehicles circulate; those without an exit strand them.
+
+    Returns ``(zone, group_id, group_size, has_exit)``. A group's zones all reach one another, and
+    it has an exit exactly when they reach a zone that does not reach them back.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    links = observed_links(with_zone_ids(clean_trips(raw)))
+
     yes, no = F.lit(True), F.lit(False)
     reachable = reachable_pairs(links).select(
         one_row_each(
@@ -94,9 +128,40 @@ def circulation_groups(links: DataFrame) -> DataFrame:
     )
 
 
+def fleet_steady_state(spark: SparkSession, data_dir: str, follow: float = 0.85) -> DataFrame:
+    """The share of the fleet that gathers in each zone in the long run.
+
+    This is the PageRank of the zones. With probability ``follow`` a vehicle takes one of the trips
+    that leave its zone. Otherwise, and wherever none leaves, it goes to any zone. The shares are
+    then proportional to the ``x`` for which ``x - follow * (x moved along the links) = 1`` in every
+    zone. Spark moves a vector along the links; the solver sees only one number per zone.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    links = observed_links(with_zone_ids(clean_trips(raw)))
+
+    zones = np.sort(trip_ends(links).toArrow()["zone"].to_numpy())
+    chance = F.col("trips") / F.sum("trips").over(Window.partitionBy("from_zone"))
+    transitions = checkpointed(links.select("from_zone", "to_zone", chance.alias("chance")))
+
+    def less_followers(vehicles: np.ndarray) -> np.ndarray:
+        present = spark.createDataFrame(pa.table({"from_zone": zones, "vehicles": vehicles}))
+        arrivals = (
+            transitions.join(F.broadcast(present), "from_zone")
+            .groupBy("to_zone")
+            .agg(F.sum(F.col("vehicles") * F.col("chance")).alias("vehicles"))
+            .toArrow()
+        )
+        moved = np.zeros(len(zones))
+        moved[np.searchsorted(zones, arrivals["to_zone"])] = arrivals["vehicles"]
+        return vehicles - follow * moved
+
+    weights = _solve(less_followers, np.ones(len(zones))) if len(zones) else np.zeros(0)
+    return spark.createDataFrame(pa.table({"zone": zones, "fleet_share": weights / weights.sum()}))
+
+
 def _doubled(paths: DataFrame) -> DataFrame:
     """Extend the paths that the last pass improved; no other can start a new shortest path."""
-    first_legs = spread(paths.where("improved"), "from_zone").select(
+    first_legs = spread(paths.where(F.col("improved")), "from_zone").select(
         "from_zone", F.col("to_zone").alias("via"), F.col("path_distance").alias("so_far")
     )
     second_legs = paths.select(
@@ -116,3 +181,21 @@ def _doubled(paths: DataFrame) -> DataFrame:
         "direct_distance",
         (known.isNull() | (F.col("offer") < known * (1 - _ROUNDING))).alias("improved"),
     )
+
+
+def _solve(operator: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The ``x`` with ``operator(x) = target``, by the minimal residual method (GMRES).
+
+    Each call of the operator is a Spark job. Combining all earlier results needs about twenty of
+    them, where simply repeating the step would need up to 170 for the same precision.
+    """
+    directions = (target / np.linalg.norm(target))[:, None]
+    images = np.empty((len(target), 0))
+    while True:
+        images = np.column_stack([images, operator(directions[:, -1])])
+        mix = np.linalg.lstsq(images, target)[0]
+        close = np.linalg.norm(images @ mix - target) <= _TOLERANCE * np.linalg.norm(target)
+        if close or len(mix) == len(target):
+            return directions @ mix
+        orthogonal = np.linalg.qr(np.column_stack([directions, images[:, -1]])).Q
+        directions = np.column_stack([directions, orthogonal[:, -1]])

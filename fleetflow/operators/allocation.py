@@ -7,12 +7,14 @@ the same vehicles can be promised twice. :func:`overcommitted_donors` shows wher
 The work here grows with hours and routes, never with the number of trips or forecast rows.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetflow.operators.balance import ZONE_HOUR
+from fleetflow.operators.balance import ZONE_HOUR, zone_balance
+from fleetflow.operators.flows import projected_flows
 from fleetflow.operators.routes import zone_links
 from fleetflow.session import spread
+from fleetflow.sources.schemas import ROUTE_FORECAST, ZONE_ROUTES
 
 
 def donor_candidates(balance: DataFrame, routes: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def donor_candidates(balance: DataFrame, routes: DataFrame) -> DataFrame:
     return _with_inbound_donors(_deficits_and_donors(balance).where(F.size("donors") > 0), routes)
 
 
-def rank_donors(candidates: DataFrame) -> DataFrame:
+def with_donor_rank(candidates: DataFrame) -> DataFrame:
     """Add ``donor_rank``: 1 for the donor that a deficit draws on first."""
     return candidates.withColumn("donor_rank", F.row_number().over(_nearest_first()))
 
@@ -45,7 +47,7 @@ def nearest_draws(candidates: DataFrame) -> DataFrame:
     )
 
 
-def allocate_nearest(balance: DataFrame, routes: DataFrame) -> DataFrame:
+def fill_deficits(balance: DataFrame, routes: DataFrame) -> DataFrame:
     """:func:`nearest_draws` for all deficits of a balance."""
     return nearest_draws(donor_candidates(balance, routes))
 
@@ -71,6 +73,38 @@ def overcommitted_donors(draws: DataFrame) -> DataFrame:
     )
 
 
+def rank_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every forecast deficit, the zones that could send vehicles, nearest first."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return with_donor_rank(donor_candidates(balance, routes))
+
+
+def allocate_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast deficit filled from the nearest zones with vehicles to spare."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return fill_deficits(balance, routes).select(*ZONE_HOUR, "from_zone", "needed", "qty")
+
+
+def unmet_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast deficits that all zones within reach together cannot fill."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return unmet_deficits(balance, routes)
+
+
+def donor_overcommitment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones whose spare vehicles the plan promises to several recipients at once."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return overcommitted_donors(fill_deficits(balance, routes))
+
+
 def _deficits_and_donors(balance: DataFrame) -> DataFrame:
     """Each deficit with the ``donors`` of its hour and, in the same order, their ``surpluses``.
 

@@ -3,14 +3,17 @@
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import hour_start, period_of
-from fleetflow.functions.numbers import quotient
-from fleetflow.functions.rows import one_row_each
+from fleetflow.functions.columns import one_row_each, quotient
+from fleetflow.operators.flows import projected_flows, trip_flows
+from fleetflow.operators.trips import clean_trips, with_zone_ids
 from fleetflow.session import checkpointed
+from fleetflow.sources.schemas import RAW_TRIPS, ROUTE_FORECAST, ZONE_ROUTES
 
 ZONE_HOUR = ["period", "zone"]
 # Sums of doubles are trusted to this many decimals; beyond, they depend on the order of addition.
@@ -61,23 +64,36 @@ def zone_balance(flows: DataFrame) -> DataFrame:
     ).withColumns({side: F.round(side).cast("long") for side in ("demand", "supply")})
 
 
-def demands(balance: DataFrame) -> DataFrame:
-    """``(period, zone, demand)`` of the zone-hours that a flow departs from."""
-    return _measure(balance, "demand")
+def observed_zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed pickups, drop-offs, surplus and deficit of every zone and hour, 0 where absent."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    balance = zone_balance(trip_flows(trips))
+    return balance.drop("period_ts").fillna(0, ["demand", "supply", "surplus", "deficit"])
 
 
-def surpluses(balance: DataFrame) -> DataFrame:
-    """``(period, zone, surplus)`` of the zone-hours with vehicles to spare."""
-    return _measure(balance, "surplus")
+def zone_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone-hours that the forecast leaves with vehicles to spare."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return balance.where(F.isnotnull("surplus")).select(*ZONE_HOUR, "surplus")
 
 
-def deficits(balance: DataFrame) -> DataFrame:
-    """``(period, zone, deficit)`` of the zone-hours that are short of vehicles."""
-    return _measure(balance, "deficit")
+def zone_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone-hours that the forecast leaves short of vehicles."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return balance.where(F.isnotnull("deficit")).select(*ZONE_HOUR, "deficit")
 
 
-def zero_filled(totals: DataFrame) -> DataFrame:
-    """Net arrivals of every zone-hour, counting a missing side as zero and flagging it."""
+def zero_filled_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast departures and arrivals, including the one-sided hours that planning ignores."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    totals = zone_totals(projected_flows(forecast, routes))
+
     demand, supply = F.zeroifnull("demand"), F.zeroifnull("supply")
     return totals.select(
         *ZONE_HOUR,
@@ -88,16 +104,22 @@ def zero_filled(totals: DataFrame) -> DataFrame:
     )
 
 
-def queue_deficits(balance: DataFrame) -> DataFrame:
-    """Number the deficits from 1 by period, then zone.
+def deficit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All forecast deficits, numbered in the order in which they are served.
 
-    Each month is numbered on its own and shifted by the rows of the months before it. Only the
-    monthly row counts are gathered, so no task has to sort the whole queue.
+    That is from 1, by period and then zone. Each month is numbered on its own and shifted by the
+    rows of the months before it. Only the monthly row counts are gathered, so no task has to sort
+    the whole queue.
     """
-    queue = checkpointed(deficits(balance).withColumn("month", quotient("period", 10_000)))
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    deficits = balance.where(F.isnotnull("deficit")).select(*ZONE_HOUR, "deficit")
+
+    queue = checkpointed(deficits.withColumn("month", quotient("period", 10_000)))
     sizes = dict(sorted(queue.groupBy("month").count().collect()))
     rows_before = [0, *accumulate(sizes.values())][:-1]
-    offsets = balance.sparkSession.createDataFrame(
+    offsets = spark.createDataFrame(
         pa.table({"month": list(sizes), "rows_before": rows_before}),
         "month bigint, rows_before bigint",
     )
@@ -105,7 +127,3 @@ def queue_deficits(balance: DataFrame) -> DataFrame:
     return queue.join(offsets, "month").select(
         (F.col("rows_before") + place_in_month).alias("position"), *ZONE_HOUR, "deficit"
     )
-
-
-def _measure(balance: DataFrame, name: str) -> DataFrame:
-    return balance.where(F.col(name).isNotNull()).select(*ZONE_HOUR, name)

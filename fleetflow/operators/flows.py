@@ -9,9 +9,10 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from operator import gt, lt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import (
     TimeWindow,
     add_minutes,
@@ -22,10 +23,11 @@ from fleetflow.functions.clock import (
     period_of,
     shifted,
 )
-from fleetflow.functions.rows import none_null
+from fleetflow.functions.columns import none_null
 from fleetflow.functions.zones import pickup_zone, route_key
-from fleetflow.operators.trips import ZONE_COLUMNS
+from fleetflow.operators.trips import ZONE_COLUMNS, clean_trips, with_zone_ids
 from fleetflow.session import broadcast_if_small
+from fleetflow.sources.schemas import RAW_TRIPS, ROUTE_FORECAST, ZONE_ROUTES
 
 FORECAST_HOUR_COLUMNS = ("fcst_year", "fcst_month", "fcst_day", "fcst_hour")
 
@@ -45,7 +47,7 @@ def trip_flows(trips: DataFrame) -> DataFrame:
     )
 
 
-def hourly_flows(trips: DataFrame) -> DataFrame:
+def count_flows(trips: DataFrame) -> DataFrame:
     """Trips counted per pickup hour, drop-off hour and route."""
     counts = (
         trips.withColumn("pu_ts", hour_start("pickup_ts"))
@@ -63,7 +65,7 @@ def forecast_departures(forecast: DataFrame) -> DataFrame:
     return forecast.where(usable).select("route_key", pickup_hour.alias("pu_ts"), "demand")
 
 
-def forecast_flows(forecast: DataFrame, routes: DataFrame) -> DataFrame:
+def projected_flows(forecast: DataFrame, routes: DataFrame) -> DataFrame:
     """One flow per complete forecast row with a real hour and a known route.
 
     The vehicles leave at the start of the hour and arrive after the route's mean minutes. On a
@@ -139,6 +141,34 @@ def forecast_by_zone(forecast: DataFrame) -> DataFrame:
     )
 
 
+def hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed trips per pickup hour, drop-off hour and route."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    return count_flows(trips)
+
+
+def forecast_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable forecast row with its two zones and its expected arrival."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    return projected_flows(forecast, routes)
+
+
+def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast departures per zone and hour."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    return zone_demand(projected_flows(forecast, routes)).drop("period_ts")
+
+
+def hourly_zone_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast arrivals per zone and hour."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    return zone_supply(projected_flows(forecast, routes)).drop("period_ts")
+
+
 def _hourly_totals(flows: DataFrame, ts: str, *keys: str) -> DataFrame:
     return (
         flows.groupBy(hour_start(ts).alias("period_ts"), *keys)

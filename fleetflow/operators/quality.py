@@ -1,16 +1,23 @@
 """Profiles of unfamiliar inputs and lists of their faulty rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import is_real_hour, is_real_period, minutes_between
-from fleetflow.functions.rows import none_null, one_row_each
-from fleetflow.functions.zones import dropoff_zone, is_route_key, pickup_zone
+from fleetflow.functions.columns import none_null, one_row_each
+from fleetflow.functions.zones import dropoff_zone, is_route_key, pickup_zone, route_key
 from fleetflow.operators.flows import FORECAST_HOUR_COLUMNS
 from fleetflow.operators.reports import ORDER_COLUMNS, ORDER_KEY
-from fleetflow.operators.routes import with_route, zone_links
-from fleetflow.operators.trips import cleaning_status, has_plausible_duration
+from fleetflow.operators.routes import zone_links
+from fleetflow.operators.trips import (
+    ZONE_COLUMNS,
+    clean_trips,
+    cleaning_status,
+    has_plausible_duration,
+    with_zone_ids,
+)
 from fleetflow.session import broadcast_if_small, checkpointed
+from fleetflow.sources.schemas import RAW_TRIPS, ROUTE_FORECAST, STORED_ORDERS, ZONE_ROUTES
 
 DELIVERY_COLUMNS = ("pu_year", "pu_month")
 
@@ -49,21 +56,6 @@ def delivery_contents(raw: DataFrame) -> DataFrame:
     )
 
 
-def delivery_delays(raw: DataFrame) -> DataFrame:
-    """Rows by the number of months from their pickup to their delivery, and their share of all.
-
-    It shows how far back stored counts must be restated. A negative delay is a wrong clock.
-    """
-    years_late = F.col("pu_year").cast("long") - F.year("pickup_ts")
-    months_late = 12 * years_late + F.col("pu_month") - F.month("pickup_ts")
-    counts = (
-        raw.where(F.isnotnull("pickup_ts"))
-        .groupBy(months_late.alias("months_late"))
-        .agg(F.count("*").alias("row_count"))
-    )
-    return counts.withColumn("share", F.col("row_count") / counts.agg(F.sum("row_count")).scalar())
-
-
 def delivery_quality(raw: DataFrame) -> DataFrame:
     """Per delivery and cleaning status: rows, exact repeats and trips that run backwards."""
     copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
@@ -119,18 +111,65 @@ def order_problems(orders: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def outlying_trips(trips: DataFrame, routes: DataFrame, factor: float) -> DataFrame:
-    """The clean trips that distort route means, beside what is usual on their route.
+def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the trip source as its files declare them, and how often each is null."""
+    return describe_columns(spark.read.parquet(f"{data_dir}/raw_trips.parquet"))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their pickup trips are delivered.
 
-    They have an implausible duration, or exceed ``factor`` times the usual distance or minutes.
+    It shows how far back stored counts must be restated. A negative delay is a wrong clock.
     """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+
+    years_late = F.col("pu_year").cast("long") - F.year("pickup_ts")
+    months_late = 12 * years_late + F.col("pu_month") - F.month("pickup_ts")
+    counts = (
+        raw.where(F.isnotnull("pickup_ts"))
+        .groupBy(months_late.alias("months_late"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    return counts.withColumn("share", F.col("row_count") / counts.agg(F.sum("row_count")).scalar())
+
+
+def outlier_trips(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """The trips that cleaning keeps although they are far off what is usual on their route.
+
+    They distort route means: they have an implausible duration, or exceed ``factor`` times the
+    usual distance or minutes.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+
     minutes = minutes_between("pickup_ts", "dropoff_ts")
     problem = (
         F.when(~has_plausible_duration(), "broken_clock")
         .when(F.col("distance") > factor * F.col("avg_distance"), "too_far")
         .when(minutes > factor * F.col("avg_minutes").cast("double"), "too_slow")
     )
-    return with_route(trips, routes).withColumn("problem", problem).where(F.isnotnull("problem"))
+    return (
+        trips.withColumn("route_key", route_key())
+        .join(broadcast_if_small(routes.drop(*ZONE_COLUMNS)), "route_key", "left")
+        .withColumn("problem", problem)
+        .where(F.isnotnull("problem"))
+    )
+
+
+def validate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast rows that planning would skip or be misled by, each with its reason."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    return forecast_problems(forecast, routes)
+
+
+def validate_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders that cannot be carried out as written, each with its reason."""
+    orders = spark.read.schema(STORED_ORDERS).parquet(f"{data_dir}/stored_orders.parquet")
+    orders = orders.withColumnsRenamed({"fcst_period": "period", "zone_id": "zone"})
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    return order_problems(orders, routes)
 
 
 def _flag_repeats(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -4,29 +4,24 @@
 vehicles to ``zone``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.operators.balance import ZONE_HOUR, deficits
-from fleetflow.operators.routes import zone_links
+from fleetflow.defaults import HISTORY_WINDOW, PLAN_PERIODS, REPORT_ZONE
+from fleetflow.functions.clock import PeriodRange
+from fleetflow.operators.allocation import fill_deficits
+from fleetflow.operators.balance import ZONE_HOUR, zone_balance
+from fleetflow.operators.flows import forecast_reaching, projected_flows, trip_flows
+from fleetflow.operators.routes import route_distances, zone_links
+from fleetflow.operators.trips import clean_trips, with_zone_ids
+from fleetflow.session import checkpointed
+from fleetflow.sources.schemas import RAW_TRIPS, ROUTE_FORECAST, STORED_ORDERS, ZONE_ROUTES
 
 ORDER_KEY = ["period", "zone", "from_zone"]
 ORDER_COLUMNS = [*ORDER_KEY, "qty"]
 SCHEDULE_ORDER = ["period", "avg_distance", "from_zone"]
-
-
-def for_zone(report: DataFrame, zone: int, order: list[str]) -> DataFrame:
-    """One zone's part of a report, sorted for reading."""
-    return report.where(F.col("zone") == zone).drop("zone").orderBy(*order)
-
-
-def zone_status(balance: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each zone-hour with departures, once per order sent to it or once if there is none."""
-    return (
-        _departing(balance)
-        .join(orders.select(*ORDER_COLUMNS), ZONE_HOUR, "left")
-        .fillna(0, ["qty"])
-    )
+# Rounded means rank donors the same way whatever the order in which distances were summed.
+RANKING_DECIMALS = 8
 
 
 def balance_series(balance: DataFrame, orders: DataFrame) -> DataFrame:
@@ -35,11 +30,6 @@ def balance_series(balance: DataFrame, orders: DataFrame) -> DataFrame:
     return _departing(balance).join(deployed, ZONE_HOUR, "left").fillna(0, ["deployed"])
 
 
-def with_deficit(orders: DataFrame, balance: DataFrame) -> DataFrame:
-    """The stored orders that answer a deficit of ``balance``, each with that deficit."""
-    return orders.join(deficits(balance), ZONE_HOUR)
-
-
 def schedule(draws: DataFrame, routes: DataFrame) -> DataFrame:
     """The dispatch schedule of orders that carry their recipient's ``deficit``.
 
@@ -71,10 +61,50 @@ def rebalancing_cost(draws: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def order_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The orders that ``new`` adds, cancels or resizes. Old rows with a null are ignored."""
-    before = old.dropna().select(*ORDER_KEY, F.col("qty").alias("old"), F.lit(0).alias("new"))
-    after = new.select(*ORDER_KEY, F.lit(0).alias("old"), F.col("qty").alias("new"))
+def zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone-hour's forecast demand beside its deficit, surplus and incoming orders.
+
+    A zone-hour with departures appears once per order sent to it, or once if there is none.
+    """
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    orders = fill_deficits(balance, routes)
+
+    return (
+        _departing(balance)
+        .join(orders.select(*ORDER_COLUMNS), ZONE_HOUR, "left")
+        .fillna(0, ["qty"])
+    )
+
+
+def rebalancing_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the plan costs per hour, and how many vehicles its schedule does not show."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return rebalancing_cost(fill_deficits(balance, routes), routes)
+
+
+def replan_order_changes(
+    spark: SparkSession, data_dir: str, periods: PeriodRange = PLAN_PERIODS
+) -> DataFrame:
+    """The stored orders that a new plan for ``periods`` would add, cancel or resize.
+
+    Stored rows with a null are ignored.
+    """
+    orders = spark.read.schema(STORED_ORDERS).parquet(f"{data_dir}/stored_orders.parquet")
+    orders = orders.withColumnsRenamed({"fcst_period": "period", "zone_id": "zone"})
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+
+    hours = periods.hours()
+    flows = projected_flows(forecast_reaching(forecast, routes, hours), routes)
+    draws = fill_deficits(zone_balance(flows).where(hours.contains("period_ts")), routes)
+    standing = orders.where(periods.contains()).dropna()
+
+    before = standing.select(*ORDER_KEY, F.col("qty").alias("old"), F.lit(0).alias("new"))
+    after = draws.select(*ORDER_KEY, F.lit(0).alias("old"), F.col("qty").alias("new"))
     return (
         before.unionByName(after)
         .groupBy(*ORDER_KEY)
@@ -83,6 +113,48 @@ def order_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def zone_balance_series(
+    spark: SparkSession, data_dir: str, zone: int = REPORT_ZONE, periods: PeriodRange = PLAN_PERIODS
+) -> DataFrame:
+    """Chart data for one zone over the whole forecast, with deployment planned for ``periods``."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+
+    needed = periods.hours().contains("period_ts") | (F.col("zone") == zone)
+    # Its two uses filter differently, so each would otherwise scan the forecast for itself.
+    balance = checkpointed(balance.where(needed))
+    series = balance_series(balance, fill_deficits(balance.where(periods.contains()), routes))
+    return series.where(F.col("zone") == zone).drop("zone").orderBy("period")
+
+
+def deployment_schedule(
+    spark: SparkSession, data_dir: str, zone: int = REPORT_ZONE, periods: PeriodRange = PLAN_PERIODS
+) -> DataFrame:
+    """Which zones send ``zone`` how many vehicles in each hour, and how far away they are."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+
+    hours = periods.hours()
+    flows = projected_flows(forecast_reaching(forecast, routes, hours), routes)
+    draws = fill_deficits(zone_balance(flows).where(hours.contains("period_ts")), routes)
+    report = schedule(draws, routes).where(F.col("zone") == zone)
+    return report.drop("zone").orderBy(*SCHEDULE_ORDER)
+
+
+def observed_deployment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatch schedule that would have balanced every observed hour, from trips alone."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+
+    balance = zone_balance(trip_flows(trips.where(HISTORY_WINDOW.contains("pickup_ts"))))
+    # Routes measured from trips number at most a million, whatever Spark's estimate says.
+    routes = F.broadcast(route_distances(trips)).withColumn(
+        "avg_distance", F.round("avg_distance", RANKING_DECIMALS)
+    )
+    return schedule(fill_deficits(balance, routes), routes)
+
+
 def _departing(balance: DataFrame) -> DataFrame:
     return (
         balance.where(F.isnotnull("demand"))

@@ -1,16 +1,23 @@
-"""Distances and durations of routes, measured from trips or uploaded by hand.
+"""The city's map: routes, measured from trips or uploaded by hand, and the boroughs of zones.
 
 Functions that take ``trips`` expect numeric zones, as :func:`with_zone_ids` leaves them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import seconds_between
-from fleetflow.functions.numbers import quotient
+from fleetflow.functions.columns import quotient
 from fleetflow.functions.zones import is_zone, route_key, strict_zone
-from fleetflow.operators.trips import ZONE_COLUMNS, has_plausible_duration, is_usable_distance
+from fleetflow.operators.trips import (
+    ZONE_COLUMNS,
+    clean_trips,
+    has_plausible_duration,
+    is_usable_distance,
+    with_zone_ids,
+)
 from fleetflow.session import broadcast_if_small
+from fleetflow.sources.schemas import BOROUGHS, RAW_TRIPS, RAW_ZONES, ROUTE_DISTANCES
 
 
 def route_distances(trips: DataFrame) -> DataFrame:
@@ -54,28 +61,6 @@ def refused_zone_texts(checked: DataFrame) -> DataFrame:
     )
 
 
-def route_durations(trips: DataFrame) -> DataFrame:
-    """``(pu_zone, do_zone, trips, avg_minutes)``: the mean of all durations, in whole minutes."""
-    return trips.groupBy(*ZONE_COLUMNS).agg(
-        F.count("*").alias("trips"),
-        _mean_whole_minutes(seconds_between("pickup_ts", "dropoff_ts")).alias("avg_minutes"),
-    )
-
-
-def planning_routes(trips: DataFrame) -> DataFrame:
-    """The route table that planning reads, measured from trips in one pass.
-
-    Only plausible durations enter ``avg_minutes``, since one broken clock would send all of a
-    route's arrivals into another year. It is null for a route with no such trip.
-    """
-    seconds = F.when(has_plausible_duration(), seconds_between("pickup_ts", "dropoff_ts"))
-    means = trips.groupBy(*ZONE_COLUMNS).agg(
-        F.avg("distance").alias("avg_distance"),
-        _mean_whole_minutes(seconds).cast("int").alias("avg_minutes"),
-    )
-    return means.select(route_key().alias("route_key"), "*")
-
-
 def zone_links(routes: DataFrame, origin: str, destination: str) -> DataFrame:
     """One ``avg_distance`` per zone pair, with the zones named ``origin`` and ``destination``.
 
@@ -90,33 +75,6 @@ def zone_links(routes: DataFrame, origin: str, destination: str) -> DataFrame:
     )
 
 
-def with_route(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add each trip's ``route_key`` and its route's measures, which are null for an unknown one."""
-    measures = broadcast_if_small(routes.drop(*ZONE_COLUMNS))
-    return trips.withColumn("route_key", route_key()).join(measures, "route_key", "left")
-
-
-def compare_with_uploads(trips: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Measured and uploaded mean distance of every zone pair that either side knows."""
-    observed = trips.select(*ZONE_COLUMNS, F.col("distance").alias("observed"))
-    uploaded = (
-        uploads.where(is_usable_distance("avg_distance"))
-        .select(*ZONE_COLUMNS, F.col("avg_distance").alias("uploaded"))
-        .dropna()
-    )
-    return (
-        observed.unionByName(uploaded, allowMissingColumns=True)
-        .groupBy(*ZONE_COLUMNS)
-        .agg(
-            F.count("observed").alias("trips"),
-            F.count("uploaded").alias("uploads"),
-            F.avg("observed").alias("observed_distance"),
-            F.avg("uploaded").alias("uploaded_distance"),
-        )
-        .withColumn("ratio", F.try_divide("uploaded_distance", "observed_distance"))
-    )
-
-
 def is_usable_upload() -> Column:
     """True if an uploaded row has two real zones, their own key and a usable distance."""
     usable = (
@@ -153,5 +111,78 @@ def with_distances(routes: DataFrame, distances: DataFrame) -> DataFrame:
     )
 
 
+def match_boroughs(raw_zones: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """``(zone, borough_id)`` for names that are equal but for case, accents and trailing spaces.
+
+    A zone without a match gives no row; repeated zones and ambiguous names give several.
+    """
+    name = F.collate(F.rtrim("borough"), "UNICODE_CI_AI").alias("name")
+    zones = raw_zones.select(F.col("zone_id").alias("zone"), name)
+    return zones.join(boroughs.select("borough_id", name), "name").drop("name")
+
+
+def planning_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A route table for planning, with distances and minutes measured from trips.
+
+    Only plausible durations enter ``avg_minutes``, since one broken clock would send all of a
+    route's arrivals into another year. It is null for a route with no such trip.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+
+    seconds = F.when(has_plausible_duration(), seconds_between("pickup_ts", "dropoff_ts"))
+    means = trips.groupBy(*ZONE_COLUMNS).agg(
+        F.avg("distance").alias("avg_distance"),
+        _mean_whole_minutes(seconds).cast("int").alias("avg_minutes"),
+    )
+    return means.select(route_key().alias("route_key"), "*")
+
+
+def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean duration of every route in whole minutes, over all trips."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+
+    return trips.groupBy(*ZONE_COLUMNS).agg(
+        F.count("*").alias("trips"),
+        _mean_whole_minutes(seconds_between("pickup_ts", "dropoff_ts")).alias("avg_minutes"),
+    )
+
+
+def reconcile_uploaded_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded route distances beside those measured from trips.
+
+    Every zone pair that either side knows has a row.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    uploads = spark.read.schema(ROUTE_DISTANCES).parquet(f"{data_dir}/route_uploads.parquet")
+
+    observed = trips.select(*ZONE_COLUMNS, F.col("distance").alias("observed"))
+    uploaded = (
+        uploads.where(is_usable_distance("avg_distance"))
+        .select(*ZONE_COLUMNS, F.col("avg_distance").alias("uploaded"))
+        .dropna()
+    )
+    return (
+        observed.unionByName(uploaded, allowMissingColumns=True)
+        .groupBy(*ZONE_COLUMNS)
+        .agg(
+            F.count("observed").alias("trips"),
+            F.count("uploaded").alias("uploads"),
+            F.avg("observed").alias("observed_distance"),
+            F.avg("uploaded").alias("uploaded_distance"),
+        )
+        .withColumn("ratio", F.try_divide("uploaded_distance", "observed_distance"))
+    )
+
+
+def zone_borough_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone with the id of the borough that its typed borough name stands for."""
+    zones = spark.read.schema(RAW_ZONES).parquet(f"{data_dir}/raw_zones.parquet")
+    boroughs = spark.read.schema(BOROUGHS).parquet(f"{data_dir}/boroughs.parquet")
+    return match_boroughs(zones, boroughs)
+
+
 def _mean_whole_minutes(seconds: Column) -> Column:
     return quotient(F.sum(seconds), 60 * F.nullifzero(F.count(seconds)))

@@ -8,18 +8,22 @@ hour, the same holds for days.
 
 import sys
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.functions.numbers import is_finite, quotient
-from fleetflow.functions.rows import stacked
-from fleetflow.operators.allocation import nearest_draws, rank_donors
+from fleetflow.functions.columns import is_finite, quotient
+from fleetflow.operators.allocation import donor_candidates, nearest_draws, with_donor_rank
+from fleetflow.operators.balance import zone_balance
+from fleetflow.operators.flows import projected_flows
+from fleetflow.operators.reports import ORDER_COLUMNS
 from fleetflow.operators.routes import zone_links
 from fleetflow.session import spread
+from fleetflow.sources.schemas import ROUTE_FORECAST, ZONE_ROUTES
 
 # The solvers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,7 +35,7 @@ _NO_PREDECESSOR = -1
 
 def depleting_draws(candidates: DataFrame) -> DataFrame:
     """Serve each hour's deficits in zone order, nearest donor first, from what is still left."""
-    return rank_donors(candidates).groupBy("period").applyInArrow(_deplete_hour, _MOVES)
+    return with_donor_rank(candidates).groupBy("period").applyInArrow(_deplete_hour, _MOVES)
 
 
 def least_distance_moves(candidates: DataFrame) -> DataFrame:
@@ -91,10 +95,27 @@ def policy_comparison(candidates: DataFrame) -> DataFrame:
         "least_distance": least_distance_moves,
     }
     day = quotient("period", 100).alias("day")
-    return stacked(
+    totals = [
         plan_totals(plan(_measurable(candidates)), day, F.lit(name).alias("policy"))
         for name, plan in policies.items()
-    )
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def allocate_depleting_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-donor orders that use up each donor's stock, so no vehicle is promised twice."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return depleting_draws(donor_candidates(balance, routes)).select(*ORDER_COLUMNS)
+
+
+def compare_allocation_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three allocation policies move and cost per day, on routes of known length."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    return policy_comparison(donor_candidates(balance, routes))
 
 
 def _measurable(candidates: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Cleaning raw trip records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.functions.clock import TimeWindow
-from fleetflow.functions.numbers import ColumnOrName, as_column, is_finite
-from fleetflow.functions.rows import none_null
+from fleetflow.functions.columns import ColumnOrName, as_column, is_finite, none_null
 from fleetflow.functions.zones import lenient_zone
+from fleetflow.sources.schemas import RAW_TRIPS
 
 TRIP_COLUMNS = ("pickup_ts", "dropoff_ts", "distance", "pu_zone", "do_zone")
 ZONE_COLUMNS = ("pu_zone", "do_zone")
@@ -45,11 +44,13 @@ def with_zone_ids(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: lenient_zone(name) for name in ZONE_COLUMNS})
 
 
-def picked_up_within(trips: DataFrame, window: TimeWindow) -> DataFrame:
-    return trips.where(window.contains("pickup_ts"))
-
-
 def has_plausible_duration() -> Column:
     """True if the trip lasts more than zero and at most three hours; rules out broken clocks."""
     latest_end = F.col("pickup_ts") + F.make_dt_interval(hours=F.lit(LONGEST_PLAUSIBLE_HOURS))
     return (F.col("dropoff_ts") > F.col("pickup_ts")) & (F.col("dropoff_ts") <= latest_end)
+
+
+def preview_clean_trips(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame:
+    """Any few cleaned trips, to check the selection before a full load."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    return clean_trips(raw).limit(rows)

@@ -3,24 +3,28 @@
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY
 from fleetflow.functions.clock import HOURS_PER_DAY, PeriodRange, TimeWindow, midnight
 from fleetflow.functions.zones import are_known_zones
-from fleetflow.models.forecasting import fractional_forecast, predict_routes
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.models.scoring import fractional_forecast, predict_routes
 from fleetflow.models.selection import refit_selected
 from fleetflow.operators import reports
+from fleetflow.operators.balance import ZONE_HOUR
 from fleetflow.plans.deployment import (
+    SCHEDULE_SCHEMA,
     export_schedule,
     plan_days,
-    plan_deployment,
+    plan_periods,
     stored_balance,
     stored_routes,
 )
 from fleetflow.plans.history import update_history
 from fleetflow.sources import layout
-from fleetflow.sources.exports import write_csv
+from fleetflow.sources.schemas import STORED_ORDERS
 from fleetflow.sources.warehouse import Warehouse
 
 
@@ -70,7 +74,19 @@ def plan_from_model(warehouse: Warehouse, day: date, version: int | None = None)
     routes, periods = stored_routes(warehouse), PeriodRange.of_day(day)
     predictions = predict_routes(model, routes, midnight(day), HOURS_PER_DAY)
     forecast = warehouse.store(layout.MODEL_FORECAST, fractional_forecast(predictions))
-    return plan_deployment(warehouse, forecast, routes, periods).where(periods.contains())
+    return plan_periods(warehouse, forecast, routes, periods).where(periods.contains())
+
+
+def trips_to_deployment(spark: SparkSession, data_dir: str, day: date = PLAN_DAY) -> DataFrame:
+    """Run everything from raw trips to the orders for ``day``; return the exported schedule."""
+    orders = spark.read.schema(STORED_ORDERS).parquet(f"{data_dir}/stored_orders.parquet")
+    orders = orders.withColumnsRenamed({"fcst_period": "period", "zone_id": "zone"})
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(layout.ORDERS).overwrite(orders)
+    exported = run_daily(warehouse, f"{data_dir}/raw_trips.parquet", day, HISTORY_WINDOW.start)
+    return spark.read.csv(
+        exported.schedule, SCHEDULE_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST"
+    )
 
 
 def _export_reports(
@@ -86,8 +102,8 @@ def _export_reports(
         balance = stored_balance(warehouse).where(on_the_day)
         orders = warehouse.table(layout.ORDERS).read().where(on_the_day)
         series = reports.balance_series(balance, orders)
-        write_csv(series, folders.balance_series, ["zone", "period"])
-        schedule = reports.schedule(reports.with_deficit(orders, balance), routes)
-        export_schedule(schedule, folders.schedule)
+        series.sortWithinPartitions("zone", "period").write.csv(folders.balance_series, header=True)
+        draws = orders.join(balance.where(F.isnotnull("deficit")), ZONE_HOUR)
+        export_schedule(reports.schedule(draws, routes), folders.schedule)
         versions.publish({"run_id": run_id, "folder": subfolder}, after=latest)
     return folders

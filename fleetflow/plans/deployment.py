@@ -5,29 +5,33 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetflow.defaults import PLAN_PERIODS, REPORT_ZONE
 from fleetflow.functions.clock import PeriodRange
-from fleetflow.functions.rows import stacked
-from fleetflow.operators import balance, reports
-from fleetflow.operators.allocation import allocate_nearest, donor_candidates
-from fleetflow.operators.balance import ZONE_HOUR
-from fleetflow.operators.flows import forecast_flows
+from fleetflow.operators import reports
+from fleetflow.operators.allocation import donor_candidates, fill_deficits
+from fleetflow.operators.balance import ZONE_HOUR, zone_balance, zone_totals
+from fleetflow.operators.flows import projected_flows
 from fleetflow.operators.reports import SCHEDULE_ORDER
 from fleetflow.operators.stock_allocation import carry_over_draws, least_distance_moves, plan_totals
-from fleetflow.session import checkpointed, concurrently
+from fleetflow.plans.maintenance import merge_uploads, store_routes
+from fleetflow.session import checkpointed, concurrently, scratch_folder
 from fleetflow.sources import layout
-from fleetflow.sources.catalog import measure, publish_view
-from fleetflow.sources.exports import read_csv, write_csv
+from fleetflow.sources.catalog import measure
+from fleetflow.sources.schemas import (
+    OPENING_STOCK,
+    ROUTE_DISTANCES,
+    ROUTE_FORECAST,
+    STORED_ORDERS,
+    ZONE_ROUTES,
+)
 from fleetflow.sources.tables import StoredTable, TableSpec
 from fleetflow.sources.warehouse import Warehouse
 
-SNAPSHOTS = {
-    layout.ZONE_DEMAND: balance.demands,
-    layout.SURPLUS: balance.surpluses,
-    layout.DEFICIT: balance.deficits,
-}
+# Each snapshot table with the measure of the balance that it holds.
+SNAPSHOTS = {layout.ZONE_DEMAND: "demand", layout.SURPLUS: "surplus", layout.DEFICIT: "deficit"}
 SCHEDULE_SCHEMA = (
     "period bigint, zone bigint, deficit bigint, qty bigint, from_zone bigint, avg_distance double"
 )
@@ -41,24 +45,23 @@ def setup_planning(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame)
     """
     tables = [warehouse.table(spec) for spec in (*SNAPSHOTS, layout.ORDERS)]
     concurrently(warehouse.spark, StoredTable.clear, tables)
-    kinds = dict.fromkeys((table.name for table in tables), "table")
-
-    def view(name: str, rows: DataFrame) -> DataFrame:
-        kinds[name] = "view"
-        return publish_view(rows, name)
-
-    flows = view("v_flows", forecast_flows(forecast, routes))
-    totals = checkpointed(balance.zone_balance(flows))
-    view("v_demand", balance.demands(totals))
-    view("v_supply", totals.where(F.isnotnull("supply")).select(*ZONE_HOUR, "supply"))
-    view("v_surplus", balance.surpluses(totals))
-    view("v_deficit", balance.deficits(totals))
-    return stacked(
+    kinds = {table.name: "table" for table in tables}
+
+    projected_flows(forecast, routes).createOrReplaceTempView("v_flows")
+    kinds["v_flows"] = "view"
+    balance = checkpointed(zone_balance(warehouse.spark.table("v_flows")))
+    for name in ("demand", "supply", "surplus", "deficit"):
+        rows = balance.where(F.isnotnull(name)).select(*ZONE_HOUR, name)
+        rows.createOrReplaceTempView(f"v_{name}")
+        kinds[f"v_{name}"] = "view"
+
+    counts = [
         measure(warehouse.spark, name).select(
             F.col("name").alias("object_name"), F.lit(kind).alias("kind"), "row_count"
         )
         for name, kind in kinds.items()
-    )
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def refresh_snapshots(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame) -> DataFrame:
@@ -66,10 +69,10 @@ def refresh_snapshots(warehouse: Warehouse, forecast: DataFrame, routes: DataFra
 
     The forecast is read once for all three.
     """
-    current = checkpointed(balance.zone_balance(forecast_flows(forecast, routes)))
+    current = checkpointed(zone_balance(projected_flows(forecast, routes)))
 
     def reload(spec: TableSpec) -> None:
-        warehouse.table(spec).overwrite(SNAPSHOTS[spec](current))
+        warehouse.table(spec).overwrite(current.where(F.isnotnull(SNAPSHOTS[spec])))
 
     concurrently(warehouse.spark, reload, SNAPSHOTS)
     return current
@@ -104,7 +107,7 @@ def stored_reports(warehouse: Warehouse, zone: int) -> tuple[DataFrame, DataFram
         .select(F.col("do_zone").alias("from_zone"), "avg_distance")
     )
     schedule = (
-        reports.with_deficit(orders, current)
+        orders.join(current.where(F.isnotnull("deficit")), ZONE_HOUR)
         .join(routes_back, "from_zone")
         .select("period", "deficit", "qty", "from_zone", "avg_distance")
         .orderBy(*SCHEDULE_ORDER)
@@ -112,7 +115,7 @@ def stored_reports(warehouse: Warehouse, zone: int) -> tuple[DataFrame, DataFram
     return reports.balance_series(current, orders).drop("zone").orderBy("period"), schedule
 
 
-def plan_deployment(
+def plan_periods(
     warehouse: Warehouse, forecast: DataFrame, routes: DataFrame, periods: PeriodRange
 ) -> DataFrame:
     """Refresh the snapshots, replace the stored orders of ``periods`` and return the order table.
@@ -122,7 +125,7 @@ def plan_deployment(
     """
     current = refresh_snapshots(warehouse, forecast, routes)
     orders = warehouse.table(layout.ORDERS)
-    orders.replace_periods(periods, allocate_nearest(current.where(periods.contains()), routes))
+    orders.replace_periods(periods, fill_deficits(current.where(periods.contains()), routes))
     return orders.read()
 
 
@@ -147,7 +150,7 @@ def plan_days(
         is_pending = reduce(or_, (periods.contains() for periods in pending.values()))
         current = refresh_snapshots(warehouse, forecast, routes)
         drivable = routes if drivable is None else drivable
-        draws = checkpointed(allocate_nearest(current.where(is_pending), drivable))
+        draws = checkpointed(fill_deficits(current.where(is_pending), drivable))
         for day, periods in pending.items():
             orders.replace_periods(periods, draws, marks[day])
     return list(pending)
@@ -155,7 +158,7 @@ def plan_days(
 
 def plan_least_distance(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame) -> DataFrame:
     """Store each hour's best feasible plan as the orders, and return its totals per hour."""
-    current = balance.zone_balance(forecast_flows(forecast, routes))
+    current = zone_balance(projected_flows(forecast, routes))
     moves = checkpointed(least_distance_moves(donor_candidates(current, routes)))
     warehouse.table(layout.ORDERS).overwrite(moves)
     return plan_totals(moves, "period")
@@ -165,13 +168,109 @@ def plan_carry_over(
     warehouse: Warehouse, forecast: DataFrame, routes: DataFrame, stock: DataFrame
 ) -> DataFrame:
     """Plan all days from their opening ``stock``, store the draws as the orders and return them."""
-    totals = balance.zone_totals(forecast_flows(forecast, routes))
+    totals = zone_totals(projected_flows(forecast, routes))
     draws = checkpointed(carry_over_draws(totals, stock, routes))
     warehouse.table(layout.ORDERS).overwrite(draws)
     return draws
 
 
 def export_schedule(schedule: DataFrame, folder: str) -> DataFrame:
-    """Write a schedule to a new folder of CSV files, zone by zone, and read it back."""
-    write_csv(schedule, folder, ["zone", *SCHEDULE_ORDER])
-    return read_csv(schedule.sparkSession, folder, SCHEDULE_SCHEMA)
+    """Write a schedule to a new folder of CSV files, zone by zone, and read it back.
+
+    Sorting within files needs no shuffle. Nulls are empty fields and doubles keep all digits.
+    """
+    schedule.sortWithinPartitions("zone", *SCHEDULE_ORDER).write.csv(folder, header=True)
+    return schedule.sparkSession.read.csv(
+        folder, SCHEDULE_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST"
+    )
+
+
+def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset a warehouse that holds earlier orders to empty planning tables and fresh views."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    orders = spark.read.schema(STORED_ORDERS).parquet(f"{data_dir}/stored_orders.parquet")
+    orders = orders.withColumnsRenamed({"fcst_period": "period", "zone_id": "zone"})
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(layout.ORDERS).overwrite(orders)
+    return setup_planning(warehouse, forecast, routes)
+
+
+def refresh_balance_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the stored demand, surplus and deficit of every zone-hour from the forecast."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    warehouse = Warehouse.scratch(spark)
+    refresh_snapshots(warehouse, forecast, routes)
+    return stored_balance(warehouse)
+
+
+def plan_deployment(
+    spark: SparkSession, data_dir: str, periods: PeriodRange = PLAN_PERIODS
+) -> DataFrame:
+    """Replace the stored orders of ``periods`` by a plan for the forecast; return all orders."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    orders = spark.read.schema(STORED_ORDERS).parquet(f"{data_dir}/stored_orders.parquet")
+    orders = orders.withColumnsRenamed({"fcst_period": "period", "zone_id": "zone"})
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(layout.ORDERS).overwrite(orders)
+    return plan_periods(warehouse, forecast, routes, periods)
+
+
+def allocate_least_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders that fill the most deficit with the least empty driving, and total them."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    return plan_least_distance(Warehouse.scratch(spark), forecast, routes)
+
+
+def export_schedule_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dispatch schedule of all zones and forecast hours as CSV, and read it back."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    balance = zone_balance(projected_flows(forecast, routes))
+    schedule = reports.schedule(fill_deficits(balance, routes), routes)
+    return export_schedule(schedule, scratch_folder(spark))
+
+
+def plan_with_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan each day from the vehicles at its stands, keeping unused ones for the next hour."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    stock = spark.read.schema(OPENING_STOCK).parquet(f"{data_dir}/opening_stock.parquet")
+    return plan_carry_over(Warehouse.scratch(spark), forecast, routes, stock)
+
+
+def plan_from_stored_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the whole forecast on stored routes, whose merged uploads have survived a reload."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    uploads = spark.read.schema(ROUTE_DISTANCES).parquet(f"{data_dir}/route_uploads.parquet")
+
+    warehouse = Warehouse.scratch(spark)
+    store_routes(warehouse, routes)
+    merge_uploads(warehouse, uploads)
+    store_routes(warehouse, routes)
+    merged_routes = stored_routes(warehouse)
+    balance = refresh_snapshots(warehouse, forecast, merged_routes)
+    return warehouse.store(layout.ORDERS, fill_deficits(balance, merged_routes))
+
+
+def report_stored_plan(spark: SparkSession, data_dir: str, zone: int = REPORT_ZONE) -> DataFrame:
+    """One zone's ``series`` and ``schedule`` reports on the orders as they are stored."""
+    forecast = spark.read.schema(ROUTE_FORECAST).parquet(f"{data_dir}/route_forecast.parquet")
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    orders = spark.read.schema(STORED_ORDERS).parquet(f"{data_dir}/stored_orders.parquet")
+    orders = orders.withColumnsRenamed({"fcst_period": "period", "zone_id": "zone"})
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(layout.ORDERS).overwrite(orders)
+    store_routes(warehouse, routes)
+    refresh_snapshots(warehouse, forecast, routes)
+
+    series, schedule = stored_reports(warehouse, zone)
+    return (
+        series.select(F.lit("series").alias("report"), "*")
+        .withColumnRenamed("deployed", "qty")
+        .unionByName(schedule.withColumn("report", F.lit("schedule")), allowMissingColumns=True)
+    )

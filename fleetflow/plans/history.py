@@ -8,19 +8,19 @@ differ and rewrites only the months that they change, and one that stopped is fi
 import logging
 import re
 from collections.abc import Collection, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import TimeWindow, seconds_between
-from fleetflow.functions.numbers import quotient
-from fleetflow.functions.rows import stacked
+from fleetflow.functions.columns import quotient
 from fleetflow.functions.zones import dropoff_zone, pickup_zone, route_key
 from fleetflow.operators import routes
-from fleetflow.operators.flows import hourly_flows, route_demand, route_supply
+from fleetflow.operators.flows import count_flows, route_demand, route_supply, trip_flows
 from fleetflow.operators.quality import delivery_quality
-from fleetflow.operators.route_pairs import pair_deficit, pair_surplus, route_loads
 from fleetflow.operators.trips import (
     KEPT,
     TRIP_COLUMNS,
@@ -28,15 +28,15 @@ from fleetflow.operators.trips import (
     clean_trips,
     cleaning_status,
     has_plausible_duration,
-    picked_up_within,
     with_zone_ids,
 )
 from fleetflow.plans.maintenance import store_routes
+from fleetflow.plans.route_pairs import pair_deficit, pair_surplus, route_loads
 from fleetflow.session import checkpointed
 from fleetflow.sources import layout
-from fleetflow.sources.catalog import measure, publish_lasting_view, publish_view
+from fleetflow.sources.catalog import measure, publish_lasting_view
 from fleetflow.sources.deliveries import delivery_fingerprints, read_checked, read_deliveries
-from fleetflow.sources.tables import TableSpec
+from fleetflow.sources.schemas import BOROUGHS, RAW_TRIPS, RAW_ZONES
 from fleetflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -121,6 +121,69 @@ def build_history(warehouse: Warehouse, source: str, window: TimeWindow) -> set[
     return {table.spec.name for table in tables if table.versions.latest().number == before[table]}
 
 
+def build_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mean trip distance of every ordered zone pair under its route key."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw))
+    warehouse = Warehouse.scratch(spark)
+    stored = warehouse.store(layout.ROUTE_DISTANCES, routes.route_distances(trips))
+    log.info("Stored %d rows in %s", stored.count(), warehouse.name_of(layout.ROUTE_DISTANCES.name))
+    return stored
+
+
+def route_distances_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean route distances that refuse unusable zone ids instead of merging them into zone 0."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    return strict_route_distances(Warehouse.scratch(spark), clean_trips(raw))
+
+
+def quarantine_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store kept and rejected trips apart, and report the quality of each monthly delivery."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    return quarantine_trips(Warehouse.scratch(spark), raw)
+
+
+def publish_history_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven history views for SQL users, and count each by its name.
+
+    They last for this session. The flows are computed once, for all five views that rest on them.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    zones = spark.read.schema(RAW_ZONES).parquet(f"{data_dir}/raw_zones.parquet")
+    boroughs = spark.read.schema(BOROUGHS).parquet(f"{data_dir}/boroughs.parquet")
+
+    checkpointed(count_flows(trips)).createOrReplaceTempView("flows")
+    flows = spark.table("flows")
+    loads = route_loads(flows)
+    views = {
+        "route_demand": route_demand(flows),
+        "route_supply": route_supply(flows),
+        "pair_surplus": pair_surplus(loads),
+        "pair_deficit": pair_deficit(loads),
+        "route_distances": routes.accepted_routes(routes.checked_routes(clean_trips(raw))),
+        "zone_lookup": routes.match_boroughs(zones, boroughs),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    counts = reduce(DataFrame.unionByName, [measure(spark, name) for name in ("flows", *views)])
+    return counts.select(F.col("name").alias("view_name"), "row_count")
+
+
+def hourly_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store observed pickups per hour and route, which demand models learn from."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    return Warehouse.scratch(spark).store(layout.ROUTE_DEMAND, route_demand(trip_flows(trips)))
+
+
+def hourly_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store observed drop-offs per hour and route."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    return Warehouse.scratch(spark).store(layout.ROUTE_SUPPLY, route_supply(trip_flows(trips)))
+
+
 def _update_routes(warehouse: Warehouse) -> None:
     """Sums are kept per delivery and never subtracted, so no rounding error builds up in a mean."""
     trips, totals = warehouse.table(layout.TRIPS), warehouse.table(layout.ROUTE_TOTALS)
@@ -170,8 +233,9 @@ def _update_hourly_counts(warehouse: Warehouse, window: TimeWindow) -> None:
         since = int(known["trips"]) if known.get("window") == marks["window"] else 0
         if since not in flow_changes:
             changed = trips.changed_since(since)
+            in_window = window.contains("pickup_ts")
             old, new = (
-                hourly_flows(with_zone_ids(picked_up_within(trips.read(changed, number), window)))
+                count_flows(with_zone_ids(trips.read(changed, number).where(in_window)))
                 for number in (since, version)
             )
             taken_back = old.withColumn("demand", -F.col("demand"))
@@ -208,25 +272,21 @@ def _update_route_pairs(warehouse: Warehouse) -> None:
 
 def history_summary(warehouse: Warehouse, reused: Collection[str] | None = None) -> DataFrame:
     """Rows and control total of each stored history table, and whether it is among ``reused``."""
-    summary = stacked(
+    counts = [
         measure(warehouse.spark, warehouse.name_of(spec.name), total_of)
         for spec, total_of in HISTORY_TABLES.items()
-    ).withColumnRenamed("name", "table_name")
+    ]
+    summary = reduce(DataFrame.unionByName, counts).withColumnRenamed("name", "table_name")
     if reused is None:
         return summary
     return summary.withColumn("reused", F.col("table_name").isin(list(reused)))
 
 
-def store_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Store the mean distance of every route of the clean ``trips``."""
-    distances = routes.route_distances(with_zone_ids(trips))
-    return _store_and_count(warehouse, layout.ROUTE_DISTANCES, distances)
-
-
 def strict_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Mean distances over trips with two usable zone ids; the refused texts go to a table."""
     checked = checkpointed(routes.checked_routes(trips))
-    _store_and_count(warehouse, layout.REFUSED_ZONES, routes.refused_zone_texts(checked))
+    refused = warehouse.store(layout.REFUSED_ZONES, routes.refused_zone_texts(checked))
+    log.info("Stored %d rows in %s", refused.count(), warehouse.name_of(layout.REFUSED_ZONES.name))
     return routes.accepted_routes(checked)
 
 
@@ -251,35 +311,3 @@ def quarantine_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         publish_lasting_view(warehouse.spark, warehouse.database, view, query)
     report = delivery_quality(screened.read().drop("meter_note", "status"))
     return warehouse.store(layout.DELIVERY_QUALITY, report)
-
-
-def publish_history_views(
-    trips: DataFrame, borough_matches: DataFrame, window: TimeWindow
-) -> DataFrame:
-    """Publish seven views over the clean ``trips`` and return ``(view_name, row_count)``.
-
-    They last for this session. The flows are computed once, for all five views that rest on them.
-    """
-    names = []
-
-    def view(name: str, rows: DataFrame) -> DataFrame:
-        names.append(name)
-        return publish_view(rows, name)
-
-    in_window = picked_up_within(with_zone_ids(trips), window)
-    flows = view("flows", checkpointed(hourly_flows(in_window)))
-    view("route_demand", route_demand(flows))
-    view("route_supply", route_supply(flows))
-    loads = route_loads(flows)
-    view("pair_surplus", pair_surplus(loads))
-    view("pair_deficit", pair_deficit(loads))
-    view("route_distances", routes.accepted_routes(routes.checked_routes(trips)))
-    view("zone_lookup", borough_matches)
-    counts = stacked(measure(trips.sparkSession, name) for name in names)
-    return counts.select(F.col("name").alias("view_name"), "row_count")
-
-
-def _store_and_count(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    stored = warehouse.store(spec, rows)
-    log.info("Stored %d rows in %s", stored.count(), warehouse.name_of(spec.name))
-    return stored

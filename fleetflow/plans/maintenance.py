@@ -2,19 +2,20 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import PeriodRange
-from fleetflow.functions.rows import stacked
 from fleetflow.operators.flows import route_demand, trip_flows, zone_demand
 from fleetflow.operators.routes import is_usable_upload, uploaded_distances, with_distances
-from fleetflow.operators.trips import clean_trips, picked_up_within, with_zone_ids
+from fleetflow.operators.trips import clean_trips, with_zone_ids
 from fleetflow.session import checkpointed
-from fleetflow.sources import catalog, layout, schemas
+from fleetflow.sources import catalog, layout
 from fleetflow.sources.deliveries import Delivery, delivery_fingerprints, read_deliveries
+from fleetflow.sources.schemas import ROUTE_DISTANCES, ZONE_ROUTES
 from fleetflow.sources.tables import Marks
 from fleetflow.sources.warehouse import Warehouse
 
@@ -50,27 +51,30 @@ def merge_deliveries(
     new = [delivery for delivery in offered if str(delivery) not in merged]
     if new:
         raw = read_deliveries(warehouse.spark, source, new)
-        pickups = route_demand(_flows(raw)).select("period", "route_key", "demand")
+        trips = with_zone_ids(clean_trips(raw))
+        pickups = route_demand(trip_flows(trips)).select("period", "route_key", "demand")
         table.add(checkpointed(pickups), ["demand"], {str(one): present[one] for one in new})
     return new
 
 
 def store_zone_pickups(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the stored pickups per zone and hour by counts over ``raw``."""
-    warehouse.table(layout.ZONE_PICKUPS).overwrite(zone_demand(_flows(raw)))
+    trips = with_zone_ids(clean_trips(raw))
+    warehouse.table(layout.ZONE_PICKUPS).overwrite(zone_demand(trip_flows(trips)))
 
 
 def restate_zone_pickups(warehouse: Warehouse, raw: DataFrame, periods: PeriodRange) -> DataFrame:
     """Recount ``periods`` from ``raw``, keep all other stored periods and return the table."""
     table = warehouse.table(layout.ZONE_PICKUPS)
-    table.replace_periods(periods, zone_demand(_flows(picked_up_within(raw, periods.hours()))))
+    trips = with_zone_ids(clean_trips(raw)).where(periods.hours().contains("pickup_ts"))
+    table.replace_periods(periods, zone_demand(trip_flows(trips)))
     return table.read()
 
 
 def import_uploads(warehouse: Warehouse, folder: str) -> DataFrame:
     """Name a folder of uploaded route distances under their declared schema, without copying it."""
     name = warehouse.name_of(UPLOADS_TABLE)
-    catalog.register_folder(warehouse.spark, name, folder, schemas.ROUTE_DISTANCES, replace=True)
+    catalog.register_folder(warehouse.spark, name, folder, ROUTE_DISTANCES, replace=True)
     return warehouse.spark.table(name)
 
 
@@ -116,8 +120,15 @@ def register_demand_folders(
     for table, folder in folders.items():
         catalog.register_folder(spark, warehouse.name_of(table), folder, replace=replace)
     totals = (catalog.measure(spark, warehouse.name_of(table), "demand") for table in folders)
-    return stacked(totals).toDF("table_name", "row_count", "total_demand")
+    return reduce(DataFrame.unionByName, totals).toDF("table_name", "row_count", "total_demand")
 
 
-def _flows(raw: DataFrame) -> DataFrame:
-    return trip_flows(with_zone_ids(clean_trips(raw)))
+def merge_uploaded_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the uploaded distances into a stored copy of the route table."""
+    routes = spark.read.schema(ZONE_ROUTES).parquet(f"{data_dir}/zone_routes.parquet")
+    uploads = spark.read.schema(ROUTE_DISTANCES).parquet(f"{data_dir}/route_uploads.parquet")
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table(layout.ROUTES)
+    table.overwrite(routes)
+    merge_uploads(warehouse, uploads, decimals=None)
+    return table.read()

@@ -149,3 +149,10 @@ def zone_traffic(spark: SparkSession, database: str) -> DataFrame:
     return sides.groupBy("observed", "period", "zone").agg(
         F.sum("demand").alias("demand"), F.sum("supply").alias("supply")
     )
+
+
+def publish_lasting_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and load a warehouse, and read its zone traffic from another session."""
+    place = Warehouse.scratch(spark)
+    publish_warehouse(spark, place.database, place.location, data_dir)
+    return zone_traffic(spark.newSession(), place.database)

@@ -7,13 +7,20 @@ are compared, and rows are repeated at the very end, after the last shuffle.
 These rows do not add up to a zone's balance; planning uses :mod:`fleetflow.operators.balance`.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import hour_start, period_of
-from fleetflow.functions.rows import numbered_copies, one_row_each
+from fleetflow.functions.columns import numbered_copies, one_row_each
 from fleetflow.operators.balance import ZONE_HOUR
-from fleetflow.operators.flows import observed_flag
+from fleetflow.operators.flows import observed_flag, trip_flows
+from fleetflow.operators.trips import clean_trips, with_zone_ids
+from fleetflow.sources import layout
+from fleetflow.sources.schemas import RAW_TRIPS
+from fleetflow.sources.warehouse import Warehouse
 
 
 def route_loads(flows: DataFrame) -> DataFrame:
@@ -52,6 +59,24 @@ def pair_deficit(loads: DataFrame) -> DataFrame:
     return _excess(loads, "outbound", "inbound", "deficit")
 
 
+def route_pair_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the oversupply of each inbound route against each outbound route of its zone-hour."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    surplus = pair_surplus(route_loads(trip_flows(trips)))
+    # Stored once and never updated, it needs no folder per month and no sort for one.
+    return Warehouse.scratch(spark).store(replace(layout.PAIR_SURPLUS, period=None), surplus)
+
+
+def route_pair_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the undersupply of each inbound route against each outbound route of its zone-hour."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    deficit = pair_deficit(route_loads(trip_flows(trips)))
+    # Stored once and never updated, it needs no folder per month and no sort for one.
+    return Warehouse.scratch(spark).store(replace(layout.PAIR_DEFICIT, period=None), deficit)
+
+
 def _excess(loads: DataFrame, larger_side: str, smaller_side: str, name: str) -> DataFrame:
     excess = F.col("larger.trips") - F.col("smaller.trips")
     pairs = F.col("larger.routes") * F.col("smaller.routes")

@@ -72,12 +72,6 @@ def unregister(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE {_quoted(name)}")
 
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Name a query for this session, replacing an earlier version, and return it by that name."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
 def publish_lasting_view(spark: SparkSession, database: str, name: str, query: str) -> None:
     """Create or replace a view in the catalog. In ``query``, ``$db`` stands for the database."""
     text = Template(query).substitute(db=_quoted(database))

@@ -14,16 +14,20 @@ ROUTE_FORECAST = (
 )
 SCORE_INPUTS = "request_id bigint, row_no int, inputs array<string>"
 MODEL_WEIGHTS = "feature string, feature_value bigint, weight double"
+STORED_ORDERS = "fcst_period bigint, zone_id bigint, from_zone bigint, qty bigint"
+RAW_ZONES = "zone_id bigint, borough string, zone_name string"
+BOROUGHS = "borough_id bigint, borough string"
+OPENING_STOCK = "stand_id bigint, stock_day bigint, zone_id bigint, vehicles bigint"
 
 INPUT_SCHEMAS = {
     "raw_trips": RAW_TRIPS,
     "route_forecast": ROUTE_FORECAST,
     "zone_routes": ZONE_ROUTES,
     "route_uploads": ROUTE_DISTANCES,
-    "stored_orders": "fcst_period bigint, zone_id bigint, from_zone bigint, qty bigint",
+    "stored_orders": STORED_ORDERS,
     "score_inputs": SCORE_INPUTS,
     "saved_model": MODEL_WEIGHTS,
-    "raw_zones": "zone_id bigint, borough string, zone_name string",
-    "boroughs": "borough_id bigint, borough string",
-    "opening_stock": "stand_id bigint, stock_day bigint, zone_id bigint, vehicles bigint",
+    "raw_zones": RAW_ZONES,
+    "boroughs": BOROUGHS,
+    "opening_stock": OPENING_STOCK,
 }

@@ -10,14 +10,14 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetflow.functions.clock import PeriodRange
-from fleetflow.functions.numbers import quotient
-from fleetflow.functions.rows import stacked
+from fleetflow.functions.columns import quotient
 from fleetflow.sources import catalog, files
 from fleetflow.sources.versions import Version, VersionedFolder
 
@@ -252,10 +252,11 @@ class StoredTable:
         by_base = defaultdict(list)
         for path in paths:
             by_base[path.rpartition("/")[0]].append(path)
-        return stacked(
+        parts = [
             self.spark.read.schema(self._schema).option("basePath", base).parquet(*own_paths)
             for base, own_paths in by_base.items()
-        ).select(*self._schema.names)
+        ]
+        return reduce(DataFrame.unionByName, parts).select(*self._schema.names)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))

@@ -65,6 +65,12 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_trips(folder: Path, trips: list[tuple]) -> str:
+    """Write input tables that hold only ``trips``, whose zones may be given as numbers."""
+    raw = [delivered((*row[:3], *map(str, row[3:]))) for row in trips]
+    return write_tables(folder, raw_trips=raw)
+
+
 def _raw_trips(rng: random.Random) -> list[tuple]:
     def zone() -> str | None:
         return rng.choice(ODD_ZONE_TEXTS) if rng.random() < 0.15 else str(rng.choice(ZONES))

@@ -3,6 +3,7 @@ from itertools import count
 
 import pytest
 
+from fleetflow.operators.reports import ORDER_COLUMNS
 from fleetflow.sources.versions import VersionedFolder
 from fleetflow.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_tables, write_tables
@@ -35,6 +36,26 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def raw_trips(spark, awkward_dir):
+    return spark.read.parquet(f"{awkward_dir}/raw_trips.parquet")
+
+
+@pytest.fixture
+def route_forecast(spark, awkward_dir):
+    return spark.read.parquet(f"{awkward_dir}/route_forecast.parquet")
+
+
+@pytest.fixture
+def zone_routes(spark, awkward_dir):
+    return spark.read.parquet(f"{awkward_dir}/zone_routes.parquet")
+
+
+@pytest.fixture
+def stored_orders(spark, awkward_dir):
+    return spark.read.parquet(f"{awkward_dir}/stored_orders.parquet").toDF(*ORDER_COLUMNS)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")

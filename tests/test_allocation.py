@@ -11,12 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from fleetflow.dataset import Dataset
-from fleetflow.operators import allocation, queries, reports, stock_allocation
+from fleetflow.operators import allocation, reports, stock_allocation
 from fleetflow.operators.balance import with_imbalance
 from fleetflow.operators.sql import DONOR_RANKS_SQL, FORECAST_STEPS
-from fleetflow.plans.deployment import plan_carry_over
-from fleetflow.plans.queries import allocate_least_distance
+from fleetflow.plans.deployment import allocate_least_distance, plan_carry_over
 from fleetflow.sources.schemas import ZONE_ROUTES
 from tests.support import frame, route, rows_of, run_sql
 
@@ -41,7 +39,7 @@ def small_city(spark):
 
 
 def test_each_deficit_draws_on_its_nearest_donors_until_it_is_filled(small_city):
-    draws = allocation.allocate_nearest(*small_city)
+    draws = allocation.fill_deficits(*small_city)
     assert rows_of(draws, "zone", "from_zone", "needed", "qty") == [
         (1, 10, 7, 4),
         (1, 11, 3, 3),
@@ -58,7 +56,7 @@ def test_a_route_in_the_wrong_direction_brings_no_vehicles(small_city):
 
 def test_the_schedule_shows_the_reverse_route_and_omits_orders_without_one(small_city):
     balance, routes = small_city
-    draws = allocation.allocate_nearest(balance, routes)
+    draws = allocation.fill_deficits(balance, routes)
     shown = rows_of(reports.schedule(draws, routes), "zone", "from_zone", "avg_distance")
     assert shown == [(1, 10, 1.5), (2, 10, 1.2), (3, 12, 0.9)]
     assert rows_of(reports.rebalancing_cost(draws, routes)) == [(PERIOD, 4, 17, 20.0, 3)]
@@ -66,8 +64,8 @@ def test_the_schedule_shows_the_reverse_route_and_omits_orders_without_one(small
 
 def test_several_orders_do_not_multiply_the_charted_demand(small_city):
     balance, routes = small_city
-    series = reports.balance_series(balance, allocation.allocate_nearest(balance, routes))
-    assert rows_of(reports.for_zone(series, 1, ["period"])) == [(PERIOD, 100, 7, 0, 7)]
+    series = reports.balance_series(balance, allocation.fill_deficits(balance, routes))
+    assert rows_of(series.where(series.zone == 1).drop("zone")) == [(PERIOD, 100, 7, 0, 7)]
 
 
 def test_depleting_stock_sends_later_recipients_further(small_city):
@@ -77,10 +75,10 @@ def test_depleting_stock_sends_later_recipients_further(small_city):
 
 
 def test_zone_reports_come_in_reading_order(spark, city_dir):
-    schedule = queries.deployment_schedule(spark, city_dir).collect()
+    schedule = reports.deployment_schedule(spark, city_dir).collect()
     places = [(row.period, row.avg_distance is not None, row.avg_distance or 0) for row in schedule]
     assert places and places == sorted(places)
-    periods = [row.period for row in queries.zone_balance_series(spark, city_dir).collect()]
+    periods = [row.period for row in reports.zone_balance_series(spark, city_dir).collect()]
     assert periods and periods == sorted(periods)
 
 
@@ -102,7 +100,7 @@ def test_nearest_draws_equal_serving_each_deficit_donor_by_donor(spark):
                 need -= qty
 
     routes = frame(spark, ZONE_ROUTES, [route(*pair, miles) for pair, miles in distances.items()])
-    draws = allocation.allocate_nearest(balance_of(spark, nets), routes)
+    draws = allocation.fill_deficits(balance_of(spark, nets), routes)
     assert rows_of(draws, *reports.ORDER_COLUMNS) == sorted(expected)
 
 
@@ -113,7 +111,7 @@ def test_depleting_draws_equal_serving_the_queue_row_by_row(spark, data_dir):
         if qty := min(deficit - moved[period, zone], surplus - moved[period, donor]):
             moved.update({(period, zone): qty, (period, donor): qty})
             expected.append((period, zone, donor, qty))
-    assert rows_of(queries.allocate_depleting_stock(spark, data_dir)) == sorted(expected)
+    assert rows_of(stock_allocation.allocate_depleting_stock(spark, data_dir)) == sorted(expected)
 
 
 @settings(max_examples=200, deadline=None)
@@ -185,7 +183,7 @@ def test_the_policies_are_compared_on_the_same_candidates(small_city):
 
 
 def test_the_best_feasible_plan_moves_between_the_other_two(spark, data_dir):
-    compared = queries.compare_allocation_policies(spark, data_dir)
+    compared = stock_allocation.compare_allocation_policies(spark, data_dir)
     moved = compared.groupBy("day").pivot("policy", ["depleting", "least_distance", "nearest"])
     assert all(low <= best <= high for _, low, best, high in moved.sum("vehicles").collect())
 
@@ -212,8 +210,8 @@ def test_carried_over_draws_equal_walking_through_each_day(spark, warehouse, dat
                     expected.append((period, zone, donor, qty, standing[donor]))
             standing[zone] = 0
 
-    data = Dataset(spark, data_dir)
-    inputs = data.read("route_forecast"), data.routes(), data.read("opening_stock")
+    tables = "route_forecast", "zone_routes", "opening_stock"
+    inputs = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in tables]
     assert rows_of(plan_carry_over(warehouse, *inputs)) == sorted(expected)
     stored = warehouse.read("deploy_orders").drop("period_day")
     assert rows_of(stored) == sorted(draw[:4] for draw in expected)

@@ -4,28 +4,27 @@ from datetime import date
 
 import pytest
 
-from fleetflow.analytics import fleet_size, patterns, queries, sql
-from fleetflow.operators.balance import zone_balance
-from fleetflow.operators.flows import trip_flows, zone_demand
+from fleetflow.analytics import backtests, fleet_size, patterns, sql
 from fleetflow.operators.sql import TRIP_STEPS
-from tests.support import ZONED_TRIPS, assert_matches_sql, at, frame, rows_of, run_sql, trip
+from tests.awkward_data import write_trips
+from tests.support import assert_matches_sql, at, rows_of, run_sql, trip
 
 CASES = {
-    queries.zone_demand_grid: sql.GAPLESS_DEMAND_SQL,
-    queries.weekly_demand_profile: sql.WEEKLY_PROFILE_SQL,
-    queries.top_routes_per_zone: sql.TOP_DESTINATIONS_SQL,
-    queries.route_asymmetry: sql.DIRECTION_COMPARISON_SQL,
-    queries.deficit_streaks: sql.DEFICIT_RUNS_SQL,
-    queries.demand_surges: sql.SURGES_SQL,
-    queries.borough_flows: sql.BOROUGH_FLOWS_SQL,
-    queries.borough_demand_rollup: sql.DEMAND_ROLLUP_SQL,
-    queries.zone_vehicle_stock: sql.NEEDED_STOCK_SQL,
-    queries.vehicles_in_transit: sql.PEAK_IN_TRANSIT_SQL,
-    queries.forecast_accuracy: sql.FORECAST_ERRORS_SQL,
-    queries.order_backtest: sql.ORDER_EFFECTS_SQL,
-    queries.arrival_hour_error: sql.ARRIVAL_HOUR_OUTCOMES_SQL,
-    queries.seasonal_backtest: sql.LAST_WEEK_ERRORS_SQL,
-    queries.approx_busiest_routes: sql.BUSIEST_ROUTES_SQL,
+    patterns.zone_demand_grid: sql.GAPLESS_DEMAND_SQL,
+    patterns.weekly_demand_profile: sql.WEEKLY_PROFILE_SQL,
+    patterns.top_routes_per_zone: sql.TOP_DESTINATIONS_SQL,
+    patterns.route_asymmetry: sql.DIRECTION_COMPARISON_SQL,
+    patterns.deficit_streaks: sql.DEFICIT_RUNS_SQL,
+    patterns.demand_surges: sql.SURGES_SQL,
+    patterns.borough_flows: sql.BOROUGH_FLOWS_SQL,
+    patterns.borough_demand_rollup: sql.DEMAND_ROLLUP_SQL,
+    fleet_size.zone_vehicle_stock: sql.NEEDED_STOCK_SQL,
+    fleet_size.vehicles_in_transit: sql.PEAK_IN_TRANSIT_SQL,
+    backtests.forecast_accuracy: sql.FORECAST_ERRORS_SQL,
+    backtests.order_backtest: sql.ORDER_EFFECTS_SQL,
+    backtests.arrival_hour_error: sql.ARRIVAL_HOUR_OUTCOMES_SQL,
+    backtests.seasonal_backtest: sql.LAST_WEEK_ERRORS_SQL,
+    patterns.approx_busiest_routes: sql.BUSIEST_ROUTES_SQL,
 }
 
 
@@ -39,7 +38,7 @@ def test_duration_quantiles_are_durations_of_nearly_the_right_rank(spark, data_d
         SELECT pu_zone, do_zone, list_sort(list(seconds)) AS seconds FROM trips GROUP BY ALL"""
     routes = run_sql(data_dir, exact).to_pylist()
     durations = {(row["pu_zone"], row["do_zone"]): row["seconds"] for row in routes}
-    estimates = queries.approx_route_duration_quantiles(spark, data_dir).collect()
+    estimates = patterns.approx_route_duration_quantiles(spark, data_dir).collect()
 
     assert len(estimates) == len(durations)
     for row in estimates:
@@ -57,7 +56,7 @@ def test_distinct_routes_are_estimated_within_five_percent(spark, data_dir):
             count(DISTINCT (route_key, pu_ts)) AS route_hours
         FROM (SELECT *, unnest([0, pu_period // 10000]) AS month FROM history) GROUP BY month"""
     expected = {row["month"]: row for row in run_sql(data_dir, exact).to_pylist()}
-    estimates = queries.approx_active_routes(spark, data_dir).collect()
+    estimates = patterns.approx_active_routes(spark, data_dir).collect()
 
     assert sorted(row.month for row in estimates) == sorted(expected)
     for row in estimates:
@@ -65,35 +64,34 @@ def test_distinct_routes_are_estimated_within_five_percent(spark, data_dir):
         assert row.asDict() == pytest.approx(expected[row.month], rel=0.05, abs=2)
 
 
-def test_the_demand_grid_keeps_the_hour_that_daylight_saving_skips(spark):
+def test_the_demand_grid_keeps_the_hour_that_daylight_saving_skips(spark, tmp_path):
     rows = [trip("2019-03-10 01:30", 1, 2), trip("2019-03-10 03:05", 1, 2)]
-    trips = frame(spark, ZONED_TRIPS, rows)
-    grid = patterns.gapless_demand(zone_demand(trip_flows(trips)))
+    grid = patterns.zone_demand_grid(spark, write_trips(tmp_path, rows))
     assert rows_of(grid, "period", "demand") == [(2019031001, 1), (2019031002, 0), (2019031003, 1)]
 
 
-def test_a_deficit_run_crosses_the_year_end_and_stops_at_a_one_sided_hour(spark):
+def test_a_deficit_run_crosses_the_year_end_and_stops_at_a_one_sided_hour(spark, tmp_path):
     short_hours = ["2018-12-31 23:10", "2019-01-01 00:10", "2019-01-01 02:10"]
     rows = [trip(start, *zones) for start in short_hours for zones in ((1, 2), (1, 1))]
     rows.append(trip("2019-01-01 01:10", 1, 2))
-    runs = patterns.deficit_runs(zone_balance(trip_flows(frame(spark, ZONED_TRIPS, rows))))
+    runs = patterns.deficit_streaks(spark, write_trips(tmp_path, rows))
     assert rows_of(runs) == [
         (1, 2018123123, 2019010100, 2, 2, 1),
         (1, 2019010102, 2019010102, 1, 1, 1),
     ]
 
 
-def test_a_drop_off_covers_a_pickup_of_the_same_instant(spark):
+def test_a_drop_off_covers_a_pickup_of_the_same_instant(spark, tmp_path):
     rows = [trip("2019-06-01 08:00", 1, 2, minutes=30), trip("2019-06-01 08:30", 2, 1)]
-    assert rows_of(fleet_size.needed_stock(frame(spark, ZONED_TRIPS, rows))) == [
+    assert rows_of(fleet_size.zone_vehicle_stock(spark, write_trips(tmp_path, rows))) == [
         (1, date(2019, 6, 1), 1, 1, 1, at("2019-06-01 08:00")),
         (2, date(2019, 6, 1), 1, 1, 0, None),
     ]
 
 
-def test_a_trip_is_under_way_across_midnight_until_just_before_its_drop_off(spark):
+def test_a_trip_is_under_way_across_midnight_until_just_before_its_drop_off(spark, tmp_path):
     rows = [trip("2019-06-01 23:00", 1, 2, minutes=180)]
     rows += [trip("2019-06-02 01:30", 1, 2), trip("2019-06-02 02:00", 1, 2)]
-    peaks = fleet_size.peak_in_transit(frame(spark, ZONED_TRIPS, rows))
+    peaks = fleet_size.vehicles_in_transit(spark, write_trips(tmp_path, rows))
     expected = [(2019060123, 1), (2019060201, 2), (2019060202, 1)]
     assert rows_of(peaks, "period", "peak_vehicles") == expected

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from fleetflow.cli import main
-from fleetflow.dataset import Dataset
-from fleetflow.operators.queries import deployment_schedule, zone_balance_series
+from fleetflow.operators.reports import deployment_schedule, zone_balance_series
 from fleetflow.operators.sql import NEAREST_DRAWS_SQL, ON_PLAN_DAY, ROUTE_DURATIONS_SQL
+from fleetflow.operators.trips import clean_trips
 from fleetflow.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from fleetflow.sources import layout
 from tests.support import assert_matches_sql, rows_of, write_deliveries
@@ -23,57 +23,56 @@ def test_a_named_query_is_written_as_parquet(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), awkward_dir, ROUTE_DURATIONS_SQL)
 
 
-@pytest.fixture
-def data(spark, awkward_dir):
-    return Dataset(spark, awkward_dir)
-
-
 @pytest.fixture
 def job(warehouse):
     return partial(run, warehouse=warehouse.location, database=warehouse.database)
 
 
-def test_planning_by_range_and_by_day_store_the_same_orders(job, warehouse, data, capsys):
-    inputs = {"forecast": data.path("route_forecast"), "routes": data.path("zone_routes")}
+def test_planning_by_range_and_by_day_store_the_same_orders(job, warehouse, capsys, awkward_dir):
+    inputs = {
+        "forecast": f"{awkward_dir}/route_forecast.parquet",
+        "routes": f"{awkward_dir}/zone_routes.parquet",
+    }
     draws = f"SELECT * EXCLUDE needed FROM ({NEAREST_DRAWS_SQL}) WHERE {ON_PLAN_DAY}"
 
     job("plan", first=2019070100, last=2019070124, **inputs)
-    assert_matches_sql(warehouse.table(layout.ORDERS).read(), data.folder, draws)
+    assert_matches_sql(warehouse.table(layout.ORDERS).read(), awkward_dir, draws)
     job("plan-days", day="2019-07-01", days=1, run_id="first", **inputs)
-    assert_matches_sql(warehouse.table(layout.ORDERS).read(), data.folder, draws)
+    assert_matches_sql(warehouse.table(layout.ORDERS).read(), awkward_dir, draws)
 
     capsys.readouterr()
     job("unused-folders")
     assert len(capsys.readouterr().out.split()) == 4
 
 
-def test_any_zone_is_reported_from_a_plan_on_stored_routes(spark, job, data, tmp_path):
-    job("load-routes", folder=data.path("zone_routes"))
-    job("plan", forecast=data.path("route_forecast"), first=2019070100, last=2019070124)
+def test_any_zone_is_reported_from_a_plan_on_stored_routes(spark, job, tmp_path, awkward_dir):
+    job("load-routes", folder=f"{awkward_dir}/zone_routes.parquet")
+    job("plan", forecast=f"{awkward_dir}/route_forecast.parquet", first=2019070100, last=2019070124)
     job("report", zone=7, to=tmp_path / "out")
 
     for name, query in (("balance_series", zone_balance_series), ("schedule", deployment_schedule)):
-        expected = query(spark, data.folder, zone=7)
+        expected = query(spark, awkward_dir, zone=7)
         written = spark.read.csv(f"{tmp_path}/out/{name}", expected.schema, header=True)
         rows = rows_of(written.drop("avg_distance"))
         assert rows and rows == rows_of(expected.drop("avg_distance"))
-        assert rows != rows_of(query(spark, data.folder).drop("avg_distance"))
+        assert rows != rows_of(query(spark, awkward_dir).drop("avg_distance"))
 
 
-def test_merging_restating_and_streaming_count_the_same_trips(job, warehouse, data, tmp_path):
-    source = write_deliveries(data.read("raw_trips"), tmp_path / "source")
+def test_merging_restating_and_streaming_count_the_same_trips(job, warehouse, tmp_path, raw_trips):
+    source = write_deliveries(raw_trips, tmp_path / "source")
     job("merge-deliveries", source=source)
     job("restate", source=source, first=0, last=9999123124)
     job("stream-trips", inbox=source, keep="flows")
 
-    trips = data.trips().count()
+    trips = clean_trips(raw_trips).count()
     for spec in (layout.ROUTE_PICKUPS, layout.ZONE_PICKUPS, layout.LIVE_FLOWS):
         assert warehouse.read(spec.name).groupBy().sum("demand").first()[0] == trips
 
 
-def test_a_folder_is_registered_under_the_given_name(job, warehouse, data):
-    job("register", table="borough_list", folder=data.path("boroughs"))
-    assert warehouse.read("borough_list").count() == data.read("boroughs").count()
+def test_a_folder_is_registered_under_the_given_name(spark, job, warehouse, awkward_dir):
+    folder = f"{awkward_dir}/boroughs.parquet"
+    job("register", table="borough_list", folder=folder)
+    assert warehouse.read("borough_list").count() == spark.read.parquet(folder).count()
 
 
 def test_missing_options_are_named(capsys):

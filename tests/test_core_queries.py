@@ -4,38 +4,38 @@ from collections import Counter
 
 import pytest
 
-from fleetflow.operators import queries, sql
+from fleetflow.operators import allocation, balance, flows, quality, reports, routes, sql, trips
 from tests.support import assert_matches_sql, rows_of, run_sql
 
 CASES = {
-    queries.describe_trips: sql.TRIP_COLUMN_PROFILE_SQL,
-    queries.delivery_lateness: sql.DELIVERY_DELAYS_SQL,
-    queries.outlier_trips: sql.OUTLYING_TRIPS_SQL,
-    queries.planning_routes: sql.PLANNING_ROUTES_SQL,
-    queries.route_durations: sql.ROUTE_DURATIONS_SQL,
-    queries.reconcile_uploaded_routes: sql.UPLOAD_COMPARISON_SQL,
-    queries.zone_borough_lookup: sql.ZONE_BOROUGHS_SQL,
-    queries.hourly_flows: sql.HOURLY_FLOWS_SQL,
-    queries.observed_zone_balance: sql.OBSERVED_BALANCE_SQL,
-    queries.observed_deployment_schedule: sql.OBSERVED_SCHEDULE_SQL,
-    queries.validate_forecast: sql.FORECAST_PROBLEMS_SQL,
-    queries.forecast_flows: sql.FORECAST_FLOWS_SQL,
-    queries.hourly_zone_demand: sql.ZONE_DEMAND_SQL,
-    queries.hourly_zone_supply: sql.ZONE_SUPPLY_SQL,
-    queries.zone_surplus: sql.ZONE_SURPLUS_SQL,
-    queries.zone_deficit: sql.ZONE_DEFICIT_SQL,
-    queries.zero_filled_balance: sql.ZERO_FILLED_BALANCE_SQL,
-    queries.deficit_queue: sql.DEFICIT_QUEUE_SQL,
-    queries.rank_donors: sql.DONOR_RANKS_SQL,
-    queries.allocate_nearest: sql.NEAREST_DRAWS_SQL,
-    queries.unmet_deficit: sql.UNMET_DEFICIT_SQL,
-    queries.donor_overcommitment: sql.DONOR_OVERCOMMITMENT_SQL,
-    queries.rebalancing_distance: sql.REBALANCING_COST_SQL,
-    queries.zone_status: sql.ZONE_STATUS_SQL,
-    queries.validate_stored_orders: sql.ORDER_PROBLEMS_SQL,
-    queries.replan_order_changes: sql.ORDER_CHANGES_SQL,
-    queries.zone_balance_series: sql.ZONE_BALANCE_SERIES_SQL,
-    queries.deployment_schedule: sql.ZONE_SCHEDULE_SQL,
+    quality.describe_trips: sql.TRIP_COLUMN_PROFILE_SQL,
+    quality.delivery_lateness: sql.DELIVERY_DELAYS_SQL,
+    quality.outlier_trips: sql.OUTLYING_TRIPS_SQL,
+    routes.planning_routes: sql.PLANNING_ROUTES_SQL,
+    routes.route_durations: sql.ROUTE_DURATIONS_SQL,
+    routes.reconcile_uploaded_routes: sql.UPLOAD_COMPARISON_SQL,
+    routes.zone_borough_lookup: sql.ZONE_BOROUGHS_SQL,
+    flows.hourly_flows: sql.HOURLY_FLOWS_SQL,
+    balance.observed_zone_balance: sql.OBSERVED_BALANCE_SQL,
+    reports.observed_deployment_schedule: sql.OBSERVED_SCHEDULE_SQL,
+    quality.validate_forecast: sql.FORECAST_PROBLEMS_SQL,
+    flows.forecast_flows: sql.FORECAST_FLOWS_SQL,
+    flows.hourly_zone_demand: sql.ZONE_DEMAND_SQL,
+    flows.hourly_zone_supply: sql.ZONE_SUPPLY_SQL,
+    balance.zone_surplus: sql.ZONE_SURPLUS_SQL,
+    balance.zone_deficit: sql.ZONE_DEFICIT_SQL,
+    balance.zero_filled_balance: sql.ZERO_FILLED_BALANCE_SQL,
+    balance.deficit_queue: sql.DEFICIT_QUEUE_SQL,
+    allocation.rank_donors: sql.DONOR_RANKS_SQL,
+    allocation.allocate_nearest: sql.NEAREST_DRAWS_SQL,
+    allocation.unmet_deficit: sql.UNMET_DEFICIT_SQL,
+    allocation.donor_overcommitment: sql.DONOR_OVERCOMMITMENT_SQL,
+    reports.rebalancing_distance: sql.REBALANCING_COST_SQL,
+    reports.zone_status: sql.ZONE_STATUS_SQL,
+    quality.validate_stored_orders: sql.ORDER_PROBLEMS_SQL,
+    reports.replan_order_changes: sql.ORDER_CHANGES_SQL,
+    reports.zone_balance_series: sql.ZONE_BALANCE_SERIES_SQL,
+    reports.deployment_schedule: sql.ZONE_SCHEDULE_SQL,
 }
 
 
@@ -46,6 +46,6 @@ def test_query_agrees_with_its_sql(spark, data_dir, query):
 
 def test_the_preview_shows_up_to_a_thousand_of_the_clean_trips(spark, data_dir):
     clean = run_sql(data_dir, sql.CLEAN_TRIPS_SQL).to_pylist()
-    shown = rows_of(queries.preview_clean_trips(spark, data_dir))
+    shown = rows_of(trips.preview_clean_trips(spark, data_dir))
     assert len(shown) == min(1000, len(clean))
     assert Counter(shown) <= Counter(tuple(row.values()) for row in clean)

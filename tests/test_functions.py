@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions import clock, zones
 from fleetflow.functions.clock import PeriodRange, TimeWindow
-from fleetflow.functions.numbers import is_finite, quotient
+from fleetflow.functions.columns import is_finite, quotient
 from tests.support import at, frame
 
 

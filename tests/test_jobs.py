@@ -7,16 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fleetflow.dataset import Dataset
 from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY, PLAN_PERIODS
 from fleetflow.functions.clock import PeriodRange, TimeWindow
 from fleetflow.operators.quality import delivery_contents
+from fleetflow.operators.reports import ORDER_COLUMNS
 from fleetflow.operators.sql import CLEAN_TRIPS_SQL
-from fleetflow.plans import deployment, history, maintenance, queries, sql
+from fleetflow.operators.trips import clean_trips
+from fleetflow.plans import deployment, history, maintenance, publishing, route_pairs, sql
 from fleetflow.plans.daily import run_daily
 from fleetflow.sources import layout, schemas
 from fleetflow.sources.deliveries import Delivery, read_raw_trips
-from fleetflow.sources.exports import read_csv
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -32,34 +32,29 @@ from tests.support import (
 )
 
 CASES = {
-    queries.build_route_distances: sql.ROUTE_DISTANCES_SQL,
-    queries.route_distances_strict: sql.STRICT_ROUTE_DISTANCES_SQL,
-    queries.quarantine_raw_trips: sql.DELIVERY_QUALITY_SQL,
-    queries.publish_history_views: sql.HISTORY_VIEW_COUNTS_SQL,
-    queries.hourly_route_demand: sql.ROUTE_DEMAND_SQL,
-    queries.hourly_route_supply: sql.ROUTE_SUPPLY_SQL,
-    queries.route_pair_surplus: sql.PAIR_SURPLUS_SQL,
-    queries.route_pair_deficit: sql.PAIR_DEFICIT_SQL,
-    queries.setup_warehouse: sql.PLANNING_OBJECT_COUNTS_SQL,
-    queries.refresh_balance_snapshots: sql.BALANCE_SNAPSHOTS_SQL,
-    queries.plan_deployment: sql.PLANNED_ORDERS_SQL,
-    queries.export_schedule_csv: sql.FULL_SCHEDULE_SQL,
-    queries.merge_uploaded_routes: sql.MERGED_ROUTES_SQL,
-    queries.plan_from_stored_routes: sql.ORDERS_ON_MERGED_ROUTES_SQL,
-    queries.report_stored_plan: sql.STORED_PLAN_REPORTS_SQL,
-    queries.publish_lasting_warehouse: sql.ZONE_TRAFFIC_SQL,
+    history.build_route_distances: sql.ROUTE_DISTANCES_SQL,
+    history.route_distances_strict: sql.STRICT_ROUTE_DISTANCES_SQL,
+    history.quarantine_raw_trips: sql.DELIVERY_QUALITY_SQL,
+    history.publish_history_views: sql.HISTORY_VIEW_COUNTS_SQL,
+    history.hourly_route_demand: sql.ROUTE_DEMAND_SQL,
+    history.hourly_route_supply: sql.ROUTE_SUPPLY_SQL,
+    route_pairs.route_pair_surplus: sql.PAIR_SURPLUS_SQL,
+    route_pairs.route_pair_deficit: sql.PAIR_DEFICIT_SQL,
+    deployment.setup_warehouse: sql.PLANNING_OBJECT_COUNTS_SQL,
+    deployment.refresh_balance_snapshots: sql.BALANCE_SNAPSHOTS_SQL,
+    deployment.plan_deployment: sql.PLANNED_ORDERS_SQL,
+    deployment.export_schedule_csv: sql.FULL_SCHEDULE_SQL,
+    maintenance.merge_uploaded_routes: sql.MERGED_ROUTES_SQL,
+    deployment.plan_from_stored_routes: sql.ORDERS_ON_MERGED_ROUTES_SQL,
+    deployment.report_stored_plan: sql.STORED_PLAN_REPORTS_SQL,
+    publishing.publish_lasting_warehouse: sql.ZONE_TRAFFIC_SQL,
 }
 MAY_TRIP, JUNE_TRIP = trip("2019-05-31 23:10", "1", "2"), trip("2019-06-01 08:10", "1", "2")
 
 
 @pytest.fixture
-def data(spark, awkward_dir):
-    return Dataset(spark, awkward_dir)
-
-
-@pytest.fixture
-def source(data, tmp_path):
-    return write_deliveries(data.read("raw_trips"), tmp_path / "source")
+def source(tmp_path, raw_trips):
+    return write_deliveries(raw_trips, tmp_path / "source")
 
 
 @pytest.mark.parametrize("query", CASES)
@@ -71,21 +66,21 @@ def test_ingest_reads_all_delivery_folders(warehouse, source, awkward_dir):
     assert_matches_sql(history.ingest_trips(warehouse, source), awkward_dir, CLEAN_TRIPS_SQL)
 
 
+def test_quarantine_and_kept_trips_add_up_to_the_source(warehouse, raw_trips):
+    history.quarantine_trips(warehouse, raw_trips)
+    kept, rejected = warehouse.read("kept_trips"), warehouse.read("quarantined_trips")
+    report = warehouse.read("delivery_quality")
+    assert report.agg(F.sum("row_count")).first()[0] == raw_trips.count()
+    assert kept.count() + rejected.count() == raw_trips.count()
+    assert rejected.drop("status").exceptAll(raw_trips).isEmpty()
+
+
 def test_folder_keys_come_back_as_columns(spark, tmp_path):
     raw = frame(spark, schemas.RAW_TRIPS, [delivered(MAY_TRIP), delivered(JUNE_TRIP)])
     contents = delivery_contents(read_raw_trips(spark, write_deliveries(raw, tmp_path / "source")))
     assert rows_of(contents) == [(2019, 6, 2, at("2019-05-31 23:10"), at("2019-06-01 08:10"), 1)]
 
 
-def test_quarantine_and_kept_trips_add_up_to_the_source(warehouse, data):
-    raw = data.read("raw_trips")
-    history.quarantine_trips(warehouse, raw)
-    kept, rejected = warehouse.read("kept_trips"), warehouse.read("quarantined_trips")
-    assert warehouse.read("delivery_quality").agg(F.sum("row_count")).first()[0] == raw.count()
-    assert kept.count() + rejected.count() == raw.count()
-    assert rejected.drop("status").exceptAll(raw).isEmpty()
-
-
 def test_a_history_load_resumes_where_it_stopped(spark, warehouse, source, awkward_dir, stop_at):
     stop_at(layout.ROUTE_SUPPLY.name)
     with pytest.raises(Stopped):
@@ -116,20 +111,24 @@ def test_a_history_load_with_another_window_recounts_the_hours(warehouse, source
     assert totals["route_demand"] == totals["route_supply"] == trips.count() > 0
 
 
-def test_planning_twice_leaves_the_same_orders_and_snapshots(warehouse, data, awkward_dir):
-    warehouse.table(layout.ORDERS).overwrite(data.orders())
-    inputs = data.read("route_forecast"), data.routes(), PLAN_PERIODS
-    deployment.plan_deployment(warehouse, *inputs)
-    orders = deployment.plan_deployment(warehouse, *inputs)
+def test_planning_twice_leaves_the_same_orders_and_snapshots(
+    warehouse, awkward_dir, route_forecast, zone_routes, stored_orders
+):
+    warehouse.table(layout.ORDERS).overwrite(stored_orders)
+    inputs = route_forecast, zone_routes, PLAN_PERIODS
+    deployment.plan_periods(warehouse, *inputs)
+    orders = deployment.plan_periods(warehouse, *inputs)
     assert_matches_sql(orders, awkward_dir, sql.PLANNED_ORDERS_SQL)
     assert_matches_sql(deployment.stored_balance(warehouse), awkward_dir, sql.BALANCE_SNAPSHOTS_SQL)
 
 
-def test_planning_by_day_skips_days_finished_before_a_stop(warehouse, data, awkward_dir, stop_at):
+def test_planning_by_day_skips_days_finished_before_a_stop(
+    warehouse, awkward_dir, stop_at, route_forecast, zone_routes, stored_orders
+):
     orders = warehouse.table(layout.ORDERS)
-    orders.overwrite(data.orders())
+    orders.overwrite(stored_orders)
     days = [PLAN_DAY + timedelta(days=offset) for offset in range(4)]
-    inputs = data.read("route_forecast"), data.routes(), days, "week"
+    inputs = route_forecast, zone_routes, days, "week"
     stop_at(layout.ORDERS.name, skip=2)
     with pytest.raises(Stopped):
         deployment.plan_days(warehouse, *inputs)
@@ -190,9 +189,11 @@ def test_uploads_are_counted_as_updated_inserted_or_refused(spark, warehouse, tm
 
 
 def test_the_daily_run_resumes_and_reports_its_orders(spark, warehouse, city_dir, stop_at):
-    data, orders = Dataset(spark, city_dir), warehouse.table(layout.ORDERS)
-    orders.overwrite(data.orders())
-    arguments = warehouse, data.path("raw_trips"), PLAN_DAY, HISTORY_WINDOW.start, "night"
+    source = f"{city_dir}/raw_trips.parquet"
+    earlier = spark.read.parquet(f"{city_dir}/stored_orders.parquet").toDF(*ORDER_COLUMNS)
+    orders = warehouse.table(layout.ORDERS)
+    orders.overwrite(earlier)
+    arguments = warehouse, source, PLAN_DAY, HISTORY_WINDOW.start, "night"
     stop_at(layout.MODEL_FORECAST.name)
     with pytest.raises(Stopped):
         run_daily(*arguments)
@@ -203,12 +204,16 @@ def test_the_daily_run_resumes_and_reports_its_orders(spark, warehouse, city_dir
     for written_once in ("trips", "models/route_demand", "model_forecast", "deficit"):
         assert warehouse.versioned(written_once).latest().number == 1
     on_the_day = PLAN_PERIODS.contains().eqNullSafe(True)
-    assert rows_of(orders.read().where(~on_the_day)) == rows_of(data.orders().where(~on_the_day))
-    schedule = read_csv(spark, exported.schedule, deployment.SCHEDULE_SCHEMA)
+    assert rows_of(orders.read().where(~on_the_day)) == rows_of(earlier.where(~on_the_day))
+    schedule = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST").csv(
+        exported.schedule, deployment.SCHEDULE_SCHEMA
+    )
     planned = rows_of(orders.read().where(on_the_day))
     assert set() < set(rows_of(schedule, *orders.read().columns)) <= set(planned)
     assert all(zone and from_zone for _, zone, from_zone, _ in planned)
     series = spark.read.csv(exported.balance_series, header=True)
     assert series.agg(F.sum("deployed")).first()[0] == sum(qty for *_, qty in planned)
     forecast_trips = warehouse.table(layout.MODEL_FORECAST).read().agg(F.sum("demand")).first()[0]
-    assert forecast_trips == pytest.approx(data.history(PLAN_PERIODS.hours()).count(), rel=0.2)
+    trips = clean_trips(spark.read.parquet(source))
+    actual = trips.where(PLAN_PERIODS.hours().contains("pickup_ts"))
+    assert forecast_trips == pytest.approx(actual.count(), rel=0.2)

@@ -6,15 +6,39 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from fleetflow.dataset import Dataset
-from fleetflow.models import forecasting, queries, sql
+from fleetflow.models import sql
 from fleetflow.models.base import hour_grid
 from fleetflow.models.demand import BY_ROUTE, BY_ZONE, AdditiveModel, SeasonalModel
-from fleetflow.models.profiles import cluster_profiles, daily_profiles
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
-from fleetflow.models.scoring import answer_requests, score_with_version
-from fleetflow.models.selection import CANDIDATES, Candidate, refit_selected, select_model
-from fleetflow.models.training import demand_holdout, mean_loss, train_demand
+from fleetflow.models.scoring import (
+    answer_requests,
+    forecast_route_demand,
+    predict_routes,
+    rounded_forecast,
+    score_demand,
+    score_requests,
+    score_with_version,
+    validate_scoring_input,
+)
+from fleetflow.models.selection import (
+    CANDIDATES,
+    Candidate,
+    refit_selected,
+    select_demand_model,
+    select_model,
+)
+from fleetflow.models.training import (
+    cluster_profiles,
+    cluster_zone_profiles,
+    daily_profiles,
+    demand_holdout,
+    mean_loss,
+    predict_deficit_risk,
+    train_demand,
+    train_demand_model,
+    train_duration_model,
+    train_zone_demand_model,
+)
 from fleetflow.operators.sql import TRIP_STEPS
 from fleetflow.sources.schemas import MODEL_WEIGHTS, RAW_TRIPS, SCORE_INPUTS
 from tests.awkward_data import GOOD_LINE
@@ -35,10 +59,10 @@ MONDAY = datetime(2019, 7, 1)
 HISTORY = "zone bigint, route_key bigint, period_ts timestamp_ntz, demand bigint"
 
 CASES = {
-    queries.validate_scoring_input: sql.INVALID_LINES_SQL,
-    queries.score_demand: sql.SCORED_LINES_SQL,
-    queries.score_requests: sql.REQUEST_ANSWERS_SQL,
-    queries.forecast_route_demand: sql.NEXT_DAY_FORECAST_SQL,
+    validate_scoring_input: sql.INVALID_LINES_SQL,
+    score_demand: sql.SCORED_LINES_SQL,
+    score_requests: sql.REQUEST_ANSWERS_SQL,
+    forecast_route_demand: sql.NEXT_DAY_FORECAST_SQL,
 }
 
 
@@ -66,7 +90,7 @@ def commuter_history(days=42):
 
 def next_day(spark, model):
     routes = frame(spark, "pu_zone bigint, do_zone bigint", [(1, 2)])
-    predictions = forecasting.predict_routes(model, routes, MONDAY, 24)
+    predictions = predict_routes(model, routes, MONDAY, 24)
     return dict(rows_of(predictions, "hour", "prediction"))
 
 
@@ -108,8 +132,8 @@ def test_a_single_week_of_history_gives_its_volume(spark):
 @pytest.mark.parametrize(
     ("query", "series", "cutoff", "hours", "scale", "error_ratio"),
     [
-        (queries.train_demand_model, "route_key", "2019-06-29", 24, "sf0.1", 1.0),
-        (queries.train_zone_demand_model, "zone", "2019-06-23", 168, "sf0.01", 0.9),
+        (train_demand_model, "route_key", "2019-06-29", 24, "sf0.1", 1.0),
+        (train_zone_demand_model, "zone", "2019-06-23", 168, "sf0.01", 0.9),
     ],
 )
 def test_demand_models_beat_the_recent_mean(
@@ -140,7 +164,7 @@ def test_the_duration_model_beats_one_mean(spark, scale):
     plausible = f"""WITH {TRIP_STEPS} SELECT seconds / 60 AS minutes,
         pickup_ts >= TIMESTAMP '2019-06-23' AS later FROM trips WHERE seconds BETWEEN 1 AND 10800"""
     trips = run_sql(data_folder(scale), plausible).to_pandas()
-    found = queries.train_duration_model(spark, data_folder(scale)).toArrow().to_pandas()
+    found = train_duration_model(spark, data_folder(scale)).toArrow().to_pandas()
 
     np.testing.assert_allclose(np.sort(found.actual_minutes), np.sort(trips.minutes[trips.later]))
     assert np.isfinite(found.predicted_minutes).all() and (found.predicted_minutes > 0).all()
@@ -153,7 +177,7 @@ def test_the_shortage_model_beats_the_overall_share(spark, city_dir):
             SELECT pu_period AS period, pu_zone AS zone, 1 AS gap FROM trips
             UNION ALL SELECT do_period, do_zone, -1 FROM trips)
         GROUP BY ALL HAVING sum(gap) > 0"""
-    found = queries.predict_deficit_risk(spark, city_dir).toArrow().to_pandas()
+    found = predict_deficit_risk(spark, city_dir).toArrow().to_pandas()
     short = run_sql(city_dir, short_hours).to_pandas()
     short = short[short.zone.isin(found.zone)]
     held_out = short[short.period.between(2019062300, 2019062923)]
@@ -169,10 +193,10 @@ def test_the_shortage_model_beats_the_overall_share(spark, city_dir):
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
-        (queries.train_demand_model, ["period", "route_key", "prediction"]),
-        (queries.train_zone_demand_model, ["period", "zone", "prediction"]),
-        (queries.predict_deficit_risk, ["period", "zone", "risk"]),
-        (queries.train_duration_model, ["pickup_ts", "pu_zone", "do_zone", "predicted_minutes"]),
+        (train_demand_model, ["period", "route_key", "prediction"]),
+        (train_zone_demand_model, ["period", "zone", "prediction"]),
+        (predict_deficit_risk, ["period", "zone", "risk"]),
+        (train_duration_model, ["pickup_ts", "pu_zone", "do_zone", "predicted_minutes"]),
     ],
 )
 def test_held_out_trips_do_not_influence_predictions(spark, awkward_dir, tmp_path, query, columns):
@@ -180,7 +204,7 @@ def test_held_out_trips_do_not_influence_predictions(spark, awkward_dir, tmp_pat
     pickup = "2019-06-29 09:00"
     later = [trip(pickup, "161", "7", 170), trip(pickup, "7", "161", -19_300)]
     extra = frame(spark, RAW_TRIPS, [delivered(row) for row in later * 900])
-    raw = Dataset(spark, awkward_dir).read("raw_trips")
+    raw = spark.read.parquet(f"{awkward_dir}/raw_trips.parquet")
     raw.union(extra).write.parquet(str(tmp_path / "raw_trips.parquet"))
 
     before, after = (
@@ -195,7 +219,7 @@ def test_every_zone_is_nearest_to_its_own_cluster_centre(spark, city_dir):
         SELECT pu_zone AS zone, hour(pu_ts) AS hour, count(*) AS n FROM history GROUP BY ALL"""
     pickups = run_sql(city_dir, counts).to_pandas().pivot_table("n", "zone", "hour", fill_value=0)
     profiles = pickups.div(pickups.sum(axis=1), axis=0).to_numpy()
-    found = queries.cluster_zone_profiles(spark, city_dir).orderBy("zone").toArrow().to_pandas()
+    found = cluster_zone_profiles(spark, city_dir).orderBy("zone").toArrow().to_pandas()
 
     assert set(found.cluster) == {0, 1, 2, 3}
     assert list(found.pickups) == list(pickups.sum(axis=1))
@@ -213,7 +237,7 @@ def test_as_many_clusters_are_used_as_there_are_distinct_profiles(spark, distinc
 
 def test_rounding_is_half_up_and_never_negative(spark):
     series = frame(spark, "route_key bigint, prediction double", [(1, -0.7), (2, 0.5), (3, 2.49)])
-    forecast = forecasting.rounded_forecast(hour_grid(series, MONDAY, 1))
+    forecast = rounded_forecast(hour_grid(series, MONDAY, 1))
     assert rows_of(forecast, "route_key", "demand") == [(1, 0), (2, 1), (3, 2)]
 
 
@@ -280,7 +304,7 @@ def test_selection_saves_the_candidate_with_the_least_error(spark, warehouse):
 
 
 def test_the_selected_model_beats_the_recent_mean_in_every_week(spark, city_dir):
-    trials = queries.select_demand_model(spark, city_dir).collect()
+    trials = select_demand_model(spark, city_dir).collect()
     selected = [row for row in trials if row.selected]
     assert len(trials) == 3 * len(CANDIDATES) and len(selected) == 3
     assert all(row.mean_squared_error < row.baseline_squared_error for row in selected)

@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from fleetflow.network import queries
-from fleetflow.network.districts import find_districts
-from fleetflow.network.paths import shortest_paths
+from fleetflow.network.districts import service_districts
+from fleetflow.network.paths import fleet_steady_state, reachable_zone_groups, shortest_zone_paths
 from fleetflow.operators.sql import TRIP_STEPS
-from tests.support import frame, rows_of, run_sql
+from tests.awkward_data import write_trips
+from tests.support import rows_of, run_sql, trip
 
-LINKS = "from_zone bigint, to_zone bigint, trips bigint, distance double"
+NOON = "2019-06-01 12:00"
 
 
 class Graph:
@@ -39,7 +39,7 @@ def graph(data_dir):
 
 
 def test_shortest_paths_cover_exactly_the_connected_pairs(spark, data_dir, graph):
-    paths = queries.shortest_zone_paths(spark, data_dir).toArrow().to_pandas()
+    paths = shortest_zone_paths(spark, data_dir).toArrow().to_pandas()
     cells = graph.index(paths.from_zone), graph.index(paths.to_zone)
 
     assert len(paths) == np.isfinite(graph.shortest).sum() - len(graph.zones)
@@ -55,7 +55,7 @@ def test_groups_are_the_zones_that_reach_each_other(spark, data_dir, graph):
         (zone, graph.zones[group].min(), group.sum(), graph.trips[group][:, ~group].any())
         for zone, group in zip(graph.zones, mutual, strict=True)
     ]
-    assert rows_of(queries.reachable_zone_groups(spark, data_dir)) == expected
+    assert rows_of(reachable_zone_groups(spark, data_dir)) == expected
 
 
 def test_the_steady_state_is_where_many_steps_lead(spark, data_dir, graph):
@@ -65,14 +65,14 @@ def test_the_steady_state_is_where_many_steps_lead(spark, data_dir, graph):
     step = 0.85 * following + 0.15 * anywhere
     expected = np.diag(np.linalg.matrix_power(step, 512))
 
-    shares = queries.fleet_steady_state(spark, data_dir).toArrow().sort_by("zone")
+    shares = fleet_steady_state(spark, data_dir).toArrow().sort_by("zone")
 
     assert shares["zone"].to_pylist() == list(graph.zones)
     np.testing.assert_allclose(shares["fleet_share"], expected, rtol=1e-9)
 
 
 def test_no_move_or_merger_improves_the_districts(spark, data_dir, graph):
-    found = queries.service_districts(spark, data_dir).toArrow().sort_by("zone")
+    found = service_districts(spark, data_dir).toArrow().sort_by("zone")
     labels = found["district"].to_numpy()
     shares = graph.trips / max(graph.trips.sum(), 1)
     ends = (shares.sum(axis=0) + shares.sum(axis=1)) / 2
@@ -88,13 +88,15 @@ def test_no_move_or_merger_improves_the_districts(spark, data_dir, graph):
         assert all(modularity(np.where(moved, to, labels)) <= ceiling for to in {*labels, -1})
 
 
-def test_a_long_chain_beats_a_longer_direct_link(spark):
-    chain = [(zone, zone + 1, 1, 1.0) for zone in range(1, 70)]
-    paths = shortest_paths(frame(spark, LINKS, [*chain, (1, 70, 1, 69.5)]))
+def test_a_long_chain_beats_a_longer_direct_link(spark, tmp_path):
+    chain = [trip(NOON, zone, zone + 1) for zone in range(1, 70)]
+    rows = [*chain, trip(NOON, 1, 70, distance=69.5)]
+    paths = shortest_zone_paths(spark, write_trips(tmp_path, rows))
     assert rows_of(paths.where("from_zone = 1 AND to_zone = 70")) == [(1, 70, 69.0, 69.5)]
 
 
-def test_two_busy_neighbourhoods_with_one_bridge_become_two_districts(spark):
+def test_two_busy_neighbourhoods_with_one_bridge_become_two_districts(spark, tmp_path):
     inside = [(1, 2), (2, 3), (3, 1), (7, 8), (8, 9), (9, 7)]
-    links = frame(spark, LINKS, [(*pair, 20, 1.0) for pair in inside] + [(3, 7, 1, 1.0)])
-    assert rows_of(find_districts(links)) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7), (9, 7)]
+    rows = [trip(NOON, *pair) for pair in [*inside * 20, (3, 7)]]
+    found = service_districts(spark, write_trips(tmp_path, rows))
+    assert rows_of(found) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7), (9, 7)]

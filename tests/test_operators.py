@@ -4,8 +4,10 @@ from datetime import date
 
 from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import TimeWindow
-from fleetflow.operators import balance, flows, quality, route_pairs, routes, trips
+from fleetflow.operators import balance, flows, quality, routes, trips
+from fleetflow.plans import route_pairs
 from fleetflow.sources import schemas
+from tests.awkward_data import write_trips
 from tests.support import ZONED_TRIPS, at, frame, key, route, rows_of, trip
 
 NOON = "2019-06-01 12:00"
@@ -22,7 +24,7 @@ def test_cleaning_drops_bad_distances_but_keeps_repeats_and_backward_trips(spark
 def test_the_history_window_ends_exactly_at_midnight(spark):
     inside, outside = trip("2019-06-30 00:00:00", 1, 2), trip("2019-06-30 00:00:01", 1, 2)
     both = frame(spark, ZONED_TRIPS, [inside, outside])
-    assert rows_of(trips.picked_up_within(both, HISTORY_WINDOW)) == [inside]
+    assert rows_of(both.where(HISTORY_WINDOW.contains("pickup_ts"))) == [inside]
 
 
 def test_a_refused_zone_text_counts_once_per_trip(spark):
@@ -31,10 +33,10 @@ def test_a_refused_zone_text_counts_once_per_trip(spark):
     assert rows_of(refused) == [("", 1), ("N/A", 2)]
 
 
-def test_planning_routes_ignore_broken_clocks_in_their_minutes(spark):
+def test_planning_routes_ignore_broken_clocks_in_their_minutes(spark, tmp_path):
     rows = [trip(NOON, 1, 2, 10, 1.0), trip(NOON, 1, 2, 15, 2.0), trip(NOON, 1, 2, 10**7, 6.0)]
     rows.append(trip(NOON, 2, 1, minutes=-5))
-    measured = routes.planning_routes(frame(spark, ZONED_TRIPS, rows))
+    measured = routes.planning_routes(spark, write_trips(tmp_path, rows))
     assert rows_of(measured) == [route(1, 2, 3.0, 12), route(2, 1, 1.0, None)]
 
 
@@ -47,7 +49,7 @@ def test_a_zone_pair_listed_under_two_keys_is_one_link(spark):
 def test_forecast_trips_arrive_after_their_routes_minutes_or_never(spark):
     known = [route(1, 2, 1.0, 59), route(1, 3, 1.0, 60), route(1, 4, 1.0, None)]
     forecast = [(key(1, zone), 2019, 12, 31, 23, 5) for zone in (2, 3, 4, 5)]
-    planned = flows.forecast_flows(
+    planned = flows.projected_flows(
         frame(spark, schemas.ROUTE_FORECAST, forecast), frame(spark, schemas.ZONE_ROUTES, known)
     )
     assert rows_of(planned, "do_zone", "do_period", "do_ts") == [

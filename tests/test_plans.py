@@ -6,20 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetflow import session
-from fleetflow.analytics import queries as analytics
-from fleetflow.models import queries as models
-from fleetflow.operators import quality
-from fleetflow.operators import queries as core
+from fleetflow.models import scoring
+from fleetflow.operators import allocation, balance, flows, quality, reports
 from fleetflow.operators.sql import NEAREST_DRAWS_SQL
-from fleetflow.plans import queries as jobs
-from fleetflow.queries import all_queries
+from fleetflow.plans import deployment, history
+from fleetflow.queries import QUERIES
 from fleetflow.sources.schemas import ROUTE_FORECAST, ZONE_ROUTES
 from tests.support import ORDERS, assert_matches_sql, frame, key, route
 
 REPORTS = [
     query
-    for query in all_queries().values()
-    if query.__module__ in (core.__name__, analytics.__name__)
+    for query in QUERIES.values()
+    if query.__module__.startswith(("fleetflow.operators.", "fleetflow.analytics."))
 ]
 
 
@@ -29,7 +27,7 @@ def executed_plan(result) -> str:
     return re.split(r"^\+- == Initial Plan", plan, flags=re.MULTILINE)[0]
 
 
-@pytest.mark.parametrize("query", [*REPORTS, models.score_requests])
+@pytest.mark.parametrize("query", [*REPORTS, scoring.score_requests])
 def test_no_report_uses_a_cross_join_a_row_udf_or_a_global_window(spark, awkward_dir, query):
     plan = query(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
@@ -37,7 +35,7 @@ def test_no_report_uses_a_cross_join_a_row_udf_or_a_global_window(spark, awkward
 
 
 @pytest.mark.parametrize(
-    "query", [core.hourly_flows, core.observed_zone_balance, core.zero_filled_balance]
+    "query", [flows.hourly_flows, balance.observed_zone_balance, balance.zero_filled_balance]
 )
 def test_flows_and_balances_take_a_single_shuffle_after_partial_sums(spark, city_dir, query):
     plan = executed_plan(query(spark, city_dir))
@@ -46,25 +44,25 @@ def test_flows_and_balances_take_a_single_shuffle_after_partial_sums(spark, city
 
 
 def test_allocation_reads_the_forecast_once_and_never_shuffles_candidates(spark, city_dir):
-    plan = executed_plan(core.allocate_nearest(spark, city_dir))
+    plan = executed_plan(allocation.allocate_nearest(spark, city_dir))
     assert len(re.findall(r"FileScan parquet \[route_key#\w+,fcst_year", plan)) == 1
     assert "Exchange" not in plan[: plan.index("BroadcastHashJoin")]
 
 
 def test_a_days_schedule_pushes_its_dates_into_the_forecast_scan(spark, city_dir, capsys):
-    core.deployment_schedule(spark, city_dir).explain("formatted")
+    reports.deployment_schedule(spark, city_dir).explain("formatted")
     assert re.search(r"PushedFilters: .*EqualTo\(fcst_day,30\)", capsys.readouterr().out)
 
 
 def test_trip_scans_skip_the_columns_that_cleaning_drops(spark, city_dir, capsys):
-    core.hourly_flows(spark, city_dir).explain("formatted")
+    flows.hourly_flows(spark, city_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "meter_note" not in plan
     assert "GreaterThan(distance,0.0)" in plan
 
 
 def test_scoring_reads_and_broadcasts_the_model_once(spark, city_dir):
-    plan = executed_plan(models.score_demand(spark, city_dir))
+    plan = executed_plan(scoring.score_demand(spark, city_dir))
     assert plan.count("FileScan parquet [feature") == 1
     assert plan.count("BroadcastHashJoin") == plan.count("ReusedExchange") + 1
 
@@ -73,7 +71,7 @@ def test_a_route_table_beyond_the_size_limit_is_shuffled_instead(spark, awkward_
     monkeypatch.setattr(session, "BROADCAST_LIMIT_BYTES", 0)
     cautious = spark.newSession()
     cautious.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    draws = core.allocate_nearest(cautious, awkward_dir)
+    draws = allocation.allocate_nearest(cautious, awkward_dir)
     assert "Broadcast" not in executed_plan(draws)
     assert_matches_sql(draws, awkward_dir, NEAREST_DRAWS_SQL)
 
@@ -105,9 +103,9 @@ def test_validators_spread_a_hot_key_over_tasks(spark, validate, schema, row):
 @pytest.mark.parametrize(
     ("query", "column", "scans"),
     [
-        (jobs.publish_history_views, "pickup_ts", 1),
-        (jobs.setup_warehouse, "fcst_year", 1),
-        (jobs.quarantine_raw_trips, "pickup_ts", 0),
+        (history.publish_history_views, "pickup_ts", 1),
+        (deployment.setup_warehouse, "fcst_year", 1),
+        (history.quarantine_raw_trips, "pickup_ts", 0),
     ],
 )
 def test_counts_do_not_scan_the_source_once_each(spark, awkward_dir, query, column, scans):

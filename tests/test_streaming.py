@@ -8,16 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from fleetflow.dataset import Dataset
 from fleetflow.models.demand import AdditiveModel
 from fleetflow.models.sql import SCORED_LINES_SQL
-from fleetflow.operators.flows import hourly_flows
+from fleetflow.operators.flows import count_flows
 from fleetflow.operators.sql import CLEAN_TRIPS_SQL, NEAREST_DRAWS_SQL
+from fleetflow.operators.trips import clean_trips, with_zone_ids
 from fleetflow.sources import layout, tables
 from fleetflow.sources.schemas import INPUT_SCHEMAS, RAW_TRIPS
-from fleetflow.streaming import scoring, trips
-from fleetflow.streaming.batches import read_arrivals
-from fleetflow.streaming.replanning import start_replanning
+from fleetflow.streaming import jobs
 from tests.awkward_data import GOOD_LINE
 from tests.support import (
     arrow_table,
@@ -53,70 +51,68 @@ class Inbox:
         self.deliver(arrow_table(RAW_TRIPS, [delivered(row) for row in rows]))
 
     def catch_up(self, start, *arguments):
-        stream = read_arrivals(self.spark, str(self.folder), INPUT_SCHEMAS[self.table], 1)
+        stream = jobs.read_arrivals(self.spark, str(self.folder), INPUT_SCHEMAS[self.table], 1)
         start(stream, *arguments).awaitTermination()
 
 
-@pytest.fixture
-def data(spark, awkward_dir):
-    return Dataset(spark, awkward_dir)
-
-
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path, "raw_trips")
 
 
-def thirds(data, table):
-    rows = pq.read_table(data.path(table))
+def thirds(folder, table):
+    rows = pq.read_table(f"{folder}/{table}.parquet")
     return [rows.take(list(range(first, len(rows), 3))) for first in range(3)]
 
 
-def test_ingest_appends_each_trip_once_across_restarts(spark, warehouse, inbox, data):
+def test_ingest_appends_each_trip_once_across_restarts(spark, warehouse, inbox, awkward_dir):
     counts = []
-    for part in thirds(data, "raw_trips"):
+    for part in thirds(awkward_dir, "raw_trips"):
         inbox.deliver(part)
-        inbox.catch_up(trips.start_trip_ingest, warehouse)
-        counts.append(warehouse.read(trips.LIVE_TRIPS).count())
-    inbox.catch_up(trips.start_trip_ingest, warehouse)
+        inbox.catch_up(jobs.start_trip_ingest, warehouse)
+        counts.append(warehouse.read(jobs.LIVE_TRIPS).count())
+    inbox.catch_up(jobs.start_trip_ingest, warehouse)
 
     assert counts[0] < counts[1] < counts[2]
-    assert_matches_sql(warehouse.read(trips.LIVE_TRIPS), data.folder, CLEAN_TRIPS_SQL)
+    assert_matches_sql(warehouse.read(jobs.LIVE_TRIPS), awkward_dir, CLEAN_TRIPS_SQL)
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_batch_cut_short_is_counted_once(warehouse, inbox, data, stop_at, after_publishing):
-    inbox.deliver(*thirds(data, "raw_trips"))
+def test_a_batch_cut_short_is_counted_once(
+    warehouse, inbox, stop_at, after_publishing, awkward_dir, raw_trips
+):
+    inbox.deliver(*thirds(awkward_dir, "raw_trips"))
     stop_at(layout.LIVE_FLOWS.name, skip=1, after=after_publishing)
     with pytest.raises(StreamingQueryException):
-        inbox.catch_up(trips.start_flow_counts, warehouse)
-    inbox.catch_up(trips.start_flow_counts, warehouse)
+        inbox.catch_up(jobs.start_flow_counts, warehouse)
+    inbox.catch_up(jobs.start_flow_counts, warehouse)
 
     stored = warehouse.table(layout.LIVE_FLOWS).read()
-    assert rows_of(stored) == rows_of(hourly_flows(data.trips()), *stored.columns)
+    expected = count_flows(with_zone_ids(clean_trips(raw_trips)))
+    assert rows_of(stored) == rows_of(expected, *stored.columns)
 
 
 def test_a_zone_hour_is_withdrawn_once_late_trips_balance_it(warehouse, inbox):
     table = warehouse.table(layout.LIVE_IMBALANCE)
     inbox.deliver_trips(trip("2019-06-01 08:00", "1", "1"), trip("2019-06-01 08:00", "1", "2"))
     inbox.deliver_trips(trip("2203-01-01 00:00", "1", "2"))
-    inbox.catch_up(trips.start_zone_imbalance, warehouse)
+    inbox.catch_up(jobs.start_zone_imbalance, warehouse)
     assert rows_of(table.read()) == [(2019060108, 1, 2, 1, 0, 1)]
 
     inbox.deliver_trips(trip("2019-06-01 08:00", "3", "1"))
-    inbox.catch_up(trips.start_zone_imbalance, warehouse)
+    inbox.catch_up(jobs.start_zone_imbalance, warehouse)
     assert rows_of(table.read()) == []
 
 
 def test_route_means_weigh_trips_and_not_batches(warehouse, inbox, stop_at):
     outward, back = trip("2019-06-02 08:00", "1", "2"), trip("2019-06-02 09:00", "2", "1")
     inbox.deliver_trips(outward, outward, outward, back)
-    inbox.catch_up(trips.start_route_statistics, warehouse)
+    inbox.catch_up(jobs.start_route_statistics, warehouse)
     inbox.deliver_trips(trip("2019-06-01 08:00", "1", "2", distance=5.0))
     stop_at(layout.LIVE_ROUTES.name, after=True)
     with pytest.raises(StreamingQueryException):
-        inbox.catch_up(trips.start_route_statistics, warehouse)
-    inbox.catch_up(trips.start_route_statistics, warehouse)
+        inbox.catch_up(jobs.start_route_statistics, warehouse)
+    inbox.catch_up(jobs.start_route_statistics, warehouse)
 
     assert rows_of(warehouse.table(layout.LIVE_ROUTES).read()) == [
         (key(1, 2), 4, 2.0, at("2019-06-02 08:00")),
@@ -126,44 +122,49 @@ def test_route_means_weigh_trips_and_not_batches(warehouse, inbox, stop_at):
 
 def test_each_pickup_counts_in_four_sliding_windows(warehouse, inbox):
     inbox.deliver_trips(trip("2019-03-10 03:00", "1", "2"))
-    inbox.catch_up(trips.start_sliding_demand, warehouse)
+    inbox.catch_up(jobs.start_sliding_demand, warehouse)
     inbox.deliver_trips(trip("2019-03-10 02:59:59", "1", "2"))
-    inbox.catch_up(trips.start_sliding_demand, warehouse)
+    inbox.catch_up(jobs.start_sliding_demand, warehouse)
 
     stored = warehouse.table(layout.LIVE_SLIDING_DEMAND).read()
     counts = [(f"{start:%H:%M}", n) for start, n in rows_of(stored, "window_start", "demand")]
     assert counts == [("02:00", 1), ("02:15", 2), ("02:30", 2), ("02:45", 2), ("03:00", 1)]
 
 
-def test_replanning_survives_a_stop_between_its_tables(spark, warehouse, data, tmp_path, stop_at):
+def test_replanning_survives_a_stop_between_its_tables(
+    spark, warehouse, tmp_path, stop_at, awkward_dir, zone_routes
+):
     inbox = Inbox(spark, tmp_path, "route_forecast")
-    *early, late = thirds(data, "route_forecast")
+    *early, late = thirds(awkward_dir, "route_forecast")
     inbox.deliver(*early)
     stop_at(layout.ORDERS.name, skip=1)
     with pytest.raises(StreamingQueryException):
-        inbox.catch_up(start_replanning, data.routes(), warehouse)
+        inbox.catch_up(jobs.start_replanning, zone_routes, warehouse)
     inbox.deliver(late)
-    inbox.catch_up(start_replanning, data.routes(), warehouse)
+    inbox.catch_up(jobs.start_replanning, zone_routes, warehouse)
 
     all_draws = f"SELECT * EXCLUDE needed FROM ({NEAREST_DRAWS_SQL})"
-    assert_matches_sql(warehouse.table(layout.ORDERS).read(), data.folder, all_draws)
+    assert_matches_sql(warehouse.table(layout.ORDERS).read(), awkward_dir, all_draws)
 
 
-def test_retried_lines_are_answered_once_and_bad_lines_set_aside(spark, warehouse, data, tmp_path):
-    inbox, model = Inbox(spark, tmp_path, "score_inputs"), AdditiveModel(data.read("saved_model"))
-    first, second, third = thirds(data, "score_inputs")
+def test_retried_lines_are_answered_once_and_bad_lines_set_aside(
+    spark, warehouse, tmp_path, awkward_dir
+):
+    inbox = Inbox(spark, tmp_path, "score_inputs")
+    model = AdditiveModel(spark.read.parquet(f"{awkward_dir}/saved_model.parquet"))
+    first, second, third = thirds(awkward_dir, "score_inputs")
     for arrivals in ([first, second], [first.slice(0, 0), third, first]):
         inbox.deliver(*arrivals)
-        inbox.catch_up(scoring.start_scoring, model, warehouse)
+        inbox.catch_up(jobs.start_scoring, model, warehouse)
 
-    rejected = warehouse.read(scoring.REJECTED_LINES)
-    stored = warehouse.read(scoring.PREDICTIONS).unionByName(rejected, allowMissingColumns=True)
+    rejected = warehouse.read(jobs.REJECTED_LINES)
+    stored = warehouse.read(jobs.PREDICTIONS).unionByName(rejected, allowMissingColumns=True)
     each_line_once = f"SELECT DISTINCT * FROM ({SCORED_LINES_SQL})"
-    assert_matches_sql(stored.drop("inputs"), data.folder, each_line_once)
+    assert_matches_sql(stored.drop("inputs"), awkward_dir, each_line_once)
     assert rejected.where(F.isnull("inputs")).count() == 1
 
 
-@pytest.mark.parametrize("start", [trips.start_trip_ingest, trips.start_flow_counts])
+@pytest.mark.parametrize("start", [jobs.start_trip_ingest, jobs.start_flow_counts])
 def test_a_file_without_a_trip_column_stops_the_stream(warehouse, inbox, start):
     rows = arrow_table(RAW_TRIPS, [delivered(trip("2019-06-01 08:00", "1", "2"))])
     inbox.deliver(rows.drop_columns("do_zone"))
@@ -177,24 +178,27 @@ def test_a_late_trip_rewrites_only_its_day_of_a_large_month(warehouse, inbox, mo
     days = [trip(f"2019-06-0{day} 08:00", "1", "2") for day in (1, 2, 3)]
     inbox.deliver_trips(*days)
     inbox.deliver_trips(*days)
-    inbox.catch_up(trips.start_flow_counts, warehouse)
+    inbox.catch_up(jobs.start_flow_counts, warehouse)
     table = warehouse.table(layout.LIVE_FLOWS)
     version = table.versions.latest().number
 
     inbox.deliver_trips(days[1])
-    inbox.catch_up(trips.start_flow_counts, warehouse)
+    inbox.catch_up(jobs.start_flow_counts, warehouse)
     assert table.changed_since(version) == {"20190602"}
     assert [demand for *_, demand in rows_of(table.read())] == [2, 3, 2]
 
 
-def test_an_old_retry_reads_only_its_own_block_of_predictions(spark, warehouse, data, tmp_path):
-    inbox, model = Inbox(spark, tmp_path, "score_inputs"), AdditiveModel(data.read("saved_model"))
-    folder = tmp_path / "warehouse" / scoring.PREDICTIONS
+def test_an_old_retry_reads_only_its_own_block_of_predictions(
+    spark, warehouse, tmp_path, awkward_dir
+):
+    inbox = Inbox(spark, tmp_path, "score_inputs")
+    model = AdditiveModel(spark.read.parquet(f"{awkward_dir}/saved_model.parquet"))
+    folder = tmp_path / "warehouse" / jobs.PREDICTIONS
 
     def ask(*blocks):
-        lines = [(block * scoring.REQUESTS_PER_BLOCK, 1, GOOD_LINE) for block in blocks]
+        lines = [(block * jobs.REQUESTS_PER_BLOCK, 1, GOOD_LINE) for block in blocks]
         inbox.deliver(arrow_table(INPUT_SCHEMAS["score_inputs"], lines))
-        inbox.catch_up(scoring.start_scoring, model, warehouse)
+        inbox.catch_up(jobs.start_scoring, model, warehouse)
 
     ask(0, 1)
     corrupt_unnoticed(next(folder.glob("block=1/*.parquet")))

@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from fleetflow.dataset import Dataset
 from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY, PLAN_PERIODS
 from fleetflow.models.demand import AdditiveModel
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
@@ -176,7 +175,7 @@ def test_both_reports_show_a_changed_order(spark, warehouse):
     rows = [(key(1, 2), 2019, 7, 1, 8, 5), (key(2, 1), 2019, 7, 1, 8, 2)]
     forecast = frame(spark, schemas.ROUTE_FORECAST, rows)
     routes = deployment.stored_routes(warehouse)
-    planned = deployment.plan_deployment(warehouse, forecast, routes, PLAN_PERIODS)
+    planned = deployment.plan_periods(warehouse, forecast, routes, PLAN_PERIODS)
     assert rows_of(planned) == [(2019070108, 1, 2, 3)]
 
     warehouse.table(layout.ORDERS).overwrite(frame(spark, ORDERS, [(2019070108, 1, 2, 40)]))
@@ -205,9 +204,8 @@ def test_other_sessions_see_later_loads_through_all_views(spark, warehouse, awkw
     assert {view: other.table(warehouse.name_of(view)).count() for view in views} == expected
 
 
-def test_the_least_distance_moves_are_stored(spark, warehouse, awkward_dir):
-    data = Dataset(spark, awkward_dir)
-    totals = deployment.plan_least_distance(warehouse, data.read("route_forecast"), data.routes())
+def test_the_least_distance_moves_are_stored(warehouse, route_forecast, zone_routes):
+    totals = deployment.plan_least_distance(warehouse, route_forecast, zone_routes)
     stored = warehouse.read("deploy_orders").groupBy("period").sum("qty")
     assert rows_of(stored) == rows_of(totals, "period", "vehicles") != []
 
