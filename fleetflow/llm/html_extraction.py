@@ -32,6 +32,8 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already exceed every code point, and Python refuses to read thousands of them.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML's element names, by what they mean for a page's text.
 RAW_TEXT_TAGS = frozenset("iframe noscript script style textarea title".split())
@@ -164,7 +166,8 @@ def text_lines(markup: str) -> list[tuple[str, bool]]:
     """
     lines = {PAGE: [], MAIN: [], ARTICLE: []}
     for block in _blocks(markup):
-        line = " ".join("".join(html.unescape(text) for text, _ in block).split())
+        decoded = (html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) for text, _ in block)
+        line = " ".join("".join(decoded).split())
         if not line:
             continue
         _, element = block[0]

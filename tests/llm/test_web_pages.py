@@ -97,6 +97,11 @@ def test_markup_rules(markup, lines):
     assert [line for line, _ in html_extraction.text_lines(markup)] == lines
 
 
+def test_character_references_of_any_length_are_decoded():
+    markup = f"<p>&#{'0' * 5000}233; &#{'9' * 5000}; &#x{'f' * 5000}; &#000000000;"
+    assert html_extraction.text_lines(markup) == [("é \ufffd \ufffd \ufffd", False)]
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(*[st.lists(st.integers(0, 4), max_size=14)] * 2)
 def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
