@@ -259,7 +259,10 @@ def test_stored_versions_score_side_by_side_and_others_are_refused(spark, wareho
 
 @pytest.mark.parametrize(
     ("notes", "fit"),
-    [({}, AdditiveModel.fit), ({"candidate": "seasonal_steady"}, CANDIDATES["seasonal_steady"])],
+    [
+        ({}, AdditiveModel.fit),
+        ({"candidate": "seasonal_steady"}, CANDIDATES["seasonal_steady"].fit),
+    ],
 )
 def test_refitting_keeps_the_selected_candidate_or_else_the_kind(spark, warehouse, notes, fit):
     store = ModelStore(warehouse, "demand")
