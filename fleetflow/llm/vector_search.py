@@ -3,10 +3,11 @@
 The index holds one bitmap over its rows for each bit of each quantised component. A query adds
 those bitmaps up with logical operations, 64 rows to a machine word, and finds the best rows from
 the most significant bit of the sum downward (Rinfret, O'Neil and O'Neil, "Bit-Sliced Index
-Arithmetic", 2001). Rows are indexed in segments and queries run in blocks, so a task holds one
-segment and one block however many there are of either.
+Arithmetic", 2001). Rows are indexed in segments. A task holds one shard of segments and one block
+of queries, both of bounded size however many there are of either.
 """
 
+import heapq
 import math
 from collections import defaultdict
 
@@ -19,7 +20,7 @@ from fleetflow.session import checkpointed
 
 SCALE = 256
 SEGMENT_ROWS = 16_384
-BLOCK_QUERIES = 256
+TILE_BYTES = 32 * 1024**2
 QUERY_EVERY = 50
 
 BEST_INNER_PRODUCTS_SQL = """
@@ -76,36 +77,41 @@ def build_index(vectors: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFra
     )
 
 
-def search(
-    index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES
-) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """The ``k`` highest inner products of each quantised query, or all if there are fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. Rows
     with the query's own id are no matches. A repeated query id is answered once, for the greatest
-    of its vectors. An empty index or no queries give no rows.
+    of its vectors. An empty index or no queries give no rows. A task holds about ``tile_bytes`` of
+    queries and as much of the index, or one segment if that is larger.
     """
     index = checkpointed(index)
     queries = checkpointed(queries.groupBy("vec_id").agg(F.max("levels").alias("levels")))
-    last_segment = index.agg(F.max("segment")).first()[0] or 0
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-
-    # A tile takes far longer than its bytes suggest, so Spark must not merge these partitions.
+    segment_bytes = F.length("slices") + 8 * F.size("vec_ids")
+    segments, index_bytes = index.agg(F.count("*"), F.sum(segment_bytes)).first()
+    query_bytes = queries.agg(F.sum(8 * (F.size("levels") + 1))).first()[0] or 0
     partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    zero = F.lit(0).cast("long")
+    shards, blocks = tile_counts(segments, index_bytes, query_bytes, partitions, tile_bytes)
+
+    # A tile takes far longer than its bytes suggest, so tiles are dealt out in turn to partitions
+    # that Spark must not merge.
+    tile = (F.col("block") * shards + F.col("shard")).cast("int")
     index_tiles = (
-        index.withColumn("block", F.explode(F.sequence(zero, F.lit(blocks - 1))))
-        .repartition(partitions, "segment", "block")
-        .groupBy("segment", "block")
+        index.withColumn("shard", F.col("segment") % shards)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("tile", tile)
+        .repartitionById(partitions, "tile")
+        .groupBy("tile")
     )
     query_tiles = (
         queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-        .withColumn("segment", F.explode(F.sequence(zero, F.lit(last_segment))))
-        .repartition(partitions, "segment", "block")
-        .groupBy("segment", "block")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        .select("vec_id", "levels", tile.alias("tile"))
+        .repartitionById(partitions, "tile")
+        .groupBy("tile")
     )
     matches = index_tiles.cogroup(query_tiles).applyInArrow(
-        lambda segment, block: _search_segment(segment, block, k),
+        lambda shard, block: _search_tile(shard, block, k),
         "query_id long, vec_id long, score long",
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -114,6 +120,21 @@ def search(
     ).where(F.col("rank") <= k)
 
 
+def tile_counts(
+    segments: int, index_bytes: int, query_bytes: int, tasks: int, tile_bytes: int = TILE_BYTES
+) -> tuple[int, int]:
+    """Into how many shards to divide the index, and into how many blocks the queries.
+
+    The index is shuffled once per block and the queries once per shard. That costs least when a
+    shard and a block are equally large, and as large as memory and the number of ``tasks`` allow.
+    """
+    if not segments or not query_bytes:
+        return 1, 1
+    side = min(tile_bytes, math.sqrt(index_bytes * query_bytes / tasks))
+    shards = min(segments, math.ceil(index_bytes / side))
+    return shards, max(math.ceil(query_bytes / tile_bytes), tasks // shards)
+
+
 def _slice_segment(vectors: pa.Table) -> pa.Table:
     """Bitmaps by bit and component of ``level - lowest``, over the rows ordered by id."""
     vectors = vectors.sort_by("vec_id")
@@ -135,21 +156,28 @@ def _slice_segment(vectors: pa.Table) -> pa.Table:
     )
 
 
-def _search_segment(segments: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+def _search_tile(shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best rows among all segments of a shard."""
+    segments = []
+    for ids, lowest, depth, bitmaps in zip(*shard.select(["vec_ids", "lowest", "depth", "slices"])):
+        words = np.frombuffer(bitmaps.as_py(), "<u8")
+        slices = words.reshape(depth.as_py(), -1, -(-len(ids) // 64))
+        segments.append((ids.values.to_numpy(), lowest.as_py(), slices))
+
     matches = []
-    for segment in segments.to_pylist():
-        vec_ids, depth = np.array(segment["vec_ids"]), segment["depth"]
-        slices = np.frombuffer(segment["slices"], "<u8").reshape(depth, -1, -(-len(vec_ids) // 64))
-        for query in queries.to_pylist():
-            weights = np.array(query["levels"][: slices.shape[1]], np.int64)
+    for query_id, levels in zip(queries["vec_id"].to_pylist(), queries["levels"]):
+        found = []
+        for vec_ids, lowest, slices in segments:
+            weights = levels.values.to_numpy()[: slices.shape[1]]
             total = _weighted_sum(slices[:, : len(weights)], weights)
             # Undo the shift by ``lowest`` and the complements that stand in for negative weights.
-            constant = segment["lowest"] * int(weights.sum())
-            constant += (2**depth - 1) * int(weights[weights < 0].sum())
-            for row in _best_rows(total, _bitmaps(vec_ids != query["vec_id"]), k):
+            constant = lowest * int(weights.sum())
+            constant += (2 ** len(slices) - 1) * int(weights[weights < 0].sum())
+            for row in _best_rows(total, _bitmaps(vec_ids != query_id), k):
                 bits = (total[:, row // 64] >> row % 64 & 1).tolist()
                 score = constant + sum(bit << place for place, bit in enumerate(bits))
-                matches.append((query["vec_id"], vec_ids[row], score))
+                found.append((query_id, vec_ids[row], score))
+        matches += heapq.nsmallest(k, found, key=lambda match: (-match[2], match[1]))
     columns = np.array(matches, np.int64).reshape(-1, 3).T
     return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 

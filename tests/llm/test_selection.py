@@ -121,11 +121,14 @@ def test_search_agrees_with_sql(spark, corpus):
     assert_matches_sql(result, corpus, vector_search.BEST_INNER_PRODUCTS_SQL)
 
 
-def test_a_stored_index_of_many_segments_gives_the_same_matches(spark, awkward_corpus, tmp_path):
+@pytest.mark.parametrize("tile_bytes", [2, 1000], ids=["segment per tile", "segments per tile"])
+def test_a_stored_index_of_many_segments_gives_the_same_matches(
+    spark, awkward_corpus, tmp_path, tile_bytes
+):
     vectors = vector_search.quantise(spark.read.parquet(f"{awkward_corpus}/embeddings.parquet"))
     vector_search.build_index(vectors, segment_rows=3).write.parquet(f"{tmp_path}/index")
     queries = vectors.where(F.col("vec_id") % 50 == 0)
-    result = vector_search.search(spark.read.parquet(f"{tmp_path}/index"), queries, 5, 2)
+    result = vector_search.search(spark.read.parquet(f"{tmp_path}/index"), queries, 5, tile_bytes)
     assert_matches_sql(result, awkward_corpus, vector_search.BEST_INNER_PRODUCTS_SQL)
 
 
@@ -134,3 +137,13 @@ def test_search_with_few_repeated_unnamed_and_huge_vectors(spark):
     vectors = vector_search.quantise(frame(spark, "vec_id long, embedding array<float>", rows), 1)
     result = vector_search.search(vector_search.build_index(vectors), vectors, k=5)
     assert rows_of(result) == [(1, 1, 2, -2), (2, 1, 1, -2), (2, 2, 1, -2)]
+
+
+@pytest.mark.parametrize("index_gigabytes", [0.01, 1, 1000])
+def test_tiles_fit_memory_fill_the_tasks_and_copy_the_index_rarely(index_gigabytes):
+    index_bytes = int(index_gigabytes * 1024**3)
+    segments, query_bytes = index_bytes // 1024**2, index_bytes // 8
+    shards, blocks = vector_search.tile_counts(segments, index_bytes, query_bytes, tasks=48)
+    assert max(index_bytes / shards, query_bytes / blocks) <= vector_search.TILE_BYTES
+    assert shards * blocks > 24
+    assert blocks <= max(4, query_bytes / vector_search.TILE_BYTES)
