@@ -92,7 +92,8 @@ def test_a_long_chain_beats_a_longer_direct_link(spark, tmp_path):
     chain = [trip(NOON, zone, zone + 1) for zone in range(1, 70)]
     rows = [*chain, trip(NOON, 1, 70, distance=69.5)]
     paths = shortest_zone_paths(spark, write_trips(tmp_path, rows))
-    assert rows_of(paths.where("from_zone = 1 AND to_zone = 70")) == [(1, 70, 69.0, 69.5)]
+    end_to_end = paths.where((paths.from_zone == 1) & (paths.to_zone == 70))
+    assert rows_of(end_to_end) == [(1, 70, 69.0, 69.5)]
 
 
 def test_two_busy_neighbourhoods_with_one_bridge_become_two_districts(spark, tmp_path):
