@@ -37,15 +37,6 @@ BY_ROUTE = ("zone", "route_key")
 VOLUME_HALF_LIFE_WEEKS = 1
 
 _SLOT = ["zone", "weekday", "hour"]
-# The weekly rhythm is refined along these groups, from the whole city down to one zone's slot.
-_RHYTHM_GROUPS = (
-    ["hour"],
-    ["weekend", "hour"],
-    ["weekday", "hour"],
-    ["zone", "hour"],
-    ["zone", "weekend", "hour"],
-    _SLOT,
-)
 
 
 @dataclass(frozen=True)
@@ -183,15 +174,19 @@ def effective_weeks(span: int, half_life_weeks: float) -> float:
 def with_weekly_rhythm(slots: DataFrame, weekly_prior: Column, *keys: str) -> DataFrame:
     """Add a ``factor`` that averages 1 over each zone's 168 slots, shrunk toward the city's rhythm.
 
-    A slot has its ``observed`` trips and those ``expected`` without any rhythm. Rows that differ
-    in ``keys`` belong to separate fits.
+    A slot has its ``observed`` trips and those ``expected`` without any rhythm. The rhythm is
+    refined by hour, kind of day and weekday, first for the whole city and then for each zone. Rows
+    that differ in ``keys`` belong to separate fits.
     """
     rhythm = slots.withColumns({"weekend": is_weekend(), "fitted": F.col("expected")})
-    for group in _RHYTHM_GROUPS:
-        peers = Window.partitionBy(*keys, *group)
-        seen, due = F.sum("observed").over(peers), F.sum("fitted").over(peers)
-        correction = (seen + weekly_prior) / (due + weekly_prior)
-        rhythm = rhythm.withColumn("fitted", F.col("fitted") * correction)
+    for area in (keys, (*keys, "zone")):
+        # Each group lies within the one before it, so one sort serves all three.
+        rhythm = rhythm.sortWithinPartitions(*area, "hour", "weekend", "weekday")
+        for times in (["hour"], ["hour", "weekend"], ["hour", "weekend", "weekday"]):
+            peers = Window.partitionBy(*area, *times)
+            seen, due = F.sum("observed").over(peers), F.sum("fitted").over(peers)
+            correction = (seen + weekly_prior) / (due + weekly_prior)
+            rhythm = rhythm.withColumn("fitted", F.col("fitted") * correction)
     zone_mean = F.avg("fitted").over(Window.partitionBy(*keys, "zone"))
     return rhythm.select(*slots.columns, F.try_divide("fitted", zone_mean).alias("factor"))
 

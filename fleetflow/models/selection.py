@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from itertools import product
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +49,15 @@ CANDIDATES = {
     "seasonal_steady": Candidate(half_life_weeks=8, prior_trips=40),
 }
 
-_TRIALS = (
-    "candidate string, holdout_start date, mean_squared_error double, "
-    "baseline_squared_error double, selected boolean, saved_version int"
+_TRIALS = pa.schema(
+    {
+        "candidate": pa.string(),
+        "holdout_start": pa.date32(),
+        "mean_squared_error": pa.float64(),
+        "baseline_squared_error": pa.float64(),
+        "selected": pa.bool_(),
+        "saved_version": pa.int32(),
+    }
 )
 
 
@@ -73,7 +80,7 @@ def select_model(
     trials = list(product(candidates, cutoffs))
     slots = _slot_sums(history, [(candidates[name], cutoff) for name, cutoff in trials])
     losses = dict.fromkeys(trials, (0.0, 0.0))
-    for number, error, baseline_error in _trial_errors(slots, end).collect():
+    for number, error, baseline_error in _trial_errors(slots, len(trials), end).collect():
         losses[trials[number]] = error, baseline_error
 
     best = min(candidates, key=lambda name: sum(losses[name, cutoff][0] for cutoff in cutoffs))
@@ -83,7 +90,8 @@ def select_model(
         (name, cutoff.date(), *losses[name, cutoff], name == best, saved.get(name))
         for name, cutoff in trials
     ]
-    return history.sparkSession.createDataFrame(rows, _TRIALS)
+    # Spark reads an Arrow table directly, where a list of rows would start Python workers.
+    return history.sparkSession.createDataFrame(pa.table(list(zip(*rows)), schema=_TRIALS))
 
 
 def refit_selected(store: ModelStore, history: DataFrame, end: datetime, **notes: str) -> int:
@@ -153,13 +161,15 @@ def _slot_sums(history: DataFrame, trials: Sequence[tuple[Candidate, datetime]])
     # What holds for a route as a whole is shared out over its cells, so that it is counted once.
     level, mean, share, actual = map(F.col, ("level", "mean", "share", "actual"))
     baseline_error = HOURS_PER_WEEK * share * mean**2 - 2 * mean * actual + actual**2
+    # An additive model has the same rhythm in all zones, so they are tested as one.
+    tested_zone = F.when(F.col("weekly_prior").isNull(), 0).otherwise(F.col("zone"))
     # A zone has at most 168 cells for each of a thousand routes, however busy it is.
     return checkpointed(
         spread(cells, "zone")
         .withColumns({"share": 1 / F.count("*").over(route), "trials": F.array(*of_trials)})
         .select("zone", "weekday", "hour", "share", F.inline("trials"))
         .where(level.isNotNull())
-        .groupBy("trial", "weekly_prior", "zone", "weekday", "hour")
+        .groupBy("trial", "weekly_prior", tested_zone.alias("zone"), "weekday", "hour")
         .agg(
             F.sum(share).alias("routes"),
             F.sum(share * level**2).alias("level_squares"),
@@ -173,7 +183,7 @@ def _slot_sums(history: DataFrame, trials: Sequence[tuple[Candidate, datetime]])
     )
 
 
-def _trial_errors(slots: DataFrame, week_start: datetime) -> DataFrame:
+def _trial_errors(slots: DataFrame, trials: int, week_start: datetime) -> DataFrame:
     """Each trial's mean squared error and the baseline's, over all known routes in all hours.
 
     Both kinds of model predict ``level * scale + offset``, where only the level depends on the
@@ -190,6 +200,7 @@ def _trial_errors(slots: DataFrame, week_start: datetime) -> DataFrame:
         hour_grid(zones, week_start, HOURS_PER_WEEK)
         .join(by_slot, ["trial", "zone", "weekday", "hour"], "left")
         .fillna(0, ["observed", "actual", "level_by_actual", "actual_squares"])
+        .repartitionById(trials, "trial")
     )
 
     # A trial has at most 168 slots for each of a thousand zones, however long the history is.
@@ -202,12 +213,15 @@ def _trial_errors(slots: DataFrame, week_start: datetime) -> DataFrame:
     all_routes = F.sum("routes").over(trial) / HOURS_PER_WEEK
     growth = F.zeroifnull(F.try_divide(F.sum("volume").over(trial), observed.over(trial)))
     is_additive = F.col("weekly_prior").isNull()
-    fitted = with_weekly_rhythm(spread(grid, "trial"), F.col("weekly_prior"), "trial").withColumns(
-        {
-            "scale": F.when(is_additive, 1.0).otherwise(F.zeroifnull("factor") * growth),
-            "offset": F.when(is_additive, time_effects / all_routes).otherwise(0.0),
-        }
+    additive = grid.where(is_additive).withColumns(
+        {"scale": F.lit(1.0), "offset": time_effects / all_routes}
+    )
+    seasonal = (
+        with_weekly_rhythm(grid.where(~is_additive), F.col("weekly_prior"), "trial")
+        .withColumns({"scale": F.zeroifnull("factor") * growth, "offset": F.lit(0.0)})
+        .drop("factor")
     )
+    fitted = additive.unionByName(seasonal)
 
     scale, offset = F.col("scale"), F.col("offset")
     squared_error = (
