@@ -11,9 +11,10 @@ Any other role is written out, as in ``[ROLE]tool[SAYS]42[/ROLE]``.
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetflow.llm.tokenization import WordCachingEncoder
+from fleetflow.session import checkpointed
 
 BEGIN = "<s>"
 ROLE_MARKERS = {
@@ -33,6 +35,8 @@ ROLE_MARKERS = {
 OTHER_ROLE_MARKERS = ("[ROLE]", "[SAYS]", "[/ROLE]")
 # Markers take the ids after the tokenizer's own, in this order.
 MARKERS = (BEGIN, *sum(ROLE_MARKERS.values(), ()), *OTHER_ROLE_MARKERS)
+SECTION_TURNS = 1024
+BROADCAST_CONVERSATIONS = 500_000
 PART_TOKENS = 2**18
 BATCH_TOKENS = 2**19
 BATCH_SUMMARIES = 10_000
@@ -41,12 +45,28 @@ TIE_BREAK_CHARS = 24
 PARTS = pa.schema(
     {
         "conv_id": pa.int64(),
+        "section": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "token_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "text": pa.string(),
     }
 )
+# ``turns`` and ``learned`` are digests for a whole conversation, and otherwise compressed text.
+READ_PARTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "section": pa.int64(),
+        "part": pa.int64(),
+        "is_whole": pa.bool_(),
+        "n_turns": pa.int64(),
+        "loss_chars": pa.int64(),
+        "formatted_chars": pa.int64(),
+        "turns": pa.binary(),
+        "learned": pa.binary(),
+    }
+)
 SUMMARIES = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -119,13 +139,15 @@ def format_conversations(
     template: ChatTemplate,
     loss_on_end_marker: bool = False,
     part_tokens: int = PART_TOKENS,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to training examples.
 
-    Returns ``conv_id``, ``part``, ``token_ids``, ``loss_mask`` (true on what the assistant says)
-    and the rendered ``text``. Turns are encoded where they lie and then streamed in order, so no
-    task holds a long conversation whole: after the turn that reaches ``part_tokens`` it continues
-    in the next part. A conversation's parts follow each other within one partition.
+    Returns ``conv_id``, ``section``, ``part``, ``is_whole``, ``token_ids``, ``loss_mask`` (true on
+    what the assistant says) and the rendered ``text``. Most conversations are one row that
+    ``is_whole``. One of more than ``section_turns`` turns is divided by turn number into sections,
+    which different tasks assemble. After the turn that reaches ``part_tokens``, a section continues
+    in its next part. A turn is never cut, however long.
 
     A null role or text is empty. A null turn number comes last; equal numbers are ordered by
     role and text. Repeated rows are turns of their own. Rows with a null ``conv_id`` form one
@@ -142,10 +164,14 @@ def format_conversations(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         parts, held = [], 0
-        for conv_id, conversation in groupby(rows, itemgetter("conv_id")):
-            for part, ids in enumerate(_splice(conversation, template, part_tokens)):
+        by_section = groupby(rows, itemgetter("conv_id", "section", "is_long"))
+        for (conv_id, section, is_long), own_turns in by_section:
+            opening = [] if section else [template.ids[BEGIN]]
+            spliced = _splice(opening, own_turns, template, part_tokens)
+            for part, (ids, following) in enumerate(pairwise(chain(spliced, [None]))):
+                is_whole = not is_long and part == 0 and following is None
                 mask = template.loss_mask(ids, loss_on_end_marker)
-                parts.append((conv_id, part, ids, mask, template.render(ids)))
+                parts.append((conv_id, section, part, is_whole, ids, mask, template.render(ids)))
                 held += len(ids)
                 if held >= BATCH_TOKENS:
                     yield pa.record_batch(list(zip(*parts)), PARTS)
@@ -153,6 +179,21 @@ def format_conversations(
         if parts:
             yield pa.record_batch(list(zip(*parts)), PARTS)
 
+    # Finding the long conversations reads no text.
+    turn = F.col("turn").cast("double")
+    long_conversations = checkpointed(
+        turns.groupBy(F.col("conv_id").cast("long").alias("long_id"))
+        .agg(
+            F.ceil(F.count("*") / section_turns).alias("sections"),
+            F.min(turn).alias("first_turn"),
+            (F.max(turn) - F.min(turn) + 1).alias("turn_span"),
+        )
+        .where(F.col("sections") > 1)
+    )
+    if long_conversations.count() <= BROADCAST_CONVERSATIONS:
+        long_conversations = F.broadcast(long_conversations)
+    progress = F.coalesce(turn - F.col("first_turn"), "turn_span") / F.col("turn_span")
+    order = map(F.asc_nulls_last, ["turn", "role", "tie_break"])
     return (
         turns.select(
             F.col("conv_id").cast("long"),
@@ -161,8 +202,12 @@ def format_conversations(
             F.substring(F.coalesce("text", F.lit("")), 1, TIE_BREAK_CHARS).alias("tie_break"),
             encode("role", "text").alias("ids"),
         )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", *map(F.asc_nulls_last, ["turn", "role", "tie_break"]))
+        .join(long_conversations, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+        .withColumn("section", F.zeroifnull(F.floor(progress * F.col("sections"))))
+        .withColumn("is_long", F.col("sections").isNotNull())
+        .drop(*long_conversations.columns)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", *order)
         .mapInArrow(assemble, from_arrow_schema(PARTS))
     )
 
@@ -172,44 +217,62 @@ def summarise_formatted(parts: DataFrame, template: ChatTemplate) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, newline, text, newline of each
     turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss mask) and
-    ``formatted_chars``. ``parts`` must lie as ``format_conversations`` leaves them; repartition
-    stored ones by ``conv_id`` and sort them within partitions by ``conv_id`` and ``part``.
+    ``formatted_chars``. Parts are decoded where they lie, in any order. SHA-256 cannot be divided,
+    so the texts of a conversation with several parts then stream through one task.
     """
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        summaries = []
-        for conv_id, conversation in groupby(rows, lambda row: row[0].as_py()):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, ids, mask, text in conversation:
-                formatted_chars += len(text.as_py())
-                for role, content in template.parse(text.as_py()):
-                    turns.update(f"{role}\n{content}\n".encode())
-                    n_turns += 1
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.select(["conv_id", "section", "part", "is_whole"]).to_pylist()
+            contents = zip(batch["token_ids"], batch["loss_mask"], batch["text"])
+            for row, (ids, mask, text) in zip(rows, contents):
+                turns = [f"{role}\n{content}\n" for role, content in template.parse(text.as_py())]
                 masked_ids = ids.values.filter(mask.values).to_numpy()
                 learned = template.unescape(template.render(masked_ids))
-                loss.update(learned.encode())
-                loss_chars += len(learned)
-            summaries.append(
-                (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)
-            )
+                row["n_turns"], row["loss_chars"] = len(turns), len(learned)
+                row["formatted_chars"] = len(text.as_py())
+                for name, data in ("turns", "".join(turns).encode()), ("learned", learned.encode()):
+                    if row["is_whole"]:
+                        row[name] = hashlib.sha256(data).digest()
+                    else:
+                        row[name] = zlib.compress(data, 1)
+            yield pa.RecordBatch.from_pylist(rows, READ_PARTS)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        summaries = []
+        for conv_id, own_parts in groupby(rows, itemgetter("conv_id")):
+            summary = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+            running = {"turns": hashlib.sha256(), "learned": hashlib.sha256()}
+            for part in own_parts:
+                for count in ("n_turns", "loss_chars", "formatted_chars"):
+                    summary[count] += part[count]
+                for name, digest in ("turns", "turns_sha256"), ("learned", "loss_sha256"):
+                    if part["is_whole"]:
+                        summary[digest] = part[name].hex()
+                    else:
+                        running[name].update(zlib.decompress(part[name]))
+                        summary[digest] = running[name].hexdigest()
+            summaries.append(summary)
             if len(summaries) == BATCH_SUMMARIES:
-                yield pa.record_batch(list(zip(*summaries)), SUMMARIES)
+                yield pa.RecordBatch.from_pylist(summaries, SUMMARIES)
                 summaries = []
-        if summaries:
-            yield pa.record_batch(list(zip(*summaries)), SUMMARIES)
+        yield pa.RecordBatch.from_pylist(summaries, SUMMARIES)
 
-    return parts.select("conv_id", "token_ids", "loss_mask", "text").mapInArrow(
-        summarise, from_arrow_schema(SUMMARIES)
+    return (
+        parts.select(*PARTS.names)
+        .mapInArrow(read_back, from_arrow_schema(READ_PARTS))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "section", "part")
+        .mapInArrow(summarise, from_arrow_schema(SUMMARIES))
     )
 
 
 def _splice(
-    turns: Iterator[dict], template: ChatTemplate, part_tokens: int
+    opening: list[int], turns: Iterator[dict], template: ChatTemplate, part_tokens: int
 ) -> Iterator[np.ndarray]:
-    """The ids of one conversation, in parts that end with a turn."""
-    held, length = [[template.ids[BEGIN]]], 1
+    """The ``opening`` ids and those of one section's turns, in parts that end with a turn."""
+    held, length = [opening], len(opening)
     for _, tied in groupby(turns, itemgetter("turn", "role", "tie_break")):
         repeats = Counter(turn["ids"] for turn in tied)
         distinct = [np.frombuffer(ids, template.id_type) for ids in repeats]

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetflow.llm import chat, packing
@@ -109,8 +110,8 @@ def test_least_squares_meets_the_optimality_conditions():
     assert solution.min() >= 0 and gains.max() < 1e-7 and np.abs(gains[solution > 0]).max() < 1e-7
 
 
-@pytest.mark.parametrize("part_tokens", [chat.PART_TOKENS, 5])
-def test_conversations_survive_the_round_trip(spark, corpus, template, part_tokens):
+@pytest.mark.parametrize("sizes", [{}, {"part_tokens": 5}, {"section_turns": 2}], ids=str)
+def test_conversations_survive_the_round_trip(spark, corpus, template, sizes):
     path = f"{corpus}/conversations.parquet"
     table = pq.read_table(path)
     table = table.append_column("said", table["text"].fill_null(""))
@@ -125,12 +126,42 @@ def test_conversations_survive_the_round_trip(spark, corpus, template, part_toke
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spelled, learned)]
         expected[conv_id] = (len(turns), digests[0], len(learned), digests[1])
 
-    parts = chat.format_conversations(spark.read.parquet(path), template, part_tokens=part_tokens)
+    parts = chat.format_conversations(spark.read.parquet(path), template, **sizes)
     summaries = chat.summarise_formatted(parts, template).collect()
     assert len(summaries) == len(expected)
     assert {row.conv_id: row[1:5] for row in summaries} == expected
 
 
+def test_long_conversations_are_spread_over_tasks_and_read_back_in_any_order(spark, template):
+    numbers = {
+        None: [*range(-40, 40), None],
+        1: [-(2**63), *range(20), 2**63 - 1],
+        2: [None] * 30,
+    }
+    rows = [
+        (conv_id, turn, "assistant", f"{place:03}")
+        for conv_id, turns in numbers.items()
+        for place, turn in enumerate(turns)
+    ]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        parts = chat.format_conversations(frame(spark, TURNS, rows), template, section_turns=10)
+        parts = parts.withColumn("task", F.spark_partition_id()).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    in_order = parts.orderBy("section", "part").collect()
+    assert len({part.task for part in in_order if part.conv_id is None}) > 1
+    assert max(part.text.count("</s>") for part in in_order if part.conv_id is None) <= 10
+    summaries = chat.summarise_formatted(parts.orderBy(F.desc("section")), template).collect()
+    digests = {summary.conv_id: summary.loss_sha256 for summary in summaries}
+    for conv_id, turns in numbers.items():
+        said = [f"{place:03}" for place in range(len(turns))]
+        text = "".join(part.text for part in in_order if part.conv_id == conv_id)
+        assert text == "<s>" + "".join(f"[ANSWER]{answer}</s>" for answer in said)
+        assert digests[conv_id] == hashlib.sha256("".join(said).encode()).hexdigest()
+
+
 @pytest.mark.parametrize("on_end_marker", [False, True])
 def test_content_never_becomes_a_marker(spark, template, on_end_marker):
     rows = [(1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 0, "user", "a\\b")]
