@@ -30,10 +30,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents share, and the documents that held nothing else."""
+    """Keep only the first of a line that ten documents share, and drop the documents left empty.
+
+    So a text that has been copied many times survives once instead of vanishing from the corpus.
+    """
     without_text = F.struct("*").withField("text", F.lit(""))
     texts = docs.select("doc_id", "text", without_text.alias("original"))
-    cleaned = line_dedup.apply_keep_bitmaps(texts, line_dedup.keep_bitmaps(docs))
+    cleaned = line_dedup.apply_keep_bitmaps(texts, line_dedup.keep_bitmaps(docs, keep_first=True))
     document = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast("long"))

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from fleetflow.llm.line_dedup import WHITE_SPACE
+from tests.support import frame, rows_of
 
 
 @pytest.fixture(scope="module", params=["sample_corpus", "awkward_corpus", "empty_corpus"])
@@ -42,7 +43,7 @@ def test_junk_goes_and_good_documents_stay(stages):
     assert outcomes[0, True] <= 0.03 * outcomes[0, False]
 
 
-def test_lines_of_ten_documents_go(stages):
+def test_lines_of_ten_documents_stay_only_once(stages):
     _, (_, before, after, *_) = stages
 
     def key(line: str) -> bytes:
@@ -50,15 +51,25 @@ def test_lines_of_ten_documents_go(stages):
 
     lines = {doc_id: text.split("\n") for doc_id, text in texts_of(before).items()}
     documents_with = Counter(one for own in lines.values() for one in set(map(key, own)) if one)
-    expected = {}
-    for doc_id, own in lines.items():
-        kept = [line for line in own if documents_with[key(line)] < 10]
+    expected, seen = {}, set()
+    for doc_id, own in sorted(lines.items()):
+        kept = []
+        for line in own:
+            if documents_with[key(line)] < 10 or key(line) not in seen:
+                kept.append(line)
+            seen.add(key(line))
         if kept == own or "".join(kept).strip(WHITE_SPACE):
             expected[doc_id] = "\n".join(kept)
     assert texts_of(after) == expected
     assert all(row["n_chars"] == len(row["text"]) for row in after.to_pylist())
 
 
+def test_a_text_with_many_copies_survives_once(spark):
+    rows = [(doc_id, "first line\nsecond line") for doc_id in range(12, 0, -1)]
+    docs = frame(spark, "doc_id long, text string", rows)
+    assert rows_of(corpus_pipeline.remove_shared_lines(spark, docs, "unused")) == [rows[-1]]
+
+
 def test_one_document_of_each_similar_group_stays(stages):
     _, (_, _, before, after, *_) = stages
     sets, groups = {}, {}
