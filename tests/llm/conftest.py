@@ -12,15 +12,16 @@ from tests.support import arrow_table, data_folder
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
+    "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
-    "address bucket budget component_id count digest document ids kept length levels line "
-    "n_dropped n_lines offset original payload position rank record repeats score segment "
-    "sequence_id size statistics target threshold"
+    "address bucket budget code component_id count digest document drawn encoded error group ids "
+    "kept kind length levels line n_dropped n_lines offset original payload position rank record "
+    "repeats row score segment sequence_id size spans statistics target threshold votes weight"
 ).split()
 
 
@@ -73,7 +74,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
     return {
         "documents": documents,
         "labels": [*labels, (documents[0][0], None, None), (10**6, 1, 0)],
-        "embeddings": embeddings,
+        "benchmark": [(1, None), (2, ""), (3, original), (3, original), (None, "É one 空白")],
+        "embeddings": [(*row, [None, 1, 1, 2][row[0] % 4]) for row in embeddings],
         "pages": pages,
         "conversations": conversations,
     }
