@@ -7,24 +7,29 @@ the same vehicles can be promised twice. :func:`overcommitted_donors` shows wher
 The work here grows with hours and routes, never with the number of trips or forecast rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetflow.operators.balance import ZONE_HOUR, zone_balance
 from fleetflow.operators.flows import projected_flows
 from fleetflow.operators.routes import zone_links
-from fleetflow.session import spread
+from fleetflow.session import broadcast_if_small, spread
 from fleetflow.sources.schemas import ROUTE_FORECAST, ZONE_ROUTES
 
+# A deficit's search covers this many routes at first, and this many times more in each round.
+FIRST_ROUND_ROUTES = 16
+WIDENING = 4
+
+_DRAWS = "array<struct<from_zone bigint, surplus bigint, avg_distance double, needed bigint>>"
+
 
 def donor_candidates(balance: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each deficit, the surplus zones of its hour that have a route into it.
+    """For each deficit, all surplus zones of its hour that have a route into it.
 
-    Each deficit walks its inbound routes and looks their origins up among the hour's donors. The
-    balance is shuffled once, by period; the far more numerous candidates then stay where they are,
-    also for ranking and allocation.
+    The balance is shuffled once, by period. Each of the hour's donors then costs a deficit one
+    lookup among the routes, and the candidates stay where they are, also for ranking.
     """
-    return _with_inbound_donors(_deficits_and_donors(balance).where(F.size("donors") > 0), routes)
+    return _with_inbound_donors(_deficits_and_donors(balance), routes).drop("is_linked")
 
 
 def with_donor_rank(candidates: DataFrame) -> DataFrame:
@@ -48,16 +53,44 @@ def nearest_draws(candidates: DataFrame) -> DataFrame:
 
 
 def fill_deficits(balance: DataFrame, routes: DataFrame) -> DataFrame:
-    """:func:`nearest_draws` for all deficits of a balance."""
-    return nearest_draws(donor_candidates(balance, routes))
+    """The :func:`nearest_draws` of all deficits, found without listing all their candidates.
+
+    Each zone's inbound routes are sorted once, for all hours. A deficit searches them for its
+    hour's donors in widening rounds, nearest first, and stops as soon as it is filled.
+    """
+
+    def still_needed(draws: Column) -> Column:
+        last = F.try_element_at(draws, F.lit(-1))
+        return F.coalesce(last["needed"] - last["surplus"], F.col("deficit"))
+
+    def draw_on(draws: Column, donor: Column) -> Column:
+        surplus = _value_of(donor, "donors", "surpluses")
+        distance = _value_of(donor, "origins", "distances")
+        draw = F.array(F.struct(donor, surplus, distance, still_needed(draws))).cast(_DRAWS)
+        return F.when(still_needed(draws) > 0, F.concat(draws, draw)).otherwise(draws)
+
+    def search(draws: Column, origins: Column) -> Column:
+        extended = F.aggregate(F.array_intersect(origins, "donors"), draws, draw_on)
+        return F.when(still_needed(draws) > 0, extended).otherwise(draws)
+
+    all_draws = F.aggregate("rounds", F.array().cast(_DRAWS), search)
+    return (
+        _deficits_and_donors(balance)
+        .where(F.size("donors") > 0)
+        .join(_inbound_rounds(routes), "zone")
+        .select(*ZONE_HOUR, "deficit", F.inline(all_draws))
+        .select(*ZONE_HOUR, "from_zone", "deficit", "surplus", "avg_distance", "needed")
+        .withColumn("qty", F.least("surplus", "needed"))
+    )
 
 
 def unmet_deficits(balance: DataFrame, routes: DataFrame) -> DataFrame:
     """The deficits that exceed all surplus within reach, which orders alone do not show."""
+    in_reach = F.when(F.col("is_linked"), F.col("surplus"))
     return (
         _with_inbound_donors(_deficits_and_donors(balance), routes, how="left")
         .groupBy(*ZONE_HOUR, "deficit")
-        .agg(F.count("surplus").alias("donors"), F.zeroifnull(F.sum("surplus")).alias("reachable"))
+        .agg(F.count(in_reach).alias("donors"), F.zeroifnull(F.sum(in_reach)).alias("reachable"))
         .withColumn("unmet", F.col("deficit") - F.col("reachable"))
         .where(F.col("unmet") > 0)
     )
@@ -126,13 +159,43 @@ def _deficits_and_donors(balance: DataFrame) -> DataFrame:
 
 
 def _with_inbound_donors(deficits: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
-    inbound = zone_links(routes, origin="from_zone", destination="to_zone")
-    place = F.array_position("donors", F.col("from_zone")).cast("int")
-    surplus = F.get("surpluses", place - 1).alias("surplus")
-    return deficits.join(inbound, (F.col("to_zone") == F.col("zone")) & (place > 0), how).select(
-        *ZONE_HOUR, "from_zone", "deficit", surplus, "avg_distance"
+    links = zone_links(routes, origin="from_zone", destination="zone")
+    donors = F.inline_outer(F.arrays_zip("donors", "surpluses")).alias("from_zone", "surplus")
+    return (
+        deficits.select(*ZONE_HOUR, "deficit", donors)
+        .join(links.withColumn("is_linked", F.lit(True)), ["zone", "from_zone"], how)
+        .select(*ZONE_HOUR, "from_zone", "deficit", "surplus", "avg_distance", "is_linked")
     )
 
 
+def _inbound_rounds(routes: DataFrame) -> DataFrame:
+    """Each zone's ``origins`` and ``distances``, nearest first, and the origins in ``rounds``.
+
+    An origin that is listed several times is searched once, in the place that ranks first.
+    """
+    nearest_first = F.sort_array(F.collect_list(F.struct("avg_distance", "pu_zone")))
+    origins = F.array_distinct("origins")
+
+    def origins_of(number: Column) -> Column:
+        length = (FIRST_ROUND_ROUTES * F.pow(WIDENING, number)).cast("int")
+        before = ((length - FIRST_ROUND_ROUTES) / (WIDENING - 1)).cast("int")
+        return F.slice(origins, before + 1, length)
+
+    last_round = F.ceil(F.log(float(WIDENING), F.ceil(F.size("origins") / FIRST_ROUND_ROUTES)))
+    return (
+        broadcast_if_small(routes)
+        .groupBy(F.col("do_zone").alias("zone"))
+        .agg(
+            nearest_first["pu_zone"].alias("origins"),
+            nearest_first["avg_distance"].alias("distances"),
+        )
+        .withColumn("rounds", F.transform(F.sequence(F.lit(0), last_round), origins_of))
+    )
+
+
+def _value_of(key: Column, keys: str, values: str) -> Column:
+    return F.element_at(values, F.array_position(keys, key).cast("int"))
+
+
 def _nearest_first() -> WindowSpec:
     return Window.partitionBy(*ZONE_HOUR).orderBy(F.asc_nulls_first("avg_distance"), "from_zone")

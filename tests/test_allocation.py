@@ -82,6 +82,22 @@ def test_zone_reports_come_in_reading_order(spark, city_dir):
     assert periods and periods == sorted(periods)
 
 
+def test_the_widening_search_equals_ranking_all_candidates(spark):
+    rng, zones = random.Random(8), [*range(110), -4, 2**40]
+    sizes = [-900, -60, -3, 1, 1, 1, 2, 9]
+    nets = {(period, zone): rng.choice(sizes) for period in range(4) for zone in zones}
+    distances = [None, math.nan, *range(30)]
+    links = [(0, *pair, rng.choice(distances), 5) for pair in product(zones, zones)]
+    again = [(1, *link[1:3], rng.choice(distances), 5) for link in rng.sample(links, 3000)]
+    city = balance_of(spark, nets), frame(spark, ZONE_ROUTES, rng.sample(links, 11_000) + again)
+
+    draws = allocation.fill_deficits(*city)
+    ranked = allocation.nearest_draws(allocation.donor_candidates(*city))
+    assert str(rows_of(draws)) == str(rows_of(ranked))
+    per_deficit = Counter(rows_of(draws, "period", "zone")).values()
+    assert min(per_deficit) == 1 and max(per_deficit) > 3 * allocation.FIRST_ROUND_ROUTES
+
+
 def test_nearest_draws_equal_serving_each_deficit_donor_by_donor(spark):
     rng, zones = random.Random(5), range(1, 15)
     nets = {(period, zone): rng.randint(-12, 6) for period in range(150) for zone in zones}
