@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.clock import seconds_between
 from fleetflow.functions.columns import quotient
+from fleetflow.functions.exact_sums import DIGITS, band_of, digit_sums, mean_of_bands
 from fleetflow.functions.zones import is_zone, route_key, strict_zone
 from fleetflow.operators.trips import (
     ZONE_COLUMNS,
@@ -22,8 +23,31 @@ from fleetflow.sources.schemas import BOROUGHS, RAW_TRIPS, RAW_ZONES, ROUTE_DIST
 
 def route_distances(trips: DataFrame) -> DataFrame:
     """``(route_key, pu_zone, do_zone, avg_distance)``: the plain mean, outliers included."""
-    means = trips.groupBy(*ZONE_COLUMNS).agg(F.avg("distance").alias("avg_distance"))
-    return means.select(route_key().alias("route_key"), "*")
+    return _route_means(route_totals(trips)).drop("avg_minutes")
+
+
+def route_totals(trips: DataFrame, *keys: str) -> DataFrame:
+    """Exact sums per route, band of distance and ``keys``, for :func:`measured_routes`."""
+    seconds = F.when(has_plausible_duration(), seconds_between("pickup_ts", "dropoff_ts"))
+    return (
+        trips.withColumn("band", band_of("distance"))
+        .groupBy(*keys, *ZONE_COLUMNS, "band")
+        .agg(
+            F.count("*").alias("trips"),
+            *digit_sums("distance"),
+            F.count(seconds).alias("timed_trips"),
+            F.sum(seconds).alias("seconds"),
+        )
+    )
+
+
+def measured_routes(totals: DataFrame) -> DataFrame:
+    """The route table of all trips behind ``totals``.
+
+    Its distances are the same to the last bit, however the trips were divided or ordered.
+    """
+    sums = (F.sum(name).alias(name) for name in ("trips", *DIGITS, "timed_trips", "seconds"))
+    return _route_means(totals.groupBy(*ZONE_COLUMNS, "band").agg(*sums))
 
 
 def checked_routes(clean: DataFrame) -> DataFrame:
@@ -128,14 +152,7 @@ def planning_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     route's arrivals into another year. It is null for a route with no such trip.
     """
     raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
-    trips = with_zone_ids(clean_trips(raw))
-
-    seconds = F.when(has_plausible_duration(), seconds_between("pickup_ts", "dropoff_ts"))
-    means = trips.groupBy(*ZONE_COLUMNS).agg(
-        F.avg("distance").alias("avg_distance"),
-        _mean_whole_minutes(seconds).cast("int").alias("avg_minutes"),
-    )
-    return means.select(route_key().alias("route_key"), "*")
+    return _route_means(route_totals(with_zone_ids(clean_trips(raw))))
 
 
 def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,5 +201,13 @@ def zone_borough_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_boroughs(zones, boroughs)
 
 
+def _route_means(bands: DataFrame) -> DataFrame:
+    minutes = quotient(F.sum("seconds"), 60 * F.nullifzero(F.sum("timed_trips")))
+    means = bands.groupBy(*ZONE_COLUMNS).agg(
+        mean_of_bands("trips").alias("avg_distance"), minutes.cast("int").alias("avg_minutes")
+    )
+    return means.select(route_key().alias("route_key"), "*")
+
+
 def _mean_whole_minutes(seconds: Column) -> Column:
     return quotient(F.sum(seconds), 60 * F.nullifzero(F.count(seconds)))
