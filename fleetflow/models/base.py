@@ -19,6 +19,20 @@ from fleetflow.session import broadcast_if_small, checkpointed
 # The span of the simple baselines that models are compared with. Models learn from all history.
 RECENT_WEEKS = 4
 RECENT_HOURS = RECENT_WEEKS * HOURS_PER_WEEK
+# The entries of a scoring line, in order. They mirror the stored route demand; "demand" only holds
+# the place of the value to predict.
+LINE_FIELDS = (
+    "period",
+    "zone",
+    "route_key",
+    "period_ts",
+    "year",
+    "month",
+    "day",
+    "hour",
+    "demand",
+    "observed",
+)
 _SATURDAY = 6
 _CALENDAR = "array<struct<period_ts timestamp_ntz, month int, weekday int, hour int>>"
 
@@ -31,6 +45,11 @@ class Model(ABC):
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``."""
 
+    def score(self, lines: DataFrame) -> DataFrame:
+        """Add ``prediction`` to parsed scoring lines; it is null for those with an ``error``."""
+        predicted = self.predict(lines.withColumn("weekday", iso_weekday("period_ts")))
+        return predicted.withColumn("prediction", F.when(F.isnull("error"), F.col("prediction")))
+
     def pinned(self) -> Self:
         """The same model with its parameters computed once, for use in many jobs."""
         return replace(self, **{name: checkpointed(getattr(self, name)) for name in self._tables()})

@@ -8,19 +8,22 @@ rates divide by the hours that passed and not by the rows present. So fitting is
 and the mostly empty grid of all routes and hours is never built. The fitted tables have at most a
 row per route or per zone and hour of the week, about a million in all, so they can be broadcast.
 
-All of the history counts, with weights that fade week by week from its last hour. The hours between
-that one and the cutoff are taken as not yet delivered, so a stale history still gives a forecast.
+All of the history counts, with weights that fade week by week from its last delivered hour. The
+hours between that one and the cutoff are unknown and not empty, so a stale history still gives a
+forecast. Which days were delivered is judged by their volume, so a few stray trips do not make a
+delivery.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from statistics import median
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.clock import HOURS_PER_WEEK, hour_number, wall_clock
+from fleetflow.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number, wall_clock
 from fleetflow.functions.columns import one_row_each
 from fleetflow.models.base import (
     Model,
@@ -35,7 +38,13 @@ from fleetflow.session import checkpointed
 BY_ZONE = ("zone",)
 BY_ROUTE = ("zone", "route_key")
 VOLUME_HALF_LIFE_WEEKS = 1
+# A day with less than this share of the usual volume holds only stray trips. The usual volume is
+# the median of so many delivered days next to it, once there are enough to tell.
+STRAY_SHARE = 0.05
+USUAL_DAYS = 28
+ENOUGH_DAYS = 3
 
+_EPOCH = datetime(1970, 1, 1)
 _SLOT = ["zone", "weekday", "hour"]
 
 
@@ -52,7 +61,7 @@ class AdditiveModel(Model):
         On a complete grid that is each route's mean plus the mean deviation of the hour and of
         the weekday. Their common offset is folded into the base weight.
         """
-        past, span = _aged(history, cutoff)
+        past, span = aged(history, cutoff)
         # Each feature with the hours of a week that one of its values covers.
         features = {
             "base": (F.lit(0), HOURS_PER_WEEK),
@@ -118,7 +127,20 @@ class SeasonalModel(Model):
         divides among series and hours is steadier, and there it halves every ``half_life_weeks``.
         A group departs from the rhythm above it as far as its trips outweigh ``prior_trips``.
         """
-        past, span = _aged(history, cutoff)
+        settings = series, half_life_weeks, prior_trips, volume_half_life_weeks
+        return cls.fit_aged(*aged(history, cutoff), *settings)
+
+    @classmethod
+    def fit_aged(
+        cls,
+        past: DataFrame,
+        span: int,
+        series: Sequence[str],
+        half_life_weeks: float,
+        prior_trips: float,
+        volume_half_life_weeks: float = VOLUME_HALF_LIFE_WEEKS,
+    ) -> Self:
+        """Like :meth:`fit`, for a history that has been :func:`aged` already."""
         cells = checkpointed(
             past.groupBy(*series, "weekday", "hour").agg(
                 F.sum(faded_demand(F.col("age"), span, half_life_weeks)).alias("weighted"),
@@ -132,7 +154,7 @@ class SeasonalModel(Model):
         observed = cells.groupBy(*_SLOT).agg(F.sum("weighted").alias("observed"))
         flat = cells.groupBy("zone").agg((F.sum("weighted") / HOURS_PER_WEEK).alias("expected"))
         slots = (
-            hour_grid(flat, cutoff, HOURS_PER_WEEK)
+            hour_grid(flat, _EPOCH, HOURS_PER_WEEK)
             .join(observed, _SLOT, "left")
             .fillna(0, ["observed"])
             .repartition("hour")
@@ -150,19 +172,20 @@ class SeasonalModel(Model):
         )
 
 
-DemandModel = AdditiveModel | SeasonalModel
+def faded_demand(age: Column, span: int, half_life_weeks: float) -> Column:
+    """What a row ``age`` hours old adds to the weighted mean of its hour of the week."""
+    return F.col("demand") * fading_weight(age, span, half_life_weeks)
 
 
-def faded_demand(age: Column, span: int, half_life_weeks: float) -> Column:
-    """What a row ``age`` hours old adds to the weighted mean of its hour of the week.
+def fading_weight(age: Column, span: int, half_life_weeks: float) -> Column:
+    """An hour's weight. For each hour of the week, those within ``span`` add up to 1.
 
-    Each hour of the week is averaged over the weeks in which the history covers it, so a history
-    that is not a whole number of weeks long favours none of them.
+    So a history that is not a whole number of weeks long favours none of them.
     """
     decay = 0.5 ** (1 / half_life_weeks)
     week, offset = F.floor(age / HOURS_PER_WEEK), age % HOURS_PER_WEEK
     weeks_covered = F.ceil((span - offset) / HOURS_PER_WEEK)
-    return F.col("demand") * F.pow(decay, week) * (1 - decay) / (1 - F.pow(decay, weeks_covered))
+    return F.pow(decay, week) * (1 - decay) / (1 - F.pow(decay, weeks_covered))
 
 
 def effective_weeks(span: int, half_life_weeks: float) -> float:
@@ -191,9 +214,47 @@ def with_weekly_rhythm(slots: DataFrame, weekly_prior: Column, *keys: str) -> Da
     return rhythm.select(*slots.columns, F.try_divide("fitted", zone_mean).alias("factor"))
 
 
-def _aged(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, int]:
-    """The rows before ``cutoff``, each with its ``age`` in hours, and the hours that they span."""
+def aged(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, int]:
+    """The delivered rows before ``cutoff`` with their ``age`` in hours, and the hours they span."""
     past = with_time_features(history.where(F.col("period_ts") < wall_clock(cutoff)))
-    first, last = past.agg(hour_number(F.min("period_ts")), hour_number(F.max("period_ts"))).first()
-    span = HOURS_PER_WEEK if last is None else max(last - first + 1, HOURS_PER_WEEK)
-    return past.withColumn("age", (last or 0) - hour_number("period_ts")), span
+    last, span = delivered_hours(daily_volumes(past, cutoff))
+    return past.withColumn("age", last - hour_number("period_ts")).where(F.col("age") >= 0), span
+
+
+def undelivered_hours(history: DataFrame, cutoff: datetime) -> int:
+    """How many hours lie between the last delivered one and ``cutoff``."""
+    last, _ = delivered_hours(daily_volumes(history, cutoff))
+    return (cutoff - _EPOCH) // timedelta(hours=1) - last - 1
+
+
+def daily_volumes(history: DataFrame, cutoff: datetime) -> list[Row]:
+    """Oldest first, each ``day`` with trips, counted back from -1 before ``cutoff``.
+
+    It has its ``trips`` and the numbers of its ``first`` and ``last`` hour with any.
+    """
+    hour = hour_number("period_ts")
+    day = F.floor((hour - hour_number(wall_clock(cutoff))) / HOURS_PER_DAY)
+    volumes = (
+        history.where(F.col("period_ts") < wall_clock(cutoff))
+        .groupBy(day.alias("day"))
+        .agg(F.sum("demand").alias("trips"), F.min(hour).alias("first"), F.max(hour).alias("last"))
+    )
+    return sorted(volumes.collect())
+
+
+def delivered_hours(days: Sequence[Row]) -> tuple[int, int]:
+    """The number of the last delivered hour, and the hours since the first; a week at least."""
+    newest_first = _without_strays(_without_strays(days)[::-1])
+    if not newest_first:
+        return 0, HOURS_PER_WEEK
+    last = newest_first[0].last
+    return last, max(last - newest_first[-1].first + 1, HOURS_PER_WEEK)
+
+
+def _without_strays(days: Sequence[Row]) -> list[Row]:
+    kept = []
+    for day in days:
+        before = [other.trips for other in kept[-USUAL_DAYS:]]
+        if len(before) < ENOUGH_DAYS or day.trips >= STRAY_SHARE * median(before):
+            kept.append(day)
+    return kept

@@ -5,13 +5,24 @@ from typing import Any
 from fleetflow.models.base import Model
 from fleetflow.models.demand import AdditiveModel, SeasonalModel
 from fleetflow.models.durations import DurationModel
+from fleetflow.models.outside import PickledPredictor, PipelinePredictor
+from fleetflow.models.recent_demand import RecentDemandModel
 from fleetflow.models.shortage import ShortageModel
 from fleetflow.sources.warehouse import Warehouse
 
 ROUTE_DEMAND_MODEL = "route_demand"
 
 _KINDS = {
-    kind.__name__: kind for kind in (AdditiveModel, SeasonalModel, DurationModel, ShortageModel)
+    kind.__name__: kind
+    for kind in (
+        AdditiveModel,
+        SeasonalModel,
+        RecentDemandModel,
+        PickledPredictor,
+        PipelinePredictor,
+        DurationModel,
+        ShortageModel,
+    )
 }
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.defaults import PLAN_DAY
-from fleetflow.functions.clock import HOURS_PER_DAY, calendar_fields, iso_weekday, midnight
+from fleetflow.functions.clock import HOURS_PER_DAY, calendar_fields, midnight
 from fleetflow.functions.columns import positive_part, quotient
 from fleetflow.functions.zones import route_key
-from fleetflow.models.base import hour_grid
-from fleetflow.models.demand import AdditiveModel, DemandModel
+from fleetflow.models.base import LINE_FIELDS, Model, hour_grid
+from fleetflow.models.demand import AdditiveModel, undelivered_hours
+from fleetflow.models.outside import load_outside_model
+from fleetflow.models.recent_demand import RecentDemandModel
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
 from fleetflow.operators.flows import FORECAST_HOUR_COLUMNS
 from fleetflow.operators.trips import ZONE_COLUMNS, clean_trips, with_zone_ids
@@ -24,21 +26,8 @@ from fleetflow.sources.warehouse import Warehouse
 
 FIRST_FORECAST_HOUR = midnight(PLAN_DAY)
 LINE_KEY = ["request_id", "row_no"]
+BAD_INPUT = "bad_input"
 
-# The entries of a line, in order. They mirror the stored route demand; "demand" only holds the
-# place of the value to predict.
-LINE_FIELDS = (
-    "period",
-    "zone",
-    "route_key",
-    "period_ts",
-    "year",
-    "month",
-    "day",
-    "hour",
-    "demand",
-    "observed",
-)
 _BLOCK_LINES = 1_024
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _TIME = r"\A(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])T([01]\d|2[0-3]):[0-5]\d\z"
@@ -56,11 +45,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(entries).withColumn("error", error)
 
 
-def score_lines(lines: DataFrame, model: DemandModel) -> DataFrame:
-    """Add ``prediction`` to each valid line and ``error`` to each other one. Needs no shuffle."""
-    features = parse_lines(lines).withColumn("weekday", iso_weekday("period_ts"))
-    prediction = F.when(F.isnull("error"), F.col("prediction"))
-    return model.predict(features).select(*lines.columns, prediction.alias("prediction"), "error")
+def score_lines(lines: DataFrame, model: Model) -> DataFrame:
+    """Add ``prediction`` to each line that can be scored, else ``error``. Needs no shuffle."""
+    return model.score(parse_lines(lines)).select(*lines.columns, "prediction", "error")
+
+
+def score_with_file(lines: DataFrame, path: str) -> DataFrame:
+    """Score each line once with the model that was fitted elsewhere and saved at ``path``.
+
+    Returns ``(request_id, row_no, prediction, error)``. An invalid line never reaches the model and
+    gets the error ``bad_input``. A line on which the model fails gets the model's own message.
+    """
+    model = load_outside_model(lines.sparkSession, path)
+    parsed = parse_lines(lines).withColumn("error", F.when(F.isnotnull("error"), BAD_INPUT))
+    # Retries are few, so scoring them costs less than shuffling all entries to find them first.
+    return model.score(parsed).select(*LINE_KEY, "prediction", "error").dropDuplicates(LINE_KEY)
 
 
 def score_with_version(
@@ -69,7 +68,8 @@ def score_with_version(
     """Score the valid lines, once each, with a stored version of the demand model or its latest.
 
     Stores and returns ``(request_id, row_no, prediction, model_version)``. The stored predictions
-    of other versions stay, so that versions can be compared.
+    of other versions stay, so that versions can be compared. A line on which an imported model
+    fails has no prediction; :func:`score_with_file` shows why.
     """
     models = ModelStore(warehouse, ROUTE_DEMAND_MODEL)
     version = models.latest_number() if version is None else version
@@ -156,11 +156,21 @@ def _parsed(name: str, entry: Column) -> Column:
 
 
 def predict_routes(
-    model: DemandModel, routes: DataFrame, first_hour: datetime, hours: int
+    model: Model,
+    routes: DataFrame,
+    first_hour: datetime,
+    hours: int,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """The model's prediction for each ``(pu_zone, do_zone)`` row of ``routes`` in each hour."""
+    """The model's prediction for each ``(pu_zone, do_zone)`` row of ``routes`` in each hour.
+
+    A model with lags takes them from ``history``, as far as that has been delivered.
+    """
     key = F.col("route_key") if "route_key" in routes.columns else route_key()
     series = routes.select(F.col("pu_zone").alias("zone"), key.alias("route_key"))
+    if history is not None and isinstance(model, RecentDemandModel):
+        unknown = undelivered_hours(history, first_hour)
+        return model.forecast(series, history, first_hour, hours, unknown)
     return model.predict(hour_grid(spread(series), first_hour, hours))
 
 

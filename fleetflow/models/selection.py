@@ -1,5 +1,6 @@
 """Choosing a route demand model by how it would have done in the most recent weeks."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from itertools import product
@@ -11,42 +12,55 @@ from pyspark.sql import functions as F
 
 from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number, wall_clock
-from fleetflow.models.base import RECENT_HOURS, hour_grid, weeks_before, with_time_features
+from fleetflow.models.base import RECENT_HOURS, Model, hour_grid, with_time_features
 from fleetflow.models.demand import (
     BY_ROUTE,
     VOLUME_HALF_LIFE_WEEKS,
     AdditiveModel,
-    DemandModel,
     SeasonalModel,
+    daily_volumes,
+    delivered_hours,
     effective_weeks,
     faded_demand,
     with_weekly_rhythm,
 )
+from fleetflow.models.outside import OutsideModel
+from fleetflow.models.recent_demand import RecentDemandModel
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
+from fleetflow.models.training import mean_loss, recursive_holdout
 from fleetflow.operators.flows import route_demand, trip_flows
 from fleetflow.operators.trips import clean_trips, with_zone_ids
-from fleetflow.session import checkpointed, spread
+from fleetflow.session import checkpointed, concurrently, spread
 from fleetflow.sources.schemas import RAW_TRIPS
 from fleetflow.sources.warehouse import Warehouse
 
 
 class Candidate(NamedTuple):
-    """The settings of a seasonal model or, without ``prior_trips``, of an additive one."""
+    """The settings of a seasonal model, alone or ``with_lags``.
+
+    Without ``prior_trips``, they are those of an additive model.
+    """
 
     half_life_weeks: float
     prior_trips: float | None = None
+    with_lags: bool = False
 
-    def fit(self, history: DataFrame, cutoff: datetime) -> DemandModel:
+    def fit(self, history: DataFrame, cutoff: datetime) -> Model:
+        if self.with_lags:
+            return RecentDemandModel.fit(history, cutoff, self.half_life_weeks, self.prior_trips)
         if self.prior_trips is None:
             return AdditiveModel.fit(history, cutoff, self.half_life_weeks)
         return SeasonalModel.fit(history, cutoff, BY_ROUTE, self.half_life_weeks, self.prior_trips)
 
 
+Trials = Sequence[tuple[Candidate, datetime]]
+
 CANDIDATES = {
     "additive_responsive": Candidate(half_life_weeks=1),
     "additive_steady": Candidate(half_life_weeks=2),
     "seasonal_responsive": Candidate(half_life_weeks=2, prior_trips=5),
     "seasonal_steady": Candidate(half_life_weeks=8, prior_trips=40),
+    "recent_demand": Candidate(half_life_weeks=8, prior_trips=40, with_lags=True),
 }
 
 _TRIALS = pa.schema(
@@ -78,10 +92,15 @@ def select_model(
     history = checkpointed(history.select(*BY_ROUTE, "period_ts", "demand"))
     cutoffs = [end - timedelta(weeks=back) for back in range(weeks, 0, -1)]
     trials = list(product(candidates, cutoffs))
-    slots = _slot_sums(history, [(candidates[name], cutoff) for name, cutoff in trials])
-    losses = dict.fromkeys(trials, (0.0, 0.0))
-    for number, error, baseline_error in _trial_errors(slots, len(trials), end).collect():
-        losses[trials[number]] = error, baseline_error
+    # Models without lags are all judged from one aggregation. One with lags has to forecast.
+    lagged = [[trial] for trial in trials if candidates[trial[0]].with_lags]
+    summed = [trial for trial in trials if not candidates[trial[0]].with_lags]
+
+    def run(group: list[tuple[str, datetime]]) -> dict:
+        judge = _summed_losses if group is summed else _forecast_losses
+        return dict(zip(group, judge(history, [(candidates[name], at) for name, at in group])))
+
+    losses = ChainMap(*concurrently(history.sparkSession, run, filter(None, [summed, *lagged])))
 
     best = min(candidates, key=lambda name: sum(losses[name, cutoff][0] for cutoff in cutoffs))
     model = candidates[best].fit(history, end)
@@ -98,13 +117,17 @@ def refit_selected(store: ModelStore, history: DataFrame, end: datetime, **notes
     """Fit the store's current choice again up to ``end``, and save it as the next version.
 
     That is the candidate which the latest version records, or else its kind of model with default
-    settings. An empty store starts with a seasonal model.
+    settings. An empty store starts with a seasonal model. A model that was fitted elsewhere cannot
+    be fitted here and stays the latest version.
     """
     candidate = store.notes().get("candidate")
     if candidate in CANDIDATES:
         fit = CANDIDATES[candidate].fit
     else:
-        candidate, fit = None, store.load().fit if store.latest_number() else SeasonalModel.fit
+        current = store.load() if store.latest_number() else SeasonalModel
+        if isinstance(current, OutsideModel):
+            return store.latest_number()
+        candidate, fit = None, current.fit
     model = fit(history, end)
     return store.save(model, candidate=candidate, trained_until=end.isoformat(), **notes)
 
@@ -117,25 +140,42 @@ def select_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_model(store, route_demand(trip_flows(trips)), HISTORY_WINDOW.end)
 
 
-def _slot_sums(history: DataFrame, trials: Sequence[tuple[Candidate, datetime]]) -> DataFrame:
+def _forecast_losses(history: DataFrame, trials: Trials) -> list[tuple[float, float]]:
+    losses = []
+    for candidate, cutoff in trials:
+        model = candidate.fit(history, cutoff)
+        week = recursive_holdout(model, history, cutoff, HOURS_PER_WEEK)
+        known = week.join(F.broadcast(model.levels), list(BY_ROUTE), "semi")
+        errors = (F.zeroifnull(mean_loss(name, power=2)) for name in ("prediction", "baseline"))
+        losses.append(tuple(known.agg(*errors).first()))
+    return losses
+
+
+def _summed_losses(history: DataFrame, trials: Trials) -> list[tuple[float, float]]:
+    errors = _trial_errors(_slot_sums(history, trials), len(trials), week_start=trials[0][1])
+    found = {number: (error, baseline_error) for number, error, baseline_error in errors.collect()}
+    return [found.get(number, (0.0, 0.0)) for number in range(len(trials))]
+
+
+def _slot_sums(history: DataFrame, trials: Trials) -> DataFrame:
     """All that fitting and testing need of the routes, per trial, zone and hour of the week.
 
     One aggregation of the history serves every trial. A held-out week has each hour of the week
     once, so a route's ``actual`` trips lie in the same cell as the past that predicts them.
     """
     hour, demand = hour_number("period_ts"), F.col("demand")
-    last_hours = (F.max(F.when(weeks_before(cutoff) >= 0, hour)) for _, cutoff in trials)
-    first, *lasts = (found or 0 for found in history.agg(F.min(hour), *last_hours).first())
+    latest = max(cutoff for _, cutoff in trials)
+    days = daily_volumes(history, latest)
 
     route = Window.partitionBy(*BY_ROUTE)
     sums, of_trials = [], []
-    for number, ((candidate, cutoff), last) in enumerate(zip(trials, lasts, strict=True)):
-        half_life, prior_trips = candidate
-        age, span = last - F.col("hour_no"), max(last - first + 1, HOURS_PER_WEEK)
+    for number, ((half_life, prior_trips, _), cutoff) in enumerate(trials):
+        last, span = delivered_hours([one for one in days if one.day < (cutoff - latest).days])
+        age = last - F.col("hour_no")
         hours_ahead = F.col("hour_no") - hour_number(wall_clock(cutoff))
         measures = {
-            "weighted": F.when(hours_ahead < 0, faded_demand(age, span, half_life)),
-            "volume": F.when(hours_ahead < 0, faded_demand(age, span, VOLUME_HALF_LIFE_WEEKS)),
+            "weighted": F.when(age >= 0, faded_demand(age, span, half_life)),
+            "volume": F.when(age >= 0, faded_demand(age, span, VOLUME_HALF_LIFE_WEEKS)),
             "recent": F.when(hours_ahead.between(-RECENT_HOURS, -1), demand).otherwise(0),
             "actual": F.when(hours_ahead.between(0, HOURS_PER_WEEK - 1), demand).otherwise(0),
         }

@@ -18,6 +18,7 @@ from fleetflow.functions.clock import (
     HOURS_PER_DAY,
     HOURS_PER_WEEK,
     TimeWindow,
+    hour_number,
     minutes_between,
     period_of,
     wall_clock,
@@ -25,6 +26,7 @@ from fleetflow.functions.clock import (
 from fleetflow.models.base import RECENT_HOURS, RECENT_WEEKS, Model, hour_grid, weeks_before
 from fleetflow.models.demand import BY_ROUTE, BY_ZONE, SeasonalModel
 from fleetflow.models.durations import DurationModel, duration_cells
+from fleetflow.models.recent_demand import LAG_COLUMNS, RecentDemandModel, pickups_by_step
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
 from fleetflow.models.shortage import ShortageModel, is_short
 from fleetflow.operators.balance import zone_totals
@@ -64,14 +66,11 @@ def demand_holdout(
 
     ``baseline`` is the series' mean over the last four weeks, empty hours included.
     """
-    week = weeks_before(cutoff)
-    recent = F.sum(F.when(week < RECENT_WEEKS, F.col("demand")).otherwise(0))
-    known = history.where(week >= 0).groupBy(*series).agg((recent / RECENT_HOURS).alias("baseline"))
     key = [*series, "period_ts"]
     actual = history.where(TimeWindow.of_hours(cutoff, hours).contains("period_ts")).select(
         *key, F.col("demand").alias("actual")
     )
-    grid = hour_grid(spread(known), cutoff, hours)
+    grid = hour_grid(spread(_known_series(history, series, cutoff)), cutoff, hours)
     return grid.join(actual, key, "left").fillna(0, ["actual"])
 
 
@@ -86,6 +85,35 @@ def train_demand(
     return _evaluated(store, predictions, shown, power=2)
 
 
+def recursive_holdout(
+    model: RecentDemandModel, history: DataFrame, cutoff: datetime, hours: int
+) -> DataFrame:
+    """The rows of :func:`demand_holdout` with the lags and predictions of a forecast.
+
+    The held-out pickups ride along with their route, so the grid of hours is never shuffled.
+    """
+    held_out = history.where(TimeWindow.of_hours(cutoff, hours).contains("period_ts"))
+    known = _known_series(history, BY_ROUTE, cutoff)
+    routes = known.join(pickups_by_step(held_out, cutoff, "actuals"), list(BY_ROUTE), "left")
+    step = (hour_number("period_ts") - hour_number(wall_clock(cutoff))).cast("int")
+    return (
+        model.forecast(routes, history, cutoff, hours)
+        .withColumn("actual", F.zeroifnull(F.try_element_at("actuals", step)))
+        .drop("actuals")
+    )
+
+
+def train_recent_demand(
+    store: ModelStore, history: DataFrame, cutoff: datetime, hours: int
+) -> Evaluation:
+    """Train a :class:`RecentDemandModel` and compare its squared error with the recent mean's."""
+    history = checkpointed(history.select(*BY_ROUTE, "period_ts", "demand"))
+    model = _saved_and_reloaded(store, RecentDemandModel.fit(history, cutoff), cutoff)
+    log.info("Effects of the lags in model %s, by hours: %s", store.name, model.lag_effects())
+    shown = [period_of("period_ts").alias("period"), "period_ts", "route_key", *LAG_COLUMNS]
+    return _evaluated(store, recursive_holdout(model, history, cutoff, hours), shown, power=2)
+
+
 def train_durations(store: ModelStore, trips: DataFrame, cutoff: datetime) -> Evaluation:
     """Train a :class:`DurationModel` and compare its absolute error with that of one mean."""
     plausible = trips.where(has_plausible_duration())
@@ -186,6 +214,12 @@ def cluster_zone_profiles(spark: SparkSession, data_dir: str, clusters: int = 4)
     return cluster_profiles(daily_profiles(trips), clusters)
 
 
+def _known_series(history: DataFrame, series: Sequence[str], cutoff: datetime) -> DataFrame:
+    week = weeks_before(cutoff)
+    recent = F.sum(F.when(week < RECENT_WEEKS, F.col("demand")).otherwise(0))
+    return history.where(week >= 0).groupBy(*series).agg((recent / RECENT_HOURS).alias("baseline"))
+
+
 def _saved_and_reloaded(store: ModelStore, model: Model, cutoff: datetime) -> Model:
     return store.load(store.save(model, trained_until=cutoff.isoformat()))
 

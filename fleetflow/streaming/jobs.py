@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from fleetflow.functions.clock import period_of
 from fleetflow.functions.columns import quotient
 from fleetflow.functions.zones import route_key
-from fleetflow.models.demand import DemandModel
+from fleetflow.models.base import Model
 from fleetflow.models.scoring import LINE_KEY, score_lines
 from fleetflow.operators.allocation import fill_deficits
 from fleetflow.operators.balance import with_imbalance, zone_totals
@@ -210,7 +210,7 @@ def start_replanning(
 
 
 def start_scoring(
-    lines: DataFrame, model: DemandModel, warehouse: Warehouse, every: str | None = None
+    lines: DataFrame, model: Model, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append predictions to one table, and invalid lines with their error to another.
 

@@ -117,6 +117,19 @@ def test_a_stale_history_still_gives_its_forecast(spark, kind):
     assert next_day(spark, model)[8] == pytest.approx(100, abs=5)
 
 
+@pytest.mark.parametrize("kind", [AdditiveModel, SeasonalModel])
+@pytest.mark.parametrize(
+    "stray",
+    [(9, key(9, 9), MONDAY - timedelta(hours=1), 1), (1, key(1, 2), MONDAY - timedelta(400), 1)],
+    ids=["after", "before"],
+)
+def test_a_stray_trip_does_not_stretch_the_delivered_days(spark, kind, stray):
+    stale = commuter_history(days=36)[28:]
+    clean = kind.fit(frame(spark, HISTORY, stale), MONDAY)
+    soiled = kind.fit(frame(spark, HISTORY, [*stale, stray]), MONDAY)
+    assert next_day(spark, soiled) == pytest.approx(next_day(spark, clean), abs=0.001)
+
+
 @pytest.mark.parametrize("kind", [AdditiveModel, SeasonalModel])
 def test_trips_of_months_ago_still_count(spark, kind):
     old = (1, key(1, 2), MONDAY - timedelta(weeks=10, hours=-15), 5000)
