@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from fleetflow.defaults import HISTORY_WINDOW, REPORT_ZONE
 from fleetflow.functions.clock import PeriodRange, TimeWindow
+from fleetflow.models.outside import load_outside_model
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
-from fleetflow.models.scoring import score_with_version
+from fleetflow.models.scoring import score_with_file, score_with_version
 from fleetflow.models.selection import select_model
-from fleetflow.plans import deployment, history, maintenance
+from fleetflow.plans import deployment, forecasts, history, ingest, maintenance
 from fleetflow.plans.daily import plan_from_model, run_daily
 from fleetflow.plans.publishing import publish_warehouse
 from fleetflow.queries import QUERIES
@@ -48,7 +49,7 @@ _TRIP_STREAMS = {
 
 _time = datetime.fromisoformat
 
-# An option without a default is required.
+# An option without a default is required, unless a command lists it with a question mark.
 _OPTIONS = {
     "warehouse": {"help": "base location of the stored tables"},
     "database": {"help": "catalog database of the stored tables", "default": "fleet"},
@@ -56,6 +57,8 @@ _OPTIONS = {
     "forecast": {"help": "Parquet forecast per route and hour"},
     "routes": {"help": "Parquet route table; without it, the stored one", "default": None},
     "stock": {"help": "Parquet vehicles per stand at the start of each day"},
+    "model": {"help": "a pickled predictor or the folder of a saved MLlib pipeline"},
+    "resume": {"help": "keep all current tables", "action": "store_true", "default": False},
     "lines": {"help": "Parquet input lines of scoring requests"},
     "version": {"help": "model version; without it, the latest", "type": int, "default": None},
     "zone": {"help": "the zone to report on", "type": int, "default": REPORT_ZONE},
@@ -65,8 +68,8 @@ _OPTIONS = {
     "load": {"help": "folder of input tables to load", "default": None},
     "uploads": {"help": "folder of uploaded route distances"},
     "inbox": {"help": "folder in which Parquet files arrive"},
-    "start": {"help": "first pickup time", "type": _time, "default": HISTORY_WINDOW.start},
-    "end": {"help": "last pickup time", "type": _time, "default": HISTORY_WINDOW.end},
+    "start": {"help": "first pickup time", "type": _time, "default": None},
+    "end": {"help": "last pickup time", "type": _time, "default": None},
     "first": {"help": "first period, as yyyyMMddHH", "type": int},
     "last": {"help": "last period, as yyyyMMddHH", "type": int},
     "day": {"help": "the (first) day to plan", "type": date.fromisoformat},
@@ -89,10 +92,10 @@ _OPTIONS = {
 _COMMANDS = {
     "daily": (
         "Go from raw trips to a day's orders and reports.",
-        ["warehouse", "database", "source", "start", "day", "run-id"],
+        ["warehouse", "database", "source?", "start", "day", "run-id"],
     ),
     "ingest": (
-        "Store the usable trips of new and changed deliveries.",
+        "Store the usable trips of new and changed files.",
         ["warehouse", "database", "source"],
     ),
     "ingest-source": (
@@ -104,12 +107,12 @@ _COMMANDS = {
         ["warehouse", "database", "load", "start", "end"],
     ),
     "update-history": (
-        "Update trips, routes, route demand and route supply from the deliveries that changed.",
-        ["warehouse", "database", "source", "start", "end"],
+        "Update trips, routes, route demand and route supply from the files that changed.",
+        ["warehouse", "database", "source?", "start", "end"],
     ),
     "history": (
-        "Load or update all six history tables.",
-        ["warehouse", "database", "source", "start", "end"],
+        "Write all six history tables anew, or resume a load that stopped.",
+        ["warehouse", "database", "source", "start", "end", "resume"],
     ),
     "quarantine": (
         "Store kept and rejected trips apart, and report on each delivery.",
@@ -119,13 +122,29 @@ _COMMANDS = {
         "Compare demand models on the stored history and save the best.",
         ["warehouse", "database", "end"],
     ),
+    "import-model": (
+        "Store a model that was fitted elsewhere as the next version of the demand model.",
+        ["warehouse", "database", "model"],
+    ),
+    "deliver-forecast": (
+        "Replace the stored forecast of a delivery's dates, and plan the hours that it affects.",
+        ["warehouse", "database", "forecast"],
+    ),
+    "split-forecast": (
+        "Divide a table of zone forecasts among routes, and store it as the forecast of its dates.",
+        ["warehouse", "database", "table"],
+    ),
     "plan": (
-        "Replace the stored orders of a period range.",
-        ["warehouse", "database", "forecast", "routes", "first", "last"],
+        "Replace the stored orders of a period range, from a given forecast or the stored one.",
+        ["warehouse", "database", "forecast?", "routes", "first", "last"],
+    ),
+    "plan-observed": (
+        "Replace all orders by those that would have balanced every hour of the history.",
+        ["warehouse", "database", "source?", "start", "end"],
     ),
     "plan-days": (
         "Replace the stored orders day by day.",
-        ["warehouse", "database", "forecast", "routes", "day", "days", "run-id"],
+        ["warehouse", "database", "forecast?", "routes", "day", "days", "run-id"],
     ),
     "plan-from-model": (
         "Replace a day's orders by a plan from a stored model version, without training.",
@@ -133,7 +152,7 @@ _COMMANDS = {
     ),
     "plan-carry-over": (
         "Replace all orders by a plan that starts each day from the vehicles at its stands.",
-        ["warehouse", "database", "forecast", "routes", "stock"],
+        ["warehouse", "database", "forecast?", "routes", "stock"],
     ),
     "report": (
         "Write one zone's chart data and schedule as CSV, from the stored orders and snapshots.",
@@ -143,6 +162,10 @@ _COMMANDS = {
         "Store the predictions of a stored model version for a table of input lines.",
         ["warehouse", "database", "lines", "version"],
     ),
+    "score-file": (
+        "Write each input line's prediction or error under a model that was fitted elsewhere.",
+        ["model", "lines", "to"],
+    ),
     "load-routes": (
         "Replace the stored routes by a Parquet route table, keeping accepted uploads.",
         ["warehouse", "database", "folder"],
@@ -199,9 +222,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (purpose, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=purpose, description=purpose)
-        for option in options:
-            settings = _OPTIONS[option]
-            command.add_argument(f"--{option}", required="default" not in settings, **settings)
+        for listed in options:
+            option = listed.removesuffix("?")
+            is_required = option == listed and "default" not in _OPTIONS[option]
+            command.add_argument(f"--{option}", required=is_required, **_OPTIONS[option])
     args = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -224,34 +248,49 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> object:
 
     match args.command:
         case "daily":
-            return run_daily(warehouse, args.source, args.day, args.start, args.run_id)
+            start = args.start or HISTORY_WINDOW.start
+            return run_daily(warehouse, args.source or [], args.day, start, args.run_id)
         case "ingest":
-            history.ingest_trips(warehouse, args.source)
+            source = ingest.TripSource.of_deliveries(spark, args.source)
+            return ingest.load_source(warehouse, source)
         case "ingest-source":
             columns = dict(pair.split("=", 1) for pair in args.map)
-            history.ingest_source(warehouse, args.source_name, args.pattern, columns)
+            source = ingest.TripSource(args.source_name, args.pattern, columns)
+            return ingest.load_source(warehouse, source)
         case "publish":
-            window = TimeWindow(args.start, args.end)
+            window = _window(args, HISTORY_WINDOW)
             publish_warehouse(spark, args.database, args.warehouse, args.load, window)
         case "update-history":
-            history.update_history(warehouse, args.source, TimeWindow(args.start, args.end))
+            history.update_history(warehouse, args.source or [], _history_window(warehouse, args))
         case "history":
-            window = TimeWindow(args.start, args.end)
-            reused = history.build_history(warehouse, args.source, window)
+            load = history.resume_history if args.resume else history.build_history
+            reused = load(warehouse, args.source, _history_window(warehouse, args))
             return history.history_summary(warehouse, reused)
         case "quarantine":
             return history.quarantine_trips(warehouse, read_raw_trips(spark, args.source))
         case "select-model":
             demand = warehouse.table(layout.ROUTE_DEMAND).read()
-            return select_model(ModelStore(warehouse, ROUTE_DEMAND_MODEL), demand, args.end)
+            end = args.end or HISTORY_WINDOW.end
+            return select_model(ModelStore(warehouse, ROUTE_DEMAND_MODEL), demand, end)
+        case "import-model":
+            model = load_outside_model(spark, args.model)
+            return ModelStore(warehouse, ROUTE_DEMAND_MODEL).save(model, imported_from=args.model)
+        case "deliver-forecast":
+            return forecasts.plan_delivery(warehouse, _forecast(warehouse, args))
+        case "split-forecast":
+            return forecasts.split_stored_forecast(warehouse, args.table)
         case "plan":
             periods, inputs = PeriodRange(args.first, args.last), _planning_inputs(warehouse, args)
-            orders = deployment.plan_periods(warehouse, *inputs, periods)
+            drivable = _drivable(warehouse, args)
+            orders = deployment.plan_periods(warehouse, *inputs, periods, drivable)
             return orders.where(periods.contains())
+        case "plan-observed":
+            window = _history_window(warehouse, args)
+            return deployment.plan_observed_hours(warehouse, args.source or [], window)
         case "plan-days":
             days = [args.day + timedelta(days=offset) for offset in range(args.days)]
-            inputs = _planning_inputs(warehouse, args)
-            return deployment.plan_days(warehouse, *inputs, days, args.run_id)
+            inputs, drivable = _planning_inputs(warehouse, args), _drivable(warehouse, args)
+            return deployment.plan_days(warehouse, *inputs, days, args.run_id, drivable)
         case "plan-from-model":
             return plan_from_model(warehouse, args.day, args.version)
         case "plan-carry-over":
@@ -263,13 +302,15 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> object:
             schedule.write.csv(f"{args.to}/schedule", header=True)
         case "score":
             return score_with_version(warehouse, spark.read.parquet(args.lines), args.version)
+        case "score-file":
+            score_with_file(spark.read.parquet(args.lines), args.model).write.parquet(args.to)
         case "load-routes":
             maintenance.store_routes(warehouse, spark.read.parquet(args.folder))
         case "merge-deliveries":
             return maintenance.merge_deliveries(warehouse, args.source)
         case "restate":
-            raw, periods = read_raw_trips(spark, args.source), PeriodRange(args.first, args.last)
-            pickups = maintenance.restate_zone_pickups(warehouse, raw, periods)
+            periods = PeriodRange(args.first, args.last)
+            pickups = maintenance.restate_from_deliveries(warehouse, args.source, periods)
             return pickups.where(periods.contains())
         case "merge-uploads":
             uploads = maintenance.import_uploads(warehouse, args.uploads)
@@ -301,10 +342,28 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> object:
     return None
 
 
+def _window(args: argparse.Namespace, default: TimeWindow) -> TimeWindow:
+    return TimeWindow(args.start or default.start, args.end or default.end)
+
+
+def _history_window(warehouse: Warehouse, args: argparse.Namespace) -> TimeWindow:
+    """An end that is not given stays as the warehouse has it."""
+    return _window(args, history.stored_window(warehouse) or history.OPEN_WINDOW)
+
+
 def _planning_inputs(warehouse: Warehouse, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return _forecast(warehouse, args), _routes(warehouse, args)
+
+
+def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if args.forecast is None:
+        return warehouse.find(layout.FORECAST.name)
     schema = StructType.fromDDL(schemas.ROUTE_FORECAST)
-    forecast = read_checked(warehouse.spark.read, [args.forecast], schema, schema.names)
-    return forecast, _routes(warehouse, args)
+    return read_checked(warehouse.spark.read, [args.forecast], schema, schema.names)
+
+
+def _drivable(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
+    return deployment.drivable_routes(warehouse) if args.routes is None else None
 
 
 def _routes(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:

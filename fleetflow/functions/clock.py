@@ -149,6 +149,11 @@ class PeriodRange:
         first = _period(midnight(day))
         return cls(first, first + HOURS_PER_DAY)
 
+    @classmethod
+    def between(cls, start: datetime, end: datetime) -> Self:
+        """The periods from that of ``start`` to that of ``end``."""
+        return cls(_period(start), _period(end))
+
     def contains(self, period: ColumnOrName = "period") -> Column:
         return as_column(period).between(self.first, self.last)
 

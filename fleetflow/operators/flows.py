@@ -6,6 +6,7 @@ so the same totals and the same planning apply to each.
 """
 
 from collections.abc import Callable
+from dataclasses import astuple
 from datetime import datetime, timedelta
 from operator import gt, lt
 
@@ -84,14 +85,25 @@ def forecast_of_days(forecast: DataFrame, window: TimeWindow) -> DataFrame:
         by_month = beyond(month, bound.month) | ((month == bound.month) & by_day)
         return beyond(year, bound.year) | ((year == bound.year) & by_month)
 
+    if "period_day" in forecast.columns:
+        # A stored forecast's partitions are yyyyMMdd, or yyyyMM00 for a whole month.
+        first, last = (end.year * 10_000 + end.month * 100 + end.day for end in astuple(window))
+        partition, first_month = F.col("period_day"), first // 100 * 100
+        forecast = forecast.where(partition.between(first, last) | (partition == first_month))
     return forecast.where(on_or(gt, window.start) & on_or(lt, window.end))
 
 
-def forecast_reaching(forecast: DataFrame, routes: DataFrame, window: TimeWindow) -> DataFrame:
-    """The days of the forecast whose flows can depart or arrive within ``window``."""
+def travel_time_range(routes: DataFrame) -> tuple[timedelta, timedelta]:
+    """The least and the most time after which a flow touches a zone; its departure counts as 0."""
     extremes = routes.agg(F.min("avg_minutes"), F.max("avg_minutes")).first()
     lags = [timedelta(minutes=minutes or 0) for minutes in (0, *extremes)]
-    departures = TimeWindow(shifted(window.start, -max(lags)), shifted(window.end, -min(lags)))
+    return min(lags), max(lags)
+
+
+def forecast_reaching(forecast: DataFrame, routes: DataFrame, window: TimeWindow) -> DataFrame:
+    """The days of the forecast whose flows can depart or arrive within ``window``."""
+    earliest, latest = travel_time_range(routes)
+    departures = TimeWindow(shifted(window.start, -latest), shifted(window.end, -earliest))
     return forecast_of_days(forecast, departures)
 
 

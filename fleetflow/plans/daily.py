@@ -1,30 +1,30 @@
 """The whole daily run: from raw trips to the next day's orders and reports."""
 
-from datetime import date, datetime
+import math
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY
 from fleetflow.functions.clock import HOURS_PER_DAY, PeriodRange, TimeWindow, midnight
-from fleetflow.functions.zones import are_known_zones
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
 from fleetflow.models.scoring import fractional_forecast, predict_routes
 from fleetflow.models.selection import refit_selected
-from fleetflow.operators import reports
-from fleetflow.operators.balance import ZONE_HOUR
+from fleetflow.operators.flows import forecast_of_days, travel_time_range
 from fleetflow.plans.deployment import (
     SCHEDULE_SCHEMA,
     export_schedule,
-    plan_days,
-    plan_periods,
-    stored_balance,
+    replan_range,
+    stored_plan,
     stored_routes,
 )
-from fleetflow.plans.history import update_history
+from fleetflow.plans.forecasts import store_forecast
+from fleetflow.plans.history import Sources, demand_history, stored_window, update_history
+from fleetflow.session import checkpointed
 from fleetflow.sources import layout
 from fleetflow.sources.schemas import STORED_ORDERS
+from fleetflow.sources.tables import Marks
 from fleetflow.sources.warehouse import Warehouse
 
 
@@ -36,45 +36,49 @@ class DailyReports(NamedTuple):
 
 
 def run_daily(
-    warehouse: Warehouse, source: str, day: date, history_start: datetime, run_id: str = "daily"
+    warehouse: Warehouse,
+    sources: Sources,
+    day: date,
+    history_start: datetime,
+    run_id: str = "daily",
 ) -> DailyReports:
     """Update the history, refit the selected model, then forecast, plan and report on ``day``.
 
-    Only new and changed deliveries are read. Every later step publishes its result together with
-    the run's identity. So the same call finishes a run that stopped and plans nothing after one
-    that succeeded. Another ``run_id`` plans the day again, for instance after a late delivery.
+    Only new and changed files are read, and other days keep their forecast, orders and reports.
+    Every later step publishes its result together with the run's identity. So the same call
+    finishes a run that stopped and plans nothing after one that succeeded. Another ``run_id`` plans
+    the day again, for instance after a late delivery.
     """
-    run_id = f"{run_id} for {day} from {source} since {history_start}"
-    # The stored history has no end, so it is the same for all days. The model stops at ``day``.
-    update_history(warehouse, source, TimeWindow(history_start, datetime.max))
-    routes = stored_routes(warehouse)
-
-    models = ModelStore(warehouse, ROUTE_DEMAND_MODEL)
-    forecast, marks = warehouse.table(layout.MODEL_FORECAST), {"forecast": run_id}
-    if not forecast.is_done(marks):
+    run_id = f"{run_id} for {day} from {sources} since {history_start}"
+    # This window has no end, so it is the same for all days. The model stops at ``day``.
+    window = TimeWindow(history_start, datetime.max)
+    update_history(warehouse, sources, stored_window(warehouse) or window)
+
+    marks = {f"plan {day}": run_id}
+    if not warehouse.table(layout.ORDERS).is_done(marks):
+        models = ModelStore(warehouse, ROUTE_DEMAND_MODEL)
+        history = demand_history(warehouse, window)
         if models.notes().get("run_id") != run_id:
-            history = warehouse.table(layout.ROUTE_DEMAND).read()
             refit_selected(models, history, midnight(day), run_id=run_id)
-        predictions = predict_routes(models.load(), routes, midnight(day), HOURS_PER_DAY)
-        forecast.overwrite(fractional_forecast(predictions), marks)
-
-    # A trip with one unreadable zone counts at its known end, but no vehicle can be sent to or
-    # from the zone that stands for such ids.
-    drivable = routes.where(are_known_zones("pu_zone", "do_zone"))
-    plan_days(warehouse, forecast.read(), routes, [day], run_id, drivable)
-    return _export_reports(warehouse, routes, day, run_id)
+        # Vehicles that leave the evening before arrive in the day's first hours.
+        routes = stored_routes(warehouse)
+        lead = math.ceil(travel_time_range(routes)[1] / timedelta(hours=1))
+        first_hour, hours = midnight(day) - timedelta(hours=lead), lead + HOURS_PER_DAY
+        predictions = predict_routes(models.load(), routes, first_hour, hours, history)
+        _plan_day(warehouse, predictions, day, marks)
+    return _export_reports(warehouse, day, run_id)
 
 
 def plan_from_model(warehouse: Warehouse, day: date, version: int | None = None) -> DataFrame:
     """Replace and return the orders of ``day``, from a stored model version or the latest.
 
-    Nothing is trained. The forecast covers all stored routes and is stored unrounded.
+    Nothing is trained. The forecast covers all stored routes in the day's own 24 hours, and is
+    stored unrounded.
     """
     model = ModelStore(warehouse, ROUTE_DEMAND_MODEL).load(version)
-    routes, periods = stored_routes(warehouse), PeriodRange.of_day(day)
-    predictions = predict_routes(model, routes, midnight(day), HOURS_PER_DAY)
-    forecast = warehouse.store(layout.MODEL_FORECAST, fractional_forecast(predictions))
-    return plan_periods(warehouse, forecast, routes, periods).where(periods.contains())
+    routes, history = stored_routes(warehouse), warehouse.table(layout.ROUTE_DEMAND).read()
+    predictions = predict_routes(model, routes, midnight(day), HOURS_PER_DAY, history)
+    return _plan_day(warehouse, predictions, day)
 
 
 def trips_to_deployment(spark: SparkSession, data_dir: str, day: date = PLAN_DAY) -> DataFrame:
@@ -89,21 +93,24 @@ def trips_to_deployment(spark: SparkSession, data_dir: str, day: date = PLAN_DAY
     )
 
 
-def _export_reports(
-    warehouse: Warehouse, routes: DataFrame, day: date, run_id: str
-) -> DailyReports:
+def _plan_day(
+    warehouse: Warehouse, predictions: DataFrame, day: date, marks: Marks | None = None
+) -> DataFrame:
+    forecast = checkpointed(fractional_forecast(predictions))
+    of_the_day = forecast_of_days(forecast, TimeWindow.of_days(day, 1))
+    store_forecast(warehouse, of_the_day, layout.MODEL_FORECAST)
+    return replan_range(warehouse, forecast, PeriodRange.of_day(day), marks)
+
+
+def _export_reports(warehouse: Warehouse, day: date, run_id: str) -> DailyReports:
     versions = warehouse.versioned(f"reports/{day}")
     latest = versions.latest()
     is_done = latest.record.get("run_id") == run_id
     subfolder = latest.record["folder"] if is_done else versions.new_subfolder()
     folders = DailyReports(*(versions.path(f"{subfolder}/{name}") for name in DailyReports._fields))
     if not is_done:
-        on_the_day = PeriodRange.of_day(day).contains()
-        balance = stored_balance(warehouse).where(on_the_day)
-        orders = warehouse.table(layout.ORDERS).read().where(on_the_day)
-        series = reports.balance_series(balance, orders)
+        series, schedule = stored_plan(warehouse, PeriodRange.of_day(day))
         series.sortWithinPartitions("zone", "period").write.csv(folders.balance_series, header=True)
-        draws = orders.join(balance.where(F.isnotnull("deficit")), ZONE_HOUR)
-        export_schedule(reports.schedule(draws, routes), folders.schedule)
+        export_schedule(schedule, folders.schedule)
         versions.publish({"run_id": run_id, "folder": subfolder}, after=latest)
     return folders

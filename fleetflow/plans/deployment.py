@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.defaults import PLAN_PERIODS, REPORT_ZONE
-from fleetflow.functions.clock import PeriodRange
+from fleetflow.functions.clock import PeriodRange, TimeWindow
+from fleetflow.functions.zones import are_known_zones
 from fleetflow.operators import reports
 from fleetflow.operators.allocation import donor_candidates, fill_deficits
-from fleetflow.operators.balance import ZONE_HOUR, zone_balance, zone_totals
+from fleetflow.operators.balance import ZONE_HOUR, with_imbalance, zone_balance, zone_totals
 from fleetflow.operators.flows import projected_flows
-from fleetflow.operators.reports import SCHEDULE_ORDER
+from fleetflow.operators.reports import ORDER_COLUMNS, RANKING_DECIMALS, SCHEDULE_ORDER
+from fleetflow.operators.routes import zone_links
 from fleetflow.operators.stock_allocation import carry_over_draws, least_distance_moves, plan_totals
+from fleetflow.plans.history import Sources, update_history
 from fleetflow.plans.maintenance import merge_uploads, store_routes
-from fleetflow.session import checkpointed, concurrently, scratch_folder
+from fleetflow.session import checkpointed, computed_once, concurrently, scratch_folder
 from fleetflow.sources import layout
 from fleetflow.sources.catalog import measure
 from fleetflow.sources.schemas import (
@@ -27,7 +30,7 @@ from fleetflow.sources.schemas import (
     STORED_ORDERS,
     ZONE_ROUTES,
 )
-from fleetflow.sources.tables import StoredTable, TableSpec
+from fleetflow.sources.tables import Marks, StoredTable, TableSpec
 from fleetflow.sources.warehouse import Warehouse
 
 # Each snapshot table with the measure of the balance that it holds.
@@ -40,8 +43,8 @@ SCHEDULE_SCHEMA = (
 def setup_planning(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame) -> DataFrame:
     """Start afresh: four empty planning tables, and five stacked views over the forecast.
 
-    Returns ``(object_name, kind, row_count)`` for all nine. The views last for this session. The
-    zone totals are computed once, for all four views that rest on them.
+    Returns ``(object_name, kind, row_count)`` for all nine. The views last for this session. They
+    hold no rows of their own, so they show whatever is added to the forecast's table later.
     """
     tables = [warehouse.table(spec) for spec in (*SNAPSHOTS, layout.ORDERS)]
     concurrently(warehouse.spark, StoredTable.clear, tables)
@@ -49,7 +52,7 @@ def setup_planning(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame)
 
     projected_flows(forecast, routes).createOrReplaceTempView("v_flows")
     kinds["v_flows"] = "view"
-    balance = checkpointed(zone_balance(warehouse.spark.table("v_flows")))
+    balance = zone_balance(warehouse.spark.table("v_flows"))
     for name in ("demand", "supply", "surplus", "deficit"):
         rows = balance.where(F.isnotnull(name)).select(*ZONE_HOUR, name)
         rows.createOrReplaceTempView(f"v_{name}")
@@ -61,7 +64,8 @@ def setup_planning(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame)
         )
         for name, kind in kinds.items()
     ]
-    return reduce(DataFrame.unionByName, counts)
+    with computed_once(balance):
+        return checkpointed(reduce(DataFrame.unionByName, counts))
 
 
 def refresh_snapshots(warehouse: Warehouse, forecast: DataFrame, routes: DataFrame) -> DataFrame:
@@ -86,11 +90,31 @@ def stored_balance(warehouse: Warehouse) -> DataFrame:
 
 def stored_routes(warehouse: Warehouse) -> DataFrame:
     """The warehouse's route table. Planning without one would cancel all orders, so that fails."""
-    table = warehouse.table(layout.ROUTES)
-    if not table.exists():
-        raise LookupError(f"{table.name} has not been loaded")
-    table.register()
-    return warehouse.spark.table(table.name)
+    return warehouse.find(layout.ROUTES.name)
+
+
+def drivable_routes(warehouse: Warehouse) -> DataFrame:
+    """The stored routes along which vehicles can be sent.
+
+    Where routes are measured from trips, zone 0 stands for all unreadable ids. Such a trip counts
+    at its known end, but no vehicle can go to or from that zone. A loaded route table holds as it
+    is.
+    """
+    routes = stored_routes(warehouse)
+    is_measured = layout.TRIPS.name in warehouse.table(layout.ROUTES).marks()
+    return routes.where(are_known_zones("pu_zone", "do_zone")) if is_measured else routes
+
+
+def stored_plan(
+    warehouse: Warehouse, periods: PeriodRange | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The chart data and dispatch schedule of all zones, from stored tables alone."""
+    wanted = periods.contains() if periods else F.lit(True)
+    current = stored_balance(warehouse).where(wanted)
+    orders = warehouse.table(layout.ORDERS).read().where(wanted)
+    draws = orders.join(warehouse.table(layout.DEFICIT).read(), ZONE_HOUR)
+    schedule = reports.schedule(draws, stored_routes(warehouse))
+    return reports.balance_series(current, orders), schedule
 
 
 def stored_reports(warehouse: Warehouse, zone: int) -> tuple[DataFrame, DataFrame]:
@@ -116,19 +140,69 @@ def stored_reports(warehouse: Warehouse, zone: int) -> tuple[DataFrame, DataFram
 
 
 def plan_periods(
-    warehouse: Warehouse, forecast: DataFrame, routes: DataFrame, periods: PeriodRange
+    warehouse: Warehouse,
+    forecast: DataFrame,
+    routes: DataFrame,
+    periods: PeriodRange,
+    drivable: DataFrame | None = None,
 ) -> DataFrame:
     """Refresh the snapshots, replace the stored orders of ``periods`` and return the order table.
 
     The range applies to balances and not to the forecast, since a trip that leaves before the
-    first period can still arrive within it.
+    first period can still arrive within it. Orders follow the ``drivable`` routes, by default all.
     """
     current = refresh_snapshots(warehouse, forecast, routes)
     orders = warehouse.table(layout.ORDERS)
-    orders.replace_periods(periods, fill_deficits(current.where(periods.contains()), routes))
+    drivable = routes if drivable is None else drivable
+    orders.replace_periods(periods, fill_deficits(current.where(periods.contains()), drivable))
     return orders.read()
 
 
+def replan_range(
+    warehouse: Warehouse, forecast: DataFrame, periods: PeriodRange, marks: Marks | None = None
+) -> DataFrame:
+    """Replace the snapshots and the orders of ``periods`` on the stored routes; return those orders.
+
+    All other periods keep both, and so their reports. ``forecast`` need only hold the flows that
+    depart or arrive in the range. The orders come last and carry the ``marks``.
+    """
+    within = periods.contains()
+    flows = projected_flows(forecast, stored_routes(warehouse))
+    current = checkpointed(zone_balance(flows).where(within))
+
+    def replace(spec: TableSpec) -> None:
+        table = warehouse.table(spec)
+        kept, new = table.read().where(~within), current.where(F.isnotnull(SNAPSHOTS[spec]))
+        table.overwrite(kept.union(new.select(kept.columns)))
+
+    concurrently(warehouse.spark, replace, SNAPSHOTS)
+    orders = warehouse.table(layout.ORDERS)
+    orders.replace_periods(periods, fill_deficits(current, drivable_routes(warehouse)), marks)
+    return orders.read().where(within)
+
+
+def plan_observed_hours(
+    warehouse: Warehouse, sources: Sources, window: TimeWindow | None = None
+) -> DataFrame:
+    """Update the history, and store the orders that would have balanced each of its hours.
+
+    The plan rests on the stored route demand, route supply and routes alone, and replaces all
+    orders. They are returned as stored, each with the ``avg_distance`` from its donor.
+    """
+    update_history(warehouse, sources, window)
+    demand, supply = (warehouse.read(t.name) for t in (layout.ROUTE_DEMAND, layout.ROUTE_SUPPLY))
+    totals = (
+        demand.unionByName(supply, allowMissingColumns=True)
+        .groupBy(ZONE_HOUR)
+        .agg(F.sum("demand").alias("demand"), F.sum("supply").alias("supply"))
+    )
+    rounded = F.round("avg_distance", RANKING_DECIMALS)
+    routes = drivable_routes(warehouse).withColumn("avg_distance", rounded)
+    orders = warehouse.store(layout.ORDERS, fill_deficits(with_imbalance(totals), routes))
+    distances = zone_links(routes, origin="from_zone", destination="zone")
+    return orders.join(distances, ["zone", "from_zone"]).select(*ORDER_COLUMNS, "avg_distance")
+
+
 def plan_days(
     warehouse: Warehouse,
     forecast: DataFrame,

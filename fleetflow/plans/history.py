@@ -1,23 +1,20 @@
 """Loading observed history: from raw deliveries to the tables that models and reports read.
 
-Trips are stored by delivery, together with a fingerprint of the files they came from. Each table
-built on them records the version that it reflects. A load therefore reads only the deliveries that
-differ and rewrites only the months that they change, and one that stopped is finished by the next.
+Each table built on the stored trips records the version that it reflects. An update therefore reads
+only the batches of trips that differ and rewrites only the months that they change, and one that
+stopped is finished by the next.
 """
 
-import logging
-import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetflow.defaults import HISTORY_WINDOW
-from fleetflow.functions.clock import TimeWindow, seconds_between
-from fleetflow.functions.columns import quotient
-from fleetflow.functions.zones import dropoff_zone, pickup_zone, route_key
+from fleetflow.functions.clock import TimeWindow
+from fleetflow.functions.zones import dropoff_zone, pickup_zone
 from fleetflow.operators import routes
 from fleetflow.operators.flows import count_flows, route_demand, route_supply, trip_flows
 from fleetflow.operators.quality import delivery_quality
@@ -27,19 +24,21 @@ from fleetflow.operators.trips import (
     ZONE_COLUMNS,
     clean_trips,
     cleaning_status,
-    has_plausible_duration,
     with_zone_ids,
 )
+from fleetflow.plans.ingest import TripSource, load_source, trips_picked_up
 from fleetflow.plans.maintenance import store_routes
 from fleetflow.plans.route_pairs import pair_deficit, pair_surplus, route_loads
-from fleetflow.session import checkpointed
+from fleetflow.session import checkpointed, computed_once
 from fleetflow.sources import layout
 from fleetflow.sources.catalog import measure, publish_lasting_view
-from fleetflow.sources.deliveries import delivery_fingerprints, read_checked, read_deliveries
 from fleetflow.sources.schemas import BOROUGHS, RAW_TRIPS, RAW_ZONES
 from fleetflow.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+# A folder of monthly deliveries, or any number of described sources.
+Sources = str | Sequence[TripSource]
+
+OPEN_WINDOW = TimeWindow(HISTORY_WINDOW.start, datetime.max)
 
 # The six history tables, each with the column that is totalled to check it.
 HISTORY_TABLES = {
@@ -52,83 +51,71 @@ HISTORY_TABLES = {
 }
 
 
-def ingest_trips(warehouse: Warehouse, source: str) -> DataFrame:
-    """Make the stored trips the usable ones of all deliveries under ``source``, and return them.
-
-    Only new and changed deliveries are read, without a shuffle; those that are gone are removed.
-    If a file lacks a trip column, the load fails and nothing changes.
-    """
-    table = warehouse.table(layout.TRIPS)
-    offered, known = delivery_fingerprints(warehouse.spark, source), table.marks()
-    marks = dict.fromkeys(known, "withdrawn") | {str(one): files for one, files in offered.items()}
-    if not table.is_done(marks):
-        changed = [name for name, files in marks.items() if known.get(name) != files]
-        raw = read_deliveries(warehouse.spark, source, [d for d in offered if str(d) in changed])
-        table.replace_partitions(changed, clean_trips(raw, "delivery"), marks)
-    stored = table.read().select(*TRIP_COLUMNS)
-    log.info("Stored %d rows in %s", stored.count(), table.name)
-    return stored
-
-
-def ingest_source(
-    warehouse: Warehouse, name: str, pattern: str, columns: Mapping[str, str]
-) -> DataFrame:
-    """Replace the rows of the source ``name`` in the table of all sources, and return that table.
+def update_history(
+    warehouse: Warehouse, sources: Sources, window: TimeWindow | None = None, afresh: bool = False
+) -> None:
+    """Bring trips, routes, route demand and route supply in line with ``sources``.
 
-    ``pattern`` matches the source's Parquet folders, as in ``/data/meters/yr=*/mo=*``. ``columns``
-    gives the source's name, in any case, for each trip column that it calls otherwise. Numeric
-    zones become text. If a file lacks one of the columns, the load fails and nothing changes.
+    The result is that of a full rebuild. Sources that are not named keep their trips. Demand and
+    supply cover the pickups within ``window``; without one, the warehouse keeps the window it has.
     """
-    if not re.fullmatch(r"[A-Za-z][\w-]*", name, re.ASCII):
-        raise ValueError(f"A source's name must be a plain word, not {name!r}")
-    if unknown := sorted(columns.keys() - set(TRIP_COLUMNS)):
-        raise ValueError(f"Trips have no columns {unknown}")
-    spark = warehouse.spark
-    found = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(pattern).schema
-    by_name = {field.name.lower(): field for field in found}
-    fields = []
-    for theirs in (columns.get(ours, ours) for ours in TRIP_COLUMNS):
-        if theirs.lower() not in by_name:
-            raise ValueError(f"{pattern} lacks the column {theirs}")
-        fields.append(by_name[theirs.lower()])
-
-    schema = StructType(fields)
-    reader = spark.read.option("recursiveFileLookup", True)
-    raw = read_checked(reader, [pattern], schema, schema.names).toDF(*TRIP_COLUMNS)
-    table = warehouse.table(layout.SOURCE_TRIPS)
-    table.replace_partitions([name], clean_trips(raw).withColumn("source", F.lit(name)))
-    stored = table.read()
-    log.info("Stored %d rows in %s", stored.count(), table.name)
-    return stored
-
-
-def update_history(warehouse: Warehouse, source: str, window: TimeWindow) -> None:
-    """Bring trips, routes, route demand and route supply in line with ``source``.
-
-    The result is that of a full rebuild. Demand and supply cover the pickups within ``window``.
-    """
-    ingest_trips(warehouse, source)
+    if isinstance(sources, str):
+        sources = [TripSource.of_deliveries(warehouse.spark, sources)]
+    for source in sources:
+        load_source(warehouse, source, afresh)
+    if not warehouse.table(layout.TRIPS).exists():
+        raise LookupError(f"No trips have been loaded into {warehouse.location}")
     _update_routes(warehouse)
-    _update_hourly_counts(warehouse, window)
+    _update_hourly_counts(warehouse, window or stored_window(warehouse) or OPEN_WINDOW)
+
 
+def build_history(warehouse: Warehouse, sources: Sources, window: TimeWindow | None = None) -> None:
+    """Write and register all six history tables anew, which also repairs a damaged one."""
+    update_history(warehouse, sources, window, afresh=True)
+    _update_route_pairs(warehouse)
 
-def build_history(warehouse: Warehouse, source: str, window: TimeWindow) -> set[str]:
-    """Update and register all six history tables; return the names of those that were current."""
+
+def resume_history(
+    warehouse: Warehouse, sources: Sources, window: TimeWindow | None = None
+) -> set[str]:
+    """Finish or update all six history tables; return the names of those that were current."""
     tables = [warehouse.table(spec) for spec in HISTORY_TABLES]
-    before = {table: table.versions.latest().number for table in tables}
-    update_history(warehouse, source, window)
+    before = {table: table.version_mark() for table in tables}
+    update_history(warehouse, sources, window)
     _update_route_pairs(warehouse)
-    return {table.spec.name for table in tables if table.versions.latest().number == before[table]}
+    return {table.spec.name for table in tables if table.version_mark() == before[table]}
+
+
+def stored_window(warehouse: Warehouse) -> TimeWindow | None:
+    """The pickups that the stored route demand covers, if there is any."""
+    written = warehouse.table(layout.ROUTE_DEMAND).marks().get("window")
+    return TimeWindow(*map(datetime.fromisoformat, written.split(" to "))) if written else None
+
+
+def demand_history(warehouse: Warehouse, window: TimeWindow) -> DataFrame:
+    """Route demand within ``window``, whichever window the warehouse has.
+
+    Pickups outside the stored window are counted from the stored trips, and no table changes. The
+    hour at such a border may come in two rows.
+    """
+    stored, instant = stored_window(warehouse), timedelta.resolution
+    uncovered = []
+    if window.start < stored.start:
+        uncovered.append(TimeWindow(window.start, stored.start - instant))
+    if window.end > stored.end:
+        uncovered.append(TimeWindow(stored.end + instant, window.end))
+    history = warehouse.table(layout.ROUTE_DEMAND).read()
+    for gap in uncovered:
+        trips = with_zone_ids(trips_picked_up(warehouse, gap))
+        history = history.unionByName(route_demand(trip_flows(trips)))
+    return history.where(window.contains("period_ts"))
 
 
 def build_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mean trip distance of every ordered zone pair under its route key."""
     raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
     trips = with_zone_ids(clean_trips(raw))
-    warehouse = Warehouse.scratch(spark)
-    stored = warehouse.store(layout.ROUTE_DISTANCES, routes.route_distances(trips))
-    log.info("Stored %d rows in %s", stored.count(), warehouse.name_of(layout.ROUTE_DISTANCES.name))
-    return stored
+    return Warehouse.scratch(spark).store(layout.ROUTE_DISTANCES, routes.route_distances(trips))
 
 
 def route_distances_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,16 +131,23 @@ def quarantine_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_history_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the seven history views for SQL users, and count each by its name.
-
-    They last for this session. The flows are computed once, for all five views that rest on them.
-    """
+    """Publish the seven history views for SQL users, and count each by its name."""
     raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
-    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
     zones = spark.read.schema(RAW_ZONES).parquet(f"{data_dir}/raw_zones.parquet")
     boroughs = spark.read.schema(BOROUGHS).parquet(f"{data_dir}/boroughs.parquet")
+    return publish_views(raw, zones, boroughs, HISTORY_WINDOW)
+
+
+def publish_views(
+    raw: DataFrame, zones: DataFrame, boroughs: DataFrame, window: TimeWindow
+) -> DataFrame:
+    """Publish the history views for this session, and return their ``(view_name, row_count)``.
 
-    checkpointed(count_flows(trips)).createOrReplaceTempView("flows")
+    The views hold no rows of their own, so they show whatever is added to their tables later.
+    """
+    spark = raw.sparkSession
+    trips = with_zone_ids(clean_trips(raw)).where(window.contains("pickup_ts"))
+    count_flows(trips).createOrReplaceTempView("flows")
     flows = spark.table("flows")
     loads = route_loads(flows)
     views = {
@@ -166,8 +160,9 @@ def publish_history_views(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    counts = reduce(DataFrame.unionByName, [measure(spark, name) for name in ("flows", *views)])
-    return counts.select(F.col("name").alias("view_name"), "row_count")
+    with computed_once(flows):
+        counts = reduce(DataFrame.unionByName, [measure(spark, name) for name in ("flows", *views)])
+        return checkpointed(counts.select(F.col("name").alias("view_name"), "row_count"))
 
 
 def hourly_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,42 +180,22 @@ def hourly_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _update_routes(warehouse: Warehouse) -> None:
-    """Sums are kept per delivery and never subtracted, so no rounding error builds up in a mean."""
+    """Sums are kept per batch and are exact, so the means do not depend on how trips were loaded."""
     trips, totals = warehouse.table(layout.TRIPS), warehouse.table(layout.ROUTE_TOTALS)
-    marks = {"trips": str(trips.versions.latest().number)}
+    marks = trips.version_mark()
     if not totals.is_done(marks):
-        changed = trips.changed_since(int(totals.marks().get("trips", 0)))
-        seconds = F.when(has_plausible_duration(), seconds_between("pickup_ts", "dropoff_ts"))
-        sums = (
-            with_zone_ids(trips.read(changed))
-            .groupBy("delivery", *ZONE_COLUMNS)
-            .agg(
-                F.count("*").alias("trips"),
-                F.sum("distance").alias("distance"),
-                F.count(seconds).alias("timed_trips"),
-                F.sum(seconds).alias("seconds"),
-            )
-        )
-        totals.replace_partitions(changed, sums.hint("rebalance", "delivery"), marks)
-
+        changed = trips.changed_since(trips.version_in(totals))
+        sums = routes.route_totals(with_zone_ids(trips.read(changed)), "batch")
+        totals.replace_partitions(changed, sums.hint("rebalance", "batch"), marks)
     if not warehouse.table(layout.ROUTES).is_done(marks):
-        minutes = quotient(F.sum("seconds"), 60 * F.nullifzero(F.sum("timed_trips")))
-        means = (
-            totals.read()
-            .groupBy(*ZONE_COLUMNS)
-            .agg(
-                (F.sum("distance") / F.sum("trips")).alias("avg_distance"),
-                minutes.alias("avg_minutes"),
-            )
-        )
-        store_routes(warehouse, means.withColumn("route_key", route_key()), marks)
+        store_routes(warehouse, routes.measured_routes(totals.read()), marks)
 
 
 def _update_hourly_counts(warehouse: Warehouse, window: TimeWindow) -> None:
-    """Count the changed deliveries as they are now, less what they contributed before."""
+    """Count the changed batches as they are now, less what they contributed before."""
     trips = warehouse.table(layout.TRIPS)
-    version = trips.versions.latest().number
-    marks = {"trips": str(version), "window": f"{window.start} to {window.end}"}
+    version, rebuilt = trips.versions.latest().number, int(trips.marks().get("rebuilt", 0))
+    marks = trips.version_mark() | {"window": f"{window.start} to {window.end}"}
     flow_changes = {}
     for spec, count, measure_name in (
         (layout.ROUTE_DEMAND, route_demand, "demand"),
@@ -229,8 +204,9 @@ def _update_hourly_counts(warehouse: Warehouse, window: TimeWindow) -> None:
         table = warehouse.table(spec)
         if table.is_done(marks):
             continue
-        known = table.marks()
-        since = int(known["trips"]) if known.get("window") == marks["window"] else 0
+        since = trips.version_in(table)
+        if since < rebuilt or table.marks().get("window") != marks["window"]:
+            since = 0
         if since not in flow_changes:
             changed = trips.changed_since(since)
             in_window = window.contains("pickup_ts")
@@ -252,14 +228,14 @@ def _update_hourly_counts(warehouse: Warehouse, window: TimeWindow) -> None:
 def _update_route_pairs(warehouse: Warehouse) -> None:
     """Compare inbound and outbound routes again in the months in which either has changed."""
     demand, supply = warehouse.table(layout.ROUTE_DEMAND), warehouse.table(layout.ROUTE_SUPPLY)
-    marks = {side.spec.name: str(side.versions.latest().number) for side in (demand, supply)}
+    marks = demand.version_mark() | supply.version_mark()
     for spec, compare in ((layout.PAIR_SURPLUS, pair_surplus), (layout.PAIR_DEFICIT, pair_deficit)):
         table = warehouse.table(spec)
         if table.is_done(marks):
             continue
         months = set()
         for side in (demand, supply):
-            months |= side.changed_since(int(table.marks().get(side.spec.name, 0)))
+            months |= side.changed_since(side.version_in(table))
         outbound = demand.read(months).withColumnRenamed("period_ts", "pu_ts")
         inbound = supply.read(months).withColumnsRenamed({"period_ts": "do_ts", "supply": "demand"})
         flow_ends = outbound.unionByName(inbound, allowMissingColumns=True).withColumns(
@@ -285,8 +261,7 @@ def history_summary(warehouse: Warehouse, reused: Collection[str] | None = None)
 def strict_route_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Mean distances over trips with two usable zone ids; the refused texts go to a table."""
     checked = checkpointed(routes.checked_routes(trips))
-    refused = warehouse.store(layout.REFUSED_ZONES, routes.refused_zone_texts(checked))
-    log.info("Stored %d rows in %s", refused.count(), warehouse.name_of(layout.REFUSED_ZONES.name))
+    warehouse.table(layout.REFUSED_ZONES).overwrite(routes.refused_zone_texts(checked))
     return routes.accepted_routes(checked)
 
 

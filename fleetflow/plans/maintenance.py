@@ -12,6 +12,7 @@ from fleetflow.functions.clock import PeriodRange
 from fleetflow.operators.flows import route_demand, trip_flows, zone_demand
 from fleetflow.operators.routes import is_usable_upload, uploaded_distances, with_distances
 from fleetflow.operators.trips import clean_trips, with_zone_ids
+from fleetflow.plans.ingest import TripSource, load_source, trips_picked_up
 from fleetflow.session import checkpointed
 from fleetflow.sources import catalog, layout
 from fleetflow.sources.deliveries import Delivery, delivery_fingerprints, read_deliveries
@@ -71,6 +72,15 @@ def restate_zone_pickups(warehouse: Warehouse, raw: DataFrame, periods: PeriodRa
     return table.read()
 
 
+def restate_from_deliveries(warehouse: Warehouse, source: str, periods: PeriodRange) -> DataFrame:
+    """Load the new files under ``source``, and restate ``periods`` from the stored trips.
+
+    Only the batches with a pickup in the months of ``periods`` are opened.
+    """
+    load_source(warehouse, TripSource.of_deliveries(warehouse.spark, source))
+    return restate_zone_pickups(warehouse, trips_picked_up(warehouse, periods.hours()), periods)
+
+
 def import_uploads(warehouse: Warehouse, folder: str) -> DataFrame:
     """Name a folder of uploaded route distances under their declared schema, without copying it."""
     name = warehouse.name_of(UPLOADS_TABLE)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.functions.clock import TimeWindow
-from fleetflow.plans.history import ingest_trips
+from fleetflow.plans.ingest import ingest_trips
 from fleetflow.plans.maintenance import store_routes
 from fleetflow.sources import layout
 from fleetflow.sources.catalog import publish_lasting_view

@@ -13,7 +13,15 @@ from fleetflow.operators import (
     stock_allocation,
     trips,
 )
-from fleetflow.plans import daily, deployment, history, maintenance, publishing, route_pairs
+from fleetflow.plans import (
+    daily,
+    deployment,
+    forecasts,
+    history,
+    maintenance,
+    publishing,
+    route_pairs,
+)
 
 QUERIES = {
     "rank_donors": allocation.rank_donors,
@@ -56,6 +64,7 @@ QUERIES = {
     "plan_with_carry_over": deployment.plan_with_carry_over,
     "plan_from_stored_routes": deployment.plan_from_stored_routes,
     "report_stored_plan": deployment.report_stored_plan,
+    "forecast_from_recent_demand": forecasts.forecast_from_recent_demand,
     "build_route_distances": history.build_route_distances,
     "route_distances_strict": history.route_distances_strict,
     "quarantine_raw_trips": history.quarantine_raw_trips,

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 16 * 1024**2
+SMALL_WRITE_BYTES = 128 * 1024**2
 CONCURRENT_JOBS = 4
 
 SESSION_SETTINGS = {
@@ -64,13 +66,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[None]:
+    """Within the block, all queries that rest on ``rows`` share one computation of them."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Make ``lookup`` the broadcast side of a join if Spark's statistics show it to be small.
 
     A larger one is left to the planner, which shuffles it and splits skewed keys at run time.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` by Spark's statistics, without running anything."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -45,10 +45,12 @@ def register_partitions(
 ) -> None:
     """Name a table with one folder per value of the column ``key``, replacing an earlier entry.
 
-    The entry is completed under another name first, so no reader finds it without partitions.
+    A replacement is completed under another name first, so no reader finds its table emptied.
     """
-    draft = f"{name}__draft"
-    unregister(spark, draft)
+    draft = name
+    if spark.catalog.tableExists(_quoted(name)):
+        draft = f"{name}__draft"
+        unregister(spark, draft)
     spark.sql(
         f"CREATE TABLE {_quoted(draft)} ({schema}) USING parquet "
         f"PARTITIONED BY ({key}) LOCATION {_text(root)}"
@@ -59,8 +61,9 @@ def register_partitions(
             for value, folder in folders.items()
         )
         spark.sql(f"ALTER TABLE {_quoted(draft)} ADD {partitions}")
-    unregister(spark, name)
-    spark.sql(f"ALTER TABLE {_quoted(draft)} RENAME TO {_quoted(name)}")
+    if draft != name:
+        unregister(spark, name)
+        spark.sql(f"ALTER TABLE {_quoted(draft)} RENAME TO {_quoted(name)}")
 
 
 def unregister(spark: SparkSession, name: str) -> None:

@@ -12,6 +12,8 @@ from fleetflow.operators.trips import TRIP_COLUMNS
 from fleetflow.sources import files
 from fleetflow.sources.schemas import RAW_TRIPS
 
+DELIVERY_FOLDERS = "pu_year=*/pu_month=*"
+
 # For each type, a value that no real row holds, as a SQL literal.
 _ABSENT = {
     "string": "'absent column 6f1c29d4b7e8'",
@@ -123,5 +125,5 @@ def read_checked(
 def _delivery_folders(spark: SparkSession, source: str) -> dict[str, Delivery]:
     return {
         folder: Delivery(*(int(part.partition("=")[2]) for part in folder.split("/")[-2:]))
-        for folder in files.matching(spark, f"{source}/pu_year=*/pu_month=*")
+        for folder in files.matching(spark, f"{source}/{DELIVERY_FOLDERS}")
     }

@@ -16,10 +16,24 @@ _ROUTE_HOUR = f"{_ZONE_HOUR}, route_key bigint, period_ts timestamp_ntz"
 _CALENDAR = "year int, month int, day int, hour int"
 _BY_MONTH = {"period": "period"}
 _BY_DAY = {"period": "period", "by_day": True}
+_BY_FORECAST_DAY = {
+    "period": "fcst_year * 1000000L + fcst_month * 10000L + fcst_day * 100L",
+    "by_day": True,
+}
 
 # Observed history
-TRIPS = _table("trips", f"{schemas.TRIPS}, delivery int", key="delivery")
-SOURCE_TRIPS = _table("source_trips", f"source string, {schemas.TRIPS}", key="source")
+SOURCE_FILES = _table(
+    "source_files",
+    "source string, path string, bytes bigint, modified timestamp, mapping string, "
+    "file_id bigint, batch bigint",
+)
+TRIPS = _table(
+    "trips",
+    f"source string, {schemas.TRIPS}, file_id bigint, batch bigint",
+    key="batch",
+    counted=True,
+)
+PICKUP_INDEX = _table("pickup_index", "batch bigint, pickup_month int, trips bigint")
 ROUTE_DEMAND = _table(
     "route_demand", f"{_ROUTE_HOUR}, {_CALENDAR}, demand bigint, observed int", **_BY_MONTH
 )
@@ -43,24 +57,26 @@ DELIVERY_QUALITY = _table(
     "delivery_quality",
     "pu_year int, pu_month int, status string, row_count bigint, repeated bigint, backwards bigint",
 )
-REFUSED_ZONES = _table("refused_zones", "zone_text string, trips bigint")
+REFUSED_ZONES = _table("refused_zones", "zone_text string, trips bigint", counted=True)
 
 # Routes and zones
 ROUTES = _table("routes", schemas.ZONE_ROUTES)
-ROUTE_DISTANCES = _table("route_distances", schemas.ROUTE_DISTANCES)
+ROUTE_DISTANCES = _table("route_distances", schemas.ROUTE_DISTANCES, counted=True)
 ROUTE_TOTALS = _table(
     "route_totals",
-    "pu_zone bigint, do_zone bigint, trips bigint, distance double, timed_trips bigint, "
-    "seconds bigint, delivery int",
-    key="delivery",
+    "pu_zone bigint, do_zone bigint, band int, trips bigint, low_digit bigint, "
+    "middle_digit bigint, high_digit bigint, timed_trips bigint, seconds bigint, batch bigint",
+    key="batch",
 )
 ACCEPTED_UPLOADS = _table("accepted_uploads", schemas.ROUTE_DISTANCES)
 ZONES = _table("zones", schemas.INPUT_SCHEMAS["raw_zones"])
 BOROUGHS = _table("boroughs", schemas.INPUT_SCHEMAS["boroughs"])
 
 # Planning and scoring
-FORECAST = _table("route_forecast", schemas.ROUTE_FORECAST)
-MODEL_FORECAST = _table("model_forecast", FORECAST.schema.replace("demand bigint", "demand double"))
+FORECAST = _table("route_forecast", schemas.ROUTE_FORECAST, **_BY_FORECAST_DAY)
+MODEL_FORECAST = _table(
+    "model_forecast", FORECAST.schema.replace("demand bigint", "demand double"), **_BY_FORECAST_DAY
+)
 ZONE_DEMAND = _table("zone_demand", f"{_ZONE_HOUR}, demand bigint")
 SURPLUS = _table("surplus", f"{_ZONE_HOUR}, surplus bigint")
 DEFICIT = _table("deficit", f"{_ZONE_HOUR}, deficit bigint")

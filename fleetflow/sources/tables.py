@@ -7,17 +7,17 @@ marks to learn whether the change was made. A table has one writer at a time.
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetflow.functions.clock import PeriodRange
 from fleetflow.functions.columns import quotient
+from fleetflow.session import estimated_bytes, spread
 from fleetflow.sources import catalog, files
 from fleetflow.sources.versions import Version, VersionedFolder
 
@@ -28,6 +28,7 @@ Marks = Mapping[str, str]
 Folders = dict[str, str]
 
 WHOLE_MONTH_BYTES = 4 * 1024**2
+THIN_HISTORY_BYTES = 128 * 1024**2
 _PERIODS_PER_DAY, _PERIODS_PER_MONTH = 100, 10_000
 # Null periods and those outside the years 0 to 9999 go to the first or the last month.
 _FIRST_MONTH, _LAST_MONTH = 0, 999_999
@@ -38,10 +39,11 @@ _ONLY_PARTITION = "0"
 class TableSpec:
     """A table's name and columns, and how it is partitioned.
 
-    With ``key``, that is by the values of this column. With ``period``, it is by this column's
-    month, as ``period_month``. A table that changes often adds ``by_day``: its partitions are then
-    ``period_day``, which is yyyyMM00 until a month outgrows ``WHOLE_MONTH_BYTES`` and yyyyMMdd from
-    then on. So a late row rewrites little, and thin years still make few files.
+    With ``key``, that is by the values of this column. With ``period``, a column or SQL expression,
+    it is by its month, as ``period_month``. A table that changes often adds ``by_day``: its
+    partitions are then ``period_day``, which is yyyyMM00 until a month outgrows
+    ``WHOLE_MONTH_BYTES`` and yyyyMMdd from then on. So a late row rewrites little, and thin years
+    still make few files.
     """
 
     name: str
@@ -51,6 +53,8 @@ class TableSpec:
     key: str | None = None
     # Unset for rows that are far too many to shuffle; their writer then groups them beforehand.
     rebalanced: bool = True
+    # Set to count the rows of each partition as they are written.
+    counted: bool = False
 
     @property
     def partition_column(self) -> str | None:
@@ -84,6 +88,22 @@ class StoredTable:
         """The rows of the periods in ``listed``, reading only the partitions that hold them."""
         return self.read(self._partitions_of(listed)).join(listed, self.spec.period, "semi")
 
+    def partitions(self) -> set[str]:
+        return set(_folders(self.versions.latest()))
+
+    def row_count(self) -> int:
+        """The rows of a ``counted`` table, without opening any of its files."""
+        version = self.versions.latest()
+        return sum(version.record["rows"][partition] for partition in _folders(version))
+
+    def version_mark(self) -> dict[str, str]:
+        """The mark by which a table built from this one records the version that it reflects."""
+        return {self.spec.name: str(self.versions.latest().number)}
+
+    def version_in(self, follower: Self) -> int:
+        """The version of this table that ``follower`` has recorded; 0 if it has none."""
+        return int(follower.marks().get(self.spec.name, 0))
+
     def changed_since(self, version: int) -> set[str]:
         """The partitions that were added, replaced or removed after ``version``."""
         then, now = _folders(self.versions.get(version)), _folders(self.versions.latest())
@@ -104,8 +124,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace all rows and all marks. Columns are matched by name and cast as declared."""
-        base = self.versions.latest()
-        self._publish(base, self._write(rows), marks or {})
+        self._publish(self.versions.latest(), {}, rows, marks or {})
 
     def clear(self) -> None:
         """Leave the table empty, with its declared columns."""
@@ -169,10 +188,16 @@ class StoredTable:
     def replace_listed_periods(
         self, listed: DataFrame, rows: DataFrame, marks: Marks | None = None
     ) -> None:
-        """Replace all stored rows of the periods in ``listed`` by ``rows``, which lie in them."""
+        """Replace all stored rows of the periods in ``listed`` by ``rows``, which lie in them.
+
+        ``listed`` has just the columns that make up the period. Nulls in them match each other.
+        """
+        period = F.struct(*listed.columns)
+        periods = listed.select(period.alias("listed"))
 
         def replaced(old: DataFrame) -> DataFrame:
-            return old.join(listed, self.spec.period, "anti").unionByName(self._conformed(rows))
+            kept = old.join(periods, period == F.col("listed"), "anti")
+            return kept.unionByName(self._conformed(rows))
 
         self._rewrite(self._partitions_of(listed), replaced, marks)
 
@@ -180,11 +205,12 @@ class StoredTable:
         """Point the catalog entry at the current files."""
         self._register(_folders(self.versions.latest()))
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, needed_versions: Collection[int] = ()) -> list[str]:
         """Superseded and half-written folders, for a retention job to remove between writes."""
         column = self.spec.partition_column
         pattern = f"data-*/{column}=*" if column else "data-*"
-        in_use = set(map(self.versions.path, _folders(self.versions.latest()).values()))
+        versions = [self.versions.latest(), *map(self.versions.get, needed_versions)]
+        in_use = {self.versions.path(path) for one in versions for path in _folders(one).values()}
         found = files.matching(self.spark, self.versions.path(pattern))
         return [folder for folder in found if folder not in in_use]
 
@@ -205,10 +231,8 @@ class StoredTable:
                 for name, folder in affected.items()
                 if files.size(self.spark, self.versions.path(folder)) > WHOLE_MONTH_BYTES
             }
-        written = self._write(edit(self._scan(list(affected.values()))), split_months)
-        if strays := sorted(written.keys() & kept.keys()):
-            raise ValueError(f"A change to {self.name} strays into the partitions {strays}")
-        self._publish(base, kept | written, {**_marks(base), **(marks or {})})
+        rows = edit(self._scan(list(affected.values())))
+        self._publish(base, kept, rows, {**_marks(base), **(marks or {})}, split_months)
 
     def _write(self, rows: DataFrame, split_months: Collection[int] = ()) -> Folders:
         """Write to a fresh subfolder and return the folder of each partition that it holds."""
@@ -217,8 +241,11 @@ class StoredTable:
         rows = self._conformed(rows)
         if self.spec.period:
             rows = rows.withColumn(column, self._partition(split_months))
-            # Rebalancing gives small partitions one file each and splits large ones over tasks.
-            rows = rows.hint("rebalance", column) if self.spec.rebalanced else rows
+        if self.spec.period and self.spec.rebalanced:
+            # Rebalancing gives small partitions one file each and splits large ones over tasks. It
+            # would leave the many thin months of a small history to one task, file after file.
+            is_thin = not self.spec.by_day and estimated_bytes(rows) <= THIN_HISTORY_BYTES
+            rows = spread(rows, column) if is_thin else rows.hint("rebalance", column)
         rows.write.parquet(path, partitionBy=column, compression="snappy")
         if not column:
             return {_ONLY_PARTITION: subfolder}
@@ -226,10 +253,41 @@ class StoredTable:
         names = (folder.rpartition("=")[2] for folder in found)
         return {name: f"{subfolder}/{column}={name}" for name in names}
 
-    def _publish(self, base: Version, folders: Folders, marks: Marks) -> None:
-        version = self.versions.publish({"folders": folders, "marks": dict(marks)}, after=base)
-        self._register(folders)
+    def _publish(
+        self,
+        base: Version,
+        kept: Folders,
+        rows: DataFrame,
+        marks: Marks,
+        split_months: Collection[int] = (),
+    ) -> None:
+        """Write ``rows``, and make them the table's content together with the ``kept`` folders."""
+        passing = Observation()
+        if self.spec.counted:
+            rows = self._conformed(rows).observe(passing, F.count("*").alias("rows"))
+        written = self._write(rows, split_months)
+        if strays := sorted(written.keys() & kept.keys()):
+            raise ValueError(f"A change to {self.name} strays into the partitions {strays}")
+
+        record = {"folders": kept | written, "marks": dict(marks)}
+        if self.spec.counted:
+            record["rows"] = {name: base.record["rows"][name] for name in kept}
+            record["rows"] |= self._row_counts(written, passing.get.get("rows", 0))
+        version = self.versions.publish(record, after=base)
+        self._register(kept | written)
         log.info("Published version %d of %s", version.number, self.name)
+        if self.spec.counted:
+            log.info("Stored %d rows in %s", sum(record["rows"].values()), self.name)
+
+    def _row_counts(self, written: Folders, observed: int) -> dict[str, int]:
+        """An observation cannot group, so several new partitions are told apart by their files."""
+        if len(written) <= 1:
+            return dict.fromkeys(written, observed)
+        new_files = self._files(written.values())
+        counts = dict(new_files.groupBy(_partition_of_file()).count().collect())
+        if sum(counts.values()) != observed:
+            raise RuntimeError(f"The new files of {self.name} do not hold its {observed} new rows")
+        return counts
 
     def _register(self, folders: Folders) -> None:
         paths = {name: self.versions.path(folder) for name, folder in folders.items()}
@@ -245,21 +303,18 @@ class StoredTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
-        paths = list(map(self.versions.path, folders))
-        if not self.spec.key:
-            return self.spark.read.schema(self._schema).parquet(*paths)
-        # The key stands only in folder names, which Spark reads relative to one base at a time.
-        by_base = defaultdict(list)
-        for path in paths:
-            by_base[path.rpartition("/")[0]].append(path)
-        parts = [
-            self.spark.read.schema(self._schema).option("basePath", base).parquet(*own_paths)
-            for base, own_paths in by_base.items()
-        ]
-        return reduce(DataFrame.unionByName, parts).select(*self._schema.names)
+        rows, key = self._files(folders), self.spec.key
+        if not key:
+            return rows
+        # The key stands only in folder names, which Spark can read under one base folder only.
+        return rows.withColumn(key, _partition_of_file().cast(self._schema[key].dataType))
+
+    def _files(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*map(self.versions.path, folders))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
+        return rows.selectExpr(*casts)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         partition = self._partition(self._split_months(_folders(self.versions.latest())))
@@ -269,12 +324,17 @@ class StoredTable:
         return {int(name) // 100 for name in stored if self.spec.by_day and int(name) % 100}
 
     def _partition(self, split_months: Collection[int]) -> Column:
-        true_month = quotient(self.spec.period, _PERIODS_PER_MONTH)
+        period = F.expr(self.spec.period)
+        true_month = quotient(period, _PERIODS_PER_MONTH)
         month = F.least(F.greatest(true_month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))
         if not self.spec.by_day:
             return month
         is_split = true_month.isin(list(split_months)) & (month > _FIRST_MONTH)
-        return F.when(is_split, quotient(self.spec.period, _PERIODS_PER_DAY)).otherwise(month * 100)
+        return F.when(is_split, quotient(period, _PERIODS_PER_DAY)).otherwise(month * 100)
+
+
+def _partition_of_file() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
 
 
 def _folders(version: Version) -> Folders:

@@ -48,8 +48,17 @@ class Warehouse:
                 table.register()
 
     def unused_folders(self) -> list[str]:
-        """The superseded and half-written folders of all tables."""
-        return [path for spec in layout.ALL_TABLES for path in self.table(spec).unused_folders()]
+        """The superseded and half-written folders of all tables.
+
+        A version that another table reflects is still in use: the next update reads it.
+        """
+        tables = list(map(self.table, layout.ALL_TABLES))
+        followers = [table for table in tables if table.marks()]
+        return [
+            path
+            for table in tables
+            for path in table.unused_folders(set(map(table.version_in, followers)))
+        ]
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and read it back through its name."""
@@ -69,3 +78,12 @@ class Warehouse:
         """A registered table by its name, with any files added since this session last read it."""
         self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))
+
+    def find(self, table: str) -> DataFrame:
+        """Like :meth:`read`, but also finds a stored table that this session has not named yet."""
+        for spec in layout.ALL_TABLES:
+            if spec.name == table and self.table(spec).exists():
+                self.table(spec).register()
+        if not self.spark.catalog.tableExists(self.name_of(table)):
+            raise LookupError(f"{self.name_of(table)} has not been loaded")
+        return self.read(table)

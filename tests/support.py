@@ -4,16 +4,19 @@ import math
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetflow.session import build_session
 from fleetflow.sources import schemas
+from fleetflow.sources.tables import StoredTable
 
 ZONED_TRIPS = schemas.TRIPS.replace("string", "bigint")
 ORDERS = "period bigint, zone bigint, from_zone bigint, qty bigint"
@@ -58,6 +61,18 @@ def write_deliveries(raw: DataFrame, folder: Path) -> str:
     return str(folder)
 
 
+def deliver(source: Path, month: int, *trips: tuple, name: str = "a", without=()) -> Path:
+    """Add a file of trips to a delivery of 2019."""
+    file = source / f"pu_year=2019/pu_month={month}/{name}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schemas.TRIPS, list(trips)).drop_columns(without), file)
+    return file
+
+
+def files_of(table: StoredTable) -> set[Path]:
+    return {Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()}
+
+
 def corrupt_unnoticed(file: Path) -> None:
     """Fill a file with made-up bytes that fail any read, keeping its size and time."""
     status = file.stat()

@@ -13,7 +13,7 @@ from fleetflow.operators.quality import delivery_contents
 from fleetflow.operators.reports import ORDER_COLUMNS
 from fleetflow.operators.sql import CLEAN_TRIPS_SQL
 from fleetflow.operators.trips import clean_trips
-from fleetflow.plans import deployment, history, maintenance, publishing, route_pairs, sql
+from fleetflow.plans import deployment, history, ingest, maintenance, publishing, route_pairs, sql
 from fleetflow.plans.daily import run_daily
 from fleetflow.sources import layout, schemas
 from fleetflow.sources.deliveries import Delivery, read_raw_trips
@@ -63,7 +63,7 @@ def test_job_agrees_with_its_sql(spark, data_dir, query):
 
 
 def test_ingest_reads_all_delivery_folders(warehouse, source, awkward_dir):
-    assert_matches_sql(history.ingest_trips(warehouse, source), awkward_dir, CLEAN_TRIPS_SQL)
+    assert_matches_sql(ingest.ingest_trips(warehouse, source), awkward_dir, CLEAN_TRIPS_SQL)
 
 
 def test_quarantine_and_kept_trips_add_up_to_the_source(warehouse, raw_trips):
@@ -88,7 +88,7 @@ def test_a_history_load_resumes_where_it_stopped(spark, warehouse, source, awkwa
     assert not spark.catalog.tableExists(warehouse.name_of("route_supply"))
     trip_files = warehouse.table(layout.TRIPS).read().inputFiles()
 
-    reused = history.build_history(warehouse, source, HISTORY_WINDOW)
+    reused = history.resume_history(warehouse, source, HISTORY_WINDOW)
 
     assert reused == {"trips", "routes", "route_demand"}
     assert warehouse.table(layout.TRIPS).read().inputFiles() == trip_files
@@ -104,7 +104,7 @@ def test_a_history_load_resumes_where_it_stopped(spark, warehouse, source, awkwa
 def test_a_history_load_with_another_window_recounts_the_hours(warehouse, source):
     history.build_history(warehouse, source, HISTORY_WINDOW)
     one_day = TimeWindow.of_days(date(2019, 6, 1), 1)
-    assert history.build_history(warehouse, source, one_day) == {"trips", "routes"}
+    assert history.resume_history(warehouse, source, one_day) == {"trips", "routes"}
 
     totals = dict(rows_of(history.history_summary(warehouse), "table_name", "total"))
     trips = warehouse.table(layout.TRIPS).read().where(one_day.contains("pickup_ts"))

@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetflow import session
+from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.models import scoring
 from fleetflow.operators import allocation, balance, flows, quality, reports
 from fleetflow.operators.sql import NEAREST_DRAWS_SQL
@@ -100,14 +102,24 @@ def test_validators_spread_a_hot_key_over_tasks(spark, validate, schema, row):
     assert len(found["task"].unique()) >= 4
 
 
-@pytest.mark.parametrize(
-    ("query", "column", "scans"),
-    [
-        (history.publish_history_views, "pickup_ts", 1),
-        (deployment.setup_warehouse, "fcst_year", 1),
-        (history.quarantine_raw_trips, "pickup_ts", 0),
-    ],
-)
-def test_counts_do_not_scan_the_source_once_each(spark, awkward_dir, query, column, scans):
-    plan = executed_plan(query(spark, awkward_dir))
-    assert len(re.findall(rf"FileScan parquet \[[^\]]*{column}", plan)) == scans
+def scans_of(rows, job) -> float:
+    """How often ``job`` reads ``rows``, in all of the Spark jobs that it runs."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    job(rows.mapInArrow(count, rows.schema)).collect()
+    return seen.value / rows.count()
+
+
+def test_counts_do_not_scan_the_source_once_each(
+    spark, warehouse, awkward_dir, raw_trips, route_forecast, zone_routes
+):
+    lists = [spark.read.parquet(f"{awkward_dir}/{t}.parquet") for t in ("raw_zones", "boroughs")]
+    setup = partial(deployment.setup_planning, warehouse, routes=zone_routes)
+    assert scans_of(raw_trips, lambda raw: history.publish_views(raw, *lists, HISTORY_WINDOW)) == 2
+    assert scans_of(route_forecast, setup) == 2
+    assert scans_of(raw_trips, partial(history.quarantine_trips, warehouse)) == 1

@@ -14,13 +14,14 @@ from fleetflow.defaults import HISTORY_WINDOW, PLAN_DAY, PLAN_PERIODS
 from fleetflow.models.demand import AdditiveModel
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
 from fleetflow.operators.flows import forecast_by_zone
-from fleetflow.plans import daily, deployment, history, maintenance, publishing, sql
+from fleetflow.plans import daily, deployment, history, ingest, maintenance, publishing, sql
 from fleetflow.sources import layout, schemas
 from tests.support import (
     ORDERS,
     Stopped,
     arrow_table,
     corrupt_unnoticed,
+    deliver,
     frame,
     key,
     route,
@@ -33,13 +34,6 @@ HISTORY = (layout.TRIPS, layout.ROUTES, layout.ROUTE_DEMAND, layout.ROUTE_SUPPLY
 MARCH, APRIL, MAY, JUNE = (trip(f"2019-0{month}-10 08:55", "1", "2") for month in (3, 4, 5, 6))
 
 
-def deliver(source: Path, month: int, *trips: tuple, name: str = "a", without=()) -> Path:
-    file = source / f"pu_year=2019/pu_month={month}/{name}.parquet"
-    file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schemas.TRIPS, list(trips)).drop_columns(without), file)
-    return file
-
-
 def version_numbers(warehouse, specs=HISTORY) -> list[int]:
     return [warehouse.table(spec).versions.latest().number for spec in specs]
 
@@ -84,13 +78,13 @@ def test_an_update_handles_only_what_changed(warehouse, tmp_path, stop_at):
 def test_a_file_without_a_trip_column_is_refused(warehouse, tmp_path, caplog):
     caplog.set_level(logging.INFO, "fleetflow")
     deliver(tmp_path / "source", 5, MAY, MAY, trip("2019-05-01 00:00", "1", "2", distance=None))
-    history.ingest_trips(warehouse, f"{tmp_path}/source")
+    ingest.ingest_trips(warehouse, f"{tmp_path}/source")
     assert f"Stored 2 rows in {warehouse.name_of('trips')}" in caplog.text
 
     # Cleaning would drop this row for its null zone alone.
     deliver(tmp_path / "source", 5, (*MAY[:4], None), name="short", without=["distance"])
     with pytest.raises(SparkRuntimeException, match="short.parquet lacks the column distance"):
-        history.ingest_trips(warehouse, f"{tmp_path}/source")
+        ingest.ingest_trips(warehouse, f"{tmp_path}/source")
     assert warehouse.read("trips").count() == 2
 
 
@@ -102,17 +96,23 @@ def test_mapped_sources_are_loaded_and_refused_one_by_one(warehouse, tmp_path):
     cabs = "cabs", f"{tmp_path}/cabs/*/*", {"pickup_ts": "BEGUN", "distance": "trip.miles"}
     deliver(tmp_path / "meters", 6, JUNE)
 
-    history.ingest_source(warehouse, *cabs)
-    history.ingest_source(warehouse, "meters", f"{tmp_path}/meters", {})
-    history.ingest_source(warehouse, *cabs)
+    def load(*source) -> None:
+        ingest.load_source(warehouse, ingest.TripSource(*source))
+
+    load(*cabs)
+    load("meters", f"{tmp_path}/meters", {})
+    load(*cabs)
     with pytest.raises(ValueError, match="lacks the column km"):
-        history.ingest_source(warehouse, "meters", f"{tmp_path}/meters", {"distance": "km"})
+        load("meters", f"{tmp_path}/meters", {"distance": "km"})
     short = numeric.rename_columns(names).drop_columns("Begun")
     pq.write_table(short, tmp_path / "cabs/2019/05/b.parquet")
-    with pytest.raises(SparkRuntimeException, match="lacks the column Begun"):
-        history.ingest_source(warehouse, *cabs)
+    with pytest.raises(ValueError, match="b.parquet lacks the column BEGUN"):
+        load(*cabs)
+    pq.write_table(numeric.rename_columns(names), tmp_path / "cabs/2019/05/c.parquet")
+    with pytest.raises(SparkRuntimeException, match="b.parquet lacks the column Begun"):
+        load(*cabs)
 
-    stored = warehouse.read("source_trips")
+    stored = warehouse.read("trips")
     assert rows_of(stored, "source", *numeric.column_names) == [
         ("cabs", *MAY[:3], "7", "161"),
         ("meters", *JUNE),
