@@ -110,7 +110,7 @@ class SpanClassifier:
         return probabilities
 
     def inputs(self, spans: Sequence[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """The label model's log odds for each voted span, and its features with that of its votes."""
+        """The label model's log odds for each voted span, and its features, votes included."""
         kinds, votes = (np.array([span[name] for span in spans]) for name in ("kind", "votes"))
         log_odds = np.zeros(len(spans))
         for kind in np.unique(kinds):
@@ -139,7 +139,9 @@ def personal_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_personal_data(
-    documents: DataFrame, kinds: tuple[Kind, ...] = VOTED_KINDS, training_spans: int = TRAINING_SPANS
+    documents: DataFrame,
+    kinds: tuple[Kind, ...] = VOTED_KINDS,
+    training_spans: int = TRAINING_SPANS,
 ) -> DataFrame:
     """``doc_id`` and ``spans`` for every row, from a classifier fitted to these same documents.
 
@@ -156,7 +158,7 @@ def find_personal_data(
 
 
 def propose_spans(documents: DataFrame, kinds: tuple[Kind, ...] = VOTED_KINDS) -> DataFrame:
-    """``doc_id`` and ``spans``: the base spans, and the candidates with their votes and features."""
+    """``doc_id`` and ``spans``: base spans, and candidates with their votes and features."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +170,9 @@ def propose_spans(documents: DataFrame, kinds: tuple[Kind, ...] = VOTED_KINDS) -
 
 
 def fit_classifier(
-    proposals: DataFrame, kinds: tuple[Kind, ...] = VOTED_KINDS, training_spans: int = TRAINING_SPANS
+    proposals: DataFrame,
+    kinds: tuple[Kind, ...] = VOTED_KINDS,
+    training_spans: int = TRAINING_SPANS,
 ) -> SpanClassifier:
     """Estimate the labelers' reliabilities from all votes, and train on the labels that they give.
 

@@ -5,8 +5,9 @@ of log-likelihood gains, and a document's weight is the sum of its features' ent
 noise and keeping the highest scores samples without replacement in proportion to the weights (Xie
 et al., "Data Selection for Language Models via Importance Resampling", 2023).
 
-The corpus is never sorted. A quantile sketch brackets the cutoff, exact counts on both sides confirm
-or widen the bracket, and only the rows inside it are put in order. Texts are never shuffled.
+The corpus is never sorted. A quantile sketch brackets the cutoff, exact counts on both sides
+confirm or widen the bracket, and only the rows inside it are put in order. Texts are never
+shuffled.
 """
 
 import math
@@ -53,7 +54,8 @@ WITH texts AS (
 ), word_buckets AS (
     SELECT word, xor(4294967295, list_reduce(
         flatten([[byte >> bit & 1 FOR bit IN range(8)] FOR byte IN bytes]),
-        lambda crc, bit: xor(crc >> 1, 3988292384 * xor(crc & 1, bit)), 4294967295)) % 10000 AS bucket
+        lambda crc, bit: xor(crc >> 1, 3988292384 * xor(crc & 1, bit)), 4294967295
+    )) % 10000 AS bucket
     FROM word_bytes
 ), counts AS (
     SELECT bucket, count(*) FILTER (in_corpus) AS s, count(*) FILTER (NOT in_corpus) AS t
@@ -100,7 +102,7 @@ class HashedFeatures:
 
 
 class Bracket(NamedTuple):
-    """Scores from ``low`` to ``high`` that hold a cutoff, and the rows that score ``above`` them."""
+    """Scores from ``low`` to ``high`` that hold a cutoff, and how many rows lie ``above``."""
 
     low: int
     high: int
@@ -177,14 +179,14 @@ def count_features(texts: DataFrame, features: HashedFeatures) -> np.ndarray:
 
 
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The log of each bucket's share of the target over that of the corpus, both add-one smoothed."""
+    """The log of each bucket's share of the target over that of the corpus, add-one smoothed."""
     corpus_total, target_total = (float(counts.sum() + len(counts)) for counts in (corpus, target))
     ratios = (target + 1.0) * corpus_total / ((corpus + 1.0) * target_total)
     return np.array([math.floor(UNITS_PER_NAT * math.log(ratio)) for ratio in ratios], np.int64)
 
 
 def weigh(documents: DataFrame, gains: np.ndarray, features: HashedFeatures) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_features`` and ``weight``: the sum of the features' ``gains``."""
+    """``doc_id``, ``n_words``, ``n_features`` and ``weight``: the features' summed ``gains``."""
 
     def weigh_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +199,8 @@ def weigh(documents: DataFrame, gains: np.ndarray, features: HashedFeatures) ->
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(weigh_batches, "doc_id long, n_words long, n_features long, weight long")
+    schema = "doc_id long, n_words long, n_features long, weight long"
+    return texts.mapInArrow(weigh_batches, schema)
 
 
 def draw_highest(scored: DataFrame, count: int, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

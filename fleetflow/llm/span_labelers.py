@@ -97,7 +97,7 @@ def word_list(for_words: str = "", against_words: str = "") -> WordList:
 
 
 def by_form(telling: str = "(?!)", implausible: str = "(?!)") -> Callable[[str], int]:
-    """A labeler that votes against a span with an ``implausible`` part, else for a ``telling`` one."""
+    """A labeler that votes against an ``implausible`` span, and else for a ``telling`` one."""
     is_for, is_against = re.compile(telling).search, re.compile(implausible).search
     return lambda span: AGAINST if is_against(span) else FOR if is_for(span) else ABSTAIN
 

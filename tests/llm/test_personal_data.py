@@ -132,7 +132,7 @@ def test_the_classifier_finds_held_out_names_on_which_all_labelers_abstain(spark
     found = spans_as_text(spark, texts, classifier)
     assert sum(spans == truth for spans, truth in zip(found, truths)) >= 990
 
-    votes = [next(span_labelers.candidates(text, span_labelers.VOTED_KINDS)).votes for text in texts]
+    votes = [next(span_labelers.candidates(one, span_labelers.VOTED_KINDS)).votes for one in texts]
     unvoted = [n for n, truth in enumerate(truths) if truth and span_labelers.FOR not in votes[n]]
     assert len(unvoted) > 20 and sum(found[n] == truths[n] for n in unvoted) >= 0.9 * len(unvoted)
 
@@ -143,7 +143,9 @@ def test_look_alikes_alone_never_become_personal(spark, copies):
     assert not any(spans_as_text(spark, texts * copies))
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "@a.", "+1(", "Ab ", "Ab", "a-1", "/abc"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "a@", "@a.", "+1(", "Ab ", "Ab", "a-1", "/abc"]
+)
 def test_very_long_runs_take_linear_time(unit):
     text = f"x (at) y, Ab Cd 5 {unit * 200_000} a@example.org"
     started = time.process_time()

@@ -55,7 +55,8 @@ def test_documents_like_the_target_are_drawn(spark):
     chance = random.Random(1)
 
     def text(topic: str) -> str:
-        return " ".join(chance.choice([topic, "any"]) + str(chance.randrange(20)) for _ in range(30))
+        stems = chance.choices([topic, "any"], k=30)
+        return " ".join(f"{stem}{chance.randrange(20)}" for stem in stems)
 
     rows = [(n, text("law" if n % 10 == 0 else "sport")) for n in range(300)]
     target = frame(spark, TEXTS, [(n, text("law")) for n in range(200)])
