@@ -6,7 +6,7 @@ are deleted.
 
 Differencing alone errs in two ways, which the markup corrects. Adverts and menus that change from
 page to page are not shared, so whatever the markup declares to be furniture goes as well. And two
-articles may share a paragraph, so the prose inside an ``<article>`` is never deleted.
+articles may share a paragraph, so the prose inside an ``<article>`` or ``<main>`` is never deleted.
 """
 
 import html
@@ -14,7 +14,8 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -46,28 +47,54 @@ BLOCK_TAGS = PROSE_TAGS | frozenset(
     "hr main menu nav ol section summary table tr ul".split()
 )
 SELF_ENDING_TAGS = frozenset("a dd dt li option td th tr".split())
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
-# Words by which classes, ids and ARIA roles commonly name page furniture.
+FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The ARIA roles of page furniture.
+FURNITURE_ROLES = frozenset(
+    "alertdialog banner complementary contentinfo dialog form menu menubar navigation search "
+    "toolbar".split()
+)
+# Words by which classes and ids commonly name page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe toolbar".split()
+    "consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related share sidebar social sponsor sponsored subscribe "
+    "toolbar".split()
+)
+# Words that only say where or what shape such furniture is, as in "site-footer" or "share-buttons".
+QUALIFYING_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container form global icons inline "
+    "inner item js left link links list main page post posts primary reader right section signup "
+    "site slot stories thread top unit user widget wrap wrapper".split()
 )
 # A class that starts with one of these describes its element, as in "has-sidebar" or "tag-ads".
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 LINK_SHARE_OF_MENUS = 0.7
+# A neighbour is a near copy if it has this share of a page's text, or half of it in long lines.
+NEAR_COPY_SHARE = 0.9
+LONG_LINE_BYTES = 60
+
 PAGE, MAIN, ARTICLE = range(3)
+# How strongly the markup says that an element is furniture: not at all, by one word of a name, by a
+# whole name, or by its tag or role.
+PLAIN, HINTED, NAMED, DECLARED = range(4)
 
 
-class Element(NamedTuple):
-    """An open element, with what it and its ancestors say about the text inside."""
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element, with what it and its ancestors say about the text inside."""
 
     tag: str
+    parent: "Element | None" = None
     zone: int = PAGE
-    is_furniture: bool = False
-    is_prose: bool = False
-    is_link: bool = False
+    mark: int = PLAIN
+    # The innermost prose tag around its text, and a token that stands for the link around it.
+    prose_tag: str | None = None
+    link: object | None = None
+    # The characters inside it that are neither links nor furniture of its own.
+    weight: int = 0
+    # The strongest mark that holds for it, its own or an ancestor's.
+    verdict: int = PLAIN
 
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +109,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text has one line per block, with references decoded and white space collapsed. Null or
     empty HTML gives an empty text. A page without a neighbour, also for want of a URL, is cleaned
     by its markup alone. Repeated rows each get the same text. Other columns are ignored, and no
-    rows give no rows. A page of any length or depth is read whole.
+    rows give no rows. A page of any length or depth is read whole. Aligning takes linear memory,
+    and time by the product of the lines that two pages share in different orders.
     """
     parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
         _parse_pages,
@@ -160,28 +188,85 @@ def nearest_addresses(addresses: DataFrame) -> DataFrame:
 
 
 def text_lines(markup: str) -> list[tuple[str, bool]]:
-    """The lines that the markup does not rule out, each with whether it is an article's prose.
+    """The lines that the markup does not rule out, each with whether it is surely the story's.
 
-    If a page has text in an ``<article>``, or else in ``<main>``, all text outside is ruled out.
+    Text in ``<main>`` rules out the text outside it. So does text in articles, unless they are mere
+    teasers, which hold less than lies around them.
     """
-    lines = {PAGE: [], MAIN: [], ARTICLE: []}
-    for block in _blocks(markup):
+    elements = [Element("")]
+    blocks = list(_blocks(markup, elements))
+    _judge(elements)
+
+    lines, weights = [], Counter()
+    for block in blocks:
+        block = [(text, inside) for text, inside in block if inside.verdict < NAMED]
         decoded = (html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) for text, _ in block)
-        line = " ".join("".join(decoded).split())
-        if not line:
+        if not (line := " ".join("".join(decoded).split())):
             continue
         _, element = block[0]
-        linked = sum(len(text.strip()) for text, inside in block if inside.is_link)
-        is_menu = linked > LINK_SHARE_OF_MENUS * sum(len(text.strip()) for text, _ in block)
-        is_prose = element.zone == ARTICLE and element.is_prose
-        if is_prose or not is_menu:
-            lines[element.zone].append((line, is_prose and not is_menu))
-    return lines[ARTICLE] or lines[MAIN] or lines[PAGE]
-
+        size = sum(len(text.strip()) for text, _ in block)
+        linked = sum(len(text.strip()) for text, inside in block if inside.link)
+        is_links = linked > LINK_SHARE_OF_MENUS * size
+        if element.zone == PAGE:
+            could_be_menu = element.prose_tag != "p" and element.prose_tag not in HEADING_TAGS
+        else:
+            could_be_menu = not element.prose_tag and len({e.link for _, e in block} - {None}) > 1
+        if not (is_links and could_be_menu):
+            is_story = element.zone > PAGE and element.verdict == PLAIN and not is_links
+            lines.append((element, line, is_story and element.prose_tag is not None))
+            weights[element.zone] += size - linked
+
+    outer = MAIN if MAIN in weights else PAGE
+    zone = ARTICLE if ARTICLE in weights and weights[ARTICLE] >= weights[outer] else outer
+    return [
+        (line, is_story)
+        for element, line, is_story in lines
+        if element.zone >= zone or (element.zone, element.prose_tag) == (MAIN, "h1")
+    ]
+
+
+def _judge(elements: list[Element]) -> None:
+    """Give each element its verdict. No name removes the story or what is wrapped around it.
+
+    The story is ``<main>``, and the heaviest article if that outweighs the page's other text. On a
+    page without either, it may be an element whose name only hints at furniture.
+    """
 
-def _blocks(markup: str) -> Iterator[list[tuple[str, Element]]]:
-    """The stretches of text in each block, but for furniture. Broken markup is read leniently."""
-    stack, open_tags, block, position = [Element("")], Counter(), [], 0
+    def acquit(element: Element | None) -> None:
+        while element and element not in acquitted:
+            acquitted.add(element)
+            element.mark, element = PLAIN, element.parent
+
+    def pass_down() -> None:
+        for element in inner:
+            # Outside the story, a hint is enough.
+            own = NAMED if (element.mark, element.zone) == (HINTED, PAGE) else element.mark
+            element.verdict = max(own, element.parent.verdict)
+
+    (root, *inner), acquitted = elements, set()
+    containers = [element for element in inner if element.zone > element.parent.zone]
+    for element in containers:
+        if element.zone == MAIN:
+            acquit(element)
+    for element in reversed(inner):
+        if element.mark < (HINTED if element.zone == PAGE else NAMED):
+            element.parent.weight += element.weight
+    pass_down()
+
+    candidates = [element for element in containers if element.verdict < DECLARED]
+    candidates = candidates or [e for e in inner if e.mark == HINTED and e.verdict < DECLARED]
+    story = max(candidates, key=lambda element: element.weight, default=root)
+    if story.verdict == HINTED or (story.verdict == NAMED and story.weight > root.weight):
+        acquit(story)
+        pass_down()
+
+
+def _blocks(markup: str, elements: list[Element]) -> Iterator[list[tuple[str, Element]]]:
+    """The stretches of text in each block. Broken markup is read leniently.
+
+    ``elements`` holds the root, and each element is added to it as it opens.
+    """
+    stack, open_tags, block, position = elements.copy(), Counter(), [], 0
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -193,8 +278,9 @@ def _blocks(markup: str) -> Iterator[list[tuple[str, Element]]]:
     while position < len(markup):
         found = MARKUP.search(markup, position)
         text = markup[position : found.start() if found else None]
-        if text and not stack[-1].is_furniture:
+        if text:
             block.append((text, stack[-1]))
+            stack[-1].weight += 0 if stack[-1].link else len(text.strip())
         if not found:
             break
         position, tag = found.end(), (found["tag"] or "").lower()
@@ -212,33 +298,47 @@ def _blocks(markup: str) -> Iterator[list[tuple[str, Element]]]:
             if tag in SELF_ENDING_TAGS and stack[-1].tag == tag:
                 close(tag)
             stack.append(_opened(tag, found["attributes"], stack[-1]))
+            elements.append(stack[-1])
             open_tags[tag] += 1
     yield block
 
 
 def _opened(tag: str, attribute_text: str, parent: Element) -> Element:
-    if parent.is_furniture and tag != "main":
-        return Element(tag, is_furniture=True)
     attributes = {
         name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text.lower())
     }
-    words = set()
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        parts = re.split("[^a-z]+", name)
-        if parts[0] not in DESCRIBING_WORDS:
-            words.update(parts)
-
     kinds = (tag, attributes.get("role"))
     zone = max(parent.zone, ARTICLE if "article" in kinds else MAIN if "main" in kinds else PAGE)
-    style = attributes.get("style", "").replace(" ", "")
-    is_hidden = "hidden" in attributes or "display:none" in style
+    prose_tag = tag if tag in PROSE_TAGS else parent.prose_tag
+    link = object() if tag == "a" else parent.link
+    return Element(tag, parent, zone, _mark(tag, attributes, zone), prose_tag, link)
+
+
+def _mark(tag: str, attributes: dict[str, str], zone: int) -> int:
     # Within the content, a header holds the title.
-    is_page_header = zone == PAGE and (tag == "header" or "header" in words)
-    is_furniture = tag not in ("html", "body", "main") and (
-        is_hidden or is_page_header or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
-    )
-    is_prose = parent.is_prose or tag in PROSE_TAGS
-    return Element(tag, zone, is_furniture, is_prose, parent.is_link or tag == "a")
+    if tag in FURNITURE_TAGS or (tag, zone) == ("header", PAGE):
+        return DECLARED
+    # Some sites wrap a form around the whole page, so it counts no more than a name.
+    mark = NAMED if tag == "form" else PLAIN
+    if not attributes or tag in ("html", "body"):
+        return mark
+    is_hidden = "display:none" in attributes.get("style", "").replace(" ", "")
+    if is_hidden or "hidden" in attributes or attributes.get("role") in FURNITURE_ROLES:
+        return DECLARED
+
+    # Headings and sections are often named after their subject, which may well be cookies.
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    is_section = zone > PAGE and "section" in (tag, *names)
+    for name in () if tag in HEADING_TAGS else names:
+        words = re.findall("[a-z]+", name)
+        telling = {w for w in words if w in FURNITURE_WORDS or (w, zone) == ("header", PAGE)}
+        if not telling or words[0] in DESCRIBING_WORDS:
+            continue
+        is_whole_name = QUALIFYING_WORDS.issuperset(set(words) - telling)
+        if is_whole_name and telling & {"comment", "comments"}:
+            return DECLARED
+        mark = max(mark, NAMED if is_whole_name and not is_section else HINTED)
+    return mark
 
 
 def common_subsequence(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -298,12 +398,18 @@ def _delete_shared_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 common_subsequence(ours, np.array(theirs, np.int64))
                 for theirs in page["neighbours"] or []
             ]
-            # A neighbour that has every line is a copy of the page and shows no template.
-            templates = [shared for shared in alignments if not shared.all()]
-            is_template = np.all(templates, axis=0) if templates else np.zeros(len(ours), bool)
             lines = zlib.decompress(page["lines"]).split(b"\n")
+            templates = [shared for shared in alignments if not _is_near_copy(lines, shared)]
+            is_template = np.all(templates, axis=0) if templates else np.zeros(len(ours), bool)
             judged = zip(lines, is_template, page["is_prose"])
             texts.append(b"\n".join(line for line, shared, prose in judged if prose or not shared))
         yield pa.record_batch(
             {"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())}
         )
+
+
+def _is_near_copy(lines: list[bytes], shared: np.ndarray) -> bool:
+    """Whether a neighbour shares the page's story, and so cannot show what its template is."""
+    size, shared_sizes = sum(map(len, lines)), list(map(len, compress(lines, shared)))
+    in_long_lines = sum(length for length in shared_sizes if length >= LONG_LINE_BYTES)
+    return sum(shared_sizes) >= NEAR_COPY_SHARE * size or 2 * in_long_lines >= size
