@@ -12,8 +12,10 @@ import re
 import uuid
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import chain, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,6 +31,8 @@ MIN_REVISIT_BYTES = 100
 RECORDS_PER_ARCHIVE = 10_000
 BATCH_BYTES = 8 * 1024**2
 INFLATE_BYTES = 16 * 1024
+# More than the compressed bytes that zlib reads ahead of its output, and less than any record.
+READ_AHEAD_BYTES = 16
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
@@ -47,6 +51,8 @@ ENTRIES = pa.schema(
         "archive": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
+        "inner_offset": pa.int64(),
+        "inner_length": pa.int64(),
         "problem": pa.string(),
         "headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
@@ -68,7 +74,11 @@ FROM payloads
 
 
 class Damage(Exception):
-    """A gzip member or a record has failed a check."""
+    """A gzip member or a record has failed a check. A member may have ``inflated`` in part."""
+
+    def __init__(self, problem: str, inflated: bytes = b""):
+        super().__init__(problem)
+        self.inflated = inflated
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,7 +164,9 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per intact record and per gap of the plain or gzip archives under ``path``.
 
-    ``archive``, ``offset`` and ``length`` locate the record, its gzip member or the gap. A record
+    ``archive``, ``offset`` and ``length`` locate the record or gap, or else its gzip member;
+    ``inner_offset`` and ``inner_length`` then locate it among that member's inflated bytes. A
+    damaged member gives the records that pass their own checks, and a gap for the rest. A record
     has ``headers`` with lower-case names and a ``payload``, which is its block without any HTTP
     head. A gap has only the ``problem`` of its first byte. An empty file gives no rows. A task
     holds one archive as stored, which Spark limits to 2 GB; the customary size is 1 GB or less.
@@ -173,9 +185,9 @@ def salvage_archives(spark: SparkSession, path: str, output: str) -> DataFrame:
         spark.read.schema(entries.schema)
         .parquet(output)
         .where(F.col("state") == "quarantined")
-        .select("archive", "offset", "length", "problem")
+        .drop("headers", "payload", "state")
     )
-    count, size = gaps.agg(F.count("*"), F.sum("length")).first()
+    count, size = gaps.agg(F.count("*"), F.sum(F.coalesce("inner_length", "length"))).first()
     if count:
         log.warning("Quarantined %d bytes in %d gaps of %s", size, count, path)
     return gaps
@@ -183,40 +195,75 @@ def salvage_archives(spark: SparkSession, path: str, output: str) -> DataFrame:
 
 def salvage(data: bytes) -> Iterator[dict]:
     """The records and gaps of one archive, in order. Every byte lies in one of them."""
-    position, gap = 0, None
+    for (start, entries), (end, _) in pairwise(chain(_stretches(data), [(len(data), ())])):
+        for entry in entries:
+            yield entry | {"offset": start, "length": end - start}
+
+
+def _stretches(data: bytes) -> Iterator[tuple[int, Iterable[dict]]]:
+    """Where each member, plain record or gap starts, and what it holds."""
+    position, in_gap = 0, False
     while position < len(data):
         try:
             entries, end = _entries_at(data, position)
         except Damage as damage:
-            gap = gap or {"offset": position, "problem": str(damage)}
-            found = RECORD_START.search(data, position + 1)
-            position = found.start() if found else len(data)
-            continue
-        if gap:
-            yield gap | {"length": position - gap["offset"]}
-        for entry in entries:
-            yield entry | {"offset": position, "length": end - position}
-        position, gap = end, None
-    if gap:
-        yield gap | {"length": position - gap["offset"]}
+            rescued, used = _rescued(data, position, damage)
+            if rescued or not in_gap:
+                yield position, rescued or [{"problem": str(damage)}]
+            found = RECORD_START.search(data, max(position + 1, used - READ_AHEAD_BYTES))
+            position, in_gap = found.start() if found else len(data), True
+        else:
+            yield position, entries
+            position, in_gap = end, False
 
 
-def _entries_at(data: bytes, start: int) -> tuple[Iterator[dict], int]:
+def _entries_at(data: bytes, start: int) -> tuple[Iterable[dict], int]:
     """What the member or record at ``start`` holds, and where it ends."""
     if not data.startswith(GZIP_MAGIC, start):
         record, end = _record_at(data, start)
-        return iter([record]), end
+        return [record], end
     inflater, pieces, end = zlib.decompressobj(GZIP_FORMAT), [], start
     while not inflater.eof:
-        chunk = data[end : end + INFLATE_BYTES]
+        chunk, before_chunk = data[end : end + INFLATE_BYTES], inflater.copy()
         if not chunk:
-            raise Damage("truncated gzip member")
+            raise Damage("truncated gzip member", b"".join(pieces))
         try:
             pieces.append(inflater.decompress(chunk))
         except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
+            # A call that fails returns nothing, so its chunk is fed again byte by byte.
+            with suppress(zlib.error):
+                for byte in chunk:
+                    pieces.append(before_chunk.decompress(bytes([byte])))
+            raise Damage("corrupt gzip member", b"".join(pieces)) from error
         end += len(chunk)
-    return salvage(b"".join(pieces)), end - len(inflater.unused_data)
+    return _inner_entries(b"".join(pieces)), end - len(inflater.unused_data)
+
+
+def _inner_entries(inflated: bytes) -> Iterator[dict]:
+    for entry in salvage(inflated):
+        yield entry | {"inner_offset": entry["offset"], "inner_length": entry["length"]}
+
+
+def _rescued(data: bytes, start: int, damage: Damage) -> tuple[list[dict], int]:
+    """A damaged member's entries up to its last intact record, then the gap; none without one.
+
+    Also returns how far into ``data`` that record reaches. A member may hold records uncompressed,
+    and a search that went on from its start would find them a second time.
+    """
+    entries = list(_inner_entries(damage.inflated))
+    while entries and "problem" in entries[-1]:
+        entries.pop()
+    if not entries:
+        return [], start
+    intact = entries[-1]["inner_offset"] + entries[-1]["inner_length"]
+    lost = {"inner_offset": intact, "inner_length": len(damage.inflated) - intact}
+
+    inflater, used, missing = zlib.decompressobj(GZIP_FORMAT), start, intact - 1
+    while missing:
+        chunk = data[used : used + INFLATE_BYTES]
+        missing -= len(inflater.decompress(chunk, missing))
+        used += len(chunk) - len(inflater.unconsumed_tail)
+    return [*entries, lost | {"problem": str(damage)}], used
 
 
 def _record_at(data: bytes, start: int) -> tuple[dict, int]:

@@ -2,7 +2,9 @@
 
 import gzip
 import html
+import random
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -97,6 +99,79 @@ def test_markup_rules(markup, lines):
     assert [line for line, _ in html_extraction.text_lines(markup)] == lines
 
 
+STORY = "<h1>Title</h1><p>The story itself.</p>"
+FURNITURE = "<div class='ad'>Buy this, and that, and much more, now!</div><nav><a>Home</a></nav>"
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        f"<article class='post comments-open'>{STORY}</article>",
+        f"<article class='post sponsored'>{STORY}</article>",
+        f"<div class='content-sidebar-wrap'><article>{STORY}</article><p id=sidebar>x</div>",
+        f"<div class='content-sidebar-wrap'>{STORY}<div class='sidebar-news'>x</div></div>",
+        f"<form><div class='sidebar-left'><article>{STORY}</article></div></form>",
+        f"<main>{STORY}<div class='related-posts'><article>Next</article></div></main>",
+        f"<article>{STORY}<div class='share-buttons'>x</div><section id=comments>y</section>",
+        f"{STORY}<div id=comments><article>A comment far longer than the story.</article></div>",
+        "<main><h1>Title</h1><div>Tags</div><article><p>The story itself.</article></main>",
+        "<main><h1><a>Title</a></h1><p>The <a>story itself.</a><div><a>Up</a> <a>On</a></div>",
+        "<article><h2 id=related-work>Title</h2><section id=market-share><p>The story itself.",
+        "<article><section id=cookies><h2 id=comments>Title</h2><p>The story itself.</section>",
+    ],
+)
+def test_furniture_goes_and_no_name_removes_the_story(markup):
+    lines = html_extraction.text_lines(FURNITURE + markup)
+    assert [line for line, _ in lines] == ["Title", "The story itself."]
+
+
+def test_a_teaser_does_not_replace_the_story():
+    lines = html_extraction.text_lines(f"x<main>{STORY}<article><p>Next</p></article></main>")
+    assert [line for line, _ in lines] == ["Title", "The story itself.", "Next"]
+
+
+@pytest.mark.parametrize("form", ["<main><p>{}</p></main>", "<main>{}</main>", "<div>{}</div>"])
+def test_near_copies_next_to_each_other_keep_all_their_lines(spark, form):
+    shared = [f"Paragraph {n} of a story that was published twice, with one change." for n in "12"]
+    texts = [[*shared, f"Updated on {day}, at the request of a reader."] for day in ("Mon", "Tue")]
+    rows = [(n, f"a.example/{n}", "".join(map(form.format, own))) for n, own in enumerate(texts)]
+    result = html_extraction.extract_main_text(frame(spark, PAGES, rows))
+    assert [text.split("\n") for (text,) in rows_of(result, "text")] == texts
+
+
+def test_unmarked_pages_equal_a_plain_pairing_alignment_and_deletion(spark):
+    chance, pages = random.Random(5), {}
+    for number in range(150):
+        host, folders = chance.choice("ab"), chance.choices("xyz", k=chance.randrange(3))
+        # These lines come in one order on all pages, so the shared ones are the common subsequence.
+        template = [f"{host} top", *(f"in {folders[: n + 1]}" for n in range(len(folders)))]
+        extras = [f"offer {n}" for n in range(5) if chance.random() < 0.6]
+        lines = [*template, f"the own story of page {number}", *extras, f"{host} bottom"]
+        pages[host, "/".join(["", *folders, str(number)])] = lines
+
+    expected = []
+    for (host, path), lines in pages.items():
+        paths = sorted(other for other_host, other in pages if other_host == host)
+        place = paths.index(path)
+        nearness = {
+            other: [a == b for a, b in zip(path.split("/"), other.split("/"))].index(False)
+            for other in paths[max(place - 1, 0) : place + 2]
+            if other != path
+        }
+        nearest = [pages[host, one] for one in nearness if nearness[one] == max(nearness.values())]
+        kept = [line for line in lines if not all(line in theirs for theirs in nearest)]
+        expected.append((host + path, "\n".join(kept)))
+
+    rows = [(0, "".join(address), "<br>".join(lines)) for address, lines in pages.items()]
+    result = html_extraction.extract_main_text(frame(spark, PAGES, rows))
+    assert rows_of(result, "url", "text") == sorted(expected)
+
+
+def test_very_long_pages_of_repeating_lines_are_aligned_whole():
+    ours = np.arange(6000) % 7
+    assert html_extraction.common_subsequence(ours, np.delete(ours, [10, 3000])).sum() == 5998
+
+
 def test_character_references_of_any_length_are_decoded():
     markup = f"<p>&#{'0' * 5000}233; &#{'9' * 5000}; &#x{'f' * 5000}; &#000000000;"
     assert html_extraction.text_lines(markup) == [("é \ufffd \ufffd \ufffd", False)]
@@ -151,13 +226,39 @@ def test_any_damage_to_one_record_spares_the_others(records, encode):
         flipped = second[:place] + bytes([second[place] ^ 0x55]) + second[place + 1 :]
         for damaged in (flipped, second[:place], second[place:]):
             entries = list(warc.salvage(first + damaged + third))
-            assert [(entry["offset"], entry["length"]) for entry in entries] == [
+            assert sorted({(entry["offset"], entry["length"]) for entry in entries}) == [
                 (0, len(first)),
                 (len(first), len(damaged)),
                 (len(first + damaged), len(third)),
             ]
-            assert [entries[0]["payload"], entries[2]["payload"]] == [b"page 0", b"page 2"]
-            assert "problem" in entries[1] or entries[1]["payload"] == b"page 1"
+            before, *middle, after = (entry.get("payload") for entry in entries)
+            assert (before, after) == (b"page 0", b"page 2")
+            assert middle in ([None], [b"page 1"], [b"page 1", None])
+
+
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+def test_a_damaged_member_gives_each_of_its_intact_records_once(records, level):
+    content = b"".join(records * 300)
+    member, following = gzip.compress(content, level), gzip.compress(records[0])
+    wrong_checksum = member[:-8] + bytes(8)
+    for damaged, fewest in ((member[:-10], 897), (wrong_checksum, 900), (member[:-4], 900)):
+        *intact, gap = warc.salvage(damaged)
+        assert all(entry["payload"] == b"page %d" % (n % 3) for n, entry in enumerate(intact))
+        assert fewest <= len(intact) <= 900
+        assert gap["inner_offset"] == sum(entry["inner_length"] for entry in intact)
+        assert gap["inner_length"] < len(records[0]) and "gzip member" in gap["problem"]
+    *_, gap, last = warc.salvage(wrong_checksum + following)
+    assert (gap["length"], last["offset"], last["payload"]) == (len(member), len(member), b"page 0")
+
+
+def test_gaps_inside_a_member_have_their_own_places_and_sizes(records):
+    broken = records[1].replace(b"page 1", b"page ?")
+    parts = [records[0], broken, records[2], broken, records[0]]
+    entries = list(warc.salvage(gzip.compress(b"".join(parts))))
+    sizes = list(map(len, parts))
+    places = [(entry["inner_offset"], entry["inner_length"]) for entry in entries]
+    assert places == list(zip(accumulate(sizes, initial=0), sizes))
+    assert ["problem" in entry for entry in entries] == [part == broken for part in parts]
 
 
 def test_salvaging_stores_records_and_logs_gaps(spark, records, tmp_path, caplog):
@@ -168,7 +269,7 @@ def test_salvaging_stores_records_and_logs_gaps(spark, records, tmp_path, caplog
     (tmp_path / "in/empty.warc").touch()
 
     gaps = warc.salvage_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert rows_of(gaps.drop("archive")) == [
+    assert rows_of(gaps, "offset", "length", "problem") == [
         (0, 4, "no record header"),
         (4 + len(members[0]), 50, "truncated gzip member"),
     ]
