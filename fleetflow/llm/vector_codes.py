@@ -248,7 +248,7 @@ def _moved_to_means(codebooks: Codebooks, vectors: DataFrame) -> Codebooks:
         totals.flat[cell] += digit << shift
     sums, counts = totals[..., :width], totals[..., width:]
     means = np.where(counts > 0, sums // np.maximum(counts, 1), codebooks.entries)
-    return replace(codebooks, entries=_whole_numbers(means))
+    return replace(codebooks, entries=whole_numbers(means))
 
 
 def _levels(vectors: pa.Array, parts: int, width: int, scale: int) -> np.ndarray:
@@ -259,10 +259,11 @@ def _levels(vectors: pa.Array, parts: int, width: int, scale: int) -> np.ndarray
     values = np.zeros((len(vectors), parts * width))
     values[np.arange(parts * width) < lengths[:, None]] = vectors.flatten().to_numpy()
     by_part = np.floor(scale * values).reshape(len(vectors), parts, width).swapaxes(0, 1)
-    return _whole_numbers(np.ascontiguousarray(by_part))
+    return whole_numbers(np.ascontiguousarray(by_part))
 
 
-def _whole_numbers(values: np.ndarray) -> np.ndarray:
+def whole_numbers(values: np.ndarray) -> np.ndarray:
+    """Whole ``values`` as 64-bit integers if they are small, and else as Python's own."""
     if np.abs(values).max(initial=0) <= NARROW_LEVEL:
         return values.astype(np.int64)
     return np.frompyfunc(int, 1, 1)(values)

@@ -13,15 +13,18 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetflow.llm.vector_codes import usable_vectors, whole_numbers
 from fleetflow.session import checkpointed
 
 SCALE = 256
 SEGMENT_ROWS = 16_384
 TILE_BYTES = 32 * 1024**2
 QUERY_EVERY = 50
+# From here on, every double is a whole number.
+WHOLE_DOUBLES = 2.0**52
 
 BEST_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
@@ -49,15 +52,17 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quantise(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``levels``, which holds ``floor(scale * x)`` for each component ``x``.
 
-    Left out are rows with a null id, a null vector or a null or non-finite component, and vectors
-    so large that their product with themselves overflows 64 bits. Other columns are ignored.
+    Levels are whole numbers held as doubles, so no finite component is too large. Left out are rows
+    with a null id, a null vector or a null or non-finite component. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null component makes this null, and in Spark NaN is larger than every number.
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    return embeddings.where(F.col("vec_id").isNotNull() & (square < 2.0**63)).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("levels")
-    )
+
+    def level(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < WHOLE_DOUBLES, F.floor(scaled)).otherwise(scaled)
+
+    usable = usable_vectors(embeddings).where(F.col("vec_id").isNotNull())
+    levels = F.transform("embedding", level).alias("levels")
+    return usable.select(F.col("vec_id").cast("long"), levels)
 
 
 def build_index(vectors: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
@@ -72,7 +77,7 @@ def build_index(vectors: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFra
         .groupBy("segment")
         .applyInArrow(
             _slice_segment,
-            "segment long, vec_ids array<long>, lowest long, depth long, slices binary",
+            "segment long, vec_ids array<long>, lowest double, depth long, slices binary",
         )
     )
 
@@ -83,7 +88,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, tile_bytes: int = TILE_
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. Rows
     with the query's own id are no matches. A repeated query id is answered once, for the greatest
     of its vectors. An empty index or no queries give no rows. A task holds about ``tile_bytes`` of
-    queries and as much of the index, or one segment if that is larger.
+    queries and as much of the index, or one segment if that is larger. Scores are compared exactly
+    at any size; the search fails only if one that it has to return does not fit 64 bits.
     """
     index = checkpointed(index)
     queries = checkpointed(queries.groupBy("vec_id").agg(F.max("levels").alias("levels")))
@@ -112,12 +118,18 @@ def search(index: DataFrame, queries: DataFrame, k: int, tile_bytes: int = TILE_
     )
     matches = index_tiles.cogroup(query_tiles).applyInArrow(
         lambda shard, block: _search_tile(shard, block, k),
-        "query_id long, vec_id long, score long",
+        "query_id long, vec_id long, score long, overflow long",
+    )
+    best_first = Window.partitionBy("query_id").orderBy(
+        F.desc("overflow"), F.desc("score"), "vec_id"
+    )
+    complaint = F.format_string("The score of %d for %d exceeds 64 bits", "vec_id", "query_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+    return (
+        matches.withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", score.alias("score"))
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return matches.select(
-        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
-    ).where(F.col("rank") <= k)
 
 
 def tile_counts(
@@ -140,16 +152,17 @@ def _slice_segment(vectors: pa.Table) -> pa.Table:
     vectors = vectors.sort_by("vec_id")
     levels = vectors["levels"].combine_chunks()
     lengths = levels.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), max(1, lengths.max())), np.int64)
+    matrix = np.zeros((len(lengths), max(1, lengths.max())))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = levels.flatten().to_numpy()
+    matrix = whole_numbers(matrix)
     lowest = int(matrix.min())
     depth = max(1, (int(matrix.max()) - lowest).bit_length())
-    slices = [_bitmaps((matrix.T - lowest) >> bit & 1) for bit in range(depth)]
+    slices = [_bitmaps((matrix.T - lowest) >> bit & 1 == 1) for bit in range(depth)]
     return pa.table(
         {
             "segment": vectors["segment"][:1],
             "vec_ids": [vectors["vec_id"].to_numpy()],
-            "lowest": [lowest],
+            "lowest": [float(lowest)],
             "depth": [depth],
             "slices": [np.stack(slices).tobytes()],
         }
@@ -162,13 +175,13 @@ def _search_tile(shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     for ids, lowest, depth, bitmaps in zip(*shard.select(["vec_ids", "lowest", "depth", "slices"])):
         words = np.frombuffer(bitmaps.as_py(), "<u8")
         slices = words.reshape(depth.as_py(), -1, -(-len(ids) // 64))
-        segments.append((ids.values.to_numpy(), lowest.as_py(), slices))
+        segments.append((ids.values.to_numpy(), int(lowest.as_py()), slices))
 
     matches = []
     for query_id, levels in zip(queries["vec_id"].to_pylist(), queries["levels"]):
-        found = []
+        found, all_weights = [], whole_numbers(levels.values.to_numpy())
         for vec_ids, lowest, slices in segments:
-            weights = levels.values.to_numpy()[: slices.shape[1]]
+            weights = all_weights[: slices.shape[1]]
             total = _weighted_sum(slices[:, : len(weights)], weights)
             # Undo the shift by ``lowest`` and the complements that stand in for negative weights.
             constant = lowest * int(weights.sum())
@@ -176,10 +189,12 @@ def _search_tile(shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             for row in _best_rows(total, _bitmaps(vec_ids != query_id), k):
                 bits = (total[:, row // 64] >> row % 64 & 1).tolist()
                 score = constant + sum(bit << place for place, bit in enumerate(bits))
-                found.append((query_id, vec_ids[row], score))
-        matches += heapq.nsmallest(k, found, key=lambda match: (-match[2], match[1]))
-    columns = np.array(matches, np.int64).reshape(-1, 3).T
-    return pa.table(list(columns), names=["query_id", "vec_id", "score"])
+                found.append((vec_ids[row], score))
+        for vec_id, score in heapq.nsmallest(k, found, key=lambda match: (-match[1], match[0])):
+            overflow = (score >= 2**63) - (score < -(2**63))
+            matches.append((query_id, vec_id, 0 if overflow else score, overflow))
+    columns = np.array(matches, np.int64).reshape(-1, 4).T
+    return pa.table(list(columns), names=["query_id", "vec_id", "score", "overflow"])
 
 
 def _weighted_sum(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -187,7 +202,7 @@ def _weighted_sum(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
     A component with a negative weight is complemented, which keeps the rows in their true order.
     """
-    signed = slices ^ (weights >> 63).view(np.uint64)[:, None]
+    signed = slices ^ -(weights < 0).astype(np.uint64)[:, None]
     sizes = np.abs(weights)
     zeros = np.zeros((1, slices.shape[2]), np.uint64)
     addends = defaultdict(list, {0: [zeros]})
