@@ -4,11 +4,15 @@ A text is described by a few statistics that hold in any language with spaces, t
 they are roughly normal. Each class is a Gaussian over them, whose covariance is shrunk towards the
 pooled one and towards a diagonal (Friedman, "Regularized Discriminant Analysis", 1989). Fitting is
 one aggregation over all labelled rows, and scoring is a column expression.
+
+Labels rarely include strings of random letters, which look ordinary in all but their letters. So a
+third Gaussian, which counts as poor, is that of the good class moved to where such letters lie.
 """
 
 import math
 from dataclasses import dataclass
 from operator import eq
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +25,21 @@ ACCEPTED_SCORE = 0.3
 FOLDS = 5
 POOLED_SHARE = 0.05
 DIAGONAL_SHARE = 0.05
+NOISE_SHARE = 0.01
 # Shares are taken as if every text had this many more ordinary words, of this many bytes each. A
 # text too short to tell thereby looks ordinary instead of extreme.
 PRIOR_WORDS = 20
 PRIOR_WORD_BYTES = 5
+# The same for the letters A to Z: their number, their share of vowels, and the chance that two of
+# them are equal. A text in another script thereby looks ordinary.
+PRIOR_LETTERS = 10
+PRIOR_VOWEL_SHARE = 0.4
+PRIOR_COINCIDENCE = 0.08
 
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 DIGITS = b"0123456789"
 SYMBOLS = b"!#$%&*+<=>@[\\]^_`{|}~"
+VOWELS = [letter - ord("a") for letter in b"aeiou"]
 STATISTICS = (
     "capitals",
     "digits",
@@ -38,8 +49,16 @@ STATISTICS = (
     "words_without_letters",
     "words_said_twice",
     "repeated_word_pairs",
+    "vowels",
+    "equal_letters",
     "word_length",
+    "length",
 )
+# The statistics of letters: their value for random letters, and their spread among languages.
+LETTER_STATISTICS = {
+    "vowels": (math.asin(math.sqrt(5 / 26)), 0.05),
+    "equal_letters": (math.log(1 / 26), 0.2),
+}
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,7 +86,7 @@ def is_held_out(doc_id: Column) -> Column:
 def text_statistics(text: Column) -> Column:
     """The transformed ``STATISTICS`` of each whole text, however long.
 
-    A null text counts as empty, and an empty one shows no sign of poor quality.
+    They are null for a null text and for one without words.
     """
 
     @F.arrow_udf("array<double>")
@@ -79,10 +98,12 @@ def text_statistics(text: Column) -> Column:
     return describe.asNondeterministic()(text.cast("binary"))
 
 
-def _describe(text: bytes) -> list[float]:
+def _describe(text: bytes) -> list[float] | None:
     words = text.split()
+    if not words:
+        return None
     joined = b" ".join(words) + b" "
-    word_bytes = len(joined) - max(len(words), 1) + PRIOR_WORDS * PRIOR_WORD_BYTES
+    word_bytes = len(joined) - len(words) + PRIOR_WORDS * PRIOR_WORD_BYTES
     byte_counts = [
         len(text) - len(text.translate(None, kind)) for kind in (CAPITALS, DIGITS, SYMBOLS)
     ]
@@ -98,10 +119,19 @@ def _describe(text: bytes) -> list[float]:
     ]
     shares = [count / word_bytes for count in byte_counts]
     shares += [count / (len(words) + PRIOR_WORDS) for count in word_counts]
+
+    bytes_seen = np.bincount(data, minlength=256)
+    letters = bytes_seen[ord("a") : ord("z") + 1] + bytes_seen[ord("A") : ord("Z") + 1]
+    seen = float(letters.sum())
+    with_prior = seen + PRIOR_LETTERS
+    shares.append((letters[VOWELS].sum() + PRIOR_LETTERS * PRIOR_VOWEL_SHARE) / with_prior)
+    equal_pairs = letters @ (letters - 1) + (with_prior**2 - seen * (seen - 1)) * PRIOR_COINCIDENCE
     # The arcsine of its root gives a share the same variance at every level.
     return [
         *(math.asin(math.sqrt(share)) for share in shares),
+        math.log(equal_pairs / with_prior**2),
         math.log(word_bytes / (len(words) + PRIOR_WORDS)),
+        math.log(len(words) + PRIOR_WORDS),
     ]
 
 
@@ -121,37 +151,53 @@ class Gaussian:
         )
         return float(np.log(self.inverse_factor.diagonal()).sum()) - squared_distance / 2
 
+    def over(self, other: Self, statistics: Column) -> Column:
+        """The log density less that of ``other``, whose equal covariance makes this linear."""
+        weights = self.inverse_factor.T @ self.inverse_factor @ (self.mean - other.mean)
+        total = sum(weight * statistics[place] for place, weight in enumerate(weights.tolist()))
+        return total - float(weights @ (self.mean + other.mean)) / 2
+
 
 @dataclass(frozen=True)
 class Discriminant:
-    """The prior log odds of label 1 and, unless one had no examples, the classes 0 and 1."""
+    """The prior log odds of label 1 and, unless one had no examples, the classes 0 and 1.
+
+    ``noise`` is a further poor class, which is ``noise_share`` times as common as the good one.
+    """
 
     prior_log_odds: float
     classes: tuple[Gaussian, Gaussian] | None
+    noise: Gaussian | None = None
+    noise_share: float = 0.0
 
     def score(self, statistics: Column) -> Column:
-        """The probability of label 1."""
-        log_odds = F.lit(self.prior_log_odds)
+        """The probability of label 1. It is 0 for a text without words, which teaches nothing."""
+        odds_against = F.lit(math.exp(-self.prior_log_odds))
         if self.classes:
-            poor, good = self.classes
-            log_odds += good.log_density(statistics) - poor.log_density(statistics)
-        return 1 / (1 + F.exp(-log_odds))
+            poor, good = (one.log_density(statistics) for one in self.classes)
+            odds_against *= F.exp(poor - good)
+        if self.noise:
+            odds_against += self.noise_share * F.exp(self.noise.over(self.classes[1], statistics))
+        return F.when(statistics.isNull(), 0.0).otherwise(1 / (1 + odds_against))
 
 
 def fit_discriminant(
-    examples: DataFrame, pooled_share: float = POOLED_SHARE, diagonal_share: float = DIAGONAL_SHARE
+    examples: DataFrame,
+    pooled_share: float = POOLED_SHARE,
+    diagonal_share: float = DIAGONAL_SHARE,
+    noise_share: float = NOISE_SHARE,
 ) -> Discriminant:
     """Fit both classes to all rows of ``statistics`` and ``quality``.
 
-    Rows whose label is null or neither 0 nor 1 are ignored, as are other columns; repeated rows
-    count as often as they occur. If a class has no examples, every text gets the smoothed share of
-    label 1, which is one half without any labels.
+    Rows without statistics or whose label is neither 0 nor 1 are ignored, as are other columns;
+    repeated rows count as often as they occur. If a class has no examples, every text gets the
+    smoothed share of label 1, which is one half without any labels.
     """
     size = len(STATISTICS)
     values = [F.col("statistics")[place] for place in range(size)]
     rows, columns = np.triu_indices(size)
     moments = (
-        examples.where(F.col("quality").isin(0, 1))
+        examples.where(F.col("quality").isin(0, 1) & F.col("statistics").isNotNull())
         .groupBy("quality")
         .agg(
             F.count("*"),
@@ -174,9 +220,14 @@ def fit_discriminant(
     shares = counts / counts.sum()
     pooled = np.tensordot(shares, covariances, 1)
     diagonal = np.diag(pooled.diagonal() + shares.prod() * (means[1] - means[0]) ** 2 + 1e-9)
+    # Without their spread among languages, the letters of an unseen one would pass for noise.
+    noise_mean, spreads = means[1].copy(), np.zeros(size)
+    for name, (random_value, spread) in LETTER_STATISTICS.items() if noise_share else ():
+        noise_mean[STATISTICS.index(name)], spreads[STATISTICS.index(name)] = random_value, spread
     classes = []
     for mean, covariance in zip(means, covariances):
         shrunk = (1 - pooled_share) * covariance + pooled_share * pooled
-        shrunk = (1 - diagonal_share) * shrunk + diagonal_share * diagonal
+        shrunk = (1 - diagonal_share) * shrunk + diagonal_share * diagonal + np.diag(spreads**2)
         classes.append(Gaussian(mean, np.linalg.inv(np.linalg.cholesky(shrunk))))
-    return Discriminant(prior_log_odds, tuple(classes))
+    noise = Gaussian(noise_mean, classes[1].inverse_factor) if noise_share else None
+    return Discriminant(prior_log_odds, tuple(classes), noise, noise_share)

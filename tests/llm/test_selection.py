@@ -1,11 +1,15 @@
 """Quality scores, source mixing and vector search."""
 
 import math
+import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from fleetflow.llm import mixing, quality, vector_search
@@ -22,6 +26,77 @@ def test_every_document_gets_a_score(spark, corpus):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
 
 
+def plain_statistics(text: str) -> list[float]:
+    words, symbol = text.encode().split(), b"[" + re.escape(quality.SYMBOLS) + b"]"
+    solid, pairs = b"".join(words), list(zip(words, words[1:]))
+    letters = Counter(re.findall(b"[a-z]", solid.lower()))
+    size, count, n = len(solid) + 100, len(words) + 20, letters.total()
+    shares = [
+        *(len(re.findall(kind, solid)) / size for kind in (b"[A-Z]", b"[0-9]", symbol)),
+        sum(word == word.upper() != word.lower() for word in words) / count,
+        sum(word[-1] in quality.SYMBOLS for word in words) / count,
+        sum(not re.sub(symbol + b"|[0-9]", b"", word) for word in words) / count,
+        sum(one == other for one, other in pairs) / count,
+        (len(pairs) - len(set(pairs))) / count,
+        (len(re.findall(b"[aeiou]", solid.lower())) + 4) / (n + 10),
+    ]
+    equal_pairs = sum(k * (k - 1) for k in letters.values()) + 0.08 * ((n + 10) ** 2 - n * (n - 1))
+    sizes = equal_pairs / (n + 10) ** 2, size / count, count
+    return [*np.arcsin(np.sqrt(shares)), *np.log(sizes)]
+
+
+def test_scores_equal_a_plain_shrunk_discriminant(spark, sample_corpus):
+    documents = pq.read_table(f"{sample_corpus}/documents.parquet").sort_by("doc_id").to_pydict()
+    labels = pq.read_table(f"{sample_corpus}/labels.parquet").to_pydict()
+    known = dict(zip(labels["doc_id"], labels["quality"]))
+    held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in documents["doc_id"]]
+    learned = np.where(held_out, -1, [known.get(doc_id, -1) for doc_id in documents["doc_id"]])
+    points = np.array([plain_statistics(text) for text in documents["text"]])
+
+    classes = [points[learned == label] for label in (0, 1)]
+    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / (learned >= 0).sum()
+    diagonal, log_densities = np.diag(points[learned >= 0].var(axis=0) + 1e-9), []
+    as_noise = classes[1].copy()
+    as_noise[:, 8:10] += [math.asin(math.sqrt(5 / 26)), -math.log(26)] - as_noise[:, 8:10].mean(0)
+    for own, share in (classes[0], 1), (classes[1], 1), (as_noise, 0.01):
+        covariance = 0.95 * (0.95 * np.cov(own.T, bias=True) + 0.05 * pooled) + 0.05 * diagonal
+        covariance[[8, 9], [8, 9]] += [0.05**2, 0.2**2]
+        centred = points - own.mean(axis=0)
+        distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
+        log_height = np.log(share * (len(own) + 1)) - np.linalg.slogdet(covariance)[1] / 2
+        log_densities.append(log_height - distances / 2)
+
+    _, flags, scores, _ = zip(*rows_of(quality.quality_scores(spark, sample_corpus)))
+    assert list(flags) == held_out
+    expected = np.exp(log_densities[1] - np.logaddexp.reduce(log_densities))
+    np.testing.assert_allclose(scores, expected, atol=1e-6)
+
+
+def test_noise_and_blank_texts_are_rejected_but_unseen_prose_is_not(spark, sample_corpus, tmp_path):
+    chance = random.Random(2)
+
+    def noise(letters: str, words: int) -> str:
+        lengths = chance.choices(range(3, 10), k=words)
+        return " ".join("".join(chance.choices(letters, k=length)) for length in lengths)
+
+    consonants = "bcdfghjklmnpqrstvwxz"
+    texts = [None, "", " \n\t", *(noise(consonants, words) for words in (10, 60, 300))]
+    texts += [noise(f"{consonants}aeiouy", words) for words in (60, 300)]
+    prose = [
+        "The committee met on Tuesday to discuss the new library, which will open next spring. "
+        "Several residents asked whether the building would have enough space for children.",
+        "Комитет собрался во вторник, чтобы обсудить новую библиотеку.",
+    ]
+    expected = [0] * len(texts) + [1] * len(prose)
+    texts += prose
+    extra = frame(spark, "doc_id long, text string", [(-1 - n, t) for n, t in enumerate(texts)])
+    documents = spark.read.parquet(f"{sample_corpus}/documents.parquet").select(extra.columns)
+    documents.union(extra).write.parquet(f"{tmp_path}/documents.parquet")
+    (tmp_path / "labels.parquet").symlink_to(f"{sample_corpus}/labels.parquet")
+    scores = quality.quality_scores(spark, str(tmp_path)).where(F.col("doc_id") < 0)
+    assert [row.predicted for row in scores.orderBy(F.desc("doc_id")).collect()] == expected
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = data_folder("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -50,7 +125,7 @@ def test_unshrunk_scores_are_gaussian_posteriors(spark):
     classes = [chance.normal(size=(60, size)), chance.normal(0.3, 1.3, size=(90, size))]
     points = np.concatenate(classes)
     examples = frame(spark, EXAMPLES, [(x.tolist(), int(n >= 60)) for n, x in enumerate(points)])
-    model = quality.fit_discriminant(examples, pooled_share=0, diagonal_share=0)
+    model = quality.fit_discriminant(examples, pooled_share=0, diagonal_share=0, noise_share=0)
 
     densities = []
     for members in classes:
@@ -81,6 +156,16 @@ def test_each_source_comes_near_its_target(spark, corpus):
     assert mix.where(~F.col("taken").between(0, 3 * F.col("size"))).isEmpty()
 
 
+def test_thresholds_take_what_sorting_each_source_by_its_draws_would(spark, corpus):
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(0)), 64 - mixing.DRAW_BITS)
+    words_before = Counter()
+    for row in mixing.mixed_sources(spark, corpus).where(F.col("size") > 0).orderBy(draw).collect():
+        passes, missing = divmod(math.floor(row.target + 0.5), row.source_size)
+        is_taken_again = 2 * (missing - words_before[row.source]) > row.size
+        words_before[row.source] += row.size
+        assert row.taken == row.size * (passes + is_taken_again)
+
+
 def test_mixes_are_nested_and_independent_of_the_layout(spark, monkeypatch):
     sizes = spark.range(20_000).select(
         F.col("id").alias("doc_id"),
@@ -132,11 +217,30 @@ def test_a_stored_index_of_many_segments_gives_the_same_matches(
     assert_matches_sql(result, awkward_corpus, vector_search.BEST_INNER_PRODUCTS_SQL)
 
 
-def test_search_with_few_repeated_unnamed_and_huge_vectors(spark):
-    rows = [(1, [1.0]), (1, [1.0]), (2, [-2.0]), (None, [5.0]), (3, [3e38])]
-    vectors = vector_search.quantise(frame(spark, "vec_id long, embedding array<float>", rows), 1)
-    result = vector_search.search(vector_search.build_index(vectors), vectors, k=5)
-    assert rows_of(result) == [(1, 1, 2, -2), (2, 1, 1, -2), (2, 2, 1, -2)]
+def searched(spark, rows: list[tuple], query_ids: list[int], k: int, scale: int = 256) -> list:
+    embeddings = frame(spark, "vec_id long, embedding array<float>", rows)
+    vectors = vector_search.quantise(embeddings, scale)
+    queries = vectors.where(F.col("vec_id").isin(query_ids))
+    return rows_of(vector_search.search(vector_search.build_index(vectors, 3), queries, k))
+
+
+def test_search_with_few_repeated_and_unnamed_vectors(spark):
+    rows = [(1, [1.0]), (1, [1.0]), (2, [-2.0]), (None, [5.0])]
+    expected = [(1, 1, 2, -2), (2, 1, 1, -2), (2, 2, 1, -2)]
+    assert searched(spark, rows, [1, 2], k=5, scale=1) == expected
+
+
+def test_huge_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2e7, 0.0]), (3, [0.0, 2e7]), (4, [-3e38, 0.5]), (5, [0.5, -3e38])]
+    best = 256 * 256 * 20_000_000
+    assert searched(spark, rows, [1, 3], k=2) == [
+        (1, 1, 2, best),
+        (1, 2, 5, 256 * 128),
+        (3, 1, 4, best // 2),
+        (3, 2, 1, 0),
+    ]
+    with pytest.raises(SparkRuntimeException, match="score of 4 for 1 exceeds 64 bits"):
+        searched(spark, rows, [1], k=4)
 
 
 @pytest.mark.parametrize("index_gigabytes", [0.01, 1, 1000])
