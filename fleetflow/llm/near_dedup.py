@@ -9,7 +9,8 @@
    prefix lists and skipping through the others, and confirms the matches on the full sets.
 4. Tasks return only enough links to span what they found, and the links give the components.
 
-A cell may hold a third of the corpus, so large cells are joined in blocks of bounded size.
+A cell may hold a third of the corpus, so large cells are joined in blocks of bounded size. Texts
+from one template collide without being similar enough; their cells are divided by rare shingles.
 """
 
 import math
@@ -29,6 +30,8 @@ MISS_PROBABILITY = 1e-6
 # Blocks are sized in shingles. A document's tokens and postings count as this many more.
 BLOCK_SHINGLES = 500_000
 DOCUMENT_SHINGLES = 512
+# A cell with more unlinked blocks than this is divided before its blocks meet each other.
+DIRECT_BLOCKS = 1
 BROADCAST_IDS = 4_000_000
 SHINGLES_PER_STEP = 2048
 # 2^64 divided by the golden ratio, the usual odd multiplier for mixing bits.
@@ -187,30 +190,58 @@ def _join_cells(
         )
         return connected_components(links)
 
-    # A small cell is joined whole. A large one is dealt into blocks twice, differently, which
-    # already connects a dense group of any size at a cost in proportion to it.
-    large_cells = checkpointed(
-        members.groupBy("cell")
-        .agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
+    def merged(components: DataFrame, tiled: DataFrame) -> DataFrame:
+        merges = components_of(tiled)
+        moved = components.join(merges.toDF("component_id", "merged_id"), "component_id", "left")
+        component_id = F.coalesce("merged_id", "component_id").alias("component_id")
+        return moved.select("doc_id", component_id).unionByName(merges)
+
+    large_cells = _large_cells(members, block_shingles)
+    alone = members.withColumn("component_id", F.col("doc_id"))
+    components = components_of(_dealt(alone, large_cells))
+    crowded = _open_cells(members, large_cells, components, block_shingles)
+
+    is_loose = F.col("outer_blocks") > DIRECT_BLOCKS
+    if not crowded.where(is_loose).isEmpty():
+        loose_sets = sets.join(crowded.where(is_loose), "doc_id", "left_semi")
+        divided = _cells_by_rare_shingles(loose_sets, min_percent)
+        undivided = crowded.where(~is_loose).select(divided.columns)
+        members = checkpointed(undivided.union(divided).distinct())
+        large_cells = _large_cells(members, block_shingles)
+        tiled = _dealt(_with_components(members, components), large_cells)
+        components = checkpointed(merged(components, tiled))
+        crowded = _open_cells(members, large_cells, components, block_shingles)
+    return components if crowded.isEmpty() else merged(components, _meeting_all_blocks(crowded))
+
+
+def _large_cells(members: DataFrame, block_shingles: int) -> DataFrame:
+    blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+    return checkpointed(members.groupBy("cell").agg(blocks).where(F.col("blocks") > 1))
+
+
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    component_id = F.coalesce("component_id", "doc_id")
+    return members.join(components, "doc_id", "left").withColumn("component_id", component_id)
+
+
+def _dealt(members: DataFrame, large_cells: DataFrame) -> DataFrame:
+    """A small cell is joined whole. A large one is dealt into blocks twice, differently.
+
+    That already connects a dense group of any size, at a cost in proportion to it.
+    """
     deals = [
         2 * F.pmod(F.xxhash64("doc_id", "cell", F.lit(deal)), "blocks") + deal for deal in (0, 1)
     ]
     tiles = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.array(*deals))
-    components = components_of(
-        members.join(large_cells, "cell", "left")
-        .withColumn("tile", F.explode(tiles))
-        .withColumns({"side": F.lit(0), "component_id": F.col("doc_id")})
-    )
+    with_blocks = members.join(large_cells, "cell", "left")
+    return with_blocks.withColumn("tile", F.explode(tiles)).withColumn("side", F.lit(0))
 
-    # No link is lost: whatever lies outside a large cell's core, its heaviest component, now meets
-    # every block of that cell. Two blocks of the core have nothing to learn from each other.
-    crowded = (
-        members.join(large_cells, "cell", "left_semi")
-        .join(components, "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    )
+
+def _open_cells(
+    members: DataFrame, large_cells: DataFrame, components: DataFrame, block_shingles: int
+) -> DataFrame:
+    """The members of large cells with anything outside their ``core``, the heaviest component."""
+    crowded = _with_components(members.join(large_cells, "cell", "left_semi"), components)
     open_cells = checkpointed(
         crowded.groupBy("cell", "component_id")
         .agg(F.sum("weight").alias("weight"))
@@ -222,23 +253,61 @@ def _join_cells(
         )
         .where(F.col("outer_blocks") > 0)
     )
-    if open_cells.isEmpty():
-        return components
+    return checkpointed(crowded.join(open_cells, "cell"))
+
+
+def _meeting_all_blocks(crowded: DataFrame) -> DataFrame:
+    """No link is lost: whatever lies outside a cell's core meets every block of that cell.
+
+    Two blocks of the core have nothing to learn from each other.
+    """
     in_core = F.col("component_id") == F.col("core")
     outer_blocks, core_blocks = F.col("outer_blocks"), F.col("core_blocks")
     lot = F.xxhash64("doc_id")
     block = F.when(in_core, outer_blocks + F.pmod(lot, core_blocks))
     blocks_met = F.when(in_core, outer_blocks).otherwise(outer_blocks + core_blocks)
-    merges = components_of(
-        crowded.join(open_cells, "cell")
-        .withColumn("side", block.otherwise(F.pmod(lot, outer_blocks)))
+    return (
+        crowded.withColumn("side", block.otherwise(F.pmod(lot, outer_blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .withColumn("tile", F.shiftleft(F.least("side", "other"), 32) + F.greatest("side", "other"))
     )
-    moved = components.join(merges.toDF("component_id", "merged_id"), "component_id", "left")
-    return moved.select(
-        "doc_id", F.coalesce("merged_id", "component_id").alias("component_id")
-    ).unionByName(merges)
+
+
+def _cells_by_rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """New ``cell`` memberships in which every similar pair of ``sets`` still meets.
+
+    Two sets share at most their rarest common shingle and those that are more common. So a set is
+    listed under a shingle only if that many could be enough, for the size of some other set listed
+    there (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    shingles = sets.select("doc_id", size, F.explode("shingles").alias("shingle"))
+    shared = checkpointed(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
+    most_shared = F.col("place") + 1
+    postings = checkpointed(
+        shingles.join(shared, "shingle")
+        .groupBy("doc_id", "size")
+        .agg(commonest_first["shingle"].alias("shingles"))
+        .select("doc_id", "size", F.posexplode("shingles").alias("place", "shingle"))
+        .where(100 * most_shared.cast("long") >= min_percent * F.col("size"))
+        .withColumn("reach", most_shared * (100.0 + min_percent) / min_percent - F.col("size"))
+    )
+    lists = checkpointed(
+        postings.groupBy("shingle")
+        .agg(
+            F.min("doc_id").alias("cell"),
+            F.count("*").alias("count"),
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("most_reach"),
+        )
+        .where(F.col("count") > 1)
+    )
+    return (
+        postings.join(lists, "shingle")
+        .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
+        .select("cell", "doc_id", (F.col("size") + DOCUMENT_SHINGLES).alias("weight"))
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -331,17 +400,23 @@ def _join_tile(tile: pa.Table, min_matches: int, min_percent: int) -> pa.Table:
     shingles, shingle_bounds = _renumber(tile["shingles"])
     sizes = np.diff(shingle_bounds)
     in_probe = np.zeros(len(shingles), bool)
+    # A shingle that no other row has cannot be shared.
+    is_repeated = np.bincount(shingles)[shingles] > 1
+    sharable = np.add.reduceat(is_repeated, shingle_bounds[:-1], dtype=np.int64)
 
     # All posting lists in one sorted array: ``token * count + row``.
     postings = np.sort(tokens * count + np.repeat(np.arange(count), np.diff(token_bounds)))
     for probe in range(second_side or 1, count):
+        at_most = np.minimum(sharable, sharable[probe])
+        is_open = 100 * at_most >= min_percent * (sizes + sizes[probe] - at_most)
+        is_open &= components != components[probe]
+        if not is_open[: second_side or probe].any():
+            continue
         lists = tokens[token_bounds[probe] : token_bounds[probe + 1]] * count
         prefix, common = np.split(lists, [len(lists) - min_matches + 1])
         ends = postings.searchsorted(prefix + (second_side or probe))
         merged = postings[_ranges(postings.searchsorted(prefix), ends)] % count
         collisions = np.bincount(merged, minlength=count)
-        smaller, larger = np.minimum(sizes, sizes[probe]), np.maximum(sizes, sizes[probe])
-        is_open = (components != components[probe]) & (100 * smaller >= min_percent * larger)
         rows = np.flatnonzero(is_open & (collisions > 0))
         own_shingles = shingles[shingle_bounds[probe] : shingle_bounds[probe + 1]]
         in_probe[own_shingles] = True

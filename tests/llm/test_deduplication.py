@@ -110,6 +110,30 @@ def test_a_large_loose_group_loses_no_link(spark, monkeypatch, block_shingles):
     assert dict(rows_of(result, "doc_id", "component_id")) == smallest_reachable(sets, links)
 
 
+def test_texts_of_one_template_lose_no_link_and_never_meet_in_all_pairs(spark, monkeypatch):
+    chance, template = random.Random(12), [f"t{n}" for n in range(240)]
+    texts = [template + [f"own{n}.{k}" for k in range(chance.randint(30, 45))] for n in range(500)]
+    texts += [[*words[:-1], "edited"] for words in texts[:100]]
+    texts += [template + [f"short{n}.{k}" for k in range(10)] for n in range(5)]
+    texts = dict(zip(chance.sample(range(10_000), len(texts)), texts))
+    sets = {n: set(zip(*(words[i:] for i in range(5)))) for n, words in texts.items()}
+    links = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if 185 * len(sets[a] & sets[b]) >= 85 * (len(sets[a]) + len(sets[b]))
+    ]
+
+    rows_joined, join_tile = spark.sparkContext.accumulator(0), near_dedup._join_tile
+    monkeypatch.setattr(
+        near_dedup, "_join_tile", lambda t, *rest: rows_joined.add(len(t)) or join_tile(t, *rest)
+    )
+    documents = frame(spark, TEXTS, [(n, " ".join(words)) for n, words in texts.items()])
+    result = near_dedup.group_similar_texts(documents, 85, block_shingles=16_000)
+    assert dict(rows_of(result, "doc_id", "component_id")) == smallest_reachable(sets, links)
+    # Each text would meet thirty blocks, in each of its cells.
+    assert rows_joined.value < 10 * len(texts)
+
+
 def test_the_similarity_threshold_is_inclusive(spark):
     def text(letter: str, shingles: int) -> str:
         return " ".join(f"{letter}{n}" for n in range(shingles + 4))
