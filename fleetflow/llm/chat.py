@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fleetflow.functions.columns import quotient
+from fleetflow.llm.ordering import ranked
 from fleetflow.llm.tokenization import WordCachingEncoder
 from fleetflow.session import checkpointed
 
@@ -145,7 +147,7 @@ def format_conversations(
 
     Returns ``conv_id``, ``section``, ``part``, ``is_whole``, ``token_ids``, ``loss_mask`` (true on
     what the assistant says) and the rendered ``text``. Most conversations are one row that
-    ``is_whole``. One of more than ``section_turns`` turns is divided by turn number into sections,
+    ``is_whole``. One of more than ``section_turns`` turns is divided into sections of that many,
     which different tasks assemble. After the turn that reaches ``part_tokens``, a section continues
     in its next part. A turn is never cut, however long.
 
@@ -179,33 +181,12 @@ def format_conversations(
         if parts:
             yield pa.record_batch(list(zip(*parts)), PARTS)
 
-    # Finding the long conversations reads no text.
-    turn = F.col("turn").cast("double")
-    long_conversations = checkpointed(
-        turns.groupBy(F.col("conv_id").cast("long").alias("long_id"))
-        .agg(
-            F.ceil(F.count("*") / section_turns).alias("sections"),
-            F.min(turn).alias("first_turn"),
-            (F.max(turn) - F.min(turn) + 1).alias("turn_span"),
-        )
-        .where(F.col("sections") > 1)
-    )
-    if long_conversations.count() <= BROADCAST_CONVERSATIONS:
-        long_conversations = F.broadcast(long_conversations)
-    progress = F.coalesce(turn - F.col("first_turn"), "turn_span") / F.col("turn_span")
     order = map(F.asc_nulls_last, ["turn", "role", "tie_break"])
     return (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            "turn",
-            "role",
-            F.substring(F.coalesce("text", F.lit("")), 1, TIE_BREAK_CHARS).alias("tie_break"),
-            encode("role", "text").alias("ids"),
-        )
-        .join(long_conversations, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-        .withColumn("section", F.zeroifnull(F.floor(progress * F.col("sections"))))
-        .withColumn("is_long", F.col("sections").isNotNull())
-        .drop(*long_conversations.columns)
+        _with_sections(turns, section_turns)
+        .withColumn("tie_break", F.substring("text", 1, TIE_BREAK_CHARS))
+        .withColumn("ids", encode("role", "text"))
+        .drop("text")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", *order)
         .mapInArrow(assemble, from_arrow_schema(PARTS))
@@ -268,6 +249,32 @@ def summarise_formatted(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
+def _with_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """Each turn with whether its conversation ``is_long``, and with its ``section``.
+
+    Sections go by a turn's rank, so they are equally large however the turns are numbered.
+    """
+    text = F.coalesce("text", F.lit("")).alias("text")
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", "role", text)
+    undivided = turns.withColumns({"is_long": F.lit(False), "section": F.lit(0).cast("long")})
+    long_id = F.col("conv_id").alias("long_id")
+    # Finding the long conversations reads no text.
+    long_ids = checkpointed(turns.groupBy(long_id).count().where(F.col("count") > section_turns))
+    if not (long_count := long_ids.count()):
+        return undivided
+
+    def joined(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        lookup = F.broadcast(lookup) if long_count <= BROADCAST_CONVERSATIONS else lookup
+        return rows.join(lookup, F.col("conv_id").eqNullSafe(F.col("long_id")), how)
+
+    order = map(F.asc_nulls_last, turns.columns)
+    long_turns = ranked(joined(turns, long_ids, "left_semi"), *order)
+    first_ranks = checkpointed(long_turns.groupBy(long_id).agg(F.min("rank").alias("first_rank")))
+    section = quotient(F.col("rank") - F.col("first_rank"), section_turns)
+    divided = joined(long_turns, first_ranks, "inner").select(*turns.columns, F.lit(True), section)
+    return joined(undivided, long_ids, "left_anti").union(divided)
+
+
 def _splice(
     opening: list[int], turns: Iterator[dict], template: ChatTemplate, part_tokens: int
 ) -> Iterator[np.ndarray]:
