@@ -1,9 +1,12 @@
 """Pack documents into training sequences of one length, by non-negative least squares.
 
-A document is cut into full windows and one shorter rest, so nothing that fits a window is ever
-split. Which lengths share a sequence is planned from the histogram of lengths alone (Krell et al.,
-"Efficient Sequence Packing without Cross-contamination", 2021). The plan's size depends on the
-window and not on the corpus; each piece finds its place in it by its rank among equal lengths.
+A document is cut into full windows and one shorter rest. Which lengths share a sequence is planned
+from the histogram of lengths alone (Krell et al., "Efficient Sequence Packing without
+Cross-contamination", 2021). The plan's size depends on the window and not on the corpus; each piece
+finds its place in it by its rank among equal lengths.
+
+Some histograms have no good plan, as when all documents are just over half a window long. Sequences
+that the plan fills poorly are therefore laid end to end, and cut again where a window is full.
 """
 
 from bisect import bisect_left, insort
@@ -13,18 +16,21 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetflow.functions.columns import quotient
 from fleetflow.llm.tokenization import WordCachingEncoder
-from fleetflow.session import checkpointed
+from fleetflow.session import checkpointed, scratch_folder
 
 WINDOW = 2048
 END_ID = 1
 ID_BYTES = 4
 LENGTH_CLASSES = 256
 DEPTH = 3
+MAX_PADDING = 0.008
 RANKING_LANES = 1024
+BROADCAST_PIECES = 250_000
 PIECES_PER_BATCH = 1024
 
 # A layout is the lengths that share a sequence, with the number of such sequences.
@@ -37,10 +43,34 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing_manifest(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The placed pieces of ``documents``, each with the CRC-32 of its ids instead of the ids."""
-    pieces = cut_into_pieces(documents, tokenizer_path)
-    return place_pieces(
-        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    """The placed pieces of ``documents``, each with the CRC-32 of its ids instead of the ids.
+
+    Pieces are placed without their ids. Only those that are cut again look theirs up.
+    """
+    stored = _stored(
+        cut_into_pieces(documents, tokenizer_path).withColumns(
+            {"piece_id": F.monotonically_increasing_id(), "ids_crc32": F.crc32("ids")}
+        )
+    )
+    parts = checkpointed(_placed_parts(stored.drop("ids"), WINDOW, MAX_PADDING))
+    is_whole = F.col("length") == F.col("piece.length")
+    halves = parts.where(~is_whole).withColumn("piece_id", F.col("piece.piece_id"))
+    if halves.count() <= BROADCAST_PIECES:
+        halves = F.broadcast(halves)
+    halves = stored.select("piece_id", "ids").join(halves, "piece_id")
+    return (
+        parts.where(is_whole)
+        .select("*", "piece.ids_crc32")
+        .union(halves.select(*parts.columns, F.crc32(_ids_of_part(F.col("ids")))))
+        .select(
+            "piece.doc_id",
+            (F.col("piece.start") + F.col("skipped")).alias("start"),
+            "length",
+            "ids_crc32",
+            "piece.doc_tokens",
+            "sequence_id",
+            "offset",
+        )
     )
 
 
@@ -81,28 +111,58 @@ def cut_into_pieces(
     )
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, window: int = WINDOW, max_padding: float = MAX_PADDING
+) -> DataFrame:
     """Add ``sequence_id`` (from 0) and ``offset`` (gapless from 0) to each piece.
 
-    ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``window``. Its other columns
-    pass through, except those named like the two new ones. Repeated pieces each get a place.
+    No sequence but the last lacks more than the share ``max_padding`` of its window. Where that
+    takes it, a piece is cut in two; with a share of 1, none is.
+
+    ``pieces`` needs ``doc_id``, ``start``, ``ids`` and a ``length`` from 1 to ``window``. Its other
+    columns pass through, except those named like the two new ones. Repeated pieces each get a
+    place.
     """
-    pieces = checkpointed(pieces.drop("sequence_id", "offset"))
+    parts = _placed_parts(_stored(pieces.drop("sequence_id", "offset")), window, max_padding)
+    piece = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + F.col("skipped"))
+        .withField("length", F.col("length"))
+        .withField("ids", _ids_of_part(F.col("piece.ids")))
+    )
+    return parts.withColumn("piece", piece).select("piece.*", "sequence_id", "offset")
+
+
+def _stored(pieces: DataFrame) -> DataFrame:
+    """Unlike a checkpoint, Parquet lets the planning read the lengths without the ids."""
+    folder = scratch_folder(pieces.sparkSession)
+    pieces.write.parquet(folder)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(folder)
+
+
+def _ids_of_part(ids: Column) -> Column:
+    return F.substring(ids, F.col("skipped") * ID_BYTES + 1, F.col("length") * ID_BYTES)
+
+
+def _placed_parts(pieces: DataFrame, window: int, max_padding: float) -> DataFrame:
+    """Each ``piece`` once or twice: ``length`` ids after ``skipped`` ones, and where they go."""
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
 
-    # A slot takes a range of the pieces of one length and deals them out over its sequences.
-    slots, next_rank, next_sequence = [], Counter(), 0
-    for lengths, sequences in plan_sequences(histogram):
-        offset = 0
+    # A slot takes a range of the pieces of one length and deals them out over a layout's repeats.
+    # Positions run through all sequences. The repeats of a loose layout leave no room between them.
+    slots, next_rank, next_position = [], Counter(), 0
+    for lengths, repeats in sorted(plan_sequences(histogram), key=lambda layout: -sum(layout[0])):
+        stride = window if window - sum(lengths) <= max_padding * window else sum(lengths)
+        position = next_position
         for length, times in Counter(lengths).items():
             first_rank = next_rank[length]
-            next_rank[length] += times * sequences
-            slots.append((length, first_rank, next_rank[length], next_sequence, sequences, offset))
-            offset += times * length
-        next_sequence += sequences
-    names = ["length", "first_rank", "end_rank", "first_sequence", "sequences", "first_offset"]
+            next_rank[length] += times * repeats
+            slots.append((length, first_rank, next_rank[length], position, repeats, stride))
+            position += times * length
+        next_position += repeats * stride
+    names = ["length", "first_rank", "end_rank", "first_position", "repeats", "stride"]
     columns = np.array(slots, np.int64).reshape(-1, len(names)).T
     slots = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=names))
 
@@ -118,32 +178,43 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         .count()
         .withColumn("earlier", F.sum("count").over(lanes_so_far) - F.col("count"))
     )
-    within_lane = Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.start")
+    # The hash orders different pieces with the same id and start alike in a retried task.
+    within_lane = Window.partitionBy("length", "lane").orderBy(
+        "piece.doc_id", "piece.start", F.xxhash64("piece")
+    )
     ranked = laned.join(lanes, ["length", "lane"]).withColumn(
         "rank", F.col("earlier") + F.row_number().over(within_lane) - 1
     )
 
-    place = F.col("rank") - F.col("first_rank")
-    equals_before = F.floor(place / F.col("sequences"))
+    place, length, skipped = F.col("rank") - F.col("first_rank"), F.col("length"), F.col("skipped")
+    repeat, equals_before = place % F.col("repeats"), quotient(place, F.col("repeats"))
+    position = F.col("first_position") + repeat * F.col("stride") + equals_before * length
+    room = window - F.col("position") % window
     return (
         ranked.join(F.broadcast(slots), "length")
         .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
+        .withColumn("position", position)
+        .withColumn("skipped", F.explode(F.array(F.lit(0), room)))
+        .where(skipped < length)
         .select(
-            "piece.*",
-            (F.col("first_sequence") + place % F.col("sequences")).alias("sequence_id"),
-            (F.col("first_offset") + equals_before * F.col("length")).alias("offset"),
+            "piece",
+            "skipped",
+            F.when(skipped == 0, F.least(length, room)).otherwise(length - room).alias("length"),
+            quotient(F.col("position") + skipped, window).alias("sequence_id"),
+            ((F.col("position") + skipped) % window).alias("offset"),
         )
     )
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids``, its ``n_tokens`` and the ``offsets`` of its pieces.
+    """One row per sequence: its ``ids``, its ``n_tokens`` and where its pieces come from.
 
-    Sequences are padded to ``window``, unless their number of tokens is a power of two.
+    ``offsets``, ``doc_ids`` and ``starts`` have one entry per piece, in order. Sequences are padded
+    to ``window``, unless their number of tokens is a power of two.
     """
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
-        F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids"))).alias("pieces"),
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.rpad(ids, F.lit(window * ID_BYTES), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
@@ -151,6 +222,8 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
         "sequence_id",
         "n_tokens",
         F.col("pieces.offset").alias("offsets"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.start").alias("starts"),
         F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"),
     )
 

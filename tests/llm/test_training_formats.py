@@ -47,13 +47,12 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
         WordCachingEncoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_pieces_cover_documents_and_fill_sequences(spark, corpus, sample_corpus, tokenizer):
+def checked_fills(pieces: list, texts: dict[int, str], tokenizer) -> Counter:
+    """The tokens in each sequence, once the pieces are seen to hold each text's ids exactly."""
     ids = {
-        row["doc_id"]: [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1]
-        for row in pq.read_table(f"{corpus}/documents.parquet").to_pylist()
+        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for doc_id, text in texts.items()
     }
-    pieces = packing.packed_pieces(spark, corpus).collect()
-
     covered, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))
@@ -66,19 +65,41 @@ def test_pieces_cover_documents_and_fill_sequences(spark, corpus, sample_corpus,
         filled[piece.sequence_id] += piece.length
     assert sorted(filled) == list(range(len(filled)))
     assert max(filled.values(), default=0) <= 2048
+    return filled
+
+
+def test_pieces_cover_documents_and_fill_sequences(spark, corpus, sample_corpus, tokenizer):
+    documents = pq.read_table(f"{corpus}/documents.parquet").to_pydict()
+    texts = dict(zip(documents["doc_id"], documents["text"]))
+    filled = checked_fills(packing.packed_pieces(spark, corpus).collect(), texts, tokenizer)
     if corpus == sample_corpus:
         assert filled.total() > 0.99 * 2048 * len(filled)
 
 
-def test_assembled_sequences_hold_the_ids_of_repeated_and_unnamed_rows(spark):
+@pytest.mark.parametrize(
+    ("max_padding", "expected"),
+    [
+        (1, [[257] * 8 + [1, 9, 9, 9], [257] * 8 + [1, 9, 9, 9], [275] * 7 + [1]]),
+        (0.1, [[257] * 5 + [1] + [275] * 6, [257] * 8 + [1] + [257] * 3, [275, 1]]),
+    ],
+    ids=["whole", "cut"],
+)
+def test_sequences_hold_the_ids_of_repeated_and_unnamed_rows(spark, max_padding, expected):
     rows = [(1, " a" * 8), (1, " a" * 8), (None, " b" * 7)]
     pieces = packing.cut_into_pieces(frame(spark, "doc_id long, text string", rows), window=12)
-    sequences = packing.assemble_sequences(packing.place_pieces(pieces, 12), 12, pad_id=9)
-    assert sorted(np.frombuffer(row.ids, "<u4").tolist() for row in sequences.collect()) == [
-        [257] * 8 + [1, 9, 9, 9],
-        [257] * 8 + [1, 9, 9, 9],
-        [275] * 7 + [1],
-    ]
+    placed = packing.place_pieces(pieces.withColumn("skipped", F.lit("mine")), 12, max_padding)
+    assert set(rows_of(placed, "skipped")) == {("mine",)}
+    sequences = packing.assemble_sequences(placed, 12, pad_id=9).collect()
+    assert sorted(np.frombuffer(row.ids, "<u4").tolist() for row in sequences) == expected
+
+
+@pytest.mark.parametrize("lengths", [[1100], range(1025, 1400), range(700, 900)], ids=str)
+def test_lengths_that_fit_badly_still_leave_little_padding(spark, tokenizer, lengths):
+    words = [" a", " b", " c", " d", " e", " f", " g"] * 200
+    texts = {n: "".join(words[: lengths[n % len(lengths)] - 1]) for n in range(750)}
+    documents = frame(spark, "doc_id long, text string", list(texts.items()))
+    filled = checked_fills(packing.packing_manifest(documents).collect(), texts, tokenizer)
+    assert filled.total() > 0.99 * 2048 * len(filled)
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -152,7 +173,7 @@ def test_long_conversations_are_spread_over_tasks_and_read_back_in_any_order(spa
 
     in_order = parts.orderBy("section", "part").collect()
     assert len({part.task for part in in_order if part.conv_id is None}) > 1
-    assert max(part.text.count("</s>") for part in in_order if part.conv_id is None) <= 10
+    assert max(part.text.count("</s>") for part in in_order) <= 10
     summaries = chat.summarise_formatted(parts.orderBy(F.desc("section")), template).collect()
     digests = {summary.conv_id: summary.loss_sha256 for summary in summaries}
     for conv_id, turns in numbers.items():
