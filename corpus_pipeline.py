@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. They inherit their operator's
-handling of nulls and repeated rows, and an empty table passes through all of them.
+tables. All but the last return the columns that they were given. In every stage, a text of any
+length counts whole, extra columns do no harm whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,11 @@ from fleetflow.session import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted to the ``labels`` table rejects."""
+    """Drop the documents that a classifier fitted to the ``labels`` table rejects.
+
+    Null texts and those without words go. A score right at the threshold stays. Repeated rows and
+    rows with a null id are judged by their text like any other.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     statistics = quality.text_statistics(F.col("text")).alias("statistics")
     model = quality.fit_discriminant(
@@ -33,6 +37,9 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep only the first of a line that ten documents share, and drop the documents left empty.
 
     So a text that has been copied many times survives once instead of vanishing from the corpus.
+    The first is that of the smallest id. Repeated rows count as one document and are cleaned alike,
+    and a row with a null id keeps all its lines. A null text becomes empty. A column ``n_chars`` is
+    set to the length of the text that remains.
     """
     without_text = F.struct("*").withField("text", F.lit(""))
     texts = docs.select("doc_id", "text", without_text.alias("original"))
@@ -48,14 +55,22 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that are at least 80% similar."""
+    """Keep the smallest id of each group of documents that are at least 80% similar.
+
+    Null texts, those without words and rows with a null id are similar to nothing and stay. The
+    rows of a repeated id stay or go together.
+    """
     groups = near_dedup.group_similar_texts(docs, min_percent=80)
     copies = groups.where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").to(docs.schema)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the sources the weights 1, 2, 3 in turn. A document appears once for each repeat."""
+    """Give the sources the weights 1, 2, 3 in turn. A document appears once for each repeat.
+
+    Null is a source of its own, and a null or empty text counts as no words. Rows with the same id,
+    or with a null one, are taken equally often within their source.
+    """
     thresholds = mixing.find_thresholds(mixing.document_sizes(docs), mixing.cyclic_weight())
     keys = docs.select("doc_id", "source", F.struct("*").alias("original"))
     copies = F.array_repeat("original", F.col("repeats").cast("int"))
@@ -63,8 +78,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing.packing_manifest(docs)
+    """Pack all documents into sequences of 2,048 token ids, each with the origin of its pieces.
+
+    Every row is a document of its own, also where it repeats or its id is null. A null or empty
+    text is its end token alone. Pieces of equal length are placed in an order that reruns repeat.
+    """
+    return packing.assemble_sequences(packing.place_pieces(packing.cut_into_pieces(docs)))
 
 
 STAGES = [

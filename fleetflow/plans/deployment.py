@@ -161,7 +161,7 @@ def plan_periods(
 def replan_range(
     warehouse: Warehouse, forecast: DataFrame, periods: PeriodRange, marks: Marks | None = None
 ) -> DataFrame:
-    """Replace the snapshots and the orders of ``periods`` on the stored routes; return those orders.
+    """Replace the snapshots and orders of ``periods`` on the stored routes; return those orders.
 
     All other periods keep both, and so their reports. ``forecast`` need only hold the flows that
     depart or arrive in the range. The orders come last and carry the ``marks``.

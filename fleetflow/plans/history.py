@@ -180,7 +180,7 @@ def hourly_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _update_routes(warehouse: Warehouse) -> None:
-    """Sums are kept per batch and are exact, so the means do not depend on how trips were loaded."""
+    """Sums are kept per batch and are exact, so no mean depends on how the trips were loaded."""
     trips, totals = warehouse.table(layout.TRIPS), warehouse.table(layout.ROUTE_TOTALS)
     marks = trips.version_mark()
     if not totals.is_done(marks):
