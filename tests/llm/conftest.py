@@ -43,7 +43,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
         (3 * n - 9, text, None, sources[n % 7], None if text is None else len(text))
         for n, text in enumerate(texts + junk)
     ]
-    labels = [(doc_id, int(text not in junk), None) for doc_id, text, *_ in documents[1:]]
+    poor = [*junk, *(text for text in texts if not (text or "").split())]
+    labels = [(doc_id, int(text not in poor), None) for doc_id, text, *_ in documents[1:]]
 
     vectors = [[chance.uniform(-2, 2) for _ in range(4)] for _ in range(140)]
     vectors += [[0.5] * 4] * 12 + [[0.0] * 4, [], [1.0], [9e4, -9e4, 0.0, 1.0, 3.0]]

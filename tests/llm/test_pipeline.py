@@ -1,12 +1,16 @@
 """The corpus pipeline, each stage against its own input."""
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetflow.llm.line_dedup import WHITE_SPACE
+from fleetflow.llm.tokenization import DEFAULT_VOCABULARY
 from tests.support import frame, rows_of
 
 
@@ -86,8 +90,8 @@ def test_one_document_of_each_similar_group_stays(stages):
     assert sorted(after["doc_id"].to_pylist()) == sorted({min(group) for group in groups.values()})
 
 
-def test_the_mix_is_as_large_as_its_input_and_is_packed_whole(stages):
-    _, (*_, before, mix, pieces) = stages
+def test_the_mix_is_as_large_as_its_input(stages):
+    _, (*_, before, mix, _) = stages
     sizes = {doc_id: len(text.encode().split()) for doc_id, text in texts_of(before).items()}
     repeats = Counter(mix["doc_id"].to_pylist())
     assert max(repeats.values(), default=3) == 3
@@ -96,4 +100,38 @@ def test_the_mix_is_as_large_as_its_input_and_is_packed_whole(stages):
         largest[row["source"]] = max(largest[row["source"]], sizes[row["doc_id"]])
     taken = sum(sizes[doc_id] * times for doc_id, times in repeats.items())
     assert abs(taken - sum(sizes.values())) <= (largest.total() + len(largest)) / 2
-    assert Counter(row["doc_id"] for row in pieces.to_pylist() if row["start"] == 0) == repeats
+
+
+def test_the_stored_sequences_decode_to_the_documents_of_the_mix(stages):
+    _, (*_, mix, sequences) = stages
+    found = defaultdict(Counter)
+    for row in sequences.to_pylist():
+        ids = np.frombuffer(row["ids"], "<u4")
+        assert len(ids) == 2048 or len(ids) == row["n_tokens"]
+        pieces = np.split(ids[: row["n_tokens"]], row["offsets"][1:])
+        for doc_id, start, piece in zip(row["doc_ids"], row["starts"], pieces):
+            found[doc_id].update(enumerate(piece.tolist(), start))
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    repeats = Counter(mix["doc_id"].to_pylist())
+    assert found.keys() == repeats.keys()
+    for doc_id, text in texts_of(mix).items():
+        *ids, end = (token for _, token in sorted(found[doc_id]))
+        assert (tokenizer.decode(ids, skip_special_tokens=False), end) == (text, 1)
+        assert set(found[doc_id].values()) == {repeats[doc_id]}
+
+
+@pytest.mark.parametrize(
+    ("stage", "doc_ids"),
+    [
+        (corpus_pipeline.keep_good_quality, [None, 1, 1, 2, 2]),
+        (corpus_pipeline.remove_shared_lines, [None, 1, 1, 2, 2, 3, 4]),
+        (corpus_pipeline.remove_near_duplicates, [None, 1, 1, 3, 4]),
+        (corpus_pipeline.mix_sources, [None, 1, 1, 2, 2, 3, 4]),
+    ],
+)
+def test_repeated_rows_null_ids_and_texts_without_words(spark, empty_corpus, stage, doc_ids):
+    rows = [(doc_id, "the same few words", "web") for doc_id in (None, 1, 1, 2, 2)]
+    rows += [(3, None, "web"), (4, " ", "web")]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    assert [doc_id for (doc_id,) in rows_of(stage(spark, docs, empty_corpus), "doc_id")] == doc_ids
