@@ -253,8 +253,10 @@ def _judge(elements: list[Element]) -> None:
             element.parent.weight += element.weight
     pass_down()
 
-    candidates = [element for element in containers if element.verdict < DECLARED]
-    candidates = candidates or [e for e in inner if e.mark == HINTED and e.verdict < DECLARED]
+    if containers := [element for element in containers if element.verdict < DECLARED]:
+        candidates = [element for element in containers if element.zone == ARTICLE]
+    else:
+        candidates = [e for e in inner if e.mark == HINTED and e.verdict < DECLARED]
     story = max(candidates, key=lambda element: element.weight, default=root)
     if story.verdict == HINTED or (story.verdict == NAMED and story.weight > root.weight):
         acquit(story)
@@ -311,10 +313,10 @@ def _opened(tag: str, attribute_text: str, parent: Element) -> Element:
     zone = max(parent.zone, ARTICLE if "article" in kinds else MAIN if "main" in kinds else PAGE)
     prose_tag = tag if tag in PROSE_TAGS else parent.prose_tag
     link = object() if tag == "a" else parent.link
-    return Element(tag, parent, zone, _mark(tag, attributes, zone), prose_tag, link)
+    return Element(tag, parent, zone, _mark(tag, attributes, zone, prose_tag), prose_tag, link)
 
 
-def _mark(tag: str, attributes: dict[str, str], zone: int) -> int:
+def _mark(tag: str, attributes: dict[str, str], zone: int, prose_tag: str | None) -> int:
     # Within the content, a header holds the title.
     if tag in FURNITURE_TAGS or (tag, zone) == ("header", PAGE):
         return DECLARED
@@ -326,10 +328,12 @@ def _mark(tag: str, attributes: dict[str, str], zone: int) -> int:
     if is_hidden or "hidden" in attributes or attributes.get("role") in FURNITURE_ROLES:
         return DECLARED
 
-    # Headings and sections are often named after their subject, which may well be cookies.
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    is_section = zone > PAGE and "section" in (tag, *names)
-    for name in () if tag in HEADING_TAGS else names:
+    # Names within running text or code, such as a highlighter's "comment", only style it.
+    if prose_tag in HEADING_TAGS or (prose_tag in ("p", "pre") and tag not in BLOCK_TAGS):
+        return mark
+    classes = attributes.get("class", "").split()
+    is_section = zone > PAGE and "section" in (tag, *classes)
+    for name in (*classes, attributes.get("id", "")):
         words = re.findall("[a-z]+", name)
         telling = {w for w in words if w in FURNITURE_WORDS or (w, zone) == ("header", PAGE)}
         if not telling or words[0] in DESCRIBING_WORDS:
@@ -337,7 +341,9 @@ def _mark(tag: str, attributes: dict[str, str], zone: int) -> int:
         is_whole_name = QUALIFYING_WORDS.issuperset(set(words) - telling)
         if is_whole_name and telling & {"comment", "comments"}:
             return DECLARED
-        mark = max(mark, NAMED if is_whole_name and not is_section else HINTED)
+        # Sections and anchors are often named after their subject, which may well be cookies.
+        may_be_subject = is_section or (zone == ARTICLE and name not in classes)
+        mark = max(mark, NAMED if is_whole_name and not may_be_subject else HINTED)
     return mark
 
 

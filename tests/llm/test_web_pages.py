@@ -118,6 +118,7 @@ FURNITURE = "<div class='ad'>Buy this, and that, and much more, now!</div><nav><
         "<main><h1><a>Title</a></h1><p>The <a>story itself.</a><div><a>Up</a> <a>On</a></div>",
         "<article><h2 id=related-work>Title</h2><section id=market-share><p>The story itself.",
         "<article><section id=cookies><h2 id=comments>Title</h2><p>The story itself.</section>",
+        "<article><dt id=menu>Title</dt><pre>The <span class='token comment'>story itself.</span>",
     ],
 )
 def test_furniture_goes_and_no_name_removes_the_story(markup):
