@@ -57,7 +57,7 @@ _OPTIONS = {
     "forecast": {"help": "Parquet forecast per route and hour"},
     "routes": {"help": "Parquet route table; without it, the stored one", "default": None},
     "stock": {"help": "Parquet vehicles per stand at the start of each day"},
-    "model": {"help": "a pickled predictor or the folder of a saved MLlib pipeline"},
+    "model": {"help": "a pickled predictor, an ONNX file or a saved MLlib pipeline"},
     "resume": {"help": "keep all current tables", "action": "store_true", "default": False},
     "lines": {"help": "Parquet input lines of scoring requests"},
     "version": {"help": "model version; without it, the latest", "type": int, "default": None},

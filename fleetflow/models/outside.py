@@ -32,9 +32,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_LINES = 4_096
 MODEL_LIMIT_BYTES = 512 * 1024**2
 
+_TENSOR_TYPES = {
+    "tensor(int32)": np.int32,
+    "tensor(int64)": np.int64,
+    "tensor(float)": np.float32,
+    "tensor(double)": np.float64,
+    "tensor(string)": object,
+}
+
 
 def load_outside_model(spark: SparkSession, path: str) -> "OutsideModel":
-    """The model at ``path``: the folder of a saved MLlib pipeline, or else a pickle file.
+    """The model at ``path``: a saved MLlib pipeline's folder, an ``.onnx`` file or else a pickle.
 
     Loading a pickle runs its code on the executors, so use only files that you trust.
     """
@@ -42,7 +50,8 @@ def load_outside_model(spark: SparkSession, path: str) -> "OutsideModel":
         return PipelinePredictor(PipelineModel.load(path))
     if (size := files.size(spark, path)) > MODEL_LIMIT_BYTES:
         raise ValueError(f"{path} has {size} bytes, too many for every worker to hold")
-    return PickledPredictor(spark, files.read_bytes(spark, path))
+    kind = OnnxPredictor if path.endswith(".onnx") else PickledPredictor
+    return kind(spark, files.read_bytes(spark, path))
 
 
 @dataclass(frozen=True)
@@ -74,16 +83,21 @@ class OutsideModel(Model):
 
 
 @dataclass(frozen=True)
-class PickledPredictor(OutsideModel):
-    """Any pickled object whose ``predict`` maps an N x 10 array of text to N numbers.
+class FilePredictor(OutsideModel):
+    """A model file that maps an N x 10 array of text to N numbers.
 
-    The driver never unpickles it. Each Python worker does so once, for all of its tasks.
+    The driver never loads it. Each Python worker does so once, for all of its tasks.
     """
 
     spark: SparkSession
-    pickled: bytes = field(repr=False)
+    content: bytes = field(repr=False)
     batch_lines: int = BATCH_LINES
 
+    @staticmethod
+    @abstractmethod
+    def open(content: bytes) -> Callable:
+        """The function that predicts a batch."""
+
     def score(self, lines: DataFrame) -> DataFrame:
         # Valid entries hold no commas, and one text per line is the cheapest way into Python.
         valid_line = F.when(F.isnull("error"), F.array_join("inputs", ","))
@@ -98,10 +112,10 @@ class PickledPredictor(OutsideModel):
 
     @cached_property
     def _outcome(self) -> Callable[[Column], Column]:
-        pickled = self.spark.sparkContext.broadcast(self.pickled)
+        content, open_model = self.spark.sparkContext.broadcast(self.content), self.open
 
         def load() -> Callable:
-            predict = pickle.loads(pickled.value).predict
+            predict = open_model(content.value)
             return lambda lines: predict_or_explain(predict, lines)
 
         outcome = StructType.fromDDL("prediction double, failure string")
@@ -110,11 +124,45 @@ class PickledPredictor(OutsideModel):
         return scorer.asNondeterministic()
 
     def write(self, folder: str) -> None:
-        files.create_bytes(self.spark, f"{folder}/predictor.pkl", self.pickled)
+        files.create_bytes(self.spark, f"{folder}/predictor", self.content)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(spark, files.read_bytes(spark, f"{folder}/predictor.pkl"))
+        return cls(spark, files.read_bytes(spark, f"{folder}/predictor"))
+
+
+class PickledPredictor(FilePredictor):
+    """Any pickled object with a method ``predict``."""
+
+    @staticmethod
+    def open(content: bytes) -> Callable:
+        return pickle.loads(content).predict
+
+
+class OnnxPredictor(FilePredictor):
+    """An ONNX graph whose first output is the prediction. The executors need ``onnxruntime``.
+
+    An input that is named after one of the ten fields gets that field, in its own type. Any other
+    input gets the whole lines as text.
+    """
+
+    @staticmethod
+    def open(content: bytes) -> Callable:
+        import onnxruntime
+
+        # Spark already runs one worker for each core.
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(content, options, ["CPUExecutionProvider"])
+
+        def tensor(wanted, lines: np.ndarray) -> np.ndarray:
+            if wanted.name not in LINE_FIELDS:
+                return lines.astype(object)
+            column = lines[:, LINE_FIELDS.index(wanted.name)].astype(_TENSOR_TYPES[wanted.type])
+            return column if len(wanted.shape) == 1 else column[:, None]
+
+        inputs = session.get_inputs()
+        return lambda lines: session.run(None, {one.name: tensor(one, lines) for one in inputs})[0]
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from typing import Any
 from fleetflow.models.base import Model
 from fleetflow.models.demand import AdditiveModel, SeasonalModel
 from fleetflow.models.durations import DurationModel
-from fleetflow.models.outside import PickledPredictor, PipelinePredictor
+from fleetflow.models.outside import OnnxPredictor, PickledPredictor, PipelinePredictor
 from fleetflow.models.recent_demand import RecentDemandModel
 from fleetflow.models.shortage import ShortageModel
 from fleetflow.sources.warehouse import Warehouse
@@ -19,6 +19,7 @@ _KINDS = {
         SeasonalModel,
         RecentDemandModel,
         PickledPredictor,
+        OnnxPredictor,
         PipelinePredictor,
         DurationModel,
         ShortageModel,

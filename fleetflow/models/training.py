@@ -23,6 +23,7 @@ from fleetflow.functions.clock import (
     period_of,
     wall_clock,
 )
+from fleetflow.functions.columns import quotient
 from fleetflow.models.base import RECENT_HOURS, RECENT_WEEKS, Model, hour_grid, weeks_before
 from fleetflow.models.demand import BY_ROUTE, BY_ZONE, SeasonalModel
 from fleetflow.models.durations import DurationModel, duration_cells
@@ -184,6 +185,31 @@ def train_zone_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_demand(store, history, BY_ZONE, LAST_WEEK, HOURS_PER_WEEK).predictions
 
 
+def forecast_error_by_horizon(
+    spark: SparkSession, data_dir: str, first_hour: datetime = LAST_WEEK, days: int = 7
+) -> DataFrame:
+    """How the lag model's error grows with each day that its forecast reaches ahead.
+
+    Beside its mean squared error stand those of the same model without lags and of the recent mean.
+    They cover the routes known at ``first_hour``, and tell how often a forecast is worth renewing.
+    """
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
+    trips = with_zone_ids(clean_trips(raw)).where(HISTORY_WINDOW.contains("pickup_ts"))
+    history = checkpointed(route_demand(trip_flows(trips)).select(*BY_ROUTE, "period_ts", "demand"))
+
+    model = RecentDemandModel.fit(history, first_hour)
+    forecast = recursive_holdout(model, history, first_hour, days * HOURS_PER_DAY)
+    both = model.predict(forecast.drop(*LAG_COLUMNS).withColumnRenamed("prediction", "with_lags"))
+    hours_ahead = hour_number("period_ts") - hour_number(wall_clock(first_hour))
+    return both.groupBy((quotient(hours_ahead, HOURS_PER_DAY) + 1).alias("days_ahead")).agg(
+        F.sum("actual").alias("actual"),
+        F.sum("with_lags").alias("predicted"),
+        mean_loss("with_lags", power=2).alias("squared_error"),
+        mean_loss("prediction", power=2).alias("squared_error_without_lags"),
+        mean_loss("baseline", power=2).alias("baseline_squared_error"),
+    )
+
+
 def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn travel times, and predict those of all trips from the history's last week on."""
     raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")

@@ -82,6 +82,7 @@ QUERIES = {
     "select_demand_model": selection.select_demand_model,
     "train_demand_model": training.train_demand_model,
     "train_zone_demand_model": training.train_zone_demand_model,
+    "forecast_error_by_horizon": training.forecast_error_by_horizon,
     "train_duration_model": training.train_duration_model,
     "predict_deficit_risk": training.predict_deficit_risk,
     "cluster_zone_profiles": training.cluster_zone_profiles,

@@ -4,6 +4,7 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from fleetflow.cli import main
 from fleetflow.operators.reports import deployment_schedule, zone_balance_series
@@ -11,7 +12,7 @@ from fleetflow.operators.sql import NEAREST_DRAWS_SQL, ON_PLAN_DAY, ROUTE_DURATI
 from fleetflow.operators.trips import clean_trips
 from fleetflow.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from fleetflow.sources import layout
-from tests.support import assert_matches_sql, rows_of, write_deliveries
+from tests.support import ZONED_TRIPS, assert_matches_sql, frame, rows_of, trip, write_deliveries
 
 
 def run(command, **options):
@@ -69,6 +70,36 @@ def test_merging_restating_and_streaming_count_the_same_trips(job, warehouse, tm
         assert warehouse.read(spec.name).groupBy().sum("demand").first()[0] == trips
 
 
+def test_a_delivered_forecast_is_planned_again_from_its_table(job, warehouse, awkward_dir):
+    draws = f"SELECT * EXCLUDE needed FROM ({NEAREST_DRAWS_SQL})"
+    orders = warehouse.table(layout.ORDERS)
+    job("load-routes", folder=f"{awkward_dir}/zone_routes.parquet")
+    job("deliver-forecast", forecast=f"{awkward_dir}/route_forecast.parquet")
+    assert_matches_sql(orders.read(), awkward_dir, draws)
+
+    orders.clear()
+    job("plan", first=2019070100, last=2019070124, database=f"{warehouse.database}_later")
+    assert_matches_sql(orders.read(), awkward_dir, f"{draws} WHERE {ON_PLAN_DAY}")
+
+
+def test_a_mapped_source_and_an_imported_model_drive_daily_runs_between_updates(
+    spark, job, warehouse, tmp_path
+):
+    trips = frame(spark, ZONED_TRIPS, [trip("2019-06-30 08:00", n, 3 - n) for n in (1, 2)])
+    trips.withColumnRenamed("distance", "km").write.parquet(f"{tmp_path}/cabs")
+    # A made-up model that expects five trips an hour for each unit of the pickup zone's number.
+    model = SimpleNamespace(predict=lambda lines: 5 * lines[:, 1].astype(int))
+    (tmp_path / "model.pkl").write_bytes(cloudpickle.dumps(model))
+
+    job("ingest-source", source_name="cabs", pattern=tmp_path / "cabs", map="distance=km")
+    job("import-model", model=tmp_path / "model.pkl")
+    job("daily", day="2019-07-01", run_id="first")
+    job("update-history")
+    assert warehouse.table(layout.ROUTE_DEMAND).versions.latest().number == 1
+    orders = rows_of(warehouse.table(layout.ORDERS).read())
+    assert orders == [(2019070100 + hour, 2, 1, 5) for hour in range(24)]
+
+
 def test_a_folder_is_registered_under_the_given_name(spark, job, warehouse, awkward_dir):
     folder = f"{awkward_dir}/boroughs.parquet"
     job("register", table="borough_list", folder=folder)

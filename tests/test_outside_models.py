@@ -23,6 +23,7 @@ from fleetflow.models.scoring import predict_routes, score_with_file, score_with
 from fleetflow.models.selection import refit_selected
 from fleetflow.models.sql import SCORING_STEPS
 from fleetflow.sources.schemas import SCORE_INPUTS
+from fleetflow.streaming import jobs
 from tests.awkward_data import GOOD_LINE
 from tests.support import frame, rows_of, run_sql
 
@@ -151,6 +152,54 @@ def test_a_saved_pipeline_refuses_only_unknown_categories(spark, warehouse, tmp_
     assert rows_of(score_with_version(warehouse, lines), "row_no") == [(0,), (1,)]
 
 
+def message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    """A protocol buffer of numbered fields, which is all that an ONNX file is."""
+
+    def varint(number: int) -> bytes:
+        higher, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(higher) if higher else bytes([low])
+
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += varint(number << 3) + varint(value)
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            encoded += varint(number << 3 | 2) + varint(len(content)) + content
+    return encoded
+
+
+def test_an_onnx_graph_gets_its_fields_by_name_and_keeps_its_own_errors(spark, tmp_path):
+    def vector(name: str, element_type: int) -> bytes:
+        shape = message((1, message((2, "lines"))))
+        return message((1, name), (2, message((1, message((1, element_type), (2, shape))))))
+
+    # The graph looks the hour up among 24 weights. In ONNX, type 7 is int64 and 11 is double.
+    weights = message((1, 24), (2, 11), (8, "weights"), (9, (np.arange(24) / 4).tobytes()))
+    lookup = message((1, "weights"), (1, "hour"), (2, "prediction"), (4, "Gather"))
+    ends = (11, vector("hour", 7)), (12, vector("prediction", 11))
+    graph = message((1, lookup), (2, "by hour"), (5, weights), *ends)
+    (tmp_path / "model.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 13)))))
+
+    lines = frame(spark, SCORE_INPUTS, [(1, hour, line(hour=hour)) for hour in (8, 23, 99)])
+    *scored, (prediction, error) = [
+        row[2:] for row in rows_of(score_with_file(lines, f"{tmp_path}/model.onnx"))
+    ]
+    assert scored == [(2.0, None), (5.75, None)]
+    assert prediction is None and "idx=99" in error
+
+
+def test_a_stream_sets_aside_the_lines_on_which_its_model_fails(spark, warehouse, tmp_path):
+    lines = frame(spark, SCORE_INPUTS, [(1, hour, line(4, hour)) for hour in (7, 8)])
+    lines.write.parquet(f"{tmp_path}/inbox")
+    arrivals = jobs.read_arrivals(spark, f"{tmp_path}/inbox", SCORE_INPUTS)
+    model = outside.load_outside_model(spark, saved(Picky(), tmp_path))
+    jobs.start_scoring(arrivals, model, warehouse).awaitTermination()
+    assert rows_of(warehouse.read(jobs.PREDICTIONS)) == [(1, 8, 9.0)]
+    rejected = warehouse.read(jobs.REJECTED_LINES)
+    assert rows_of(rejected) == [(1, 7, line(4, 7), "no data for hour 7")]
+
+
 def test_an_imported_model_leaves_no_holes_and_is_never_refitted(spark, warehouse, tmp_path):
     store = ModelStore(warehouse, ROUTE_DEMAND_MODEL)
     store.save(outside.load_outside_model(spark, saved(Picky(), tmp_path)))

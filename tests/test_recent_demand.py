@@ -20,6 +20,7 @@ from fleetflow.models.recent_demand import (
 from fleetflow.models.registry import ModelStore
 from fleetflow.models.scoring import predict_routes, score_lines
 from fleetflow.models.selection import Candidate, select_model
+from fleetflow.models.training import forecast_error_by_horizon
 from fleetflow.operators.sql import TRIP_STEPS
 from fleetflow.plans.forecasts import forecast_from_recent_demand
 from fleetflow.sources.schemas import SCORE_INPUTS
@@ -183,3 +184,16 @@ def test_the_two_day_forecast_has_true_lags_and_beats_the_recent_mean(spark, req
             for estimate in (found["prediction"], expected["baseline"])
         )
         assert found["actual"].sum() >= 2000 and error < baseline_error
+
+
+def test_a_week_of_fed_back_predictions_keeps_the_volume_of_trips(spark, city_dir):
+    by_day = f"""WITH {TRIP_STEPS}
+        SELECT count(*) AS trips, count(*) FILTER (route_key IN (
+            SELECT route_key FROM history WHERE pu_period < 2019062300)) AS on_known_routes
+        FROM history WHERE pu_period BETWEEN 2019062300 AND 2019062923
+        GROUP BY day(pu_ts) ORDER BY day(pu_ts)"""
+    expected = run_sql(city_dir, by_day).to_pandas()
+    days = forecast_error_by_horizon(spark, city_dir).orderBy("days_ahead").toArrow().to_pandas()
+    assert list(days.actual) == list(expected.on_known_routes)
+    assert days.predicted.sum() == pytest.approx(expected.trips.sum(), rel=0.1)
+    assert days.squared_error.sum() < days.baseline_squared_error.sum()
