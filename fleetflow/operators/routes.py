@@ -20,18 +20,20 @@ from fleetflow.operators.trips import (
 from fleetflow.session import broadcast_if_small
 from fleetflow.sources.schemas import BOROUGHS, RAW_TRIPS, RAW_ZONES, ROUTE_DISTANCES
 
+ROUTE_SUMS = ("trips", *DIGITS, "timed_trips", "seconds")
+
 
 def route_distances(trips: DataFrame) -> DataFrame:
     """``(route_key, pu_zone, do_zone, avg_distance)``: the plain mean, outliers included."""
-    return _route_means(route_totals(trips)).drop("avg_minutes")
+    return measured_routes(route_totals(trips)).drop("avg_minutes")
 
 
-def route_totals(trips: DataFrame, *keys: str) -> DataFrame:
-    """Exact sums per route, band of distance and ``keys``, for :func:`measured_routes`."""
+def route_totals(trips: DataFrame) -> DataFrame:
+    """The exact ``ROUTE_SUMS`` of each route and band of distance."""
     seconds = F.when(has_plausible_duration(), seconds_between("pickup_ts", "dropoff_ts"))
     return (
         trips.withColumn("band", band_of("distance"))
-        .groupBy(*keys, *ZONE_COLUMNS, "band")
+        .groupBy(*ZONE_COLUMNS, "band")
         .agg(
             F.count("*").alias("trips"),
             *digit_sums("distance"),
@@ -41,13 +43,28 @@ def route_totals(trips: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def updated_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Route ``totals`` after some trips are added and others removed. Neither leaves any error."""
+    taken_back = route_totals(removed).withColumns({name: -F.col(name) for name in ROUTE_SUMS})
+    return (
+        totals.unionByName(route_totals(added))
+        .unionByName(taken_back)
+        .groupBy(*ZONE_COLUMNS, "band")
+        .agg(*(F.sum(name).alias(name) for name in ROUTE_SUMS))
+        .where(F.col("trips") > 0)
+    )
+
+
 def measured_routes(totals: DataFrame) -> DataFrame:
-    """The route table of all trips behind ``totals``.
+    """The route table of the trips behind ``totals``.
 
     Its distances are the same to the last bit, however the trips were divided or ordered.
     """
-    sums = (F.sum(name).alias(name) for name in ("trips", *DIGITS, "timed_trips", "seconds"))
-    return _route_means(totals.groupBy(*ZONE_COLUMNS, "band").agg(*sums))
+    minutes = quotient(F.sum("seconds"), 60 * F.nullifzero(F.sum("timed_trips")))
+    means = totals.groupBy(*ZONE_COLUMNS).agg(
+        mean_of_bands("trips").alias("avg_distance"), minutes.cast("int").alias("avg_minutes")
+    )
+    return means.select(route_key().alias("route_key"), "*")
 
 
 def checked_routes(clean: DataFrame) -> DataFrame:
@@ -152,7 +169,7 @@ def planning_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     route's arrivals into another year. It is null for a route with no such trip.
     """
     raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir}/raw_trips.parquet")
-    return _route_means(route_totals(with_zone_ids(clean_trips(raw))))
+    return measured_routes(route_totals(with_zone_ids(clean_trips(raw))))
 
 
 def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,13 +218,5 @@ def zone_borough_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_boroughs(zones, boroughs)
 
 
-def _route_means(bands: DataFrame) -> DataFrame:
-    minutes = quotient(F.sum("seconds"), 60 * F.nullifzero(F.sum("timed_trips")))
-    means = bands.groupBy(*ZONE_COLUMNS).agg(
-        mean_of_bands("trips").alias("avg_distance"), minutes.cast("int").alias("avg_minutes")
-    )
-    return means.select(route_key().alias("route_key"), "*")
-
-
 def _mean_whole_minutes(seconds: Column) -> Column:
     return quotient(F.sum(seconds), 60 * F.nullifzero(F.count(seconds)))

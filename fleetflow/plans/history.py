@@ -33,6 +33,7 @@ from fleetflow.session import checkpointed, computed_once
 from fleetflow.sources import layout
 from fleetflow.sources.catalog import measure, publish_lasting_view
 from fleetflow.sources.schemas import BOROUGHS, RAW_TRIPS, RAW_ZONES
+from fleetflow.sources.tables import StoredTable
 from fleetflow.sources.warehouse import Warehouse
 
 # A folder of monthly deliveries, or any number of described sources.
@@ -179,14 +180,27 @@ def hourly_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).store(layout.ROUTE_SUPPLY, route_supply(trip_flows(trips)))
 
 
+def _version_to_build_on(trips: StoredTable, follower: StoredTable) -> int:
+    """The version of the trips that ``follower`` reflects; 0 if they have been rebuilt since."""
+    version = trips.version_in(follower)
+    return version if version >= int(trips.marks().get("rebuilt", 0)) else 0
+
+
+def _changed_trips(trips: StoredTable, since: int) -> tuple[DataFrame, DataFrame]:
+    """The batches that changed after a version: as they are now, and as they were then."""
+    changed = trips.changed_since(since)
+    return with_zone_ids(trips.read(changed)), with_zone_ids(trips.read(changed, since))
+
+
 def _update_routes(warehouse: Warehouse) -> None:
-    """Sums are kept per batch and are exact, so no mean depends on how the trips were loaded."""
     trips, totals = warehouse.table(layout.TRIPS), warehouse.table(layout.ROUTE_TOTALS)
     marks = trips.version_mark()
     if not totals.is_done(marks):
-        changed = trips.changed_since(trips.version_in(totals))
-        sums = routes.route_totals(with_zone_ids(trips.read(changed)), "batch")
-        totals.replace_partitions(changed, sums.hint("rebalance", "batch"), marks)
+        if since := _version_to_build_on(trips, totals):
+            sums = routes.updated_totals(totals.read(), *_changed_trips(trips, since))
+        else:
+            sums = routes.route_totals(with_zone_ids(trips.read()))
+        totals.overwrite(sums, marks)
     if not warehouse.table(layout.ROUTES).is_done(marks):
         store_routes(warehouse, routes.measured_routes(totals.read()), marks)
 
@@ -194,7 +208,6 @@ def _update_routes(warehouse: Warehouse) -> None:
 def _update_hourly_counts(warehouse: Warehouse, window: TimeWindow) -> None:
     """Count the changed batches as they are now, less what they contributed before."""
     trips = warehouse.table(layout.TRIPS)
-    version, rebuilt = trips.versions.latest().number, int(trips.marks().get("rebuilt", 0))
     marks = trips.version_mark() | {"window": f"{window.start} to {window.end}"}
     flow_changes = {}
     for spec, count, measure_name in (
@@ -204,16 +217,11 @@ def _update_hourly_counts(warehouse: Warehouse, window: TimeWindow) -> None:
         table = warehouse.table(spec)
         if table.is_done(marks):
             continue
-        since = trips.version_in(table)
-        if since < rebuilt or table.marks().get("window") != marks["window"]:
-            since = 0
+        has_window = table.marks().get("window") == marks["window"]
+        since = _version_to_build_on(trips, table) if has_window else 0
         if since not in flow_changes:
-            changed = trips.changed_since(since)
             in_window = window.contains("pickup_ts")
-            old, new = (
-                count_flows(with_zone_ids(trips.read(changed, number).where(in_window)))
-                for number in (since, version)
-            )
+            new, old = (count_flows(rows.where(in_window)) for rows in _changed_trips(trips, since))
             taken_back = old.withColumn("demand", -F.col("demand"))
             flows = new.unionByName(taken_back).select("pu_ts", "do_ts", *ZONE_COLUMNS, "demand")
             flow_changes[since] = checkpointed(flows)

@@ -112,7 +112,7 @@ def load_source(warehouse: Warehouse, source: TripSource, afresh: bool = False)
         trips.register()
 
     _update_pickup_index(warehouse)
-    report = LoadReport(len(new_paths), withdrawn, trips.row_count())
+    report = LoadReport(len(new_paths), withdrawn, sum(trips.row_counts().values()))
     log.info("Loaded the source %s: %s", source.name, report)
     return report
 

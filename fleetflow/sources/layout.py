@@ -65,8 +65,7 @@ ROUTE_DISTANCES = _table("route_distances", schemas.ROUTE_DISTANCES, counted=Tru
 ROUTE_TOTALS = _table(
     "route_totals",
     "pu_zone bigint, do_zone bigint, band int, trips bigint, low_digit bigint, "
-    "middle_digit bigint, high_digit bigint, timed_trips bigint, seconds bigint, batch bigint",
-    key="batch",
+    "middle_digit bigint, high_digit bigint, timed_trips bigint, seconds bigint",
 )
 ACCEPTED_UPLOADS = _table("accepted_uploads", schemas.ROUTE_DISTANCES)
 ZONES = _table("zones", schemas.INPUT_SCHEMAS["raw_zones"])
@@ -90,9 +89,9 @@ PREDICTIONS = _table(
 # Kept current by streams
 LIVE_FLOWS = _table(
     "live_flows",
-    "pu_period bigint, do_period bigint, route_key bigint, demand bigint",
-    period="pu_period",
-    by_day=True,
+    "pu_period bigint, do_period bigint, route_key bigint, demand bigint, part bigint",
+    key="part",
+    counted=True,
 )
 LIVE_ZONE_TOTALS = _table(
     "live_zone_totals", f"{_ZONE_HOUR}, demand bigint, supply bigint", **_BY_DAY

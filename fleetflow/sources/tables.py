@@ -91,10 +91,10 @@ class StoredTable:
     def partitions(self) -> set[str]:
         return set(_folders(self.versions.latest()))
 
-    def row_count(self) -> int:
-        """The rows of a ``counted`` table, without opening any of its files."""
+    def row_counts(self) -> dict[str, int]:
+        """The rows in each partition of a ``counted`` table, without opening any of its files."""
         version = self.versions.latest()
-        return sum(version.record["rows"][partition] for partition in _folders(version))
+        return {partition: version.record["rows"][partition] for partition in _folders(version)}
 
     def version_mark(self) -> dict[str, str]:
         """The mark by which a table built from this one records the version that it reflects."""
@@ -272,14 +272,14 @@ class StoredTable:
         record = {"folders": kept | written, "marks": dict(marks)}
         if self.spec.counted:
             record["rows"] = {name: base.record["rows"][name] for name in kept}
-            record["rows"] |= self._row_counts(written, passing.get.get("rows", 0))
+            record["rows"] |= self._count_written(written, passing.get.get("rows", 0))
         version = self.versions.publish(record, after=base)
         self._register(kept | written)
         log.info("Published version %d of %s", version.number, self.name)
         if self.spec.counted:
             log.info("Stored %d rows in %s", sum(record["rows"].values()), self.name)
 
-    def _row_counts(self, written: Folders, observed: int) -> dict[str, int]:
+    def _count_written(self, written: Folders, observed: int) -> dict[str, int]:
         """An observation cannot group, so several new partitions are told apart by their files."""
         if len(written) <= 1:
             return dict.fromkeys(written, observed)
@@ -313,7 +313,7 @@ class StoredTable:
         return self.spark.read.schema(self._schema).parquet(*map(self.versions.path, folders))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
+        casts = (f"CAST(`{one.name}` AS {one.dataType.simpleString()})" for one in self._schema)
         return rows.selectExpr(*casts)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:

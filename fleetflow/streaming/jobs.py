@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetflow.functions.clock import period_of
-from fleetflow.functions.columns import quotient
+from fleetflow.functions.columns import positive_part, quotient
 from fleetflow.functions.zones import route_key
 from fleetflow.models.base import Model
 from fleetflow.models.scoring import LINE_KEY, score_lines
@@ -27,9 +27,10 @@ from fleetflow.operators.flows import count_flows, projected_flows, trip_flows
 from fleetflow.operators.trips import clean_trips, with_zone_ids
 from fleetflow.session import checkpointed
 from fleetflow.sources import files, layout
+from fleetflow.sources.catalog import publish_lasting_view
 from fleetflow.sources.deliveries import read_checked
 from fleetflow.sources.schemas import OPTIONAL_COLUMNS, SCORE_INPUTS, TRIPS
-from fleetflow.sources.tables import TableSpec
+from fleetflow.sources.tables import StoredTable, TableSpec
 from fleetflow.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1_000
@@ -37,6 +38,15 @@ FILES_PER_BATCH = 1_000
 _ANY_AGE = "365000d"
 
 LIVE_TRIPS = "live_trips"
+
+FLOW_TOTALS = "v_live_flows"
+# Appended flows are folded once there are so many parts, with such a share of the folded rows. So
+# a fold writes a small multiple of what it takes in. The last limit keeps the parts few.
+FOLD_PARTS = 8
+FOLD_SHARE = 0.25
+MOST_PARTS = 256
+_FLOW_KEY = ["pu_period", "do_period", "route_key"]
+
 # Every state partition commits files in every batch, and a million routes need only a few.
 _ROUTE_STATE_PARTITIONS = 8
 
@@ -84,13 +94,27 @@ def start_trip_ingest(
 def start_flow_counts(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep trips counted per pickup hour, drop-off hour and route."""
+    """Keep trips counted per pickup hour, drop-off hour and route, in the view ``v_live_flows``.
+
+    Late trips touch months of counts, so a batch rewrites none of them. It appends its own counts
+    as a *part* with a negative number, and the view sums all parts. Now and then those parts are
+    folded into the parts of their pickup months.
+    """
     trips, table = with_zone_ids(clean_trips(raw)), warehouse.table(layout.LIVE_FLOWS)
+    if table.exists():
+        table.register()
+    else:
+        table.clear()
+    key = ", ".join(_FLOW_KEY)
+    totals = f"SELECT {key}, sum(demand) AS demand FROM $db.{table.spec.name} GROUP BY {key}"
+    publish_lasting_view(warehouse.spark, warehouse.database, FLOW_TOTALS, totals)
 
     def add_counts(batch: DataFrame, number: int) -> None:
         marks = {f"stream {table.spec.name}": str(number)}
         if not table.is_done(marks):
-            table.add(checkpointed(count_flows(batch)), ["demand"], marks)
+            counts = count_flows(batch).withColumn("part", F.lit(-1 - number))
+            table.replace_partitions([], counts, marks)
+        _fold_flows_when_due(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -252,6 +276,20 @@ def start_scoring(
     )
 
 
+def _fold_flows_when_due(table: StoredTable) -> None:
+    counts = table.row_counts()
+    appended = [part for part in counts if int(part) < 0]
+    new_rows = sum(counts[part] for part in appended)
+    is_worthwhile = new_rows >= FOLD_SHARE * (sum(counts.values()) - new_rows)
+    if len(appended) < (FOLD_PARTS if is_worthwhile else MOST_PARTS):
+        return
+    month = positive_part(quotient("pu_period", 10_000))
+    months = [str(one) for (one,) in table.read(appended).select(month).distinct().collect()]
+    sums = table.read(appended + months).groupBy(_FLOW_KEY).agg(F.sum("demand").alias("demand"))
+    folded = sums.withColumn("part", month).hint("rebalance", "part")
+    table.replace_partitions(appended + months, folded)
+
+
 def _start_following_totals(
     flows: DataFrame,
     totals_spec: TableSpec,

@@ -151,8 +151,9 @@ def test_mean_distances_are_the_same_to_the_last_bit_in_any_order(spark):
 
     means = dict(rows_of(routes.route_distances(trips.coalesce(1)), "pu_zone", "avg_distance"))
     shuffled = frame(spark, ZONED_TRIPS, chance.sample(rows, len(rows))).repartition(13)
-    in_batches = routes.route_totals(trips.withColumn("batch", trips.distance > 3), "batch")
-    for other in (routes.route_distances(shuffled), routes.measured_routes(in_batches)):
+    long, short = trips.where(trips.distance > 3), trips.where(trips.distance <= 3)
+    corrected = routes.updated_totals(routes.route_totals(long.union(long)), short, removed=long)
+    for other in (routes.route_distances(shuffled), routes.measured_routes(corrected)):
         assert dict(rows_of(other, "pu_zone", "avg_distance")) == means
     assert means[1] == means[2]
     exact = {zone: float(sum(map(Fraction, own)) / len(own)) for zone, own in distances.items()}

@@ -87,7 +87,7 @@ def test_a_batch_cut_short_is_counted_once(
         inbox.catch_up(jobs.start_flow_counts, warehouse)
     inbox.catch_up(jobs.start_flow_counts, warehouse)
 
-    stored = warehouse.table(layout.LIVE_FLOWS).read()
+    stored = warehouse.read(jobs.FLOW_TOTALS)
     expected = count_flows(with_zone_ids(clean_trips(raw_trips)))
     assert rows_of(stored) == rows_of(expected, *stored.columns)
 
@@ -170,7 +170,8 @@ def test_a_file_without_a_trip_column_stops_the_stream(warehouse, inbox, start):
     inbox.deliver(rows.drop_columns("do_zone"))
     with pytest.raises(StreamingQueryException, match="lacks the column do_zone"):
         inbox.catch_up(start, warehouse)
-    assert not warehouse.table(layout.LIVE_FLOWS).exists()
+    flows = warehouse.table(layout.LIVE_FLOWS)
+    assert not flows.partitions() and not flows.marks()
 
 
 def test_a_late_trip_rewrites_only_its_day_of_a_large_month(warehouse, inbox, monkeypatch):
@@ -178,14 +179,34 @@ def test_a_late_trip_rewrites_only_its_day_of_a_large_month(warehouse, inbox, mo
     days = [trip(f"2019-06-0{day} 08:00", "1", "2") for day in (1, 2, 3)]
     inbox.deliver_trips(*days)
     inbox.deliver_trips(*days)
-    inbox.catch_up(jobs.start_flow_counts, warehouse)
-    table = warehouse.table(layout.LIVE_FLOWS)
+    inbox.catch_up(jobs.start_sliding_demand, warehouse)
+    table = warehouse.table(layout.LIVE_SLIDING_DEMAND)
     version = table.versions.latest().number
 
     inbox.deliver_trips(days[1])
-    inbox.catch_up(jobs.start_flow_counts, warehouse)
+    inbox.catch_up(jobs.start_sliding_demand, warehouse)
     assert table.changed_since(version) == {"20190602"}
-    assert [demand for *_, demand in rows_of(table.read())] == [2, 3, 2]
+    assert [demand for *_, demand in rows_of(table.read())] == [2] * 4 + [3] * 4 + [2] * 4
+
+
+def test_late_flows_are_only_appended_until_a_fold_is_worthwhile(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_PARTS", 1)
+    table = warehouse.table(layout.LIVE_FLOWS)
+    april, may = ([trip(f"2019-0{m}-01 08:00", "1", str(n)) for n in range(6)] for m in (4, 5))
+
+    def parts_after(*trips) -> dict[str, int]:
+        inbox.deliver_trips(*trips)
+        inbox.catch_up(jobs.start_flow_counts, warehouse)
+        return table.row_counts()
+
+    assert parts_after(*april, *may) == {"201904": 6, "201905": 6}
+    version = table.versions.latest().number
+    assert parts_after(*may[:2]) == {"201904": 6, "201905": 6, "-2": 2}
+    assert table.changed_since(version) == {"-2"}
+    assert [n for *_, n in rows_of(warehouse.read(jobs.FLOW_TOTALS))[6:]] == [2, 2, 1, 1, 1, 1]
+    assert parts_after(may[0]) == {"201904": 6, "201905": 6}
+    assert table.changed_since(version) == {"201905"}
+    assert [n for *_, n in rows_of(warehouse.read(jobs.FLOW_TOTALS))[6:]] == [3, 2, 1, 1, 1, 1]
 
 
 def test_an_old_retry_reads_only_its_own_block_of_predictions(
