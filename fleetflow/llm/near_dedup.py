@@ -30,9 +30,10 @@ MISS_PROBABILITY = 1e-6
 # Blocks are sized in shingles. A document's tokens and postings count as this many more.
 BLOCK_SHINGLES = 500_000
 DOCUMENT_SHINGLES = 512
-# A cell with more unlinked blocks than this is divided before its blocks meet each other.
-DIRECT_BLOCKS = 1
+# Dividing a cell by rare shingles shuffles about as much as meeting this many unlinked blocks.
+DIRECT_BLOCKS = 4
 BROADCAST_IDS = 4_000_000
+LINKS_PER_TASK = 100_000
 SHINGLES_PER_STEP = 2048
 # 2^64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -317,9 +318,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     grandparent, and all other links move to the parents of their ends, until only stars are left
     (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019).
     """
+    # Links are far fewer than the rows that they came from, and each round launches new tasks.
     links = checkpointed(links)
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, links.count() // LINKS_PER_TASK)
+    links = links.coalesce(tasks)
     while True:
-        parents = checkpointed(links.groupBy("high").agg(F.min("low").alias("parent")))
+        smallest = links.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = checkpointed(smallest.coalesce(tasks))
         is_to_parent = F.col("low") == F.col("parent")
         one = F.when(is_to_parent, F.col("high")).otherwise(F.col("parent"))
         other = F.coalesce("low_parent", "low")
@@ -332,6 +338,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.least(one, other).alias("low"),
                 (~is_to_parent | F.col("low_parent").isNotNull()).alias("moved"),
             )
+            .coalesce(tasks)
         )
         if links.where(F.col("moved")).isEmpty():
             return parents.toDF("doc_id", "component_id")
