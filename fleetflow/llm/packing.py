@@ -30,7 +30,7 @@ LENGTH_CLASSES = 256
 DEPTH = 3
 MAX_PADDING = 0.008
 RANKING_LANES = 1024
-BROADCAST_PIECES = 250_000
+BROADCAST_IDS = 1_000_000
 PIECES_PER_BATCH = 1024
 
 # A layout is the lengths that share a sequence, with the number of such sequences.
@@ -45,19 +45,28 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packing_manifest(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The placed pieces of ``documents``, each with the CRC-32 of its ids instead of the ids.
 
-    Pieces are placed without their ids. Only those that are cut again look theirs up.
+    Ids are neither stored nor shuffled. The few documents with a piece that is cut again are
+    tokenized a second time, for the checksums of its two parts.
     """
-    stored = _stored(
-        cut_into_pieces(documents, tokenizer_path).withColumns(
-            {"piece_id": F.monotonically_increasing_id(), "ids_crc32": F.crc32("ids")}
-        )
-    )
-    parts = checkpointed(_placed_parts(stored.drop("ids"), WINDOW, MAX_PADDING))
+    digests = F.crc32("ids").alias("ids_crc32"), F.xxhash64("ids").alias("ids_hash")
+    outline = ["doc_id", "start", "length", "doc_tokens", *digests]
+    pieces = checkpointed(cut_into_pieces(documents, tokenizer_path).select(outline))
+    parts = checkpointed(_placed_parts(pieces, WINDOW, MAX_PADDING))
     is_whole = F.col("length") == F.col("piece.length")
-    halves = parts.where(~is_whole).withColumn("piece_id", F.col("piece.piece_id"))
-    if halves.count() <= BROADCAST_PIECES:
-        halves = F.broadcast(halves)
-    halves = stored.select("piece_id", "ids").join(halves, "piece_id")
+
+    cut_ids = parts.where(F.col("skipped") > 0).select(F.col("piece.doc_id").alias("cut_id"))
+    if cut_ids.count() <= BROADCAST_IDS:
+        cut_ids = F.broadcast(cut_ids)
+    cut_documents = documents.select("doc_id", "text").join(
+        cut_ids, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left_semi"
+    )
+    halves = (
+        cut_into_pieces(cut_documents, tokenizer_path)
+        .where(F.col("length") < WINDOW)
+        .select(F.struct(outline).alias("piece"), "ids")
+        .distinct()
+        .join(parts.where(~is_whole), "piece")
+    )
     return (
         parts.where(is_whole)
         .select("*", "piece.ids_crc32")

@@ -102,6 +102,21 @@ def test_lengths_that_fit_badly_still_leave_little_padding(spark, tokenizer, len
     assert filled.total() > 0.99 * 2048 * len(filled)
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_the_manifest_has_the_checksums_of_repeated_and_unnamed_rows_that_are_cut(
+    spark, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(packing, "BROADCAST_IDS", broadcast_ids)
+    rows = [(doc_id, word * 1099) for doc_id in (1, 1, None) for word in (" a", " b")]
+    manifest = packing.packing_manifest(frame(spark, "doc_id long, text string", rows))
+    tokens = Counter()
+    for piece in manifest.collect():
+        for token in (257, 275):
+            ids = np.array([token] * 1099 + [1], "<u4")[piece.start : piece.start + piece.length]
+            tokens[piece.doc_id, token] += piece.length * (zlib.crc32(ids) == piece.ids_crc32)
+    assert tokens == {(1, 257): 2200, (1, 275): 2200, (None, 257): 1100, (None, 275): 1100}
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.sampled_from([1, 7, 64, 301]), st.data())
 def test_a_plan_holds_exactly_its_histogram(window, data):
