@@ -155,7 +155,40 @@ def format_conversations(
     role and text. Repeated rows are turns of their own. Rows with a null ``conv_id`` form one
     conversation. Other columns are ignored; no rows give no rows.
     """
+    return _encoded_in_order(turns, template, section_turns).mapInArrow(
+        lambda batches: _assemble(batches, template, loss_on_end_marker, part_tokens),
+        from_arrow_schema(PARTS),
+    )
+
+
+def summarise_formatted(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Read formatted conversations back, to prove that formatting lost and leaked nothing.
+
+    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, newline, text, newline of each
+    turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss mask) and
+    ``formatted_chars``. Parts are decoded where they lie, in any order. SHA-256 cannot be divided,
+    so the texts of a conversation with several parts then stream through one task.
+    """
+    read = parts.select(*PARTS.names).mapInArrow(
+        lambda batches: _read_back(batches, template), from_arrow_schema(READ_PARTS)
+    )
+    return _by_conversation(read)
+
+
+def format_and_summarise(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """:func:`summarise_formatted` of :func:`format_conversations`, for parts that are not kept.
+
+    Each part is read back by the Python worker that assembled it. Chaining the two functions would
+    take two workers per task, each with its own tokenizer.
+    """
+    read = _encoded_in_order(turns, template, SECTION_TURNS).mapInArrow(
+        lambda batches: _read_back(_assemble(batches, template, False, PART_TOKENS), template),
+        from_arrow_schema(READ_PARTS),
+    )
+    return _by_conversation(read)
+
 
+def _encoded_in_order(turns: DataFrame, template: ChatTemplate, section_turns: int) -> DataFrame:
     @F.arrow_udf("binary")
     def encode(roles: pa.Array, texts: pa.Array) -> pa.Array:
         encoded = template.encode_turns(
@@ -163,24 +196,6 @@ def format_conversations(
         )
         return pa.array([ids.tobytes() for ids in encoded], pa.binary())
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        parts, held = [], 0
-        by_section = groupby(rows, itemgetter("conv_id", "section", "is_long"))
-        for (conv_id, section, is_long), own_turns in by_section:
-            opening = [] if section else [template.ids[BEGIN]]
-            spliced = _splice(opening, own_turns, template, part_tokens)
-            for part, (ids, following) in enumerate(pairwise(chain(spliced, [None]))):
-                is_whole = not is_long and part == 0 and following is None
-                mask = template.loss_mask(ids, loss_on_end_marker)
-                parts.append((conv_id, section, part, is_whole, ids, mask, template.render(ids)))
-                held += len(ids)
-                if held >= BATCH_TOKENS:
-                    yield pa.record_batch(list(zip(*parts)), PARTS)
-                    parts, held = [], 0
-        if parts:
-            yield pa.record_batch(list(zip(*parts)), PARTS)
-
     order = map(F.asc_nulls_last, ["turn", "role", "tie_break"])
     return (
         _with_sections(turns, section_turns)
@@ -189,36 +204,54 @@ def format_conversations(
         .drop("text")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", *order)
-        .mapInArrow(assemble, from_arrow_schema(PARTS))
     )
 
 
-def summarise_formatted(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Read formatted conversations back, to prove that formatting lost and leaked nothing.
-
-    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, newline, text, newline of each
-    turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss mask) and
-    ``formatted_chars``. Parts are decoded where they lie, in any order. SHA-256 cannot be divided,
-    so the texts of a conversation with several parts then stream through one task.
-    """
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.select(["conv_id", "section", "part", "is_whole"]).to_pylist()
-            contents = zip(batch["token_ids"], batch["loss_mask"], batch["text"])
-            for row, (ids, mask, text) in zip(rows, contents):
-                turns = [f"{role}\n{content}\n" for role, content in template.parse(text.as_py())]
-                masked_ids = ids.values.filter(mask.values).to_numpy()
-                learned = template.unescape(template.render(masked_ids))
-                row["n_turns"], row["loss_chars"] = len(turns), len(learned)
-                row["formatted_chars"] = len(text.as_py())
-                for name, data in ("turns", "".join(turns).encode()), ("learned", learned.encode()):
-                    if row["is_whole"]:
-                        row[name] = hashlib.sha256(data).digest()
-                    else:
-                        row[name] = zlib.compress(data, 1)
-            yield pa.RecordBatch.from_pylist(rows, READ_PARTS)
-
+def _assemble(
+    batches: Iterator[pa.RecordBatch],
+    template: ChatTemplate,
+    loss_on_end_marker: bool,
+    part_tokens: int,
+) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    parts, held = [], 0
+    by_section = groupby(rows, itemgetter("conv_id", "section", "is_long"))
+    for (conv_id, section, is_long), own_turns in by_section:
+        opening = [] if section else [template.ids[BEGIN]]
+        spliced = _splice(opening, own_turns, template, part_tokens)
+        for part, (ids, following) in enumerate(pairwise(chain(spliced, [None]))):
+            is_whole = not is_long and part == 0 and following is None
+            mask = template.loss_mask(ids, loss_on_end_marker)
+            parts.append((conv_id, section, part, is_whole, ids, mask, template.render(ids)))
+            held += len(ids)
+            if held >= BATCH_TOKENS:
+                yield pa.record_batch(list(zip(*parts)), PARTS)
+                parts, held = [], 0
+    if parts:
+        yield pa.record_batch(list(zip(*parts)), PARTS)
+
+
+def _read_back(
+    batches: Iterator[pa.RecordBatch], template: ChatTemplate
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.select(["conv_id", "section", "part", "is_whole"]).to_pylist()
+        contents = zip(batch["token_ids"], batch["loss_mask"], batch["text"])
+        for row, (ids, mask, text) in zip(rows, contents):
+            turns = [f"{role}\n{content}\n" for role, content in template.parse(text.as_py())]
+            masked_ids = ids.values.filter(mask.values).to_numpy()
+            learned = template.unescape(template.render(masked_ids))
+            row["n_turns"], row["loss_chars"] = len(turns), len(learned)
+            row["formatted_chars"] = len(text.as_py())
+            for name, data in ("turns", "".join(turns).encode()), ("learned", learned.encode()):
+                if row["is_whole"]:
+                    row[name] = hashlib.sha256(data).digest()
+                else:
+                    row[name] = zlib.compress(data, 1)
+        yield pa.RecordBatch.from_pylist(rows, READ_PARTS)
+
+
+def _by_conversation(read_parts: DataFrame) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         summaries = []
@@ -241,9 +274,7 @@ def summarise_formatted(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         yield pa.RecordBatch.from_pylist(summaries, SUMMARIES)
 
     return (
-        parts.select(*PARTS.names)
-        .mapInArrow(read_back, from_arrow_schema(READ_PARTS))
-        .repartition("conv_id")
+        read_parts.repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
         .mapInArrow(summarise, from_arrow_schema(SUMMARIES))
     )

@@ -166,6 +166,9 @@ def test_conversations_survive_the_round_trip(spark, corpus, template, sizes):
     summaries = chat.summarise_formatted(parts, template).collect()
     assert len(summaries) == len(expected)
     assert {row.conv_id: row[1:5] for row in summaries} == expected
+    if not sizes:
+        in_one_step = chat.format_and_summarise(spark.read.parquet(path), template)
+        assert Counter(in_one_step.collect()) == Counter(summaries)
 
 
 def test_long_conversations_are_spread_over_tasks_and_read_back_in_any_order(spark, template):
