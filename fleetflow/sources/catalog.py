@@ -1,5 +1,6 @@
 """Giving folders and queries names that SQL users can select from."""
 
+import hashlib
 from collections.abc import Mapping
 from string import Template
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetflow.sources import files
 
+# The table property that holds a digest of the folders which an entry names.
+_FOLDERS_PROPERTY = "fleetflow.folders"
+
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(location)}")
@@ -47,25 +51,34 @@ def register_partitions(
 
     A replacement is completed under another name first, so no reader finds its table emptied.
     """
-    draft = name
+    draft, properties = name, ""
     if spark.catalog.tableExists(_quoted(name)):
-        draft = f"{name}__draft"
+        if _names_exactly(spark, name, folders):
+            spark.catalog.refreshTable(_quoted(name))
+            return
+        draft, properties = f"{name}__draft", _properties(folders)
         unregister(spark, draft)
     spark.sql(
         f"CREATE TABLE {_quoted(draft)} ({schema}) USING parquet "
-        f"PARTITIONED BY ({key}) LOCATION {_text(root)}"
+        f"PARTITIONED BY ({key}) LOCATION {_text(root)} {properties}"
     )
-    if folders:
-        partitions = " ".join(
-            f"PARTITION ({key} = {_text(value)}) LOCATION {_text(folder)}"
-            for value, folder in folders.items()
-        )
-        spark.sql(f"ALTER TABLE {_quoted(draft)} ADD {partitions}")
+    _add(spark, draft, key, folders)
     if draft != name:
         unregister(spark, name)
         spark.sql(f"ALTER TABLE {_quoted(draft)} RENAME TO {_quoted(name)}")
 
 
+def append_partitions(
+    spark: SparkSession, name: str, key: str, present: Mapping[str, str], new: Mapping[str, str]
+) -> bool:
+    """Add the ``new`` folders to an entry, if it is known to name just the ``present`` ones."""
+    if not (spark.catalog.tableExists(_quoted(name)) and _names_exactly(spark, name, present)):
+        return False
+    _add(spark, name, key, new)
+    spark.sql(f"ALTER TABLE {_quoted(name)} SET {_properties({**present, **new})}")
+    return True
+
+
 def unregister(spark: SparkSession, name: str) -> None:
     """Drop a table's entry, if there is one. Refuses a table whose files would go with it."""
     if not spark.catalog.tableExists(_quoted(name)):
@@ -91,6 +104,29 @@ def measure(spark: SparkSession, name: str, total_of: str | None = None) -> Data
     return counts.select(F.lit(name.rpartition(".")[2]).alias("name"), "*")
 
 
+def _add(spark: SparkSession, name: str, key: str, folders: Mapping[str, str]) -> None:
+    if folders:
+        partitions = " ".join(
+            f"PARTITION ({key} = {_text(value)}) LOCATION {_text(folder)}"
+            for value, folder in folders.items()
+        )
+        spark.sql(f"ALTER TABLE {_quoted(name)} ADD {partitions}")
+
+
+def _names_exactly(spark: SparkSession, name: str, folders: Mapping[str, str]) -> bool:
+    """An entry without folders never counts, as its location and columns may be another table's."""
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)}").collect())
+    return bool(folders) and properties.get(_FOLDERS_PROPERTY) == _digest(folders)
+
+
+def _properties(folders: Mapping[str, str]) -> str:
+    return f"TBLPROPERTIES ('{_FOLDERS_PROPERTY}' = '{_digest(folders)}')"
+
+
+def _digest(folders: Mapping[str, str]) -> str:
+    return hashlib.sha256("\n".join(sorted(folders.values())).encode()).hexdigest()
+
+
 def _quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 

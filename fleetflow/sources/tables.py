@@ -274,7 +274,10 @@ class StoredTable:
             record["rows"] = {name: base.record["rows"][name] for name in kept}
             record["rows"] |= self._count_written(written, passing.get.get("rows", 0))
         version = self.versions.publish(record, after=base)
-        self._register(kept | written)
+        only_adds = kept and kept == _folders(base)
+        addition = self.spec.partition_column, self._paths(kept), self._paths(written)
+        if not (only_adds and catalog.append_partitions(self.spark, self.name, *addition)):
+            self._register(kept | written)
         log.info("Published version %d of %s", version.number, self.name)
         if self.spec.counted:
             log.info("Stored %d rows in %s", sum(record["rows"].values()), self.name)
@@ -290,8 +293,7 @@ class StoredTable:
         return counts
 
     def _register(self, folders: Folders) -> None:
-        paths = {name: self.versions.path(folder) for name, folder in folders.items()}
-        column, schema = self.spec.partition_column, self.spec.schema
+        paths, column, schema = self._paths(folders), self.spec.partition_column, self.spec.schema
         if column:
             schema += f", {column} int" if self.spec.period else ""
             root = self.versions.location
@@ -300,6 +302,9 @@ class StoredTable:
             folder = paths[_ONLY_PARTITION]
             catalog.register_folder(self.spark, self.name, folder, schema, replace=True)
 
+    def _paths(self, folders: Folders) -> dict[str, str]:
+        return {name: self.versions.path(folder) for name, folder in folders.items()}
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)

@@ -59,6 +59,26 @@ def test_a_large_month_is_split_into_days_and_keeps_its_rows(spark, orders, monk
     assert content(orders) == [NO_PERIOD, (7, 1, 2, 3), JUNE, JULY_2]
 
 
+def test_new_partitions_join_a_current_entry_and_repair_a_stale_one(
+    spark, orders, stop_at, monkeypatch
+):
+    def add_month(month: int) -> tuple:
+        row = (2019000108 + 10_000 * month, 1, 2, 3)
+        orders.replace_periods(PeriodRange(row[0], row[0]), frame(spark, ORDERS, [row]))
+        return row
+
+    add_month(8)
+    stop_at(layout.ORDERS.name, after=True)
+    with pytest.raises(Stopped):
+        add_month(9)
+    assert add_month(10) in content(orders)
+
+    monkeypatch.delattr(catalog, "unregister")
+    assert add_month(11) in content(orders)
+    orders.register()
+    assert len(content(orders)) == 9
+
+
 def test_the_latest_of_many_versions_is_found(warehouse):
     folder = warehouse.versioned("report")
     for number in range(1, 20):
