@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -134,51 +135,45 @@ class RecentDemandModel(Model):
         ``undelivered_hours``. A later lag is that hour's prediction; no later history is read.
 
         The result is that of :meth:`predict` hour after hour. Routes do not depend on each other,
-        though, so each is folded over all hours within its row and no job runs per hour.
+        though, so a task takes a batch of them through all hours and no job runs per hour.
         """
-        if hours < 1:
-            raise ValueError(f"A forecast needs at least one hour, not {hours}")
-        week = TimeWindow.of_hours(first_hour - timedelta(weeks=1), HOURS_PER_WEEK)
-        last_week = history.where(week.contains("period_ts"))
-        observed = pickups_by_step(last_week, first_hour, "observed")
-        first_slot = first_hour.weekday() * HOURS_PER_DAY + first_hour.hour
-        calm_week = self.pipeline.transform(_calm_week(series.sparkSession))
-        calm_factors = F.lit([factor for (factor,) in calm_week.select("factor").collect()])
-        effects = self.lag_effects().values()
-
-        def lags(step: Column, predicted: Column) -> dict[int, Column]:
-            return {
-                back: F.when(step >= back, F.get(predicted, step - back)).when(
-                    step - back < -undelivered_hours,
-                    F.zeroifnull(F.try_element_at("observed", step - back)),
-                )
-                for back in LAG_HOURS
-            }
-
-        def extend(predicted: Column, step: Column) -> Column:
-            slot = (first_slot + step) % HOURS_PER_WEEK
-            surprises = _surprises(slot, lags(step, predicted)).values()
-            carried_over = sum(effect * surprise for effect, surprise in zip(effects, surprises))
-            prediction = _expected(slot) * calm_factors[slot] * F.exp(carried_over)
-            return F.array_append(predicted, prediction)
-
-        steps, nothing = F.sequence(F.lit(0), F.lit(hours - 1)), F.array().cast("array<double>")
         step = F.col("step")
-        shown_lags = map(Column.alias, lags(step, F.col("predicted")).values(), LAG_COLUMNS)
-        routes = spread(series.join(observed, list(BY_ROUTE), "left"))
+        lags = (
+            F.when(step >= back, F.get("predicted", step - back))
+            .when(step - back < -undelivered_hours, F.zeroifnull(F.col("observed")[step - back]))
+            .alias(name)
+            for back, name in zip(LAG_HOURS, LAG_COLUMNS)
+        )
         return with_time_features(
-            _with_seasons(routes, self.levels, self.rhythms)
-            .withColumn("predicted", F.aggregate(steps, nothing, extend))
-            # The inner form would make Spark test the list for emptiness, by a second fold.
+            self.forecast_lists(series, history, first_hour, hours, undelivered_hours)
+            # The inner form would make Spark test the list for emptiness, by computing it twice.
             .select("*", F.posexplode_outer("predicted").alias("step", "prediction"))
             .select(
                 *series.columns,
                 add_hours(wall_clock(first_hour), step).alias("period_ts"),
-                *shown_lags,
+                *lags,
                 "prediction",
             )
         )
 
+    def forecast_lists(
+        self,
+        series: DataFrame,
+        history: DataFrame,
+        first_hour: datetime,
+        hours: int,
+        undelivered_hours: int = 0,
+    ) -> DataFrame:
+        """The same with one row per route, which holds the list of its ``predicted`` hours."""
+        if hours < 1:
+            raise ValueError(f"A forecast needs at least one hour, not {hours}")
+        week = TimeWindow.of_hours(first_hour - timedelta(weeks=1), HOURS_PER_WEEK)
+        last_week = history.where(week.contains("period_ts"))
+        observed = pickups_by_step(last_week, first_hour, "observed")
+        routes = spread(series.join(observed, list(BY_ROUTE), "left"))
+        predicted = self._fed_back(first_hour, hours, undelivered_hours)
+        return _with_seasons(routes, self.levels, self.rhythms).withColumn("predicted", predicted)
+
     def write(self, folder: str) -> None:
         super().write(folder)
         self.pipeline.save(f"{folder}/pipeline")
@@ -188,6 +183,36 @@ class RecentDemandModel(Model):
         tables = (spark.read.parquet(f"{folder}/{name}") for name in cls._tables())
         return cls(*tables, PipelineModel.load(f"{folder}/pipeline"))
 
+    def _fed_back(self, first_hour: datetime, hours: int, undelivered_hours: int) -> Column:
+        """A route's list of predictions, from its ``level``, ``factors`` and ``observed`` week."""
+        calm_week = self.pipeline.transform(_calm_week(self.levels.sparkSession))
+        calm_factors = np.array([factor for (factor,) in calm_week.select("factor").collect()])
+        effects = np.array(list(self.lag_effects().values()))
+        steps = np.arange(-HOURS_PER_WEEK, hours)
+        slots = (first_hour.weekday() * HOURS_PER_DAY + first_hour.hour + steps) % HOURS_PER_WEEK
+
+        @F.arrow_udf("array<double>")
+        def predict_hours(level: pa.Array, factors: pa.Array, observed: pa.Array) -> pa.Array:
+            by_slot = factors.flatten().to_numpy().reshape(-1, HOURS_PER_WEEK).T * level.to_numpy()
+            demand, surprises = np.zeros((2, len(steps), len(level)))
+            seen_steps, pickups = (part.to_numpy() for part in observed.flatten().flatten())
+            demand[seen_steps - steps[0], observed.value_parent_indices().to_numpy()] = pickups
+            for now, (step, slot) in enumerate(zip(steps, slots)):
+                if step >= 0:
+                    carried_over = effects @ surprises[now - np.array(LAG_HOURS)]
+                    demand[now] = by_slot[slot] * calm_factors[slot] * np.exp(carried_over)
+                if not -undelivered_hours <= step < 0:
+                    ratio = np.log((demand[now] + 1) / (by_slot[slot] + 1))
+                    surprises[now] = ratio.clip(-SURPRISE_LIMIT, SURPRISE_LIMIT)
+            offsets = np.arange(len(level) + 1, dtype=np.int32) * hours
+            return pa.ListArray.from_arrays(offsets, demand[-hours:].T.ravel())
+
+        return predict_hours(
+            F.zeroifnull("level"),
+            F.coalesce("factors", F.array_repeat(F.lit(0.0), HOURS_PER_WEEK)),
+            F.map_entries("observed"),
+        )
+
     def _lag_coefficients(self) -> np.ndarray:
         return self.pipeline.stages[-1].coefficients.toArray()[: len(LAG_HOURS)]
 

@@ -27,7 +27,7 @@ from fleetflow.models.demand import (
 from fleetflow.models.outside import OutsideModel
 from fleetflow.models.recent_demand import RecentDemandModel
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
-from fleetflow.models.training import mean_loss, recursive_holdout
+from fleetflow.models.training import recursive_losses
 from fleetflow.operators.flows import route_demand, trip_flows
 from fleetflow.operators.trips import clean_trips, with_zone_ids
 from fleetflow.session import checkpointed, concurrently, spread
@@ -141,14 +141,10 @@ def select_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast_losses(history: DataFrame, trials: Trials) -> list[tuple[float, float]]:
-    losses = []
-    for candidate, cutoff in trials:
-        model = candidate.fit(history, cutoff)
-        week = recursive_holdout(model, history, cutoff, HOURS_PER_WEEK)
-        known = week.join(F.broadcast(model.levels), list(BY_ROUTE), "semi")
-        errors = (F.zeroifnull(mean_loss(name, power=2)) for name in ("prediction", "baseline"))
-        losses.append(tuple(known.agg(*errors).first()))
-    return losses
+    return [
+        recursive_losses(candidate.fit(history, cutoff), history, cutoff, HOURS_PER_WEEK)
+        for candidate, cutoff in trials
+    ]
 
 
 def _summed_losses(history: DataFrame, trials: Trials) -> list[tuple[float, float]]:

@@ -4,7 +4,7 @@ Zones are also clustered here by their daily rhythm of pickups, which needs no h
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -93,9 +93,7 @@ def recursive_holdout(
 
     The held-out pickups ride along with their route, so the grid of hours is never shuffled.
     """
-    held_out = history.where(TimeWindow.of_hours(cutoff, hours).contains("period_ts"))
-    known = _known_series(history, BY_ROUTE, cutoff)
-    routes = known.join(pickups_by_step(held_out, cutoff, "actuals"), list(BY_ROUTE), "left")
+    routes = _routes_with_actuals(history, cutoff, hours)
     step = (hour_number("period_ts") - hour_number(wall_clock(cutoff))).cast("int")
     return (
         model.forecast(routes, history, cutoff, hours)
@@ -104,6 +102,30 @@ def recursive_holdout(
     )
 
 
+def recursive_losses(
+    model: RecentDemandModel, history: DataFrame, cutoff: datetime, hours: int
+) -> tuple[float, float]:
+    """The mean squared errors of :func:`recursive_holdout` and its baseline, on the model's routes.
+
+    Most hours have no trip, so the squares are multiplied out and the hours are never listed.
+    """
+    routes = _routes_with_actuals(history, cutoff, hours).join(model.levels, list(BY_ROUTE), "semi")
+
+    def total(terms: Column) -> Column:
+        return F.zeroifnull(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term))
+
+    def loss(squares: Column, estimate: Callable[[Column], Column]) -> Column:
+        terms = F.transform_values("actuals", lambda step, n: n * (n - 2 * estimate(step)))
+        return F.zeroifnull(F.avg(squares + total(F.map_values(terms))) / hours)
+
+    predicted, baseline = F.col("predicted"), F.col("baseline")
+    losses = model.forecast_lists(routes, history, cutoff, hours).agg(
+        loss(total(F.transform(predicted, lambda one: one * one)), lambda step: predicted[step]),
+        loss(hours * baseline**2, lambda _: baseline),
+    )
+    return tuple(losses.first())
+
+
 def train_recent_demand(
     store: ModelStore, history: DataFrame, cutoff: datetime, hours: int
 ) -> Evaluation:
@@ -246,6 +268,12 @@ def _known_series(history: DataFrame, series: Sequence[str], cutoff: datetime) -
     return history.where(week >= 0).groupBy(*series).agg((recent / RECENT_HOURS).alias("baseline"))
 
 
+def _routes_with_actuals(history: DataFrame, cutoff: datetime, hours: int) -> DataFrame:
+    held_out = history.where(TimeWindow.of_hours(cutoff, hours).contains("period_ts"))
+    actuals = pickups_by_step(held_out, cutoff, "actuals")
+    return _known_series(history, BY_ROUTE, cutoff).join(actuals, list(BY_ROUTE), "left")
+
+
 def _saved_and_reloaded(store: ModelStore, model: Model, cutoff: datetime) -> Model:
     return store.load(store.save(model, trained_until=cutoff.isoformat()))
 

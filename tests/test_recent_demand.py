@@ -20,7 +20,12 @@ from fleetflow.models.recent_demand import (
 from fleetflow.models.registry import ModelStore
 from fleetflow.models.scoring import predict_routes, score_lines
 from fleetflow.models.selection import Candidate, select_model
-from fleetflow.models.training import forecast_error_by_horizon
+from fleetflow.models.training import (
+    forecast_error_by_horizon,
+    mean_loss,
+    recursive_holdout,
+    recursive_losses,
+)
 from fleetflow.operators.sql import TRIP_STEPS
 from fleetflow.plans.forecasts import forecast_from_recent_demand
 from fleetflow.sources.schemas import SCORE_INPUTS
@@ -133,6 +138,12 @@ def test_lags_that_are_unknown_hold_no_surprise(spark, model, history):
     assert scored == [(1, pytest.approx(without.first().prediction)), (2, 0.0), (3, None)]
 
 
+def test_losses_from_lists_equal_those_of_all_route_hours(model, history):
+    holdout = model, history, CUTOFF - 30 * HOUR, 30
+    listed = recursive_holdout(*holdout).agg(mean_loss("prediction", 2), mean_loss("baseline", 2))
+    assert recursive_losses(*holdout) == pytest.approx(tuple(listed.first()))
+
+
 def test_lags_win_the_selection_when_routes_shift_for_good(spark, warehouse):
     # Half of the routes gain what the others lose, ten days before the end.
     rows = [
