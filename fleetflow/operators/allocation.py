@@ -185,10 +185,9 @@ def _inbound_rounds(routes: DataFrame) -> DataFrame:
     return (
         broadcast_if_small(routes)
         .groupBy(F.col("do_zone").alias("zone"))
-        .agg(
-            nearest_first["pu_zone"].alias("origins"),
-            nearest_first["avg_distance"].alias("distances"),
-        )
+        .agg(nearest_first.alias("inbound"))
+        .select("zone", "inbound.pu_zone", "inbound.avg_distance")
+        .toDF("zone", "origins", "distances")
         .withColumn("rounds", F.transform(F.sequence(F.lit(0), last_round), origins_of))
     )
 

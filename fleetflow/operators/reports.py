@@ -12,8 +12,8 @@ from fleetflow.functions.clock import PeriodRange
 from fleetflow.operators.allocation import fill_deficits
 from fleetflow.operators.balance import ZONE_HOUR, zone_balance
 from fleetflow.operators.flows import forecast_reaching, projected_flows, trip_flows
-from fleetflow.operators.routes import route_distances, zone_links
-from fleetflow.operators.trips import clean_trips, with_zone_ids
+from fleetflow.operators.routes import zone_links
+from fleetflow.operators.trips import ZONE_COLUMNS, clean_trips, with_zone_ids
 from fleetflow.session import checkpointed
 from fleetflow.sources.schemas import RAW_TRIPS, ROUTE_FORECAST, STORED_ORDERS, ZONE_ROUTES
 
@@ -149,9 +149,8 @@ def observed_deployment_schedule(spark: SparkSession, data_dir: str) -> DataFram
 
     balance = zone_balance(trip_flows(trips.where(HISTORY_WINDOW.contains("pickup_ts"))))
     # Routes measured from trips number at most a million, whatever Spark's estimate says.
-    routes = F.broadcast(route_distances(trips)).withColumn(
-        "avg_distance", F.round("avg_distance", RANKING_DECIMALS)
-    )
+    mean = F.round(F.avg("distance"), RANKING_DECIMALS).alias("avg_distance")
+    routes = F.broadcast(trips.groupBy(*ZONE_COLUMNS).agg(mean))
     return schedule(fill_deficits(balance, routes), routes)
 
 
