@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from fleetflow.functions.clock import PeriodRange
 from fleetflow.functions.columns import quotient
-from fleetflow.session import estimated_bytes, spread
+from fleetflow.session import estimated_bytes, spread, unsorted_writes
 from fleetflow.sources import catalog, files
 from fleetflow.sources.versions import Version, VersionedFolder
 
@@ -246,7 +246,8 @@ class StoredTable:
             # would leave the many thin months of a small history to one task, file after file.
             is_thin = not self.spec.by_day and estimated_bytes(rows) <= THIN_HISTORY_BYTES
             rows = spread(rows, column) if is_thin else rows.hint("rebalance", column)
-        rows.write.parquet(path, partitionBy=column, compression="snappy")
+        with unsorted_writes(rows.sparkSession):
+            rows.write.parquet(path, partitionBy=column, compression="snappy")
         if not column:
             return {_ONLY_PARTITION: subfolder}
         found = files.matching(self.spark, f"{path}/{column}=*")

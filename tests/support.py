@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +73,28 @@ def files_of(table: StoredTable) -> set[Path]:
     return {Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()}
 
 
+def sorts_partitioned_writes(spark: SparkSession) -> bool:
+    """Whether Spark would now plan a sort ahead of a write to several folders."""
+    table = "default.write_probe"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (n int, k int) USING parquet PARTITIONED BY (k)")
+    (plan,) = spark.sql(f"EXPLAIN INSERT INTO {table} SELECT id, id % 3 FROM range(9)").first()
+    assert "WriteFiles" in plan
+    return "Sort [" in plan
+
+
+def watch_partitioned_writes(monkeypatch) -> dict[str, bool]:
+    """Fills with the folder of each later partitioned write, and whether its rows are sorted."""
+    sorts, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        if options.get("partitionBy"):
+            sorts[path] = sorts_partitioned_writes(writer._spark)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return sorts
+
+
 def corrupt_unnoticed(file: Path) -> None:
     """Fill a file with made-up bytes that fail any read, keeping its size and time."""
     status = file.stat()
