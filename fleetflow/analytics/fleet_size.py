@@ -78,33 +78,30 @@ def _event(ts: ColumnOrName, change: int, pickups: int = 0) -> dict[str, ColumnO
 def _minutes(events: DataFrame, *key: str) -> DataFrame:
     """Per minute, the highest running sum of ``change`` at an instant with a pickup.
 
-    Going through minutes lets many tasks share the sorting of a very busy zone or hour.
+    Going through minutes lets many tasks share the sorting of a very busy zone or hour. Instants
+    are nearly as many as events, so summing by instant first would hold a scan's whole input in
+    memory. The range frame applies the events of an instant together instead.
     """
-    instants = (
-        events.groupBy("ts", *key)
-        .agg(F.sum("change").alias("change"), F.sum("pickups").alias("pickups"))
-        .select(
-            "*",
-            F.window("ts", "1 minute")["start"].alias("minute"),
-            F.when(F.col("pickups") > 0, F.col("change")).alias("peak"),
-            F.col("ts").alias("peak_at"),
-        )
-    )
-    return _condense(instants, ["minute", *key], order="ts")
+    minute = Window.partitionBy("minute", *key).orderBy("ts")
+    so_far = minute.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    level = F.when(F.col("pickups") > 0, F.sum("change").over(so_far))
+    timed = events.withColumn("minute", F.window("ts", "1 minute")["start"])
+    return _peaks(timed.withColumns({"level": level, "peak_at": F.col("ts")}), ["minute", *key])
 
 
 def _condense(stretches: DataFrame, key: list[str], order: str) -> DataFrame:
     """Join successive stretches of time, each with a ``peak`` counted from its own start."""
     earlier = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     level = F.col("peak") + F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return _peaks(stretches.withColumn("level", level), key)
+
+
+def _peaks(levels: DataFrame, key: list[str]) -> DataFrame:
+    """Each group's totals, its highest ``level`` and when that is first reached."""
     highest_then_earliest = F.when(F.isnotnull("level"), F.struct(-F.col("level"), "peak_at"))
-    return (
-        stretches.withColumn("level", level)
-        .groupBy(*key)
-        .agg(
-            F.sum("change").alias("change"),
-            F.sum("pickups").alias("pickups"),
-            F.max("level").alias("peak"),
-            F.min(highest_then_earliest)["peak_at"].alias("peak_at"),
-        )
+    return levels.groupBy(*key).agg(
+        F.sum("change").alias("change"),
+        F.sum("pickups").alias("pickups"),
+        F.max("level").alias("peak"),
+        F.min(highest_then_earliest)["peak_at"].alias("peak_at"),
     )

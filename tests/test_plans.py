@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetflow import session
+from fleetflow.analytics import fleet_size
 from fleetflow.defaults import HISTORY_WINDOW
 from fleetflow.models import scoring
 from fleetflow.operators import allocation, balance, flows, quality, reports
@@ -45,6 +46,13 @@ def test_flows_and_balances_take_a_single_shuffle_after_partial_sums(spark, city
     assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_", plan)
 
 
+@pytest.mark.parametrize("query", [fleet_size.zone_vehicle_stock, fleet_size.vehicles_in_transit])
+def test_fleet_sizes_hold_no_table_of_instants_while_scanning(spark, awkward_dir, query):
+    plan = executed_plan(query(spark, awkward_dir))
+    assert not re.search("Aggregate|Sort", plan.rpartition("Exchange")[2])
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_allocation_reads_the_forecast_once_and_never_shuffles_candidates(spark, city_dir):
     plan = executed_plan(allocation.allocate_nearest(spark, city_dir))
     assert len(re.findall(r"FileScan parquet \[route_key#\w+,fcst_year", plan)) == 1
