@@ -49,6 +49,8 @@ MOST_CARRIED_OVER = 0.9
 SURPRISE_STEP = 0.25
 
 _SURPRISES = [f"surprise_{hours}" for hours in LAG_HOURS]
+# Hours are numbered from the start of 1970, which was a Thursday.
+_SLOT_OF_HOUR_ZERO = 3 * HOURS_PER_DAY
 
 
 @dataclass(frozen=True)
@@ -71,11 +73,13 @@ class RecentDemandModel(Model):
         cutoff: datetime,
         half_life_weeks: float = 8,
         prior_trips: float = 40,
+        lagged: DataFrame | None = None,
     ) -> Self:
         """Fit to all route-hours before ``cutoff``, those without trips included.
 
         The settings are those of :meth:`SeasonalModel.fit`. ``prior_trips`` also holds back the
-        regression's coefficients, until the trips that speak for one outweigh it.
+        regression's coefficients, until the trips that speak for one outweigh it. Several fits
+        on one history can share its :func:`lagged_hours` as ``lagged``, whatever their cutoffs.
         """
         past, span = aged(history, cutoff)
         seasonal = SeasonalModel.fit_aged(past, span, BY_ROUTE, half_life_weeks, prior_trips)
@@ -84,7 +88,7 @@ class RecentDemandModel(Model):
         levels = checkpointed(seasonal.levels)
         rhythms = checkpointed(seasonal.rhythm.groupBy("zone").agg(factors))
 
-        examples = checkpointed(training_examples(past, span, levels, rhythms))
+        examples = checkpointed(training_examples(past, span, levels, rhythms, lagged))
         encoder = OneHotEncoder(
             inputCols=["slot_hour", "slot_day"], outputCols=["hours", "days"], dropLast=False
         )
@@ -233,8 +237,30 @@ def pickups_by_step(history: DataFrame, first_hour: datetime, name: str) -> Data
     )
 
 
+def lagged_hours(history: DataFrame) -> DataFrame:
+    """Each route and ``hour_no`` with trips in it or at a lag: its ``trips`` and its three lags."""
+    demands = ("trips", *LAG_COLUMNS)
+    appearances = (
+        {
+            "hour_no": F.col("hour_no") + later,
+            **{name: F.col("demand") * int(name == own) for name in demands},
+        }
+        for later, own in zip((0, *LAG_HOURS), demands)
+    )
+    return (
+        history.withColumn("hour_no", hour_number("period_ts"))
+        .select(*BY_ROUTE, one_row_each(*appearances))
+        .groupBy(*BY_ROUTE, "hour_no")
+        .agg(*(F.sum(name).alias(name) for name in demands))
+    )
+
+
 def training_examples(
-    past: DataFrame, span: int, levels: DataFrame, rhythms: DataFrame
+    past: DataFrame,
+    span: int,
+    levels: DataFrame,
+    rhythms: DataFrame,
+    lagged: DataFrame | None = None,
 ) -> DataFrame:
     """All route-hours of an aged history, pooled by slot and rounded surprises.
 
@@ -245,21 +271,17 @@ def training_examples(
     Most route-hours are *quiet*: they have no trip and none at any lag. They are never listed. The
     weights of a route's slot add up to 1 over the weeks, so its quiet hours weigh 1 less the
     others.
+
+    ``lagged`` may be the :func:`lagged_hours` of a history that goes on after ``past``. Lags only
+    look back, so no later trip reaches an example.
     """
-    demands = ("trips", *LAG_COLUMNS)
-    appearances = (
-        {
-            "age": F.col("age") - later,
-            "slot": (_slot() + later) % HOURS_PER_WEEK,
-            **{name: F.col("demand") * int(name == own) for name in demands},
-        }
-        for later, own in zip((0, *LAG_HOURS), demands)
-    )
+    hour = F.col("hour_no")
+    (last,) = past.select(hour_number("period_ts") + F.col("age")).first() or (None,)
     active = (
-        past.select(*BY_ROUTE, one_row_each(*appearances))
-        .where(F.col("age").between(0, span - 1))
-        .groupBy(*BY_ROUTE, "age", "slot")
-        .agg(*(F.sum(name).alias(name) for name in demands))
+        (lagged_hours(past) if lagged is None else lagged)
+        .where(hour.between(F.lit(last) - span + 1, F.lit(last)))
+        .withColumn("age", F.lit(last) - hour)
+        .withColumn("slot", F.pmod(hour + _SLOT_OF_HOUR_ZERO, F.lit(HOURS_PER_WEEK)).cast("int"))
         .withColumn("weight", fading_weight(F.col("age"), span, VOLUME_HALF_LIFE_WEEKS))
     )
 

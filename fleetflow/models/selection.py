@@ -3,6 +3,7 @@
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -25,15 +26,17 @@ from fleetflow.models.demand import (
     with_weekly_rhythm,
 )
 from fleetflow.models.outside import OutsideModel
-from fleetflow.models.recent_demand import RecentDemandModel
+from fleetflow.models.recent_demand import RecentDemandModel, lagged_hours
 from fleetflow.models.registry import ROUTE_DEMAND_MODEL, ModelStore
 from fleetflow.models.training import recursive_losses
 from fleetflow.operators.flows import route_demand, trip_flows
 from fleetflow.operators.trips import clean_trips, with_zone_ids
-from fleetflow.session import checkpointed, concurrently, spread
+from fleetflow.session import checkpointed, concurrently, scratch_folder, spread
 from fleetflow.sources.schemas import RAW_TRIPS
 from fleetflow.sources.warehouse import Warehouse
 
+ROUTE_HOURS_PER_TASK = 250_000
+
 
 class Candidate(NamedTuple):
     """The settings of a seasonal model, alone or ``with_lags``.
@@ -45,9 +48,10 @@ class Candidate(NamedTuple):
     prior_trips: float | None = None
     with_lags: bool = False
 
-    def fit(self, history: DataFrame, cutoff: datetime) -> Model:
+    def fit(self, history: DataFrame, cutoff: datetime, lagged: DataFrame | None = None) -> Model:
         if self.with_lags:
-            return RecentDemandModel.fit(history, cutoff, self.half_life_weeks, self.prior_trips)
+            settings = self.half_life_weeks, self.prior_trips
+            return RecentDemandModel.fit(history, cutoff, *settings, lagged)
         if self.prior_trips is None:
             return AdditiveModel.fit(history, cutoff, self.half_life_weeks)
         return SeasonalModel.fit(history, cutoff, BY_ROUTE, self.half_life_weeks, self.prior_trips)
@@ -89,7 +93,8 @@ def select_model(
     trial, with the error of the recent mean beside the candidate's. Both are 0 for a week that has
     no history before it.
     """
-    history = checkpointed(history.select(*BY_ROUTE, "period_ts", "demand"))
+    history = _stored_by_route(history)
+    lags = _stored_lags(history) if any(one.with_lags for one in candidates.values()) else None
     cutoffs = [end - timedelta(weeks=back) for back in range(weeks, 0, -1)]
     trials = list(product(candidates, cutoffs))
     # Models without lags are all judged from one aggregation. One with lags has to forecast.
@@ -97,13 +102,13 @@ def select_model(
     summed = [trial for trial in trials if not candidates[trial[0]].with_lags]
 
     def run(group: list[tuple[str, datetime]]) -> dict:
-        judge = _summed_losses if group is summed else _forecast_losses
+        judge = _summed_losses if group is summed else partial(_forecast_losses, lagged=lags)
         return dict(zip(group, judge(history, [(candidates[name], at) for name, at in group])))
 
     losses = ChainMap(*concurrently(history.sparkSession, run, filter(None, [summed, *lagged])))
 
     best = min(candidates, key=lambda name: sum(losses[name, cutoff][0] for cutoff in cutoffs))
-    model = candidates[best].fit(history, end)
+    model = candidates[best].fit(history, end, lags)
     saved = {best: store.save(model, candidate=best, trained_until=end.isoformat())}
     rows = [
         (name, cutoff.date(), *losses[name, cutoff], name == best, saved.get(name))
@@ -140,9 +145,31 @@ def select_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_model(store, route_demand(trip_flows(trips)), HISTORY_WINDOW.end)
 
 
-def _forecast_losses(history: DataFrame, trials: Trials) -> list[tuple[float, float]]:
+def _stored_by_route(history: DataFrame) -> DataFrame:
+    """With a route's hours side by side, a fit's sums are complete before they are shuffled."""
+    routes = history.select(*BY_ROUTE, "period_ts", "demand").repartition(*BY_ROUTE)
+    return _stored(routes.sortWithinPartitions("route_key", "period_ts"))
+
+
+def _stored_lags(history: DataFrame) -> DataFrame:
+    """The lags of all trials. Tasks take whole routes, so the fourfold rows are never shuffled."""
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = max(history.count() // ROUTE_HOURS_PER_TASK + 1, cores)
+    return _stored(lagged_hours(history.repartition(tasks, *BY_ROUTE)))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Like a checkpoint, but as Parquet, which is far smaller and quicker to scan many times."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _forecast_losses(
+    history: DataFrame, trials: Trials, lagged: DataFrame
+) -> list[tuple[float, float]]:
     return [
-        recursive_losses(candidate.fit(history, cutoff), history, cutoff, HOURS_PER_WEEK)
+        recursive_losses(candidate.fit(history, cutoff, lagged), history, cutoff, HOURS_PER_WEEK)
         for candidate, cutoff in trials
     ]
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetflow.models import recent_demand, selection
 from fleetflow.models.demand import aged
 from fleetflow.models.recent_demand import (
     LAG_COLUMNS,
@@ -96,6 +97,34 @@ def test_pooled_examples_equal_a_list_of_all_route_hours(model, history, pickups
     assert max(map(abs, [*expected.values(), *trips.values()])) < 1e-8
 
 
+def test_lags_of_a_longer_history_give_the_same_examples(model, history):
+    earlier = *aged(history, CUTOFF - 200 * HOUR), model.levels, model.rhythms
+    differences = Counter()
+    for sign, lagged in ((1, None), (-1, recent_demand.lagged_hours(history))):
+        for hour, day, *surprises, expected, ratio in training_examples(*earlier, lagged).collect():
+            pool = hour, day, *(round(surprise / SURPRISE_STEP) for surprise in surprises)
+            for position, value in enumerate((1, ratio, *surprises)):
+                differences[pool, position] += sign * expected * value
+    assert len(differences) > 5 * 168 and max(map(abs, differences.values())) < 1e-9
+
+
+def test_a_selection_lists_the_lags_once_for_all_its_fits(warehouse, history, monkeypatch):
+    listed, lagged_hours = [], recent_demand.lagged_hours
+
+    def counted(rows):
+        listed.append(rows)
+        return lagged_hours(rows)
+
+    for module in (recent_demand, selection):
+        monkeypatch.setattr(module, "lagged_hours", counted)
+    candidate, week_before = Candidate(8, 40, with_lags=True), CUTOFF - 168 * HOUR
+    store = ModelStore(warehouse, "demand")
+    (trial,) = select_model(store, history, CUTOFF, 1, {"lags": candidate}).collect()
+    assert len(listed) == 1
+    alone = recursive_losses(candidate.fit(history, week_before), history, week_before, 168)
+    assert (trial.mean_squared_error, trial.baseline_squared_error) == pytest.approx(alone)
+
+
 def test_a_reloaded_forecast_equals_predicting_hour_after_hour(
     spark, warehouse, model, history, pickups
 ):
