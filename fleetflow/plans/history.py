@@ -250,7 +250,7 @@ def _update_route_pairs(warehouse: Warehouse) -> None:
             {"pu_zone": pickup_zone(), "do_zone": dropoff_zone()}
         )
         # Grouping by time before the pairs are spelled out keeps them from being shuffled.
-        loads = route_loads(flow_ends).repartitionByRange("period", "zone")
+        loads = route_loads(flow_ends, summed=True).repartitionByRange("period", "zone")
         table.replace_partitions(months, compare(loads), marks)
 
 

@@ -23,21 +23,28 @@ from fleetflow.sources.schemas import RAW_TRIPS
 from fleetflow.sources.warehouse import Warehouse
 
 
-def route_loads(flows: DataFrame) -> DataFrame:
+def route_loads(flows: DataFrame, summed: bool = False) -> DataFrame:
     """Per zone-hour, the histograms ``inbound`` and ``outbound`` of ``(trips, routes)``.
 
     A histogram has at most one entry per route of the zone, so never more than a thousand.
+
+    Set ``summed`` if a route's departures in an hour are one row, and so are its arrivals. Summing
+    those again would merge nothing and hold every row of a task's files in memory.
     """
     ends = one_row_each(
         {"ts": "pu_ts", "zone": "pu_zone", "other": "do_zone", "is_inbound": F.lit(False)},
         {"ts": "do_ts", "zone": "do_zone", "other": "pu_zone", "is_inbound": F.lit(True)},
     )
+    counts = flows.select(F.col("demand").alias("trips"), ends).withColumn(
+        "period_ts", hour_start("ts")
+    )
+    if not summed:
+        counts = counts.groupBy("period_ts", "zone", "other", "is_inbound").agg(
+            F.sum("trips").alias("trips")
+        )
     entry = F.struct("trips", "routes")
     return (
-        flows.select("demand", ends)
-        .groupBy(hour_start("ts").alias("period_ts"), "zone", "other", "is_inbound")
-        .agg(F.sum("demand").alias("trips"))
-        .repartition("period_ts", "zone")
+        counts.repartition("period_ts", "zone")
         .groupBy("period_ts", "zone", "is_inbound", "trips")
         .agg(F.count("*").alias("routes"))
         .groupBy("period_ts", "zone")
